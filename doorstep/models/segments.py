@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
         mean, deviation = scales[axis]
         return (F.log(axis) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
 
-    points = listings.withColumn("features", F.array(*map(standardised, _AXES)))
+    points = listings.withColumn("features", array_to_vector(F.array(*map(standardised, _AXES))))
     clustered = KMeans(k=count, seed=1, maxIter=30, tol=0.02).fit(points).transform(points)
     clusters = clustered.groupBy("prediction").agg(
         F.count("*").alias("listings"), *(F.exp(F.avg(F.log(axis))).alias(axis) for axis in _AXES)

@@ -57,8 +57,9 @@ def stream_first_seen_ids(spark: SparkSession, data_dir: str, output_dir: str |
     batch_time = F.current_timestamp()
     ids = (
         sightings(stream_table(spark, data_dir, "search_pages"))
+        .withColumn("arrived_at", batch_time)
         .groupBy(*RUN_LISTING)
-        .agg(F.min(F.struct(*FETCH_ORDER)).alias("first"), F.min(batch_time).alias("arrived_at"))
+        .agg(F.min(F.struct(*FETCH_ORDER)).alias("first"), F.min("arrived_at").alias("arrived_at"))
         .select(*RUN_LISTING, "first.*", (F.col("arrived_at") == batch_time).alias("is_new"))
     )
     work_list = StoredTable(spark, f"{folder}/work_list")
