@@ -7,6 +7,7 @@ back as a struct of texts.
 
 import json
 import sys
+from collections.abc import Iterable
 from decimal import Decimal
 
 import pyarrow as pa
@@ -79,7 +80,7 @@ def _as_texts(block: dict) -> dict:
     return texts
 
 
-def _filled_texts(members: dict, names) -> tuple[str, ...]:
+def _filled_texts(members: dict, names: Iterable[str]) -> tuple[str, ...]:
     """Null, false, zero and empty members all count as absent."""
     return tuple(_text(members.get(name) or "") for name in names)
 

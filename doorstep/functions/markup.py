@@ -9,6 +9,7 @@ page; an end tag that matches nothing is ignored.
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from html import unescape
@@ -42,6 +43,7 @@ _MARKUP = re.compile(
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _SCRIPT_END = re.compile(r"</(?i:script)\s*>\Z")
+_LONGEST_REMEMBERED_TAG = 512
 
 _ELEMENT = pa.struct({
     "tag": pa.string(),
@@ -76,10 +78,9 @@ def select_elements(html: Column, selectors: dict[str, Selector]) -> Column:
     wanted = list(selectors.values())
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def elements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def elements(batch: pa.Array) -> pa.Array:
         finder = _ElementFinder(wanted)
-        for batch in batches:
-            yield pa.array([finder.find(page) for page in decoded_pages(batch)], result_type)
+        return pa.array([finder.find(page) for page in decoded_pages(batch)], result_type)
 
     return evaluated_once(elements, html)
 
@@ -105,8 +106,6 @@ def scripts(page: str, media_type: str) -> Iterator[str]:
 class _ElementFinder:
     """Walks pages once each. Pages share a template, so most tags have been seen before."""
 
-    _LONGEST_REMEMBERED_TAG = 512
-
     def __init__(self, selectors: list[Selector]):
         self._selectors = selectors
         by_attribute = {}
@@ -134,25 +133,27 @@ class _ElementFinder:
         Text inside a ``template`` is not shown on the page, and is blanked on the way.
         """
         size = len(pieces)
-        open_tags, open_spans, selected = [""], [[0, size]], []
-        in_template = False
+        stack, open_counts, selected = [("", [0, size])], defaultdict(int), []
         for at in range(1, size, 2):
             markup = pieces[at]
-            is_short = len(markup) <= self._LONGEST_REMEMBERED_TAG
+            is_short = len(markup) <= _LONGEST_REMEMBERED_TAG
             closes, tag, hits = self._recall_tag(markup) if is_short else self._read_tag(markup)
-            if closes and (open_tags[-1] == tag or tag in open_tags):
-                open_spans.pop()[1] = at
-                while open_tags.pop() != tag:
-                    open_spans.pop()[1] = at
-            elif tag and not closes:
+            if closes:
+                while open_counts[tag]:
+                    innermost, span = stack.pop()
+                    open_counts[innermost] -= 1
+                    span[1] = at
+                    if innermost == tag:
+                        break
+            elif tag:
                 span = [at, at]
                 if hits:
-                    selected.append((tag, hits, span, open_spans[-1]))
+                    selected.append((tag, hits, span, stack[-1][1]))
                 if tag not in _VOID_TAGS:
                     span[1] = size
-                    open_tags.append(tag)
-                    open_spans.append(span)
-            if (in_template or tag == "template") and (in_template := "template" in open_tags):
+                    stack.append((tag, span))
+                    open_counts[tag] += 1
+            if open_counts["template"]:
                 pieces[at + 1] = ""
         return selected
 

@@ -9,6 +9,7 @@ logistic model.
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
@@ -24,7 +25,7 @@ from doorstep.workspace import materialize
 _TRAIT_BUCKETS = 256
 
 # The ridge penalty is there for rare traits. Scaling numbers up all but exempts them from it.
-_PENALTY = 0.003
+_PENALTY = 0.01
 _NUMBER_SCALE = 30
 
 
@@ -53,11 +54,14 @@ class GroupedRegression:
         )
         totals.write.parquet(f"{folder}/groups")
 
+        examples = self._with_features(training, folder)
+        width = examples.schema["features"].metadata["ml_attr"]["num_attrs"]
+        # This all but weightless row holds the prior. It also has every trait, since MLlib does not
+        # penalise a feature that never varies, and its equations would then be singular.
         prior = rows.sparkSession.range(1, numPartitions=1).select(
-            F.lit(self.prior).alias("label"), F.lit(1e-9).alias("weight")
+            array_to_vector(F.array_repeat(F.lit(1.0), width)), F.lit(self.prior), F.lit(1e-6)
         )
-        examples = training.withColumn("weight", F.lit(1.0)).unionByName(prior, allowMissingColumns=True)
-        examples = materialize(self._with_features(examples, folder).select("features", "label", "weight"))
+        examples = materialize(examples.select("features", "label", F.lit(1.0).alias("weight")).union(prior))
         if self.logistic:
             estimator = GeneralizedLinearRegression(family="binomial", maxIter=8, tol=1e-2)
         else:

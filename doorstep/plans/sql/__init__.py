@@ -16,11 +16,15 @@ _SPACE = r"[\s\v\x{85}\p{Z}]"
 
 def statements() -> dict[str, str]:
     """Each job's name and its complete statement."""
-    return {path.stem: _expand(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    return {path.stem: expand(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
-def _expand(path: Path) -> str:
+def expand(statement: str) -> str:
+    """The statement with the shared subqueries written out."""
+
     def included(match: re.Match) -> str:
-        return _SPACE if match[1] == "space" else f"({_expand(_SHARED / f'{match[1]}.sql')})"
+        if match[1] == "space":
+            return _SPACE
+        return f"({expand((_SHARED / f'{match[1]}.sql').read_text())})"
 
-    return re.sub(r"\{([a-z_]+)\}", included, path.read_text(encoding="utf-8"))
+    return re.sub(r"\{([a-z_]+)\}", included, statement)

@@ -233,3 +233,11 @@ def groups_of(nodes, linked_sets) -> dict:
         merged = frozenset().union(*(group[member] for member in members))
         group.update(dict.fromkeys(merged, merged))
     return group
+
+
+def strings_in(json_text: str | None) -> list[str]:
+    try:
+        value = json.loads(json_text or "")
+    except ValueError:
+        return []
+    return value if type(value) is list and all(type(each) is str for each in value) else []

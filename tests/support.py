@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import json
 import math
 import uuid
@@ -119,3 +120,21 @@ def read_report(folder) -> dict:
     """The one ``report.json`` in or below the folder."""
     (path,) = Path(folder).rglob("report.json")
     return json.loads(path.read_text())
+
+
+_row_numbers = itertools.count(1)
+
+
+def listing(property_id: str, **changes) -> dict:
+    """A made-up raw row that default cleaning keeps."""
+    return {
+        "property_id": property_id,
+        "source_url": f"https://www.homes.example/for-sale/details/{property_id}/",
+        "listing_name": "2 bed flat for sale",
+        "postal_code_raw": "QX3 2JR",
+        "price": "250000",
+        "image_url_raw": "https://cdn.homes.example/u/6/4/a.jpg",
+        "scrape_timestamp": "2025-03-01T10:00:00",
+        "run_id": 1,
+        "row_no": next(_row_numbers),
+    } | changes
