@@ -51,15 +51,16 @@ def listing_block(html: Column) -> Column:
 
     @F.arrow_udf(from_arrow_type(_BLOCK))
     def decode_listing_block(batch: pa.Array) -> pa.Array:
-        return pa.array([_first_block(page) for page in decoded_pages(batch)], _BLOCK)
+        decoder = json.JSONDecoder(parse_float=Decimal)
+        return pa.array([_first_block(page, decoder) for page in decoded_pages(batch)], _BLOCK)
 
     return evaluated_once(decode_listing_block, html)
 
 
-def _first_block(page: str) -> dict | None:
+def _first_block(page: str, decoder: json.JSONDecoder) -> dict | None:
     for script in scripts(page, "application/ld+json"):
         try:
-            match json.loads(script, parse_float=Decimal):
+            match decoder.decode(script):
                 case {"@type": "RealEstateListing"} as block:
                     return _as_texts(block)
         except (ValueError, ArithmeticError, RecursionError):

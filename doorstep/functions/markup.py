@@ -31,14 +31,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TEXT, SPACED_TEXT, VERBATIM_TEXT = "#text", "#spaced", "#verbatim"
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_TAG_REST = r"""(?:[^>=]++|="[^"]*+"|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+
+# An end tag; a whole script or style; a start tag; a comment; a declaration. Each may be cut off by
+# the end of the page, and no repeat backtracks, so any page is split in linear time.
 _MARKUP = re.compile(
-    rf"""(<(?: (?i:script)(?=[\s/>]) {_TAG_REST} > .*? (?:</(?i:script)\s*>|\Z)
-             | (?i:style)(?=[\s/>]) {_TAG_REST} > .*? (?:</(?i:style)\s*>|\Z)
+    rf"""(<(?: / [^>]*+ >?
+             | (?i:script)(?=[\s/>]) {_TAG_REST} (?:[^<]++|<(?!/(?i:script)\s*+>))*+ [^>]*+ >?
+             | (?i:style)(?=[\s/>]) {_TAG_REST} (?:[^<]++|<(?!/(?i:style)\s*+>))*+ [^>]*+ >?
              | [a-zA-Z] {_TAG_REST} >?
-             | !-- .*? (?:-->|\Z)
-             | [/!?] [^>]*+ >? ))""",
-    re.DOTALL | re.VERBOSE,
+             | !-- (?:[^-]++|-(?!->))*+ (?:-->)?
+             | [!?] [^>]*+ >? ))""",
+    re.VERBOSE,
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

@@ -17,13 +17,14 @@ from doorstep.operators.cleaning import (
     with_own_settings,
 )
 from doorstep.operators.joins import look_up
+from doorstep.operators.latest import once_per
 from doorstep.schemas import ROW_KEY
 from doorstep.settings import DEFAULTS, Settings
 
 
 def funnel_per_run(raw: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
     """Each run's rows, and those left after each filter with the run's own settings."""
-    rows, settings = with_own_settings(raw.dropDuplicates(list(ROW_KEY)), runs, defaults)
+    rows, settings = with_own_settings(once_per(raw, ROW_KEY), runs, defaults)
     return check(rows, settings).groupBy("run_id").agg(*funnel_counts())
 
 
@@ -34,7 +35,7 @@ def dropped_rows(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         check(raw, settings)
         .where(~passes(*FILTERS))
         .select(*raw.columns, F.array_compact(F.array(*broken)).alias("reasons"), "parsed_price")
-        .dropDuplicates(list(ROW_KEY))
+        .transform(once_per, ROW_KEY)
         .withColumn("first_reason", F.get("reasons", 0))
     )
 

@@ -10,6 +10,7 @@ from doorstep.functions.responses import is_good
 from doorstep.functions.search_results import listing_ids, reported_count
 from doorstep.operators.id_lists import listed_ids
 from doorstep.operators.joins import look_up
+from doorstep.operators.latest import once_per
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.schemas import FETCH_ORDER, RUN_LISTING
 from doorstep.settings import TEST_RUN_IDS
@@ -29,7 +30,7 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
     """Where each run first saw each id, and on how many pages it did."""
     pages = search_pages.where(is_good()).select("run_id", *FETCH_ORDER, listing_ids("html").alias("ids"))
     return (
-        pages.dropDuplicates(["fetch_id"])
+        once_per(pages, ["fetch_id"])
         .select("run_id", *FETCH_ORDER, F.posexplode("ids").alias("place", "property_id"))
         .groupBy(*RUN_LISTING)
         .agg(F.min(F.struct(*_SIGHTING_ORDER)).alias("first"), F.count("*").alias("pages_seen"))
@@ -87,7 +88,7 @@ def coverage(search_pages: DataFrame) -> DataFrame:
             reported_count("html").alias("reported"),
             F.when(good, listing_ids("html")).otherwise(F.array()).alias("ids"),
         )
-        .dropDuplicates(["fetch_id"])
+        .transform(once_per, ["fetch_id"])
     )
     per_url = responses.groupBy("run_id", "url").agg(
         F.min(F.when(good, F.struct(*FETCH_ORDER, "reported"))).alias("first_good"),

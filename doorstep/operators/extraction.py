@@ -15,7 +15,7 @@ from doorstep.functions.page_fields import FieldGroup
 from doorstep.functions.responses import has_status, is_good
 from doorstep.operators.geocoding import completed_postcode, with_lookups
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import first_per
+from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.workspace import materialize
@@ -38,7 +38,7 @@ def with_fields(pages: DataFrame, *groups: FieldGroup) -> DataFrame:
 def fields_per_response(pages: DataFrame, group: FieldGroup, *also: Column | str) -> DataFrame:
     """``fetch_id``, the columns ``also`` and the group's fields, once for each response."""
     responses = with_fields(pages, group).select("fetch_id", *also, *group.fields)
-    return responses.dropDuplicates(["fetch_id"])
+    return once_per(responses, ["fetch_id"])
 
 
 def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,7 +87,7 @@ def extract_listings(
 def rejected_responses(pages: DataFrame) -> DataFrame:
     """Each good response that gives no raw row, whole and once, with the ``reason``."""
     judged = with_fields(pages.where(is_good()), page_fields.verdict())
-    return judged.where(F.isnotnull("reason")).dropDuplicates(["fetch_id"])
+    return judged.where(F.isnotnull("reason")).transform(once_per, ["fetch_id"])
 
 
 def class_census(pages: DataFrame) -> DataFrame:

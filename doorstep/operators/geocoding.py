@@ -12,7 +12,7 @@ from doorstep.functions.postcodes import (
 )
 from doorstep.functions.text import is_filled, or_empty, or_null
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import first_per, newest_listings
+from doorstep.operators.latest import first_per, newest_listings, once_per
 from doorstep.operators.run_requests import with_run_settings
 from doorstep.schemas import ROW_KEY
 from doorstep.settings import DEFAULTS, Settings
@@ -66,7 +66,7 @@ def backfill(
     raw: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """The outcome of the lookup for each raw row that has an address but no postcode."""
-    waiting = raw.where(_needs_lookup()).dropDuplicates(list(ROW_KEY))
+    waiting = raw.where(_needs_lookup()).transform(once_per, ROW_KEY)
     outcome = (
         F.when(F.col("address_key") == "", "no_key")
         .when(F.isnull("postcode"), "unasked")
@@ -92,7 +92,7 @@ def unasked_addresses(
     raw: DataFrame, runs: DataFrame, responses: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """The keys that the geocoder was never asked for, with what is waiting on each."""
-    waiting = waiting_rows(raw, runs, defaults).dropDuplicates(list(ROW_KEY))
+    waiting = waiting_rows(raw, runs, defaults).transform(once_per, ROW_KEY)
     per_key = waiting.groupBy("address_key").agg(
         F.count("*").alias("waiting_rows"),
         F.count_distinct("property_id").alias("listings"),

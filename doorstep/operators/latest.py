@@ -1,22 +1,32 @@
-"""The first or last row of each group, as an aggregate, so that hot keys shrink before the shuffle."""
+"""One row of each group: the first, the last or any.
 
-from collections.abc import Callable, Sequence
+Spark runs a filter on ``row_number() = 1`` in every task before the shuffle, so a hot key arrives
+as one row from each task, not as all of its rows.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import ColumnOrName
 from doorstep.schemas import SCRAPE_ORDER
 
 
-def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """For each key, the row that is least in ``order``."""
-    return _pick(F.min_by, rows, keys, order)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def last_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``."""
-    return _pick(F.max_by, rows, keys, order)
+    return first_per(rows, keys, [F.desc(name) for name in order])
+
+
+def once_per(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of each set of copies. On rows with much text this beats ``dropDuplicates``."""
+    return first_per(rows, keys, keys[-1:])
 
 
 def newest_listings(raw: DataFrame, *fields: ColumnOrName) -> DataFrame:
@@ -24,16 +34,5 @@ def newest_listings(raw: DataFrame, *fields: ColumnOrName) -> DataFrame:
 
     The fields are computed first, so that long texts need not cross the network.
     """
-    newest = F.max_by(F.struct(*fields), F.struct(*SCRAPE_ORDER)).alias("newest")
-    return raw.groupBy("property_id").agg(newest).select("property_id", "newest.*")
-
-
-def _pick(
-    by: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = by(F.struct(*others), F.struct(*order)).alias("picked")
-    return rows.groupBy(*keys).agg(picked).select(*keys, "picked.*")
+    rows = raw.select("property_id", *fields, *SCRAPE_ORDER)
+    return last_per(rows, ["property_id"], SCRAPE_ORDER).drop(*SCRAPE_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from doorstep.functions.responses import has_status, is_blocked, is_challenge
 from doorstep.functions.search_results import listing_ids, loose_count, loose_links, result_count
 from doorstep.functions.text import is_filled, or_empty
-from doorstep.operators.latest import first_per
+from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER
 
 
@@ -20,7 +20,7 @@ def all_responses(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame
 def flag_responses(responses: DataFrame) -> DataFrame:
     """Each response once, marked as ``blocked``, ``challenge`` and ``good`` or not."""
     return (
-        responses.dropDuplicates(["page_kind", "fetch_id"])
+        once_per(responses, ["page_kind", "fetch_id"])
         .withColumns({"blocked": is_blocked(), "challenge": is_challenge()})
         .withColumn("good", has_status(200) & ~F.col("blocked"))
     )
@@ -40,7 +40,7 @@ def inspect_search_pages(
         F.size("ids").cast("bigint").alias("id_count"),
         F.slice("ids", 1, shown_ids).alias("sample_ids"),
         F.when(F.size("ids") == 0, near_links).otherwise(F.array()).alias("detail_links"),
-    ).dropDuplicates(["fetch_id"])
+    ).transform(once_per, ["fetch_id"])
 
 
 def pick_debug_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

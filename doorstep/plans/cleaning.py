@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from doorstep.operators import cleaning, cleaning_reports
 from doorstep.operators.joins import look_up
+from doorstep.operators.latest import once_per
 from doorstep.schemas import ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, OBFUSCATING, Settings
@@ -52,7 +53,7 @@ def reclean_with_run_settings(
 
     clean, _ = side_by_side(
         spark,
-        lambda: replace_runs("clean", cleaned.rows.dropDuplicates(list(ROW_KEY))),
+        lambda: replace_runs("clean", once_per(cleaned.rows, ROW_KEY)),
         lambda: replace_runs("failed_runs", cleaned.failed),
     )
     return clean

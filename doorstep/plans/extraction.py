@@ -13,7 +13,7 @@ from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.folders import next_folder, write_report
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.tables import read_for_parsing, read_table, read_tables
 from doorstep.workspace import materialize, output_folder, write_and_read
 
 FIRST_PASS_END = datetime(2025, 12, 25, tzinfo=timezone.utc)
@@ -23,7 +23,8 @@ def extract_raw_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Extracts each run's listings into ``raw``, sets ``failed`` pages aside and reports both."""
-    pages, runs, answers = read_tables(spark, data_dir, "detail_pages", "crawl_runs", "geocode_responses")
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     folder = next_folder(spark, output_folder(spark, "extraction", output_dir), "extraction")
     listings = materialize(extract_listings(pages, runs, known_postcodes(answers), settings))
     is_saved = F.isnull("reason")
@@ -57,7 +58,8 @@ def extract_missing(
 
     Pages of listings that have a row are not read again, and their rows are not rewritten.
     """
-    pages, runs, answers = read_tables(spark, data_dir, "detail_pages", "crawl_runs", "geocode_responses")
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     schema = f"run_id bigint, {text_schema(RAW_COLUMNS)}, written_in int"
     table = StoredTable(spark, f"{output_folder(spark, 'extraction', output_dir)}/raw", schema)
     finished_passes = len(table.current_folders())

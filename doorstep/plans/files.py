@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.cleaning import clean_each
+from doorstep.operators.latest import once_per
 from doorstep.operators.raw_files import audit_files, split_records
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import OBFUSCATING, Settings
 from doorstep.sources.csv_files import append_csv, read_csv, write_csv_by, write_headers_by
 from doorstep.sources.folders import next_folder
-from doorstep.sources.tables import read_table
+from doorstep.sources.tables import read_for_parsing, read_table
 from doorstep.workspace import materialize, output_folder, stage, write_and_read
 
 
 def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks each saved file before loading: its header, its records, and whether it is a copy."""
-    return audit_files(read_table(spark, data_dir, "raw_files"))
+    return audit_files(read_for_parsing(spark, data_dir, "raw_files"))
 
 
 def read_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Loads sound records into ``raw``; refused files and bad records go to ``quarantine``."""
-    records = materialize(split_records(read_table(spark, data_dir, "raw_files")))
+    records = materialize(split_records(read_for_parsing(spark, data_dir, "raw_files")))
     folder = next_folder(spark, output_folder(spark, "files", output_dir), "load")
     sound = records.where(F.isnull("problem")).select("file_id", *RAW_COLUMNS)
     bad = records.where(F.isnotnull("problem")).drop(*RAW_COLUMNS)
@@ -37,7 +38,7 @@ def clean_raw_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = OBFUSCATING
 ) -> DataFrame:
     """Turns saved raw files into clean CSV with obfuscated ids, without touching any page."""
-    return clean_files(read_table(spark, data_dir, "raw_files"), output_dir, settings)
+    return clean_files(read_for_parsing(spark, data_dir, "raw_files"), output_dir, settings)
 
 
 def clean_files(files: DataFrame, output_dir: str | None, settings: Settings) -> DataFrame:
@@ -84,5 +85,5 @@ def export_raw_csv(
     folder = next_folder(spark, output_folder(spark, "files", output_dir), "export")
     is_earlier = F.col("scrape_timestamp") < append_from
     for instalment in (is_earlier, ~is_earlier):
-        append_csv(raw.where(instalment).dropDuplicates(list(ROW_KEY)).select(*RAW_COLUMNS), folder)
+        append_csv(raw.where(instalment).transform(once_per, ROW_KEY).select(*RAW_COLUMNS), folder)
     return read_csv(spark, folder, RAW_COLUMNS)

@@ -13,12 +13,12 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.folders import next_folder
 from doorstep.sources.html_files import read_html_files, write_html_files
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.tables import read_for_parsing, read_table, read_tables
 from doorstep.workspace import output_folder
 
 
 def _read_pages(spark: SparkSession, data_dir: str, group: page_fields.FieldGroup) -> DataFrame:
-    pages = read_table(spark, data_dir, "detail_pages").where(has_status(200))
+    pages = read_for_parsing(spark, data_dir, "detail_pages").where(has_status(200))
     return extraction.fields_per_response(pages, group)
 
 
@@ -64,7 +64,7 @@ def page_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the class names on detail pages by week, to spot changes that break extraction."""
-    return extraction.class_census(read_table(spark, data_dir, "detail_pages"))
+    return extraction.class_census(read_for_parsing(spark, data_dir, "detail_pages"))
 
 
 def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def debug_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which landmarks each detail response has, to explain failed extractions."""
-    pages = read_table(spark, data_dir, "detail_pages")
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
     chars = F.coalesce(F.length("html"), F.lit(0)).cast("bigint").alias("chars")
     return extraction.fields_per_response(pages, page_fields.landmarks(), "property_id", chars)
 

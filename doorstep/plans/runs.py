@@ -25,7 +25,7 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.csv_files import write_csv_by, write_headers_by
 from doorstep.sources.folders import next_folder
 from doorstep.sources.id_files import write_id_lists
-from doorstep.sources.tables import read_table, read_tables
+from doorstep.sources.tables import read_for_parsing, read_table, read_tables
 from doorstep.workspace import materialize, output_folder, stage, write_and_read
 
 
@@ -68,9 +68,9 @@ def _replay(
     action: str, ids: DataFrame, order: str, data_dir: str, folder: str, settings: Settings
 ) -> DataFrame:
     """Extracts and cleans the work lists ``ids``, writes all outputs, and returns the clean rows."""
-    runs, pages, answers = read_tables(
-        ids.sparkSession, data_dir, "crawl_runs", "detail_pages", "geocode_responses"
-    )
+    spark = ids.sparkSession
+    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     work = materialize(ids.select(*RUN_LISTING, order))
     listings = extract_listings(of_runs_that(action, pages, runs), runs, known_postcodes(answers), settings)
     saved = listings.where(F.isnull("reason"))
@@ -87,13 +87,13 @@ def _replay(
     ]
     if action != "resume":
         writes.append(lambda: write_id_lists(work, f"{folder}/ids", order))
-    report, *_ = side_by_side(ids.sparkSession, *writes)
+    report, *_ = side_by_side(spark, *writes)
 
     outcome = F.col("outcome")
     no_raw_rows = report.where(outcome == "nothing_saved")
     no_clean_rows = report.where(outcome.isin("nothing_saved", "done") & (F.col("clean") == 0))
     side_by_side(
-        ids.sparkSession,
+        spark,
         lambda: write_headers_by(no_raw_rows, f"{folder}/raw", RAW_COLUMNS, "run_id"),
         lambda: write_headers_by(no_clean_rows, f"{folder}/clean", CLEAN_COLUMNS, "run_id"),
     )

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from doorstep.operators.joins import look_up
+from doorstep.operators.latest import once_per
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.workspace import materialize
 
@@ -27,7 +28,7 @@ def update_derived_table(
     """
     spark = facts.sparkSession
     known, table = StoredTable(spark, f"{path}_facts", facts.schema), StoredTable(spark, path)
-    distinct = facts.dropDuplicates(identity)
+    distinct = once_per(facts, identity)
     known.append(distinct.join(known.read(), identity, "left_anti") if known.exists() else distinct)
     if table.exists():
         touched = materialize(facts.select(*keys).distinct())

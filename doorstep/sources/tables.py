@@ -13,6 +13,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of pages or files, dealt out to all cores if its scan would leave most of them idle.
+
+    Markup compresses so well that a few megabytes are many seconds of parsing. A table of any
+    real size is not shuffled.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_narrow = 2 * table.select().rdd.getNumPartitions() <= cores
+    return table.repartition(cores, table.columns[0]) if is_narrow else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
