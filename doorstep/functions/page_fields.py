@@ -1,10 +1,12 @@
 """The layout of a detail page: which elements hold each raw field, and the rule that reads it.
 
 Fields come in groups, so that a job looks only for the elements it needs. The expressions read
-the columns ``found`` (see ``markup``) and ``block`` (see ``listing_block``).
+the columns ``found`` (see ``markup``) and ``block`` (see ``listing_block``). Building them takes
+thousands of calls into the JVM, so each group is built once.
 """
 
 import re
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -44,20 +46,18 @@ class FieldGroup(NamedTuple):
     fields: dict[str, Column]
 
 
-def reject_reason() -> Column:
-    """Why no raw row can be made from the page; null if one can."""
-    return (
+@cache
+def verdict() -> FieldGroup:
+    """The ``reason`` why no raw row can be made from the page; null if one can."""
+    reason = (
         F.when(F.isnull("block"), "no_listing_block")
         .when(F.isnull("block.properties"), "bad_properties")
         .when(F.isnull("block.offer"), "bad_offers")
     )
+    return FieldGroup({}, {}, {"reason": reason})
 
 
-def verdict() -> FieldGroup:
-    """The ``reason`` to reject the page."""
-    return FieldGroup({}, {}, {"reason": reject_reason()})
-
-
+@cache
 def listing_data() -> FieldGroup:
     """Price, date, main photo and the like. The offer's fields are null if it is malformed."""
     offer = {name: F.col(f"block.offer.{name}") for name in OFFER_MEMBERS}
@@ -65,6 +65,7 @@ def listing_data() -> FieldGroup:
     return FieldGroup({}, {}, offer | listing)
 
 
+@cache
 def rooms() -> FieldGroup:
     """Bedrooms, bathrooms and floor size. Of repeated entries the last with a value counts."""
 
@@ -76,6 +77,7 @@ def rooms() -> FieldGroup:
     return FieldGroup({}, {}, fields | {"additional_properties_json": F.col("block.properties_json")})
 
 
+@cache
 def texts() -> FieldGroup:
     """Title, address, description and meta tags. The heading holds both title and address."""
     selectors = _ADDRESS_AND_META | {
@@ -94,6 +96,7 @@ def texts() -> FieldGroup:
     return FieldGroup(selectors, {}, {name: or_empty(value) for name, value in fields.items()})
 
 
+@cache
 def postcode() -> FieldGroup:
     """The full postcode from the first place that has one, and the name of that place."""
     in_address, in_title, in_description = (
@@ -111,6 +114,7 @@ def postcode() -> FieldGroup:
     return FieldGroup(_ADDRESS_AND_META, {}, fields)
 
 
+@cache
 def labelled_facts() -> FieldGroup:
     """Facts shown as a label with a value beside it. Of repeated labels the last counts."""
     selectors = {
@@ -137,6 +141,7 @@ def labelled_facts() -> FieldGroup:
     return FieldGroup(selectors, shared, fields)
 
 
+@cache
 def features() -> FieldGroup:
     """The bullet points of the feature list."""
     selectors = {"feature_lists": Selector("", "class", "featuresList", "class"), "items": Selector("li")}
@@ -147,6 +152,7 @@ def features() -> FieldGroup:
     return FieldGroup(selectors, {"bullets": F.array_remove(listed["value"], "")}, fields)
 
 
+@cache
 def gallery(image_domain: str) -> FieldGroup:
     """One photo for each slide or, if slides give none, every photo that the page mentions."""
     selectors = {
@@ -200,6 +206,7 @@ def _mentioned_photos(image_domain: str) -> Column:
     return let(F.regexp_extract_all(or_empty("html"), F.lit(pattern), 0), first_of_each_name)
 
 
+@cache
 def broker() -> FieldGroup:
     """The agent's name, from the contact box or else its logo, and the phone number in the box."""
     selectors = {
@@ -217,6 +224,7 @@ def broker() -> FieldGroup:
     return FieldGroup(selectors, {}, fields)
 
 
+@cache
 def landmarks(shown_chars: int = 80) -> FieldGroup:
     """Which of the parts that extraction depends on the page has."""
     selectors = {
@@ -233,6 +241,7 @@ def landmarks(shown_chars: int = 80) -> FieldGroup:
     return FieldGroup(selectors, {}, fields)
 
 
+@cache
 def class_attributes() -> FieldGroup:
     """The ``tag`` and class attribute (``value``) of every element that has one."""
     selectors = {"classed": Selector("", "class", reads="class")}

@@ -20,17 +20,28 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, which are never null, and sorted by ``order``, which has no ties."""
+    """Rows grouped by ``keys``, which are never null, and sorted by ``order``, which has no ties.
+
+    Only a slice's first and last group can reach beyond it. ``edge_keys`` holds their keys, so it
+    and the carries made for it have at most two rows for each shuffle partition. That bound is
+    what allows broadcasting them.
+    """
 
     sliced: DataFrame
-    keys: Sequence[str]
-    order: Sequence[str]
+    edge_keys: DataFrame
+    keys: list[str]
+    order: list[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slices the rows. The bounds come from a sample, so a checkpoint pins them down."""
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        ranged = rows.repartitionByRange(*keys, *order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        key = F.struct(*keys)
+        edges = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("keys"))
+        if sliced.rdd.getNumPartitions() <= 1:
+            edges = edges.limit(0)
+        return cls(sliced, edges.select(F.inline("keys")), list(keys), list(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -44,41 +55,33 @@ class OrderedGroups:
     def with_running_total(self, name: str, amount: Column) -> OrderedGroups:
         """Adds the sum of ``amount`` over the group, up to and including each row."""
         earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        carries = (
-            self._summarise(F.sum(amount).alias("total"))
-            .select(*self.keys, _SLICE, F.sum("total").over(earlier_slices).alias("_carry"))
-            .where(F.isnotnull("_carry"))
+        carried = self._carry(
+            [F.sum(amount).alias("total")], [F.sum("total").over(earlier_slices).alias("_carry")]
         )
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
         total = F.sum(amount).over(so_far) + F.coalesce("_carry", F.lit(0))
-        return replace(self, sliced=self._carry(carries).withColumn(name, total).drop("_carry"))
+        return replace(self, sliced=carried.withColumn(name, total).drop("_carry"))
 
     def with_neighbours(self, *columns: str) -> OrderedGroups:
-        """Adds structs ``previous`` and ``next`` of the adjacent rows' columns; null at the ends."""
+        """Adds the adjacent rows' columns as structs ``previous`` and ``next``; null at the ends."""
         value, order = F.struct(*columns), F.struct(*self.order)
         across, within = self._across_slices(), self._within_slice()
-        carries = (
-            self._summarise(F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail"))
-            .select(
-                *self.keys,
-                _SLICE,
-                F.lag("tail").over(across).alias("previous"),
-                F.lead("head").over(across).alias("next"),
-            )
-            .where(F.isnotnull("previous") | F.isnotnull("next"))
+        carried = self._carry(
+            [F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail")],
+            [F.lag("tail").over(across).alias("previous"), F.lead("head").over(across).alias("next")],
         )
         neighbours = {
             "previous": F.coalesce(F.lag(value).over(within), "previous"),
             "next": F.coalesce(F.lead(value).over(within), "next"),
         }
-        return replace(self, sliced=self._carry(carries).withColumns(neighbours))
-
-    def _summarise(self, *aggregates: Column) -> DataFrame:
-        return self.sliced.groupBy(*self.keys, _SLICE).agg(*aggregates)
-
-    def _carry(self, carries: DataFrame) -> DataFrame:
-        """Only a slice's first and last group reach beyond it: at most two carries for each."""
-        return self.sliced.join(F.broadcast(carries), [*self.keys, _SLICE], "left")
+        return replace(self, sliced=carried.withColumns(neighbours))
+
+    def _carry(self, summary: list[Column], carries: list[Column]) -> DataFrame:
+        """The rows with ``carries``: windows over the ``summary`` of each slice of their group."""
+        parts = [*self.keys, _SLICE]
+        at_edges = self.sliced.join(F.broadcast(self.edge_keys), self.keys, "left_semi")
+        carried = at_edges.groupBy(*parts).agg(*summary).select(*parts, *carries)
+        return self.sliced.join(F.broadcast(carried), parts, "left")
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)

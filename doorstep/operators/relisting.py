@@ -3,9 +3,13 @@
 Two listings match if they agree on all parts of some signature and their prices are close. Each
 signature leaves out something that agents misspell, omit or reword, so a few of them together
 tolerate such differences. Listings with the same signature are linked in order of price, each to
-the next: that connects exactly the listings that comparing all pairs would connect.
+the next: that connects exactly the listings that comparing all pairs would connect. Listings
+without a price come first, and so are tied to the cheapest.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from doorstep.operators.entities import group_homes
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import newest_listings
 from doorstep.operators.ordering import OrderedGroups
+from doorstep.workspace import materialize
 
 # Each kind of evidence, and the traits that must all be known and equal for it.
 _SIGNATURES = {
@@ -29,8 +34,9 @@ _SIGNATURES = {
 
 # The same, for evidence that also needs at least this many features in common.
 _FEATURE_SIGNATURES = {
-    "street and features": (("district", "street", "kind", "beds"), 2),
-    "postcode and features": (("postcode", "kind", "beds"), 2),
+    "street and features": (("district", "street"), 3),
+    "street, rooms and features": (("district", "street", "kind", "beds"), 2),
+    "postcode, rooms and features": (("postcode", "kind", "beds"), 2),
     "rooms and features": (("district", "kind", "beds"), 4),
 }
 
@@ -50,10 +56,10 @@ def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
 def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
     """Links from a ``property_id`` to a greater ``matched_id``, with the kinds of ``evidence``.
 
-    ``price_ratio`` is the higher price over the lower. Photos play no part.
+    ``price_ratio`` is the higher price over the lower, if both are known. Photos play no part.
     """
     signed = (
-        _traits(raw)
+        materialize(_traits(raw))
         .select("property_id", "price", F.inline(_signatures()))
         .where(F.isnotnull("signature"))
     )
@@ -62,14 +68,14 @@ def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFram
     return (
         by_price.with_neighbours("property_id", "price")
         .rows.withColumn("price_ratio", F.col("price") / F.col("previous.price"))
-        .where(F.col("price_ratio") <= 1 + price_tolerance)
+        .where(F.isnotnull("previous") & (F.coalesce("price_ratio", F.lit(1)) <= 1 + price_tolerance))
         .groupBy(F.least(*ends).alias("property_id"), F.greatest(*ends).alias("matched_id"), "price_ratio")
         .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
     )
 
 
 def _traits(raw: DataFrame) -> DataFrame:
-    """What each priced listing says of its home, in forms that survive retyping."""
+    """What each listing says of its home, in forms that survive retyping."""
     is_prose = F.length("property_description") >= _SHORTEST_DESCRIPTION
     listings = newest_listings(
         raw,
@@ -78,10 +84,11 @@ def _traits(raw: DataFrame) -> DataFrame:
         fields.floor_area().alias("floor_sq_ft"),
         F.when(is_prose, F.xxhash64(normal_form("property_description"))).alias("description"),
     )
+    price = parse_price("price")
     first_word = F.regexp_substr("property_address", F.lit(r"\p{L}+"))
     return listings.select(
         "property_id",
-        parse_price("price").alias("price"),
+        F.when(price > 0, price).alias("price"),
         fields.likely_district().alias("district"),
         F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw")).alias("postcode"),
         F.soundex(first_word).alias("street"),
@@ -90,28 +97,30 @@ def _traits(raw: DataFrame) -> DataFrame:
         fields.room_count("num_beds_raw").alias("beds"),
         fields.room_count("num_baths_raw").alias("baths"),
         F.coalesce(fields.stated_tenure(), F.lit(fields.UNKNOWN)).alias("tenure"),
-        F.sort_array(fields.distinct_features()).alias("features"),
+        F.sort_array(F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))).alias("features"),
         "floor_sq_ft",
         "description",
-    ).where(F.col("price") > 0)
+    )
 
 
 def _signatures() -> Column:
     """An array of ``evidence`` and ``signature``, the latter null where a trait is unknown."""
 
-    def signed(evidence: str, *traits: Column | str) -> Column:
-        parts = F.concat(F.lit(evidence), *(piece for trait in traits for piece in (F.lit("\n"), trait)))
-        return F.struct(F.lit(evidence).alias("evidence"), F.md5(parts).alias("signature"))
+    def signed(evidence: str, traits: tuple[str, ...], *more: Column) -> Column:
+        all_known = reduce(and_, map(F.isnotnull, traits))
+        signature = F.when(all_known, F.xxhash64(F.lit(evidence), *traits, *more))
+        return F.struct(F.lit(evidence).alias("evidence"), signature.alias("signature"))
 
     # Either advert may have one feature that the other lacks.
     features = F.col("features")
-    feature_sets = F.array_append(F.transform(features, lambda one: F.array_remove(features, one)), features)
+    but_one = F.transform(features, lambda one: F.array_remove(features, one))
+    feature_sets = F.array_append(but_one, features)
 
     def signed_sets(evidence: str, traits: tuple[str, ...], fewest: int) -> Column:
         telling = F.filter(feature_sets, lambda each: F.size(each) >= fewest)
-        return F.transform(telling, lambda each: signed(evidence, *traits, F.array_join(each, "\n")))
+        return F.transform(telling, lambda each: signed(evidence, traits, each))
 
     return F.concat(
-        F.array(*(signed(evidence, *traits) for evidence, traits in _SIGNATURES.items())),
+        F.array(*(signed(evidence, traits) for evidence, traits in _SIGNATURES.items())),
         *(signed_sets(evidence, *rule) for evidence, rule in _FEATURE_SIGNATURES.items()),
     )

@@ -14,7 +14,7 @@ from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING, text_schema
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
-from doorstep.sources.tables import read_tables, stream_table
+from doorstep.sources.tables import read_for_parsing, read_tables, stream_table
 from doorstep.streaming.runner import catch_up
 from doorstep.workspace import materialize, output_folder
 
@@ -45,7 +45,8 @@ def stream_extract_raw(
             lambda: failed.append_batch(rejected, batch_id),
         )
 
-    extracted = extract_responses(stream_table(spark, data_dir, "detail_pages"), settings)
+    pages = read_for_parsing(spark, data_dir, "detail_pages", as_stream=True)
+    extracted = extract_responses(pages, settings)
     catch_up(extracted.dropDuplicates(["fetch_id"]), f"{folder}/checkpoint", store)
     return raw.read()
 
