@@ -8,7 +8,7 @@ from doorstep.functions.text import ColumnOrName
 
 def leading_date(text: ColumnOrName) -> Column:
     """The date in the first ten characters, or null unless they are a valid ``yyyy-MM-dd``."""
-    return F.regexp_extract(text, r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    return F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
 
 
 def monday_of(day: ColumnOrName) -> Column:

@@ -14,7 +14,8 @@ UNKNOWN = "Ask agent"
 TAX_BANDS = "ABCDEFGH"
 
 # How listings write floor areas, lease lengths and photo sizes.
-SQUARE_FEET = r"\s*sq\.?\s*ft"
+_SIZE_AS_WRITTEN = r"([\d,]+)\s*sq\.?\s*ft"
+_SIZE_AS_NUMBER = r"([0-9][0-9,]*)\s*sq\.?\s*ft"
 _LEASE_YEARS = r"\((\d+)\s+years?\)"
 _PHOTO_SIZE = r"/u/\d+/\d+/"
 _LARGEST_PHOTO_SIZE = "/u/1600/1200/"
@@ -32,23 +33,23 @@ def room_count(rooms: str) -> Column:
 
 def size_in_description() -> Column:
     """The first number of square feet in the description, without commas; ``''`` if none."""
-    return or_empty(without(_before_square_feet("property_description", r"[\d,]++"), ","))
+    return or_empty(without(_first_size("property_description", _SIZE_AS_WRITTEN), ","))
 
 
 def floor_area() -> Column:
     """A plausible floor area in square feet, from the size field or else from the description."""
     stated = F.coalesce(*(
-        or_null(_before_square_feet(source, "[0-9][0-9,]*+"))
+        or_null(_first_size(source, _SIZE_AS_NUMBER))
         for source in ("square_footage_raw", "property_description")
     ))
     from_100_to_100000 = r"\A0*+([1-9][0-9]{2,4}|100000)\z"
     return F.regexp_extract(without(stated, ","), from_100_to_100000, 1).try_cast("int")
 
 
-def _before_square_feet(source: str, number: str) -> Column:
+def _first_size(source: str, pattern: str) -> Column:
     """Most descriptions give no size, which a plain search finds out faster than the pattern."""
     text = F.col(source)
-    return F.when(text.contains("sq"), F.regexp_extract(text, f"(?U)({number}){SQUARE_FEET}", 1))
+    return F.when(text.contains("sq"), F.regexp_extract(text, f"(?U){pattern}", 1))
 
 
 def stated_tenure() -> Column:

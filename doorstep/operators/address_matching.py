@@ -1,12 +1,16 @@
 """Finds, for unresolved addresses, every resolved address within two edits.
 
-A known address is cut into ``_PIECES`` pieces. Two edits damage at most two of them, so for some
-choice of two pieces everything else reappears in the other address, shifted by at most one place
-for each edit. Addresses are joined on a hash of that remainder. No true pair is missed, and only
-addresses that agree in three quarters of their text are ever compared: sharing a street name or a
-town is not enough.
+A known address is cut into eight pieces. Two edits damage at most two of them, so for some choice
+of two pieces all the rest reappears in the other address, shifted by at most one place for each
+edit. Addresses are joined on a hash of that rest, their ``context``, so no true pair is missed.
+
+Many addresses can share a context, as when they all begin with one long building name. Those are
+not paired with each other. The two pieces in which they differ are cut up in turn, until few
+addresses share a context or no more than two characters are left to differ in.
 """
 
+import json
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -21,12 +25,22 @@ from doorstep.workspace import materialize
 _MAX_EDITS = 2
 _PIECES = 8
 
+# A case is two damaged pieces, and by how much an edit made each of them grow. Between adjacent
+# pieces nothing is left to shift, so there only the sum of the growths matters.
+_CASES_TYPE = "array<struct<first: int, second: int, first_growth: int, second_growth: int>>"
+_UNEDITED = [(first, second, 0, 0) for first, second in combinations(range(_PIECES), 2)]
+_EDITED = sorted({
+    (first, second, *((0, one + other) if second == first + 1 else (one, other)))
+    for first, second in combinations(range(_PIECES), 2)
+    for one, other in product((-1, 0, 1), repeat=2)
+})
+
 
 def suggest_postcodes(
     raw: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """Pairs each key that is still without a postcode with the resolved keys close to it."""
-    resolved = materialize(postcodes.where(F.col("postcode") != ""))
+    resolved = materialize(postcodes).where(F.col("postcode") != "")
     waiting = waiting_rows(raw, runs, defaults).select("address_key").distinct()
     unresolved = look_up(waiting, resolved, ["address_key"], "left_anti")
     known = resolved.select(F.col("address_key").alias("known_key"), "postcode")
@@ -36,49 +50,63 @@ def suggest_postcodes(
 
 def close_pairs(probes: DataFrame, probe: str, known: DataFrame, target: str) -> DataFrame:
     """Joins rows whose texts are at most two edits apart, ignoring case, and adds ``distance``."""
-    damaged = list(combinations(range(_PIECES), _MAX_EDITS))
-    unchanged = [(first, second, 0, 0) for first, second in damaged]
-    # Between adjacent pieces nothing is left to shift, so only the sum of their growths matters.
-    edited = {
-        (first, second, *((0, one + other) if second == first + 1 else (one, other)))
-        for first, second in damaged
-        for one, other in product((-1, 0, 1), repeat=2)
-    }
-    candidates = _with_remainders(probes, probe, sorted(edited)).join(
-        _with_remainders(known, target, unchanged).hint("shuffle_hash"), "remainder"
-    )
     distance = F.levenshtein(F.lower(probe), F.lower(target), _MAX_EDITS)
-    pairs = candidates.drop("remainder").distinct().withColumn("distance", distance)
-    return pairs.where(F.col("distance") >= 0)
+    measured = candidate_pairs(probes, probe, known, target).withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(
+    probes: DataFrame, probe: str, known: DataFrame, target: str, crowd: int = 32
+) -> DataFrame:
+    """Pairs that share a context. One with over ``crowd`` known rows is narrowed down first."""
+    probes = probes.withColumns({"context": F.lit(0), "text": F.lower(probe)})
+    known = known.withColumns({"context": F.lit(0), "text": F.lower(target)})
+    found = []
+    while True:
+        probes, known = _narrow(probes, _EDITED), _narrow(known, _UNEDITED)
+        sharing = known.where(F.length("text") > _MAX_EDITS).groupBy("context").count()
+        crowded = materialize(sharing.where(F.col("count") > crowd))
+        settled = look_up(known, crowded, ["context"], "left_anti")
+        # Spark does not reckon with what an explode adds, and might try to broadcast the result.
+        found.append(probes.join(settled.hint("merge"), "context").drop("context", "text"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, found)
+        probes, known = (
+            materialize(look_up(side, crowded, ["context"], "left_semi").distinct())
+            for side in (probes, known)
+        )
 
 
-def _with_remainders(rows: DataFrame, text: str, cases: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row for each case: two damaged pieces, and by how much an edit made each grow."""
-    lowered, first_growth = F.col("lowered"), F.col("first_growth")
-    growth = first_growth + F.col("second_growth")
-    known_length = F.col("length") - growth
+def _narrow(rows: DataFrame, cases: list[tuple[int, int, int, int]]) -> DataFrame:
+    """For each case, keeps the damaged pieces as ``text`` and hashes the rest into ``context``."""
+    names = ("first", "second", "first_growth", "second_growth")
+    first, second, first_growth, second_growth = map(F.col, names)
+    growth = first_growth + second_growth
+    unedited_length = F.col("length") - growth
 
     def start_of(piece: Column) -> Column:
-        return F.floor(piece * known_length / _PIECES).cast("int")
-
-    first, second = F.col("first"), F.col("second")
-    remainder = F.xxhash64(
-        known_length,
-        first,
-        second,
-        F.left(lowered, start_of(first)),
-        F.substring(lowered, start_of(first + 1) + first_growth + 1, start_of(second) - start_of(first + 1)),
-        F.right(lowered, known_length - start_of(second + 1)),
-    )
-    case_table = F.from_json(
-        F.lit(str([list(case) for case in cases])), "array<array<int>>"
+        return F.floor(piece * unedited_length / _PIECES).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start_of(first),
+        start_of(first + 1) + first_growth,
+        start_of(second) + first_growth,
+        start_of(second + 1) + growth,
+        F.col("length"),
+    ]
+    head, one, middle, other, tail = (
+        F.substring("text", start + 1, end - start) for start, end in zip(cuts, cuts[1:])
     )
-    names = ("first", "second", "first_growth", "second_growth")
+    both = F.substring("text", cuts[1] + 1, cuts[4] - cuts[1])
+    case_table = F.from_json(F.lit(json.dumps([dict(zip(names, c)) for c in cases])), _CASES_TYPE)
     return (
-        rows.repartition(shuffle_tasks(rows), text)
-        .withColumn("lowered", F.lower(text))
-        .withColumn("length", F.length(lowered))
-        .withColumn("case", F.explode(case_table))
-        .withColumns({name: F.col("case")[at] for at, name in enumerate(names)})
-        .select(*rows.columns, remainder.alias("remainder"))
+        rows.repartition(shuffle_tasks(rows), F.xxhash64("context", "text"))
+        .withColumn("length", F.length("text"))
+        .select("*", F.inline(case_table))
+        .withColumns({
+            "context": F.xxhash64("context", unedited_length, first, second, head, middle, tail),
+            "text": F.when(second == first + 1, both).otherwise(F.concat(one, other)),
+        })
+        .select(rows.columns)
     )

@@ -158,6 +158,8 @@ def typed_listings(clean_rows: DataFrame) -> DataFrame:
         return F.regexp_extract(text, rf"(?U)\A([0-9]{{1,9}})(?:{followed_by})", 1).try_cast("int")
 
     counts = ("num_beds", "num_baths", "num_images", "lease_years_remaining")
+    square_feet = whole_number(without("square_footage", ","), r"\z|\s*sq\.?\s*ft")
+    unknown = F.lit(fields.UNKNOWN)
     return clean_rows.select(
         "property_id",
         "listing_name",
@@ -167,8 +169,9 @@ def typed_listings(clean_rows: DataFrame) -> DataFrame:
         F.col("price").cast("bigint"),
         F.to_date(or_null("date_added"), "dd/MM/yyyy").alias("date_added"),
         *(whole_number(name).alias(name) for name in counts),
-        whole_number(without("square_footage", ","), rf"\z|{fields.SQUARE_FEET}").alias("floor_sq_ft"),
-        *(F.nullif(name, F.lit(fields.UNKNOWN)).alias(name) for name in ("tenure_type", "council_tax_band")),
+        square_feet.alias("floor_sq_ft"),
+        F.nullif("tenure_type", unknown).alias("tenure_type"),
+        F.nullif("council_tax_band", unknown).alias("council_tax_band"),
         string_elements("features_json").alias("features"),
         string_elements("all_image_urls_json").alias("image_urls"),
     )

@@ -37,22 +37,22 @@ def exact_quantiles(
     )
 
     in_order = Window.partitionBy(*keys).orderBy("bin")
-    up_to_bin = F.sum("weight").over(in_order)
-    total = F.sum("weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranks = [(total - 1) * fraction for fraction in fractions.values()]
-    holds_rank = reduce(or_, (r.between(up_to_bin - F.col("weight") - 1, up_to_bin) for r in ranks))
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    up_to_bin, last_rank = F.sum("weight").over(in_order), F.sum("weight").over(whole_group) - 1
+    holds_rank = reduce(or_, (
+        (last_rank * fraction).between(up_to_bin - F.col("weight") - 1, up_to_bin)
+        for fraction in fractions.values()
+    ))
     bins = bins.withColumn("look_inside", holds_rank & (F.col("greatest") > F.col(value)))
 
     stand_ins = bins.where(~F.col("look_inside")).select(*keys, value, "weight")
     inside = look_up(binned, bins.where("look_inside"), [*keys, "bin"], "left_semi")
-    weighted = stand_ins.union(inside.select(*keys, value, F.lit(1)))
-    figures = [
-        F.percentile(value, fraction, F.col("weight")).alias(name)
-        for name, fraction in fractions.items()
-    ]
-    if size:
-        figures.append(F.sum("weight").alias(size))
-    return weighted.groupBy(*keys).agg(*figures)
+    groups = stand_ins.union(inside.select(*keys, value, F.lit(1))).groupBy(*keys).agg(
+        F.percentile(value, list(fractions.values()), F.col("weight")).alias("quantiles"),
+        F.sum("weight").alias("size"),
+    )
+    quantiles = (F.col("quantiles")[at].alias(name) for at, name in enumerate(fractions))
+    return groups.select(*keys, *quantiles, *([F.col("size").alias(size)] if size else []))
 
 
 def exact_median(

@@ -1,4 +1,7 @@
-"""Jobs on raw CSV files: checking, loading, cleaning and exporting them."""
+"""Jobs on raw CSV files: checking, loading, cleaning and exporting them.
+
+The files are those at ``csv_path`` if one is given, else the rows of the table ``raw_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +12,34 @@ from doorstep.operators.raw_files import audit_files, split_records
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import OBFUSCATING, Settings
-from doorstep.sources.csv_files import append_csv, read_csv, write_csv_by, write_headers_by
+from doorstep.sources.csv_files import (
+    append_csv,
+    read_csv,
+    read_csv_texts,
+    write_csv_by,
+    write_headers_by,
+)
 from doorstep.sources.folders import next_folder
 from doorstep.sources.tables import read_for_parsing, read_table
 from doorstep.workspace import materialize, output_folder, stage, write_and_read
 
 
-def audit_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _saved_files(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
+    if csv_path:
+        return read_csv_texts(spark, csv_path)
+    return read_for_parsing(spark, data_dir, "raw_files")
+
+
+def audit_raw_files(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
     """Checks each saved file before loading: its header, its records, and whether it is a copy."""
-    return audit_files(read_for_parsing(spark, data_dir, "raw_files"))
+    return audit_files(_saved_files(spark, data_dir, csv_path))
 
 
-def read_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
     """Loads sound records into ``raw``; refused files and bad records go to ``quarantine``."""
-    records = materialize(split_records(read_for_parsing(spark, data_dir, "raw_files")))
+    records = materialize(split_records(_saved_files(spark, data_dir, csv_path)))
     folder = next_folder(spark, output_folder(spark, "files", output_dir), "load")
     sound = records.where(F.isnull("problem")).select("file_id", *RAW_COLUMNS)
     bad = records.where(F.isnotnull("problem")).drop(*RAW_COLUMNS)
@@ -35,15 +52,17 @@ def read_raw_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_raw_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = OBFUSCATING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = OBFUSCATING,
+    csv_path: str | None = None,
 ) -> DataFrame:
-    """Turns saved raw files into clean CSV with obfuscated ids, without touching any page."""
-    return clean_files(read_for_parsing(spark, data_dir, "raw_files"), output_dir, settings)
-
+    """Turns saved raw files into clean CSV with obfuscated ids, without touching any page.
 
-def clean_files(files: DataFrame, output_dir: str | None, settings: Settings) -> DataFrame:
-    """Writes ``clean/file_id=N`` for each file that can be cleaned, and a ``report`` on every file."""
-    spark = files.sparkSession
+    It writes ``clean/file_id=N`` for each file that can be cleaned, and a ``report`` on every file.
+    """
+    files = _saved_files(spark, data_dir, csv_path)
     folder = next_folder(spark, output_folder(spark, "files", output_dir), "clean")
     records = stage(split_records(files).drop("bad_text"))
     cleaned = clean_each(records.where(F.isnull("problem")), "file_id", settings, "record_no")

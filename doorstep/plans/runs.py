@@ -24,7 +24,7 @@ from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.csv_files import write_csv_by, write_headers_by
 from doorstep.sources.folders import next_folder
-from doorstep.sources.id_files import write_id_lists
+from doorstep.sources.id_files import read_id_lists, write_id_lists
 from doorstep.sources.tables import read_for_parsing, read_table, read_tables
 from doorstep.workspace import materialize, output_folder, stage, write_and_read
 
@@ -55,10 +55,21 @@ def trial_run(
 
 
 def resume_from_id_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    id_lists: str | None = None,
 ) -> DataFrame:
-    """Skips collection: extracts and cleans one row for each line of each resume run's id file."""
-    runs, lines = read_tables(spark, data_dir, "crawl_runs", "id_file_lines")
+    """Skips collection: extracts and cleans one row for each line of each resume run's id file.
+
+    The lines come from the folder ``id_lists`` if one is given, else from ``id_file_lines``.
+    """
+    runs = read_table(spark, data_dir, "crawl_runs")
+    if id_lists:
+        lines = read_id_lists(spark, id_lists)
+    else:
+        lines = read_table(spark, data_dir, "id_file_lines")
     folder = next_folder(spark, output_folder(spark, "runs", output_dir), "resume")
     ids = listed_ids(of_runs_that("resume", lines, runs))
     return _replay("resume", ids, "line_no", data_dir, folder, settings)

@@ -15,13 +15,9 @@ TEST_RUN_IDS = 50
 
 # Bounds of the price segments; None means that the last segment has no maximum.
 PRICE_BREAKPOINTS = (
-    *range(100_000, 1_000_000, 100_000),
-    *range(1_000_000, 2_000_000, 250_000),
-    *range(2_000_000, 4_000_000, 500_000),
-    *range(4_000_000, 9_000_000, 1_000_000),
-    10_000_000,
-    15_000_000,
-    None,
+    100000, 200000, 300000, 400000, 500000, 600000, 700000, 800000, 900000, 1000000,
+    1250000, 1500000, 1750000, 2000000, 2500000, 3000000, 3500000, 4000000,
+    5000000, 6000000, 7000000, 8000000, 10000000, 15000000, None,
 )
 
 

@@ -1,5 +1,7 @@
 """Pages as single HTML files, which a person can open in a browser."""
 
+import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,18 +15,20 @@ from doorstep.sources.folders import qualified
 def write_html_files(pages: DataFrame, folder: str) -> None:
     """Saves each row's ``html`` under its ``file_name``, byte for byte.
 
-    Spark's writers choose their own file names, so the tasks write the files themselves. A task
-    that is retried writes the same bytes to the same names.
+    Spark's writers choose their own file names, so the tasks write the files themselves. A file
+    gets its name only once it is complete, so a lost or repeated task leaves no partial page.
     """
-    uri = qualified(pages.sparkSession, folder)
+    uri = re.sub(r"\As3a:", "s3:", qualified(pages.sparkSession, folder))
     file_system, root = FileSystem.from_uri(uri)
     file_system.create_dir(root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for name, html in zip(batch["file_name"], batch["html"]):
-                with file_system.open_output_stream(f"{root}/{name}") as file:
+                with file_system.open_output_stream(unfinished) as file:
                     file.write(html.as_buffer())
+                file_system.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_name"])
 
     saved = pages.select("file_name", "html").mapInArrow(save, "file_name string")

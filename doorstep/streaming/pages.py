@@ -114,17 +114,20 @@ def stream_fetch_lag(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _match(events: DataFrame, listings: DataFrame) -> DataFrame:
     """The first sighting of each of ``listings``, and the first fetch within a day of it."""
-    first_seen = (
+    first_seen = materialize(
         events.where(F.isnotnull("first_seen"))
         .groupBy(*RUN_LISTING)
         .agg(F.min("first_seen").alias("first_seen"))
         .join(listings, list(RUN_LISTING))
     )
     fetches = events.where(F.isnotnull("fetched_at")).drop("first_seen")
-    in_time = look_up(fetches, first_seen, RUN_LISTING).where(
-        seconds_between("first_seen", "fetched_at").between(0, _LONGEST_WAIT_SECONDS)
+    first_in_time = (
+        look_up(fetches, first_seen, RUN_LISTING)
+        .where(seconds_between("first_seen", "fetched_at").between(0, _LONGEST_WAIT_SECONDS))
+        .groupBy(*RUN_LISTING)
+        .agg(F.min("fetched_at").alias("fetched_at"))
     )
-    return _best_matches(in_time.unionByName(first_seen, allowMissingColumns=True))
+    return first_seen.join(first_in_time, list(RUN_LISTING), "left")
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:

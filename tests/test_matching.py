@@ -4,8 +4,9 @@ import json
 import random
 import re
 from collections import defaultdict
+from string import ascii_lowercase
 
-from doorstep.operators.address_matching import close_pairs
+from doorstep.operators.address_matching import candidate_pairs, close_pairs
 from doorstep.operators.relisting import matching_listings
 from doorstep.plans import entities
 from doorstep.plans.postcodes import approx_address_match
@@ -85,6 +86,22 @@ def test_every_pair_within_two_edits_is_found(spark):
     assert_same_rows(result, expected)
 
 
+def test_addresses_that_share_a_long_beginning_are_not_all_compared(spark):
+    chance, building = random.Random(6), "The Upper Flat, East Wing, Old Exchange, " * 3
+    streets = ["".join(chance.choices(ascii_lowercase, k=20)) for _ in range(200)]
+    edits = [
+        lambda street: street[1:-1],
+        lambda street: street[:9] + street[11:],
+        lambda street: f"{street[:4]}-{street[4:15]}-{street[15:]}",
+        lambda street: f"{street[:7]}--{street[7:]}",
+        lambda street: f"-{street[1:]}-",
+    ]
+    pairs = {(building + chance.choice(edits)(street), building + street) for street in streets}
+    both = spark.createDataFrame(sorted(pairs), "probe string, target string")
+    candidates = candidate_pairs(both.select("probe"), "probe", both.select("target"), "target")
+    assert set(map(tuple, candidates.collect())) == pairs
+
+
 def test_address_suggestions(spark, data_dir):
     lookups, cache = (run_sql(statements()[name], data_dir) for name in ("backfill_postcodes", "geocode_cache"))
     expected = [
