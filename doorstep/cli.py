@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job, settings=None, xor_key=None)
         command.add_argument("data_dir", help="the folder that holds the crawl's tables")
-        command.add_argument("--save", help="a new folder for the result as Parquet; else it is shown")
+        command.add_argument(
+            "--save", help="a new folder for the result as Parquet; else it is shown"
+        )
         parameters = inspect.signature(job).parameters
         for option, (read, meaning) in _OPTIONS.items():
             if option in parameters:

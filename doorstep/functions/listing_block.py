@@ -87,7 +87,7 @@ def _filled_texts(members: dict, names: Iterable[str]) -> tuple[str, ...]:
 
 
 def _text(value) -> str:
-    """Any JSON value as text. An escape for half a surrogate pair has no UTF-8 and becomes ``?``."""
+    """Any JSON value as text. Half a surrogate pair has no UTF-8 form and becomes ``?``."""
     if isinstance(value, (list, dict)):
         value = json.dumps(value, ensure_ascii=False, default=float)
     text = str(value)

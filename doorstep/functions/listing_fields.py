@@ -7,6 +7,12 @@ from doorstep.functions.json_arrays import string_elements
 from doorstep.functions.postcodes import address_district, district
 from doorstep.functions.text import ColumnOrName, normal_form, or_empty, or_null, trim, without
 
+# The short raw columns that say where a home is and what it is like.
+DESCRIBING_COLUMNS = (
+    "listing_name", "property_address", "postal_code_raw", "price", "num_beds_raw",
+    "num_baths_raw", "tenure", "features_json",
+)
+
 # What the clean table shows for a tenure or tax band that is not stated.
 UNKNOWN = "Ask agent"
 

@@ -70,11 +70,14 @@ def rooms() -> FieldGroup:
     """Bedrooms, bathrooms and floor size. Of repeated entries the last with a value counts."""
 
     def last_value(names: tuple[str, ...]) -> Column:
-        entries = F.filter("block.properties", lambda e: e["name"].isin(*names) & (e["value"] != ""))
+        entries = F.filter(
+            "block.properties", lambda e: e["name"].isin(*names) & (e["value"] != "")
+        )
         return or_empty(_first(F.reverse(entries)))
 
     fields = {column: last_value(names) for column, names in _ROOM_NAMES.items()}
-    return FieldGroup({}, {}, fields | {"additional_properties_json": F.col("block.properties_json")})
+    fields["additional_properties_json"] = F.col("block.properties_json")
+    return FieldGroup({}, {}, fields)
 
 
 @cache
@@ -144,7 +147,10 @@ def labelled_facts() -> FieldGroup:
 @cache
 def features() -> FieldGroup:
     """The bullet points of the feature list."""
-    selectors = {"feature_lists": Selector("", "class", "featuresList", "class"), "items": Selector("li")}
+    selectors = {
+        "feature_lists": Selector("", "class", "featuresList", reads="class"),
+        "items": Selector("li"),
+    }
     listed = F.filter(
         "found.items", lambda item: F.exists("found.feature_lists", lambda box: _holds(box, item))
     )
@@ -179,7 +185,7 @@ def gallery(image_domain: str) -> FieldGroup:
 
 
 def _add_slide(urls: Column, slide: Column) -> Column:
-    """A slide offers its photo of the preferred size, or else all sizes; the first new one is added."""
+    """Adds the first new URL that a slide offers: that of the preferred size, or else of any."""
 
     def offered(srcsets: Column) -> Column:
         preferred = F.slice(F.filter(srcsets, lambda each: each.contains(_PREFERRED_SIZE)), 1, 1)
@@ -197,10 +203,10 @@ def _mentioned_photos(image_domain: str) -> Column:
         return F.array()
 
     def first_of_each_name(urls: Column) -> Column:
-        return let(
-            F.transform(urls, lambda url: F.substring_index(url, "/", -1)),
-            lambda names: F.filter(urls, lambda _, at: F.array_position(names, names[at]) == at + 1),
-        )
+        def firsts(names: Column) -> Column:
+            return F.filter(urls, lambda _, at: F.array_position(names, names[at]) == at + 1)
+
+        return let(F.transform(urls, lambda url: F.substring_index(url, "/", -1)), firsts)
 
     pattern = f"(?U)https://{re.escape(image_domain)}{_PHOTO_PATH}"
     return let(F.regexp_extract_all(or_empty("html"), F.lit(pattern), 0), first_of_each_name)
@@ -245,7 +251,8 @@ def landmarks(shown_chars: int = 80) -> FieldGroup:
 def class_attributes() -> FieldGroup:
     """The ``tag`` and class attribute (``value``) of every element that has one."""
     selectors = {"classed": Selector("", "class", reads="class")}
-    return FieldGroup(selectors, {}, {"classed": F.arrays_zip("found.classed.tag", "found.classed.value")})
+    classed = F.arrays_zip("found.classed.tag", "found.classed.value")
+    return FieldGroup(selectors, {}, {"classed": classed})
 
 
 def _first(elements: Column | str) -> Column:

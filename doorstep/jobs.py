@@ -11,7 +11,7 @@ from doorstep import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``plans`` and ``streaming`` that takes ``(spark, data_dir, ...)``."""
+    """The public functions in ``plans`` and ``streaming`` that take ``(spark, data_dir, ...)``."""
     modules = [
         import_module(found.name)
         for package in (plans, streaming)

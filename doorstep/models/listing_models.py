@@ -5,6 +5,7 @@ measures it on the listings held out, which are those whose id ends in 0 or 5.
 """
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,18 +20,22 @@ from doorstep.schemas import SCRAPE_ORDER
 from doorstep.settings import DEFAULTS
 from doorstep.workspace import materialize
 
-_DESCRIBING = (
-    "listing_name", "property_address", "postal_code_raw", "price", "num_beds_raw",
-    "num_baths_raw", "tenure", "features_json",
-)
-
 # A district's price level is its mean price, allowing for how large its homes are.
-_PRICE_LEVEL = {"group": "district", "group_numbers": ("log_price", "log_beds"), "shrinkage": 1}
+_by_district = partial(
+    GroupedRegression, group="district", group_numbers=("log_price", "log_beds"), shrinkage=1
+)
 
-PRICE_MODEL = GroupedRegression(("log_area", "log_beds", "band_no"), prior=math.log(300_000), **_PRICE_LEVEL)
-AREA_MODEL = GroupedRegression(("log_price", "log_beds", "band_no"), prior=math.log(900), **_PRICE_LEVEL)
-BAND_MODEL = GroupedRegression(("log_price", "log_area", "log_beds"), prior=4.0, **_PRICE_LEVEL)
-CUT_MODEL = GroupedRegression(("log_price",), "broker_name", ("label",), shrinkage=50, prior=0.5, logistic=True)
+PRICE_MODEL = _by_district(numbers=("log_area", "log_beds", "band_no"), prior=math.log(300_000))
+AREA_MODEL = _by_district(numbers=("log_price", "log_beds", "band_no"), prior=math.log(900))
+BAND_MODEL = _by_district(numbers=("log_price", "log_area", "log_beds"), prior=4.0)
+CUT_MODEL = GroupedRegression(
+    numbers=("log_price",),
+    group="broker_name",
+    group_numbers=("label",),
+    shrinkage=50,
+    prior=0.5,
+    logistic=True,
+)
 
 
 class Predictions(NamedTuple):
@@ -41,7 +46,7 @@ class Predictions(NamedTuple):
 
 
 def predict_prices(raw: DataFrame, folder: str, min_price: int = DEFAULTS.min_price) -> Predictions:
-    """The asking price to expect for each listing, from location, size, type, tenure and features."""
+    """Each listing's expected asking price, from location, size, type, tenure and features."""
     listings = _current_listings(raw).where(F.col("price") >= max(min_price, 1))
     scored = _learn(PRICE_MODEL, listings, F.log("price"), folder)
     rows = scored.select("property_id", "price", "held_out", _undo_log().alias("predicted_price"))
@@ -51,7 +56,9 @@ def predict_prices(raw: DataFrame, folder: str, min_price: int = DEFAULTS.min_pr
 def predict_floor_areas(raw: DataFrame, folder: str) -> Predictions:
     """Each listing's floor area, from everything but the fields that may state it."""
     scored = _learn(AREA_MODEL, _current_listings(raw), F.col("log_area"), folder)
-    rows = scored.select("property_id", "stated_sq_ft", "held_out", _undo_log().alias("predicted_sq_ft"))
+    rows = scored.select(
+        "property_id", "stated_sq_ft", "held_out", _undo_log().alias("predicted_sq_ft")
+    )
     return Predictions(rows, _median_log_errors(scored))
 
 
@@ -66,7 +73,8 @@ def predict_tax_bands(raw: DataFrame, folder: str) -> Predictions:
         F.avg((miss <= 1).cast("int")).alias("within_one_band"),
     )
     band = F.substring(F.lit(fields.TAX_BANDS), band_no, 1).alias("predicted_band")
-    return Predictions(scored.select("property_id", "stated_band", "held_out", band), quality.first().asDict())
+    rows = scored.select("property_id", "stated_band", "held_out", band)
+    return Predictions(rows, quality.first().asDict())
 
 
 def predict_price_cuts(raw: DataFrame, folder: str) -> Predictions:
@@ -89,7 +97,14 @@ def _current_listings(raw: DataFrame) -> DataFrame:
     stated = fields.floor_area().alias("stated_sq_ft"), fields.stated_band().alias("stated_band")
     lease_span = F.least(F.floor(fields.lease_years().try_cast("int") / 20), F.lit(6))
     beds = F.regexp_extract(fields.room_count("num_beds_raw"), r"\A[0-9]{1,2}", 0).try_cast("int")
-    return newest_listings(raw, *_DESCRIBING, *stated).withColumn("price", parse_price("price")).select(
+    traits = _traits(
+        kind=fields.home_kind(),
+        beds=F.col("num_beds_raw"),
+        baths=F.col("num_baths_raw"),
+        tenure=F.concat(fields.stated_tenure(), lease_span),
+    )
+    listings = newest_listings(raw, *fields.DESCRIBING_COLUMNS, *stated)
+    return listings.withColumn("price", parse_price("price")).select(
         "property_id",
         "price",
         "stated_sq_ft",
@@ -99,15 +114,7 @@ def _current_listings(raw: DataFrame) -> DataFrame:
         F.log("stated_sq_ft").alias("log_area"),
         F.log1p(beds).alias("log_beds"),
         F.instr(F.lit(fields.TAX_BANDS), F.col("stated_band")).alias("band_no"),
-        F.concat(
-            _traits(
-                kind=fields.home_kind(),
-                beds=F.col("num_beds_raw"),
-                baths=F.col("num_baths_raw"),
-                tenure=F.concat(fields.stated_tenure(), lease_span),
-            ),
-            fields.distinct_features(),
-        ).alias("traits"),
+        F.concat(traits, fields.distinct_features()).alias("traits"),
     )
 
 
@@ -131,7 +138,9 @@ def _first_sightings(raw: DataFrame) -> DataFrame:
             (F.col("lowest_price") < F.col("price")).alias("was_cut"),
             _log_price(),
             _traits(
-                kind=fields.home_kind(), tenure=fields.stated_tenure(), availability=F.col("availability")
+                kind=fields.home_kind(),
+                tenure=fields.stated_tenure(),
+                availability=F.col("availability"),
             ).alias("traits"),
         )
     )

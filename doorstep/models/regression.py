@@ -61,18 +61,19 @@ class GroupedRegression:
         prior = rows.sparkSession.range(1, numPartitions=1).select(
             array_to_vector(F.array_repeat(F.lit(1.0), width)), F.lit(self.prior), F.lit(1e-6)
         )
-        examples = materialize(examples.select("features", "label", F.lit(1.0).alias("weight")).union(prior))
+        examples = examples.select("features", "label", F.lit(1.0).alias("weight")).union(prior)
         if self.logistic:
             estimator = GeneralizedLinearRegression(family="binomial", maxIter=8, tol=1e-2)
         else:
             estimator = LinearRegression(solver="normal", standardization=False)
-        estimator.setRegParam(_PENALTY).setWeightCol("weight").fit(examples).save(f"{folder}/coefficients")
+        model = estimator.setRegParam(_PENALTY).setWeightCol("weight").fit(materialize(examples))
+        model.save(f"{folder}/coefficients")
 
     def score(self, rows: DataFrame, folder: str) -> DataFrame:
         """Adds the ``prediction`` of the model saved in the folder."""
         saved = GeneralizedLinearRegressionModel if self.logistic else LinearRegressionModel
-        model = saved.load(f"{folder}/coefficients")
-        return model.transform(self._with_features(rows, folder)).select(*rows.columns, "prediction")
+        scored = saved.load(f"{folder}/coefficients").transform(self._with_features(rows, folder))
+        return scored.select(*rows.columns, "prediction")
 
     def _with_features(self, rows: DataFrame, folder: str) -> DataFrame:
         groups = rows.sparkSession.read.parquet(f"{folder}/groups")
@@ -95,6 +96,8 @@ class GroupedRegression:
         prepared = look_up(rows, groups, [self.group], "left").withColumns(
             {**inputs, "traits": F.coalesce("traits", F.array())}
         )
-        hashing = HashingTF(inputCol="traits", outputCol="hashed", numFeatures=_TRAIT_BUCKETS, binary=True)
+        hashing = HashingTF(
+            inputCol="traits", outputCol="hashed", numFeatures=_TRAIT_BUCKETS, binary=True
+        )
         assembler = VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features")
         return assembler.transform(hashing.transform(prepared))

@@ -46,9 +46,10 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
         F.count("*").alias("listings"), *(F.exp(F.avg(F.log(axis))).alias(axis) for axis in _AXES)
     )
     by_price = sorted(clusters.collect(), key=lambda cluster: (cluster.price, cluster.floor_sq_ft))
-    segment = F.array_position(F.lit([cluster.prediction for cluster in by_price]), F.col("prediction"))
+    labels = F.lit([cluster.prediction for cluster in by_price])
+    segment = F.array_position(labels, F.col("prediction")).cast("int").alias("segment")
     centres = [
         {"segment": number, **{name: cluster[name] for name in ("listings", *_AXES)}}
         for number, cluster in enumerate(by_price, start=1)
     ]
-    return Segments(clustered.select(*listings.columns, segment.cast("int").alias("segment")), centres)
+    return Segments(clustered.select(*listings.columns, segment), centres)

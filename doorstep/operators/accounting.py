@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import page_fields
 from doorstep.functions.dates import seconds_between
 from doorstep.functions.responses import is_good
-from doorstep.operators.collection import collect_first_ids, sightings
+from doorstep.operators.collection import first_few, first_sightings, sightings
 from doorstep.operators.extraction import with_fields
 from doorstep.operators.id_lists import listed_ids
 from doorstep.operators.joins import look_up
@@ -21,13 +21,17 @@ from doorstep.workspace import materialize
 def fetch_results(detail_pages: DataFrame) -> DataFrame:
     """For each listing that a run requested: the ``failure``, null if it gave a raw row."""
     good = F.col("good")
-    pages = detail_pages.withColumn("good", is_good()).withColumn("html", F.when(good, F.col("html")))
+    judged = detail_pages.withColumn("good", is_good())
+    pages = judged.withColumn("html", F.when(good, F.col("html")))
     responses = with_fields(pages, page_fields.verdict()).select(
         *RUN_LISTING, *FETCH_ORDER, "status", "good", F.isnull("reason").alias("parses")
     )
     order = F.struct(*FETCH_ORDER)
     first_good_parses = F.min_by("parses", F.when(good, order))
-    failure = F.when(first_good_parses.isNull(), "no_good_response").when(~first_good_parses, "not_parsed")
+    failure = (
+        F.when(first_good_parses.isNull(), "no_good_response")
+        .when(~first_good_parses, "not_parsed")
+    )
     return responses.distinct().groupBy(*RUN_LISTING).agg(
         failure.alias("failure"),
         F.count("*").alias("responses"),
@@ -37,7 +41,8 @@ def fetch_results(detail_pages: DataFrame) -> DataFrame:
 
 def unresolved(search_pages: DataFrame, id_lines: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The ids that a run knew but made no raw row of, each with the ``reason``."""
-    known = sightings(search_pages).select(*RUN_LISTING).union(listed_ids(id_lines).select(*RUN_LISTING))
+    found, listed = sightings(search_pages), listed_ids(id_lines)
+    known = found.select(*RUN_LISTING).union(listed.select(*RUN_LISTING))
     reason = F.when(F.isnull("responses"), "never_requested").otherwise(F.col("failure"))
     return (
         known.distinct()
@@ -56,16 +61,21 @@ def summarise_runs(
     runs: DataFrame, search_pages: DataFrame, id_lines: DataFrame, detail_pages: DataFrame
 ) -> DataFrame:
     """The closing report of each accepted run that got as far as searching or reading its file."""
-    searched = sightings(of_runs_that("search", search_pages, runs)).select(*RUN_LISTING).distinct()
-    tested = collect_first_ids(of_runs_that("test", search_pages, runs)).select(*RUN_LISTING)
-    resumed = listed_ids(of_runs_that("resume", id_lines, runs)).select(*RUN_LISTING)
-    entries = look_up(searched.union(tested).union(resumed), fetch_results(detail_pages), RUN_LISTING, "left")
+    found = materialize(first_sightings(search_pages))
+    work_lists = (
+        of_runs_that("search", found, runs),
+        first_few(of_runs_that("test", found, runs)),
+        of_runs_that("resume", listed_ids(id_lines), runs),
+    )
+    entries = reduce(DataFrame.union, (each.select(*RUN_LISTING) for each in work_lists))
+    results = look_up(entries, fetch_results(detail_pages), RUN_LISTING, "left")
 
     # Everything that counts towards a run's report, as rows for one aggregate.
+    is_saved, began = F.isnotnull("responses") & F.isnull("failure"), F.lit(True).alias("began")
     events = [
-        entries.select("run_id", (F.isnotnull("responses") & F.isnull("failure")).alias("is_saved")),
-        search_pages.select("run_id", F.col("fetched_at").alias("searched_at"), F.lit(True).alias("began")),
-        id_lines.select("run_id", F.lit(True).alias("began")),
+        results.select("run_id", is_saved.alias("is_saved")),
+        search_pages.select("run_id", F.col("fetched_at").alias("searched_at"), began),
+        id_lines.select("run_id", began),
         detail_pages.select("run_id", "fetched_at"),
     ]
     totals = (
@@ -81,13 +91,14 @@ def summarise_runs(
     )
     accepted = validate_requests(runs).where(F.isnotnull("action"))
     listed, saved = F.col("listed"), F.col("saved")
+    outcome = F.when(listed == 0, "no_ids").when(saved == 0, "nothing_saved").otherwise("done")
     return totals.where("began").join(accepted, "run_id").select(
         "run_id",
         "action",
         "listed",
         "saved",
         (listed - saved).alias("failed"),
-        F.when(listed == 0, "no_ids").when(saved == 0, "nothing_saved").otherwise("done").alias("outcome"),
+        outcome.alias("outcome"),
         "search_seconds",
         "detail_seconds",
     )

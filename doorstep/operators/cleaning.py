@@ -67,12 +67,13 @@ def check(raw: DataFrame, settings: Settings | RowSettings = DEFAULTS) -> DataFr
     A listing without a name might be of any type, so it fails as soon as any is excluded.
     """
     has_no_name, name = ~is_filled("listing_name"), F.lower("listing_name")
+    types, prefixes = settings.excluded_listing_types, settings.excluded_postcode_prefixes
     postcode = compact(or_empty("postal_code_raw"))
     return raw.withColumn("parsed_price", parse_price("price")).withColumns({
-        "passes_type": ~_any(settings.excluded_listing_types, lambda kind: has_no_name | name.contains(kind)),
+        "passes_type": ~_any(types, lambda kind: has_no_name | name.contains(kind)),
         "passes_price": F.col("parsed_price") >= settings.min_price,
         "passes_postcode": is_filled("postal_code_raw"),
-        "passes_prefix": ~_any(settings.excluded_postcode_prefixes, postcode.startswith),
+        "passes_prefix": ~_any(prefixes, postcode.startswith),
         "passes_image": is_filled("image_url_raw"),
     })
 
@@ -148,7 +149,8 @@ def _clean_values(key: Column | int) -> dict[str, Column]:
         "lease_years_remaining": fields.lease_years(),
     }
     values |= {name: or_empty(name) for name in CLEAN_COLUMNS if name not in values}
-    return values | {name: F.substring(values[name], 1, width) for name, width in TEXT_LIMITS.items()}
+    cut = {name: F.substring(values[name], 1, width) for name, width in TEXT_LIMITS.items()}
+    return values | cut
 
 
 def typed_listings(clean_rows: DataFrame) -> DataFrame:

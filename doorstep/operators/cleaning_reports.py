@@ -107,9 +107,13 @@ def sweep_min_price(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
     def kept(name: str) -> Column:
-        counted = F.filter("tallies", lambda t: (t["unit"] == name) & (t["reached"] >= F.col("min_price")))
-        return F.aggregate(counted["count"], F.lit(0).cast("bigint"), lambda a, b: a + b).alias(name)
+        def add(total: Column, tally: Column) -> Column:
+            counts = (tally["unit"] == name) & (tally["reached"] >= F.col("min_price"))
+            return F.when(counts, total + tally["count"]).otherwise(total)
 
+        return F.aggregate("tallies", F.lit(0).cast("bigint"), add).alias(name)
+
+    # There is at most one tally for each unit and minimum, so they fit in one row.
     return (
         tallies.agg(F.collect_list(F.struct("*")).alias("tallies"))
         .withColumn("min_price", F.explode(breakpoint_array(tuple(minimums))))

@@ -28,7 +28,9 @@ def sightings(search_pages: DataFrame) -> DataFrame:
 
 def first_sightings(search_pages: DataFrame) -> DataFrame:
     """Where each run first saw each id, and on how many pages it did."""
-    pages = search_pages.where(is_good()).select("run_id", *FETCH_ORDER, listing_ids("html").alias("ids"))
+    pages = search_pages.where(is_good()).select(
+        "run_id", *FETCH_ORDER, listing_ids("html").alias("ids")
+    )
     return (
         once_per(pages, ["fetch_id"])
         .select("run_id", *FETCH_ORDER, F.posexplode("ids").alias("place", "property_id"))
@@ -46,10 +48,10 @@ def collect_ids(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def collect_first_ids(search_pages: DataFrame, limit: int = TEST_RUN_IDS) -> DataFrame:
-    """The head of each run's list. Spark applies a small limit in every task, before the shuffle."""
+def first_few(firsts: DataFrame, limit: int = TEST_RUN_IDS) -> DataFrame:
+    """Each run's earliest ``first_sightings``. Tasks apply the limit before the shuffle."""
     position = F.row_number().over(Window.partitionBy("run_id").orderBy(*_SIGHTING_ORDER))
-    head = first_sightings(search_pages).withColumn("position", position).where(F.col("position") <= limit)
+    head = firsts.withColumn("position", position).where(F.col("position") <= limit)
     return head.select(*RUN_LISTING, F.col("position").cast("bigint"))
 
 
@@ -123,8 +125,8 @@ def overlapping_searches(
     the same searches are counted together before those searches are paired.
     """
     searches = runs.select("run_id", "search_url").where(F.isnotnull("search_url"))
-    shown = look_up(sightings(search_pages), searches, ["run_id"]).select("property_id", "search_url")
-    shown = materialize(shown.distinct())
+    shown = look_up(sightings(search_pages), searches, ["run_id"])
+    shown = materialize(shown.select("property_id", "search_url").distinct())
     adverts = shown.groupBy("property_id").count().where(F.col("count") > advert_searches)
     search_sets = materialize(
         look_up(shown, adverts, ["property_id"], "left_anti")

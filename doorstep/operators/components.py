@@ -20,7 +20,8 @@ def with_component(
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    labelled = nodes.join(edges.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+    linked = nodes.join(edges.toDF(node, name), node, "left")
+    labelled = linked.withColumn(name, F.coalesce(name, node))
     followers = edges.groupBy("low").count().toDF(name, size)
     counted = look_up(labelled, followers, [name], "left")
     return counted.withColumn(size, F.coalesce(size, F.lit(0)) + 1)

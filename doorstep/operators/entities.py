@@ -21,8 +21,9 @@ def shared_photos(raw: DataFrame, stock_listings: int = STOCK_PHOTO_LISTINGS) ->
     One more user than ``stock_listings`` proves a stock image, so no task passes on more of them.
     """
     galleries = raw.select("property_id", "all_image_urls_json").distinct()
+    urls = string_elements("all_image_urls_json")
     uses = (
-        galleries.select("property_id", F.explode(string_elements("all_image_urls_json")).alias("url"))
+        galleries.select("property_id", F.explode(urls).alias("url"))
         .select("property_id", F.substring_index("url", "/", -1).alias("photo"))
         .where(F.col("photo") != "")
     )
@@ -59,7 +60,8 @@ def group_brokers(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("broker") != "")
     )
-    lines = appearances.where(F.length("phone") >= _SHORTEST_PHONE).select("phone", "broker").distinct()
+    has_phone = F.length("phone") >= _SHORTEST_PHONE
+    lines = appearances.where(has_phone).select("phone", "broker").distinct()
     holders = lines.groupBy("phone").agg(F.min("broker").alias("least"))
     links = look_up(lines, holders, ["phone"]).select("least", "broker")
     brokers = appearances.groupBy("broker").agg(F.count_distinct("property_id").alias("listings"))
@@ -69,4 +71,6 @@ def group_brokers(raw: DataFrame) -> DataFrame:
         .groupBy("firm")
         .agg(F.count_distinct("property_id").alias("firm_listings"))
     )
-    return look_up(members, firms, ["firm"]).select("broker", "firm", "firm_names", "listings", "firm_listings")
+    return look_up(members, firms, ["firm"]).select(
+        "broker", "firm", "firm_names", "listings", "firm_listings"
+    )

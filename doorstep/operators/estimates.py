@@ -43,7 +43,9 @@ def distinct_listings_between(sketches: DataFrame, first_month: str, last_month:
     return in_range.groupBy("postal_area").agg(_distinct_listings())
 
 
-def even_breakpoints(raw: DataFrame, min_price: int = DEFAULTS.min_price, bands: int = 24) -> DataFrame:
+def even_breakpoints(
+    raw: DataFrame, min_price: int = DEFAULTS.min_price, bands: int = 24
+) -> DataFrame:
     """Prices that cut each area's listings, and all listings, into bands of about equal size."""
     listings = newest_listings(raw, "postal_code_raw", "price").select(
         area_label("postal_code_raw").alias("postal_area"), parse_price("price").alias("price")

@@ -13,7 +13,7 @@ from doorstep.functions.listing_block import listing_block
 from doorstep.functions.markup import select_elements
 from doorstep.functions.page_fields import FieldGroup
 from doorstep.functions.responses import has_status, is_good
-from doorstep.operators.geocoding import completed_postcode, with_lookups
+from doorstep.operators.geocoding import complete_postcodes
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING
@@ -64,14 +64,6 @@ def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     }).select("run_id", *RAW_COLUMNS, *FETCH_ORDER, "reason")
 
 
-def complete_postcodes(
-    rows: DataFrame, runs: DataFrame, postcodes: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Fills an empty ``postal_code_raw`` from the geocoder's answer for the row's address."""
-    looked_up = with_lookups(rows, runs, postcodes, settings)
-    return looked_up.withColumn("postal_code_raw", completed_postcode()).select(rows.columns)
-
-
 def extract_listings(
     pages: DataFrame, runs: DataFrame, postcodes: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -98,7 +90,8 @@ def class_census(pages: DataFrame) -> DataFrame:
         return F.transform(names, lambda name: F.concat_ws(" ", element["tag"], name))
 
     week = monday_of(utc_day("fetched_at")).alias("week_start")
-    responses = fields_per_response(pages.where(has_status(200)), page_fields.class_attributes(), week)
+    answered = pages.where(has_status(200))
+    responses = fields_per_response(answered, page_fields.class_attributes(), week)
     # Every page also lists '' once, so that the same aggregate counts the pages of each week.
     uses = F.array_sort(F.array_append(F.flatten(F.transform("classed", class_names)), ""))
     is_first_in_page = ~F.col("use").eqNullSafe(F.get("uses", F.col("at") - 1))
@@ -108,8 +101,9 @@ def class_census(pages: DataFrame) -> DataFrame:
         .groupBy("week_start", "use")
         .agg(F.count("*").alias("elements"), F.count_if(is_first_in_page).alias("pages"))
     )
-    totals = counts.where(F.col("use") == "").select("week_start", F.col("pages").alias("all_pages"))
-    return look_up(counts.where(F.col("use") != ""), totals, ["week_start"]).select(
+    is_total = F.col("use") == ""
+    totals = counts.where(is_total).select("week_start", F.col("pages").alias("all_pages"))
+    return look_up(counts.where(~is_total), totals, ["week_start"]).select(
         "week_start",
         F.substring_index("use", " ", 1).alias("tag"),
         F.substring_index("use", " ", -1).alias("class_name"),

@@ -10,11 +10,12 @@ from doorstep.functions.postcodes import (
     geocoded_postcode,
     leading_letters,
 )
+from doorstep.functions.responses import has_status
 from doorstep.functions.text import is_filled, or_empty, or_null
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import first_per, newest_listings, once_per
 from doorstep.operators.run_requests import with_run_settings
-from doorstep.schemas import ROW_KEY
+from doorstep.schemas import ROW_KEY, RUN_LISTING
 from doorstep.settings import DEFAULTS, Settings
 
 _ANSWER_ORDER = ("requested_at", "response_id")
@@ -54,7 +55,8 @@ def with_lookups(
 ) -> DataFrame:
     """Adds ``address_key`` and its ``postcode``: ``''`` for a miss, null if it was never asked."""
     usable = postcodes.where(F.col("address_key") != "").select("address_key", "postcode")
-    return look_up(with_address_keys(rows, runs, defaults), usable, ["address_key"], "left")
+    keyed = with_address_keys(rows, runs, defaults)
+    return look_up(keyed, usable, ["address_key"], "left", spread_by=RUN_LISTING)
 
 
 def completed_postcode() -> Column:
@@ -62,11 +64,19 @@ def completed_postcode() -> Column:
     return F.coalesce(or_null("postal_code_raw"), "postcode", F.lit(""))
 
 
+def complete_postcodes(
+    rows: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
+) -> DataFrame:
+    """Fills an empty ``postal_code_raw`` from the geocoder's answer for the row's address."""
+    looked_up = with_lookups(rows, runs, postcodes, defaults)
+    return looked_up.withColumn("postal_code_raw", completed_postcode()).select(rows.columns)
+
+
 def backfill(
     raw: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """The outcome of the lookup for each raw row that has an address but no postcode."""
-    waiting = raw.where(_needs_lookup()).transform(once_per, ROW_KEY)
+    waiting = once_per(raw.where(_needs_lookup()), ROW_KEY)
     outcome = (
         F.when(F.col("address_key") == "", "no_key")
         .when(F.isnull("postcode"), "unasked")
@@ -83,7 +93,7 @@ def backfill(
 
 
 def waiting_rows(raw: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
-    """The raw rows, copies included, that lack a postcode and have an ``address_key`` to ask for."""
+    """The raw rows, copies included, that lack a postcode and have an ``address_key``."""
     keyed = with_address_keys(raw.where(_needs_lookup()), runs, defaults)
     return keyed.where(F.col("address_key") != "")
 
@@ -92,7 +102,7 @@ def unasked_addresses(
     raw: DataFrame, runs: DataFrame, responses: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """The keys that the geocoder was never asked for, with what is waiting on each."""
-    waiting = waiting_rows(raw, runs, defaults).transform(once_per, ROW_KEY)
+    waiting = once_per(waiting_rows(raw, runs, defaults), ROW_KEY)
     per_key = waiting.groupBy("address_key").agg(
         F.count("*").alias("waiting_rows"),
         F.count_distinct("property_id").alias("listings"),
@@ -102,6 +112,23 @@ def unasked_addresses(
     return look_up(per_key, asked, ["address_key"], "left_anti")
 
 
+def false_misses(responses: DataFrame) -> DataFrame:
+    """Keys remembered as misses although the geocoder never said so, or later found them.
+
+    ``postcode`` is from the earliest answer that has one; if it is null, ask again.
+    """
+    answers = responses.withColumn("postcode", geocoded_postcode(F.col("status"), F.col("body")))
+    order, is_hit = F.struct(*_ANSWER_ORDER), F.col("postcode") != ""
+    per_key = answers.groupBy(F.col("address_query").alias("address_key")).agg(
+        F.min_by(is_hit, order).alias("is_cached"),
+        F.min_by("status", order).alias("first_status"),
+        F.min_by("postcode", F.when(is_hit, order)).alias("postcode"),
+        F.max(has_status(200)).alias("was_answered"),
+    )
+    is_doubtful = ~F.col("is_cached") & (F.isnotnull("postcode") | ~F.col("was_answered"))
+    return per_key.where(is_doubtful).select("address_key", "first_status", "postcode")
+
+
 def conflicting_postcodes(raw: DataFrame) -> DataFrame:
     """Listings whose postcode lies in another district than the one their address ends in."""
     listings = newest_listings(raw, "property_address", "postal_code_raw").withColumns({

@@ -1,6 +1,8 @@
 """A many-to-one join that stays parallel when one key holds much of the many side."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +10,25 @@ from pyspark.sql import functions as F
 _KEY_HASH = "_key_hash"
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
     """Joins ``rows`` to a ``table`` that has one row for each key.
 
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits
     the partition of a hot key, but only if both sides come straight from a shuffle and nothing
     later relies on the join's partitioning. Neither holds when the table is an aggregate over
     the same keys, or one follows. Joining on the keys' hash as well makes both hold.
+
+    Rows with a null key match nothing, so they are salted with the columns ``spread_by``.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, table))
+    key_hash = salted_hash = F.xxhash64(*keys)
+    if spread_by:
+        lacks_key = reduce(or_, map(F.isnull, keys))
+        salted_hash = F.when(lacks_key, F.xxhash64(*spread_by)).otherwise(key_hash)
+    left, right = rows.withColumn(_KEY_HASH, salted_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

@@ -25,7 +25,7 @@ def beds() -> Column:
 
 
 def priced_listings(raw: DataFrame, min_price: int, *more: Column | str) -> DataFrame:
-    """The ``district``, ``price`` and ``more`` of each listing that can be placed and priced now."""
+    """``district``, ``price`` and ``more`` of each listing that can now be placed and priced."""
     listings = newest_listings(raw, "postal_code_raw", "price", *more)
     return _placed_and_priced(listings, min_price)
 
@@ -40,7 +40,7 @@ def sized_listings(raw: DataFrame, min_price: int, *more: Column | str) -> DataF
 def _placed_and_priced(rows: DataFrame, min_price: int) -> DataFrame:
     return (
         rows.withColumns({"district": district("postal_code_raw"), "price": parse_price("price")})
-        .where(F.isnotnull("district") & (F.col("price") >= min_price))
+        .where(F.isnotnull("district") & (F.col("price") >= max(min_price, 1)))
         .withColumn("postal_area", leading_letters("district"))
         .drop("postal_code_raw")
     )
@@ -60,7 +60,8 @@ def price_rollup(raw: DataFrame, min_price: int = DEFAULTS.min_price) -> DataFra
     ]
     listings = materialize(priced_listings(raw, min_price, beds()).select(*places, "price"))
     members = listings.select(F.inline(F.array(*levels)), "price")
-    quartiles = exact_quantiles(members, keys, "price", {"p25": 0.25, "median_price": 0.5, "p75": 0.75})
+    fractions = {"p25": 0.25, "median_price": 0.5, "p75": 0.75}
+    quartiles = exact_quantiles(members, keys, "price", fractions)
     totals = members.groupBy(*keys).agg(
         F.count("*").alias("listings"),
         F.min("price").alias("min_price"),
@@ -76,19 +77,23 @@ def monthly_trend(raw: DataFrame, min_price: int = DEFAULTS.min_price) -> DataFr
     """Each area's median price by month, and the change on listings also there the month before."""
     month = F.trunc(leading_date("scrape_timestamp"), "month").alias("month_start")
     rows = raw.select("property_id", month, *SCRAPE_ORDER, "postal_code_raw", "price")
-    monthly = last_per(rows.where(F.isnotnull("month_start")), ["property_id", "month_start"], SCRAPE_ORDER)
+    dated = rows.where(F.isnotnull("month_start"))
+    monthly = last_per(dated, ["property_id", "month_start"], SCRAPE_ORDER)
+    priced = _placed_and_priced(monthly, min_price)
 
     # A listing has one row for each month by now, so this window is small whatever the listing.
     by_month = Window.partitionBy("property_id").orderBy("month_start")
     follows_on = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     change = F.when(follows_on, F.log(F.col("price") / F.lag("price").over(by_month)))
     keys = ["postal_area", "month_start"]
-    kept = materialize(_placed_and_priced(monthly, max(min_price, 1)).select(*keys, "price", change.alias("change")))
+    kept = materialize(priced.select(*keys, "price", change.alias("change")))
     changes = kept.groupBy(*keys).agg(
         F.count("change").alias("matched"), F.exp(F.avg("change")).alias("like_for_like")
     )
     medians = exact_median(kept, keys, "price", "median_price", size="listings")
-    return medians.join(changes, keys).select(*keys, "listings", "median_price", "matched", "like_for_like")
+    return medians.join(changes, keys).select(
+        *keys, "listings", "median_price", "matched", "like_for_like"
+    )
 
 
 def broker_shares(raw: DataFrame, min_price: int = DEFAULTS.min_price) -> DataFrame:
@@ -98,9 +103,10 @@ def broker_shares(raw: DataFrame, min_price: int = DEFAULTS.min_price) -> DataFr
         .select("postal_area", or_null(normal_form("broker_name")).alias("broker"), "price")
         .where(F.isnotnull("broker"))
     )
-    in_area_and_overall = listings.withColumn("postal_area", F.explode(F.array("postal_area", F.lit(ALL))))
+    areas = F.explode(F.array("postal_area", F.lit(ALL)))
+    members = listings.withColumn("postal_area", areas)
     figures = materialize(
-        exact_median(in_area_and_overall, ["postal_area", "broker"], "price", "median_price", size="listings")
+        exact_median(members, ["postal_area", "broker"], "price", "median_price", size="listings")
     )
     local = figures.where(F.col("postal_area") != ALL)
     overall = figures.where(F.col("postal_area") == ALL).select(
@@ -142,7 +148,9 @@ def feature_premiums(raw: DataFrame, min_price: int = DEFAULTS.min_price) -> Dat
         .select("features", F.try_divide("price", "usual_price").alias("relative_price"))
     )
     mentions = compared.select(F.explode("features").alias("feature"), "relative_price")
-    medians = exact_median(mentions, ["feature"], "relative_price", "median_relative_price", size="listings")
+    medians = exact_median(
+        mentions, ["feature"], "relative_price", "median_relative_price", size="listings"
+    )
     share = F.col("listings") / listings.agg(F.count("*")).scalar()
     return medians.select("feature", "listings", share.alias("share"), "median_relative_price")
 

@@ -64,12 +64,15 @@ class OrderedGroups:
         return replace(self, sliced=carried.withColumn(name, total).drop("_carry"))
 
     def with_neighbours(self, *columns: str) -> OrderedGroups:
-        """Adds the adjacent rows' columns as structs ``previous`` and ``next``; null at the ends."""
+        """Adds the adjacent rows' columns as structs ``previous`` and ``next``, or null."""
         value, order = F.struct(*columns), F.struct(*self.order)
         across, within = self._across_slices(), self._within_slice()
         carried = self._carry(
             [F.min_by(value, order).alias("head"), F.max_by(value, order).alias("tail")],
-            [F.lag("tail").over(across).alias("previous"), F.lead("head").over(across).alias("next")],
+            [
+                F.lag("tail").over(across).alias("previous"),
+                F.lead("head").over(across).alias("next"),
+            ],
         )
         neighbours = {
             "previous": F.coalesce(F.lag(value).over(within), "previous"),

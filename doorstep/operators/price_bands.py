@@ -40,7 +40,9 @@ def balance_bands(
     lower, upper = halves(band)
     candidates = F.when(
         is_crowded(),
-        F.array(candidate(lower, in_lower, depth + 1), candidate(upper, listings - in_lower, depth + 1)),
+        F.array(
+            candidate(lower, in_lower, depth + 1), candidate(upper, listings - in_lower, depth + 1)
+        ),
     ).when(depth == 0, F.array(candidate(band, listings, depth)))
     return (
         _counts_at_every_depth(raw, breakpoints)
@@ -60,13 +62,12 @@ def _counts_at_every_depth(raw: DataFrame, breakpoints: tuple[int | None, ...])
     markers = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(starting_bands["price_min"]), F.lit(0)
     )
+    path = halving_path(F.col("start"), price)
+    in_lower_half = F.when(price < midpoint(F.col("band")), F.col("count")).otherwise(0)
     return (
         prices.union(markers)
         .withColumn("start", F.explode(F.filter(starting_bands, lambda band: holds(band, price))))
-        .select("price", "count", F.posexplode(halving_path(F.col("start"), price)).alias("depth", "band"))
+        .select("price", "count", F.posexplode(path).alias("depth", "band"))
         .groupBy("band", "depth")
-        .agg(
-            F.sum("count").alias("listings"),
-            F.sum(F.when(price < midpoint(F.col("band")), F.col("count")).otherwise(0)).alias("in_lower_half"),
-        )
+        .agg(F.sum("count").alias("listings"), F.sum(in_lower_half).alias("in_lower_half"))
     )

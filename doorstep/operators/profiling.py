@@ -9,6 +9,10 @@ from doorstep.operators.latest import first_per
 from doorstep.schemas import RAW_COLUMNS, ROW_KEY
 
 
+def _each_value() -> Column:
+    return F.posexplode(F.array(*RAW_COLUMNS)).alias("at", "value")
+
+
 def _field_name(at: Column) -> Column:
     return F.split(F.lit(" ".join(RAW_COLUMNS)), " ")[at].alias("field_name")
 
@@ -27,7 +31,7 @@ def first_row_fields(raw: DataFrame, shown_chars: int = 120) -> DataFrame:
     first_rows = first_per(raw, ["run_id"], ["row_no"])
     value = or_empty("value")
     shortened = F.concat(F.substring(value, 1, shown_chars), F.lit("..."))
-    return first_rows.select("run_id", F.posexplode(F.array(*RAW_COLUMNS)).alias("at", "value")).select(
+    return first_rows.select("run_id", _each_value()).select(
         "run_id",
         _field_name(F.col("at")),
         (F.col("at") + 1).alias("field_no"),
@@ -48,7 +52,7 @@ def fill_rates(raw: DataFrame) -> DataFrame:
     per_field = lengths.agg(F.count("*").alias("raw_rows"), figures.alias("fields")).select(
         "raw_rows", F.posexplode("fields").alias("at", "field")
     )
-    values = raw.select(F.posexplode(F.array(*RAW_COLUMNS)).alias("at", "value"))
+    values = raw.select(_each_value())
     variety = values.where(F.col("value") != "").distinct().groupBy("at").count()
     return per_field.join(variety, "at", "left").select(
         _field_name(F.col("at")),
@@ -74,7 +78,8 @@ def fill_drift(raw: DataFrame, earlier_weeks: int = 4) -> DataFrame:
         .agg(F.count("*").alias("raw_rows"), _array_over_fields("count_if({0})").alias("fields"))
         .select("week_start", "raw_rows", F.posexplode("fields").alias("at", "filled"))
     )
-    before = Window.partitionBy("at").orderBy(F.unix_date("week_start")).rangeBetween(-7 * earlier_weeks, -1)
+    by_week = Window.partitionBy("at").orderBy(F.unix_date("week_start"))
+    before = by_week.rangeBetween(-7 * earlier_weeks, -1)
     rates = weeks.select(
         "week_start",
         _field_name(F.col("at")),

@@ -99,4 +99,5 @@ def _is_sound(fields: Column) -> Column:
 
 def _value(field: Column) -> Column:
     inside_quotes = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return or_null(F.when(field.startswith('"') & field.endswith('"'), inside_quotes).otherwise(field))
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return or_null(F.when(is_quoted, inside_quotes).otherwise(field))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from doorstep.functions import listing_fields as fields
 from doorstep.functions.numbers import parse_price
 from doorstep.functions.postcodes import compact, district
-from doorstep.functions.text import normal_form, or_null
 from doorstep.operators.entities import group_homes
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import newest_listings
@@ -46,9 +45,10 @@ _SHORTEST_DESCRIPTION = 100
 
 def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
     """The ``matching_listings`` that shared photos do not already connect."""
-    links, homes = matching_listings(raw, price_tolerance), group_homes(raw)
+    links = matching_listings(raw, price_tolerance)
+    homes = group_homes(raw).select("property_id", "home_id")
     for side in ("property_id", "matched_id"):
-        links = look_up(links, homes.select("property_id", "home_id").toDF(side, f"{side}_home"), [side])
+        links = look_up(links, homes.toDF(side, f"{side}_home"), [side])
     unconnected = links.where(F.col("property_id_home") != F.col("matched_id_home"))
     return unconnected.select("property_id", "matched_id", "price_ratio", "evidence")
 
@@ -65,11 +65,13 @@ def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFram
     )
     by_price = OrderedGroups.of(signed, ["signature"], ["price", "property_id"])
     ends = "property_id", "previous.property_id"
+    pair = F.least(*ends).alias("property_id"), F.greatest(*ends).alias("matched_id")
+    is_close = F.isnull("price_ratio") | (F.col("price_ratio") <= 1 + price_tolerance)
+    neighbours = by_price.with_neighbours("property_id", "price").rows
     return (
-        by_price.with_neighbours("property_id", "price")
-        .rows.withColumn("price_ratio", F.col("price") / F.col("previous.price"))
-        .where(F.isnotnull("previous") & (F.coalesce("price_ratio", F.lit(1)) <= 1 + price_tolerance))
-        .groupBy(F.least(*ends).alias("property_id"), F.greatest(*ends).alias("matched_id"), "price_ratio")
+        neighbours.withColumn("price_ratio", F.col("price") / F.col("previous.price"))
+        .where(F.isnotnull("previous") & is_close)
+        .groupBy(*pair, "price_ratio")
         .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
     )
 
@@ -79,25 +81,27 @@ def _traits(raw: DataFrame) -> DataFrame:
     is_prose = F.length("property_description") >= _SHORTEST_DESCRIPTION
     listings = newest_listings(
         raw,
-        *("listing_name", "property_address", "postal_code_raw", "price", "tenure"),
-        *("num_beds_raw", "num_baths_raw", "features_json"),
+        *fields.DESCRIBING_COLUMNS,
         fields.floor_area().alias("floor_sq_ft"),
-        F.when(is_prose, F.xxhash64(normal_form("property_description"))).alias("description"),
+        F.when(is_prose, F.xxhash64("property_description")).alias("description"),
     )
     price = parse_price("price")
+    full_postcode = F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw"))
     first_word = F.regexp_substr("property_address", F.lit(r"\p{L}+"))
+    house_number = F.regexp_substr("property_address", F.lit(r"\A[0-9]+[A-Za-z]?\b"))
+    features = F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))
     return listings.select(
         "property_id",
         F.when(price > 0, price).alias("price"),
         fields.likely_district().alias("district"),
-        F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw")).alias("postcode"),
+        full_postcode.alias("postcode"),
         F.soundex(first_word).alias("street"),
-        or_null(F.regexp_extract("property_address", r"\A\s*([0-9]+[A-Za-z]?)\b", 1)).alias("house_number"),
+        house_number.alias("house_number"),
         fields.home_kind().alias("kind"),
         fields.room_count("num_beds_raw").alias("beds"),
         fields.room_count("num_baths_raw").alias("baths"),
         F.coalesce(fields.stated_tenure(), F.lit(fields.UNKNOWN)).alias("tenure"),
-        F.sort_array(F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))).alias("features"),
+        F.sort_array(features).alias("features"),
         "floor_sq_ft",
         "description",
     )

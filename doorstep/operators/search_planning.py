@@ -48,7 +48,9 @@ def further_pages(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def plan_visits(search_pages: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
+def plan_visits(
+    search_pages: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS
+) -> DataFrame:
     """Each run's next requests: price segments if its search is over the cap, else further pages.
 
     A test run never segments, and needs nothing more once its first page shows enough ids.
@@ -71,16 +73,17 @@ def plan_visits(search_pages: DataFrame, runs: DataFrame, defaults: Settings = D
 def replay_segments(
     search_pages: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every price segment that a run had to request, halving those over the cap, and its outcome."""
+    """Every price segment that a run had to request, halving crowded ones, and its outcome."""
     answers = materialize(_first_answers(search_pages))
     over_cap = answers.where(F.col("result_count") > RESULT_CAP)
+    planned = _answered_searches(over_cap, runs, defaults).withColumnRenamed("url", "search_url")
     searches = materialize(
-        _answered_searches(over_cap, runs, defaults)
-        .select("run_id", F.col("url").alias("search_url"), F.array_distinct("segments").alias("roots"))
+        planned.select("run_id", "search_url", F.array_distinct("segments").alias("roots"))
     )
     roots = searches.select("run_id", "search_url", F.inline("roots"), F.lit(0).alias("depth"))
     split = _segments_that_were_split(over_cap, searches)
-    below = split.select("run_id", "search_url", F.inline(F.array(*halves(F.col("segment")))), "halvings")
+    both_halves = F.array(*halves(F.col("segment")))
+    below = split.select("run_id", "search_url", F.inline(both_halves), "halvings")
     reached = (
         roots.where(F.isnotnull("price_min"))
         .union(below)
@@ -135,10 +138,13 @@ def _first_answers(search_pages: DataFrame, *more_facts: Column) -> DataFrame:
 
 def _answered_searches(answers: DataFrame, runs: DataFrame, defaults: Settings) -> DataFrame:
     """The answer to each run's own search, with the ``segments`` to request; null if it pages."""
-    searches = runs.select("run_id", F.col("search_url").alias("url"), "test_mode", "price_breakpoints")
+    searches = runs.select(
+        "run_id", F.col("search_url").alias("url"), "test_mode", "price_breakpoints"
+    )
     must_segment = (F.col("result_count") > RESULT_CAP) & ~F.col("test_mode")
     segments = F.when(must_segment, ranges_between(run_setting("price_breakpoints", defaults)))
-    return answers.join(searches, _REQUEST).withColumn("segments", segments).drop("price_breakpoints")
+    answered = answers.join(searches, _REQUEST)
+    return answered.withColumn("segments", segments).drop("price_breakpoints")
 
 
 def _with_page_numbers(searches: DataFrame) -> DataFrame:
@@ -147,10 +153,11 @@ def _with_page_numbers(searches: DataFrame) -> DataFrame:
     A page may claim any total, so pages are dealt out to tasks in blocks before they are listed.
     """
     last_page, start = divide_up(F.col("result_count"), PAGE_SIZE), F.col("block_start")
-    block_starts = F.sequence(F.lit(2).cast("bigint"), last_page, F.lit(_PAGES_PER_BLOCK).cast("bigint"))
+    block_starts = F.sequence(F.lit(2), last_page, F.lit(_PAGES_PER_BLOCK))
+    block = F.sequence(start, F.least(start + _PAGES_PER_BLOCK - 1, last_page))
     return (
         searches.where(F.col("result_count") > PAGE_SIZE)
         .select(*_REQUEST, "result_count", F.explode(block_starts).alias("block_start"))
         .repartition(shuffle_tasks(searches), *_REQUEST, "block_start")
-        .withColumn("page_no", F.explode(F.sequence(start, F.least(start + _PAGES_PER_BLOCK - 1, last_page))))
+        .withColumn("page_no", F.explode(block))
     )

@@ -18,19 +18,18 @@ def all_responses(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame
 
 
 def flag_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, marked as ``blocked``, ``challenge`` and ``good`` or not."""
-    return (
-        once_per(responses, ["page_kind", "fetch_id"])
-        .withColumns({"blocked": is_blocked(), "challenge": is_challenge()})
-        .withColumn("good", has_status(200) & ~F.col("blocked"))
-    )
+    """Marks each response as ``blocked``, ``challenge`` and ``good``, or not."""
+    flagged = responses.withColumns({"blocked": is_blocked(), "challenge": is_challenge()})
+    return flagged.withColumn("good", has_status(200) & ~F.col("blocked"))
 
 
 def inspect_search_pages(
     search_pages: DataFrame, shown_ids: int = 5, shown_links: int = 10
 ) -> DataFrame:
     """The total and ids found on each response, and near misses where either is absent."""
-    pages = search_pages.withColumns({"result_count": result_count("html"), "ids": listing_ids("html")})
+    pages = search_pages.withColumns(
+        {"result_count": result_count("html"), "ids": listing_ids("html")}
+    )
     near_links = F.slice(loose_links("html"), 1, shown_links)
     return pages.select(
         "fetch_id",
@@ -66,7 +65,7 @@ def pick_debug_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFr
 
 
 def describe_debug_files(files: DataFrame) -> DataFrame:
-    """Saved debug pages with the run and role from their names, their size and their ids' number."""
+    """Saved debug pages with the run and role from their names, their size and number of ids."""
     name_parts = r"\A(-?[0-9]+)_(.+)\.html\z"
     return files.where(F.col("file_name").rlike(name_parts)).select(
         F.regexp_extract("file_name", name_parts, 1).try_cast("bigint").alias("run_id"),

@@ -41,11 +41,12 @@ def comparables(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: int
     same_size = [*_SIMILAR, "floor_sq_ft"]
     listings = materialize(sized_listings(raw, min_price, beds()))
     place = F.row_number().over(Window.partitionBy(*same_size).orderBy("property_id"))
+    entry = F.struct("floor_sq_ft", "property_id", "price_per_sq_ft")
     sizes = (
         listings.withColumn("place", place)
         .where(F.col("place") <= count + 1)
         .groupBy(*same_size)
-        .agg(F.collect_list(F.struct("floor_sq_ft", "property_id", "price_per_sq_ft")).alias("firsts"))
+        .agg(F.collect_list(entry).alias("firsts"))
     )
     nearby_sizes = Window.partitionBy(*_SIMILAR).orderBy("floor_sq_ft").rowsBetween(-count, count)
     by_distance = F.transform(
@@ -56,11 +57,14 @@ def comparables(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: int
             other["price_per_sq_ft"].alias("rate"),
         ),
     )
-    nearest = sizes.withColumn("nearby", F.flatten(F.collect_list("firsts").over(nearby_sizes))).select(
-        *same_size, F.slice(F.sort_array(by_distance), 1, count + 1).alias("nearest")
+    nearest = (
+        sizes.withColumn("nearby", F.flatten(F.collect_list("firsts").over(nearby_sizes)))
+        .select(*same_size, F.slice(F.sort_array(by_distance), 1, count + 1).alias("nearest"))
     )
-    others = F.slice(F.filter("nearest", lambda other: other["id"] != F.col("property_id")), 1, count)
-    mean_rate = F.try_divide(F.aggregate("others.rate", F.lit(0.0), lambda a, b: a + b), F.size("others"))
+    not_itself = F.filter("nearest", lambda other: other["id"] != F.col("property_id"))
+    others = F.slice(not_itself, 1, count)
+    total_rate = F.aggregate("others.rate", F.lit(0.0), lambda total, rate: total + rate)
+    mean_rate = F.try_divide(total_rate, F.size("others"))
     return look_up(listings, nearest, same_size).withColumn("others", others).select(
         "property_id",
         "price",

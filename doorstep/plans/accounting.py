@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import accounting, profiling
-from doorstep.sources.folders import next_folder
 from doorstep.sources.id_files import write_id_lists
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import materialize, output_folder
+from doorstep.workspace import execution_folder, materialize
 
 _RUN_RECORDS = ("search_pages", "id_file_lines", "detail_pages")
 
@@ -17,9 +16,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lists the ids that gave no raw row, with the cause, and saves them as id files to resume from."""
+    """Lists the ids that gave no raw row, with the cause, and saves them to resume from."""
     ids = materialize(accounting.unresolved(*read_tables(spark, data_dir, *_RUN_RECORDS)))
-    folder = next_folder(spark, output_folder(spark, "ids", output_dir), "unresolved")
+    folder = execution_folder(spark, output_dir, "unresolved")
     write_id_lists(ids, folder, "property_id")
     return ids
 

@@ -9,10 +9,10 @@ from doorstep.schemas import ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, OBFUSCATING, Settings
 from doorstep.sources.csv_files import append_csv
-from doorstep.sources.folders import next_folder, write_report
+from doorstep.sources.folders import write_report
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import output_folder
+from doorstep.workspace import execution_folder, output_folder, table_folder
 
 
 def clean_listings(
@@ -22,8 +22,9 @@ def clean_listings(
 
     It is one pass without a shuffle; the counts are taken on the way.
     """
-    checked, funnel = cleaning.check(read_table(spark, data_dir, "raw_listings"), settings), Observation()
-    folder = next_folder(spark, output_folder(spark, "clean", output_dir), "clean")
+    checked = cleaning.check(read_table(spark, data_dir, "raw_listings"), settings)
+    folder = execution_folder(spark, output_dir, "clean")
+    funnel = Observation()
     counted = checked.observe(funnel, *cleaning.funnel_counts())
     append_csv(cleaning.clean_checked(counted, settings), f"{folder}/clean")
     write_report(spark, folder, funnel.get)
@@ -33,12 +34,12 @@ def clean_listings(
 def reclean_with_run_settings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Cleans each archived run with its own settings, into the tables ``clean`` and ``failed_runs``.
+    """Cleans each archived run with its own settings, into ``clean`` and ``failed_runs``.
 
-    Whatever those held for the same runs is replaced; other runs' rows stay.
+    Whatever those tables held for the same runs is replaced; other runs' rows stay.
     """
     raw, runs = read_tables(spark, data_dir, "raw_listings", "crawl_runs")
-    folder = output_folder(spark, "clean", output_dir)
+    folder = output_folder(spark, output_dir)
     rows, own_settings = cleaning.with_own_settings(raw, runs, settings)
     cleaned = cleaning.clean_each(rows, "run_id", own_settings, "row_no")
     recleaned = raw.select("run_id").distinct()
@@ -48,7 +49,8 @@ def reclean_with_run_settings(
         if not table.exists():
             table.replace(new_rows)
             return table.read()
-        table.replace(new_rows.unionByName(look_up(table.read(), recleaned, ["run_id"], "left_anti")))
+        other_runs = look_up(table.read(), recleaned, ["run_id"], "left_anti")
+        table.replace(new_rows.unionByName(other_runs))
         return look_up(table.read(), recleaned, ["run_id"], "left_semi")
 
     clean, _ = side_by_side(
@@ -69,9 +71,12 @@ def clean_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keeps the rows that cleaning drops in ``dropped_rows``, with every rule that each breaks."""
-    quarantine = StoredTable(spark, f"{output_folder(spark, 'quarantine', output_dir)}/dropped_rows")
-    quarantine.replace(cleaning_reports.dropped_rows(read_table(spark, data_dir, "raw_listings"), settings))
-    return quarantine.read().select(*ROW_KEY, "property_id", "first_reason", "reasons", "parsed_price")
+    quarantine = StoredTable(spark, table_folder(spark, output_dir, "dropped_rows"))
+    raw = read_table(spark, data_dir, "raw_listings")
+    quarantine.replace(cleaning_reports.dropped_rows(raw, settings))
+    return quarantine.read().select(
+        *ROW_KEY, "property_id", "first_reason", "reasons", "parsed_price"
+    )
 
 
 def clean_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +84,10 @@ def clean_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning_reports.repairs_per_broker(read_table(spark, data_dir, "raw_listings"))
 
 
-def obfuscate_ids(spark: SparkSession, data_dir: str, settings: Settings = OBFUSCATING) -> DataFrame:
-    """Maps listing ids to obfuscated ids under ``settings.xor_key``, exposing bad ids and clashes."""
+def obfuscate_ids(
+    spark: SparkSession, data_dir: str, settings: Settings = OBFUSCATING
+) -> DataFrame:
+    """Maps listing ids to obfuscated ones under the key, exposing bad ids and collisions."""
     return cleaning_reports.id_map(read_table(spark, data_dir, "raw_listings"), settings.xor_key)
 
 

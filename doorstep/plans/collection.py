@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.operators import collection, id_lists, search_planning
 from doorstep.operators.price_bands import balance_bands
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.folders import next_folder
 from doorstep.sources.id_files import write_id_lists
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import materialize, output_folder
+from doorstep.workspace import execution_folder, materialize
 
 
-def collect_listing_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def collect_listing_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Lists each run's distinct ids in first-seen order, and saves the lists as text."""
     ids = materialize(collection.collect_ids(read_table(spark, data_dir, "search_pages")))
-    write_id_lists(ids, next_folder(spark, output_folder(spark, "ids", output_dir), "ids"), "position")
+    write_id_lists(ids, execution_folder(spark, output_dir, "ids"), "position")
     return ids
 
 
@@ -30,7 +31,9 @@ def id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the ids of all sources into one register, marking those never yet fetched."""
-    sources = read_tables(spark, data_dir, "search_pages", "id_file_lines", "raw_listings", "detail_pages")
+    sources = read_tables(
+        spark, data_dir, "search_pages", "id_file_lines", "raw_listings", "detail_pages"
+    )
     return collection.id_register(*sources)
 
 
@@ -41,7 +44,8 @@ def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds searches that return the same listings, so that redundant ones can be dropped."""
-    return collection.overlapping_searches(*read_tables(spark, data_dir, "search_pages", "crawl_runs"))
+    pages, runs = read_tables(spark, data_dir, "search_pages", "crawl_runs")
+    return collection.overlapping_searches(pages, runs)
 
 
 def pagination_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +59,16 @@ def visit_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return search_planning.plan_visits(pages, runs, settings)
 
 
-def replay_price_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def replay_price_segments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Follows the halving of price segments, to find ranges left unfetched or over the cap."""
     pages, runs = read_tables(spark, data_dir, "search_pages", "crawl_runs")
     return search_planning.replay_segments(pages, runs, settings)
 
 
-def balanced_price_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def balanced_price_bands(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Halves price bands until the known listings of each fit one search, or one result page."""
     return balance_bands(read_table(spark, data_dir, "raw_listings"), settings.price_breakpoints)

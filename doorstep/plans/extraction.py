@@ -11,10 +11,16 @@ from doorstep.operators.joins import look_up
 from doorstep.schemas import RAW_COLUMNS, RUN_LISTING, text_schema
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.folders import next_folder, write_report
+from doorstep.sources.folders import write_report
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.sources.tables import read_for_parsing, read_table, read_tables
-from doorstep.workspace import materialize, output_folder, write_and_read
+from doorstep.sources.tables import read_for_parsing, read_tables
+from doorstep.workspace import (
+    execution_folder,
+    materialize,
+    output_folder,
+    table_folder,
+    write_and_read,
+)
 
 FIRST_PASS_END = datetime(2025, 12, 25, tzinfo=timezone.utc)
 
@@ -25,7 +31,7 @@ def extract_raw_listings(
     """Extracts each run's listings into ``raw``, sets ``failed`` pages aside and reports both."""
     pages = read_for_parsing(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
-    folder = next_folder(spark, output_folder(spark, "extraction", output_dir), "extraction")
+    folder = execution_folder(spark, output_dir, "extraction")
     listings = materialize(extract_listings(pages, runs, known_postcodes(answers), settings))
     is_saved = F.isnull("reason")
     saved = listings.where(is_saved).select("run_id", *RAW_COLUMNS)
@@ -42,8 +48,8 @@ def extract_raw_listings(
 
 def rejected_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keeps the good responses that give no raw row in ``rejected_pages``, HTML included."""
-    quarantine = StoredTable(spark, f"{output_folder(spark, 'quarantine', output_dir)}/rejected_pages")
-    quarantine.replace(rejected_responses(read_table(spark, data_dir, "detail_pages")))
+    quarantine = StoredTable(spark, table_folder(spark, output_dir, "rejected_pages"))
+    quarantine.replace(rejected_responses(read_for_parsing(spark, data_dir, "detail_pages")))
     return quarantine.read().select("fetch_id", *RUN_LISTING, "reason")
 
 
@@ -61,14 +67,15 @@ def extract_missing(
     pages = read_for_parsing(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     schema = f"run_id bigint, {text_schema(RAW_COLUMNS)}, written_in int"
-    table = StoredTable(spark, f"{output_folder(spark, 'extraction', output_dir)}/raw", schema)
+    table = StoredTable(spark, table_folder(spark, output_dir, "raw"), schema)
     finished_passes = len(table.current_folders())
     if fetched_before:
         pages = pages.where(F.col("fetched_at") < F.lit(fetched_before))
     if finished_passes:
         pages = look_up(pages, table.read().select(*RUN_LISTING), RUN_LISTING, "left_anti")
-    saved = extract_listings(pages, runs, known_postcodes(answers), settings).where(F.isnull("reason"))
-    table.append(saved.select("run_id", *RAW_COLUMNS, F.lit(finished_passes + 1).alias("written_in")))
+    listings = extract_listings(pages, runs, known_postcodes(answers), settings)
+    saved = listings.where(F.isnull("reason")).select("run_id", *RAW_COLUMNS)
+    table.append(saved.withColumn("written_in", F.lit(finished_passes + 1)))
     return table.read()
 
 
@@ -80,6 +87,6 @@ def restart_extraction(
     stopped_at: datetime = FIRST_PASS_END,
 ) -> DataFrame:
     """Extracts the pages fetched before ``stopped_at``, then restarts and adds what is missing."""
-    folder = output_folder(spark, "extraction", output_dir)
+    folder = output_folder(spark, output_dir)
     extract_missing(spark, data_dir, folder, settings, fetched_before=stopped_at)
     return extract_missing(spark, data_dir, folder, settings)

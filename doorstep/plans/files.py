@@ -19,9 +19,8 @@ from doorstep.sources.csv_files import (
     write_csv_by,
     write_headers_by,
 )
-from doorstep.sources.folders import next_folder
 from doorstep.sources.tables import read_for_parsing, read_table
-from doorstep.workspace import materialize, output_folder, stage, write_and_read
+from doorstep.workspace import execution_folder, materialize, stage, write_and_read
 
 
 def _saved_files(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
@@ -40,7 +39,7 @@ def read_raw_files(
 ) -> DataFrame:
     """Loads sound records into ``raw``; refused files and bad records go to ``quarantine``."""
     records = materialize(split_records(_saved_files(spark, data_dir, csv_path)))
-    folder = next_folder(spark, output_folder(spark, "files", output_dir), "load")
+    folder = execution_folder(spark, output_dir, "load")
     sound = records.where(F.isnull("problem")).select("file_id", *RAW_COLUMNS)
     bad = records.where(F.isnotnull("problem")).drop(*RAW_COLUMNS)
     raw, _ = side_by_side(
@@ -63,7 +62,7 @@ def clean_raw_files(
     It writes ``clean/file_id=N`` for each file that can be cleaned, and a ``report`` on every file.
     """
     files = _saved_files(spark, data_dir, csv_path)
-    folder = next_folder(spark, output_folder(spark, "files", output_dir), "clean")
+    folder = execution_folder(spark, output_dir, "clean")
     records = stage(split_records(files).drop("bad_text"))
     cleaned = clean_each(records.where(F.isnull("problem")), "file_id", settings, "record_no")
     clean = stage(cleaned.rows)
@@ -88,7 +87,14 @@ def _report(files: DataFrame, records: DataFrame, failed: DataFrame, clean: Data
         files.join(problems, "file_id", "left")
         .join(failed, "file_id", "left")
         .join(clean.groupBy("file_id").agg(F.count("*").alias("clean_rows")), "file_id", "left")
-        .select("file_id", "file_name", outcome.alias("outcome"), "offending_id", "bad_records", "clean_rows")
+        .select(
+            "file_id",
+            "file_name",
+            outcome.alias("outcome"),
+            "offending_id",
+            "bad_records",
+            "clean_rows",
+        )
         .fillna(0, ["bad_records", "clean_rows"])
     )
 
@@ -101,7 +107,7 @@ def export_raw_csv(
     Rows scraped from ``append_from`` on are appended, which leaves the first files as they are.
     """
     raw = read_table(spark, data_dir, "raw_listings")
-    folder = next_folder(spark, output_folder(spark, "files", output_dir), "export")
+    folder = execution_folder(spark, output_dir, "export")
     is_earlier = F.col("scrape_timestamp") < append_from
     for instalment in (is_earlier, ~is_earlier):
         append_csv(raw.where(instalment).transform(once_per, ROW_KEY).select(*RAW_COLUMNS), folder)

@@ -6,40 +6,54 @@ from doorstep.operators import estimates, market, valuation
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table
-from doorstep.workspace import output_folder
+from doorstep.workspace import table_folder
 
 
-def district_price_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def district_price_rollup(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Summarises asking prices for the market and by postal area, district and bedrooms."""
     return market.price_rollup(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def monthly_price_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_price_trend(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tracks each postal area's median price by month, and the like-for-like change."""
     return market.monthly_trend(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def broker_market_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def broker_market_share(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Ranks the estate agents of each postal area by their share of its listings."""
     return market.broker_shares(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def feature_price_premium(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def feature_price_premium(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Shows how common each feature is, and how its listings are priced against similar ones."""
     return market.feature_premiums(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def lease_length_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lease_length_prices(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Shows how the price per square foot falls as leases get shorter."""
     return market.lease_discounts(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def best_value_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def best_value_listings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Shortlists each district's ten listings with the lowest price per square foot."""
     return valuation.best_value(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
 
-def comparable_listings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def comparable_listings(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Values each listing from the five closest in size with its district and bedrooms."""
     return valuation.comparables(read_table(spark, data_dir, "raw_listings"), settings.min_price)
 
@@ -49,9 +63,12 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.outliers(read_table(spark, data_dir, "raw_listings"))
 
 
-def approx_price_breakpoints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_price_breakpoints(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Proposes breakpoints for the next crawl: 24 bands of about equal size in each area."""
-    return estimates.even_breakpoints(read_table(spark, data_dir, "raw_listings"), settings.min_price)
+    raw = read_table(spark, data_dir, "raw_listings")
+    return estimates.even_breakpoints(raw, settings.min_price)
 
 
 def approx_common_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +76,10 @@ def approx_common_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.common_features(read_table(spark, data_dir, "raw_listings"))
 
 
-def approx_distinct_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_distinct_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimates distinct listings by area and month, from sketches kept in ``listing_sketches``."""
-    table = StoredTable(spark, f"{output_folder(spark, 'sketches', output_dir)}/listing_sketches")
+    table = StoredTable(spark, table_folder(spark, output_dir, "listing_sketches"))
     table.replace(estimates.listing_sketches(read_table(spark, data_dir, "raw_listings")))
     return estimates.distinct_listing_cube(table.read())

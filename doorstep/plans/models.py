@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.models import listing_models
 from doorstep.models.segments import segment_market
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.folders import next_folder, write_report
+from doorstep.sources.folders import write_report
 from doorstep.sources.tables import read_table
-from doorstep.workspace import output_folder
+from doorstep.workspace import execution_folder
 
 
 def asking_price_model(
@@ -21,12 +21,16 @@ def asking_price_model(
     return _train(spark, data_dir, output_dir, "asking-price", predict)
 
 
-def floor_area_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def floor_area_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimates floor areas, for the listings that give none even in their description."""
     return _train(spark, data_dir, output_dir, "floor-area", listing_models.predict_floor_areas)
 
 
-def council_tax_band_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def council_tax_band_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predicts council tax bands, for the listings that do not state one."""
     return _train(spark, data_dir, output_dir, "tax-band", listing_models.predict_tax_bands)
 
@@ -41,7 +45,7 @@ def market_segments(
 ) -> DataFrame:
     """Clusters listings into six segments by price and floor area, and reports their centres."""
     segments = segment_market(read_table(spark, data_dir, "raw_listings"), settings.min_price)
-    folder = next_folder(spark, output_folder(spark, "models", output_dir), "segments")
+    folder = execution_folder(spark, output_dir, "segments")
     write_report(spark, folder, {"segments": segments.centres})
     return segments.rows
 
@@ -53,7 +57,7 @@ def _train(
     label: str,
     predict: Callable[[DataFrame, str], listing_models.Predictions],
 ) -> DataFrame:
-    folder = next_folder(spark, output_folder(spark, "models", output_dir), label)
+    folder = execution_folder(spark, output_dir, label)
     rows, quality = predict(read_table(spark, data_dir, "raw_listings"), folder)
     write_report(spark, folder, quality)
     return rows

@@ -10,11 +10,10 @@ from doorstep.functions import page_fields
 from doorstep.functions.responses import has_status
 from doorstep.operators import extraction, triage
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.folders import next_folder
 from doorstep.sources.html_files import read_html_files, write_html_files
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_for_parsing, read_table, read_tables
-from doorstep.workspace import output_folder
+from doorstep.workspace import execution_folder, table_folder
 
 
 def _read_pages(spark: SparkSession, data_dir: str, group: page_fields.FieldGroup) -> DataFrame:
@@ -29,7 +28,8 @@ def page_listing_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads rooms and floor size from each listing block whose additional properties are sound."""
-    return _read_pages(spark, data_dir, page_fields.rooms()).where(F.isnotnull("additional_properties_json"))
+    rooms = _read_pages(spark, data_dir, page_fields.rooms())
+    return rooms.where(F.isnotnull("additional_properties_json"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +67,18 @@ def page_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.class_census(read_for_parsing(spark, data_dir, "detail_pages"))
 
 
-def triage_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flags every response, and stores the good ones apart from the rest in ``responses``."""
+def triage_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Flags every response, and stores the good ones apart from the rest in ``responses``.
+
+    A repeated delivery is stored as it came, since removing it would shuffle every page.
+    """
     responses = triage.all_responses(*read_tables(spark, data_dir, "search_pages", "detail_pages"))
-    table = StoredTable(spark, f"{output_folder(spark, 'triage', output_dir)}/responses")
+    table = StoredTable(spark, table_folder(spark, output_dir, "responses"))
     table.replace(triage.flag_responses(responses), "good")
-    return table.read().select("page_kind", "fetch_id", "run_id", "status", "blocked", "challenge", "good")
+    flags = "page_kind", "fetch_id", "run_id", "status", "blocked", "challenge", "good"
+    return table.read().select(*flags).distinct()
 
 
 def debug_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +93,11 @@ def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.fields_per_response(pages, page_fields.landmarks(), "property_id", chars)
 
 
-def save_debug_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def save_debug_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Saves up to four typical pages of each run as HTML files, and loads the folder back."""
     picked = triage.pick_debug_pages(*read_tables(spark, data_dir, "search_pages", "detail_pages"))
-    folder = next_folder(spark, output_folder(spark, "debug", output_dir), "debug")
+    folder = execution_folder(spark, output_dir, "debug")
     write_html_files(picked, folder)
     return triage.describe_debug_files(read_html_files(spark, folder))

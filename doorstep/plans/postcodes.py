@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.functions.text import is_filled
 from doorstep.operators import geocoding
 from doorstep.operators.address_matching import suggest_postcodes
+from doorstep.operators.cleaning import clean
+from doorstep.operators.latest import once_per
+from doorstep.schemas import ROW_KEY
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.derived_tables import update_derived_table
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import output_folder
+from doorstep.workspace import table_folder
 
 _LOOKUP_TABLES = ("raw_listings", "crawl_runs", "geocode_responses")
 
@@ -15,7 +19,7 @@ _LOOKUP_TABLES = ("raw_listings", "crawl_runs", "geocode_responses")
 def geocode_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges geocoder answers into the table ``geocode_cache``, which remembers misses too."""
     return update_derived_table(
-        f"{output_folder(spark, 'postcodes', output_dir)}/geocode_cache",
+        table_folder(spark, output_dir, "geocode_cache"),
         geocoding.read_answers(read_table(spark, data_dir, "geocode_responses")),
         identity=["response_id"],
         keys=["address_key"],
@@ -23,23 +27,45 @@ def geocode_cache(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
 
 
-def backfill_postcodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def backfill_postcodes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Looks up the postcode of each archived row that has an address but no postcode."""
     raw, runs, answers = read_tables(spark, data_dir, *_LOOKUP_TABLES)
     return geocoding.backfill(raw, runs, geocoding.known_postcodes(answers), settings)
 
 
-def addresses_to_geocode(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def addresses_to_geocode(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lists the street addresses that still need a geocoder request, each once."""
     return geocoding.unasked_addresses(*read_tables(spark, data_dir, *_LOOKUP_TABLES), settings)
 
 
-def approx_address_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_address_match(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Suggests postcodes for unresolved addresses from resolved ones at most two edits away."""
     raw, runs, answers = read_tables(spark, data_dir, *_LOOKUP_TABLES)
     return suggest_postcodes(raw, runs, geocoding.known_postcodes(answers), settings)
 
 
+def false_geocoder_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds cached misses that come from failed requests, or that a later answer overturned."""
+    return geocoding.false_misses(read_table(spark, data_dir, "geocode_responses"))
+
+
+def clean_backfilled_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Cleans the rows that were dropped only for lack of a postcode which is now known."""
+    raw, runs, answers = read_tables(spark, data_dir, *_LOOKUP_TABLES)
+    postcodes = geocoding.known_postcodes(answers)
+    lacking = once_per(raw.where(~is_filled("postal_code_raw")), ROW_KEY)
+    completed = geocoding.complete_postcodes(lacking, runs, postcodes, settings)
+    return clean(completed, settings, *ROW_KEY)
+
+
 def postcode_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds postcodes outside the district of their address, a sign of a wrong geocoder answer."""
     return geocoding.conflicting_postcodes(read_table(spark, data_dir, "raw_listings"))

@@ -10,7 +10,7 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.layout import by_folder
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from doorstep.sources.tables import read_table
-from doorstep.workspace import materialize, output_folder, stage
+from doorstep.workspace import materialize, stage, table_folder
 
 _LAST_SIGHTING = ("last_scraped", "last_run_id", "last_row_no")
 
@@ -29,7 +29,8 @@ def upsert_listing_table(
     })
     # One pass prepares all batches, so that each merge reads only its own month's folder.
     batches = stage(_newest_values(updates, "month"), "month")
-    table = MergedTable(spark, f"{output_folder(spark, 'listings', output_dir)}/listings", _newest_values, batches.drop("month").schema)
+    folder = table_folder(spark, output_dir, "listings")
+    table = MergedTable(spark, folder, _newest_values, batches.drop("month").schema)
     for (month,) in batches.select("month").distinct().orderBy("month").collect():
         table.merge(batches.where(F.col("month").eqNullSafe(month)).drop("month"))
     table.compact()
@@ -47,9 +48,10 @@ def _newest_values(updates: DataFrame, *within: str) -> DataFrame:
 def publish_typed_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publishes each listing's newest row, cleaned and typed, as ``typed_listings`` by postal area."""
+    """Publishes each listing's newest row, cleaned and typed, in ``typed_listings`` by area."""
     raw = read_table(spark, data_dir, "raw_listings")
-    typed = materialize(typed_listings(clean(last_per(raw, ["property_id"], SCRAPE_ORDER), settings)))
-    table = StoredTable(spark, f"{output_folder(spark, 'listings', output_dir)}/typed_listings")
+    newest = last_per(raw, ["property_id"], SCRAPE_ORDER)
+    typed = materialize(typed_listings(clean(newest, settings)))
+    table = StoredTable(spark, table_folder(spark, output_dir, "typed_listings"))
     table.replace(by_folder(typed, "postal_area", "property_id"), "postal_area")
     return table.read().select(typed.columns)

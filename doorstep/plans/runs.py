@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.cleaning import clean_each, with_own_settings
-from doorstep.operators.collection import collect_first_ids, collect_ids
+from doorstep.operators.collection import collect_ids, first_few, first_sightings
 from doorstep.operators.extraction import extract_listings
 from doorstep.operators.geocoding import known_postcodes
 from doorstep.operators.id_lists import listed_ids
@@ -23,14 +23,15 @@ from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RUN_LISTING
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.csv_files import write_csv_by, write_headers_by
-from doorstep.sources.folders import next_folder
 from doorstep.sources.id_files import read_id_lists, write_id_lists
 from doorstep.sources.tables import read_for_parsing, read_table, read_tables
-from doorstep.workspace import materialize, output_folder, stage, write_and_read
+from doorstep.workspace import execution_folder, materialize, stage, write_and_read
 
 
-def validate_run_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Accepts or refuses each run request, and resolves its action, key, minimum price and label."""
+def validate_run_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Accepts or refuses each request, and resolves its action, key, minimum price and label."""
     return validate_requests(read_table(spark, data_dir, "crawl_runs"), settings)
 
 
@@ -39,7 +40,7 @@ def full_run(
 ) -> DataFrame:
     """Takes every accepted search through all three stages, each with its own settings."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
-    folder = next_folder(spark, output_folder(spark, "runs", output_dir), "full")
+    folder = execution_folder(spark, output_dir, "full")
     ids = collect_ids(of_runs_that("search", pages, runs))
     return _replay("search", ids, "position", data_dir, folder, settings).drop("position")
 
@@ -49,8 +50,8 @@ def trial_run(
 ) -> DataFrame:
     """Takes the first 50 ids of each test run through extraction and cleaning."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
-    folder = next_folder(spark, output_folder(spark, "runs", output_dir), "test")
-    ids = collect_first_ids(of_runs_that("test", pages, runs))
+    folder = execution_folder(spark, output_dir, "test")
+    ids = first_few(first_sightings(of_runs_that("test", pages, runs)))
     return _replay("test", ids, "position", data_dir, folder, settings)
 
 
@@ -70,7 +71,7 @@ def resume_from_id_files(
         lines = read_id_lists(spark, id_lists)
     else:
         lines = read_table(spark, data_dir, "id_file_lines")
-    folder = next_folder(spark, output_folder(spark, "runs", output_dir), "resume")
+    folder = execution_folder(spark, output_dir, "resume")
     ids = listed_ids(of_runs_that("resume", lines, runs))
     return _replay("resume", ids, "line_no", data_dir, folder, settings)
 
@@ -78,12 +79,13 @@ def resume_from_id_files(
 def _replay(
     action: str, ids: DataFrame, order: str, data_dir: str, folder: str, settings: Settings
 ) -> DataFrame:
-    """Extracts and cleans the work lists ``ids``, writes all outputs, and returns the clean rows."""
+    """Extracts and cleans the work lists ``ids``, writes all outputs, returns the clean rows."""
     spark = ids.sparkSession
     pages = read_for_parsing(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     work = materialize(ids.select(*RUN_LISTING, order))
-    listings = extract_listings(of_runs_that(action, pages, runs), runs, known_postcodes(answers), settings)
+    own_pages = of_runs_that(action, pages, runs)
+    listings = extract_listings(own_pages, runs, known_postcodes(answers), settings)
     saved = listings.where(F.isnull("reason"))
     raw = stage(look_up(work, saved, RUN_LISTING).select("run_id", order, *RAW_COLUMNS))
     with_settings, own_settings = with_own_settings(raw, runs, settings)
@@ -117,7 +119,9 @@ def _report(action: str, runs: DataFrame, failed_runs: DataFrame, **stages: Data
         DataFrame.union,
         (each.select("run_id", F.lit(name).alias("stage")) for name, each in stages.items()),
     )
-    counts = rows.groupBy("run_id").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+    counts = rows.groupBy("run_id").agg(
+        *(F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    )
     outcome = (
         F.when(F.isnull("action"), F.col("verdict"))
         .when(F.col("listed") == 0, "no_ids")

@@ -1,17 +1,4 @@
 -- The deciding answer for each address that was asked for.
-SELECT address_key,
-    if(length(letters) >= 5, left(letters, -3) || ' ' || right(letters, 3), tidy) AS postcode,
-    response_id, requests
-FROM (
-    SELECT address_query AS address_key, response_id,
-        count(DISTINCT response_id) OVER (PARTITION BY address_query) AS requests,
-        CASE WHEN status = 200 AND try(json_type(body, '$[0].address.postcode')) = 'VARCHAR'
-            THEN upper(regexp_replace(
-                try(json_extract_string(body, '$[0].address.postcode')), '^{space}+|{space}+$', '', 'g'
-            ))
-            ELSE ''
-        END AS tidy,
-        replace(tidy, ' ', '') AS letters
-    FROM geocode_responses
-    QUALIFY row_number() OVER (PARTITION BY address_query ORDER BY requested_at, response_id) = 1
-)
+SELECT address_key, postcode, response_id, count(*) OVER (PARTITION BY address_key) AS requests
+FROM {geocoder_answers}
+QUALIFY row_number() OVER (PARTITION BY address_key ORDER BY requested_at, response_id) = 1

@@ -27,8 +27,9 @@ def read_id_lists(spark: SparkSession, path: str) -> DataFrame:
     offsets = files.select("run_id", "file_name", F.size("lines").alias("size")).select(
         "run_id", "file_name", (F.sum("size").over(in_run) - F.col("size")).alias("lines_before")
     )
+    line_no = F.col("lines_before") + F.col("place") + 1
     return (
         files.join(offsets, ["run_id", "file_name"])
         .select("run_id", "lines_before", F.posexplode("lines").alias("place", "line_text"))
-        .select("run_id", (F.col("lines_before") + F.col("place") + 1).alias("line_no"), "line_text")
+        .select("run_id", line_no.alias("line_no"), "line_text")
     )

@@ -13,23 +13,26 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from doorstep.sources.tables import read_tables, stream_table
 from doorstep.streaming.runner import catch_up
-from doorstep.workspace import materialize, output_folder
+from doorstep.workspace import materialize, table_folder
 
 
 def stream_clean_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Appends clean rows to ``clean`` as raw rows arrive, and each batch's counts to ``funnel``."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/clean_listings"
+    folder = table_folder(spark, output_dir, "clean_listings")
     schema = f"run_id bigint, row_no bigint, {text_schema(CLEAN_COLUMNS)}"
-    clean, funnel = StoredTable(spark, f"{folder}/clean", schema), StoredTable(spark, f"{folder}/funnel")
+    clean = StoredTable(spark, f"{folder}/clean", schema)
+    funnel = StoredTable(spark, f"{folder}/funnel")
 
     def store(raw: DataFrame, batch_id: int) -> None:
         checked = cleaning.check(raw, settings)
-        counts = checked.agg(F.lit(batch_id).cast("bigint").alias("batch_id"), *cleaning.funnel_counts())
+        kept = cleaning.clean_checked(checked, settings, *ROW_KEY)
+        batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+        counts = checked.agg(batch, *cleaning.funnel_counts())
         side_by_side(
             spark,
-            lambda: clean.append_batch(cleaning.clean_checked(checked, settings, *ROW_KEY), batch_id),
+            lambda: clean.append_batch(kept, batch_id),
             lambda: funnel.append_batch(counts, batch_id),
         )
 
@@ -41,19 +44,22 @@ def stream_postcode_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Appends arriving rows' postcodes to ``completed``, and queues addresses in ``unasked``."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/postcode_lookup"
+    folder = table_folder(spark, output_dir, "postcode_lookup")
     schema = "run_id bigint, row_no bigint, property_id string, postal_code string, origin string"
     completed = StoredTable(spark, f"{folder}/completed", schema)
     unasked = MergedTable(spark, f"{folder}/unasked", DataFrame.distinct)
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     postcodes = materialize(known_postcodes(answers))
-    origin = F.when(is_filled("postal_code_raw"), "row").when(is_filled("postcode"), "lookup").otherwise("none")
+    origin = (
+        F.when(is_filled("postal_code_raw"), "row")
+        .when(is_filled("postcode"), "lookup")
+        .otherwise("none")
+    )
+    outcome = completed_postcode().alias("postal_code"), origin.alias("origin")
 
     def store(raw: DataFrame, batch_id: int) -> None:
         rows = materialize(with_lookups(raw, runs, postcodes, settings))
-        results = rows.select(
-            *ROW_KEY, "property_id", completed_postcode().alias("postal_code"), origin.alias("origin")
-        )
+        results = rows.select(*ROW_KEY, "property_id", *outcome)
         to_ask = rows.where(is_filled("address_key") & F.isnull("postcode")).select("address_key")
         side_by_side(
             spark,
@@ -67,18 +73,27 @@ def stream_postcode_lookup(
     return completed.read()
 
 
-def stream_price_watch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keeps each listing's first, latest and peak price in ``prices``, by scrape time, not arrival."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/price_watch"
+def stream_price_watch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keeps each listing's first, latest and peak price in ``prices``, going by scrape time."""
+    folder = table_folder(spark, output_dir, "price_watch")
     sighting = F.struct(*SCRAPE_ORDER, "price")
     sightings = (
         stream_table(spark, data_dir, "raw_listings")
         .withColumn("price", parse_price("price"))
         .where(F.col("price") > 0)
-        .select("property_id", sighting.alias("first"), sighting.alias("latest"), F.col("price").alias("peak_price"))
+        .select(
+            "property_id",
+            sighting.alias("first"),
+            sighting.alias("latest"),
+            F.col("price").alias("peak_price"),
+        )
     )
     prices = MergedTable(spark, f"{folder}/prices", _price_extremes, sightings.schema)
-    catch_up(sightings, f"{folder}/checkpoint", lambda batch, _: prices.merge(_price_extremes(batch)))
+    catch_up(
+        sightings, f"{folder}/checkpoint", lambda batch, _: prices.merge(_price_extremes(batch))
+    )
     return prices.read().select(
         "property_id",
         F.col("first.price").alias("first_price"),

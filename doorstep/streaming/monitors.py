@@ -12,12 +12,14 @@ from doorstep.operators.triage import all_responses
 from doorstep.sources.stored_tables import MergedTable
 from doorstep.sources.tables import stream_table
 from doorstep.streaming.runner import catch_up
-from doorstep.workspace import output_folder
+from doorstep.workspace import table_folder
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keeps each run's responses, and its listings requested, fetched and failed, in ``counters``."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/run_progress"
+def stream_run_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keeps each run's responses, and listings requested, fetched and failed, in ``counters``."""
+    folder = table_folder(spark, output_dir, "run_progress")
     # Streams have no distinct counts. A response is made into the things it counts as, each of
     # which then passes once.
     counted_as = F.stack(
@@ -51,9 +53,11 @@ def stream_run_progress(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def stream_blocked_share(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_blocked_share(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keeps the blocked and failed responses of sliding ten-minute windows in ``counters``."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/blocked_share"
+    folder = table_folder(spark, output_dir, "blocked_share")
     streams = (stream_table(spark, data_dir, name) for name in ("search_pages", "detail_pages"))
     counts = (
         all_responses(*streams)
@@ -70,15 +74,17 @@ def stream_blocked_share(spark: SparkSession, data_dir: str, output_dir: str | N
     return windows.withColumn("blocked_share", F.col("blocked") / F.col("responses"))
 
 
-def _keep_counters(counts: DataFrame, folder: str, key: str, falling: tuple[str, ...] = ()) -> DataFrame:
+def _keep_counters(
+    counts: DataFrame, folder: str, key: str, falling: tuple[str, ...] = ()
+) -> DataFrame:
     """Stores a streaming aggregate whose columns only rise, apart from the ``falling`` ones."""
-    newest = [
-        (F.min(name) if name in falling else F.max(name)).alias(name)
-        for name in counts.columns
-        if name != key
-    ]
-    table = MergedTable(
-        counts.sparkSession, f"{folder}/counters", lambda rows: rows.groupBy(key).agg(*newest), counts.schema
-    )
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*(
+            (F.min(name) if name in falling else F.max(name)).alias(name)
+            for name in counts.drop(key).columns
+        ))
+
+    table = MergedTable(counts.sparkSession, f"{folder}/counters", newest, counts.schema)
     catch_up(counts, f"{folder}/checkpoint", lambda batch, _: table.merge(batch))
     return table.read()

@@ -1,22 +1,22 @@
 """Streams of stored pages: the ids they show, the rows they give, and the wait between the two."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import seconds_between
 from doorstep.functions.responses import is_good
 from doorstep.operators.collection import sightings
-from doorstep.operators.extraction import complete_postcodes, extract_responses
-from doorstep.operators.geocoding import known_postcodes
+from doorstep.operators.extraction import extract_responses
+from doorstep.operators.geocoding import complete_postcodes, known_postcodes
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import first_per
+from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING, text_schema
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from doorstep.sources.tables import read_for_parsing, read_tables, stream_table
 from doorstep.streaming.runner import catch_up
-from doorstep.workspace import materialize, output_folder
+from doorstep.workspace import materialize, table_folder
 
 # A page fetched later than this after its id was seen was not fetched because of that sighting.
 _LONGEST_WAIT_SECONDS = 24 * 60 * 60
@@ -27,33 +27,40 @@ def stream_extract_raw(
 ) -> DataFrame:
     """Appends a row to ``raw`` for each good detail response, or its reason to ``failed``.
 
-    The stream's state holds only the ``fetch_id`` of each response seen.
+    The tables themselves tell which responses were delivered before, so the stream has no state.
     """
-    folder = f"{output_folder(spark, 'streams', output_dir)}/extract_raw"
-    schema = f"fetch_id bigint, run_id bigint, {text_schema(RAW_COLUMNS)}"
-    raw, failed = StoredTable(spark, f"{folder}/raw", schema), StoredTable(spark, f"{folder}/failed")
+    folder = table_folder(spark, output_dir, "extract_raw")
+    keys = "fetch_id bigint, run_id bigint"
+    raw = StoredTable(spark, f"{folder}/raw", f"{keys}, {text_schema(RAW_COLUMNS)}")
+    failed = StoredTable(spark, f"{folder}/failed", f"{keys}, property_id string, reason string")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     postcodes = materialize(known_postcodes(answers))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        responses, is_saved = materialize(batch), F.isnull("reason")
+    def store(batch: DataFrame, _: int) -> None:
+        responses, is_saved = materialize(once_per(batch, ["fetch_id"])), F.isnull("reason")
         saved = responses.where(is_saved).select("fetch_id", "run_id", *RAW_COLUMNS)
         rejected = responses.where(~is_saved).select("fetch_id", *RUN_LISTING, "reason")
+        is_recent = _within_range_of(responses, "fetch_id")
+
+        def append_unseen(table: StoredTable, rows: DataFrame) -> None:
+            table.append(rows.join(table.read().where(is_recent), "fetch_id", "left_anti"))
+
         side_by_side(
             spark,
-            lambda: raw.append_batch(complete_postcodes(saved, runs, postcodes, settings), batch_id),
-            lambda: failed.append_batch(rejected, batch_id),
+            lambda: append_unseen(raw, complete_postcodes(saved, runs, postcodes, settings)),
+            lambda: append_unseen(failed, rejected),
         )
 
     pages = read_for_parsing(spark, data_dir, "detail_pages", as_stream=True)
-    extracted = extract_responses(pages, settings)
-    catch_up(extracted.dropDuplicates(["fetch_id"]), f"{folder}/checkpoint", store)
+    catch_up(extract_responses(pages, settings), f"{folder}/checkpoint", store)
     return raw.read()
 
 
-def stream_first_seen_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Adds each run's ids to ``work_list`` once, and keeps their first sighting in ``first_seen``."""
-    folder = f"{output_folder(spark, 'streams', output_dir)}/first_seen_ids"
+def stream_first_seen_ids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Adds each run's ids to ``work_list`` once, and keeps first sightings in ``first_seen``."""
+    folder = table_folder(spark, output_dir, "first_seen_ids")
     # In a stream this is the batch's own time, which stays the same if the batch is repeated.
     batch_time = F.current_timestamp()
     ids = (
@@ -83,13 +90,15 @@ def stream_first_seen_ids(spark: SparkSession, data_dir: str, output_dir: str |
     return first_seen.read().toDF(*RUN_LISTING, "first_seen", "first_fetch_id")
 
 
-def stream_fetch_lag(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_lag(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keeps in ``waits`` how long each id waited for its page; ids without one are the backlog.
 
     A stream-to-stream join could not take back a match when a late search page moves the first
     sighting. So both sides go to the table ``events``, and each batch's ids are matched afresh.
     """
-    folder = f"{output_folder(spark, 'streams', output_dir)}/fetch_lag"
+    folder = table_folder(spark, output_dir, "fetch_lag")
     seen = sightings(stream_table(spark, data_dir, "search_pages"))
     fetched = stream_table(spark, data_dir, "detail_pages").where(is_good())
     arriving = seen.select(*RUN_LISTING, F.col("fetched_at").alias("first_seen")).unionByName(
@@ -99,12 +108,10 @@ def stream_fetch_lag(spark: SparkSession, data_dir: str, output_dir: str | None
     waits = MergedTable(spark, f"{folder}/waits", _best_matches, arriving.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.groupBy(*RUN_LISTING, "fetched_at").agg(F.min("first_seen").alias("first_seen"))
-        new_events = materialize(distinct)
+        earliest = F.min("first_seen").alias("first_seen")
+        new_events = materialize(batch.groupBy(*RUN_LISTING, "fetched_at").agg(earliest))
         events.append_batch(new_events, batch_id)
-        # Runs are numbered in time, so this range lets the scan skip the files of finished runs.
-        first_run, last_run = new_events.agg(F.min("run_id"), F.max("run_id")).first()
-        recent = events.read().where(F.col("run_id").between(F.lit(first_run), F.lit(last_run)))
+        recent = events.read().where(_within_range_of(new_events, "run_id"))
         touched = new_events.select(*RUN_LISTING).distinct()
         waits.merge(_match(recent, touched))
 
@@ -112,6 +119,12 @@ def stream_fetch_lag(spark: SparkSession, data_dir: str, output_dir: str | None
     return waits.read().withColumn("wait_seconds", seconds_between("first_seen", "fetched_at"))
 
 
+def _within_range_of(batch: DataFrame, column: str) -> Column:
+    """Runs and responses are numbered in time, so this filter lets a scan skip older files."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))
+
+
 def _match(events: DataFrame, listings: DataFrame) -> DataFrame:
     """The first sighting of each of ``listings``, and the first fetch within a day of it."""
     first_seen = materialize(

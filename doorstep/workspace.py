@@ -1,10 +1,15 @@
-"""The shared folder that holds checkpoints, and the outputs of jobs given no folder of their own."""
+"""Where jobs put their outputs, and the shared folder that holds their intermediate results."""
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorstep.sources.folders import next_folder
+
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -17,9 +22,23 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, name: str, chosen: str | None = None) -> str:
+def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     """The caller's folder, or else a new one under the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/doorstep-{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps something that each execution brings up to date."""
+    folder = f"{output_folder(spark, output_dir)}/{name}"
+    log.info("Updating %s", folder)
+    return folder
+
+
+def execution_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:
+    """A new numbered folder for the files of one execution of a job."""
+    folder = next_folder(spark, output_folder(spark, output_dir), label)
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which most readers need a part."""
-    return write_and_read(rows, output_folder(rows.sparkSession, "staged"), *partition_by)
+    return write_and_read(rows, f"{output_folder(rows.sparkSession)}-staged", *partition_by)
 
 
 def write_and_read(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -69,7 +69,9 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         siblings = self.open.children
-        siblings.append((siblings.pop() if siblings and isinstance(siblings[-1], str) else "") + data)
+        siblings.append(
+            (siblings.pop() if siblings and isinstance(siblings[-1], str) else "") + data
+        )
 
 
 def parse(html: str | None) -> Node:
@@ -102,7 +104,9 @@ def _block(page: Node) -> dict:
             return None
 
     values = map(decoded, page.all("script", type="application/ld+json"))
-    block = _first([v for v in values if type(v) is dict and v.get("@type") == "RealEstateListing"], None)
+    block = _first(
+        [v for v in values if type(v) is dict and v.get("@type") == "RealEstateListing"], None
+    )
     if block is None:
         return {"reason": "no_listing_block", "has_listing_block": False}
     facts = {"reason": None, "has_listing_block": True}
@@ -111,18 +115,26 @@ def _block(page: Node) -> dict:
     facts |= {column: str(block.get(member) or "") for column, member in zip(columns, members)}
 
     if type(offer := block.get("offers", {})) is dict:
-        members = {"price": "price", "price_currency": "priceCurrency", "availability": "availability"}
+        members = {
+            "price": "price", "price_currency": "priceCurrency", "availability": "availability"
+        }
         facts |= {column: str(offer.get(member, "")) for column, member in members.items()}
     else:
         facts["reason"] = "bad_offers"
 
     entries = block.get("additionalProperty", "")
-    if entries in ("", {}) or type(entries) is list and {type(entry) for entry in entries} <= {dict}:
+    if entries in ("", {}) or type(entries) is list and {
+        type(entry) for entry in entries
+    } <= {dict}:
         named = {
             str(entry.get("name")).replace("Floor area", "Floor size"): str(entry["value"])
             for entry in entries if entry.get("value")
         }
-        names = {"num_beds_raw": "Bedrooms", "num_baths_raw": "Bathrooms", "square_footage_raw": "Floor size"}
+        names = {
+            "num_beds_raw": "Bedrooms",
+            "num_baths_raw": "Bathrooms",
+            "square_footage_raw": "Floor size",
+        }
         facts |= {column: named.get(name, "") for column, name in names.items()}
         facts["additional_properties_json"] = _json(entries)
     else:
@@ -131,7 +143,9 @@ def _block(page: Node) -> dict:
 
 
 def _texts(page: Node) -> dict:
-    headings, addresses, described = page.all("h1"), page.all("address"), page.all(id="detailed-desc")
+    headings, addresses, described = page.all("h1"), page.all("address"), page.all(
+        id="detailed-desc"
+    )
     heading = _first(headings)
     places = {
         "address": _first(addresses).text(),
@@ -145,7 +159,9 @@ def _texts(page: Node) -> dict:
     ]
     found_in, postcode = _first(postcodes, ("none", ""))
     return places | {
-        "listing_name": heading.text(" ").replace(_first(heading.all("address")).text(), "").strip(),
+        "listing_name": heading.text(" ").replace(
+            _first(heading.all("address")).text(), ""
+        ).strip(),
         "property_address": places["address"],
         "property_description": " ".join(_first(described).text(" ").split()),
         "postal_code_raw": re.sub("...$", r" \g<0>", postcode),
@@ -178,7 +194,9 @@ def _gallery(page: Node, html: str) -> dict:
     for slide in (node for node in page.all() if node["data-key"].startswith("gallery-slide")):
         srcsets = [source["srcset"] for source in slide.all("source", type="image/jpeg")]
         offered = [each for each in srcsets if "/1024/768/" in each][:1] or srcsets
-        from_slides += [url for each in offered for url in each.split()[:1] if url not in from_slides][:1]
+        from_slides += [
+            url for each in offered for url in each.split()[:1] if url not in from_slides
+        ][:1]
     by_name = {}
     for url, name in re.findall(r"(https://cdn\.homes\.example/u/\d+/\d+/([a-f0-9]+\.jpg))", html):
         by_name.setdefault(name, url)
@@ -195,7 +213,9 @@ def _contact(page: Node) -> dict:
     box = _first(page.all("div", "contact") + page.all("div", "Contact"))
     phones = re.findall(r"0\d{4}\s?\d{6,7}|\(\d{4,5}\)\s?\d{6,7}", "".join(box.strings()))
     return {
-        "broker_name": _first([title.text() for title in page.all("p", "contactTitle")] + on_logo, ""),
+        "broker_name": _first(
+            [title.text() for title in page.all("p", "contactTitle")] + on_logo, ""
+        ),
         "broker_phone": _first(phones, ""),
     }
 
@@ -222,7 +242,9 @@ def edit_distance(one: str, other: str) -> int:
     for done, letter in enumerate(one, start=1):
         above, costs = costs, [done]
         for place, other_letter in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
+            costs.append(
+                min(costs[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter))
+            )
     return costs[-1]
 
 

@@ -26,7 +26,16 @@ _RAW_VALUES = {
     ),
     "property_address": (
         ["1 Mill Lane, Testford QX3", "Elm Row,\xa0TESTFORD qx4 ", "Oak Way ZZ9", "1 Mil Lane"],
-        ["QX3", "Testford", "Elm RowAB12", "a,, Testford", "Oak Way QX3 2JR", " ", "é" * 151, "ELM ROW"],
+        [
+            "QX3",
+            "Testford",
+            "Elm RowAB12",
+            "a,, Testford",
+            "Oak Way QX3 2JR",
+            " ",
+            "é" * 151,
+            "ELM ROW",
+        ],
     ),
     "postal_code_raw": (
         ["QX3 2JR", "QX3 2JR", "qx32jr", "QX4 1AB", "ZZ9 9ZZ"], ["  ", "QX3", "12345", " A1 1AA"]
@@ -37,7 +46,9 @@ _RAW_VALUES = {
          "1_000_000", "9" * 21, "9223372036854775808", "25000000", ".5e6", "0x40000"],
     ),
     "availability": (["InStock"], ["SoldOut", "instock"]),
-    "date_posted": (["2025-01-05T09:00:00Z", "2024-02-29"], ["2025-02-30", "2025-3-5", "05/03/2025"]),
+    "date_posted": (
+        ["2025-01-05T09:00:00Z", "2024-02-29"], ["2025-02-30", "2025-3-5", "05/03/2025"]
+    ),
     "num_beds_raw": (["2", "2", "2", "3"], ["0", "3+", "1.5", "02", "1234567890"]),
     "num_baths_raw": (["1", "2"], ["0", "00"]),
     "square_footage_raw": (
@@ -57,9 +68,17 @@ _RAW_VALUES = {
     ),
     "property_description": (
         ["About 1,200 sq. ft in all.", "No size."],
-        ["Offers ,sq ft then 900 sq ft", "1200 SQ FT", 'a "b",\r\nc\rd\\', " padded\t", "x" * 20_001],
+        [
+            "Offers ,sq ft then 900 sq ft",
+            "1200 SQ FT",
+            'a "b",\r\nc\rd\\',
+            " padded\t",
+            "x" * 20_001,
+        ],
+    ),
+    "image_url_raw": (
+        ["https://cdn.homes.example/u/6/4/a/u/1/2/b.jpg"], ["/u/original/a.jpg", " "]
     ),
-    "image_url_raw": (["https://cdn.homes.example/u/6/4/a/u/1/2/b.jpg"], ["/u/original/a.jpg", " "]),
     "num_images": (["3"], ["x"]),
     "broker_name": (["Ash & Co", "ASH\xa0 & CO ", "Birch", "Cedar", "Émile"], [" ", "B" * 76]),
     "broker_phone": (["960001"], ["01632 960001", "(01632) 960002", "0" * 31]),
@@ -92,7 +111,10 @@ def _runs() -> list[dict]:
         {"xor_key": 2**40 + 5, "min_price": 0, "excluded_listing_types": [None]},
         {"search_url": f"{SEARCH}?radius=1", "test_mode": True, "xor_key": 9, "xor_key_flag": 0},
         {"search_url": None, "ids_file": "ids.txt", "test_mode": True, "location_name": "Testford"},
-        {"excluded_postcode_prefixes": ["QX32", None, "zz"], "excluded_listing_types": ["Land", "house"]},
+        {
+            "excluded_postcode_prefixes": ["QX32", None, "zz"],
+            "excluded_listing_types": ["Land", "house"],
+        },
         {"search_url": f"{SEARCH}?radius=1", "xor_key_flag": -3, "price_breakpoints": []},
         {"search_url": "", "ids_file": "ids.txt", "xor_key": 5, "location_name": "(a"},
         {"search_url": "http://www.homes.example/", "ids_file": "ids.txt"},
@@ -147,7 +169,9 @@ def _search_pages(chance: random.Random) -> list[dict]:
 def _detail_pages(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(700):
-        status, html = (200, random_page(chance)) if chance.random() < 0.65 else chance.choice(_REFUSALS)
+        status, html = (
+            200, random_page(chance)
+        ) if chance.random() < 0.65 else chance.choice(_REFUSALS)
         rows.append({
             "fetch_id": number,
             "run_id": chance.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99]),
@@ -161,7 +185,9 @@ def _detail_pages(chance: random.Random) -> list[dict]:
 
 
 def _raw_rows(chance: random.Random) -> list[dict]:
-    moments = [f"2025-{month:02d}-{day}T10:00:00" for month in (1, 2, 4, 7, 8) for day in ("05", "20")]
+    moments = [
+        f"2025-{month:02d}-{day}T10:00:00" for month in (1, 2, 4, 7, 8) for day in ("05", "20")
+    ]
     rows = []
     for number in range(600):
         run = chance.choice([1, 1, 1, 2, 3, 5, 6, 7, 99])
@@ -176,7 +202,9 @@ def _raw_rows(chance: random.Random) -> list[dict]:
         rows.append(row | {
             "property_id": listing,
             "source_url": f"https://www.homes.example/for-sale/details/{listing}/",
-            "all_image_urls_json": json.dumps([*photos, "stock.jpg", "/"])[:chance.choice([999, 999, 20])],
+            "all_image_urls_json": json.dumps([*photos, "stock.jpg", "/"])[
+                :chance.choice([999, 999, 20])
+            ],
             "scrape_timestamp": chance.choice([*moments * 3, "2025-02-30T10:00:00", "", "../x"]),
             "run_id": run,
             "row_no": number + 1,
@@ -187,7 +215,9 @@ def _raw_rows(chance: random.Random) -> list[dict]:
 def _raw_files(raw: list[dict]) -> list[dict]:
     def text(rows: list[dict], columns=RAW_COLUMNS, **dialect) -> str:
         out = io.StringIO()
-        csv.writer(out, **dialect).writerows([columns, *([row.get(name) for name in columns] for row in rows)])
+        csv.writer(out, **dialect).writerows(
+            [columns, *([row.get(name) for name in columns] for row in rows)]
+        )
         return out.getvalue()
 
     plain = [row for row in raw if row["property_id"] in _IDS]
@@ -207,7 +237,10 @@ def _raw_files(raw: list[dict]) -> list[dict]:
         "\ufeff",
         "\r\n\n",
     ]
-    return [{"file_id": number, "file_name": "raw.csv", "csv_text": each} for number, each in enumerate(texts)]
+    return [
+        {"file_id": number, "file_name": "raw.csv", "csv_text": each}
+        for number, each in enumerate(texts)
+    ]
 
 
 def _id_lines(chance: random.Random) -> list[dict]:
@@ -227,7 +260,8 @@ def _geocode_responses() -> list[dict]:
 
     hit = place(" qx32jr\xa0")
     bodies = [
-        f"[{hit}, 5]", f"[{hit}] x", f"[{hit}]]", f"[{hit}", hit, f"[[{hit}]]", f"[{{}}, {hit}]", "[]",
+        f"[{hit}, 5]", f"[{hit}] x", f"[{hit}]]", f"[{hit}", hit, f"[[{hit}]]",
+        f"[{{}}, {hit}]", "[]",
         f"[{place(12345)}]", f"[{place(None)}]", f"[{place('q x3')}]", f"[{place(' ')}]",
         json.dumps([hit]), "<html>", None,
     ]
@@ -242,6 +276,12 @@ def _geocode_responses() -> list[dict]:
         *((f"{number} Odd Street", 200, body) for number, body in enumerate(bodies)),
     ]
     return [
-        {"response_id": number, "address_query": key, "requested_at": at(0), "status": status, "body": body}
+        {
+            "response_id": number,
+            "address_query": key,
+            "requested_at": at(0),
+            "status": status,
+            "body": body,
+        }
         for number, (key, status, body) in enumerate(answers)
     ]

@@ -15,7 +15,9 @@ def block(members: str) -> str:
 
 _IMAGE = '"image": "https:\\/\\/cdn.homes.example\\/u\\/6\\/4\\/a.jpg"'
 SOUND_BLOCKS = [
-    block(f'{_IMAGE}, "offers": {{"price": 350000.0, "priceCurrency": "GBP"}}, "name": " a &amp; b "'),
+    block(
+        f'{_IMAGE}, "offers": {{"price": 350000.0, "priceCurrency": "GBP"}}, "name": " a &amp; b "'
+    ),
     block(f'{_IMAGE}, "offers": {{"price": 1, "price": 12345678.0, "availability": true}}'),
     block(f'{_IMAGE}, "offers": {{"price": "1,250,000"}}, "datePosted": "2025-02-30", "url": 7'),
     block(f'{_IMAGE}, "offers": {{"price": 200000}}, "additionalProperty": {{}}, "name": true'),
@@ -58,14 +60,17 @@ _PASSED_OVER = [
     "",
 ]
 _META = [
-    '<meta property="og:title" content=" Flat &amp; yard in qx32jr "><meta property="og:title" content="2">',
-    "<META CONTENT='Near XL3A\xa08YA > park' NAME=description /><meta property='OG:TITLE' content='no'>",
+    '<meta property="og:title" content=" Flat &amp; yard in qx32jr ">'
+    '<meta property="og:title" content="2">',
+    "<META CONTENT='Near XL3A\xa08YA > park' NAME=description />"
+    "<meta property='OG:TITLE' content='no'>",
     '<meta property="og:title"><meta name="description" content="See A1 1AA">',
     "",
 ]
 _HEADINGS = [
     "<h1>2 bed flat for sale <address>1 Mill Lane, Testford QX3</address></h1>",
-    "<H1 class=title> 3 bed <b>house</b>\n<address><span>Elm Row</span> <span>QX4 1AB</span></address></H1>",
+    "<H1 class=title> 3 bed <b>house</b>\n"
+    "<address><span>Elm Row</span> <span>QX4 1AB</span></address></H1>",
     "<address>Oak Way ZZ9  9ZZ</address><h1>Elm <address>Elm</address> Elm house</h1>",
     "<!-- <h1>Draft</h1> --><h1>Caf&eacute;<!-- --> flat&nbsp;<template>hidden</template></h1>",
     "<div><h1>Land for sale <address>Moor QX1 1AA</div> outside",
@@ -89,14 +94,17 @@ def _slide(*srcsets: str) -> str:
 
 _FACTS = [
     _fact("Tenure", "<b>Leasehold</b> (95 years)") + _fact(" COUNCIL tax band ", " C "),
-    _fact("Tenure", "Freehold") + '<div><p class="ntsInfoItemTitle">tenure</p></div>' + _fact(" ", "x"),
+    _fact(
+        "Tenure", "Freehold"
+    ) + '<div><p class="ntsInfoItemTitle">tenure</p></div>' + _fact(" ", "x"),
     '<div><i class="ntsInfoItemTextWrapper">before</i><p class="ntsInfoItemTitle">Über</p></div>'
     + _fact("zone", ""),
     "",
 ]
 _FEATURES = [
     '<ul class="featuresList"><li>Garden<li>Loft, "boarded"<li> </ul><li>outside</li>',
-    '<div class="featuresListBox b b"><ul class="featuresList"><li>a\\b</li><li>a\\b</li></ul></div>',
+    '<div class="featuresListBox b b"><ul class="featuresList">'
+    '<li>a\\b</li><li>a\\b</li></ul></div>',
     '<ul class="x&#32;featuresList"><li>,</li><li>a",</li><li>t\tu\x1bv \\u00AB ☀</li></ul>',
     '<ul class="featureslist"><li>no</li></ul><li class="featuresList">not its own ancestor</li>',
     "",
@@ -116,7 +124,8 @@ _DESCRIPTIONS = [
     '<div id="detailed-desc2">no</div>',
 ]
 _CONTACTS = [
-    '<div class="contactBox"><p class="contactTitle"> Ash <b>&amp; Co</b></p>01632<i> </i>960001</div>',
+    '<div class="contactBox"><p class="contactTitle"> Ash <b>&amp; Co</b></p>'
+    '01632<i> </i>960001</div>',
     '<div class="Contact">(01632) 960002</div><div class="contactForm"></div>'
     '<img class="contactLogo" alt="Logo of Birch &amp; Sons \nLtd">',
     '<div class="aContact"><p class="contactTitle"></p><img class="contactLogo" alt="Logo of X">'
@@ -131,4 +140,5 @@ def random_page(chance: random.Random) -> str:
     head += chance.choice(["", "", "", SOUND_BLOCKS[0]])
     parts = (_GALLERIES, _HEADINGS, _FACTS, _FEATURES, _DESCRIPTIONS, _CONTACTS)
     body = "".join(chance.choice(choices) for choices in parts)
-    return f"<!DOCTYPE html><html><head>{head}</head><body>{body}{chance.choice(['', '</body></html>'])}"
+    ending = chance.choice(["", "</body></html>"])
+    return f"<!DOCTYPE html><html><head>{head}</head><body>{body}{ending}"

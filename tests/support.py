@@ -67,7 +67,9 @@ def assert_same_rows(actual, expected: list[dict]) -> None:
 
     def exact_part(row: dict) -> str:
         values = (row[name] for name in sorted(row) if not isinstance(row[name], float))
-        return repr([value.timestamp() if isinstance(value, datetime) else value for value in values])
+        return repr(
+            [value.timestamp() if isinstance(value, datetime) else value for value in values]
+        )
 
     for got, wanted in zip(sorted(actual, key=exact_part), sorted(expected, key=exact_part)):
         close = {

@@ -25,15 +25,22 @@ def test_distinct_listings_for_any_range_of_months(spark, data_dir, tmp_path):
 
     cube = market.approx_distinct_listings(spark, data_dir, str(tmp_path))
     sketches = StoredTable(spark, f"{tmp_path}/listing_sketches").read()
-    for result, exact in ((cube, seen), (distinct_listings_between(sketches, "2025-02", "2025-05"), in_spring)):
+    for result, exact in (
+        (cube, seen), (distinct_listings_between(sketches, "2025-02", "2025-05"), in_spring)
+    ):
         estimates = {row[:-1]: row.listings for row in result.collect()}
         assert estimates.keys() == exact.keys()
-        assert all(abs(estimates[group] - len(ids)) <= max(2, 0.05 * len(ids)) for group, ids in exact.items())
+        assert all(
+            abs(estimates[group] - len(ids)) <= max(2, 0.05 * len(ids))
+            for group, ids in exact.items()
+        )
 
 
 def test_breakpoints_cut_listings_into_even_bands(spark, larger_sample_dir):
     prices = defaultdict(list)
-    kept = expand("SELECT area_label, pounds FROM {newest_rows} WHERE pounds >= 100000 ORDER BY pounds")
+    kept = expand(
+        "SELECT area_label, pounds FROM {newest_rows} WHERE pounds >= 100000 ORDER BY pounds"
+    )
     for row in run_sql(kept, larger_sample_dir):
         for group in (row["area_label"], "*"):
             prices[group].append(row["pounds"])

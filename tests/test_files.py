@@ -28,7 +28,9 @@ def read_text(text: str) -> tuple[str, list[list[str]], int]:
     """A file's verdict, its sound records and the number of its other records."""
     records = []
     try:
-        for record in csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""), strict=True):
+        for record in csv.reader(
+            io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""), strict=True
+        ):
             records += [record] if record else []
     except csv.Error:
         records.append([])
@@ -41,7 +43,9 @@ def read_text(text: str) -> tuple[str, list[list[str]], int]:
 
 def sound_rows(data_dir: str) -> list[dict]:
     return [
-        {"file_id": file["file_id"]} | {name: value or None for name, value in zip(RAW_COLUMNS, record)}
+        {"file_id": file["file_id"]} | {
+            name: value or None for name, value in zip(RAW_COLUMNS, record)
+        }
         for file in table_rows(data_dir, "raw_files")
         for record in read_text(file["csv_text"])[1]
     ]
@@ -65,9 +69,13 @@ def test_audit(spark, data_dir):
 def test_sound_records_are_loaded_and_the_rest_quarantined(spark, data_dir, tmp_path):
     assert_same_rows(files.read_raw_files(spark, data_dir, str(tmp_path)), sound_rows(data_dir))
     (folder,) = tmp_path.iterdir()
-    quarantined = Counter(row["file_id"] for row in rows_of(spark.read.parquet(f"{folder}/quarantine")))
+    quarantined = Counter(
+        row["file_id"] for row in rows_of(spark.read.parquet(f"{folder}/quarantine"))
+    )
     expected = {
-        file["file_id"]: file["bad_records"] or 1 for file in audited(data_dir) if file["verdict"] != "ok"
+        file["file_id"]: file[
+            "bad_records"
+        ] or 1 for file in audited(data_dir) if file["verdict"] != "ok"
     }
     assert quarantined == expected
 
@@ -77,14 +85,21 @@ def test_files_are_cleaned_all_or_nothing(spark, data_dir, tmp_path):
         row | {"run_id": row["file_id"], "source_url": row["source_url"] or ""}
         for row in sound_rows(data_dir)
     ]
-    kept = run_sql(statements()["stream_clean_listings"], add_rows(tmp_path / "in", raw_listings=raw))
+    kept = run_sql(
+        statements()["stream_clean_listings"], add_rows(tmp_path / "in", raw_listings=raw)
+    )
 
     def is_number(text: str) -> bool:
         return bool(re.fullmatch(r"[+-]?[0-9]+", text)) and -(2**63) <= int(text) < 2**63
 
-    failed = {row["run_id"] for row in kept if row["property_id"] and not is_number(row["property_id"])}
+    failed = {
+        row["run_id"] for row in kept if row["property_id"] and not is_number(row["property_id"])
+    }
     expected = [
-        row | {"file_id": row["run_id"], "property_id": row["property_id"] and str(int(row["property_id"]) ^ 7997)}
+        row | {
+            "file_id": row["run_id"],
+            "property_id": row["property_id"] and str(int(row["property_id"]) ^ 7997),
+        }
         for row in kept if row["run_id"] not in failed
     ]
     result = files.clean_raw_files(spark, data_dir, str(tmp_path / "out"))
@@ -97,7 +112,10 @@ def test_files_are_cleaned_all_or_nothing(spark, data_dir, tmp_path):
         accepted = "bad_id" if line.file_id in failed else "done"
         assert line.outcome == (accepted if verdict in ("ok", "damaged") else verdict)
         written = read_csv_files(folder / f"clean/file_id={line.file_id}")
-        wanted = [[row[name] or "" for name in CLEAN_COLUMNS] for row in expected if row["file_id"] == line.file_id]
+        wanted = [
+            [row[name] or "" for name in CLEAN_COLUMNS]
+            for row in expected if row["file_id"] == line.file_id
+        ]
         assert bool(written) == (line.outcome == "done")
         assert sorted(record for _, *records in written for record in records) == sorted(wanted)
         assert line.clean_rows == len(wanted)
@@ -108,19 +126,27 @@ def test_a_stray_quote_or_a_huge_field_costs_no_other_record(spark):
     rest = "," * (len(RAW_COLUMNS) - 1)
     firsts = ['6" pipe', '"' + 'a""\n' * 200_000 + '"', "last"]
     text = "\n".join([",".join(RAW_COLUMNS), *(first + rest for first in firsts)])
-    rows = rows_of(split_records(spark.createDataFrame([(1, text)], "file_id bigint, csv_text string")))
+    rows = rows_of(
+        split_records(spark.createDataFrame([(1, text)], "file_id bigint, csv_text string"))
+    )
     assert [row["property_id"] for row in rows] == ['6" pipe', 'a"\n' * 200_000, "last"]
 
 
 def test_awkward_values_survive_a_round_trip_and_an_append(spark, tmp_path):
-    values = ["a\rb", "a\r\nb", "\n", " a ", "\t", "a\\", 'a\\",', '"', '""', "#a", "\0", "🔑", "value"]
-    frame = spark.createDataFrame([(value, value) for value in values], "value string, again string")
+    values = [
+        "a\rb", "a\r\nb", "\n", " a ", "\t", "a\\", 'a\\",', '"', '""', "#a", "\0", "🔑", "value"
+    ]
+    frame = spark.createDataFrame(
+        [(value, value) for value in values], "value string, again string"
+    )
     append_csv(frame, str(tmp_path))
     written = {path: path.read_bytes() for path in tmp_path.glob("*.csv")}
     append_csv(frame, str(tmp_path))
     assert all(path.read_bytes() == content for path, content in written.items())
     assert_same_rows(read_csv(spark, str(tmp_path), ("value", "again")), rows_of(frame) * 2)
-    by_standard_reader = [record[0] for _, *records in read_csv_files(tmp_path) for record in records]
+    by_standard_reader = [
+        record[0] for _, *records in read_csv_files(tmp_path) for record in records
+    ]
     assert sorted(by_standard_reader) == sorted(values * 2)
 
 

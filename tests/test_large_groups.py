@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doorstep.operators.collection import collect_first_ids
+from doorstep.operators.collection import first_few, first_sightings
 from doorstep.operators.components import with_component
 from doorstep.operators.entities import shared_photos
 from doorstep.operators.joins import look_up
@@ -16,7 +16,7 @@ from doorstep.operators.quantiles import exact_quantiles
 from doorstep.operators.valuation import best_value, comparables
 from doorstep.sources.tables import read_table
 from tests.brute_force import groups_of
-from tests.support import AS_IF_LARGE, assert_same_rows, options, plan_of, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, options, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -29,7 +29,9 @@ def as_if_large(spark):
 def skewed(spark):
     """Half of the rows have the key 0."""
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 301)
-    return spark.range(20_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("order"), "id")
+    return spark.range(20_000, numPartitions=8).select(
+        key.alias("key"), F.xxhash64("id").alias("order"), "id"
+    )
 
 
 def test_ordered_groups_equal_plain_windows(skewed):
@@ -58,7 +60,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, skewed):
     }
     with options(spark, small_partitions):
         least = skewed.groupBy("key").agg(F.min("order").alias("least"))
-        above = look_up(skewed, least, ["key"]).groupBy("key").agg(F.count_if(F.col("order") > F.col("least")))
+        above = look_up(skewed, least, ["key"]).groupBy("key").agg(
+            F.count_if(F.col("order") > F.col("least"))
+        )
         assert dict(above.collect())[0] >= 9_999
         assert "skew=true" in plan_of(above)
 
@@ -73,11 +77,17 @@ def test_quantiles_are_exact(spark):
         "tied": [chance.choice([5e5, 5e5 + 1, 5e5 + 2, 9e5]) for _ in range(1_001)],
         "wide": [10 ** (18 * chance.random()) for _ in range(500)],
     }
-    groups |= {str(size): [1e6 + chance.randrange(400) for _ in range(size)] for size in range(2, 40)}
-    rows = spark.createDataFrame([(key, v) for key, values in groups.items() for v in values], "key string, v double")
+    groups |= {
+        str(size): [1e6 + chance.randrange(400) for _ in range(size)] for size in range(2, 40)
+    }
+    rows = spark.createDataFrame(
+        [(key, v) for key, values in groups.items() for v in values], "key string, v double"
+    )
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.9, "greatest": 1.0}
     expected = [
-        {"key": key, "size": len(values)} | {name: float(np.quantile(values, q)) for name, q in fractions.items()}
+        {"key": key, "size": len(values)} | {
+            name: float(np.quantile(values, q)) for name, q in fractions.items()
+        }
         for key, values in groups.items()
     ]
     assert_same_rows(exact_quantiles(rows, ["key"], "v", fractions, size="size"), expected)
@@ -95,13 +105,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     pairs = spark.createDataFrame(links, "one bigint, other bigint")
     result = with_component(spark.range(1_000), "id", pairs, "least", "size")
     groups = groups_of(range(1_000), links)
-    assert_same_rows(result, [{"id": node, "least": min(g), "size": len(g)} for node, g in groups.items()])
+    assert_same_rows(
+        result, [{"id": node, "least": min(g), "size": len(g)} for node, g in groups.items()]
+    )
 
 
 @pytest.mark.parametrize(
     ("operator", "table"),
     [
-        (collect_first_ids, "search_pages"),
+        (lambda pages: first_few(first_sightings(pages)), "search_pages"),
         (best_value, "raw_listings"),
         (comparables, "raw_listings"),
         (shared_photos, "raw_listings"),

@@ -40,7 +40,9 @@ def test_a_photo_is_stock_from_its_eleventh_listing_on(spark, tmp_path):
         for users in (10, 11) for number in range(users) for _ in range(2)
     ]
     result = entities.same_home_groups(spark, add_rows(tmp_path, raw_listings=rows))
-    assert {(row.property_id[:2], row.group_size) for row in result.collect()} == {("10", 10), ("11", 1)}
+    assert {
+        (row.property_id[:2], row.group_size) for row in result.collect()
+    } == {("10", 10), ("11", 1)}
 
 
 def test_broker_groups(spark, data_dir):
@@ -69,7 +71,9 @@ def test_every_pair_within_two_edits_is_found(spark):
     def mistyped(text: str) -> str:
         for _ in range(chance.randrange(4)):
             at = chance.randrange(len(text) + 1)
-            text = text[:at] + chance.choice(["", chance.choice(letters)]) + text[at + chance.randrange(2):]
+            text = text[:at] + chance.choice(["", chance.choice(letters)]) + text[
+                at + chance.randrange(2):
+            ]
         return text
 
     known = sorted({"".join(chance.choices(letters, k=length % 26)) for length in range(100)})
@@ -77,7 +81,9 @@ def test_every_pair_within_two_edits_is_found(spark):
     expected = [
         {"probe": probe, "target": target, "distance": distance}
         for probe in probes for target in known
-        if abs(len(probe) - len(target)) <= 2 and (distance := edit_distance(probe.lower(), target.lower())) <= 2
+        if abs(len(probe) - len(target)) <= 2 and (
+            distance := edit_distance(probe.lower(), target.lower())
+        ) <= 2
     ]
     result = close_pairs(
         spark.createDataFrame(zip(probes), "probe string"), "probe",
@@ -103,9 +109,16 @@ def test_addresses_that_share_a_long_beginning_are_not_all_compared(spark):
 
 
 def test_address_suggestions(spark, data_dir):
-    lookups, cache = (run_sql(statements()[name], data_dir) for name in ("backfill_postcodes", "geocode_cache"))
+    lookups, cache = (
+        run_sql(statements()[name], data_dir) for name in ("backfill_postcodes", "geocode_cache")
+    )
     expected = [
-        {"address_key": key, "known_key": known["address_key"], "distance": distance, "postcode": known["postcode"]}
+        {
+            "address_key": key,
+            "known_key": known["address_key"],
+            "distance": distance,
+            "postcode": known["postcode"],
+        }
         for key in {row["address_key"] for row in lookups if row["outcome"] in ("unasked", "miss")}
         for known in cache if known["postcode"]
         if (distance := edit_distance(key.lower(), known["address_key"].lower())) <= 2
@@ -131,7 +144,13 @@ def test_matching_without_photos_recovers_the_homes_that_photos_reveal(spark, la
 def test_only_relistings_without_a_shared_photo_are_linked(spark, tmp_path):
     def advert(number: str, address: str, price: str, size: str, photo: str) -> dict:
         photos = json.dumps([photo])
-        return listing(number, property_address=address, price=price, square_footage_raw=size, all_image_urls_json=photos)
+        return listing(
+            number,
+            property_address=address,
+            price=price,
+            square_footage_raw=size,
+            all_image_urls_json=photos,
+        )
 
     rows = [
         advert("1", "Saddle Walk, Testford QX3", "300000", "921 sq ft", "a"),
@@ -140,6 +159,8 @@ def test_only_relistings_without_a_shared_photo_are_linked(spark, tmp_path):
         advert("4", "Saddle Walk, Testford QX3", "300000", "640 sq ft", "d"),
         advert("5", "Saddle Walk, Testford QX3", "305000", "640 sq ft", "d"),
     ]
-    (link,) = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    (link,) = entities.relisted_home_matching(
+        spark, add_rows(tmp_path, raw_listings=rows)
+    ).collect()
     assert (link.property_id, link.matched_id, link.price_ratio) == ("1", "2", 1.05)
     assert "street and size" in link.evidence

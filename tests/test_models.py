@@ -11,7 +11,9 @@ def error_against_baseline(rows, truth: str, predicted: str) -> float:
     known = rows[rows[truth].notna()]
     held_out, usual = known[known.held_out], known[~known.held_out][truth].median()
     assert len(held_out) >= 100
-    error, baseline = (np.log(guess / held_out[truth]).abs().median() for guess in (held_out[predicted], usual))
+    error, baseline = (
+        np.log(guess / held_out[truth]).abs().median() for guess in (held_out[predicted], usual)
+    )
     return error / baseline
 
 
@@ -35,8 +37,12 @@ def test_tax_bands_are_mostly_exact_and_nearly_always_close(spark, sample_dir):
 
 
 def test_price_cuts_are_ranked_and_calibrated(spark, larger_sample_dir, tmp_path):
-    rows = models.price_cut_model(spark, larger_sample_dir, str(tmp_path)).where("held_out").toPandas()
-    cut, uncut = (rows[rows.was_cut == outcome].cut_probability.to_numpy() for outcome in (True, False))
+    rows = models.price_cut_model(
+        spark, larger_sample_dir, str(tmp_path)
+    ).where("held_out").toPandas()
+    cut, uncut = (
+        rows[rows.was_cut == outcome].cut_probability.to_numpy() for outcome in (True, False)
+    )
     outscores = (np.sign(cut[:, None] - uncut).mean() + 1) / 2
     assert outscores >= 0.6
     assert read_report(tmp_path)["area_under_roc"] == pytest.approx(outscores, abs=0.01)
@@ -67,19 +73,26 @@ def with_answers(**answers: str):
 
 def with_later_cuts(rows: list[dict]) -> list[dict]:
     later = {"scrape_timestamp": "2099", "price": "1", "broker_name": "Late & Co", "run_id": -1}
-    return rows + [row | later | {"row_no": number} for number, row in enumerate(rows) if is_held_out(row)]
+    return rows + [
+        row | later | {"row_no": number} for number, row in enumerate(rows) if is_held_out(row)
+    ]
 
 
 @pytest.mark.parametrize(
     ("job", "tamper"),
     [
         (models.asking_price_model, with_answers(price="7777777")),
-        (models.floor_area_model, with_answers(square_footage_raw="7777 sq ft", property_description="")),
+        (
+            models.floor_area_model,
+            with_answers(square_footage_raw="7777 sq ft", property_description=""),
+        ),
         (models.council_tax_band_model, with_answers(council_tax_band="H")),
         (models.price_cut_model, with_later_cuts),
     ],
 )
-def test_held_out_answers_influence_no_prediction_on_odd_rows(spark, odd_dir, tmp_path, job, tamper):
+def test_held_out_answers_influence_no_prediction_on_odd_rows(
+    spark, odd_dir, tmp_path, job, tamper
+):
     tampered_dir = add_rows(tmp_path, raw_listings=tamper(table_rows(odd_dir, "raw_listings")))
     band_numbers = dict(zip("ABCDEFGH", range(1, 9)))
     honest, tampered = (

@@ -43,7 +43,9 @@ def test_landmarks_are_reported_for_every_response(spark, data_dir):
 
 
 def test_rejected_pages_are_quarantined_with_their_html(spark, data_dir, tmp_path):
-    rejected = [each for each in brute_force.detail_responses(data_dir) if each["good"] and each["reason"]]
+    rejected = [
+        each for each in brute_force.detail_responses(data_dir) if each["good"] and each["reason"]
+    ]
     result = extraction.rejected_pages(spark, data_dir, str(tmp_path))
     assert_same_rows(result, only(rejected, ["fetch_id", "run_id", "property_id", "reason"]))
     stored = StoredTable(spark, f"{tmp_path}/rejected_pages").read().select("fetch_id", "html")
@@ -63,7 +65,9 @@ def test_class_census(spark, data_dir):
             all_pages[week] += 1
     result = pages.page_class_census(spark, data_dir)
     expected = [
-        dict(zip(result.columns, (*use, count, pages_with[use], pages_with[use] / all_pages[use[0]])))
+        dict(
+            zip(result.columns, (*use, count, pages_with[use], pages_with[use] / all_pages[use[0]]))
+        )
         for use, count in elements.items()
     ]
     assert_same_rows(result, expected)
@@ -76,7 +80,9 @@ def read(spark, group, *htmls) -> list[dict]:
 
 def test_numbers_stay_as_written_and_null_differs_from_absent(spark):
     offers = ['{"price": 12345678.0}', '{"price": 0.00001}', '{"price": null}', "{}"]
-    rows = read(spark, page_fields.listing_data(), *(block(f'"offers": {offer}') for offer in offers))
+    rows = read(
+        spark, page_fields.listing_data(), *(block(f'"offers": {offer}') for offer in offers)
+    )
     assert [row["price"] for row in rows] == ["12345678.0", "0.00001", "None", ""]
 
 
@@ -110,7 +116,14 @@ def test_hostile_pages_neither_stop_nor_stall_extraction(spark, tmp_path):
         sound + '<a b="' * 50_000,
     ]
     responses = [
-        {"fetch_id": number, "run_id": 1, "property_id": "1", "status": 200, "fetched_at": at(0), "html": html}
+        {
+            "fetch_id": number,
+            "run_id": 1,
+            "property_id": "1",
+            "status": 200,
+            "fetched_at": at(0),
+            "html": html,
+        }
         for number, html in enumerate(htmls)
     ]
     stored = read_table(spark, add_rows(tmp_path, detail_pages=responses), "detail_pages")
@@ -119,7 +132,9 @@ def test_hostile_pages_neither_stop_nor_stall_extraction(spark, tmp_path):
 
 
 def test_a_page_goes_to_python_once_and_is_never_shuffled(spark, sample_dir):
-    plan = plan_of(extract_responses(read_table(spark, sample_dir, "detail_pages")).where("reason IS NULL"))
+    plan = plan_of(
+        extract_responses(read_table(spark, sample_dir, "detail_pages")).where("reason IS NULL")
+    )
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
 

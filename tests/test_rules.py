@@ -87,7 +87,9 @@ def test_cleaning_is_one_pruned_pass_in_generated_code(spark, sample_dir):
 
 def test_a_huge_total_is_paged_without_gaps(spark, tmp_path):
     html = f"<p>{25 * 250_000 + 1} results</p>"
-    page = {"fetch_id": 1, "run_id": 1, "url": "u", "status": 200, "fetched_at": at(0), "html": html}
+    page = {
+        "fetch_id": 1, "run_id": 1, "url": "u", "status": 200, "fetched_at": at(0), "html": html
+    }
     pages = pagination_urls(spark, add_rows(tmp_path, search_pages=[page]))
     counts = F.count("*"), F.count_distinct("page_no"), F.min("page_no"), F.max("page_no")
     assert tuple(pages.agg(*counts).first()) == (250_000, 250_000, 2, 250_001)

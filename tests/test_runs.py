@@ -55,7 +55,9 @@ def extracted_responses(data_dir: str) -> list[dict]:
 
 
 def first_good(data_dir: str) -> dict[tuple, dict]:
-    return {(row["run_id"], row["property_id"]): row for row in reversed(extracted_responses(data_dir))}
+    return {
+        (row["run_id"], row["property_id"]): row for row in reversed(extracted_responses(data_dir))
+    }
 
 
 def saved_rows(data_dir: str) -> dict[tuple, dict]:
@@ -64,8 +66,13 @@ def saved_rows(data_dir: str) -> dict[tuple, dict]:
 
 def work_list(data_dir: str, action: str) -> list[tuple]:
     """The run, id and place of each entry that the runs with this action work through."""
-    chosen = {run["run_id"] for run in stated("validate_run_requests", data_dir) if run["action"] == action}
-    source, place = ("read_id_files", "line_no") if action == "resume" else ("collect_listing_ids", "position")
+    chosen = {
+        run["run_id"]
+        for run in stated("validate_run_requests", data_dir) if run["action"] == action
+    }
+    source, place = ("read_id_files", "line_no") if action == "resume" else (
+        "collect_listing_ids", "position"
+    )
     return [
         (entry["run_id"], entry["property_id"], entry[place])
         for entry in stated(source, data_dir)
@@ -95,13 +102,17 @@ def test_a_restart_adds_only_what_is_missing(spark, data_dir, tmp_path):
     assert_same_rows(result, only(expected, result.columns))
 
     written = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
-    assert_same_rows(extraction.extract_missing(spark, data_dir, str(tmp_path)), only(expected, result.columns))
+    assert_same_rows(
+        extraction.extract_missing(spark, data_dir, str(tmp_path)), only(expected, result.columns)
+    )
     assert all(path.read_bytes() == content for path, content in written.items())
 
 
 def test_streamed_extraction_survives_restarts_and_repeated_deliveries(spark, data_dir, tmp_path):
     arriving = add_rows(
-        tmp_path / "in", **{name: table_rows(data_dir, name) for name in ("crawl_runs", "geocode_responses")}
+        tmp_path / "in", **{
+            name: table_rows(data_dir, name) for name in ("crawl_runs", "geocode_responses")
+        }
     )
     responses = table_rows(data_dir, "detail_pages")
     for delivery in (responses[1::2], responses[::2] + responses[:50]):
@@ -147,7 +158,9 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
         response = {"run_id": run, "status": 200, "fetched_at": at(0), "fetch_id": run}
         links = "".join(f"/details/{each}/ " for each in shown)
         tables["crawl_runs"].append(
-            {"run_id": run, "started_at": at(0), "test_mode": False, "search_url": SEARCH} | settings
+            {
+                "run_id": run, "started_at": at(0), "test_mode": False, "search_url": SEARCH
+            } | settings
         )
         tables["search_pages"].append(response | {"url": SEARCH, "html": links})
         tables["detail_pages"] += [
@@ -160,7 +173,7 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
     first, second = sorted(output.iterdir())
 
     report = spark.read.parquet(f"{first}/report").orderBy("run_id")
-    assert [tuple(row) for row in report.select("outcome", "saved", "failed", "clean").collect()] == [
+    assert report.select("outcome", "saved", "failed", "clean").collect() == [
         ("done", 2, 1, 2),
         ("nothing_saved", 0, 1, 0),
         ("no_ids", 0, 0, 0),
@@ -170,15 +183,22 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
     ]
 
     def files(folder, output_name: str) -> dict[int, list]:
-        return {int(path.name[7:]): read_csv_files(path) for path in folder.glob(f"{output_name}/run_id=*")}
+        return {
+            int(path.name[7:]): read_csv_files(path)
+            for path in folder.glob(f"{output_name}/run_id=*")
+        }
 
     raw, clean = files(first, "raw"), files(first, "clean")
     assert sorted(raw) == [1, 2, 4, 5]
     assert raw[2] == [[list(RAW_COLUMNS)]]
     assert sorted(clean) == [1, 2, 4]
     assert clean[2] == clean[4] == [[list(CLEAN_COLUMNS)]]
-    assert [record[:2] for _, *records in clean[1] for record in records] == [["12345", "12036"], ["7", "7994"]]
-    assert "".join(path.read_text() for path in sorted(first.glob("ids/run_id=1/part*"))) == "12345\n7\n8\n"
+    assert [record[:2] for _, *records in clean[1] for record in records] == [
+        ["12345", "12036"], ["7", "7994"]
+    ]
+    assert "".join(
+        path.read_text() for path in sorted(first.glob("ids/run_id=1/part*"))
+    ) == "12345\n7\n8\n"
     assert not (first / "ids/run_id=3").exists()
     assert (files(second, "raw"), files(second, "clean")) == (raw, clean)
 
@@ -186,7 +206,9 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
 def test_saved_id_lists_read_back_in_position_order(spark, data_dir, tmp_path):
     ids = collection.collect_listing_ids(spark, data_dir, str(tmp_path))
     (folder,) = tmp_path.iterdir()
-    as_lines = ids.select("run_id", "position", "property_id").toDF("run_id", "line_no", "line_text")
+    as_lines = ids.select("run_id", "position", "property_id").toDF(
+        "run_id", "line_no", "line_text"
+    )
     assert_same_rows(read_id_lists(spark, str(folder)), rows_of(as_lines))
 
 
@@ -195,13 +217,17 @@ def test_unresolved_ids(spark, data_dir, tmp_path):
     for response in brute_force.detail_responses(data_dir):
         statuses[response["run_id"], response["property_id"]].append(response["status"])
     entries = stated("collect_listing_ids", data_dir) + stated("read_id_files", data_dir)
-    unresolved = {(entry["run_id"], entry["property_id"]) for entry in entries} - set(saved_rows(data_dir))
+    unresolved = {
+        (entry["run_id"], entry["property_id"]) for entry in entries
+    } - set(saved_rows(data_dir))
     answered = first_good(data_dir)
 
     def row(key: tuple) -> tuple:
         if key not in statuses:
             return *key, "never_requested", 0, None
-        return *key, "not_parsed" if key in answered else "no_good_response", len(statuses[key]), statuses[key][-1]
+        return *key, "not_parsed" if key in answered else "no_good_response", len(
+            statuses[key]
+        ), statuses[key][-1]
 
     result = accounting.unresolved_ids(spark, data_dir, str(tmp_path))
     assert_same_rows(result, [dict(zip(result.columns, row(key))) for key in unresolved])
@@ -217,9 +243,15 @@ def test_run_summary(spark, data_dir):
             times[response["run_id"]].append(response["fetched_at"])
         return {run: (max(each) - min(each)).total_seconds() for run, each in times.items()}
 
-    entries = [entry[:2] for action in ("search", "test", "resume") for entry in work_list(data_dir, action)]
+    entries = [
+        entry[:2]
+        for action in ("search", "test", "resume")
+        for entry in work_list(data_dir, action)
+    ]
     has_row = saved_rows(data_dir)
-    listed, saved = Counter(run for run, _ in entries), Counter(key[0] for key in entries if key in has_row)
+    listed, saved = Counter(run for run, _ in entries), Counter(
+        key[0] for key in entries if key in has_row
+    )
     searching, fetching = spans("search_pages"), spans("detail_pages")
     began = set(searching) | {line["run_id"] for line in table_rows(data_dir, "id_file_lines")}
     actions = {run["run_id"]: run["action"] for run in stated("validate_run_requests", data_dir)}

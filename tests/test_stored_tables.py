@@ -28,7 +28,9 @@ def test_late_and_repeated_loads_give_the_same_table(spark, odd_dir, tmp_path, n
     random.Random(5).shuffle(rows)
     few = len(rows) // 5
     for number, load in enumerate([rows[few:], rows[:few], rows[:few]]):
-        result = all_jobs()[name](spark, add_rows(tmp_path / str(number), **{table: load}), f"{tmp_path}/out")
+        result = all_jobs()[name](
+            spark, add_rows(tmp_path / str(number), **{table: load}), f"{tmp_path}/out"
+        )
     assert_same_rows(result, run_sql(statements()[name], odd_dir))
 
 
@@ -60,20 +62,32 @@ def test_merges_are_compacted_without_disturbing_a_reader(spark, tmp_path):
 def test_cleaning_again_replaces_only_the_same_runs(spark, tmp_path):
     output = f"{tmp_path}/out"
     raw = [listing("1", run_id=1), listing("2", run_id=2), listing("3x", run_id=3)]
-    reclean_with_run_settings(spark, add_rows(tmp_path / "first", raw_listings=raw, crawl_runs=[]), output)
-    keyed = [{"run_id": run, "started_at": at(0), "test_mode": False, "xor_key": 4} for run in (2, 3)]
+    reclean_with_run_settings(
+        spark, add_rows(tmp_path / "first", raw_listings=raw, crawl_runs=[]), output
+    )
+    keyed = [
+        {"run_id": run, "started_at": at(0), "test_mode": False, "xor_key": 4} for run in (2, 3)
+    ]
     again = add_rows(tmp_path / "again", raw_listings=raw[1:], crawl_runs=keyed)
-    assert [row.property_id for row in reclean_with_run_settings(spark, again, output).collect()] == ["6"]
+    assert [
+        row.property_id for row in reclean_with_run_settings(spark, again, output).collect()
+    ] == ["6"]
 
-    clean, failed = (StoredTable(spark, f"{output}/{name}").read() for name in ("clean", "failed_runs"))
+    clean, failed = (
+        StoredTable(spark, f"{output}/{name}").read() for name in ("clean", "failed_runs")
+    )
     assert dict(clean.select("run_id", "property_id").collect()) == {1: "1", 2: "6"}
     assert dict(failed.collect()) == {3: "3x"}
 
 
 def test_publishing_replaces_the_table_and_stores_each_area_apart(spark, tmp_path):
-    versions = [[listing("1", postal_code_raw="AB1 1AA")], [listing("2"), listing("3", postal_code_raw=" ")]]
+    versions = [
+        [listing("1", postal_code_raw="AB1 1AA")], [listing("2"), listing("3", postal_code_raw=" ")]
+    ]
     for number, rows in enumerate(versions):
-        result = publish_typed_listings(spark, add_rows(tmp_path / str(number), raw_listings=rows), f"{tmp_path}/out")
+        result = publish_typed_listings(
+            spark, add_rows(tmp_path / str(number), raw_listings=rows), f"{tmp_path}/out"
+        )
     assert dict(result.select("property_id", "postal_area").collect()) == {"2": "QX", "3": "none"}
     (current,) = StoredTable(spark, f"{tmp_path}/out/typed_listings").current_folders()
     assert spark.read.parquet(f"{current}/postal_area=QX").count() == 1
@@ -83,7 +97,8 @@ def test_good_responses_are_stored_apart_from_the_others(spark, odd_dir, tmp_pat
     result = triage_responses(spark, odd_dir, str(tmp_path))
     (current,) = StoredTable(spark, f"{tmp_path}/responses").current_folders()
     for good, count in result.groupBy("good").count().collect():
-        assert spark.read.parquet(f"{current}/good={str(good).lower()}").select("html").count() == count
+        stored = spark.read.parquet(f"{current}/good={str(good).lower()}")
+        assert stored.select("page_kind", "fetch_id", "html").distinct().count() == count
 
 
 def test_dropped_rows_are_quarantined_whole(spark, odd_dir, tmp_path):

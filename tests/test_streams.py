@@ -37,11 +37,15 @@ def followed(spark, odd_dir, tmp_path_factory):
                 random.Random(3).shuffle(rows)
                 add_rows(arriving, **{table: rows[delivery::3]})
             if delivery == 1:
-                with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+                with pytest.MonkeyPatch.context() as patch, pytest.raises(
+                    Exception, match="power cut"
+                ):
                     patch.setattr(StoredTable, "_write", stop_after(StoredTable._write))
                     job(spark, arriving, output)
             else:
-                results[name] = job(spark, arriving, output), f"{output}/{name.removeprefix('stream_')}"
+                results[name] = job(
+                    spark, arriving, output
+                ), f"{output}/{name.removeprefix('stream_')}"
         return results[name]
 
     return follow
@@ -78,4 +82,6 @@ def test_each_batch_reports_its_rows_read_and_kept(spark, followed, odd_dir):
 def test_addresses_never_asked_are_queued(spark, followed, odd_dir):
     _, folder = followed("stream_postcode_lookup")
     expected = run_sql(statements()["addresses_to_geocode"], odd_dir)
-    assert_same_rows(StoredTable(spark, f"{folder}/unasked").read().distinct(), only(expected, ["address_key"]))
+    assert_same_rows(
+        StoredTable(spark, f"{folder}/unasked").read().distinct(), only(expected, ["address_key"])
+    )
