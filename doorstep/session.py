@@ -1,4 +1,4 @@
-"""A Spark session with the options that suit these jobs. Any other session gives the same rows."""
+"""The Spark session: its options, and running several actions on it at once."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,31 +6,41 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-_OPTIONS = {
+# Options that can only be set when a session starts.
+_START_OPTIONS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stored page can be hundreds of kilobytes, so columnar batches hold fewer rows than usual.
+    # Recording a Python call site for each column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Options for which Spark's default does not suit this data. None of them changes a result.
+_RUNTIME_OPTIONS = {
+    # A page can be hundreds of kilobytes, and 4096 of them would overflow a column vector.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
-    # Streams remember every response that they have seen, which would not fit in memory.
+    # Markup compresses so well that a megabyte of it is already worth a task.
+    "spark.sql.files.openCostInBytes": str(2**20),
+    # Counting streams remember every response, which would not fit in memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for each column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Starts or joins a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("doorstep").config(map=_OPTIONS | (options or {}))
+    builder = SparkSession.builder.appName("doorstep").config(map=_START_OPTIONS | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fill_in_options(spark: SparkSession) -> None:
+    """Sets those of the runtime options that the session's owner has not set."""
+    for name, value in _RUNTIME_OPTIONS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, for work that adaptive coalescing misjudges."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.schemas import text_schema
-from doorstep.sources.layout import by_folder
+from doorstep.sources.layout import EDITABLE_FILES, by_folder
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -16,6 +16,7 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **EDITABLE_FILES,
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from doorstep.sources.layout import by_folder
+from doorstep.sources.layout import EDITABLE_FILES, by_folder
 
 # A longer list continues in a further file, so that any one file is small enough to read whole.
 _LINES_PER_FILE = 1_000_000
@@ -12,7 +12,8 @@ _LINES_PER_FILE = 1_000_000
 def write_id_lists(ids: DataFrame, path: str, order: str) -> None:
     """Writes each run's ``property_id`` values in ``order``. A run without ids gets no folder."""
     lines = by_folder(ids, "run_id", order).select("run_id", "property_id")
-    lines.write.option("maxRecordsPerFile", _LINES_PER_FILE).partitionBy("run_id").text(path)
+    writer = lines.write.options(maxRecordsPerFile=_LINES_PER_FILE, **EDITABLE_FILES)
+    writer.partitionBy("run_id").text(path)
 
 
 def read_id_lists(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,16 @@
-"""Arranges rows for a write that makes one folder for each run, file or area."""
+"""Helps with writes that make one folder for each run, file or area."""
 
 from pyspark.sql import DataFrame
 
 from doorstep.session import shuffle_tasks
 
+# Writer options for files that people may edit. On a local disk Hadoop would put a hidden checksum
+# beside each, and refuse to read the file once it has changed. Other file systems are not affected.
+EDITABLE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def by_folder(rows: DataFrame, owner: str, *order: str) -> DataFrame:
     """Sorts rows by owner and ``order`` across partitions.

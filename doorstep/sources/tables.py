@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.schemas import TABLES
+from doorstep.session import fill_in_options
 
 # Bounds the work of one micro-batch when a stream starts with a long backlog.
 _BATCH_BYTES = 64 * 2**30
@@ -10,6 +11,7 @@ _BATCH_BYTES = 64 * 2**30
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
+    fill_in_options(spark)
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -34,6 +36,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of the files that arrive in it."""
+    fill_in_options(spark)
     # A stream refuses a plain path to a single file, but takes a glob that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", _BATCH_BYTES)
