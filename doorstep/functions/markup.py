@@ -11,7 +11,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.udf import UserDefinedFunction
 
 from doorstep.functions.text import WHITE_SPACE
 
@@ -91,7 +92,7 @@ def select_elements(html: Column, selectors: dict[str, Selector]) -> Column:
     return evaluated_once(elements, html)
 
 
-def evaluated_once(page_function, html: Column) -> Column:
+def evaluated_once(page_function: UserDefinedFunction, html: Column) -> Column:
     """Applies a UDF to pages in such a way that Catalyst does not copy it into later filters."""
     return page_function.asNondeterministic()(html.cast("binary"))
 
@@ -114,22 +115,20 @@ class _ElementFinder:
 
     def __init__(self, selectors: list[Selector]):
         self._selectors = selectors
-        by_attribute = {}
-        for number, selector in enumerate(selectors):
-            entry = number, selector, re.compile(selector.pattern).search
-            by_attribute.setdefault(selector.attribute, []).append(entry)
-        self._read_tag = partial(_read_tag, by_attribute)
         self._recall_tag = lru_cache(maxsize=4096)(self._read_tag)
+        self._recall_selectors = lru_cache(maxsize=256)(self._selectors_for)
 
     def find(self, page: str) -> tuple[list, ...]:
         pieces = _MARKUP.split(page)
         found = tuple([] for _ in self._selectors)
         for tag, hits, (start, end), parent in self._walk(pieces):
-            for number, selector, value in hits:
+            for number, selector, attributes in hits:
                 if selector.first_only and found[number]:
                     continue
-                if value is None:
+                if selector.reads in (TEXT, SPACED_TEXT, VERBATIM_TEXT):
                     value = _text(pieces[start + 1:end:2], selector.reads)
+                else:
+                    value = attributes.get(selector.reads, "")
                 found[number].append((tag, value, start, end, *parent))
         return found
 
@@ -163,21 +162,27 @@ class _ElementFinder:
                 pieces[at + 1] = ""
         return selected
 
-
-def _read_tag(selectors_by_attribute: dict[str, list], markup: str) -> tuple[bool, str, list]:
-    """Whether the markup is an end tag, its name, and the selectors that it satisfies."""
-    match = _TAG.match(markup)
-    if not match:
-        return False, "", []
-    closes, tag = bool(match[1]), match[2].lower()
-    attributes = _attributes(match[3])
-    hits = [
-        (number, wanted, None if wanted.reads[0] == "#" else attributes.get(wanted.reads, ""))
-        for name, value in (("", ""), *attributes.items())
-        for number, wanted, search in selectors_by_attribute.get(name, ())
-        if wanted.tag in ("", tag) and search(value)
-    ]
-    return closes, tag, hits
+    def _read_tag(self, markup: str) -> tuple[bool, str, list]:
+        """Whether the markup is an end tag, its name, and the selectors that it satisfies."""
+        match = _TAG.match(markup)
+        if not match:
+            return False, "", []
+        closes, tag, rest = bool(match[1]), match[2].lower(), match[3].lower()
+        possible = [each for each in self._recall_selectors(tag) if each[1].attribute in rest]
+        attributes = {"": "", **_attributes(match[3])} if possible else {}
+        hits = [
+            (number, wanted, attributes)
+            for number, wanted, search in possible
+            if wanted.attribute in attributes and search(attributes[wanted.attribute])
+        ]
+        return closes, tag, hits
+
+    def _selectors_for(self, tag: str) -> list[tuple]:
+        return [
+            (number, selector, re.compile(selector.pattern).search)
+            for number, selector in enumerate(self._selectors)
+            if selector.tag in ("", tag)
+        ]
 
 
 def _attributes(text: str) -> dict[str, str]:

@@ -3,7 +3,7 @@
 None of these flags is ever null.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -24,6 +24,7 @@ def has_status(status: int) -> Column:
     return F.col("status").eqNullSafe(status)
 
 
+@cache
 def is_blocked() -> Column:
     """Whether the site refused the request, by status or with an interstitial page."""
     marked = F.when(_is_short(), _mentions(_BLOCKED_IN_SHORT_PAGE)).otherwise(

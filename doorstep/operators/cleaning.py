@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import cache, reduce
 from itertools import accumulate
 from operator import and_, or_
 from typing import NamedTuple
@@ -107,9 +107,8 @@ def clean(raw: DataFrame, settings: Settings | RowSettings = DEFAULTS, *keep: st
 
 def clean_checked(checked: DataFrame, settings: Settings | RowSettings, *keep: str) -> DataFrame:
     """The second half of ``clean``, for callers that also count the checked rows."""
-    values = _clean_values(settings.xor_key)
-    kept = checked.where(passes(*FILTERS))
-    return kept.select(*keep, *(values[name].alias(name) for name in CLEAN_COLUMNS))
+    columns = _fixed_columns() | {"property_id": _published_id(settings.xor_key)}
+    return checked.where(passes(*FILTERS)).select(*keep, *(columns[name] for name in CLEAN_COLUMNS))
 
 
 def clean_each(raw: DataFrame, owner: str, settings: Settings | RowSettings, *keep: str) -> Cleaned:
@@ -128,14 +127,22 @@ def _cannot_obfuscate(key: Column | int) -> Column:
     return (F.lit(key) != 0) & is_filled("property_id") & id_value("property_id").isNull()
 
 
-def _clean_values(key: Column | int) -> dict[str, Column]:
-    listing_id, unknown = F.col("property_id"), F.lit(fields.UNKNOWN)
+def _published_id(key: Column | int) -> Column:
+    listing_id = F.col("property_id")
     refusal = F.raise_error(F.concat(F.lit("Cannot obfuscate the listing id "), listing_id))
+    return (
+        F.when(F.lit(key) == 0, listing_id)
+        .when(is_filled(listing_id), F.coalesce(obfuscated_id(listing_id, key), refusal))
+        .alias("property_id")
+    )
+
+
+@cache
+def _fixed_columns() -> dict[str, Column]:
+    """The clean columns as they are without a key. Those not named here are copied."""
+    unknown = F.lit(fields.UNKNOWN)
     values = {
-        "original_property_id": listing_id,
-        "property_id": F.when(F.lit(key) == 0, listing_id).when(
-            is_filled(listing_id), F.coalesce(obfuscated_id(listing_id, key), refusal)
-        ),
+        "original_property_id": F.col("property_id"),
         "postal_code": F.col("postal_code_raw"),
         "date_added": or_empty(F.date_format(leading_date("date_posted"), "dd/MM/yyyy")),
         "image_url": fields.largest_photo(),
@@ -150,7 +157,7 @@ def _clean_values(key: Column | int) -> dict[str, Column]:
     }
     values |= {name: or_empty(name) for name in CLEAN_COLUMNS if name not in values}
     cut = {name: F.substring(values[name], 1, width) for name, width in TEXT_LIMITS.items()}
-    return values | cut
+    return {name: value.alias(name) for name, value in (values | cut).items()}
 
 
 def typed_listings(clean_rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from doorstep.functions import listing_fields as fields
 from doorstep.functions.numbers import parse_price
 from doorstep.functions.postcodes import compact, district
-from doorstep.operators.entities import group_homes
+from doorstep.operators.entities import shared_photos
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import newest_listings
 from doorstep.operators.ordering import OrderedGroups
@@ -44,13 +44,11 @@ _SHORTEST_DESCRIPTION = 100
 
 
 def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
-    """The ``matching_listings`` that shared photos do not already connect."""
-    links = matching_listings(raw, price_tolerance)
-    homes = group_homes(raw).select("property_id", "home_id")
-    for side in ("property_id", "matched_id"):
-        links = look_up(links, homes.toDF(side, f"{side}_home"), [side])
-    unconnected = links.where(F.col("property_id_home") != F.col("matched_id_home"))
-    return unconnected.select("property_id", "matched_id", "price_ratio", "evidence")
+    """The ``matching_listings`` that have no photo in common, stock images aside."""
+    sharing = shared_photos(raw).select(F.explode("listings").alias("user"), "listings")
+    one, other = F.col("property_id"), F.col("matched_id")
+    share_a_photo = (F.col("user") == one) & F.array_contains("listings", other)
+    return matching_listings(raw, price_tolerance).join(sharing, share_a_photo, "left_anti")
 
 
 def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
@@ -58,12 +56,15 @@ def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFram
 
     ``price_ratio`` is the higher price over the lower, if both are known. Photos play no part.
     """
-    signed = (
-        materialize(_traits(raw))
+    signed = materialize(
+        _traits(raw)
         .select("property_id", "price", F.inline(_signatures()))
         .where(F.isnotnull("signature"))
     )
-    by_price = OrderedGroups.of(signed, ["signature"], ["price", "property_id"])
+    # Most signatures occur once, and need not be put in order.
+    repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
+    shared = look_up(signed, repeated, ["signature"], "left_semi")
+    by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
     ends = "property_id", "previous.property_id"
     pair = F.least(*ends).alias("property_id"), F.greatest(*ends).alias("matched_id")
     is_close = F.isnull("price_ratio") | (F.col("price_ratio") <= 1 + price_tolerance)

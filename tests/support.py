@@ -6,6 +6,7 @@ import itertools
 import json
 import math
 import uuid
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -14,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from doorstep.jobs import all_jobs
 from doorstep.schemas import TABLES
 
 _ARROW_TYPES = {
@@ -140,3 +142,19 @@ def listing(property_id: str, **changes) -> dict:
         "run_id": 1,
         "row_no": next(_row_numbers),
     } | changes
+
+
+def run_jobs_for(test, request, spark, data_dir: str) -> dict[str, Future]:
+    """Runs the jobs named by the selected cases of a test, to Arrow tables.
+
+    On small tables a job mostly waits for its own planning, so several run at once.
+    """
+    jobs = all_jobs()
+    cases = [item for item in request.session.items if item.function is test]
+
+    def run(name: str) -> pa.Table:
+        return jobs[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = (case.callspec.params["name"] for case in cases)
+        return {name: pool.submit(run, name) for name in names}

@@ -4,17 +4,18 @@ import pytest
 
 from doorstep.jobs import all_jobs
 from doorstep.schemas import TABLES
-from tests.support import add_rows
+from tests.support import add_rows, run_jobs_for
 
 # Reports that list fixed things, with zeros.
 FIXED_ROWS = {"balanced_price_bands": 48, "field_fill_rates": 28, "min_price_sweep": 25}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+def results(request, spark, tmp_path_factory):
+    empty_dir = add_rows(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []))
+    return run_jobs_for(test_empty_tables, request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables(spark, empty_dir, name):
-    assert len(all_jobs()[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results, name):
+    assert results[name].result().num_rows == FIXED_ROWS.get(name, 0)
