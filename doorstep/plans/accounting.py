@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorstep.operators import accounting, profiling
+from doorstep.operators.ordering import OrderedGroups
 from doorstep.sources.id_files import write_id_lists
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import execution_folder, materialize
+from doorstep.workspace import execution_folder
 
 _RUN_RECORDS = ("search_pages", "id_file_lines", "detail_pages")
 
@@ -17,10 +18,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unresolved_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lists the ids that gave no raw row, with the cause, and saves them to resume from."""
-    ids = materialize(accounting.unresolved(*read_tables(spark, data_dir, *_RUN_RECORDS)))
+    ids = accounting.unresolved(*read_tables(spark, data_dir, *_RUN_RECORDS))
+    lists = OrderedGroups.of(ids, ["run_id"], ["property_id"])
     folder = execution_folder(spark, output_dir, "unresolved")
-    write_id_lists(ids, folder, "property_id")
-    return ids
+    write_id_lists(lists.with_position("line_no").rows, folder, "line_no")
+    return lists.rows
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from doorstep.operators.cleaning import clean, typed_listings
 from doorstep.operators.latest import last_per
 from doorstep.schemas import CLEAN_COLUMNS, SCRAPE_ORDER
+from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.layout import by_folder
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from doorstep.sources.tables import read_table
 from doorstep.workspace import materialize, stage, table_folder
@@ -53,5 +53,7 @@ def publish_typed_listings(
     newest = last_per(raw, ["property_id"], SCRAPE_ORDER)
     typed = materialize(typed_listings(clean(newest, settings)))
     table = StoredTable(spark, table_folder(spark, output_dir, "typed_listings"))
-    table.replace(by_folder(typed, "postal_area", "property_id"), "postal_area")
+    # Ranges keep a small area in one file and spread a large one over many tasks.
+    ranged = typed.repartitionByRange(shuffle_tasks(typed), "postal_area", "property_id")
+    table.replace(ranged, "postal_area")
     return table.read().select(typed.columns)

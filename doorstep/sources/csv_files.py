@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.schemas import text_schema
+from doorstep.session import shuffle_tasks
 from doorstep.sources.layout import EDITABLE_FILES, by_folder
 
 
@@ -26,15 +27,16 @@ def append_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_csv_by(
-    rows: DataFrame, path: str, columns: tuple[str, ...], owner: str, order: str
+    rows: DataFrame, path: str, columns: tuple[str, ...], owner: str, place: str
 ) -> None:
-    """Writes ``columns`` to a folder ``<owner>=<value>`` for each run or file, in ``order``."""
-    _writer(by_folder(rows, owner, order).select(owner, *columns)).partitionBy(owner).csv(path)
+    """Writes ``columns`` to a folder ``<owner>=<value>`` for each run or file, by ``place``."""
+    _writer(by_folder(rows, owner, place).select(owner, *columns)).partitionBy(owner).csv(path)
 
 
 def write_headers_by(owners: DataFrame, path: str, columns: tuple[str, ...], owner: str) -> None:
     """Adds a header-only file for each of ``owners``, so that having no rows is a result too."""
-    headers = by_folder(owners, owner).select(owner, *(F.lit(name).alias(name) for name in columns))
+    names = (F.lit(name).alias(name) for name in columns)
+    headers = owners.repartition(shuffle_tasks(owners), owner).select(owner, *names)
     _writer(headers).option("header", False).mode("append").partitionBy(owner).csv(path)
 
 

@@ -9,9 +9,9 @@ from doorstep.sources.layout import EDITABLE_FILES, by_folder
 _LINES_PER_FILE = 1_000_000
 
 
-def write_id_lists(ids: DataFrame, path: str, order: str) -> None:
-    """Writes each run's ``property_id`` values in ``order``. A run without ids gets no folder."""
-    lines = by_folder(ids, "run_id", order).select("run_id", "property_id")
+def write_id_lists(ids: DataFrame, path: str, place: str) -> None:
+    """Writes each run's ``property_id`` values by ``place``. A run without ids gets no folder."""
+    lines = by_folder(ids, "run_id", place).select("run_id", "property_id")
     writer = lines.write.options(maxRecordsPerFile=_LINES_PER_FILE, **EDITABLE_FILES)
     writer.partitionBy("run_id").text(path)
 

@@ -1,7 +1,9 @@
-"""Helps with writes that make one folder for each run, file or area."""
+"""Helps with writes that make one folder for each run or input file."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from doorstep.functions.numbers import divide_down
 from doorstep.session import shuffle_tasks
 
 # Writer options for files that people may edit. On a local disk Hadoop would put a hidden checksum
@@ -11,13 +13,17 @@ EDITABLE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# A run or file is shared out among tasks in blocks of this many places.
+_PLACES_PER_BLOCK = 100_000
 
-def by_folder(rows: DataFrame, owner: str, *order: str) -> DataFrame:
-    """Sorts rows by owner and ``order`` across partitions.
+
+def by_folder(rows: DataFrame, owner: str, place: str) -> DataFrame:
+    """Sorts rows across partitions by owner and by ``place``, a whole number unique within it.
 
     A small owner ends up in one file. A large one is written by many tasks, as files whose names
     sort in the order of their rows. The number of tasks is fixed, because the cost lies in the
     number of files and adaptive coalescing only looks at bytes.
     """
-    ranged = rows.repartitionByRange(shuffle_tasks(rows), owner, *order)
-    return ranged.sortWithinPartitions(owner, *order)
+    block = divide_down(F.col(place), _PLACES_PER_BLOCK)
+    ranged = rows.repartitionByRange(shuffle_tasks(rows), owner, block)
+    return ranged.sortWithinPartitions(owner, place)

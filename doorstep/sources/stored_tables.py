@@ -52,7 +52,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, label: str, *partition_by: str) -> None:
         self.schema = rows.schema
         folder = next_folder(self.spark, self.path, label)
-        rows.write.parquet(folder, partitionBy=list(partition_by))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, partitionBy=list(partition_by))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
@@ -96,6 +97,7 @@ class MergedTable(StoredTable):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        """The table as it is now, with one row for each key."""
         folders = self.current_folders()
         rows = self._read(folders)
         return self.combine(rows) if len(folders) > 1 else rows

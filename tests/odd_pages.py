@@ -1,6 +1,7 @@
 """Detail pages assembled from awkward parts. All are made up, many of them deliberately broken."""
 
 import random
+import re
 
 _LISTING = '"@type": "RealEstateListing"'
 
@@ -142,3 +143,14 @@ def random_page(chance: random.Random) -> str:
     body = "".join(chance.choice(choices) for choices in parts)
     ending = chance.choice(["", "</body></html>"])
     return f"<!DOCTYPE html><html><head>{head}</head><body>{body}{ending}"
+
+
+def tag_soup(chance: random.Random) -> str:
+    """A page with stretches of its tags and texts left out or repeated."""
+    pieces = re.findall(
+        r"(?is)<script.*?</script>|<style.*?</style>|<!--.*?-->|<[^<]*", random_page(chance)
+    )
+    for _ in range(chance.randrange(1, 12)):
+        start, source = (chance.randrange(len(pieces)) for _ in range(2))
+        pieces[start:start + chance.randrange(3)] = pieces[source:source + chance.randrange(1, 5)]
+    return "".join(pieces)

@@ -122,6 +122,18 @@ def test_files_are_cleaned_all_or_nothing(spark, data_dir, tmp_path):
     assert not verdicts
 
 
+def test_a_file_cut_off_anywhere_keeps_its_earlier_records(spark, tmp_path):
+    record = '"a,""b""\r\nc",\\' + "," * (len(RAW_COLUMNS) - 3) + '"","""d\n"\n'
+    whole = ",".join(RAW_COLUMNS) + "\n" + record + "\n" + record
+    cuts = [
+        {"file_id": size, "file_name": "", "csv_text": whole[:size]}
+        for size in range(len(whole) + 1)
+    ]
+    data_dir = add_rows(tmp_path, raw_files=cuts)
+    assert_same_rows(files.audit_raw_files(spark, data_dir), audited(data_dir))
+    assert_same_rows(files.read_raw_files(spark, data_dir), sound_rows(data_dir))
+
+
 def test_a_stray_quote_or_a_huge_field_costs_no_other_record(spark):
     rest = "," * (len(RAW_COLUMNS) - 1)
     firsts = ['6" pipe', '"' + 'a""\n' * 200_000 + '"', "last"]

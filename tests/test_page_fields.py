@@ -1,5 +1,6 @@
 """What is read from detail pages, against a plain document tree and against written-out cases."""
 
+import random
 from collections import Counter
 from datetime import timedelta
 
@@ -11,7 +12,7 @@ from doorstep.plans import extraction, pages
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table
 from tests import brute_force
-from tests.odd_pages import block, script
+from tests.odd_pages import block, script, tag_soup
 from tests.support import add_rows, assert_same_rows, at, only, plan_of, rows_of
 
 PAGE_JOBS = [
@@ -78,6 +79,25 @@ def read(spark, group, *htmls) -> list[dict]:
     return rows_of(with_fields(frame, group).drop("html"))
 
 
+@pytest.mark.parametrize(
+    "fields",
+    [
+        page_fields.texts,
+        page_fields.labelled_facts,
+        page_fields.features,
+        page_fields.broker,
+        page_fields.landmarks,
+        lambda: page_fields.gallery("cdn.homes.example"),
+    ],
+)
+def test_badly_nested_markup_reads_as_in_a_document_tree(spark, fields):
+    chance, group = random.Random(11), fields()
+    htmls = [tag_soup(chance) for _ in range(1_500)]
+    expected = only(map(brute_force.page_facts, htmls), group.fields)
+    for html, row, wanted in zip(htmls, read(spark, group, *htmls), expected, strict=True):
+        assert row == wanted, html
+
+
 def test_numbers_stay_as_written_and_null_differs_from_absent(spark):
     offers = ['{"price": 12345678.0}', '{"price": 0.00001}', '{"price": null}', "{}"]
     rows = read(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from doorstep import Settings
 from doorstep.functions.numbers import obfuscated_id, parse_price
 from doorstep.functions.postcodes import address_key, format_postcode
+from doorstep.functions.price_ranges import halving_path
 from doorstep.functions.search_results import listing_ids, result_count
 from doorstep.operators.cleaning import clean
 from doorstep.plans.collection import pagination_urls
@@ -85,6 +86,23 @@ def test_cleaning_is_one_pruned_pass_in_generated_code(spark, sample_dir):
     assert "og_title" not in plan_of(rows)
 
 
+def test_ranges_are_halved_exactly_over_all_64_bits(spark):
+    def path(low: int, high: int | None, price: int) -> list[tuple]:
+        if high is None or high - low < 2:
+            return [(low, high)]
+        middle = (low + high) // 2
+        half = (low, middle) if price < middle else (middle, high)
+        return [(low, high), *path(*half, price)]
+
+    top = 2**63 - 1
+    cases = [
+        (0, 1, 0), (3, None, 9), (-7, 4, -1), (7, 16, 15), (-top - 1, top, 5), (9, top, top - 1)
+    ]
+    frame = spark.createDataFrame(cases, "price_min bigint, price_max bigint, price bigint")
+    paths = frame.select(halving_path(F.struct("price_min", "price_max"), F.col("price")))
+    assert [row[0] for row in paths.collect()] == [path(*case) for case in cases]
+
+
 def test_a_huge_total_is_paged_without_gaps(spark, tmp_path):
     html = f"<p>{25 * 250_000 + 1} results</p>"
     page = {

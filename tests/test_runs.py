@@ -9,7 +9,7 @@ import pytest
 from doorstep.plans import accounting, collection, extraction, runs
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
-from doorstep.sources.id_files import read_id_lists
+from doorstep.sources.id_files import read_id_lists, write_id_lists
 from doorstep.streaming.pages import stream_extract_raw
 from tests import brute_force
 from tests.odd_crawl import SEARCH
@@ -212,6 +212,20 @@ def test_saved_id_lists_read_back_in_position_order(spark, data_dir, tmp_path):
     assert_same_rows(read_id_lists(spark, str(folder)), rows_of(as_lines))
 
 
+def test_a_long_list_is_written_by_several_tasks_and_a_short_one_to_one_file(spark, tmp_path):
+    ids = spark.range(1, 350_001).selectExpr(
+        "explode(if(id <= 9, array(1L, 2L), array(1L))) AS run_id",
+        "id AS position",
+        "string(id) AS property_id",
+    )
+    write_id_lists(ids, f"{tmp_path}/ids", "position")
+    long, short = (len(list(tmp_path.glob(f"ids/run_id={run}/part*"))) for run in (1, 2))
+    assert long > 2
+    assert short == 1
+    lines = read_id_lists(spark, f"{tmp_path}/ids")
+    assert lines.where("line_text = string(line_no)").count() == lines.count() == 350_009
+
+
 def test_unresolved_ids(spark, data_dir, tmp_path):
     statuses = defaultdict(list)
     for response in brute_force.detail_responses(data_dir):
