@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.udf import UserDefinedFunction
 
-from doorstep.functions.text import WHITE_SPACE
-
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,9 +29,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # them, or as written.
 TEXT, SPACED_TEXT, VERBATIM_TEXT = "#text", "#spaced", "#verbatim"
 
-_VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# HTML's void elements, and the two that are split off whole, content and end tag included.
+_NEVER_OPEN = frozenset(
+    "area base br col embed hr img input link meta param source track wbr script style".split()
 )
+
 _TAG_REST = r"""(?:[^>=]++|="[^"]*+"|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 
 # An end tag; a whole script or style; a start tag; a comment; a declaration. Each may be cut off by
@@ -154,7 +161,7 @@ class _ElementFinder:
                 span = [at, at]
                 if hits:
                     selected.append((tag, hits, span, stack[-1][1]))
-                if tag not in _VOID_TAGS:
+                if tag not in _NEVER_OPEN:
                     span[1] = size
                     stack.append((tag, span))
                     open_counts[tag] += 1
@@ -195,7 +202,7 @@ def _attributes(text: str) -> dict[str, str]:
 def _text(nodes: list[str], kind: str) -> str:
     if kind == VERBATIM_TEXT:
         return "".join(map(_decode, filter(None, nodes)))
-    trimmed = [_decode(node).strip(WHITE_SPACE) for node in nodes if node]
+    trimmed = [_decode(node).strip(_WHITE_SPACE) for node in nodes if node]
     return (" " if kind == SPACED_TEXT else "").join(filter(None, trimmed))
 
 

@@ -7,13 +7,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680"
-    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Applies ``body`` to a costly ``value`` that is computed once, however often it is used."""
@@ -22,7 +15,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)\A\s++|\s(?<=\S\s)\s*+\z", "")
 
 
 def squeeze(text: ColumnOrName) -> Column:
@@ -45,9 +38,9 @@ def or_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def is_filled(text: ColumnOrName) -> Column:
-    """Whether the text is neither null nor ``''``. Blanks are a value."""
-    return or_empty(text) != ""
+def is_filled(name: str) -> Column:
+    """Whether the column is neither null nor ``''``, in a form that Parquet scans can apply."""
+    return F.isnotnull(name) & (F.col(name) != "")
 
 
 def without(text: ColumnOrName, unwanted: str) -> Column:

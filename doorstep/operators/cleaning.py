@@ -132,7 +132,7 @@ def _published_id(key: Column | int) -> Column:
     refusal = F.raise_error(F.concat(F.lit("Cannot obfuscate the listing id "), listing_id))
     return (
         F.when(F.lit(key) == 0, listing_id)
-        .when(is_filled(listing_id), F.coalesce(obfuscated_id(listing_id, key), refusal))
+        .when(is_filled("property_id"), F.coalesce(obfuscated_id(listing_id, key), refusal))
         .alias("property_id")
     )
 

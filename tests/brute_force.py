@@ -29,8 +29,13 @@ class Node:
             and all(node[name] == value for name, value in equal.items())
         ]
 
+    def is_hidden(self) -> bool:
+        """Text at any depth inside one of these is no text of the page."""
+        hides = self.tag in ("script", "style", "template")
+        return hides or self.parent is not None and self.parent.is_hidden()
+
     def strings(self) -> list[str]:
-        if self.tag in ("script", "style", "template"):
+        if self.is_hidden():
             return []
         return [
             string for child in self.children

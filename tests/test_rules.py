@@ -8,6 +8,7 @@ from doorstep.functions.numbers import obfuscated_id, parse_price
 from doorstep.functions.postcodes import address_key, format_postcode
 from doorstep.functions.price_ranges import halving_path
 from doorstep.functions.search_results import listing_ids, result_count
+from doorstep.functions.text import trim
 from doorstep.operators.cleaning import clean
 from doorstep.plans.collection import pagination_urls
 from doorstep.sources.tables import read_table
@@ -32,6 +33,7 @@ from tests.support import add_rows, at, listing, plan_of
             {"1 High St, st. ives QX1": "1 High St", "1 High St, StX Ives": "1 High St, StX Ives",
              "St. Ives": "", "1 High St QX1 2JR": "1 High St QX1 2JR"},
         ),
+        (trim, {"\xa0\t a  b \x85": "a  b", "🔑 \n": "🔑", " ": "", None: None}),
         (listing_ids, {"/details/12/ /details/09/ /details/12/": ["12", "09"], None: []}),
         (result_count, {"<p>40 results</p>": 40, "<p>1,204 results</p>": 0, None: 0}),
     ],
