@@ -7,16 +7,15 @@ back as a struct of texts.
 
 import json
 import sys
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from doorstep.functions.markup import decoded_pages, evaluated_once, scripts
+from doorstep.functions.markup import map_pages, scripts
 
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,13 +47,11 @@ def listing_block(html: Column) -> Column:
 
     ``offer`` and ``properties`` are null where the block holds something of the wrong shape.
     """
+    return map_pages("decode_listing_block", _new_reader, _BLOCK, html)
 
-    @F.arrow_udf(from_arrow_type(_BLOCK))
-    def decode_listing_block(batch: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_float=Decimal)
-        return pa.array([_first_block(page, decoder) for page in decoded_pages(batch)], _BLOCK)
 
-    return evaluated_once(decode_listing_block, html)
+def _new_reader() -> Callable[[str], dict | None]:
+    return partial(_first_block, decoder=json.JSONDecoder(parse_float=Decimal))
 
 
 def _first_block(page: str, decoder: json.JSONDecoder) -> dict | None:

@@ -10,7 +10,7 @@ page; an end tag that matches nothing is ignored.
 import re
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -20,14 +20,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.udf import UserDefinedFunction
 
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Ways to read an element's text nodes: trimmed and run together, trimmed with one space between
 # them, or as written.
-TEXT, SPACED_TEXT, VERBATIM_TEXT = "#text", "#spaced", "#verbatim"
+_TEXT_KINDS = TEXT, SPACED_TEXT, VERBATIM_TEXT = "#text", "#spaced", "#verbatim"
 
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = (
@@ -42,23 +41,31 @@ _NEVER_OPEN = frozenset(
 )
 
 _TAG_REST = r"""(?:[^>=]++|="[^"]*+"|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
-
-# An end tag; a whole script or style; a start tag; a comment; a declaration. Each may be cut off by
-# the end of the page, and no repeat backtracks, so any page is split in linear time.
-_MARKUP = re.compile(
-    rf"""(<(?: / [^>]*+ >?
-             | (?i:script)(?=[\s/>]) {_TAG_REST} (?:[^<]++|<(?!/(?i:script)\s*+>))*+ [^>]*+ >?
-             | (?i:style)(?=[\s/>]) {_TAG_REST} (?:[^<]++|<(?!/(?i:style)\s*+>))*+ [^>]*+ >?
-             | [a-zA-Z] {_TAG_REST} >?
-             | !-- (?:[^-]++|-(?!->))*+ (?:-->)?
-             | [!?] [^>]*+ >? ))""",
-    re.VERBOSE,
+_SCRIPT_OPENS = r"(?i:script)(?=[\s/>])"
+_SCRIPT_CONTENT = r"(?:[^<]++|<(?!/(?i:script)\s*+>))*+"
+
+# What else may follow a "<": an end tag; a whole style; a start tag; a comment; a declaration. Each
+# may be cut off by the end of the page, and no repeat backtracks, so any page takes linear time.
+_OTHER_MARKUP = "|".join([
+    r"/[^>]*+>?",
+    rf"(?i:style)(?=[\s/>]){_TAG_REST}(?:[^<]++|<(?!/(?i:style)\s*+>))*+[^>]*+>?",
+    rf"[a-zA-Z]{_TAG_REST}>?",
+    r"!--(?:[^-]++|-(?!->))*+(?:-->)?",
+    r"[!?][^>]*+>?",
+])
+_MARKUP = re.compile(rf"(<(?:{_SCRIPT_OPENS}{_TAG_REST}{_SCRIPT_CONTENT}[^>]*+>?|{_OTHER_MARKUP}))")
+_NEXT_SCRIPT = re.compile(
+    rf"(?:[^<]++|<(?!{_SCRIPT_OPENS})(?:{_OTHER_MARKUP})?+)*+"
+    rf"<{_SCRIPT_OPENS}({_TAG_REST})>({_SCRIPT_CONTENT})"
 )
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_REST})>")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_SCRIPT_END = re.compile(r"</(?i:script)\s*>\Z")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+
 _LONGEST_REMEMBERED_TAG = 512
 
+# Results are turned into Arrow this often, before Python's garbage collector has to look at them.
+_PAGES_AT_A_TIME = 32
+
 _ELEMENT = pa.struct({
     "tag": pa.string(),
     "value": pa.string(),
@@ -90,31 +97,38 @@ def select_elements(html: Column, selectors: dict[str, Selector]) -> Column:
     """
     result_type = pa.struct({name: pa.list_(_ELEMENT) for name in selectors})
     wanted = list(selectors.values())
+    return map_pages("find_elements", lambda: _ElementFinder(wanted).find, result_type, html)
 
-    @F.arrow_udf(from_arrow_type(result_type))
-    def elements(batch: pa.Array) -> pa.Array:
-        finder = _ElementFinder(wanted)
-        return pa.array([finder.find(page) for page in decoded_pages(batch)], result_type)
 
-    return evaluated_once(elements, html)
+def map_pages(
+    name: str, new_reader: Callable[[], Callable], result_type: pa.DataType, html: Column
+) -> Column:
+    """Applies a reader, made afresh for each Arrow batch, to every page.
 
+    A missing page is empty, and invalid bytes are replaced.
+    """
 
-def evaluated_once(page_function: UserDefinedFunction, html: Column) -> Column:
-    """Applies a UDF to pages in such a way that Catalyst does not copy it into later filters."""
-    return page_function.asNondeterministic()(html.cast("binary"))
-
+    def read_batch(batch: pa.Array) -> pa.Array:
+        read, results = new_reader(), [pa.array([], result_type)]
+        for start in range(0, len(batch), _PAGES_AT_A_TIME):
+            pages = batch[start:start + _PAGES_AT_A_TIME].to_pylist()
+            values = [read((page or b"").decode(errors="replace")) for page in pages]
+            results.append(pa.array(values, result_type))
+        return pa.concat_arrays(results)
 
-def decoded_pages(batch: pa.Array) -> Iterator[str]:
-    """The pages of a batch as text. A missing page is empty; invalid bytes are replaced."""
-    return ((page or b"").decode(errors="replace") for page in batch.to_pylist())
+    read_batch.__name__ = name
+    # Calling it nondeterministic keeps Catalyst from copying it into the filters that follow.
+    udf = F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()
+    return udf(html.cast("binary"))
 
 
 def scripts(page: str, media_type: str) -> Iterator[str]:
     """The contents of the page's scripts of one type, found only as far as they are asked for."""
-    for markup in _MARKUP.finditer(page):
-        tag = _TAG.match(markup[0]) if markup[0][1:7].lower() == "script" else None
-        if tag and _attributes(tag[3]).get("type") == media_type:
-            yield _SCRIPT_END.sub("", markup[0][tag.end():])
+    at = 0
+    while script := _NEXT_SCRIPT.match(page, at):
+        if _attributes(script[1]).get("type") == media_type:
+            yield script[2]
+        at = script.end()
 
 
 class _ElementFinder:
@@ -123,21 +137,20 @@ class _ElementFinder:
     def __init__(self, selectors: list[Selector]):
         self._selectors = selectors
         self._recall_tag = lru_cache(maxsize=4096)(self._read_tag)
-        self._recall_selectors = lru_cache(maxsize=256)(self._selectors_for)
+        self._recall_tests = lru_cache(maxsize=256)(self._tests_for)
 
     def find(self, page: str) -> tuple[list, ...]:
+        """For each selector, the elements that it selects."""
         pieces = _MARKUP.split(page)
-        found = tuple([] for _ in self._selectors)
-        for tag, hits, (start, end), parent in self._walk(pieces):
-            for number, selector, attributes in hits:
-                if selector.first_only and found[number]:
+        found = [[] for _ in self._selectors]
+        for tag, hits, (start, end), (parent_start, parent_end) in self._walk(pieces):
+            for number, reads, first_only, value in hits:
+                if first_only and found[number]:
                     continue
-                if selector.reads in (TEXT, SPACED_TEXT, VERBATIM_TEXT):
-                    value = _text(pieces[start + 1:end:2], selector.reads)
-                else:
-                    value = attributes.get(selector.reads, "")
-                found[number].append((tag, value, start, end, *parent))
-        return found
+                if reads in _TEXT_KINDS:
+                    value = _text(pieces[start + 1:end:2], reads)
+                found[number].append((tag, value, start, end, parent_start, parent_end))
+        return tuple(found)
 
     def _walk(self, pieces: list[str]) -> list[tuple]:
         """The selected elements among ``pieces``, in which text and markup alternate.
@@ -174,41 +187,43 @@ class _ElementFinder:
         match = _TAG.match(markup)
         if not match:
             return False, "", []
-        closes, tag, rest = bool(match[1]), match[2].lower(), match[3].lower()
-        possible = [each for each in self._recall_selectors(tag) if each[1].attribute in rest]
-        attributes = {"": "", **_attributes(match[3])} if possible else {}
+        tag = match[2].lower()
+        tests, attributes = self._recall_tests(tag), _attributes(match[3])
         hits = [
-            (number, wanted, attributes)
-            for number, wanted, search in possible
-            if wanted.attribute in attributes and search(attributes[wanted.attribute])
+            (number, wanted.reads, wanted.first_only, attributes.get(wanted.reads, ""))
+            for name in ("", *attributes) if name in tests
+            for number, wanted, search in tests[name] if search(attributes.get(name, ""))
         ]
-        return closes, tag, hits
+        return bool(match[1]), tag, hits
 
-    def _selectors_for(self, tag: str) -> list[tuple]:
-        return [
-            (number, selector, re.compile(selector.pattern).search)
-            for number, selector in enumerate(self._selectors)
-            if selector.tag in ("", tag)
-        ]
+    def _tests_for(self, tag: str) -> dict[str, list]:
+        """The selectors that can apply to a tag, under the attribute that each of them tests."""
+        tests = defaultdict(list)
+        for number, wanted in enumerate(self._selectors):
+            if wanted.tag in ("", tag):
+                tests[wanted.attribute].append((number, wanted, re.compile(wanted.pattern).search))
+        return tests
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {
-        name.lower(): _decode(double or single or bare)
+    written = {
+        name.lower(): double or single or bare
         for name, double, single, bare in _ATTRIBUTE.findall(text)
     }
+    return {name: _decode(value) for name, value in written.items()} if "&" in text else written
 
 
 def _text(nodes: list[str], kind: str) -> str:
+    decoded = [_decode(node) if "&" in node else node for node in nodes if node]
     if kind == VERBATIM_TEXT:
-        return "".join(map(_decode, filter(None, nodes)))
-    trimmed = [_decode(node).strip(_WHITE_SPACE) for node in nodes if node]
-    return (" " if kind == SPACED_TEXT else "").join(filter(None, trimmed))
+        return "".join(decoded)
+    trimmed = [text for node in decoded if (text := node.strip(_WHITE_SPACE))]
+    return (" " if kind == SPACED_TEXT else "").join(trimmed)
 
 
 def _decode(text: str) -> str:
     """Decodes entities. A character number of thousands of digits leaves the text as it is."""
     try:
-        return unescape(text) if "&" in text else text
+        return unescape(text)
     except ValueError:
         return text
