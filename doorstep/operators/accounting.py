@@ -9,7 +9,7 @@ from doorstep.functions import page_fields
 from doorstep.functions.dates import seconds_between
 from doorstep.functions.responses import is_good
 from doorstep.operators.collection import first_few, first_sightings, sightings
-from doorstep.operators.extraction import with_fields
+from doorstep.operators.extraction import with_fields_if_good
 from doorstep.operators.id_lists import listed_ids
 from doorstep.operators.joins import look_up
 from doorstep.operators.ordering import OrderedGroups
@@ -21,9 +21,7 @@ from doorstep.workspace import materialize
 def fetch_results(detail_pages: DataFrame) -> DataFrame:
     """For each listing that a run requested: the ``failure``, null if it gave a raw row."""
     good = F.col("good")
-    judged = detail_pages.withColumn("good", is_good())
-    pages = judged.withColumn("html", F.when(good, F.col("html")))
-    responses = with_fields(pages, page_fields.verdict()).select(
+    responses = with_fields_if_good(detail_pages, page_fields.verdict()).select(
         *RUN_LISTING, *FETCH_ORDER, "status", "good", F.isnull("reason").alias("parses")
     )
     order = F.struct(*FETCH_ORDER)

@@ -35,6 +35,16 @@ def with_fields(pages: DataFrame, *groups: FieldGroup) -> DataFrame:
     return pages.withColumns(parsed).withColumns(shared).withColumns(fields).drop(*parsed, *shared)
 
 
+def with_fields_if_good(pages: DataFrame, *groups: FieldGroup) -> DataFrame:
+    """Adds ``good`` as well, and reads the other responses as empty pages.
+
+    Telling good responses costs a scan of the page. As a filter, Catalyst would move it ahead of
+    any join that narrows ``pages`` down; as a column it is computed only for the pages left.
+    """
+    judged = pages.withColumn("good", is_good())
+    return with_fields(judged.withColumn("html", F.when(F.col("good"), F.col("html"))), *groups)
+
+
 def fields_per_response(pages: DataFrame, group: FieldGroup, *also: Column | str) -> DataFrame:
     """``fetch_id``, the columns ``also`` and the group's fields, once for each response."""
     responses = with_fields(pages, group).select("fetch_id", *also, *group.fields)
@@ -46,8 +56,8 @@ def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     Postcodes are those on the page. Works on streams too.
     """
-    extracted = with_fields(
-        pages.where(is_good()),
+    extracted = with_fields_if_good(
+        pages.where(has_status(200)),
         page_fields.verdict(),
         page_fields.listing_data(),
         page_fields.rooms(),
@@ -58,7 +68,7 @@ def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         page_fields.gallery(settings.image_cdn_domain),
         page_fields.broker(),
     )
-    return extracted.withColumns({
+    return extracted.where("good").withColumns({
         "source_url": F.concat(F.lit(settings.detail_page_url_prefix), "property_id", F.lit("/")),
         "scrape_timestamp": utc_text("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
     }).select("run_id", *RAW_COLUMNS, *FETCH_ORDER, "reason")
@@ -78,8 +88,9 @@ def extract_listings(
 
 def rejected_responses(pages: DataFrame) -> DataFrame:
     """Each good response that gives no raw row, whole and once, with the ``reason``."""
-    judged = with_fields(pages.where(is_good()), page_fields.verdict())
-    return judged.where(F.isnotnull("reason")).transform(once_per, ["fetch_id"])
+    judged = with_fields_if_good(pages.where(has_status(200)), page_fields.verdict())
+    rejected = judged.where(F.col("good") & F.isnotnull("reason")).drop("good")
+    return once_per(rejected, ["fetch_id"])
 
 
 def class_census(pages: DataFrame) -> DataFrame:

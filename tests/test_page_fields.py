@@ -151,11 +151,12 @@ def test_hostile_pages_neither_stop_nor_stall_extraction(spark, tmp_path):
     assert names == ["x", "x", "?", "x", "x", "x", "x", "x"]
 
 
-def test_a_page_goes_to_python_once_and_is_never_shuffled(spark, sample_dir):
+def test_a_page_is_judged_once_parsed_once_and_never_shuffled(spark, sample_dir):
     plan = plan_of(
         extract_responses(read_table(spark, sample_dir, "detail_pages")).where("reason IS NULL")
     )
     assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("cloudflare") == 1
     assert "Exchange" not in plan
 
 
