@@ -76,15 +76,31 @@ _ELEMENT = pa.struct({
 })
 
 
+class Condition(NamedTuple):
+    """Holds for elements whose ``attribute`` has a match of ``pattern``; by default for all."""
+
+    attribute: str = ""
+    pattern: str = ""
+
+
+def attribute_is(attribute: str, value: str) -> Condition:
+    """The attribute has exactly this value."""
+    return Condition(attribute, rf"\A{re.escape(value)}\Z")
+
+
+def class_contains(part: str) -> Condition:
+    """The class attribute has this text in it, whatever prefix the site's build has added."""
+    return Condition("class", re.escape(part))
+
+
 class Selector(NamedTuple):
-    """Elements with a ``tag`` (any, if empty) whose ``attribute`` has a match of ``pattern``.
+    """Elements with a ``tag`` (any, if empty) for which ``where`` holds.
 
     ``reads`` is the attribute, or the kind of text, to return as each element's value.
     """
 
     tag: str = ""
-    attribute: str = ""
-    pattern: str = ""
+    where: Condition = Condition()
     reads: str = TEXT
     first_only: bool = False
 
@@ -201,7 +217,8 @@ class _ElementFinder:
         tests = defaultdict(list)
         for number, wanted in enumerate(self._selectors):
             if wanted.tag in ("", tag):
-                tests[wanted.attribute].append((number, wanted, re.compile(wanted.pattern).search))
+                attribute, pattern = wanted.where
+                tests[attribute].append((number, wanted, re.compile(pattern).search))
         return tests
 
 

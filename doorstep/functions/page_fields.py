@@ -6,7 +6,7 @@ thousands of calls into the JVM, so each group is built once.
 """
 
 import re
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.json_arrays import json_list
 from doorstep.functions.listing_block import LISTING_MEMBERS, OFFER_MEMBERS
-from doorstep.functions.markup import SPACED_TEXT, VERBATIM_TEXT, Selector
+from doorstep.functions.markup import (
+    SPACED_TEXT,
+    VERBATIM_TEXT,
+    Condition,
+    Selector,
+    attribute_is,
+    class_contains,
+)
 from doorstep.functions.postcodes import find_postcode, format_postcode
 from doorstep.functions.text import let, or_empty, or_null, squeeze, trim
 
@@ -30,12 +37,16 @@ _PHONE = r"0\d{4}\s?\d{6,7}|\(\d{4,5}\)\s?\d{6,7}"
 _PHOTO_PATH = r"/u/\d+/\d+/[a-f0-9]+\.jpg"
 _PREFERRED_SIZE = "/1024/768/"
 
+_first_element = partial(Selector, first_only=True)
+
 _ADDRESS_AND_META = {
     "addresses": Selector("address"),
-    "og_title": Selector("meta", "property", r"\Aog:title\Z", "content", first_only=True),
-    "meta_description": Selector("meta", "name", r"\Adescription\Z", "content", first_only=True),
+    "og_title": _first_element("meta", attribute_is("property", "og:title"), reads="content"),
+    "meta_description": _first_element(
+        "meta", attribute_is("name", "description"), reads="content"
+    ),
 }
-_DESCRIPTION = Selector("", "id", r"\Adetailed-desc\Z", SPACED_TEXT, first_only=True)
+_DESCRIPTION = _first_element(where=attribute_is("id", "detailed-desc"), reads=SPACED_TEXT)
 
 
 class FieldGroup(NamedTuple):
@@ -73,7 +84,7 @@ def rooms() -> FieldGroup:
         entries = F.filter(
             "block.properties", lambda e: e["name"].isin(*names) & (e["value"] != "")
         )
-        return or_empty(_first(F.reverse(entries)))
+        return or_empty(_first_value(F.reverse(entries)))
 
     fields = {column: last_value(names) for column, names in _ROOM_NAMES.items()}
     fields["additional_properties_json"] = F.col("block.properties_json")
@@ -84,17 +95,17 @@ def rooms() -> FieldGroup:
 def texts() -> FieldGroup:
     """Title, address, description and meta tags. The heading holds both title and address."""
     selectors = _ADDRESS_AND_META | {
-        "heading": Selector("h1", reads=SPACED_TEXT, first_only=True),
+        "heading": _first_element("h1", reads=SPACED_TEXT),
         "description": _DESCRIPTION,
     }
     heading = F.get("found.heading", 0)
-    address_in_heading = or_empty(_first(_inside(heading, "found.addresses")))
+    address_in_heading = or_empty(_first_value(_inside(heading, "found.addresses")))
     fields = {
         "listing_name": trim(F.replace(heading["value"], address_in_heading)),
-        "property_address": _first("found.addresses"),
-        "property_description": squeeze(_first("found.description")),
-        "og_title": _first("found.og_title"),
-        "meta_description": _first("found.meta_description"),
+        "property_address": _first_value("found.addresses"),
+        "property_description": squeeze(_first_value("found.description")),
+        "og_title": _first_value("found.og_title"),
+        "meta_description": _first_value("found.meta_description"),
     }
     return FieldGroup(selectors, {}, {name: or_empty(value) for name, value in fields.items()})
 
@@ -103,17 +114,16 @@ def texts() -> FieldGroup:
 def postcode() -> FieldGroup:
     """The full postcode from the first place that has one, and the name of that place."""
     in_address, in_title, in_description = (
-        find_postcode(_first(f"found.{name}")) for name in _ADDRESS_AND_META
+        find_postcode(_first_value(f"found.{name}")) for name in _ADDRESS_AND_META
     )
-    fields = {
-        "postal_code_raw": or_empty(
-            format_postcode(F.coalesce(in_address, in_title, in_description))
-        ),
-        "found_in": F.when(in_address.isNotNull(), "address")
+    found = F.coalesce(in_address, in_title, in_description)
+    found_in = (
+        F.when(in_address.isNotNull(), "address")
         .when(in_title.isNotNull(), "og_title")
         .when(in_description.isNotNull(), "meta_description")
-        .otherwise("none"),
-    }
+        .otherwise("none")
+    )
+    fields = {"postal_code_raw": or_empty(format_postcode(found)), "found_in": found_in}
     return FieldGroup(_ADDRESS_AND_META, {}, fields)
 
 
@@ -121,17 +131,18 @@ def postcode() -> FieldGroup:
 def labelled_facts() -> FieldGroup:
     """Facts shown as a label with a value beside it. Of repeated labels the last counts."""
     selectors = {
-        "fact_labels": Selector("", "class", "ntsInfoItemTitle"),
-        "fact_values": Selector("", "class", "ntsInfoItemTextWrapper"),
+        "fact_labels": Selector(where=class_contains("ntsInfoItemTitle")),
+        "fact_values": Selector(where=class_contains("ntsInfoItemTextWrapper")),
     }
 
     def fact(label: Column) -> Column:
         parent = F.struct(label["parent_start"].alias("start"), label["parent_end"].alias("end"))
-        value = _first(_inside(parent, "found.fact_values"))
+        value = _first_value(_inside(parent, "found.fact_values"))
         return F.struct(F.lower(label["value"]).alias("label"), value.alias("value"))
 
     def value_of(label: Column | str) -> Column:
-        return or_empty(_first(F.filter("facts_last_first", lambda each: each["label"] == label)))
+        same_label = F.filter("facts_last_first", lambda each: each["label"] == label)
+        return or_empty(_first_value(same_label))
 
     labels = F.sort_array(F.array_remove(F.array_distinct("facts_last_first.label"), ""))
     fields = {
@@ -148,7 +159,7 @@ def labelled_facts() -> FieldGroup:
 def features() -> FieldGroup:
     """The bullet points of the feature list."""
     selectors = {
-        "feature_lists": Selector("", "class", "featuresList", reads="class"),
+        "feature_lists": Selector(where=class_contains("featuresList"), reads="class"),
         "items": Selector("li"),
     }
     listed = F.filter(
@@ -162,8 +173,8 @@ def features() -> FieldGroup:
 def gallery(image_domain: str) -> FieldGroup:
     """One photo for each slide or, if slides give none, every photo that the page mentions."""
     selectors = {
-        "slides": Selector("", "data-key", r"\Agallery-slide", "data-key"),
-        "jpeg_sources": Selector("source", "type", r"\Aimage/jpeg\Z", "srcset"),
+        "slides": Selector(where=Condition("data-key", r"\Agallery-slide"), reads="data-key"),
+        "jpeg_sources": Selector("source", attribute_is("type", "image/jpeg"), reads="srcset"),
     }
 
     def with_fallback(from_slides: Column) -> Column:
@@ -216,15 +227,17 @@ def _mentioned_photos(image_domain: str) -> Column:
 def broker() -> FieldGroup:
     """The agent's name, from the contact box or else its logo, and the phone number in the box."""
     selectors = {
-        "agent_name": Selector("p", "class", "contactTitle", first_only=True),
-        "agent_logo": Selector("img", "class", "contactLogo", "alt", first_only=True),
-        "contact_box": Selector("div", "class", "contact", VERBATIM_TEXT, first_only=True),
-        "other_contact_box": Selector("div", "class", "Contact", VERBATIM_TEXT, first_only=True),
+        "agent_name": _first_element("p", class_contains("contactTitle")),
+        "agent_logo": _first_element("img", class_contains("contactLogo"), reads="alt"),
+        "contact_box": _first_element("div", class_contains("contact"), reads=VERBATIM_TEXT),
+        "other_contact_box": _first_element("div", class_contains("Contact"), reads=VERBATIM_TEXT),
     }
-    on_logo = or_null(F.regexp_extract(_first("found.agent_logo"), r"\ALogo of ([^\n]+)", 1))
-    contact_text = F.coalesce(_first("found.contact_box"), _first("found.other_contact_box"))
+    on_logo = or_null(F.regexp_extract(_first_value("found.agent_logo"), r"\ALogo of ([^\n]+)", 1))
+    contact_text = F.coalesce(
+        _first_value("found.contact_box"), _first_value("found.other_contact_box")
+    )
     fields = {
-        "broker_name": F.coalesce(_first("found.agent_name"), on_logo, F.lit("")),
+        "broker_name": F.coalesce(_first_value("found.agent_name"), on_logo, F.lit("")),
         "broker_phone": or_empty(F.regexp_extract(contact_text, f"(?U){_PHONE}", 0)),
     }
     return FieldGroup(selectors, {}, fields)
@@ -234,14 +247,14 @@ def broker() -> FieldGroup:
 def landmarks(shown_chars: int = 80) -> FieldGroup:
     """Which of the parts that extraction depends on the page has."""
     selectors = {
-        "whole_heading": Selector("h1", first_only=True),
+        "whole_heading": _first_element("h1"),
         "addresses": _ADDRESS_AND_META["addresses"],
         "description": _DESCRIPTION,
     }
     fields = {
         "has_listing_block": F.isnotnull("block"),
-        "heading": F.substring(_first("found.whole_heading"), 1, shown_chars),
-        "address": F.substring(_first("found.addresses"), 1, shown_chars),
+        "heading": F.substring(_first_value("found.whole_heading"), 1, shown_chars),
+        "address": F.substring(_first_value("found.addresses"), 1, shown_chars),
         "has_description": F.size("found.description") > 0,
     }
     return FieldGroup(selectors, {}, fields)
@@ -250,12 +263,12 @@ def landmarks(shown_chars: int = 80) -> FieldGroup:
 @cache
 def class_attributes() -> FieldGroup:
     """The ``tag`` and class attribute (``value``) of every element that has one."""
-    selectors = {"classed": Selector("", "class", reads="class")}
+    selectors = {"classed": Selector(where=Condition("class"), reads="class")}
     classed = F.arrays_zip("found.classed.tag", "found.classed.value")
     return FieldGroup(selectors, {}, {"classed": classed})
 
 
-def _first(elements: Column | str) -> Column:
+def _first_value(elements: Column | str) -> Column:
     """The value of the first element; null if there is none."""
     return F.get(elements, 0)["value"]
 

@@ -1,8 +1,9 @@
 """Market segments: k-means on the standardised logarithms of price and floor area."""
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,17 @@ from pyspark.sql import functions as F
 from doorstep.functions.listing_fields import floor_area
 from doorstep.functions.numbers import parse_price
 from doorstep.operators.latest import newest_listings
+from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS
 from doorstep.workspace import materialize
 
 _AXES = ("price", "floor_sq_ft")
+_STARTS = 4
+
+# The grid, in standard deviations. Its outermost cells also take the points beyond its reach.
+_GRID_REACH = 8
+_CELL_WIDTH = 1 / 64
+_GRID_TASKS = 2
 
 
 class Segments(NamedTuple):
@@ -40,8 +48,10 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
         mean, deviation = scales[axis]
         return (F.log(axis) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
 
-    points = listings.withColumn("features", array_to_vector(F.array(*map(standardised, _AXES))))
-    clustered = KMeans(k=count, seed=1, maxIter=30, tol=0.02).fit(points).transform(points)
+    points = listings.withColumns(dict(zip("xy", map(standardised, _AXES))))
+    position = array_to_vector(F.array("x", "y"))
+    model = _best_of_several_fits(_grid_cells(points).withColumn("features", position), count)
+    clustered = model.transform(points.withColumn("features", position))
     clusters = clustered.groupBy("prediction").agg(
         F.count("*").alias("listings"), *(F.exp(F.avg(F.log(axis))).alias(axis) for axis in _AXES)
     )
@@ -53,3 +63,30 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
         for number, cluster in enumerate(by_price, start=1)
     ]
     return Segments(clustered.select(*listings.columns, segment), centres)
+
+
+def _best_of_several_fits(cells: DataFrame, count: int) -> KMeansModel:
+    """A single start often spends a cluster on a few mistyped prices."""
+    starts = [
+        KMeans(
+            k=count, weightCol="weight", seed=seed, maxIter=20, tol=0.02
+        ) for seed in range(_STARTS)
+    ]
+    models = side_by_side(cells.sparkSession, *(partial(start.fit, cells) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def _grid_cells(points: DataFrame) -> DataFrame:
+    """The mean and number of the points in each cell of a fine grid.
+
+    K-means then passes over about a million cells at most, however many listings there are. The
+    cells are laid out the same way on any cluster, so that its seeded starts are the same too.
+    """
+    cell = F.array(*(
+        F.floor(F.least(F.greatest(axis, F.lit(-_GRID_REACH)), F.lit(_GRID_REACH)) / _CELL_WIDTH)
+        for axis in "xy"
+    ))
+    cells = points.groupBy(cell.alias("cell")).agg(
+        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight")
+    )
+    return materialize(cells.repartition(_GRID_TASKS, F.hash("cell")).sortWithinPartitions("cell"))

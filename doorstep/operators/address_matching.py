@@ -20,7 +20,7 @@ from doorstep.operators.geocoding import waiting_rows
 from doorstep.operators.joins import look_up
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.workspace import materialize
+from doorstep.workspace import materialize, stage
 
 _MAX_EDITS = 2
 _PIECES = 8
@@ -65,7 +65,7 @@ def candidate_pairs(
     while True:
         probes, known = _narrow(probes, _EDITED), _narrow(known, _UNEDITED)
         sharing = known.where(F.length("text") > _MAX_EDITS).groupBy("context").count()
-        crowded = materialize(sharing.where(F.col("count") > crowd))
+        crowded = stage(sharing.where(F.col("count") > crowd))
         settled = look_up(known, crowded, ["context"], "left_anti")
         # Spark does not reckon with what an explode adds, and might try to broadcast the result.
         found.append(probes.join(settled.hint("merge"), "context").drop("context", "text"))

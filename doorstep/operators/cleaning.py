@@ -21,7 +21,7 @@ from doorstep.operators.joins import look_up
 from doorstep.operators.run_requests import with_run_settings
 from doorstep.schemas import CLEAN_COLUMNS
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.workspace import materialize
+from doorstep.workspace import stage
 
 # The widths of the database's text columns, in characters.
 TEXT_LIMITS = {
@@ -118,7 +118,7 @@ def clean_each(raw: DataFrame, owner: str, settings: Settings | RowSettings, *ke
     """
     checked = check(raw, settings)
     offenders = checked.where(_cannot_obfuscate(settings.xor_key) & passes(*FILTERS))
-    failed = materialize(offenders.groupBy(owner).agg(F.min("property_id").alias("offending_id")))
+    failed = stage(offenders.groupBy(owner).agg(F.min("property_id").alias("offending_id")))
     sound = look_up(checked, failed, [owner], "left_anti")
     return Cleaned(clean_checked(sound, settings, owner, *keep), failed)
 

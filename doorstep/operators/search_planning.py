@@ -22,7 +22,7 @@ from doorstep.functions.search_results import (
 )
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import first_per
-from doorstep.operators.run_requests import run_setting
+from doorstep.operators.run_requests import of_runs_that, run_setting
 from doorstep.schemas import FETCH_ORDER
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, PAGE_SIZE, RESULT_CAP, TEST_RUN_IDS, Settings
@@ -74,7 +74,34 @@ def replay_segments(
     search_pages: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """Every price segment that a run had to request, halving crowded ones, and its outcome."""
+    return _reached_segments(materialize(_first_answers(search_pages)), runs, defaults)
+
+
+def outstanding_requests(
+    search_pages: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS
+) -> DataFrame:
+    """What each full search is known to need, but has no good response to.
+
+    ``kind`` is ``search``, ``segment`` or ``page``. Pages beyond the result cap would be empty, and
+    those of a segment that was split are covered by its halves, so neither are asked for.
+    """
     answers = materialize(_first_answers(search_pages))
+    searching = of_runs_that("search", runs, runs)
+    segments = materialize(_reached_segments(answers, searching, defaults))
+    unsegmented = _answered_searches(answers, searching, defaults).where(F.isnull("segments"))
+    unsplit = segments.where(F.col("outcome").isin("complete", "over_cap"))
+    shown = F.least("result_count", F.lit(RESULT_CAP)).alias("result_count")
+    paged = unsegmented.select(*_REQUEST, shown).union(unsplit.select(*_REQUEST, shown))
+    pages = _with_page_numbers(paged)
+    needed = (
+        searching.select("run_id", F.col("search_url").alias("url"), F.lit("search").alias("kind"))
+        .union(segments.select(*_REQUEST, F.lit("segment")))
+        .union(pages.select("run_id", page_url("url", "page_no"), F.lit("page")))
+    )
+    return needed.join(answers, _REQUEST, "left_anti")
+
+
+def _reached_segments(answers: DataFrame, runs: DataFrame, defaults: Settings) -> DataFrame:
     over_cap = answers.where(F.col("result_count") > RESULT_CAP)
     planned = _answered_searches(over_cap, runs, defaults).withColumnRenamed("url", "search_url")
     searches = materialize(

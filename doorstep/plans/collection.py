@@ -67,6 +67,14 @@ def replay_price_segments(
     return search_planning.replay_segments(pages, runs, settings)
 
 
+def missing_search_requests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Lists the search, segment and page URLs that each full run still has to fetch."""
+    pages, runs = read_tables(spark, data_dir, "search_pages", "crawl_runs")
+    return search_planning.outstanding_requests(pages, runs, settings)
+
+
 def balanced_price_bands(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -31,7 +31,8 @@ def upsert_listing_table(
     batches = stage(_newest_values(updates, "month"), "month")
     folder = table_folder(spark, output_dir, "listings")
     table = MergedTable(spark, folder, _newest_values, batches.drop("month").schema)
-    for (month,) in batches.select("month").distinct().orderBy("month").collect():
+    months = [row.month for row in batches.select("month").distinct().orderBy("month").collect()]
+    for month in months:
         table.merge(batches.where(F.col("month").eqNullSafe(month)).drop("month"))
     table.compact()
     return table.read().select(*CLEAN_COLUMNS, "first_scraped", "last_scraped", "last_run_id")

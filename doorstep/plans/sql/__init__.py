@@ -1,14 +1,13 @@
 """What the jobs return, stated a second time as plain DuckDB SQL for the tests to compare with.
 
 ``<job>.sql`` reads the crawl's tables as views under their names. ``{name}`` in it stands for the
-subquery in ``shared/<name>.sql``.
+subquery in ``shared/<name>.sql``, or for the statement of the job of that name.
 """
 
 import re
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parents[2]
-_SHARED = Path(__file__).parent / "shared"
 
 # A character of Unicode white space; the engine's own \\s is ASCII only.
 _SPACE = r"[\s\v\x{85}\p{Z}]"
@@ -25,6 +24,7 @@ def expand(statement: str) -> str:
     def included(match: re.Match) -> str:
         if match[1] == "space":
             return _SPACE
-        return f"({expand((_SHARED / f'{match[1]}.sql').read_text())})"
+        (path,) = Path(__file__).parent.rglob(f"{match[1]}.sql")
+        return f"({expand(path.read_text())})"
 
     return re.sub(r"\{([a-z_]+)\}", included, statement)

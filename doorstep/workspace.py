@@ -48,7 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``materialize``, but as Parquet: for wide rows of which most readers need a part."""
+    """Like ``materialize``, but as Parquet.
+
+    Readers then scan only the columns they need, and Spark knows the true size when it decides
+    whether to broadcast the rows.
+    """
     return write_and_read(rows, f"{output_folder(rows.sparkSession)}-staged", *partition_by)
 
 

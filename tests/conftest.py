@@ -16,7 +16,8 @@ def spark():
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }
-    session = build_session("local[*]", options)
+    # A task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

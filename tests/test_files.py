@@ -5,13 +5,16 @@ import io
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from doorstep.operators.raw_files import split_records
 from doorstep.plans import cleaning, files
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.sources.csv_files import append_csv, read_csv
+from doorstep.sources.html_files import read_html_files, write_html_files
 from tests.support import (
     add_rows,
     assert_same_rows,
@@ -162,6 +165,26 @@ def test_awkward_values_survive_a_round_trip_and_an_append(spark, tmp_path):
     assert sorted(by_standard_reader) == sorted(values * 2)
 
 
+def test_pages_are_saved_exactly_although_every_task_fails_once(spark, tmp_path):
+    def page(number: int) -> str:
+        return f"\N{BYTE ORDER MARK}<p>{number}\r\n🔑\n"
+
+    def failing_once(batches):
+        for batch in batches:
+            numbers = batch["id"].to_pylist()
+            names = [f"{number}.html" for number in numbers]
+            yield pa.record_batch({"file_name": names, "html": list(map(page, numbers))})
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    pages = spark.range(40, numPartitions=2).mapInArrow(
+        failing_once, "file_name string, html string"
+    )
+    write_html_files(pages, f"{tmp_path}/saved pages")
+    expected = [{"file_name": f"{number}.html", "html": page(number)} for number in range(40)]
+    assert_same_rows(read_html_files(spark, f"{tmp_path}/saved pages"), expected)
+
+
 def test_reading_a_file_with_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):

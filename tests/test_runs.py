@@ -10,6 +10,7 @@ from doorstep.plans import accounting, collection, extraction, runs
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.sources.id_files import read_id_lists, write_id_lists
+from doorstep.sources.stored_tables import StoredTable
 from doorstep.streaming.pages import stream_extract_raw
 from tests import brute_force
 from tests.odd_crawl import SEARCH
@@ -120,6 +121,9 @@ def test_streamed_extraction_survives_restarts_and_repeated_deliveries(spark, da
         result = stream_extract_raw(spark, arriving, str(tmp_path / "out"))
     saved = [row for row in extracted_responses(data_dir) if not row["reason"]]
     assert_same_rows(result, only(saved, ["fetch_id", "run_id", *RAW_COLUMNS]))
+    set_aside = StoredTable(spark, f"{tmp_path}/out/extract_raw/failed").read()
+    failed = [row for row in extracted_responses(data_dir) if row["reason"]]
+    assert_same_rows(set_aside, only(failed, set_aside.columns))
 
 
 @pytest.mark.parametrize(
