@@ -1,6 +1,6 @@
 """Finds, for unresolved addresses, every resolved address within two edits.
 
-A known address is cut into eight pieces. Two edits damage at most two of them, so for some choice
+A known address is cut into six pieces. Two edits damage at most two of them, so for some choice
 of two pieces all the rest reappears in the other address, shifted by at most one place for each
 edit. Addresses are joined on a hash of that rest, their ``context``, so no true pair is missed.
 
@@ -23,7 +23,7 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.workspace import materialize, stage
 
 _MAX_EDITS = 2
-_PIECES = 8
+_PIECES = 6
 
 # A case is two damaged pieces, and by how much an edit made each of them grow. Between adjacent
 # pieces nothing is left to shift, so there only the sum of the growths matters.
@@ -42,7 +42,7 @@ def suggest_postcodes(
     """Pairs each key that is still without a postcode with the resolved keys close to it."""
     resolved = materialize(postcodes).where(F.col("postcode") != "")
     waiting = waiting_rows(raw, runs, defaults).select("address_key").distinct()
-    unresolved = look_up(waiting, resolved, ["address_key"], "left_anti")
+    unresolved = materialize(look_up(waiting, resolved, ["address_key"], "left_anti"))
     known = resolved.select(F.col("address_key").alias("known_key"), "postcode")
     pairs = close_pairs(unresolved, "address_key", known, "known_key")
     return pairs.select("address_key", "known_key", "distance", "postcode")
