@@ -38,25 +38,12 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
         .withColumn("price", parse_price("price"))
         .where(F.isnotnull("floor_sq_ft") & (F.col("price") >= max(min_price, 1)))
     )
-    scales = listings.agg(
-        *(F.struct(F.avg(F.log(axis)), F.stddev_pop(F.log(axis))).alias(axis) for axis in _AXES)
-    ).first()
-    if scales["price"][0] is None:
-        return Segments(listings.withColumn("segment", F.lit(1)), [])
-
-    def standardised(axis: str) -> Column:
-        mean, deviation = scales[axis]
-        return (F.log(axis) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-
-    points = listings.withColumns(dict(zip("xy", map(standardised, _AXES))))
-    position = array_to_vector(F.array("x", "y"))
-    model = _best_of_several_fits(_grid_cells(points).withColumn("features", position), count)
-    clustered = model.transform(points.withColumn("features", position))
+    clustered = _cluster(listings, count)
     clusters = clustered.groupBy("prediction").agg(
         F.count("*").alias("listings"), *(F.exp(F.avg(F.log(axis))).alias(axis) for axis in _AXES)
     )
     by_price = sorted(clusters.collect(), key=lambda cluster: (cluster.price, cluster.floor_sq_ft))
-    labels = F.lit([cluster.prediction for cluster in by_price])
+    labels = F.lit([cluster.prediction for cluster in by_price]).cast("array<int>")
     segment = F.array_position(labels, F.col("prediction")).cast("int").alias("segment")
     centres = [
         {"segment": number, **{name: cluster[name] for name in ("listings", *_AXES)}}
@@ -65,13 +52,28 @@ def segment_market(raw: DataFrame, min_price: int = DEFAULTS.min_price, count: i
     return Segments(clustered.select(*listings.columns, segment), centres)
 
 
+def _cluster(listings: DataFrame, count: int) -> DataFrame:
+    """Adds each listing's cluster as ``prediction``. Listings that are all alike are one."""
+    scales = listings.agg(
+        *(F.struct(F.avg(F.log(axis)), F.stddev_pop(F.log(axis))) for axis in _AXES)
+    ).first()
+    varying = {
+        name: (F.log(axis) - mean) / deviation
+        for name, axis, (mean, deviation) in zip("xy", _AXES, scales)
+        if deviation and deviation > 1e-12
+    }
+    if not varying:
+        return listings.withColumn("prediction", F.lit(0))
+    points = listings.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)} | varying)
+    position = array_to_vector(F.array("x", "y"))
+    model = _best_of_several_fits(_grid_cells(points).withColumn("features", position), count)
+    return model.transform(points.withColumn("features", position))
+
+
 def _best_of_several_fits(cells: DataFrame, count: int) -> KMeansModel:
     """A single start often spends a cluster on a few mistyped prices."""
-    starts = [
-        KMeans(
-            k=count, weightCol="weight", seed=seed, maxIter=20, tol=0.02
-        ) for seed in range(_STARTS)
-    ]
+    k_means = partial(KMeans, k=count, weightCol="weight", maxIter=20, tol=0.02)
+    starts = [k_means(seed=seed) for seed in range(_STARTS)]
     models = side_by_side(cells.sparkSession, *(partial(start.fit, cells) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost)
 

@@ -38,12 +38,11 @@ def balance_bands(
 
     band, listings, in_lower, depth = map(F.col, ("band", "listings", "in_lower_half", "depth"))
     lower, upper = halves(band)
-    candidates = F.when(
-        is_crowded(),
-        F.array(
-            candidate(lower, in_lower, depth + 1), candidate(upper, listings - in_lower, depth + 1)
-        ),
-    ).when(depth == 0, F.array(candidate(band, listings, depth)))
+    itself = F.array(candidate(band, listings, depth))
+    both_halves = F.array(
+        candidate(lower, in_lower, depth + 1), candidate(upper, listings - in_lower, depth + 1)
+    )
+    candidates = F.when(is_crowded(), both_halves).when(depth == 0, itself)
     return (
         _counts_at_every_depth(raw, breakpoints)
         .withColumn("cap", F.explode(F.lit(list(caps))))

@@ -128,9 +128,8 @@ def _block(page: Node) -> dict:
         facts["reason"] = "bad_offers"
 
     entries = block.get("additionalProperty", "")
-    if entries in ("", {}) or type(entries) is list and {
-        type(entry) for entry in entries
-    } <= {dict}:
+    are_objects = type(entries) is list and all(type(entry) is dict for entry in entries)
+    if are_objects or entries in ("", {}):
         named = {
             str(entry.get("name")).replace("Floor area", "Floor size"): str(entry["value"])
             for entry in entries if entry.get("value")
@@ -152,6 +151,7 @@ def _texts(page: Node) -> dict:
         id="detailed-desc"
     )
     heading = _first(headings)
+    in_heading = _first(heading.all("address")).text()
     places = {
         "address": _first(addresses).text(),
         "og_title": _first(page.all("meta", property="og:title"))["content"],
@@ -164,9 +164,7 @@ def _texts(page: Node) -> dict:
     ]
     found_in, postcode = _first(postcodes, ("none", ""))
     return places | {
-        "listing_name": heading.text(" ").replace(
-            _first(heading.all("address")).text(), ""
-        ).strip(),
+        "listing_name": heading.text(" ").replace(in_heading, "").strip(),
         "property_address": places["address"],
         "property_description": " ".join(_first(described).text(" ").split()),
         "postal_code_raw": re.sub("...$", r" \g<0>", postcode),
@@ -199,9 +197,8 @@ def _gallery(page: Node, html: str) -> dict:
     for slide in (node for node in page.all() if node["data-key"].startswith("gallery-slide")):
         srcsets = [source["srcset"] for source in slide.all("source", type="image/jpeg")]
         offered = [each for each in srcsets if "/1024/768/" in each][:1] or srcsets
-        from_slides += [
-            url for each in offered for url in each.split()[:1] if url not in from_slides
-        ][:1]
+        urls = [url for each in offered for url in each.split()[:1]]
+        from_slides += [url for url in urls if url not in from_slides][:1]
     by_name = {}
     for url, name in re.findall(r"(https://cdn\.homes\.example/u/\d+/\d+/([a-f0-9]+\.jpg))", html):
         by_name.setdefault(name, url)

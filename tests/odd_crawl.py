@@ -169,9 +169,8 @@ def _search_pages(chance: random.Random) -> list[dict]:
 def _detail_pages(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(700):
-        status, html = (
-            200, random_page(chance)
-        ) if chance.random() < 0.65 else chance.choice(_REFUSALS)
+        is_served = chance.random() < 0.65
+        status, html = (200, random_page(chance)) if is_served else chance.choice(_REFUSALS)
         rows.append({
             "fetch_id": number,
             "run_id": chance.choice([1, 1, 1, 2, 3, 4, 5, 6, 7, 8, 99]),

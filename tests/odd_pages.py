@@ -95,9 +95,9 @@ def _slide(*srcsets: str) -> str:
 
 _FACTS = [
     _fact("Tenure", "<b>Leasehold</b> (95 years)") + _fact(" COUNCIL tax band ", " C "),
-    _fact(
-        "Tenure", "Freehold"
-    ) + '<div><p class="ntsInfoItemTitle">tenure</p></div>' + _fact(" ", "x"),
+    _fact("Tenure", "Freehold")
+    + '<div><p class="ntsInfoItemTitle">tenure</p></div>'
+    + _fact(" ", "x"),
     '<div><i class="ntsInfoItemTextWrapper">before</i><p class="ntsInfoItemTitle">Über</p></div>'
     + _fact("zone", ""),
     "",

@@ -75,11 +75,8 @@ def test_sound_records_are_loaded_and_the_rest_quarantined(spark, data_dir, tmp_
     quarantined = Counter(
         row["file_id"] for row in rows_of(spark.read.parquet(f"{folder}/quarantine"))
     )
-    expected = {
-        file["file_id"]: file[
-            "bad_records"
-        ] or 1 for file in audited(data_dir) if file["verdict"] != "ok"
-    }
+    faulty = [file for file in audited(data_dir) if file["verdict"] != "ok"]
+    expected = {file["file_id"]: file["bad_records"] or 1 for file in faulty}
     assert quarantined == expected
 
 

@@ -40,9 +40,8 @@ def test_a_photo_is_stock_from_its_eleventh_listing_on(spark, tmp_path):
         for users in (10, 11) for number in range(users) for _ in range(2)
     ]
     result = entities.same_home_groups(spark, add_rows(tmp_path, raw_listings=rows))
-    assert {
-        (row.property_id[:2], row.group_size) for row in result.collect()
-    } == {("10", 10), ("11", 1)}
+    sizes = {(row.property_id[:2], row.group_size) for row in result.collect()}
+    assert sizes == {("10", 10), ("11", 1)}
 
 
 def test_broker_groups(spark, data_dir):
@@ -80,10 +79,9 @@ def test_every_pair_within_two_edits_is_found(spark):
     probes = sorted({mistyped(text) for text in known * 6})
     expected = [
         {"probe": probe, "target": target, "distance": distance}
-        for probe in probes for target in known
-        if abs(len(probe) - len(target)) <= 2 and (
-            distance := edit_distance(probe.lower(), target.lower())
-        ) <= 2
+        for probe in probes
+        for target in known if abs(len(probe) - len(target)) <= 2
+        if (distance := edit_distance(probe.lower(), target.lower())) <= 2
     ]
     result = close_pairs(
         spark.createDataFrame(zip(probes), "probe string"), "probe",
@@ -159,8 +157,7 @@ def test_only_relistings_without_a_shared_photo_are_linked(spark, tmp_path):
         advert("4", "Saddle Walk, Testford QX3", "300000", "640 sq ft", "d"),
         advert("5", "Saddle Walk, Testford QX3", "305000", "640 sq ft", "d"),
     ]
-    (link,) = entities.relisted_home_matching(
-        spark, add_rows(tmp_path, raw_listings=rows)
-    ).collect()
+    data_dir = add_rows(tmp_path, raw_listings=rows)
+    (link,) = entities.relisted_home_matching(spark, data_dir).collect()
     assert (link.property_id, link.matched_id, link.price_ratio) == ("1", "2", 1.05)
     assert "street and size" in link.evidence

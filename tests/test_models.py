@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from doorstep.plans import models
-from tests.support import add_rows, read_report, table_rows
+from tests.support import add_rows, listing, read_report, table_rows
 
 
 def error_against_baseline(rows, truth: str, predicted: str) -> float:
@@ -37,9 +37,8 @@ def test_tax_bands_are_mostly_exact_and_nearly_always_close(spark, sample_dir):
 
 
 def test_price_cuts_are_ranked_and_calibrated(spark, larger_sample_dir, tmp_path):
-    rows = models.price_cut_model(
-        spark, larger_sample_dir, str(tmp_path)
-    ).where("held_out").toPandas()
+    scored = models.price_cut_model(spark, larger_sample_dir, str(tmp_path))
+    rows = scored.where("held_out").toPandas()
     cut, uncut = (
         rows[rows.was_cut == outcome].cut_probability.to_numpy() for outcome in (True, False)
     )
@@ -101,3 +100,23 @@ def test_held_out_answers_influence_no_prediction_on_odd_rows(
     )
     assert all(0 < value < np.inf for value in honest.values())
     assert {each: tampered[each] for each in honest} == pytest.approx(honest, rel=1e-4)
+
+
+@pytest.mark.parametrize("listings", [1, 12])
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (models.asking_price_model, pytest.approx(250_000, rel=0.01)),
+        (models.floor_area_model, pytest.approx(800, rel=0.01)),
+        (models.council_tax_band_model, "C"),
+        (models.price_cut_model, pytest.approx(0, abs=0.01)),
+        (models.market_segments, 1),
+    ],
+)
+def test_listings_that_are_all_alike_are_predicted_as_they_are(
+    spark, tmp_path, job, expected, listings
+):
+    alike = {"square_footage_raw": "800 sq ft", "council_tax_band": "C"}
+    rows = [listing(str(number + 1), **alike) for number in range(listings) for _ in range(2)]
+    result = job(spark, add_rows(tmp_path, raw_listings=rows))
+    assert [row[-1] for row in result.collect()] == [expected] * listings

@@ -161,11 +161,8 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
     for run, (settings, shown, fetched) in crawls.items():
         response = {"run_id": run, "status": 200, "fetched_at": at(0), "fetch_id": run}
         links = "".join(f"/details/{each}/ " for each in shown)
-        tables["crawl_runs"].append(
-            {
-                "run_id": run, "started_at": at(0), "test_mode": False, "search_url": SEARCH
-            } | settings
-        )
+        request = {"run_id": run, "started_at": at(0), "test_mode": False, "search_url": SEARCH}
+        tables["crawl_runs"].append(request | settings)
         tables["search_pages"].append(response | {"url": SEARCH, "html": links})
         tables["detail_pages"] += [
             response | {"fetch_id": 10 * run + number, "property_id": each, "html": listing}
@@ -200,9 +197,7 @@ def test_a_full_run_writes_the_outputs_that_each_outcome_calls_for(spark, tmp_pa
     assert [record[:2] for _, *records in clean[1] for record in records] == [
         ["12345", "12036"], ["7", "7994"]
     ]
-    assert "".join(
-        path.read_text() for path in sorted(first.glob("ids/run_id=1/part*"))
-    ) == "12345\n7\n8\n"
+    assert [path.read_text() for path in first.glob("ids/run_id=1/part*")] == ["12345\n7\n8\n"]
     assert not (first / "ids/run_id=3").exists()
     assert (files(second, "raw"), files(second, "clean")) == (raw, clean)
 
@@ -235,17 +230,15 @@ def test_unresolved_ids(spark, data_dir, tmp_path):
     for response in brute_force.detail_responses(data_dir):
         statuses[response["run_id"], response["property_id"]].append(response["status"])
     entries = stated("collect_listing_ids", data_dir) + stated("read_id_files", data_dir)
-    unresolved = {
-        (entry["run_id"], entry["property_id"]) for entry in entries
-    } - set(saved_rows(data_dir))
+    known = {(entry["run_id"], entry["property_id"]) for entry in entries}
+    unresolved = known - set(saved_rows(data_dir))
     answered = first_good(data_dir)
 
     def row(key: tuple) -> tuple:
         if key not in statuses:
             return *key, "never_requested", 0, None
-        return *key, "not_parsed" if key in answered else "no_good_response", len(
-            statuses[key]
-        ), statuses[key][-1]
+        reason = "not_parsed" if key in answered else "no_good_response"
+        return *key, reason, len(statuses[key]), statuses[key][-1]
 
     result = accounting.unresolved_ids(spark, data_dir, str(tmp_path))
     assert_same_rows(result, [dict(zip(result.columns, row(key))) for key in unresolved])

@@ -69,9 +69,8 @@ def test_cleaning_again_replaces_only_the_same_runs(spark, tmp_path):
         {"run_id": run, "started_at": at(0), "test_mode": False, "xor_key": 4} for run in (2, 3)
     ]
     again = add_rows(tmp_path / "again", raw_listings=raw[1:], crawl_runs=keyed)
-    assert [
-        row.property_id for row in reclean_with_run_settings(spark, again, output).collect()
-    ] == ["6"]
+    result = reclean_with_run_settings(spark, again, output)
+    assert [row.property_id for row in result.collect()] == ["6"]
 
     clean, failed = (
         StoredTable(spark, f"{output}/{name}").read() for name in ("clean", "failed_runs")

@@ -43,9 +43,8 @@ def followed(spark, odd_dir, tmp_path_factory):
                     patch.setattr(StoredTable, "_write", stop_after(StoredTable._write))
                     job(spark, arriving, output)
             else:
-                results[name] = job(
-                    spark, arriving, output
-                ), f"{output}/{name.removeprefix('stream_')}"
+                own_folder = f"{output}/{name.removeprefix('stream_')}"
+                results[name] = job(spark, arriving, output), own_folder
         return results[name]
 
     return follow
