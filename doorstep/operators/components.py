@@ -12,9 +12,9 @@ from doorstep.workspace import materialize
 
 
 def with_component(
-    nodes: DataFrame, node: str, links: DataFrame, name: str, size: str
+    nodes: DataFrame, node: str, links: DataFrame, name: str, size: str | None = None
 ) -> DataFrame:
-    """Adds the least member and the size of each ``node``'s component under the pairs ``links``."""
+    """Adds the least member of each ``node``'s component under ``links``, and its size if asked."""
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
@@ -22,6 +22,8 @@ def with_component(
         edges = materialize(_small_star(_large_star(edges)))
     linked = nodes.join(edges.toDF(node, name), node, "left")
     labelled = linked.withColumn(name, F.coalesce(name, node))
+    if size is None:
+        return labelled
     followers = edges.groupBy("low").count().toDF(name, size)
     counted = look_up(labelled, followers, [name], "left")
     return counted.withColumn(size, F.coalesce(size, F.lit(0)) + 1)

@@ -39,9 +39,6 @@ class OrderedGroups:
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         key = F.struct(*keys)
         edges = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("keys"))
-        if sliced.rdd.getNumPartitions() <= 1:
-            # Nothing is carried then, and saying so lets Catalyst drop the joins.
-            edges = edges.limit(0)
         return cls(sliced, edges.select(F.inline("keys")), list(keys), list(order))
 
     @property
