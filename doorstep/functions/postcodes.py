@@ -59,14 +59,14 @@ def address_key(address: ColumnOrName, location: Column) -> Column:
     it. ``location`` differs from row to row, so it is compared as text and not as a pattern.
     """
 
-    def without_location(street: Column) -> Column:
+    def without_location(street: Column, location: Column) -> Column:
         size = F.length(location)
         ends_in_location = (size > 0) & (F.lower(F.right(street, size)) == F.lower(location))
         before = F.regexp_replace(trim(F.left(street, F.length(street) - size)), r",\z", "")
         return F.when(ends_in_location, trim(before)).otherwise(street)
 
     street = trim(F.regexp_replace(trim(address), rf"(?iU){_OUTWARD}\z", ""))
-    return let(street, without_location)
+    return F.zip_with(F.array(street), F.array(location), without_location)[0]
 
 
 def geocoded_postcode(status: Column, body: Column) -> Column:

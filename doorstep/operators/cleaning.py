@@ -66,23 +66,31 @@ def check(raw: DataFrame, settings: Settings | RowSettings = DEFAULTS) -> DataFr
 
     A listing without a name might be of any type, so it fails as soon as any is excluded.
     """
-    has_no_name, name = ~is_filled("listing_name"), F.lower("listing_name")
+    name, postcode = F.lower(or_empty("listing_name")), compact(or_empty("postal_code_raw"))
     types, prefixes = settings.excluded_listing_types, settings.excluded_postcode_prefixes
-    postcode = compact(or_empty("postal_code_raw"))
     return raw.withColumn("parsed_price", parse_price("price")).withColumns({
-        "passes_type": ~_any(types, lambda kind: has_no_name | name.contains(kind)),
+        "passes_type": ~_any(name, types, lambda text, kind: (text == "") | text.contains(kind)),
         "passes_price": F.col("parsed_price") >= settings.min_price,
         "passes_postcode": is_filled("postal_code_raw"),
-        "passes_prefix": ~_any(prefixes, postcode.startswith),
+        "passes_prefix": ~_any(postcode, prefixes, lambda text, prefix: text.startswith(prefix)),
         "passes_image": is_filled("image_url_raw"),
     })
 
 
-def _any(terms: Column | tuple[str, ...], test: Callable[[Column | str], Column]) -> Column:
-    """Fixed terms become a plain ``OR``, which unlike ``exists`` stays in generated code."""
+def _any(
+    text: Column, terms: Column | tuple[str, ...], test: Callable[[Column, Column | str], Column]
+) -> Column:
+    """Whether the text passes the test with any term.
+
+    Fixed terms become a plain ``OR``, which stays in generated code. With a column of terms, the
+    text is an argument of the lambda: Catalyst can overlook a captured column, and would then
+    copy the filter to the side of a join that has only the terms.
+    """
     if isinstance(terms, Column):
-        return F.exists(terms, lambda term: term.isNotNull() & test(term))
-    return reduce(or_, map(test, terms), F.lit(False))
+        texts = F.array_repeat(text, F.size(terms))
+        results = F.zip_with(texts, terms, lambda one, term: term.isNotNull() & test(one, term))
+        return F.array_contains(results, True)
+    return reduce(or_, (test(text, term) for term in terms), F.lit(False))
 
 
 def passes(*filters: str) -> Column:
