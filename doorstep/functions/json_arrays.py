@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.text import ColumnOrName, let, matches
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\]++|\\["\\/bfnrtu])*+"'
 _GAP = r"[ \t\r\n]*+"
 _STRINGS_ONLY = rf"{_GAP}\[(?:{_GAP}{_STRING}{_GAP},?)*+\]{_GAP}"
 

@@ -8,7 +8,6 @@ back as a struct of texts.
 import json
 import sys
 from collections.abc import Callable, Iterable
-from decimal import Decimal
 from functools import partial
 
 import pyarrow as pa
@@ -50,8 +49,26 @@ def listing_block(html: Column) -> Column:
     return map_pages("decode_listing_block", _new_reader, _BLOCK, html)
 
 
+class _Fraction:
+    """A JSON number with a point or an exponent, kept as it was written."""
+
+    def __init__(self, literal: str):
+        self.literal = literal
+
+    def __str__(self) -> str:
+        return self.literal
+
+    def __bool__(self) -> bool:
+        return bool(self.literal.lower().partition("e")[0].strip("-0."))
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _new_reader() -> Callable[[str], dict | None]:
-    return partial(_first_block, decoder=json.JSONDecoder(parse_float=Decimal))
+    decoder = json.JSONDecoder(parse_float=_Fraction, parse_constant=_refuse)
+    return partial(_first_block, decoder=decoder)
 
 
 def _first_block(page: str, decoder: json.JSONDecoder) -> dict | None:
@@ -60,7 +77,7 @@ def _first_block(page: str, decoder: json.JSONDecoder) -> dict | None:
             match decoder.decode(script):
                 case {"@type": "RealEstateListing"} as block:
                     return _as_texts(block)
-        except (ValueError, ArithmeticError, RecursionError):
+        except (ValueError, RecursionError):
             continue
     return None
 
@@ -85,7 +102,20 @@ def _filled_texts(members: dict, names: Iterable[str]) -> tuple[str, ...]:
 
 def _text(value) -> str:
     """Any JSON value as text. Half a surrogate pair has no UTF-8 form and becomes ``?``."""
-    if isinstance(value, (list, dict)):
-        value = json.dumps(value, ensure_ascii=False, default=float)
-    text = str(value)
+    text = _json_text(value) if isinstance(value, (list, dict)) else str(value)
     return text if text.isascii() else text.encode(errors="replace").decode()
+
+
+def _json_text(value) -> str:
+    """One line of JSON in which numbers stay as written."""
+    match value:
+        case str():
+            return json.encoder.encode_basestring(value)
+        case dict():
+            members = (f"{_json_text(name)}: {_json_text(each)}" for name, each in value.items())
+            return f"{{{', '.join(members)}}}"
+        case list():
+            return f"[{', '.join(map(_json_text, value))}]"
+        case _Fraction():
+            return value.literal
+    return json.dumps(value)
