@@ -1,10 +1,9 @@
 """Recognises a home that is advertised again with new photos, from what the adverts say of it.
 
-Two listings match if they agree on all parts of some signature and their prices are close. Each
-signature leaves out something that agents misspell, omit or reword, so a few of them together
-tolerate such differences. Listings with the same signature are linked in order of price, each to
-the next: that connects exactly the listings that comparing all pairs would connect. Listings
-without a price come first, and so are tied to the cheapest.
+Two listings match if they have as many bedrooms, agree on all parts of some signature, have close
+prices and do not give different door numbers. Each signature leaves out something that agents
+misspell, omit or reword, so a few of them together tolerate such differences. Listings with the
+same signature are linked in order of price, each to the next, rather than in all pairs.
 """
 
 from functools import reduce
@@ -14,33 +13,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.functions import listing_fields as fields
+from doorstep.functions.addresses import door, street_key
 from doorstep.functions.numbers import parse_price
 from doorstep.functions.postcodes import compact, district
+from doorstep.functions.text import let, or_empty, or_null
 from doorstep.operators.entities import shared_photos
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import newest_listings
 from doorstep.operators.ordering import OrderedGroups
-from doorstep.workspace import materialize
+from doorstep.workspace import materialize, stage
 
 # Each kind of evidence, and the traits that must all be known and equal for it.
 _SIGNATURES = {
     "street and size": ("district", "street", "floor_sq_ft"),
     "postcode and size": ("postcode", "floor_sq_ft"),
-    "rooms and size": ("district", "kind", "beds", "baths", "tenure", "floor_sq_ft"),
-    "house number": ("district", "street", "house_number", "kind", "beds"),
-    "description": ("district", "beds", "description"),
+    "rooms and size": ("district", "kind", "baths", "tenure", "floor_sq_ft"),
+    "house number": ("district", "street", "door", "kind"),
 }
 
 # The same, for evidence that also needs at least this many features in common.
 _FEATURE_SIGNATURES = {
     "street and features": (("district", "street"), 3),
-    "street, rooms and features": (("district", "street", "kind", "beds"), 2),
-    "postcode, rooms and features": (("postcode", "kind", "beds"), 2),
-    "rooms and features": (("district", "kind", "beds"), 4),
+    "street, rooms and features": (("district", "street", "kind"), 2),
+    "postcode, rooms and features": (("postcode", "kind"), 2),
+    "rooms and features": (("district", "kind"), 4),
 }
 
-# Shorter descriptions are stock phrases.
-_SHORTEST_DESCRIPTION = 100
+# Descriptions match if they share half of their runs of five words, stock wording aside. They are
+# compared if they agree in any of their few least hashes of such runs.
+_SHINGLE_WORDS = 5
+_MIN_SIMILARITY = 0.5
+_LEAST_HASHES = 6
+
+# Wording is stock if more than this many listings, and more than this share of all, use it.
+_STOCK_LISTINGS, _STOCK_SHARE = 10, 0.001
 
 
 def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
@@ -54,57 +60,89 @@ def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
 def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
     """Links from a ``property_id`` to a greater ``matched_id``, with the kinds of ``evidence``.
 
-    ``price_ratio`` is the higher price over the lower, if both are known. Photos play no part.
+    ``price_ratio`` is the higher price over the lower. A listing without a price could be at any,
+    so it is linked to each group of close prices, with a null ratio. Photos play no part.
     """
-    signed = materialize(
-        _traits(raw)
-        .select("property_id", "price", F.inline(_signatures()))
-        .where(F.isnotnull("signature"))
-    )
+    signed = materialize(_signed(_traits(raw)))
+    listing = "property_id", "price", "door", "wording"
+    unpriced = F.max(F.when(F.isnull("price"), F.struct(*listing))).alias("unpriced")
     # Most signatures occur once, and need not be put in order.
-    repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
-    shared = look_up(signed, repeated, ["signature"], "left_semi")
+    repeated = signed.groupBy("signature").agg(unpriced, F.count("*").alias("n")).where("n > 1")
+    shared = look_up(signed, repeated, ["signature"])
     by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
-    ends = "property_id", "previous.property_id"
-    pair = F.least(*ends).alias("property_id"), F.greatest(*ends).alias("matched_id")
-    is_close = F.isnull("price_ratio") | (F.col("price_ratio") <= 1 + price_tolerance)
-    neighbours = by_price.with_neighbours("property_id", "price").rows
+
+    is_close = F.col("price") / F.col("previous.price") <= 1 + price_tolerance
+    other = F.when(F.isnull("price") | is_close, F.col("previous")).otherwise(F.col("unpriced"))
+    pairs = by_price.with_neighbours(*listing).rows.withColumn("other", other)
+    common = F.size(F.array_intersect("wording", "other.wording"))
+    similarity = common / F.size(F.array_union("wording", "other.wording"))
+    conflict = (F.col("door") != F.col("other.door")) | (similarity < _MIN_SIMILARITY)
+    ends = "property_id", "other.property_id"
     return (
-        neighbours.withColumn("price_ratio", F.col("price") / F.col("previous.price"))
-        .where(F.isnotnull("previous") & is_close)
-        .groupBy(*pair, "price_ratio")
+        pairs.where(F.isnotnull("other") & ~F.coalesce(conflict, F.lit(False)))
+        .groupBy(
+            F.least(*ends).alias("property_id"),
+            F.greatest(*ends).alias("matched_id"),
+            (F.col("price") / F.col("other.price")).alias("price_ratio"),
+        )
         .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
     )
 
 
 def _traits(raw: DataFrame) -> DataFrame:
     """What each listing says of its home, in forms that survive retyping."""
-    is_prose = F.length("property_description") >= _SHORTEST_DESCRIPTION
-    listings = newest_listings(
-        raw,
-        *fields.DESCRIBING_COLUMNS,
-        fields.floor_area().alias("floor_sq_ft"),
-        F.when(is_prose, F.xxhash64("property_description")).alias("description"),
-    )
+    size = fields.floor_area().alias("floor_sq_ft")
+    listings = stage(newest_listings(raw, *fields.DESCRIBING_COLUMNS, size, "property_description"))
     price = parse_price("price")
     full_postcode = F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw"))
-    first_word = F.regexp_substr("property_address", F.lit(r"\p{L}+"))
-    house_number = F.regexp_substr("property_address", F.lit(r"\A[0-9]+[A-Za-z]?\b"))
+    beds_in_title = or_null(F.regexp_extract("listing_name", r"(?i)\A\s*(\d+) bed", 1))
+    beds = F.coalesce(F.regexp_substr("num_beds_raw", F.lit(r"[1-9]\d*")), beds_in_title, F.lit("1"))
     features = F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))
     return listings.select(
         "property_id",
         F.when(price > 0, price).alias("price"),
         fields.likely_district().alias("district"),
         full_postcode.alias("postcode"),
-        F.soundex(first_word).alias("street"),
-        house_number.alias("house_number"),
+        street_key("property_address").alias("street"),
+        door("property_address").alias("door"),
         fields.home_kind().alias("kind"),
-        fields.room_count("num_beds_raw").alias("beds"),
+        beds.alias("beds"),
         fields.room_count("num_baths_raw").alias("baths"),
         F.coalesce(fields.stated_tenure(), F.lit(fields.UNKNOWN)).alias("tenure"),
         F.sort_array(features).alias("features"),
         "floor_sq_ft",
-        "description",
+    ).join(_own_wording(listings), "property_id", "left")
+
+
+def _own_wording(listings: DataFrame) -> DataFrame:
+    """The sorted hashes of each description's word shingles, without those that are stock."""
+
+    def shingles(words: Column) -> Column:
+        count = F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1))
+        firsts = F.slice(words, 1, count)
+        return F.transform(firsts, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_WORDS)))
+
+    words = F.regexp_extract_all(F.lower(or_empty("property_description")), F.lit(r"(?U)\w+"), 0)
+    each_once = F.explode(F.array_distinct(let(words, shingles))).alias("shingle")
+    uses = listings.select("property_id", each_once)
+    most_users = max(_STOCK_LISTINGS, _STOCK_SHARE * listings.count())
+    stock = stage(uses.groupBy("shingle").count().where(F.col("count") > most_users))
+    own = look_up(uses, stock, ["shingle"], "left_anti")
+    return own.groupBy("property_id").agg(F.sort_array(F.collect_list("shingle")).alias("wording"))
+
+
+def _signed(traits: DataFrame) -> DataFrame:
+    """A row for each listing and signature, with the ``wording`` if that is the evidence.
+
+    A listing with a door number is signed once more with it, so that a neighbour whose price lies
+    between those of two adverts cannot keep them apart.
+    """
+    rows = traits.select("*", F.inline(_signatures())).where(F.isnotnull("signature"))
+    # Hashing leaves out nulls, so without a door both are the same.
+    both = F.array_distinct(F.array(F.xxhash64("signature"), F.xxhash64("signature", "door")))
+    wording = F.when(F.col("evidence") == "description", F.col("wording")).alias("wording")
+    return rows.select(
+        "property_id", "price", "door", wording, "evidence", F.explode(both).alias("signature")
     )
 
 
@@ -113,7 +151,7 @@ def _signatures() -> Column:
 
     def signed(evidence: str, traits: tuple[str, ...], *more: Column) -> Column:
         all_known = reduce(and_, map(F.isnotnull, traits))
-        signature = F.when(all_known, F.xxhash64(F.lit(evidence), *traits, *more))
+        signature = F.when(all_known, F.xxhash64(F.lit(evidence), "beds", *traits, *more))
         return F.struct(F.lit(evidence).alias("evidence"), signature.alias("signature"))
 
     # Either advert may have one feature that the other lacks.
@@ -125,7 +163,9 @@ def _signatures() -> Column:
         telling = F.filter(feature_sets, lambda each: F.size(each) >= fewest)
         return F.transform(telling, lambda each: signed(evidence, traits, each))
 
+    least_hashes = F.slice(F.coalesce("wording", F.array()), 1, _LEAST_HASHES)
     return F.concat(
         F.array(*(signed(evidence, traits) for evidence, traits in _SIGNATURES.items())),
         *(signed_sets(evidence, *rule) for evidence, rule in _FEATURE_SIGNATURES.items()),
+        F.transform(least_hashes, lambda each: signed("description", ("district",), each)),
     )

@@ -134,7 +134,6 @@ def test_matching_without_photos_recovers_the_homes_that_photos_reveal(spark, la
         for groups in (truth, found)
     )
     agreed = len(true_pairs & found_pairs)
-    print(len(true_pairs), len(found_pairs), agreed)
     assert agreed >= 0.7 * len(true_pairs)
     assert agreed >= 0.7 * len(found_pairs)
 
@@ -161,3 +160,55 @@ def test_only_relistings_without_a_shared_photo_are_linked(spark, tmp_path):
     (link,) = entities.relisted_home_matching(spark, data_dir).collect()
     assert (link.property_id, link.matched_id, link.price_ratio) == ("1", "2", 1.05)
     assert "street and size" in link.evidence
+
+
+def test_relistings_are_told_from_look_alike_neighbours(spark, tmp_path):
+    # Made-up homes of one district and price range, every advert with photos of its own.
+    chance, rows, relisted = random.Random(8), [], set()
+    small_print = "Viewing is strictly by appointment with the selling agent. " * 3
+
+    def word() -> str:
+        return "".join(chance.choices(ascii_lowercase, k=7))
+
+    def advert(name: str, address: str, beds: int, size: int | None, words: list[str]) -> None:
+        rows.append(listing(
+            name,
+            listing_name=f"{beds} bed flat for sale",
+            num_beds_raw=str(beds),
+            property_address=address,
+            price=str(chance.randrange(280_000, 320_000)),
+            square_footage_raw=size and f"{size} sq ft",
+            property_description=f"{' '.join(words)}. {small_print}",
+            all_image_urls_json=json.dumps([f"{name}.jpg"]),
+        ))
+
+    for number in range(1, 61):
+        street, size, words = word().title(), 500 + number, [word() for _ in range(30)]
+        reworded = [*words[:12], word(), *words[13:]]
+        advert(f"{number}a", f"{number} {street} Road, Testford QX3", 2, size, words)
+        advert(f"{number}b", *[
+            (f"{street.upper()} RD QX3", 2, size, [word()]),
+            (f"{number} {street} Rd, Testford", 2, None, [word()]),
+            ("Address on request", 2, None, reworded),
+        ][number % 3])
+        relisted.add((f"{number}a", f"{number}b"))
+        advert(f"{number}-more-beds", f"{street} Road, Testford QX3", 3, size, [word()])
+        if number % 3 == 1:
+            advert(f"{number}-next-door", f"{number + 2} {street} Road QX3", 2, size, words)
+    advert("oak", "Flat 1, Oak Road", 1, 900, [])
+    advert("mill", "Flat 9, Mill Lane", 3, 900, [])
+    advert("mill too", "Flat 1, Mill Lane", 1, None, [])
+    advert("small", "Address on request", 1, 950, [])
+    advert("large", "Address on request", 4, 950, [])
+
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert {(link.property_id, link.matched_id) for link in links} == relisted
+
+
+def test_a_listing_without_a_price_is_linked_at_every_price(spark, tmp_path):
+    rows = [
+        listing(name, property_address="5 Saddle Walk QX3", price=price)
+        for name, price in {"a": "POA", "b": "300000", "c": "900000"}.items()
+    ]
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert sorted(link[:3] for link in links) == [("a", "b", None), ("a", "c", None)]
