@@ -58,9 +58,20 @@ def close_pairs(probes: DataFrame, probe: str, known: DataFrame, target: str) ->
 def candidate_pairs(
     probes: DataFrame, probe: str, known: DataFrame, target: str, crowd: int = 32
 ) -> DataFrame:
-    """Pairs that share a context. One with over ``crowd`` known rows is narrowed down first."""
-    probes = probes.withColumns({"context": F.lit(0), "text": F.lower(probe)})
-    known = known.withColumns({"context": F.lit(0), "text": F.lower(target)})
+    """Pairs that share a context. Only hashes are shuffled until the pairs are known."""
+    probes = probes.withColumn("probe_hash", F.xxhash64(probe))
+    known = known.withColumn("known_hash", F.xxhash64(target))
+    pairs = _sharing_a_context(
+        probes.select("probe_hash", F.lit(0).alias("context"), F.lower(probe).alias("text")),
+        known.select("known_hash", F.lit(0).alias("context"), F.lower(target).alias("text")),
+        crowd,
+    )
+    with_texts = look_up(look_up(pairs.distinct(), probes, ["probe_hash"]), known, ["known_hash"])
+    return with_texts.drop("probe_hash", "known_hash")
+
+
+def _sharing_a_context(probes: DataFrame, known: DataFrame, crowd: int) -> DataFrame:
+    """Joins on contexts. One with over ``crowd`` known rows is narrowed down first."""
     found = []
     while True:
         probes, known = _narrow(probes, _EDITED), _narrow(known, _UNEDITED)
