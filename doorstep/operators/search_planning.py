@@ -82,21 +82,22 @@ def outstanding_requests(
 ) -> DataFrame:
     """What each full search is known to need, but has no good response to.
 
-    ``kind`` is ``search``, ``segment`` or ``page``. Pages beyond the result cap would be empty, and
-    those of a segment that was split are covered by its halves, so neither are asked for.
+    ``kind`` is ``search``, ``segment`` or ``page``. The pages of a segment that was split are
+    covered by its halves. ``beyond_cap`` marks those after the last that the site is known to fill.
     """
     answers = materialize(_first_answers(search_pages))
     searching = of_runs_that("search", runs, runs)
     segments = materialize(_reached_segments(answers, searching, defaults))
     unsegmented = _answered_searches(answers, searching, defaults).where(F.isnull("segments"))
     unsplit = segments.where(F.col("outcome").isin("complete", "over_cap"))
-    shown = F.least("result_count", F.lit(RESULT_CAP)).alias("result_count")
-    paged = unsegmented.select(*_REQUEST, shown).union(unsplit.select(*_REQUEST, shown))
-    pages = _with_page_numbers(paged)
+    counted = *_REQUEST, "result_count"
+    pages = _with_page_numbers(unsegmented.select(*counted).union(unsplit.select(*counted)))
+    beyond_cap = F.col("page_no") > RESULT_CAP // PAGE_SIZE
     needed = (
         searching.select("run_id", F.col("search_url").alias("url"), F.lit("search").alias("kind"))
         .union(segments.select(*_REQUEST, F.lit("segment")))
-        .union(pages.select("run_id", page_url("url", "page_no"), F.lit("page")))
+        .withColumn("beyond_cap", F.lit(False))
+        .union(pages.select("run_id", page_url("url", "page_no"), F.lit("page"), beyond_cap))
     )
     return needed.join(answers, _REQUEST, "left_anti")
 
