@@ -11,18 +11,13 @@ from pyspark.sql import functions as F
 from doorstep.functions.listing_fields import floor_area
 from doorstep.functions.numbers import parse_price
 from doorstep.operators.latest import newest_listings
-from doorstep.session import side_by_side
+from doorstep.session import shuffle_tasks, side_by_side
 from doorstep.settings import DEFAULTS
 from doorstep.workspace import materialize
 
 _AXES = ("price", "floor_sq_ft")
 _STARTS = 4
 
-# The grid, in standard deviations. Its outermost cells also take the points beyond its reach.
-_GRID_REACH = 8
-_CELL_WIDTH = 1 / 64
-_GRID_TASKS = 2
-
 
 class Segments(NamedTuple):
     """Each listing's ``segment``, and the size and centre of each segment."""
@@ -65,30 +60,15 @@ def _cluster(listings: DataFrame, count: int) -> DataFrame:
     if not varying:
         return listings.withColumn("prediction", F.lit(0))
     points = listings.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)} | varying)
-    position = array_to_vector(F.array("x", "y"))
-    model = _best_of_several_fits(_grid_cells(points).withColumn("features", position), count)
-    return model.transform(points.withColumn("features", position))
+    points = points.withColumn("features", array_to_vector(F.array("x", "y")))
+    # A layout that depends on the ids alone makes the seeded starts the same at every execution.
+    dealt = points.repartition(shuffle_tasks(points), "property_id")
+    points = materialize(dealt.sortWithinPartitions("property_id"))
+    return _best_of_several_fits(points, count).transform(points)
 
 
-def _best_of_several_fits(cells: DataFrame, count: int) -> KMeansModel:
+def _best_of_several_fits(points: DataFrame, count: int) -> KMeansModel:
     """A single start often spends a cluster on a few mistyped prices."""
-    k_means = partial(KMeans, k=count, weightCol="weight", maxIter=20, tol=0.02)
-    starts = [k_means(seed=seed) for seed in range(_STARTS)]
-    models = side_by_side(cells.sparkSession, *(partial(start.fit, cells) for start in starts))
+    starts = [KMeans(k=count, maxIter=20, tol=0.02, seed=seed) for seed in range(_STARTS)]
+    models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost)
-
-
-def _grid_cells(points: DataFrame) -> DataFrame:
-    """The mean and number of the points in each cell of a fine grid.
-
-    K-means then passes over about a million cells at most, however many listings there are. The
-    cells are laid out the same way on any cluster, so that its seeded starts are the same too.
-    """
-    cell = F.array(*(
-        F.floor(F.least(F.greatest(axis, F.lit(-_GRID_REACH)), F.lit(_GRID_REACH)) / _CELL_WIDTH)
-        for axis in "xy"
-    ))
-    cells = points.groupBy(cell.alias("cell")).agg(
-        F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight")
-    )
-    return materialize(cells.repartition(_GRID_TASKS, F.hash("cell")).sortWithinPartitions("cell"))
