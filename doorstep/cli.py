@@ -21,7 +21,9 @@ def _moment(text: str) -> datetime:
 _OPTIONS = {
     "output_dir": (str, "where to write; by default a new folder under spark.checkpoint.dir"),
     "csv_path": (str, "raw CSV files to use in place of the table raw_files; may be a glob"),
-    "id_lists": (str, "a folder of saved id lists to use in place of the table id_file_lines"),
+    "id_lists": (str, "an id file, or a folder of saved lists, in place of the table id_file_lines"),
+    "run_id": (int, "the run whose pages and settings a plain id file is resumed with"),
+    "html_dir": (str, "a folder of saved debug_detail_ID_TIME.html files, in place of detail_pages"),
     "fetched_before": (_moment, "use only pages fetched before this time (UTC)"),
     "stopped_at": (_moment, "the time (UTC) at which the first pass stops"),
     "append_from": (str, "the month, as yyyy-MM, at which the second instalment begins"),

@@ -9,9 +9,10 @@ from doorstep.functions.numbers import is_digits
 from doorstep.functions.responses import is_good
 from doorstep.functions.search_results import listing_ids, reported_count
 from doorstep.operators.id_lists import listed_ids
-from doorstep.operators.joins import look_up
+from doorstep.operators.joins import look_up, might_match
 from doorstep.operators.latest import once_per
 from doorstep.operators.ordering import OrderedGroups
+from doorstep.operators.run_requests import of_runs_that, runs_that
 from doorstep.schemas import FETCH_ORDER, RUN_LISTING
 from doorstep.settings import TEST_RUN_IDS
 from doorstep.workspace import materialize
@@ -40,12 +41,15 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
     )
 
 
-def collect_ids(search_pages: DataFrame) -> DataFrame:
-    """Each run's distinct ids, with their ``position`` in the order in which it first saw them."""
-    in_order = OrderedGroups.of(first_sightings(search_pages), ["run_id"], _SIGHTING_ORDER)
-    return in_order.with_position("position").rows.select(
-        *RUN_LISTING, "position", F.col("fetch_id").alias("first_fetch_id"), "pages_seen"
-    )
+def firsts_of_runs_that(action: str, search_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """The ``first_sightings`` of the runs with this action. No page is shuffled to find them."""
+    pages = might_match(search_pages, runs_that(action, runs), ["run_id"])
+    return of_runs_that(action, first_sightings(pages), runs)
+
+
+def in_sighting_order(firsts: DataFrame, slices: int | None = None) -> OrderedGroups:
+    """Each run's ``first_sightings``, in the order in which it made them."""
+    return OrderedGroups.of(firsts, ["run_id"], _SIGHTING_ORDER, slices)
 
 
 def first_few(firsts: DataFrame, limit: int = TEST_RUN_IDS) -> DataFrame:

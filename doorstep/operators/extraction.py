@@ -14,7 +14,7 @@ from doorstep.functions.markup import select_elements
 from doorstep.functions.page_fields import FieldGroup
 from doorstep.functions.responses import has_status, is_good
 from doorstep.operators.geocoding import complete_postcodes
-from doorstep.operators.joins import look_up
+from doorstep.operators.joins import look_up, might_match
 from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING
 from doorstep.settings import DEFAULTS, Settings
@@ -56,8 +56,16 @@ def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     Postcodes are those on the page. Works on streams too.
     """
-    extracted = with_fields_if_good(
-        pages.where(has_status(200)),
+    extracted = with_fields_if_good(pages.where(has_status(200)), *raw_fields(settings))
+    return extracted.where("good").withColumns({
+        "source_url": source_url(settings),
+        "scrape_timestamp": scrape_time("fetched_at"),
+    }).select("run_id", *RAW_COLUMNS, *FETCH_ORDER, "reason")
+
+
+def raw_fields(settings: Settings) -> list[FieldGroup]:
+    """Everything that a raw row takes from a page, and the verdict on that page."""
+    return [
         page_fields.verdict(),
         page_fields.listing_data(),
         page_fields.rooms(),
@@ -67,11 +75,17 @@ def extract_responses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         page_fields.features(),
         page_fields.gallery(settings.image_cdn_domain),
         page_fields.broker(),
-    )
-    return extracted.where("good").withColumns({
-        "source_url": F.concat(F.lit(settings.detail_page_url_prefix), "property_id", F.lit("/")),
-        "scrape_timestamp": utc_text("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-    }).select("run_id", *RAW_COLUMNS, *FETCH_ORDER, "reason")
+    ]
+
+
+def source_url(settings: Settings) -> Column:
+    """Where the site serves the listing ``property_id``."""
+    return F.concat(F.lit(settings.detail_page_url_prefix), "property_id", F.lit("/"))
+
+
+def scrape_time(moment: Column | str) -> Column:
+    """A timestamp as raw rows write it, which sorts as time does."""
+    return utc_text(moment, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def extract_listings(
@@ -86,6 +100,22 @@ def extract_listings(
     return complete_postcodes(first_good, runs, postcodes, settings)
 
 
+def extract_listed(
+    work: DataFrame,
+    pages: DataFrame,
+    runs: DataFrame,
+    postcodes: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The entries of the work lists that give a raw row, with its columns.
+
+    Pages that no list asks for are dropped at the scan, before they are parsed.
+    """
+    listings = extract_listings(might_match(pages, work, RUN_LISTING), runs, postcodes, settings)
+    saved = listings.where(F.isnull("reason")).select("run_id", *RAW_COLUMNS)
+    return look_up(work, saved, RUN_LISTING)
+
+
 def rejected_responses(pages: DataFrame) -> DataFrame:
     """Each good response that gives no raw row, whole and once, with the ``reason``."""
     judged = with_fields_if_good(pages.where(has_status(200)), page_fields.verdict())

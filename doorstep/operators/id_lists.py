@@ -34,21 +34,21 @@ def work_lists(id_lines: DataFrame) -> DataFrame:
     )
 
 
-def contiguous_batches(id_lines: DataFrame, fetchers: int = 25) -> DataFrame:
-    """Cuts each list into at most ``fetchers`` batches of equal size, the last perhaps shorter.
-
-    A batch is one row, so lists of hundreds of millions of ids need more ``fetchers``.
-    """
+def batched_entries(id_lines: DataFrame, fetchers: int = 25) -> DataFrame:
+    """Cuts each list into at most ``fetchers`` batches of equal size, the last perhaps shorter."""
     entries = listed_ids(id_lines)
     sizes = entries.groupBy("run_id").agg(divide_up(F.count("*"), fetchers).alias("batch_size"))
     batch_no = divide_down(F.col("position") - 1, F.col("batch_size")) + 1
+    return look_up(_numbered(entries), sizes, ["run_id"]).select(
+        "run_id", batch_no.cast("int").alias("batch_no"), "line_no", "property_id"
+    )
+
+
+def contiguous_batches(id_lines: DataFrame, fetchers: int = 25) -> DataFrame:
+    """The same with one row for each batch, which must therefore fit in memory."""
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "property_id")))
-    return (
-        look_up(_numbered(entries), sizes, ["run_id"])
-        .groupBy("run_id", batch_no.cast("int").alias("batch_no"))
-        .agg(
-            F.min("line_no").alias("first_line_no"),
-            F.count("*").alias("id_count"),
-            in_order["property_id"].alias("property_ids"),
-        )
+    return batched_entries(id_lines, fetchers).groupBy("run_id", "batch_no").agg(
+        F.min("line_no").alias("first_line_no"),
+        F.count("*").alias("id_count"),
+        in_order["property_id"].alias("property_ids"),
     )

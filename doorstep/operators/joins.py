@@ -1,4 +1,4 @@
-"""A many-to-one join that stays parallel when one key holds much of the many side."""
+"""Joins that stay parallel when one key holds much of a side, and that spare wide rows a shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# The most 64-bit words in a Bloom filter, and the bits that a key sets in its word. That lets
+# through under 1% of other keys for five million keys, and more as the filter fills.
+_FILTER_WORDS = 2**21
+_BITS_PER_KEY = 3
+
 
 def look_up(
     rows: DataFrame,
@@ -32,3 +37,20 @@ def look_up(
         salted_hash = F.when(lacks_key, F.xxhash64(*spread_by)).otherwise(key_hash)
     left, right = rows.withColumn(_KEY_HASH, salted_hash), table.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``, and a few others, without shuffling any of them.
+
+    The keys are folded into a Bloom filter, which can be broadcast however many they are. Use it
+    ahead of costly work on wide rows, and join exactly once the rows are narrow.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(_FILTER_WORDS))
+    mask = reduce(lambda one, other: one.bitwiseOR(other), (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
+        for place in (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
+    ))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -33,9 +33,14 @@ class OrderedGroups:
     order: list[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slices the rows. The bounds come from a sample, so a checkpoint pins them down."""
-        ranged = rows.repartitionByRange(*keys, *order)
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> OrderedGroups:
+        """Slices the rows, by default as their size calls for.
+
+        The bounds come from a sample, so a checkpoint pins them down.
+        """
+        ranged = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         key = F.struct(*keys)
         edges = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("keys"))

@@ -26,20 +26,39 @@ def _array_over_fields(template: str) -> Column:
     return F.expr(f"array({', '.join(_for_each_field(template))})")
 
 
-def first_row_fields(raw: DataFrame, shown_chars: int = 120) -> DataFrame:
+def _shortened(value: Column, shown_chars: int = 120) -> Column:
+    cut = F.concat(F.substring(value, 1, shown_chars), F.lit("..."))
+    return F.when(F.length(value) > shown_chars, cut).otherwise(value).alias("shown")
+
+
+def first_row_fields(raw: DataFrame) -> DataFrame:
     """Every field of each run's first row, with long values shortened."""
     first_rows = first_per(raw, ["run_id"], ["row_no"])
     value = or_empty("value")
-    shortened = F.concat(F.substring(value, 1, shown_chars), F.lit("..."))
     return first_rows.select("run_id", _each_value()).select(
         "run_id",
         _field_name(F.col("at")),
         (F.col("at") + 1).alias("field_no"),
-        F.when(F.length(value) > shown_chars, shortened).otherwise(value).alias("shown"),
+        _shortened(value),
         F.length(value).cast("bigint").alias("chars"),
     )
 
 
+def page_report(pages: DataFrame) -> DataFrame:
+    """Every field of each page that was extracted, and the landmarks of each one that was not."""
+
+    def named(values: dict[str, Column]) -> Column:
+        return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
+
+    fields = {name: or_empty(name) for name in RAW_COLUMNS if name != "scrape_timestamp"}
+    found = {name: F.when(F.col(name), "FOUND") for name in ("has_listing_block", "has_description")}
+    found |= {name: F.col(name) for name in ("heading", "address")}
+    extracted = F.isnull("reason").alias("extracted")
+    shown = F.explode(F.when(extracted, named(fields)).otherwise(named(found)))
+    rows = pages.select("fetch_id", "property_id", extracted, shown.alias("field_name", "shown"))
+    return rows.withColumn("shown", _shortened(F.coalesce("shown", F.lit("NOT FOUND"))))
+
+
 def fill_rates(raw: DataFrame) -> DataFrame:
     """For each field: how often it is filled, with how many different values, and how long.
 

@@ -3,6 +3,8 @@
 Spark's CSV reader needs files, and after an unclosed quote it cannot tell a damaged record from a
 sound one. The patterns here can. All their repeats are possessive, so they take linear time and
 no stack, however long a field is. A quote that does not open a field is an ordinary character.
+
+A large file may come as several rows, each with the header and its number of ``records_before``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,8 @@ from doorstep.workspace import materialize
 
 _QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD_OR_STUMP = rf'(?:{_QUOTED}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD_OR_STUMP}(?:,{_FIELD_OR_STUMP})*+)"
+FIELDS = rf"{_FIELD_OR_STUMP}(?:,{_FIELD_OR_STUMP})*+"
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({FIELDS})"
 _FIELD = rf'\G({_QUOTED}"[^,]*+|(?!")[^,]*+),'
 
 # Put after a record's last field, where an unclosed quote keeps it from being reached. No field
@@ -31,6 +34,7 @@ def split_records(files: DataFrame) -> DataFrame:
     """
     numbered = _with_header_problem(files).select(
         "file_id",
+        "records_before",
         "problem",
         F.posexplode(
             F.when(F.isnull("problem"), _after_header()).otherwise(F.array("csv_text"))
@@ -42,7 +46,7 @@ def split_records(files: DataFrame) -> DataFrame:
     values = F.when(F.isnull("problem"), F.transform("fields", _value))
     return judged.withColumn("values", values).select(
         "file_id",
-        (F.col("at") + 1).alias("record_no"),
+        (F.col("records_before") + F.col("at") + 1).alias("record_no"),
         *(F.col("values")[at].alias(name) for at, name in enumerate(RAW_COLUMNS)),
         "problem",
         F.when(F.isnotnull("problem"), F.col("record")).alias("bad_text"),
@@ -53,14 +57,19 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each file's verdict, its sound and damaged records, and the first file with the same text."""
     records = F.when(F.isnull("problem"), _after_header()).otherwise(F.array())
     sound = F.filter(records, lambda record: _is_sound(_written_fields(record)))
+    pieces = _with_header_problem(files).select(
+        "file_id",
+        "file_name",
+        "problem",
+        F.size(records).alias("all_records"),
+        F.size(sound).alias("good_records"),
+        F.struct("records_before", F.sha2("csv_text", 256)).alias("digest"),
+    )
     counted = materialize(
-        _with_header_problem(files).select(
-            "file_id",
-            "file_name",
-            "problem",
-            F.size(records).cast("bigint").alias("all_records"),
-            F.size(sound).cast("bigint").alias("good_records"),
-            F.sha2("csv_text", 256).alias("digest"),
+        pieces.groupBy("file_id", "file_name", "problem").agg(
+            F.sum("all_records").alias("all_records"),
+            F.sum("good_records").alias("good_records"),
+            F.sha2(F.sort_array(F.collect_list("digest")).cast("string"), 256).alias("digest"),
         )
     )
     originals = counted.groupBy("digest").agg(F.min("file_id").alias("original"))
@@ -82,6 +91,8 @@ def _with_header_problem(files: DataFrame) -> DataFrame:
         header != F.split(F.lit(",".join((*RAW_COLUMNS, _END))), ","), "bad_header"
     )
     records = F.regexp_extract_all("csv_text", F.lit(_RECORD))
+    if "records_before" not in files.columns:
+        files = files.withColumn("records_before", F.lit(0))
     return files.withColumn("records", records).withColumn("problem", problem)
 
 

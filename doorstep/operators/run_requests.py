@@ -52,7 +52,11 @@ def validate_requests(runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFra
     )
 
 
+def runs_that(action: str, runs: DataFrame) -> DataFrame:
+    """The ``run_id`` of accepted runs whose action is ``search``, ``test`` or ``resume``."""
+    return validate_requests(runs).where(F.col("action") == action).select("run_id")
+
+
 def of_runs_that(action: str, rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of accepted runs whose action is ``search``, ``test`` or ``resume``."""
-    chosen = validate_requests(runs).where(F.col("action") == action).select("run_id")
-    return look_up(rows, chosen, ["run_id"], "left_semi")
+    """The rows of those runs. They may be shuffled, so they should be narrow."""
+    return look_up(rows, runs_that(action, runs), ["run_id"]).select(rows.columns)

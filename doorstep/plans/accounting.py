@@ -5,24 +5,21 @@ from pyspark.sql import DataFrame, SparkSession
 from doorstep.operators import accounting, profiling
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.sources.id_files import write_id_lists
-from doorstep.sources.tables import read_for_parsing, read_table, read_tables
+from doorstep.sources.tables import read_table, read_tables
 from doorstep.workspace import execution_folder
 
-
-def _run_records(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    id_sources = read_tables(spark, data_dir, "search_pages", "id_file_lines")
-    return [*id_sources, read_for_parsing(spark, data_dir, "detail_pages")]
+_RUN_RECORDS = ("search_pages", "id_file_lines", "detail_pages")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gives each run's closing report: ids listed, rows saved, ids failed and time taken."""
     runs = read_table(spark, data_dir, "crawl_runs")
-    return accounting.summarise_runs(runs, *_run_records(spark, data_dir))
+    return accounting.summarise_runs(runs, *read_tables(spark, data_dir, *_RUN_RECORDS))
 
 
 def unresolved_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lists the ids that gave no raw row, with the cause, and saves them to resume from."""
-    ids = accounting.unresolved(*_run_records(spark, data_dir))
+    ids = accounting.unresolved(*read_tables(spark, data_dir, *_RUN_RECORDS))
     lists = OrderedGroups.of(ids, ["run_id"], ["property_id"])
     folder = execution_folder(spark, output_dir, "unresolved")
     write_id_lists(lists.with_position("line_no").rows, folder, "line_no")

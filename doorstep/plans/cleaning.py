@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from doorstep.operators import cleaning, cleaning_reports
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import once_per
-from doorstep.schemas import ROW_KEY
+from doorstep.schemas import CLEAN_COLUMNS, ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, OBFUSCATING, Settings
-from doorstep.sources.csv_files import append_csv
+from doorstep.sources.csv_files import append_csv, read_csv
+from doorstep.sources.derived_tables import replace_keys
 from doorstep.sources.folders import write_report
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import execution_folder, output_folder, table_folder
+from doorstep.workspace import execution_folder, output_folder, stage, table_folder
 
 
 def clean_listings(
@@ -20,7 +21,7 @@ def clean_listings(
 ) -> DataFrame:
     """Cleans the archive into CSV for the database, and reports the rows left after each filter.
 
-    It is one pass without a shuffle; the counts are taken on the way.
+    It is one pass without a shuffle; the counts are taken on the way, and the result is the CSV.
     """
     checked = cleaning.check(read_table(spark, data_dir, "raw_listings"), settings)
     folder = execution_folder(spark, output_dir, "clean")
@@ -28,7 +29,10 @@ def clean_listings(
     counted = checked.observe(funnel, *cleaning.funnel_counts())
     append_csv(cleaning.clean_checked(counted, settings), f"{folder}/clean")
     write_report(spark, folder, funnel.get)
-    return cleaning.clean_checked(checked, settings)
+    # CSV has one way to write both a missing value and an empty one.
+    nullable = ["lease_years_remaining"] + (["property_id"] if settings.xor_key else [])
+    written = read_csv(spark, f"{folder}/clean", CLEAN_COLUMNS, lineSep="\n")
+    return written.fillna("", [name for name in CLEAN_COLUMNS if name not in nullable])
 
 
 def reclean_with_run_settings(
@@ -42,16 +46,11 @@ def reclean_with_run_settings(
     folder = output_folder(spark, output_dir)
     rows, own_settings = cleaning.with_own_settings(raw, runs, settings)
     cleaned = cleaning.clean_each(rows, "run_id", own_settings, "row_no")
-    recleaned = raw.select("run_id").distinct()
+    recleaned = stage(raw.select("run_id").distinct())
 
     def replace_runs(name: str, new_rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{folder}/{name}")
-        if not table.exists():
-            table.replace(new_rows)
-            return table.read()
-        other_runs = look_up(table.read(), recleaned, ["run_id"], "left_anti")
-        table.replace(new_rows.unionByName(other_runs))
-        return look_up(table.read(), recleaned, ["run_id"], "left_semi")
+        stored = replace_keys(f"{folder}/{name}", recleaned, new_rows)
+        return look_up(stored, recleaned, ["run_id"], "left_semi")
 
     clean, _ = side_by_side(
         spark,

@@ -1,22 +1,30 @@
 """Jobs on search pages and id lists: what runs found, and what they should request next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doorstep.operators import collection, id_lists, search_planning
 from doorstep.operators.price_bands import balance_bands
+from doorstep.schemas import RUN_LISTING
+from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.id_files import write_id_lists
+from doorstep.sources.id_files import write_sorted_id_lists
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import execution_folder, materialize
+from doorstep.workspace import execution_folder
 
 
 def collect_listing_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Lists each run's distinct ids in first-seen order, and saves the lists as text."""
-    ids = materialize(collection.collect_ids(read_table(spark, data_dir, "search_pages")))
-    write_id_lists(ids, execution_folder(spark, output_dir, "ids"), "position")
-    return ids
+    firsts = collection.first_sightings(read_table(spark, data_dir, "search_pages"))
+    # The cost of writing lies in the number of files, so the slices are not merged by size.
+    ids = collection.in_sighting_order(firsts, shuffle_tasks(firsts))
+    lists = ids.rows.sortWithinPartitions(*ids.keys, *ids.order)
+    write_sorted_id_lists(lists, execution_folder(spark, output_dir, "ids"))
+    return ids.with_position("position").rows.select(
+        *RUN_LISTING, "position", F.col("fetch_id").alias("first_fetch_id"), "pages_seen"
+    )
 
 
 def read_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +37,11 @@ def id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_lists.contiguous_batches(read_table(spark, data_dir, "id_file_lines"))
 
 
+def id_batch_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gives the same batches as one row for each entry, which suits lists of any length."""
+    return id_lists.batched_entries(read_table(spark, data_dir, "id_file_lines"))
+
+
 def known_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the ids of all sources into one register, marking those never yet fetched."""
     sources = read_tables(

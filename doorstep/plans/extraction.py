@@ -2,25 +2,22 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.operators.extraction import extract_listings, rejected_responses
+from doorstep.operators.extraction import (
+    extract_listed,
+    extract_listings,
+    rejected_responses,
+    scrape_time,
+)
 from doorstep.operators.geocoding import known_postcodes
-from doorstep.operators.joins import look_up
 from doorstep.schemas import RAW_COLUMNS, RUN_LISTING, text_schema
-from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.folders import write_report
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.sources.tables import read_for_parsing, read_tables
-from doorstep.workspace import (
-    execution_folder,
-    materialize,
-    output_folder,
-    table_folder,
-    write_and_read,
-)
+from doorstep.sources.tables import read_table, read_tables
+from doorstep.workspace import execution_folder, output_folder, stage, table_folder, write_and_read
 
 FIRST_PASS_END = datetime(2025, 12, 25, tzinfo=timezone.utc)
 
@@ -28,28 +25,29 @@ FIRST_PASS_END = datetime(2025, 12, 25, tzinfo=timezone.utc)
 def extract_raw_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Extracts each run's listings into ``raw``, sets ``failed`` pages aside and reports both."""
-    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    """Extracts each run's listings, sets failed pages aside and reports the numbers of both.
+
+    One write fills ``listings/outcome=saved``, the raw table, and ``listings/outcome=failed``.
+    """
+    pages = read_table(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     folder = execution_folder(spark, output_dir, "extraction")
-    listings = materialize(extract_listings(pages, runs, known_postcodes(answers), settings))
-    is_saved = F.isnull("reason")
-    saved = listings.where(is_saved).select("run_id", *RAW_COLUMNS)
-    failed = listings.where(~is_saved).select(*RUN_LISTING, "fetch_id", "reason")
-    counts = listings.agg(F.count_if(is_saved).alias("saved"), F.count("reason").alias("failed"))
-    raw, *_ = side_by_side(
-        spark,
-        lambda: write_and_read(saved, f"{folder}/raw"),
-        lambda: failed.write.parquet(f"{folder}/failed"),
-        lambda: write_report(spark, folder, counts.first().asDict()),
+    is_saved, counts = F.isnull("reason"), Observation()
+    outcome = F.when(is_saved, "saved").otherwise("failed").alias("outcome")
+    listings = (
+        extract_listings(pages, runs, known_postcodes(answers), settings)
+        .select("run_id", *RAW_COLUMNS, "fetch_id", "reason", outcome)
+        .observe(counts, F.count_if(is_saved).alias("saved"), F.count("reason").alias("failed"))
     )
-    return raw
+    stored = write_and_read(listings, f"{folder}/listings", "outcome")
+    write_report(spark, folder, counts.get)
+    return stored.where("outcome = 'saved'").select("run_id", *RAW_COLUMNS)
 
 
 def rejected_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keeps the good responses that give no raw row in ``rejected_pages``, HTML included."""
     quarantine = StoredTable(spark, table_folder(spark, output_dir, "rejected_pages"))
-    quarantine.replace(rejected_responses(read_for_parsing(spark, data_dir, "detail_pages")))
+    quarantine.replace(rejected_responses(read_table(spark, data_dir, "detail_pages")))
     return quarantine.read().select("fetch_id", *RUN_LISTING, "reason")
 
 
@@ -64,17 +62,16 @@ def extract_missing(
 
     Pages of listings that have a row are not read again, and their rows are not rewritten.
     """
-    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    pages = read_table(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     schema = f"run_id bigint, {text_schema(RAW_COLUMNS)}, written_in int"
     table = StoredTable(spark, table_folder(spark, output_dir, "raw"), schema)
     finished_passes = len(table.current_folders())
     if fetched_before:
         pages = pages.where(F.col("fetched_at") < F.lit(fetched_before))
-    if finished_passes:
-        pages = look_up(pages, table.read().select(*RUN_LISTING), RUN_LISTING, "left_anti")
-    listings = extract_listings(pages, runs, known_postcodes(answers), settings)
-    saved = listings.where(F.isnull("reason")).select("run_id", *RAW_COLUMNS)
+    stored = table.read().select(*RUN_LISTING)
+    missing = stage(pages.select(*RUN_LISTING).distinct().join(stored, [*RUN_LISTING], "left_anti"))
+    saved = extract_listed(missing, pages, runs, known_postcodes(answers), settings)
     table.append(saved.withColumn("written_in", F.lit(finished_passes + 1)))
     return table.read()
 
@@ -86,7 +83,14 @@ def restart_extraction(
     settings: Settings = DEFAULTS,
     stopped_at: datetime = FIRST_PASS_END,
 ) -> DataFrame:
-    """Extracts the pages fetched before ``stopped_at``, then restarts and adds what is missing."""
+    """Extracts the pages fetched before ``stopped_at``, then restarts and adds what is missing.
+
+    ``written_in`` is 1 for a response from before the stop and 2 for a later one, however often
+    the extraction has been interrupted since.
+    """
     folder = output_folder(spark, output_dir)
-    extract_missing(spark, data_dir, folder, settings, fetched_before=stopped_at)
-    return extract_missing(spark, data_dir, folder, settings)
+    if not StoredTable(spark, f"{folder}/raw").exists():
+        extract_missing(spark, data_dir, folder, settings, fetched_before=stopped_at)
+    before_stop = F.col("scrape_timestamp") < scrape_time(F.lit(stopped_at))
+    rows = extract_missing(spark, data_dir, folder, settings)
+    return rows.withColumn("written_in", F.when(before_stop, 1).otherwise(2))

@@ -12,21 +12,16 @@ from doorstep.operators.raw_files import audit_files, split_records
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import OBFUSCATING, Settings
-from doorstep.sources.csv_files import (
-    append_csv,
-    read_csv,
-    read_csv_texts,
-    write_csv_by,
-    write_headers_by,
-)
-from doorstep.sources.tables import read_for_parsing, read_table
+from doorstep.sources.csv_files import append_csv, read_csv, write_csv_by, write_headers_by
+from doorstep.sources.damaged_csv import read_csv_pieces
+from doorstep.sources.tables import read_table
 from doorstep.workspace import execution_folder, materialize, stage, write_and_read
 
 
 def _saved_files(spark: SparkSession, data_dir: str, csv_path: str | None) -> DataFrame:
     if csv_path:
-        return read_csv_texts(spark, csv_path)
-    return read_for_parsing(spark, data_dir, "raw_files")
+        return read_csv_pieces(spark, csv_path)
+    return read_table(spark, data_dir, "raw_files")
 
 
 def audit_raw_files(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
@@ -64,11 +59,10 @@ def clean_raw_files(
     files = _saved_files(spark, data_dir, csv_path)
     folder = execution_folder(spark, output_dir, "clean")
     records = stage(split_records(files).drop("bad_text"))
-    cleaned = clean_each(records.where(F.isnull("problem")), "file_id", settings, "record_no")
-    clean = stage(cleaned.rows)
+    clean, failed = clean_each(records.where(F.isnull("problem")), "file_id", settings, "record_no")
     report, _ = side_by_side(
         spark,
-        lambda: write_and_read(_report(files, records, cleaned.failed, clean), f"{folder}/report"),
+        lambda: write_and_read(_report(files, records, failed, clean), f"{folder}/report"),
         lambda: write_csv_by(clean, f"{folder}/clean", CLEAN_COLUMNS, "file_id", "record_no"),
     )
     no_rows = report.where((F.col("outcome") == "done") & (F.col("clean_rows") == 0))
@@ -84,7 +78,9 @@ def _report(files: DataFrame, records: DataFrame, failed: DataFrame, clean: Data
     )
     outcome = F.coalesce("refusal", F.when(F.isnotnull("offending_id"), "bad_id").otherwise("done"))
     return (
-        files.join(problems, "file_id", "left")
+        files.select("file_id", "file_name")
+        .distinct()
+        .join(problems, "file_id", "left")
         .join(failed, "file_id", "left")
         .join(clean.groupBy("file_id").agg(F.count("*").alias("clean_rows")), "file_id", "left")
         .select(

@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 
 from doorstep.functions import page_fields
 from doorstep.functions.responses import has_status
-from doorstep.operators import extraction, triage
+from doorstep.functions.text import is_filled
+from doorstep.operators import extraction, profiling, triage
+from doorstep.operators.geocoding import complete_postcodes, known_postcodes
+from doorstep.operators.latest import once_per
+from doorstep.schemas import RUN_LISTING
+from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.html_files import read_html_files, write_html_files
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.sources.tables import read_for_parsing, read_table, read_tables
+from doorstep.sources.tables import read_table, read_tables
 from doorstep.workspace import execution_folder, table_folder
 
+# The name of a detail page saved while debugging: the listing's id, then a time.
+_SAVED_DETAIL_PAGE = r"\Adebug_detail_(.+?)_(?:\d{4}-?\d\d-?\d\d_)?[^_]+\.html\z"
+
 
 def _read_pages(spark: SparkSession, data_dir: str, group: page_fields.FieldGroup) -> DataFrame:
-    pages = read_for_parsing(spark, data_dir, "detail_pages").where(has_status(200))
+    pages = read_table(spark, data_dir, "detail_pages").where(has_status(200))
     return extraction.fields_per_response(pages, group)
 
 
@@ -64,7 +72,7 @@ def page_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_class_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts the class names on detail pages by week, to spot changes that break extraction."""
-    return extraction.class_census(read_for_parsing(spark, data_dir, "detail_pages"))
+    return extraction.class_census(read_table(spark, data_dir, "detail_pages"))
 
 
 def triage_responses(
@@ -88,7 +96,7 @@ def debug_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def debug_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows which landmarks each detail response has, to explain failed extractions."""
-    pages = read_for_parsing(spark, data_dir, "detail_pages")
+    pages = read_table(spark, data_dir, "detail_pages")
     chars = F.coalesce(F.length("html"), F.lit(0)).cast("bigint").alias("chars")
     return extraction.fields_per_response(pages, page_fields.landmarks(), "property_id", chars)
 
@@ -101,3 +109,40 @@ def save_debug_pages(
     folder = execution_folder(spark, output_dir, "debug")
     write_html_files(picked, folder)
     return triage.describe_debug_files(read_html_files(spark, folder))
+
+
+def saved_page_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    html_dir: str | None = None,
+) -> DataFrame:
+    """Extracts saved HTML files and shows each field, or the landmarks where extraction fails.
+
+    The files are those in ``html_dir``, whose ``fetch_id`` is a hash of their name. Without it,
+    every stored detail response that has any content is saved as a file first.
+    """
+    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
+
+    def parsed(files: DataFrame) -> DataFrame:
+        # Each task sets the parser up anew, so many small files are better read by few tasks.
+        groups = *extraction.raw_fields(settings), page_fields.landmarks()
+        return extraction.with_fields(files.coalesce(shuffle_tasks(files)), *groups).drop("html")
+
+    if html_dir:
+        files = read_html_files(spark, html_dir).where(F.col("file_name").rlike(_SAVED_DETAIL_PAGE))
+        pages = parsed(files).withColumns({
+            "fetch_id": F.xxhash64("file_name"),
+            "run_id": F.lit(None).cast("bigint"),
+            "property_id": F.regexp_extract("file_name", _SAVED_DETAIL_PAGE, 1),
+        })
+    else:
+        responses = read_table(spark, data_dir, "detail_pages")
+        responses = responses.withColumn("file_name", F.format_string("%d.html", "fetch_id"))
+        folder = execution_folder(spark, output_dir, "pages")
+        write_html_files(once_per(responses.where(is_filled("html")), ["fetch_id"]), folder)
+        origins = responses.select("file_name", "fetch_id", *RUN_LISTING).distinct()
+        pages = parsed(read_html_files(spark, folder)).join(origins, "file_name")
+    pages = pages.withColumn("source_url", extraction.source_url(settings))
+    return profiling.page_report(complete_postcodes(pages, runs, known_postcodes(answers), settings))

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.cleaning import clean, typed_listings
+from doorstep.operators.consolidation import PROVENANCE, merge_sightings
+from doorstep.operators.extraction import extract_listings
+from doorstep.operators.geocoding import known_postcodes
 from doorstep.operators.latest import last_per
-from doorstep.schemas import CLEAN_COLUMNS, SCRAPE_ORDER
+from doorstep.operators.raw_files import split_records
+from doorstep.schemas import CLEAN_COLUMNS, SCRAPE_ORDER, text_schema
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
-from doorstep.sources.tables import read_table
-from doorstep.workspace import materialize, stage, table_folder
+from doorstep.sources.tables import read_table, read_tables
+from doorstep.workspace import materialize, output_folder, stage, table_folder
 
 _LAST_SIGHTING = ("last_scraped", "last_run_id", "last_row_no")
 
@@ -29,13 +33,26 @@ def upsert_listing_table(
     })
     # One pass prepares all batches, so that each merge reads only its own month's folder.
     batches = stage(_newest_values(updates, "month"), "month")
-    folder = table_folder(spark, output_dir, "listings")
-    table = MergedTable(spark, folder, _newest_values, batches.drop("month").schema)
+    output_dir = output_folder(spark, output_dir)
+    table = _listing_table(spark, output_dir)
     months = [row.month for row in batches.select("month").distinct().orderBy("month").collect()]
     for month in months:
         table.merge(batches.where(F.col("month").eqNullSafe(month)).drop("month"))
     table.compact()
-    return table.read().select(*CLEAN_COLUMNS, "first_scraped", "last_scraped", "last_run_id")
+    return read_listing_table(spark, output_dir)
+
+
+def read_listing_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that ``upsert_listing_table`` keeps, one row for each listing."""
+    listings = _listing_table(spark, output_dir).read()
+    return listings.select(*CLEAN_COLUMNS, "first_scraped", "last_scraped", "last_run_id")
+
+
+def _listing_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    texts = text_schema((*CLEAN_COLUMNS, "first_scraped", "last_scraped"))
+    schema = f"{texts}, last_run_id bigint, last_row_no bigint"
+    keys = ["original_property_id"]
+    return MergedTable(spark, f"{output_dir}/listings", keys, _newest_values, schema)
 
 
 def _newest_values(updates: DataFrame, *within: str) -> DataFrame:
@@ -58,3 +75,23 @@ def publish_typed_listings(
     ranged = typed.repartitionByRange(shuffle_tasks(typed), "postal_area", "property_id")
     table.replace(ranged, "postal_area")
     return table.read().select(typed.columns)
+
+
+def consolidate_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merges the archive, saved CSV files and stored pages into the clean table ``consolidated``.
+
+    A field that a listing's newest sighting lost is restored from an earlier one before cleaning.
+    """
+    archive, files, pages = read_tables(spark, data_dir, "raw_listings", "raw_files", "detail_pages")
+    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
+    extracted = extract_listings(pages, runs, known_postcodes(answers), settings)
+    merged = merge_sightings(
+        archive=archive,
+        file=split_records(files).where(F.isnull("problem")),
+        page=extracted.where(F.isnull("reason")),
+    )
+    table = StoredTable(spark, table_folder(spark, output_dir, "consolidated"))
+    table.replace(clean(merged, settings, *PROVENANCE).select(*CLEAN_COLUMNS, *PROVENANCE))
+    return table.read()

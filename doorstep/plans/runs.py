@@ -7,27 +7,37 @@ An execution writes one folder, labelled ``full``, ``test`` or ``resume``, that
 - ``report``: each run's counts and outcome, and the requests that were refused
 """
 
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.cleaning import clean_each, with_own_settings
-from doorstep.operators.collection import collect_ids, first_few, first_sightings
-from doorstep.operators.extraction import extract_listings
+from doorstep.operators.collection import first_few, firsts_of_runs_that, in_sighting_order
+from doorstep.operators.extraction import extract_listed
 from doorstep.operators.geocoding import known_postcodes
 from doorstep.operators.id_lists import listed_ids
-from doorstep.operators.joins import look_up
 from doorstep.operators.run_requests import of_runs_that, validate_requests
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RUN_LISTING
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
+from doorstep.sources import run_files
 from doorstep.sources.csv_files import write_csv_by, write_headers_by
 from doorstep.sources.id_files import read_id_lists, write_id_lists
-from doorstep.sources.tables import read_for_parsing, read_table, read_tables
+from doorstep.sources.tables import read_table, read_tables
 from doorstep.workspace import execution_folder, materialize, stage, write_and_read
 
 
+class _Stages(NamedTuple):
+    """What work lists become. Rows keep their entry's ``place`` in its list."""
+
+    work: DataFrame
+    raw: DataFrame
+    clean: DataFrame
+    report: DataFrame
+
+
 def validate_run_requests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -41,8 +51,8 @@ def full_run(
     """Takes every accepted search through all three stages, each with its own settings."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
     folder = execution_folder(spark, output_dir, "full")
-    ids = collect_ids(of_runs_that("search", pages, runs))
-    return _replay("search", ids, "position", data_dir, folder, settings).drop("position")
+    stages = _work_through({"search": _all_ids(pages, runs)}, runs, data_dir, settings)
+    return _write_outputs(stages, folder, with_ids=True).drop("place")
 
 
 def trial_run(
@@ -51,8 +61,8 @@ def trial_run(
     """Takes the first 50 ids of each test run through extraction and cleaning."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
     folder = execution_folder(spark, output_dir, "test")
-    ids = first_few(first_sightings(of_runs_that("test", pages, runs)))
-    return _replay("test", ids, "position", data_dir, folder, settings)
+    stages = _work_through({"test": _first_ids(pages, runs)}, runs, data_dir, settings)
+    return _write_outputs(stages, folder, with_ids=True).withColumnRenamed("place", "position")
 
 
 def resume_from_id_files(
@@ -61,45 +71,94 @@ def resume_from_id_files(
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     id_lists: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Skips collection: extracts and cleans one row for each line of each resume run's id file.
 
-    The lines come from the folder ``id_lists`` if one is given, else from ``id_file_lines``.
+    The lines come from ``id_file_lines``, or from ``id_lists``: a folder of saved lists, or any
+    plain id file. For the latter, ``run_id`` names the run whose pages and settings are to be used.
     """
     runs = read_table(spark, data_dir, "crawl_runs")
     if id_lists:
-        lines = read_id_lists(spark, id_lists)
+        lines = read_id_lists(spark, id_lists, run_id)
+        given_file = F.when(F.col("run_id") == F.lit(run_id), id_lists)
+        runs = runs.withColumn("ids_file", F.coalesce(given_file, "ids_file"))
     else:
         lines = read_table(spark, data_dir, "id_file_lines")
     folder = execution_folder(spark, output_dir, "resume")
-    ids = listed_ids(of_runs_that("resume", lines, runs))
-    return _replay("resume", ids, "line_no", data_dir, folder, settings)
+    stages = _work_through({"resume": _listed_ids(lines, runs)}, runs, data_dir, settings)
+    return _write_outputs(stages, folder, with_ids=False).withColumnRenamed("place", "line_no")
 
 
-def _replay(
-    action: str, ids: DataFrame, order: str, data_dir: str, folder: str, settings: Settings
+def deliver_run_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Extracts and cleans the work lists ``ids``, writes all outputs, returns the clean rows."""
-    spark = ids.sparkSession
-    pages = read_for_parsing(spark, data_dir, "detail_pages")
-    runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
-    work = materialize(ids.select(*RUN_LISTING, order))
-    own_pages = of_runs_that(action, pages, runs)
-    listings = extract_listings(own_pages, runs, known_postcodes(answers), settings)
-    saved = listings.where(F.isnull("reason"))
-    raw = stage(look_up(work, saved, RUN_LISTING).select("run_id", order, *RAW_COLUMNS))
-    with_settings, own_settings = with_own_settings(raw, runs, settings)
-    cleaned = clean_each(with_settings, "run_id", own_settings, order)
-    clean = stage(cleaned.rows)
-
-    report = _report(action, runs, cleaned.failed, listed=work, saved=raw, clean=clean)
+    """Delivers each run's ids, raw and clean rows as single files named by mode and start time.
+
+    The files go to ``output/run_id=N``, and are read back for the result. Resume runs start from
+    plain files in ``id_files``. The ``report`` names the runs that gave nothing or failed.
+    """
+    runs, pages, lines = read_tables(spark, data_dir, "crawl_runs", "search_pages", "id_file_lines")
+    folder = execution_folder(spark, output_dir, "delivery")
+    given = of_runs_that("resume", lines, runs).withColumnRenamed("line_no", "place")
+    given = given.withColumns({"name": F.lit("ids.txt"), "text": F.concat("line_text", F.lit("\n"))})
+    run_files.write_by_run(given, f"{folder}/id_files")
+    work_lists = {
+        "search": _all_ids(pages, runs),
+        "test": _first_ids(pages, runs),
+        "resume": _listed_ids(read_id_lists(spark, f"{folder}/id_files"), runs),
+    }
+    stages = _work_through(work_lists, runs, data_dir, settings)
+    listing = write_and_read(stages.report, f"{folder}/report").where("listed > 0")
+    deliver = partial(run_files.deliver, folder=f"{folder}/output")
+    side_by_side(
+        spark,
+        lambda: deliver("ids", stages.work, listing.where("action != 'resume'")),
+        lambda: deliver("raw", stages.raw, listing),
+        lambda: deliver("clean", stages.clean, listing.where("outcome != 'bad_id'")),
+    )
+    return run_files.describe_delivery(spark, f"{folder}/output")
+
+
+def _all_ids(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    firsts = firsts_of_runs_that("search", search_pages, runs)
+    return in_sighting_order(firsts).with_position("place").rows
+
+
+def _first_ids(search_pages: DataFrame, runs: DataFrame) -> DataFrame:
+    firsts = firsts_of_runs_that("test", search_pages, runs)
+    return first_few(firsts).withColumnRenamed("position", "place")
+
+
+def _listed_ids(lines: DataFrame, runs: DataFrame) -> DataFrame:
+    return listed_ids(of_runs_that("resume", lines, runs)).withColumnRenamed("line_no", "place")
+
+
+def _work_through(
+    work_lists: dict[str, DataFrame], runs: DataFrame, data_dir: str, settings: Settings
+) -> _Stages:
+    """Extracts and cleans the work lists of each action. Only the raw rows are stored on the way."""
+    pages, answers = read_tables(runs.sparkSession, data_dir, "detail_pages", "geocode_responses")
+    entries = (ids.select(*RUN_LISTING, "place") for ids in work_lists.values())
+    work = materialize(reduce(DataFrame.union, entries))
+    extracted = extract_listed(work, pages, runs, known_postcodes(answers), settings)
+    with_settings, own_settings = with_own_settings(extracted, runs, settings)
+    raw = stage(with_settings)
+    clean, failed = clean_each(raw, "run_id", own_settings, "place")
+    report = _report(list(work_lists), runs, failed, listed=work, saved=raw, clean=clean)
+    return _Stages(work, raw, clean, report)
+
+
+def _write_outputs(stages: _Stages, folder: str, with_ids: bool) -> DataFrame:
+    """Writes the folders that the module's docstring lists, and returns the clean rows."""
+    spark, (work, raw, clean, report) = stages.work.sparkSession, stages
     writes = [
-        lambda: write_and_read(report, f"{folder}/report"),
-        lambda: write_csv_by(raw, f"{folder}/raw", RAW_COLUMNS, "run_id", order),
-        lambda: write_csv_by(clean, f"{folder}/clean", CLEAN_COLUMNS, "run_id", order),
+        partial(write_and_read, report, f"{folder}/report"),
+        partial(write_csv_by, raw, f"{folder}/raw", RAW_COLUMNS, "run_id", "place"),
+        partial(write_csv_by, clean, f"{folder}/clean", CLEAN_COLUMNS, "run_id", "place"),
     ]
-    if action != "resume":
-        writes.append(lambda: write_id_lists(work, f"{folder}/ids", order))
+    if with_ids:
+        writes.append(partial(write_id_lists, work, f"{folder}/ids", "place"))
     report, *_ = side_by_side(spark, *writes)
 
     outcome = F.col("outcome")
@@ -113,8 +172,10 @@ def _replay(
     return clean
 
 
-def _report(action: str, runs: DataFrame, failed_runs: DataFrame, **stages: DataFrame) -> DataFrame:
-    """For each run with this action, or refused: its rows at each stage and how it ended."""
+def _report(
+    actions: list[str], runs: DataFrame, failed_runs: DataFrame, **stages: DataFrame
+) -> DataFrame:
+    """For each run with one of the actions, or refused: its rows at each stage and how it ended."""
     rows = reduce(
         DataFrame.union,
         (each.select("run_id", F.lit(name).alias("stage")) for name, each in stages.items()),
@@ -131,12 +192,13 @@ def _report(action: str, runs: DataFrame, failed_runs: DataFrame, **stages: Data
     )
     return (
         validate_requests(runs)
-        .where(F.isnull("action") | (F.col("action") == action))
+        .where(F.isnull("action") | F.col("action").isin(actions))
         .join(counts, "run_id", "left")
         .fillna(0, list(stages))
         .join(failed_runs, "run_id", "left")
         .select(
             "run_id",
+            "action",
             "output_label",
             outcome.alias("outcome"),
             *stages,

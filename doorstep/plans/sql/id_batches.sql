@@ -1,5 +1,4 @@
-SELECT run_id, ((position - 1) // batch_size + 1)::INTEGER AS batch_no,
-    min(line_no) AS first_line_no, count(*) AS id_count,
+SELECT run_id, batch_no, min(line_no) AS first_line_no, count(*) AS id_count,
     list(property_id ORDER BY line_no) AS property_ids
-FROM (SELECT *, (count(*) OVER (PARTITION BY run_id) + 24) // 25 AS batch_size FROM {id_entries})
+FROM {id_batch_entries}
 GROUP BY ALL

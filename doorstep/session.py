@@ -20,11 +20,6 @@ _RUNTIME_OPTIONS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Markup compresses so well that a megabyte of it is already worth a task.
     "spark.sql.files.openCostInBytes": str(2**20),
-    # Counting streams remember every response, which would not fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

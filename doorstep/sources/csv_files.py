@@ -1,24 +1,28 @@
 """Standard CSV: UTF-8, a header, doubled quotes, and an empty field for a missing value."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.schemas import text_schema
 from doorstep.session import shuffle_tasks
 from doorstep.sources.layout import EDITABLE_FILES, by_folder
 
+# Left to itself, Spark would escape quotes with a backslash and trim every value.
+_DIALECT = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    """Left to itself, Spark would escape quotes with a backslash and trim every value."""
-    return rows.write.options(
-        header=True,
-        escape='"',
-        emptyValue="",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **EDITABLE_FILES,
-    )
+    return rows.write.options(header=True, lineSep="\n", **_DIALECT, **EDITABLE_FILES)
+
+
+def csv_record(columns: tuple[str, ...]) -> Column:
+    """The columns as one record, with its line feed."""
+    return F.concat(F.to_csv(F.struct(*columns), _DIALECT), F.lit("\n"))
 
 
 def append_csv(rows: DataFrame, path: str) -> None:
@@ -40,16 +44,7 @@ def write_headers_by(owners: DataFrame, path: str, columns: tuple[str, ...], own
     _writer(headers).option("header", False).mode("append").partitionBy(owner).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...], **options) -> DataFrame:
     """Reads sound files of any size as text columns. A file with another header is an error."""
-    reader = spark.read.schema(text_schema(columns))
+    reader = spark.read.schema(text_schema(columns)).options(**options)
     return reader.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-
-
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """Loads files that may be damaged, each under 2 GB, as rows of a ``raw_files`` table."""
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )

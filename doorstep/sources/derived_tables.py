@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import once_per
 from doorstep.sources.stored_tables import StoredTable
-from doorstep.workspace import materialize
+from doorstep.workspace import stage
 
 
 def update_derived_table(
@@ -27,13 +27,17 @@ def update_derived_table(
     after storing its facts is therefore completed by repeating it.
     """
     spark = facts.sparkSession
-    known, table = StoredTable(spark, f"{path}_facts", facts.schema), StoredTable(spark, path)
-    distinct = once_per(facts, identity)
-    known.append(distinct.join(known.read(), identity, "left_anti") if known.exists() else distinct)
-    if table.exists():
-        touched = materialize(facts.select(*keys).distinct())
-        rebuilt = derive(look_up(known.read(), touched, keys, "left_semi"))
-        table.replace(rebuilt.unionByName(look_up(table.read(), touched, keys, "left_anti")))
-    else:
-        table.replace(derive(known.read()))
+    known = StoredTable(spark, f"{path}_facts", facts.schema)
+    known.append(once_per(facts, identity).join(known.read(), identity, "left_anti"))
+    touched = stage(facts.select(*keys).distinct())
+    return replace_keys(path, touched, derive(look_up(known.read(), touched, keys, "left_semi")))
+
+
+def replace_keys(path: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Puts ``rows`` in place of all that the table holds for the distinct ``keys``, and reads it.
+
+    Only the buckets of those keys are rewritten.
+    """
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    table.revise(keys, lambda old: rows.unionByName(look_up(old, keys, keys.columns, "left_anti")))
     return table.read()

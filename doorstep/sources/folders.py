@@ -2,6 +2,7 @@
 
 import json
 import logging
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +36,18 @@ def next_folder(spark: SparkSession, parent: str, label: str) -> str:
 def write_report(spark: SparkSession, folder: str, figures: dict) -> None:
     """Logs a few figures and keeps them in the new file ``<folder>/report.json``."""
     log.info("%s: %s", folder, figures)
-    file_system, location = _locate(spark, f"{folder}/report.json")
-    stream = file_system.create(location, False)
-    try:
-        stream.write(json.dumps(figures, indent=2).encode())
-    finally:
-        stream.close()
+    write_json(spark, f"{folder}/report.json", figures)
+
+
+def write_json(spark: SparkSession, path: str, value: dict) -> None:
+    """Writes a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(value, indent=2).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Reads a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

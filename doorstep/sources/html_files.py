@@ -1,44 +1,23 @@
 """Pages as single HTML files, which a person can open in a browser."""
 
-import re
-import uuid
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.sources.folders import qualified
+from doorstep.sources.single_files import write_files
 
 
 def write_html_files(pages: DataFrame, folder: str) -> None:
-    """Saves each row's ``html`` under its ``file_name``, byte for byte.
-
-    Spark's writers choose their own file names, so the tasks write the files themselves. A file
-    gets its name only once it is complete, so a lost or repeated task leaves no partial page.
-    """
-    uri = re.sub(r"\As3a:", "s3:", qualified(pages.sparkSession, folder))
-    file_system, root = FileSystem.from_uri(uri)
-    file_system.create_dir(root)
-
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, html in zip(batch["file_name"], batch["html"]):
-                with file_system.open_output_stream(unfinished) as file:
-                    file.write(html.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
-            yield batch.select(["file_name"])
-
-    saved = pages.select("file_name", "html").mapInArrow(save, "file_name string")
-    saved.write.format("noop").mode("append").save()
+    """Saves each row's ``html`` under its ``file_name``, byte for byte. Names must be distinct."""
+    write_files(pages.select(F.col("file_name").alias("path"), F.col("html").alias("text")), folder)
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and whole ``html`` of each ``.html`` file in the folder."""
+    """The ``file_name`` and whole ``html`` of each ``.html`` file in the folder.
+
+    Bytes that are not UTF-8 become U+FFFD.
+    """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("html"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )

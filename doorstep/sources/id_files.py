@@ -1,36 +1,40 @@
-"""Id lists as text: one id on each line, in a folder ``run_id=<run>`` for each run."""
+"""Id lists as text, one id on each line: plain files, or a folder ``run_id=<run>`` for each run."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.operators.ordering import OrderedGroups
 from doorstep.sources.layout import EDITABLE_FILES, by_folder
 
-# A longer list continues in a further file, so that any one file is small enough to read whole.
-_LINES_PER_FILE = 1_000_000
-
 
 def write_id_lists(ids: DataFrame, path: str, place: str) -> None:
     """Writes each run's ``property_id`` values by ``place``. A run without ids gets no folder."""
-    lines = by_folder(ids, "run_id", place).select("run_id", "property_id")
-    writer = lines.write.options(maxRecordsPerFile=_LINES_PER_FILE, **EDITABLE_FILES)
-    writer.partitionBy("run_id").text(path)
-
-
-def read_id_lists(spark: SparkSession, path: str) -> DataFrame:
-    """Loads such a folder as an ``id_file_lines`` table, taking a run's files in name order."""
-    texts = spark.read.schema("value string, run_id bigint").text(path, wholetext=True)
-    files = texts.select(
-        "run_id",
-        F.col("_metadata.file_name").alias("file_name"),
-        F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("lines"),
-    )
-    in_run = Window.partitionBy("run_id").orderBy("file_name")
-    offsets = files.select("run_id", "file_name", F.size("lines").alias("size")).select(
-        "run_id", "file_name", (F.sum("size").over(in_run) - F.col("size")).alias("lines_before")
-    )
-    line_no = F.col("lines_before") + F.col("place") + 1
-    return (
-        files.join(offsets, ["run_id", "file_name"])
-        .select("run_id", "lines_before", F.posexplode("lines").alias("place", "line_text"))
-        .select("run_id", line_no.alias("line_no"), "line_text")
+    write_sorted_id_lists(by_folder(ids, "run_id", place), path)
+
+
+def write_sorted_id_lists(ids: DataFrame, path: str) -> None:
+    """The same for ids that are already sorted by run and place, within and across partitions."""
+    lines = ids.select("run_id", "property_id")
+    lines.write.options(**EDITABLE_FILES).partitionBy("run_id").text(path)
+
+
+def read_id_lists(spark: SparkSession, path: str, run_id: int | None = None) -> DataFrame:
+    """Loads a text file of any name and size, or a folder of them, as an ``id_file_lines`` table.
+
+    The lines belong to ``run_id``, or else to the run that their folder is named after. A run's
+    files are taken in name order.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    file = F.col("_metadata.file_path")
+    in_folder = F.regexp_extract(file, r"/run_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
+    unowned = F.raise_error(F.concat(F.lit("Name the run (--run-id) that is to resume from "), file))
+    placed = lines.select(
+        F.coalesce(F.lit(run_id).cast("bigint"), in_folder, unowned).alias("run_id"),
+        file.alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        # A task reads its blocks of text in the same order at every attempt.
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
     )
+    in_order = OrderedGroups.of(placed, ["run_id"], ["file", "block", "place"])
+    return in_order.with_position("line_no").rows.select("run_id", "line_no", "line_text")

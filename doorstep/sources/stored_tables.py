@@ -2,34 +2,48 @@
 
 Every write goes to a new numbered folder and counts once Spark has marked it ``_SUCCESS``. A
 write that stops halfway is therefore invisible and can simply be repeated. A table has one writer
-at a time. Folders before the newest ``-whole`` one are no longer read, and are left for the
-storage's retention rules to remove.
+at a time. What a later write has replaced is no longer read, and is left for the storage's
+retention rules to remove; ``current_folders`` tells what must stay.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorstep.sources.folders import matching, next_folder
+from doorstep.session import shuffle_tasks
+from doorstep.sources.folders import matching, next_folder, read_json, write_json
+
+_BUCKET = "key_bucket"
 
 
 class StoredTable:
-    """A table that can be appended to, or replaced as a whole."""
+    """A table that can be appended to, replaced as a whole, or replaced bucket by bucket."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark, self.path, self.schema = spark, path, schema
 
     def current_folders(self) -> list[str]:
-        """The finished writes that make up the table, oldest first."""
-        marks = matching(self.spark, f"{self.path}/*/_SUCCESS")
-        folders = [mark.removesuffix("/_SUCCESS") for mark in marks]
-        wholes = [at for at, folder in enumerate(folders) if folder.endswith("-whole")]
-        return folders[max(wholes, default=0):]
+        """The folders of Parquet files that make up the table, oldest first."""
+        current, replaced = [], set()
+        for folder in reversed(self._finished()):
+            if folder.endswith("-buckets"):
+                listed = self._manifest(folder)
+                stored = matching(self.spark, f"{folder}/{_BUCKET}=*")
+                current += [path for path in stored if _bucket_of(path) not in replaced]
+                replaced.update(listed["buckets"])
+                if len(replaced) == listed["of"]:
+                    break
+            elif not replaced:
+                current.append(folder)
+                if folder.endswith("-whole"):
+                    break
+        return current[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.current_folders())
+        return bool(self._finished())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the result."""
@@ -39,65 +53,115 @@ class StoredTable:
         """Adds the rows, all or none."""
         self._write(rows, "part")
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Adds a micro-batch, unless a stream that then stopped has already added it."""
+    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Adds a micro-batch, unless a stream that then stopped already has; gives it as stored."""
         label = f"batch-{batch_id}"
-        if not matching(self.spark, f"{self.path}/*-{label}/_SUCCESS"):
+        if not self._finished(label):
             self._write(rows, label)
+        return self._read(self._finished(label))
 
     def replace(self, rows: DataFrame, *partition_by: str) -> None:
         """Makes the rows the table's whole content. They may be computed from the table."""
-        self._write(rows, "whole", *partition_by)
-
-    def _write(self, rows: DataFrame, label: str, *partition_by: str) -> None:
-        self.schema = rows.schema
+        self._write(rows, "whole", partition_by)
+
+    def revise(self, keys: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces the buckets that hold ``keys`` by what ``revised`` makes of their rows.
+
+        Rows are bucketed by a hash of the columns of ``keys``, and other buckets are neither read
+        nor written. The first revision makes a bucket for each of the session's shuffle partitions.
+        Rows appended since the last revision are revised too, so ``keys`` must cover them.
+        """
+        earlier = self._finished("buckets")
+        count = self._manifest(earlier[-1])["of"] if earlier else shuffle_tasks(keys)
+        bucket = F.pmod(F.hash(*keys.columns), F.lit(count))
+        touched = _values_of(bucket, keys) if earlier else set(range(count))
+        if touched:
+            folders = [path for path in self.current_folders() if _bucket_of(path) in {None, *touched}]
+            rows = revised(self._read(folders))
+            manifest = {"buckets": sorted(touched), "of": count, "schema": rows.schema.toDDL()}
+            bucketed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+            self._write(bucketed, "buckets", [_BUCKET], manifest)
+
+    def _finished(self, label: str = "*") -> list[str]:
+        marks = matching(self.spark, f"{self.path}/*-{label}/_SUCCESS")
+        return [mark.removesuffix("/_SUCCESS") for mark in marks]
+
+    def _manifest(self, folder: str) -> dict:
+        return read_json(self.spark, f"{folder}/_buckets.json")
+
+    def _write(
+        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), manifest: dict | None = None
+    ) -> None:
+        self.schema = rows.drop(_BUCKET).schema
         folder = next_folder(self.spark, self.path, label)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if manifest:
+            write_json(self.spark, f"{folder}/_buckets.json", manifest)
+            writer = writer.mode("append")
         writer.parquet(folder, partitionBy=list(partition_by))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if folders:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             return reader.parquet(*folders)
-        if self.schema is None:
+        if self.schema is None and not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        schema = self.schema or self._manifest(self._finished()[-1])["schema"]
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
 class MergedTable(StoredTable):
-    """A table with one row for each key, into which batches are merged.
-
-    ``combine`` reduces any rows of the table's shape to one for each key. It must not depend on
-    their order or on repeats, as with minima and maxima; then neither does the table.
+    """A table with one row for each value of ``keys``, into which batches are merged.
 
+    ``combine`` reduces any rows of the table's shape to one for each key, whatever their order.
     A merge writes only its own batch, so it costs the same however large the table is. Reading
-    combines the batches, and every ``compact_every`` merges they are rewritten as one.
+    combines the batches, and every ``compact_every`` merges they are folded into their buckets.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         schema: StructType | str | None = None,
         compact_every: int = 16,
     ):
         super().__init__(spark, path, schema)
-        self.combine, self.compact_every = combine, compact_every
-
-    def merge(self, rows: DataFrame) -> None:
-        """Inserts new keys and updates known ones. ``rows`` has one row for each key."""
-        self.append(rows)
-        if len(self.current_folders()) > self.compact_every:
+        self.keys, self.combine, self.compact_every = keys, combine, compact_every
+
+    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Inserts new keys and updates known ones. ``rows`` has one row for each key.
+
+        Where ``combine`` would count a repeated batch twice, as a sum does, give its ``batch_id``.
+        """
+        if batch_id is None:
+            self.append(rows)
+        else:
+            self.append_batch(rows, batch_id)
+        if len(self._batches()) > self.compact_every:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrites the table as one folder, which any Parquet reader can use as it is."""
-        if len(self.current_folders()) > 1:
-            self.replace(self.read())
+        """Rewrites the buckets that batches have touched, after which no key is stored twice."""
+        if batches := self._batches():
+            self.revise(self._read(batches).select(*self.keys), self.combine)
 
     def read(self) -> DataFrame:
         """The table as it is now, with one row for each key."""
         folders = self.current_folders()
         rows = self._read(folders)
-        return self.combine(rows) if len(folders) > 1 else rows
+        has_batches = len(folders) > 1 and _bucket_of(folders[-1]) is None
+        return self.combine(rows) if has_batches else rows
+
+    def _batches(self) -> list[str]:
+        return [path for path in self.current_folders() if _bucket_of(path) is None]
+
+
+def _bucket_of(folder: str) -> int | None:
+    name, _, number = folder.rpartition("/")[2].partition("=")
+    return int(number) if name == _BUCKET else None
+
+
+def _values_of(bucket: Column, keys: DataFrame) -> set[int]:
+    return {number for (number,) in keys.select(bucket).distinct().collect()}

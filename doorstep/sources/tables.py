@@ -15,20 +15,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(
-    spark: SparkSession, data_dir: str, name: str, as_stream: bool = False
-) -> DataFrame:
-    """A table of pages or files, dealt out to all cores if its scan would leave half of them idle.
-
-    Markup compresses so well that a few megabytes are many seconds of parsing. A table that is
-    large enough to keep the cluster busy is not shuffled.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = 2 * table.select().rdd.getNumPartitions() <= cores
-    rows = stream_table(spark, data_dir, name) if as_stream else table
-    return rows.repartition(cores, table.columns[0]) if is_small else rows
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

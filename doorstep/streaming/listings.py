@@ -13,7 +13,7 @@ from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from doorstep.sources.tables import read_tables, stream_table
 from doorstep.streaming.runner import catch_up
-from doorstep.workspace import materialize, table_folder
+from doorstep.workspace import materialize, output_folder, table_folder
 
 
 def stream_clean_listings(
@@ -44,10 +44,11 @@ def stream_postcode_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Appends arriving rows' postcodes to ``completed``, and queues addresses in ``unasked``."""
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "postcode_lookup")
     schema = "run_id bigint, row_no bigint, property_id string, postal_code string, origin string"
     completed = StoredTable(spark, f"{folder}/completed", schema)
-    unasked = MergedTable(spark, f"{folder}/unasked", DataFrame.distinct)
+    unasked = _unasked(spark, output_dir)
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     postcodes = materialize(known_postcodes(answers))
     origin = (
@@ -73,10 +74,21 @@ def stream_postcode_lookup(
     return completed.read()
 
 
+def read_unasked_addresses(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The addresses that ``stream_postcode_lookup`` has queued, each once."""
+    return _unasked(spark, output_dir).read()
+
+
+def _unasked(spark: SparkSession, output_dir: str) -> MergedTable:
+    path = f"{output_dir}/postcode_lookup/unasked"
+    return MergedTable(spark, path, ["address_key"], DataFrame.distinct, "address_key string")
+
+
 def stream_price_watch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keeps each listing's first, latest and peak price in ``prices``, going by scrape time."""
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "price_watch")
     sighting = F.struct(*SCRAPE_ORDER, "price")
     sightings = (
@@ -90,11 +102,16 @@ def stream_price_watch(
             F.col("price").alias("peak_price"),
         )
     )
-    prices = MergedTable(spark, f"{folder}/prices", _price_extremes, sightings.schema)
+    prices = _prices(spark, output_dir)
     catch_up(
         sightings, f"{folder}/checkpoint", lambda batch, _: prices.merge(_price_extremes(batch))
     )
-    return prices.read().select(
+    return read_price_watch(spark, output_dir)
+
+
+def read_price_watch(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The prices that ``stream_price_watch`` has stored, one row for each listing."""
+    return _prices(spark, output_dir).read().select(
         "property_id",
         F.col("first.price").alias("first_price"),
         F.col("latest.price").alias("latest_price"),
@@ -104,6 +121,13 @@ def stream_price_watch(
     )
 
 
+def _prices(spark: SparkSession, output_dir: str) -> MergedTable:
+    sighting = "struct<scrape_timestamp string, run_id bigint, row_no bigint, price bigint>"
+    schema = f"property_id string, first {sighting}, latest {sighting}, peak_price bigint"
+    path = f"{output_dir}/price_watch/prices"
+    return MergedTable(spark, path, ["property_id"], _price_extremes, schema)
+
+
 def _price_extremes(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("property_id").agg(
         F.min("first").alias("first"),

@@ -1,7 +1,7 @@
 """Live counters over arriving responses.
 
-Spark's state drops repeated deliveries and keeps the counts. As those only ever grow, the stored
-tables keep the greatest of each, and a repeated batch changes nothing.
+The table ``counted`` records what has been counted, so repeated deliveries drop out. Each batch
+then adds its own counts to ``counters``, once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,32 +11,34 @@ from doorstep.functions.responses import has_status, is_blocked, is_good
 from doorstep.operators.triage import all_responses
 from doorstep.sources.stored_tables import MergedTable
 from doorstep.sources.tables import stream_table
-from doorstep.streaming.runner import catch_up
-from doorstep.workspace import table_folder
+from doorstep.streaming.runner import catch_up, first_arrivals
+from doorstep.workspace import output_folder, table_folder
 
 
 def stream_run_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keeps each run's responses, and listings requested, fetched and failed, in ``counters``."""
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "run_progress")
-    # Streams have no distinct counts. A response is made into the things it counts as, each of
-    # which then passes once.
+    # A response is made into the things that it counts as, each of which then counts once.
     counted_as = F.stack(
         F.lit(3),
         *(F.lit("responses"), F.col("fetch_id").cast("string")),
         *(F.lit("requested"), F.col("property_id")),
         *(F.lit("fetched"), F.when(F.col("good"), F.col("property_id"))),
     )
-    counter = F.col("counter")
-    counts = (
+    items = (
         stream_table(spark, data_dir, "detail_pages")
         .withColumn("good", is_good())
         .select("run_id", "good", "fetched_at", counted_as.alias("counter", "item"))
         .where(F.isnotnull("item"))
-        .dropDuplicates(["run_id", "counter", "item"])
-        .groupBy("run_id")
-        .agg(
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, batch_id, f"{folder}/counted", ["run_id", "counter", "item"])
+        counter = F.col("counter")
+        counts = new.groupBy("run_id").agg(
             F.count_if(counter == "responses").alias("responses"),
             F.count_if((counter == "responses") & F.col("good")).alias("good_responses"),
             F.count_if(counter == "requested").alias("requested"),
@@ -44,47 +46,73 @@ def stream_run_progress(
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
-    )
-    counters = _keep_counters(counts, folder, "run_id", falling=("first_fetched_at",))
+        _progress_table(spark, output_dir).merge(counts, batch_id)
+
+    catch_up(items, f"{folder}/checkpoint", store)
+    return read_run_progress(spark, output_dir)
+
+
+def read_run_progress(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counters that ``stream_run_progress`` has stored, one row for each run."""
+    counters = _progress_table(spark, output_dir).read()
     failed = (F.col("requested") - F.col("fetched")).alias("failed")
-    return counters.select(
-        "run_id", "responses", "good_responses", "requested", "fetched", failed,
-        "first_fetched_at", "last_fetched_at",
-    )
+    return counters.select(*counters.columns[:-2], failed, *counters.columns[-2:])
+
+
+def _progress_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    counts = ("responses", "good_responses", "requested", "fetched")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("run_id").agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.max("last_fetched_at").alias("last_fetched_at"),
+        )
+
+    numbers = ", ".join(f"{name} bigint" for name in ("run_id", *counts))
+    schema = f"{numbers}, first_fetched_at timestamp, last_fetched_at timestamp"
+    return MergedTable(spark, f"{output_dir}/run_progress/counters", ["run_id"], add_up, schema)
 
 
 def stream_blocked_share(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keeps the blocked and failed responses of sliding ten-minute windows in ``counters``."""
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "blocked_share")
     streams = (stream_table(spark, data_dir, name) for name in ("search_pages", "detail_pages"))
-    counts = (
-        all_responses(*streams)
-        .select("page_kind", "fetch_id", "fetched_at", "status", is_blocked().alias("is_blocked"))
-        .dropDuplicates(["page_kind", "fetch_id"])
-        .groupBy(F.window("fetched_at", "10 minutes", "5 minutes")["start"].alias("window_start"))
-        .agg(
+    responses = all_responses(*streams).select(
+        F.unix_micros("fetched_at").alias("micros"),
+        "page_kind",
+        "fetch_id",
+        "status",
+        is_blocked().alias("is_blocked"),
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = first_arrivals(batch, batch_id, f"{folder}/counted", ["micros", "page_kind", "fetch_id"])
+        window = F.window(F.timestamp_micros("micros"), "10 minutes", "5 minutes")
+        counts = new.groupBy(window["start"].alias("window_start")).agg(
             F.count("*").alias("responses"),
             F.count_if("is_blocked").alias("blocked"),
             F.count_if(~F.col("is_blocked") & ~has_status(200)).alias("other_failures"),
         )
-    )
-    windows = _keep_counters(counts, folder, "window_start")
-    return windows.withColumn("blocked_share", F.col("blocked") / F.col("responses"))
+        _window_table(spark, output_dir).merge(counts, batch_id)
 
+    catch_up(responses, f"{folder}/checkpoint", store)
+    return read_blocked_share(spark, output_dir)
+
+
+def read_blocked_share(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counters that ``stream_blocked_share`` has stored, one row for each window."""
+    windows = _window_table(spark, output_dir).read()
+    return windows.withColumn("blocked_share", F.col("blocked") / F.col("responses"))
 
-def _keep_counters(
-    counts: DataFrame, folder: str, key: str, falling: tuple[str, ...] = ()
-) -> DataFrame:
-    """Stores a streaming aggregate whose columns only rise, apart from the ``falling`` ones."""
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(*(
-            (F.min(name) if name in falling else F.max(name)).alias(name)
-            for name in counts.drop(key).columns
-        ))
+def _window_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start").sum().toDF(*rows.columns)
 
-    table = MergedTable(counts.sparkSession, f"{folder}/counters", newest, counts.schema)
-    catch_up(counts, f"{folder}/checkpoint", lambda batch, _: table.merge(batch))
-    return table.read()
+    schema = "window_start timestamp, responses bigint, blocked bigint, other_failures bigint"
+    path = f"{output_dir}/blocked_share/counters"
+    return MergedTable(spark, path, ["window_start"], add_up, schema)

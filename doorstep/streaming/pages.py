@@ -1,6 +1,6 @@
 """Streams of stored pages: the ids they show, the rows they give, and the wait between the two."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.functions.dates import seconds_between
@@ -14,9 +14,9 @@ from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING, text_schema
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
 from doorstep.sources.stored_tables import MergedTable, StoredTable
-from doorstep.sources.tables import read_for_parsing, read_tables, stream_table
-from doorstep.streaming.runner import catch_up
-from doorstep.workspace import materialize, table_folder
+from doorstep.sources.tables import read_tables, stream_table
+from doorstep.streaming.runner import catch_up, first_arrivals, within_range_of
+from doorstep.workspace import materialize, output_folder, table_folder
 
 # A page fetched later than this after its id was seen was not fetched because of that sighting.
 _LONGEST_WAIT_SECONDS = 24 * 60 * 60
@@ -40,7 +40,7 @@ def stream_extract_raw(
         responses, is_saved = materialize(once_per(batch, ["fetch_id"])), F.isnull("reason")
         saved = responses.where(is_saved).select("fetch_id", "run_id", *RAW_COLUMNS)
         rejected = responses.where(~is_saved).select("fetch_id", *RUN_LISTING, "reason")
-        is_recent = _within_range_of(responses, "fetch_id")
+        is_recent = within_range_of(responses, "fetch_id")
 
         def append_unseen(table: StoredTable, rows: DataFrame) -> None:
             table.append(rows.join(table.read().where(is_recent), "fetch_id", "left_anti"))
@@ -51,7 +51,7 @@ def stream_extract_raw(
             lambda: append_unseen(failed, rejected),
         )
 
-    pages = read_for_parsing(spark, data_dir, "detail_pages", as_stream=True)
+    pages = stream_table(spark, data_dir, "detail_pages")
     catch_up(extract_responses(pages, settings), f"{folder}/checkpoint", store)
     return raw.read()
 
@@ -60,34 +60,38 @@ def stream_first_seen_ids(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Adds each run's ids to ``work_list`` once, and keeps first sightings in ``first_seen``."""
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "first_seen_ids")
-    # In a stream this is the batch's own time, which stays the same if the batch is repeated.
-    batch_time = F.current_timestamp()
-    ids = (
-        sightings(stream_table(spark, data_dir, "search_pages"))
-        .withColumn("arrived_at", batch_time)
-        .groupBy(*RUN_LISTING)
-        .agg(F.min(F.struct(*FETCH_ORDER)).alias("first"), F.min("arrived_at").alias("arrived_at"))
-        .select(*RUN_LISTING, "first.*", (F.col("arrived_at") == batch_time).alias("is_new"))
-    )
-    work_list = StoredTable(spark, f"{folder}/work_list")
-    first_seen = MergedTable(
-        spark,
-        f"{folder}/first_seen",
-        lambda rows: first_per(rows, RUN_LISTING, FETCH_ORDER),
-        ids.drop("is_new").schema,
-    )
+    first_seen = _first_seen(spark, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
+        earliest = materialize(first_seen.combine(batch))
         side_by_side(
             spark,
-            lambda: work_list.append_batch(changed.where("is_new").select(*RUN_LISTING), batch_id),
-            lambda: first_seen.merge(changed.drop("is_new")),
+            lambda: first_arrivals(
+                earliest.select(*RUN_LISTING), batch_id, f"{folder}/work_list", list(RUN_LISTING)
+            ),
+            lambda: first_seen.merge(earliest),
         )
 
-    catch_up(ids, f"{folder}/checkpoint", store)
-    return first_seen.read().toDF(*RUN_LISTING, "first_seen", "first_fetch_id")
+    ids = sightings(stream_table(spark, data_dir, "search_pages"))
+    catch_up(ids.select(*RUN_LISTING, *FETCH_ORDER), f"{folder}/checkpoint", store)
+    return read_first_seen_ids(spark, output_dir)
+
+
+def read_first_seen_ids(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The sightings that ``stream_first_seen_ids`` has stored, one row for each id of each run."""
+    return _first_seen(spark, output_dir).read().toDF(*RUN_LISTING, "first_seen", "first_fetch_id")
+
+
+def _first_seen(spark: SparkSession, output_dir: str) -> MergedTable:
+    return MergedTable(
+        spark,
+        f"{output_dir}/first_seen_ids/first_seen",
+        RUN_LISTING,
+        lambda rows: first_per(rows, RUN_LISTING, FETCH_ORDER),
+        "run_id bigint, property_id string, fetched_at timestamp, fetch_id bigint",
+    )
 
 
 def stream_fetch_lag(
@@ -98,6 +102,7 @@ def stream_fetch_lag(
     A stream-to-stream join could not take back a match when a late search page moves the first
     sighting. So both sides go to the table ``events``, and each batch's ids are matched afresh.
     """
+    output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "fetch_lag")
     seen = sightings(stream_table(spark, data_dir, "search_pages"))
     fetched = stream_table(spark, data_dir, "detail_pages").where(is_good())
@@ -105,24 +110,29 @@ def stream_fetch_lag(
         fetched.select(*RUN_LISTING, "fetched_at"), allowMissingColumns=True
     )
     events = StoredTable(spark, f"{folder}/events", arriving.schema)
-    waits = MergedTable(spark, f"{folder}/waits", _best_matches, arriving.schema)
+    waits = _waits(spark, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earliest = F.min("first_seen").alias("first_seen")
         new_events = materialize(batch.groupBy(*RUN_LISTING, "fetched_at").agg(earliest))
         events.append_batch(new_events, batch_id)
-        recent = events.read().where(_within_range_of(new_events, "run_id"))
+        recent = events.read().where(within_range_of(new_events, "run_id"))
         touched = new_events.select(*RUN_LISTING).distinct()
         waits.merge(_match(recent, touched))
 
     catch_up(arriving, f"{folder}/checkpoint", store)
-    return waits.read().withColumn("wait_seconds", seconds_between("first_seen", "fetched_at"))
+    return read_fetch_lag(spark, output_dir)
+
+
+def read_fetch_lag(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The waits that ``stream_fetch_lag`` has stored, one row for each id of each run."""
+    waits = _waits(spark, output_dir).read()
+    return waits.withColumn("wait_seconds", seconds_between("first_seen", "fetched_at"))
 
 
-def _within_range_of(batch: DataFrame, column: str) -> Column:
-    """Runs and responses are numbered in time, so this filter lets a scan skip older files."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+def _waits(spark: SparkSession, output_dir: str) -> MergedTable:
+    schema = "run_id bigint, property_id string, first_seen timestamp, fetched_at timestamp"
+    return MergedTable(spark, f"{output_dir}/fetch_lag/waits", RUN_LISTING, _best_matches, schema)
 
 
 def _match(events: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,18 +1,21 @@
-"""Runs a stream until it has caught up with its source."""
+"""Runs a stream until it has caught up with its source, and tells new rows from repeated ones."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from doorstep.sources.stored_tables import StoredTable
+from doorstep.workspace import materialize
 
 
 def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Hands each batch of new or changed rows, and its id, to ``store``.
+    """Hands each batch of new rows, and its id, to ``store``.
 
     After a stop the last batch may come again, which ``store`` must not mind.
     """
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
@@ -21,3 +24,20 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def first_arrivals(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> DataFrame:
+    """One row for each key that no earlier batch had; the same rows if the batch comes again.
+
+    They are added to the table at ``path``, of which only the batch's range of the first key is read.
+    """
+    seen = StoredTable(batch.sparkSession, path, batch.schema)
+    rows = materialize(batch.dropDuplicates(keys))
+    recent = seen.read().where(within_range_of(rows, keys[0]))
+    return seen.append_batch(rows.join(recent, keys, "left_anti"), batch_id)
+
+
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """Runs and responses are numbered in time, so this filter lets a scan skip older files."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(least), F.lit(greatest))

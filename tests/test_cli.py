@@ -2,6 +2,9 @@
 
 import csv
 import json
+import subprocess
+import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +12,13 @@ import pytest
 from doorstep import Settings
 from doorstep.cli import main
 from doorstep.plans.runs import resume_from_id_files
+from doorstep.plans.sql import statements
 from doorstep.schemas import RAW_COLUMNS
 from doorstep.workspace import shared_folder
-from tests.support import assert_same_rows, listing, rows_of, table_rows
+from tests.odd_pages import SOUND_BLOCKS
+from tests.support import add_rows, assert_same_rows, at, listing, rows_of, run_sql, table_rows
+
+PAGE = SOUND_BLOCKS[0] + "<h1>Flat <address>1 Mill Lane QX3 2JR</address></h1>"
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +62,44 @@ def test_a_run_resumes_from_text_files_as_from_the_table(spark, odd_dir, tmp_pat
     assert_same_rows(from_files.drop("line_no"), rows_of(from_table.drop("line_no")))
 
 
+def test_a_run_resumes_from_a_plain_id_file_of_any_name(spark, tmp_path):
+    page = {"fetch_id": 1, "run_id": 5, "property_id": "7", "status": 200, "fetched_at": at(0)}
+    run = {"run_id": 5, "started_at": at(0), "test_mode": False}
+    add_rows(tmp_path, crawl_runs=[run], detail_pages=[page | {"html": PAGE}], geocode_responses=[])
+    (tmp_path / "my list").write_bytes(b"8\r\n\r\n 7\r\n7")
+    resume = ["resume_from_id_files", str(tmp_path), "--id-lists", f"{tmp_path}/my list"]
+    main([*resume, "--run-id", "5", "--save", f"{tmp_path}/result"])
+    rows = spark.read.parquet(f"{tmp_path}/result").select("line_no", "property_id").collect()
+    assert sorted(rows) == [(3, "7"), (4, "7")]
+    with pytest.raises(Exception, match="--run-id"):
+        main(resume)
+
+
+def test_saved_pages_are_reported_from_an_existing_folder(spark, tmp_path):
+    (folder := tmp_path / "debug").mkdir()
+    (folder / "debug_detail_123_2025-12-24_23-00-00.html").write_text(PAGE)
+    # Made up to be neither a listing nor UTF-8.
+    (folder / "debug_detail_45_20251224.html").write_bytes(b"<h1>Gone \xff</h1>")
+    (folder / "debug_search_2025-12-24_23-00-00.html").write_text(PAGE)
+    add_rows(tmp_path, crawl_runs=[], geocode_responses=[])
+    main(["saved_page_report", str(tmp_path), "--html-dir", str(folder), "--save", f"{tmp_path}/out"])
+    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    shown = {(row.property_id, row.field_name): row.shown for row in rows}
+    assert len(rows) == 27 + 4
+    assert shown["123", "postal_code_raw"] == "QX3 2JR"
+    assert (shown["45", "heading"], shown["45", "address"]) == ("Gone \ufffd", "NOT FOUND")
+
+
+def test_cleaning_by_run_settings_works_as_the_first_job_of_a_process(spark, odd_dir, tmp_path):
+    # Only the first plan of a process numbers its columns as low as the variables of a lambda.
+    command = ["reclean_with_run_settings", odd_dir, "--save", f"{tmp_path}/result"]
+    subprocess.run(
+        [sys.executable, "-m", "doorstep", *command], cwd=Path(__file__).parents[1], check=True
+    )
+    expected = run_sql(statements()["reclean_with_run_settings"], odd_dir)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), expected)
+
+
 def test_a_settings_file_may_hold_other_keys_and_an_empty_open_bound(tmp_path):
     given = {"site_url": "x", "min_price": None, "price_breakpoints": [0, 5, ""]}
     (tmp_path / "settings.json").write_text(json.dumps(given | {"excluded_listing_types": []}))

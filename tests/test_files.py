@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from doorstep.operators.raw_files import split_records
+from doorstep.operators.raw_files import audit_files, split_records
 from doorstep.plans import cleaning, files
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.sources.csv_files import append_csv, read_csv
+from doorstep.sources.damaged_csv import read_csv_pieces
 from doorstep.sources.html_files import read_html_files, write_html_files
 from tests.support import (
     add_rows,
@@ -144,6 +145,22 @@ def test_a_stray_quote_or_a_huge_field_costs_no_other_record(spark):
     assert [row["property_id"] for row in rows] == ['6" pipe', 'a"\n' * 200_000, "last"]
 
 
+def test_files_read_in_small_pieces_give_what_they_give_whole(spark, odd_dir, tmp_path):
+    (folder := tmp_path / "saved files").mkdir()
+    for file in table_rows(odd_dir, "raw_files"):
+        (folder / str(file["file_id"])).write_bytes(file["csv_text"].encode())
+    pieces = read_csv_pieces(spark, str(folder), piece_chars=700)
+    pieces = pieces.withColumn("file_id", pieces.file_name.cast("bigint"))
+    whole = spark.read.parquet(f"{odd_dir}/raw_files.parquet").where("csv_text != ''")
+    assert pieces.count() > 2 * whole.count()
+
+    def records(files):
+        return rows_of(split_records(files).where("problem IS DISTINCT FROM 'bad_header'"))
+
+    assert_same_rows(records(pieces), records(whole))
+    assert_same_rows(*(rows_of(audit_files(files).drop("file_name")) for files in (pieces, whole)))
+
+
 def test_awkward_values_survive_a_round_trip_and_an_append(spark, tmp_path):
     values = [
         "a\rb", "a\r\nb", "\n", " a ", "\t", "a\\", 'a\\",', '"', '""', "#a", "\0", "🔑", "value"

@@ -1,12 +1,18 @@
 """Extraction and whole runs, against plain Python and SQL for each stage."""
 
+import csv
+import io
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
+from operator import itemgetter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from doorstep.plans import accounting, collection, extraction, runs
+from doorstep.operators.joins import might_match
+from doorstep.plans import accounting, collection, extraction, pages, publishing, runs
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.sources.id_files import read_id_lists, write_id_lists
@@ -20,12 +26,14 @@ from tests.support import (
     assert_same_rows,
     at,
     only,
+    options,
     read_csv_files,
     read_report,
     rows_of,
     run_sql,
     table_rows,
 )
+from tests.test_files import sound_rows
 
 
 def stated(name: str, data_dir: str) -> list[dict]:
@@ -88,7 +96,9 @@ def test_extraction_saves_first_good_responses_and_reports_the_rest(spark, data_
 
     (folder,) = tmp_path.iterdir()
     failed = [row for row in first_good(data_dir).values() if row["reason"]]
-    set_aside = spark.read.parquet(f"{folder}/failed")
+    set_aside = spark.read.parquet(f"{folder}/listings/outcome=failed").select(
+        "run_id", "property_id", "fetch_id", "reason"
+    )
     assert_same_rows(set_aside, only(failed, set_aside.columns))
     assert read_report(folder) == {"saved": len(saved), "failed": len(failed)}
 
@@ -109,6 +119,55 @@ def test_a_restart_adds_only_what_is_missing(spark, data_dir, tmp_path):
     assert all(path.read_bytes() == content for path, content in written.items())
 
 
+def test_a_restart_after_a_real_stop_numbers_rows_by_their_time(spark, odd_dir, tmp_path):
+    expected = [
+        row | {"written_in": 1 if row["fetched_at"] < extraction.FIRST_PASS_END else 2}
+        for row in saved_rows(odd_dir).values()
+    ]
+    extraction.extract_missing(spark, odd_dir, str(tmp_path), fetched_before=extraction.FIRST_PASS_END)
+    for _ in range(2):
+        result = extraction.restart_extraction(spark, odd_dir, str(tmp_path))
+        assert_same_rows(result, only(expected, result.columns))
+
+
+@pytest.mark.parametrize(
+    "job", [runs.full_run, runs.trial_run, runs.resume_from_id_files, extraction.restart_extraction]
+)
+def test_pages_are_narrowed_before_parsing_and_never_shuffled(spark, odd_dir, monkeypatch, job):
+    nodes = []
+
+    def record(node) -> None:
+        nodes.append(node)
+        for place in range(node.children().size()):
+            record(node.children().apply(place))
+
+    def recording(action):
+        def record_and_act(owner, *arguments, **named):
+            frame = owner._df if isinstance(owner, DataFrameWriter) else owner
+            record(frame._jdf.queryExecution().executedPlan())
+            return action(owner, *arguments, **named)
+
+        return record_and_act
+
+    for owner, action in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, action, recording(getattr(owner, action)))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with options(spark, unaided):
+        job(spark, odd_dir)
+
+    shuffled = [node.output().toString() for node in nodes if node.nodeName() == "Exchange"]
+    assert shuffled and not any("html#" in columns for columns in shuffled)
+    parsers = [node.treeString() for node in nodes if node.nodeName() == "ArrowEvalPython"]
+    assert parsers and all(re.search("BroadcastHashJoin .*LeftSemi", below) for below in parsers)
+
+
+def test_narrowing_keeps_every_wanted_key_and_hardly_any_other(spark):
+    kept = might_match(spark.range(400_000), spark.range(0, 400_000, 4), ["id"])
+    counts = dict(kept.selectExpr("id % 4 = 0 AS wanted").groupBy("wanted").count().collect())
+    assert counts[True] == 100_000
+    assert counts.get(False, 0) < 30
+
+
 def test_streamed_extraction_survives_restarts_and_repeated_deliveries(spark, data_dir, tmp_path):
     arriving = add_rows(
         tmp_path / "in", **{
@@ -280,3 +339,86 @@ def test_run_summary(spark, data_dir):
         for run, action in actions.items() if action and run in began
     ]
     assert_same_rows(accounting.run_summary(spark, data_dir), expected)
+
+
+def test_each_run_is_delivered_as_single_named_files(spark, data_dir, tmp_path):
+    result = runs.deliver_run_files(spark, data_dir, f"{tmp_path}/out")
+    requests = {run["run_id"]: run for run in stated("validate_run_requests", data_dir)}
+    entries = [entry for action in ("search", "test", "resume") for entry in work_list(data_dir, action)]
+    saved = saved_rows(data_dir)
+    rows = {"ids": [{"run_id": r, "property_id": each, "row_no": place} for r, each, place in entries]}
+    rows["raw"] = [saved[entry[:2]] | {"row_no": entry[2]} for entry in entries if entry[:2] in saved]
+    archive = add_rows(tmp_path, raw_listings=rows["raw"], crawl_runs=table_rows(data_dir, "crawl_runs"))
+    rows["clean"] = stated("reclean_with_run_settings", archive)
+    with_kept_rows = {row["run_id"] for row in stated("clean_funnel", archive) if row["after_image"]}
+    failed = with_kept_rows - {row["run_id"] for row in rows["clean"]}
+
+    expected, (folder,) = [], (tmp_path / "out").iterdir()
+    names = {"ids": "ids_{}.txt", "raw": "raw_output_{}.csv", "clean": "cleaned_output_{}.csv"}
+    for run, kind in product({entry[0] for entry in entries}, names):
+        if (kind, requests[run]["action"]) == ("ids", "resume") or (kind == "clean" and run in failed):
+            continue
+        own = sorted((row for row in rows[kind] if row["run_id"] == run), key=itemgetter("row_no"))
+        ids = [row["property_id"] for row in own]
+        file = folder / f"output/run_id={run}" / names[kind].format(requests[run]["output_label"])
+        text = file.read_bytes().decode()
+        if kind == "ids":
+            assert text == "\n".join(ids)
+        else:
+            columns = list(RAW_COLUMNS if kind == "raw" else CLEAN_COLUMNS)
+            records = [[row[name] or "" for name in columns] for row in own]
+            assert list(csv.reader(io.StringIO(text, newline=""))) == [columns, *records]
+        extremes = (pick(filter(None, ids), default=None) for pick in (min, max))
+        expected.append(dict(zip(result.columns, (run, kind, file.name, len(ids), *extremes))))
+    assert_same_rows(result, expected)
+    reported = spark.read.parquet(f"{folder}/report").where("outcome = 'bad_id'")
+    assert {row.run_id for row in reported.collect()} == failed
+
+
+def test_saved_pages_are_reported_as_extraction_reads_them(spark, data_dir):
+    good = {response["fetch_id"]: response for response in extracted_responses(data_dir)}
+    shown = defaultdict(dict)
+    for row in pages.saved_page_report(spark, data_dir).collect():
+        shown[row.fetch_id, row.property_id, row.extracted][row.field_name] = row.shown
+
+    for page in filter(itemgetter("html"), brute_force.detail_responses(data_dir)):
+        fields = shown.pop((page["fetch_id"], page["property_id"], not page["reason"]))
+        if page["reason"]:
+            words = {True: "FOUND", False: "NOT FOUND", None: "NOT FOUND"}
+            landmarks = ("has_listing_block", "has_description", "heading", "address")
+            assert fields == {name: words.get(page[name], page[name]) for name in landmarks}
+        else:
+            assert set(fields) == set(RAW_COLUMNS) - {"scrape_timestamp"}
+            known = good.get(page["fetch_id"], {"price": page["price"]})
+            for name in fields.keys() & known.keys():
+                assert fields[name] == known[name][:120] + "..." * (len(known[name]) > 120)
+    assert not shown
+
+
+def test_consolidation_merges_all_three_sources_field_by_field(spark, data_dir, tmp_path):
+    sources = {
+        "archive": table_rows(data_dir, "raw_listings"),
+        "file": sound_rows(data_dir),
+        "page": saved_rows(data_dir).values(),
+    }
+    sightings, merged = defaultdict(list), []
+    for source, rows in sources.items():
+        for row in rows:
+            if row["property_id"] and row["scrape_timestamp"]:
+                sightings[row["property_id"]].append(row | {"source": source})
+    for number, own in enumerate(sightings.values()):
+        times = [row["scrape_timestamp"] for row in own]
+        newest = {
+            name: max(((t, row[name]) for t, row in zip(times, own) if row[name]), default=("", None))
+            for name in RAW_COLUMNS
+        }
+        merged.append({name: value for name, (_, value) in newest.items()} | {
+            "row_no": number,
+            "first_scraped": min(times),
+            "last_scraped": max(times),
+            "sources": sorted({row["source"] for row in own}),
+            "restored_fields": sorted(n for n, (t, value) in newest.items() if value and t < max(times)),
+        })
+    cleaned = stated("stream_clean_listings", add_rows(tmp_path, raw_listings=merged))
+    result = publishing.consolidate_listings(spark, data_dir)
+    assert_same_rows(result, only((merged[row["row_no"]] | row for row in cleaned), result.columns))

@@ -11,6 +11,7 @@ from doorstep.plans.pages import triage_responses
 from doorstep.plans.publishing import publish_typed_listings
 from doorstep.plans.sql import statements
 from doorstep.schemas import RAW_COLUMNS
+from doorstep.sources.derived_tables import replace_keys
 from doorstep.sources.stored_tables import MergedTable, StoredTable
 from tests.support import add_rows, assert_same_rows, at, listing, run_sql, table_rows
 
@@ -49,16 +50,48 @@ def test_merges_are_compacted_without_disturbing_a_reader(spark, tmp_path):
     def greatest(rows):
         return rows.groupBy("id").agg(F.max("value").alias("value"))
 
-    table = MergedTable(spark, str(tmp_path), greatest, compact_every=2)
+    table = MergedTable(spark, str(tmp_path), ["id"], greatest, compact_every=2)
     table.merge(spark.range(2).withColumn("value", F.lit(5)))
     earlier = table.read()
     table.merge(spark.range(1, 3).withColumn("value", F.lit(7)))
     table.merge(spark.range(4).withColumn("value", F.lit(6)))
-    assert len(table.current_folders()) == 1
+    assert spark.read.parquet(*table.current_folders()).count() == 4
     assert dict(table.read().collect()) == {0: 6, 1: 7, 2: 7, 3: 6}
     assert dict(earlier.collect()) == {0: 5, 1: 5}
 
 
+def test_a_revision_can_empty_a_bucket_or_the_whole_table(spark, tmp_path):
+    numbers = spark.range(5)
+    replace_keys(str(tmp_path), numbers, numbers)
+    replace_keys(str(tmp_path), spark.range(1, 5), numbers.limit(0))
+    assert StoredTable(spark, str(tmp_path)).read().collect() == [(0,)]
+    replace_keys(str(tmp_path), spark.range(1), numbers.limit(0))
+    assert StoredTable(spark, str(tmp_path)).read().select("id").collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("upsert_listing_table", "listings"),
+        ("listing_history", "history"),
+        ("geocode_cache", "geocode_cache"),
+        ("reclean_with_run_settings", "clean"),
+    ],
+)
+def test_updating_one_key_writes_one_bucket(spark, tmp_path, name, table):
+    for load, keys in enumerate([range(40), [7]]):
+        raw = [listing(str(key), run_id=key) for key in keys]
+        answers = [
+            {"response_id": 100 * load + key, "address_query": str(key), "requested_at": at(load)}
+            for key in keys
+        ]
+        tables = {"raw_listings": raw, "geocode_responses": answers, "crawl_runs": []}
+        all_jobs()[name](spark, add_rows(tmp_path / str(load), **tables), f"{tmp_path}/out")
+    versions = sorted(tmp_path.glob(f"out/{table}/*-buckets"))
+    assert [len(list(version.glob("key_bucket=*"))) for version in versions] == [8, 1]
+    assert StoredTable(spark, f"{tmp_path}/out/{table}").read().count() == 40
+
+
 def test_cleaning_again_replaces_only_the_same_runs(spark, tmp_path):
     output = f"{tmp_path}/out"
     raw = [listing("1", run_id=1), listing("2", run_id=2), listing("3x", run_id=3)]

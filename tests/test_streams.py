@@ -1,12 +1,14 @@
 """Streams give the batch result however rows arrive and wherever the stream stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from doorstep.jobs import all_jobs
 from doorstep.plans.sql import statements
 from doorstep.sources.stored_tables import StoredTable
+from doorstep.streaming import listings, monitors, pages
 from tests.support import add_rows, assert_same_rows, only, rows_of, run_sql, table_rows
 
 SOURCES = {
@@ -81,6 +83,28 @@ def test_each_batch_reports_its_rows_read_and_kept(spark, followed, odd_dir):
 def test_addresses_never_asked_are_queued(spark, followed, odd_dir):
     _, folder = followed("stream_postcode_lookup")
     expected = run_sql(statements()["addresses_to_geocode"], odd_dir)
-    assert_same_rows(
-        StoredTable(spark, f"{folder}/unasked").read().distinct(), only(expected, ["address_key"])
-    )
+    queued = listings.read_unasked_addresses(spark, str(Path(folder).parent))
+    assert_same_rows(queued, only(expected, ["address_key"]))
+
+
+@pytest.mark.parametrize("name", SOURCES)
+def test_no_stream_keeps_state(followed, name):
+    _, folder = followed(name)
+    kept = {path.name for path in Path(folder, "checkpoint").iterdir()}
+    assert "commits" in kept
+    assert "state" not in kept
+
+
+@pytest.mark.parametrize(
+    ("name", "reader"),
+    [
+        ("stream_first_seen_ids", pages.read_first_seen_ids),
+        ("stream_fetch_lag", pages.read_fetch_lag),
+        ("stream_run_progress", monitors.read_run_progress),
+        ("stream_blocked_share", monitors.read_blocked_share),
+        ("stream_price_watch", listings.read_price_watch),
+    ],
+)
+def test_a_merged_table_can_be_read_without_running_its_stream(spark, followed, name, reader):
+    result, folder = followed(name)
+    assert_same_rows(reader(spark, str(Path(folder).parent)), rows_of(result))
