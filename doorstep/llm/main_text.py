@@ -32,7 +32,8 @@ _PRIOR = 0.6
 _CREDIBLE_ARTICLE = 0.25
 
 _OUTLINE = """layout long, wording long,
-    nodes array<struct<path long, parent int, role int, style long>>,
+    nodes array<struct<path long, style long, parent int, role int, has_title boolean,
+        has_twin boolean>>,
     blocks array<struct<path long, text long, chars long, linked_chars long>>"""
 _CONTENT = "layout long, blocks array<struct<node int, text string>>"
 
@@ -61,7 +62,7 @@ def extract(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     layouts = once_per(outlines.select("layout", "nodes"), ["layout"])
     nodes = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
     judged = look_up(nodes, style_tree(outlines), ["path"])
-    described = F.struct("pos", "parent", "role", "presentation", "content", "chars")
+    described = F.struct("pos", *judged.drop("pos", "layout", "path", "style").columns)
     layouts = judged.groupBy("layout").agg(F.sort_array(F.collect_list(described)).alias("nodes"))
     verdicts = stage(layouts.select("layout", kept_nodes("nodes").alias("kept")))
 
@@ -108,13 +109,10 @@ def _prune(nodes: list[dict], threshold: float) -> list[bool]:
     A branch's importance is that of its texts, weighted by length and raised by varied styles. An
     unimportant branch goes as a whole, unless it holds the layout's weightiest text.
     """
-    varying = Counter()
-    for node in nodes:
-        varying[node["role"]] += node["content"] * node["chars"]
-    has_article = varying[ARTICLE] > _CREDIBLE_ARTICLE * (varying[ARTICLE] + varying[UNMARKED])
+    outside = _outside_article(nodes, threshold)
 
     def own_importance(node: dict) -> float:
-        if node["role"] == FURNITURE or (node["role"] == UNMARKED and has_article):
+        if outside[node["pos"]]:
             return node["content"] - _PRIOR
         opens_article = node["role"] == ARTICLE != nodes[node["parent"]]["role"]
         return min(node["content"] + _PRIOR * opens_article, 1)
@@ -126,15 +124,40 @@ def _prune(nodes: list[dict], threshold: float) -> list[bool]:
     for place, node in reversed(list(enumerate(nodes))):
         weights[place] += node["presentation"] * (chars[place] - weights[place])
         stays[place] = place == heaviest or weights[place] >= threshold * chars[place]
-        if place:
-            heaviest = node["parent"] if place == heaviest else heaviest
-            weights[node["parent"]] += weights[place] * (node["role"] != FURNITURE)
-            chars[node["parent"]] += chars[place] * (node["role"] != FURNITURE)
+        if place == heaviest:
+            heaviest = node["parent"]
+        if place and not outside[place]:
+            weights[node["parent"]] += weights[place]
+            chars[node["parent"]] += chars[place]
     for place, node in enumerate(nodes[1:], 1):
         stays[place] &= stays[node["parent"]]
     return [reached and importance >= threshold for reached, importance in zip(stays, own)]
 
 
+def _outside_article(nodes: list[dict], threshold: float) -> list[bool]:
+    """Whether the markup places each node outside the article.
+
+    Where no credible article is declared, it is taken to be the smallest branch that holds both a
+    title that varies and the weightiest text, and is not one of a series.
+    """
+    weights, by_role = [node["content"] * node["chars"] for node in nodes], Counter()
+    for node, weight in zip(nodes, weights):
+        by_role[node["role"]] += weight
+    if by_role[ARTICLE] > _CREDIBLE_ARTICLE * (by_role[ARTICLE] + by_role[UNMARKED]):
+        return [node["role"] != ARTICLE for node in nodes]
+
+    texts = [n["pos"] for n in nodes if n["role"] != FURNITURE and n["content"] >= threshold]
+    title = next((place for place in texts if nodes[place]["has_title"]), 0)
+    top, other = sorted((title, max(texts, key=weights.__getitem__, default=0)))
+    while top != other or nodes[top]["has_twin"]:
+        top, other = sorted((top, nodes[other]["parent"]))
+    branch = {top}
+    for node in nodes[top:]:
+        if node["parent"] in branch:
+            branch.add(node["pos"])
+    return [node["role"] == FURNITURE or node["pos"] not in branch for node in nodes]
+
+
 def _parsed(
     pages: DataFrame, carried: list[str], describe: Callable[[PageTree], tuple], columns: str
 ) -> DataFrame:
@@ -154,7 +177,10 @@ def _parsed(
 
 def _outline(tree: PageTree) -> tuple:
     """The page without its words: hashes of its styles and of its distinct blocks."""
-    nodes = [(*node[:3], digest(",".join(node.style))) for node in tree.nodes]
+    nodes = [
+        (n.path, digest(",".join(n.style)), n.parent, n.role, n.has_title, n.has_twin)
+        for n in tree.nodes
+    ]
     linked = {
         (tree.nodes[block.node].path, digest(block.text), len(block.text)): block.linked_chars
         for block in tree.blocks

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-# What the markup says of a node and of everything in it.
+# What the markup says of a node and of everything in it. A later role overrules an earlier one.
 UNMARKED, ARTICLE, FURNITURE = range(3)
 
 _FLOW_TAGS = frozenset(
@@ -37,6 +37,10 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
+# These also name wrappers of a whole page, as one that holds the title must be.
+_WRAPPER_WORDS = frozenset({"form", "sidebar"})
+# With one of these, a header is the article's own.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -50,13 +54,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _PASSING = re.compile(r"\d+|(?<!\S)(?:has|is|no|with|tag|category)-\S*")
 
 
-class Node(NamedTuple):
+@dataclass
+class Node:
     """``path`` is equal for the same place in all pages of a site; ``parent`` is an index."""
 
     path: int
     parent: int
-    role: int
-    style: list[str]
+    label: str = ""
+    role: int = UNMARKED
+    has_title: bool = False
+    has_twin: bool = False
+    style: list[str] = field(default_factory=list)
 
 
 class Block(NamedTuple):
@@ -86,7 +94,7 @@ class PageTree:
     @property
     def layout(self) -> int:
         """Equal for the pages of a site that have the same tree."""
-        return digest(" ".join(str(node.path) for node in self.nodes))
+        return digest(repr([(node.path, node.role, node.has_title) for node in self.nodes]))
 
 
 def parse(html: str, site: str) -> PageTree:
@@ -101,16 +109,26 @@ def parse(html: str, site: str) -> PageTree:
             reader.start(tag.lower(), attributes)
         if text:
             reader.add_text(text)
-    reader.end_block()
-    return reader.tree
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self, site: str) -> None:
-        self.tree = PageTree([Node(digest(site), -1, UNMARKED, [])])
+        self.tree = PageTree([Node(digest(site), -1)])
         self.stack = [_Open("", 0, False)]
         self.open_tags, self.siblings, self.places = Counter(), Counter(), {}
         self.pieces, self.linked_chars, self.in_link = [], 0, False
+        # The open elements whose role may yet be withdrawn, as (depth, node).
+        self.wrappers, self.mains = [], []
+
+    def finish(self) -> PageTree:
+        """Hands each role down to the nodes below it."""
+        self.end_block()
+        for node in self.tree.nodes[1:]:
+            node.has_twin = self.siblings[node.parent, node.label] > 1
+            if not node.label.startswith("main"):
+                node.role = max(node.role, self.tree.nodes[node.parent].role)
+        return self.tree
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].silent:
@@ -133,6 +151,9 @@ class _Reader:
             hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
             names = " ".join(found.get(name, "") for name in ("class", "id", "role") if found)
             self._push(tag, self._node(tag, re.findall("[a-z]+", _PASSING.sub("", names))), hidden)
+            if tag == "h1":
+                self.tree.nodes[self.stack[-1].node].has_title = True
+                _withdraw(self.wrappers)
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
@@ -156,6 +177,9 @@ class _Reader:
     def _pop(self) -> str:
         tag = self.stack.pop().tag
         self.open_tags[tag] -= 1
+        for provisional in (self.wrappers, self.mains):
+            if provisional and provisional[-1][0] == len(self.stack):
+                provisional.pop()
         return tag
 
     def _node(self, tag: str, words: list[str]) -> int:
@@ -163,23 +187,33 @@ class _Reader:
         above = self.stack[-1].node
         parent, label = self.tree.nodes[above], " ".join([tag, *words])
         parent.style.append(label)
-        role = _role(tag, words, parent.role)
-        if not words and (tag in _FLOW_TAGS or role == parent.role == ARTICLE):
+        named = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
+        if self.open_tags["article"] or self.open_tags["main"] or _ARTICLE_WORDS & {*words}:
+            named -= {"header"}
+        role = FURNITURE if named else UNMARKED
+        if tag == "main" or (tag == "article" and not named):
+            role = ARTICLE
+        if role == UNMARKED and not words and (tag in _FLOW_TAGS or self.open_tags["article"]):
             return above
-        if tag in _CONTAINER_TAGS:
-            self.siblings[above, label] += 1
+
+        self.siblings[above, label] += tag in _CONTAINER_TAGS
         path = digest(f"{label} {self.siblings[above, label]}", parent.path)
         if path not in self.places:
             self.places[path] = len(self.tree.nodes)
-            self.tree.nodes.append(Node(path, above, role, []))
+            self.tree.nodes.append(node := Node(path, above, label, role))
+            self._note_role(tag, node, named)
         return self.places[path]
 
+    def _note_role(self, tag: str, node: Node, named: frozenset[str]) -> None:
+        """An ``article`` inside ``main`` says more exactly where the article is."""
+        if tag == "main":
+            self.mains.append((len(self.stack), node))
+        elif node.role == ARTICLE:
+            _withdraw(self.mains)
+        elif named and named <= _WRAPPER_WORDS:
+            self.wrappers.append((len(self.stack), node))
+
 
-def _role(tag: str, words: list[str], around: int) -> int:
-    named = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
-    if tag == "main":
-        return ARTICLE
-    # An article's own header holds its title.
-    if around == FURNITURE or named - ({"header"} if around == ARTICLE else set()):
-        return FURNITURE
-    return ARTICLE if tag == "article" else around
+def _withdraw(provisional: list[tuple[int, Node]]) -> None:
+    while provisional:
+        provisional.pop()[1].role = UNMARKED

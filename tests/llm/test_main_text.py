@@ -32,6 +32,13 @@ MARKED_PAGE = """<!doctype html><title>Tab</title><style>p{}</style><header><h1>
 
 CASES = {
     "marked": (MARKED_PAGE, "Fish & chips\nOne boldword, link. Same block\nfirst\nsecond\n1 < 2 <p>"),
+    "unnamed comments": (
+        "<div class=a><h1>Title</h1><div class=b>A long story</div></div><div class=c>Nice!</div>",
+        "Title\nA long story",
+    ),
+    "sections": ("<div class=s><h1>Title</h1>First</div><div class=s>End</div>", "Title\nFirst\nEnd"),
+    "wrapped": ("<form><div id=sidebar-left><h1>Title</h1>Story<nav>Up</nav></form>", "Title\nStory"),
+    "article in main": ("<main><article>A long story</article><div>Nice!</div></main>", "A long story"),
     "null": (None, ""),
     "empty": ("", ""),
     "plain": ("just  text", "just text"),
