@@ -43,12 +43,12 @@ class _Kind(NamedTuple):
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in ``text``, and its other columns as they were.
 
-    Only a date can change its length. A column ``n_chars``, if there is one, moves with it.
+    Only a date can change its length. An integer column ``n_chars``, if any, moves with it.
     """
     new_text = pseudonymised("text", key).text
     rows = docs.select(F.struct("*").alias("row"), new_text.alias("text"))
     row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
+    if dict(docs.dtypes).get("n_chars") in ("int", "bigint"):
         growth = F.zeroifnull(F.length("text") - F.length("row.text"))
         row = row.withField("n_chars", F.col("row.n_chars") + growth)
     return rows.select(row.alias("row")).select("row.*")

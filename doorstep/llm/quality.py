@@ -86,7 +86,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     Repeated rows count once. Without any example, every text scores 0.5.
     """
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(training.max_examples)
+    # Each task keeps about its share of the least hashes, so that few meet in the final choice.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    likely = known.where(draw < 2 * training.max_examples)
+    chosen = likely.orderBy(draw, "doc_id", "label").limit(training.max_examples)
     texts = docs.select("doc_id", sound_text("text").alias("text"))
     examples = materialize(texts.join(F.broadcast(chosen), "doc_id").distinct())
     state = np.zeros((2, 2**training.hash_bits + 1))

@@ -8,7 +8,7 @@ is the whole distance counted. No pair within the distance is missed.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, combinations, pairwise, repeat
+from itertools import accumulate, combinations, islice, pairwise, repeat
 from operator import or_
 
 import numpy as np
@@ -25,6 +25,7 @@ from doorstep.operators.latest import first_per
 from doorstep.workspace import stage
 
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 2**15
 
 # The fingerprints that each may share a key with by chance, before a longer key pays off.
 _CHANCE_NEIGHBOURS = 16
@@ -82,8 +83,11 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 4) -> Column:
         words = raw.lower().split()
         shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
         hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).view(np.int64).item()
+        lead = np.zeros(64, np.int64)
+        while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), np.uint64)):
+            bits = np.unpackbits(some.view(np.uint8)).reshape(-1, 64)
+            lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
+        return np.packbits(lead > 0).view(np.int64).item()
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
