@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import datetime, timezone
 
 from doorstep import __version__
-from doorstep.jobs import all_jobs
+from doorstep.jobs import Jobs, all_jobs
 from doorstep.session import build_session
 from doorstep.settings import Settings
 
@@ -21,24 +21,24 @@ def _moment(text: str) -> datetime:
 _OPTIONS = {
     "output_dir": (str, "where to write; by default a new folder under spark.checkpoint.dir"),
     "csv_path": (str, "raw CSV files to use in place of the table raw_files; may be a glob"),
-    "id_lists": (str, "an id file, or a folder of saved lists, in place of the table id_file_lines"),
+    "id_lists": (str, "an id file, or a folder of saved lists, in place of id_file_lines"),
     "run_id": (int, "the run whose pages and settings a plain id file is resumed with"),
-    "html_dir": (str, "a folder of saved debug_detail_ID_TIME.html files, in place of detail_pages"),
+    "html_dir": (str, "a folder of debug_detail_ID_TIME.html files, in place of detail_pages"),
     "fetched_before": (_moment, "use only pages fetched before this time (UTC)"),
     "stopped_at": (_moment, "the time (UTC) at which the first pass stops"),
     "append_from": (str, "the month, as yyyy-MM, at which the second instalment begins"),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="doorstep", description="Runs one job on a stored crawl.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job, settings=None, xor_key=None)
-        command.add_argument("data_dir", help="the folder that holds the crawl's tables")
+        command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument(
             "--save", help="a new folder for the result as Parquet; else it is shown"
         )
@@ -53,9 +53,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, jobs: Jobs | None = None) -> None:
     """Parses the arguments, runs the job, and saves or shows its result."""
-    given = _parser().parse_args(argv)
+    given = _parser(jobs or all_jobs()).parse_args(argv)
     if given.xor_key is not None:
         given.settings = replace(given.settings, xor_key=given.xor_key)
     options = {name: vars(given).get(name) for name in (*_OPTIONS, "settings")}

@@ -32,7 +32,8 @@ def street_key(address: ColumnOrName) -> Column:
     named = F.try_element_at(F.regexp_extract_all(text, F.lit(_STREET), 0), F.lit(-1))
     street = F.coalesce(named, F.regexp_substr(text, F.lit(r"(?U)\b\p{L}+(?: \p{L}+)*\b")))
     in_full = F.create_map(*map(F.lit, chain(*_ABBREVIATIONS.items())))
-    sounds = F.transform(F.split(street, " "), lambda word: F.soundex(F.coalesce(in_full[word], word)))
+    words = F.split(street, " ")
+    sounds = F.transform(words, lambda word: F.soundex(F.coalesce(in_full[word], word)))
     return F.when(~text.rlike(_WITHHELD), F.array_join(sounds, " "))
 
 

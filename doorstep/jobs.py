@@ -4,19 +4,26 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from doorstep import plans, streaming
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` and ``streaming`` that take ``(spark, data_dir, ...)``."""
-    modules = [
+
+def all_jobs() -> Jobs:
+    """The jobs in ``plans`` and ``streaming``."""
+    return jobs_in(*(
         import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    ))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' public functions that take ``(spark, data_dir, ...)``."""
     return {
         name: function
         for module in modules

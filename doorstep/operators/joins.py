@@ -1,4 +1,4 @@
-"""Joins that stay parallel when one key holds much of a side, and that spare wide rows a shuffle."""
+"""Joins that stay parallel on hot keys, and that spare wide rows a shuffle."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -47,10 +47,9 @@ def might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     """
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(_FILTER_WORDS))
-    mask = reduce(lambda one, other: one.bitwiseOR(other), (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))
-        for place in (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
-    ))
+    places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at.cast("int")) for at in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -51,7 +51,8 @@ def page_report(pages: DataFrame) -> DataFrame:
         return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 
     fields = {name: or_empty(name) for name in RAW_COLUMNS if name != "scrape_timestamp"}
-    found = {name: F.when(F.col(name), "FOUND") for name in ("has_listing_block", "has_description")}
+    flags = ("has_listing_block", "has_description")
+    found = {name: F.when(F.col(name), "FOUND") for name in flags}
     found |= {name: F.col(name) for name in ("heading", "address")}
     extracted = F.isnull("reason").alias("extracted")
     shown = F.explode(F.when(extracted, named(fields)).otherwise(named(found)))

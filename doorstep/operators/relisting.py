@@ -96,7 +96,7 @@ def _traits(raw: DataFrame) -> DataFrame:
     price = parse_price("price")
     full_postcode = F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw"))
     beds_in_title = or_null(F.regexp_extract("listing_name", r"(?i)\A\s*(\d+) bed", 1))
-    beds = F.coalesce(F.regexp_substr("num_beds_raw", F.lit(r"[1-9]\d*")), beds_in_title, F.lit("1"))
+    stated_beds = F.regexp_substr("num_beds_raw", F.lit(r"[1-9]\d*"))
     features = F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))
     return listings.select(
         "property_id",
@@ -106,7 +106,7 @@ def _traits(raw: DataFrame) -> DataFrame:
         street_key("property_address").alias("street"),
         door("property_address").alias("door"),
         fields.home_kind().alias("kind"),
-        beds.alias("beds"),
+        F.coalesce(stated_beds, beds_in_title, F.lit("1")).alias("beds"),
         fields.room_count("num_baths_raw").alias("baths"),
         F.coalesce(fields.stated_tenure(), F.lit(fields.UNKNOWN)).alias("tenure"),
         F.sort_array(features).alias("features"),

@@ -145,4 +145,5 @@ def saved_page_report(
         origins = responses.select("file_name", "fetch_id", *RUN_LISTING).distinct()
         pages = parsed(read_html_files(spark, folder)).join(origins, "file_name")
     pages = pages.withColumn("source_url", extraction.source_url(settings))
-    return profiling.page_report(complete_postcodes(pages, runs, known_postcodes(answers), settings))
+    pages = complete_postcodes(pages, runs, known_postcodes(answers), settings)
+    return profiling.page_report(pages)

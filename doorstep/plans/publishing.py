@@ -84,7 +84,8 @@ def consolidate_listings(
 
     A field that a listing's newest sighting lost is restored from an earlier one before cleaning.
     """
-    archive, files, pages = read_tables(spark, data_dir, "raw_listings", "raw_files", "detail_pages")
+    archive, files = read_tables(spark, data_dir, "raw_listings", "raw_files")
+    pages = read_table(spark, data_dir, "detail_pages")
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     extracted = extract_listings(pages, runs, known_postcodes(answers), settings)
     merged = merge_sightings(

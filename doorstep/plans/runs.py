@@ -101,8 +101,8 @@ def deliver_run_files(
     runs, pages, lines = read_tables(spark, data_dir, "crawl_runs", "search_pages", "id_file_lines")
     folder = execution_folder(spark, output_dir, "delivery")
     given = of_runs_that("resume", lines, runs).withColumnRenamed("line_no", "place")
-    given = given.withColumns({"name": F.lit("ids.txt"), "text": F.concat("line_text", F.lit("\n"))})
-    run_files.write_by_run(given, f"{folder}/id_files")
+    given = given.withColumn("text", F.concat("line_text", F.lit("\n")))
+    run_files.write_by_run(given.withColumn("name", F.lit("ids.txt")), f"{folder}/id_files")
     work_lists = {
         "search": _all_ids(pages, runs),
         "test": _first_ids(pages, runs),
@@ -137,7 +137,7 @@ def _listed_ids(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def _work_through(
     work_lists: dict[str, DataFrame], runs: DataFrame, data_dir: str, settings: Settings
 ) -> _Stages:
-    """Extracts and cleans the work lists of each action. Only the raw rows are stored on the way."""
+    """Extracts and cleans each action's work lists. The only wide rows staged are the raw ones."""
     pages, answers = read_tables(runs.sparkSession, data_dir, "detail_pages", "geocode_responses")
     entries = (ids.select(*RUN_LISTING, "place") for ids in work_lists.values())
     work = materialize(reduce(DataFrame.union, entries))

@@ -27,7 +27,7 @@ def read_id_lists(spark: SparkSession, path: str, run_id: int | None = None) ->
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     file = F.col("_metadata.file_path")
     in_folder = F.regexp_extract(file, r"/run_id=(-?[0-9]+)/[^/]*\z", 1).try_cast("bigint")
-    unowned = F.raise_error(F.concat(F.lit("Name the run (--run-id) that is to resume from "), file))
+    unowned = F.raise_error(F.concat(F.lit("Name the run (--run-id) to resume from "), file))
     placed = lines.select(
         F.coalesce(F.lit(run_id).cast("bigint"), in_folder, unowned).alias("run_id"),
         file.alias("file"),

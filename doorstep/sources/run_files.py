@@ -1,4 +1,4 @@
-"""A run's outputs as single files, named by its mode and start time, in a folder ``run_id=<run>``."""
+"""A run's outputs as single files, named by mode and start time, in a folder ``run_id=<run>``."""
 
 from functools import reduce
 
@@ -37,8 +37,9 @@ def write_by_run(lines: DataFrame, folder: str) -> None:
 
     A single file is a single stream, so one task writes it; its rows are sorted on disk if need be.
     """
-    in_order = lines.repartition(shuffle_tasks(lines), "run_id").sortWithinPartitions("run_id", "place")
-    write_files(in_order.withColumn("path", F.format_string("run_id=%d/%s", "run_id", "name")), folder)
+    by_run = lines.repartition(shuffle_tasks(lines), "run_id")
+    path = F.format_string("run_id=%d/%s", "run_id", "name")
+    write_files(by_run.sortWithinPartitions("run_id", "place").withColumn("path", path), folder)
 
 
 def describe_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,17 +49,19 @@ def describe_delivery(spark: SparkSession, folder: str) -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": _NAMES[kind] % "*"}
         files = spark.read.format("binaryFile").options(**options).load(folder)
         if kind == "ids":
-            records, listed = spark.read.options(**options).text(folder), F.col("value")
+            ids = spark.read.options(**options).text(folder).select(*_origin(kind), "value")
         else:
-            records, listed = read_csv(spark, folder, _COLUMNS[kind], **options), F.col("property_id")
+            records = read_csv(spark, folder, _COLUMNS[kind], **options)
+            ids = records.select(*_origin(kind), F.col("property_id").alias("value"))
         # A row for the file itself keeps it in the result even if it has no records.
-        rows = records.select(*_origin(kind), listed.alias("id"), F.lit(1).alias("records"))
-        return rows.union(files.select(*_origin(kind), F.lit(None), F.lit(0)))
+        unfilled = files.select(*_origin(kind), F.lit(None), F.lit(0))
+        return ids.withColumn("records", F.lit(1)).union(unfilled)
 
-    return reduce(DataFrame.union, map(describe, _NAMES)).groupBy("run_id", "kind", "file_name").agg(
+    rows = reduce(DataFrame.union, map(describe, _NAMES))
+    return rows.groupBy("run_id", "kind", "file_name").agg(
         F.sum("records").alias("records"),
-        F.min("id").alias("least_id"),
-        F.max("id").alias("greatest_id"),
+        F.min("value").alias("least_id"),
+        F.max("value").alias("greatest_id"),
     )
 
 

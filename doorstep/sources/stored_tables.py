@@ -76,7 +76,8 @@ class StoredTable:
         bucket = F.pmod(F.hash(*keys.columns), F.lit(count))
         touched = _values_of(bucket, keys) if earlier else set(range(count))
         if touched:
-            folders = [path for path in self.current_folders() if _bucket_of(path) in {None, *touched}]
+            wanted = {None, *touched}
+            folders = [path for path in self.current_folders() if _bucket_of(path) in wanted]
             rows = revised(self._read(folders))
             manifest = {"buckets": sorted(touched), "of": count, "schema": rows.schema.toDDL()}
             bucketed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
@@ -90,7 +91,11 @@ class StoredTable:
         return read_json(self.spark, f"{folder}/_buckets.json")
 
     def _write(
-        self, rows: DataFrame, label: str, partition_by: Sequence[str] = (), manifest: dict | None = None
+        self,
+        rows: DataFrame,
+        label: str,
+        partition_by: Sequence[str] = (),
+        manifest: dict | None = None,
     ) -> None:
         self.schema = rows.drop(_BUCKET).schema
         folder = next_folder(self.spark, self.path, label)

@@ -90,7 +90,8 @@ def stream_blocked_share(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = first_arrivals(batch, batch_id, f"{folder}/counted", ["micros", "page_kind", "fetch_id"])
+        keys = ["micros", "page_kind", "fetch_id"]
+        new = first_arrivals(batch, batch_id, f"{folder}/counted", keys)
         window = F.window(F.timestamp_micros("micros"), "10 minutes", "5 minutes")
         counts = new.groupBy(window["start"].alias("window_start")).agg(
             F.count("*").alias("responses"),

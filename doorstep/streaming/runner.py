@@ -29,7 +29,7 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int
 def first_arrivals(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> DataFrame:
     """One row for each key that no earlier batch had; the same rows if the batch comes again.
 
-    They are added to the table at ``path``, of which only the batch's range of the first key is read.
+    They join the table at ``path``, of which only the batch's range of the first key is read.
     """
     seen = StoredTable(batch.sparkSession, path, batch.schema)
     rows = materialize(batch.dropDuplicates(keys))

@@ -82,8 +82,9 @@ def test_saved_pages_are_reported_from_an_existing_folder(spark, tmp_path):
     (folder / "debug_detail_45_20251224.html").write_bytes(b"<h1>Gone \xff</h1>")
     (folder / "debug_search_2025-12-24_23-00-00.html").write_text(PAGE)
     add_rows(tmp_path, crawl_runs=[], geocode_responses=[])
-    main(["saved_page_report", str(tmp_path), "--html-dir", str(folder), "--save", f"{tmp_path}/out"])
-    rows = spark.read.parquet(f"{tmp_path}/out").collect()
+    saved = f"{tmp_path}/result"
+    main(["saved_page_report", str(tmp_path), "--html-dir", str(folder), "--save", saved])
+    rows = spark.read.parquet(saved).collect()
     shown = {(row.property_id, row.field_name): row.shown for row in rows}
     assert len(rows) == 27 + 4
     assert shown["123", "postal_code_raw"] == "QX3 2JR"

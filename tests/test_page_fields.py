@@ -123,12 +123,13 @@ def test_without_a_photo_domain_only_slides_count(spark):
 
 
 def test_only_valid_json_counts_and_its_numbers_stay_as_written(spark):
-    tiny = '"offers": {"price": 0.0000001}, "additionalProperty": [{"name": "Bedrooms", "value": 1.50}]'
+    entries = '[{"name": "Bedrooms", "value": 1.50}]'
+    tiny = '"offers": {"price": 0.0000001}, "additionalProperty": ' + entries
     page = block('"offers": {"price": NaN}') + block('"name": -Infinity') + block(tiny)
     assert read(spark, page_fields.listing_data(), page)[0]["price"] == "0.0000001"
     (rooms,) = read(spark, page_fields.rooms(), page)
     assert rooms["num_beds_raw"] == "1.50"
-    assert rooms["additional_properties_json"] == '[{"name": "Bedrooms", "value": 1.50}]'
+    assert rooms["additional_properties_json"] == entries
 
 
 def test_hostile_pages_neither_stop_nor_stall_extraction(spark, tmp_path):
@@ -170,7 +171,8 @@ def test_a_page_is_judged_once_parsed_once_and_never_shuffled(spark, sample_dir)
 
 
 def test_a_small_table_is_parsed_where_it_is_scanned_too(spark, sample_dir):
-    assert "Exchange" not in plan_of(pages.page_texts(spark, sample_dir)).split("ArrowEvalPython")[1]
+    _, below_parser = plan_of(pages.page_texts(spark, sample_dir)).split("ArrowEvalPython")
+    assert "Exchange" not in below_parser
 
 
 def test_the_listing_block_is_not_decoded_unless_needed(spark, sample_dir):

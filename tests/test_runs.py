@@ -124,7 +124,8 @@ def test_a_restart_after_a_real_stop_numbers_rows_by_their_time(spark, odd_dir,
         row | {"written_in": 1 if row["fetched_at"] < extraction.FIRST_PASS_END else 2}
         for row in saved_rows(odd_dir).values()
     ]
-    extraction.extract_missing(spark, odd_dir, str(tmp_path), fetched_before=extraction.FIRST_PASS_END)
+    stop = extraction.FIRST_PASS_END
+    extraction.extract_missing(spark, odd_dir, str(tmp_path), fetched_before=stop)
     for _ in range(2):
         result = extraction.restart_extraction(spark, odd_dir, str(tmp_path))
         assert_same_rows(result, only(expected, result.columns))
@@ -344,19 +345,23 @@ def test_run_summary(spark, data_dir):
 def test_each_run_is_delivered_as_single_named_files(spark, data_dir, tmp_path):
     result = runs.deliver_run_files(spark, data_dir, f"{tmp_path}/out")
     requests = {run["run_id"]: run for run in stated("validate_run_requests", data_dir)}
-    entries = [entry for action in ("search", "test", "resume") for entry in work_list(data_dir, action)]
-    saved = saved_rows(data_dir)
-    rows = {"ids": [{"run_id": r, "property_id": each, "row_no": place} for r, each, place in entries]}
-    rows["raw"] = [saved[entry[:2]] | {"row_no": entry[2]} for entry in entries if entry[:2] in saved]
-    archive = add_rows(tmp_path, raw_listings=rows["raw"], crawl_runs=table_rows(data_dir, "crawl_runs"))
-    rows["clean"] = stated("reclean_with_run_settings", archive)
-    with_kept_rows = {row["run_id"] for row in stated("clean_funnel", archive) if row["after_image"]}
-    failed = with_kept_rows - {row["run_id"] for row in rows["clean"]}
+    actions, saved = ("search", "test", "resume"), saved_rows(data_dir)
+    entries = [entry for action in actions for entry in work_list(data_dir, action)]
+    raw = [saved[entry[:2]] | {"row_no": entry[2]} for entry in entries if entry[:2] in saved]
+    archive = add_rows(tmp_path, raw_listings=raw, crawl_runs=table_rows(data_dir, "crawl_runs"))
+    rows = {
+        "ids": [dict(zip(("run_id", "property_id", "row_no"), entry)) for entry in entries],
+        "raw": raw,
+        "clean": stated("reclean_with_run_settings", archive),
+    }
+    keeping = {row["run_id"] for row in stated("clean_funnel", archive) if row["after_image"]}
+    failed = keeping - {row["run_id"] for row in rows["clean"]}
+    resumed = {run for run, request in requests.items() if request["action"] == "resume"}
 
     expected, (folder,) = [], (tmp_path / "out").iterdir()
     names = {"ids": "ids_{}.txt", "raw": "raw_output_{}.csv", "clean": "cleaned_output_{}.csv"}
     for run, kind in product({entry[0] for entry in entries}, names):
-        if (kind, requests[run]["action"]) == ("ids", "resume") or (kind == "clean" and run in failed):
+        if (kind == "ids" and run in resumed) or (kind == "clean" and run in failed):
             continue
         own = sorted((row for row in rows[kind] if row["run_id"] == run), key=itemgetter("row_no"))
         ids = [row["property_id"] for row in own]
@@ -408,16 +413,14 @@ def test_consolidation_merges_all_three_sources_field_by_field(spark, data_dir,
                 sightings[row["property_id"]].append(row | {"source": source})
     for number, own in enumerate(sightings.values()):
         times = [row["scrape_timestamp"] for row in own]
-        newest = {
-            name: max(((t, row[name]) for t, row in zip(times, own) if row[name]), default=("", None))
-            for name in RAW_COLUMNS
-        }
+        filled = {n: [(t, row[n]) for t, row in zip(times, own) if row[n]] for n in RAW_COLUMNS}
+        newest = {name: max(values) for name, values in filled.items() if values}
         merged.append({name: value for name, (_, value) in newest.items()} | {
             "row_no": number,
             "first_scraped": min(times),
             "last_scraped": max(times),
             "sources": sorted({row["source"] for row in own}),
-            "restored_fields": sorted(n for n, (t, value) in newest.items() if value and t < max(times)),
+            "restored_fields": sorted(name for name, (t, _) in newest.items() if t < max(times)),
         })
     cleaned = stated("stream_clean_listings", add_rows(tmp_path, raw_listings=merged))
     result = publishing.consolidate_listings(spark, data_dir)
