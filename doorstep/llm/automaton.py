@@ -209,7 +209,7 @@ def _lay_out_columns(
 def _inherit_gaps(
     states: np.ndarray, copied_from: np.ndarray, removed: np.ndarray, width: int
 ) -> np.ndarray:
-    """The bounds of all ranges of cells removed from ``states`` or from those they are copies of."""
+    """The bounds of the ranges of cells removed from ``states`` or from their originals."""
     ranges, ancestors = [np.zeros((1, 2), np.int64)], states
     while (is_copy := ancestors != _START).any():
         states, ancestors = states[is_copy], ancestors[is_copy]

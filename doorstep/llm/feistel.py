@@ -50,7 +50,7 @@ def permute_characters(text: Column, alphabets: Sequence[str], key: Column) -> C
         digits = F.zip_with(characters, own, lambda one, alphabet: F.position(one, alphabet) - 1)
         radices = F.transform(own, lambda alphabet: F.length(alphabet))
         moved = let(radices, lambda radices: permute(digits, radices, key))
-        letters = F.zip_with(moved, own, lambda digit, alphabet: F.substring(alphabet, digit + 1, 1))
-        return F.array_join(letters, "")
+        new = F.zip_with(moved, own, lambda digit, alphabet: F.substring(alphabet, digit + 1, 1))
+        return F.array_join(new, "")
 
     return let(F.transform(characters, alphabet_of), respelt)

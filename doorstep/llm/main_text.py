@@ -2,7 +2,7 @@
 
 The trees of all pages of a host are merged by path. A node is important if pages differ there, in
 their arrangement of elements or in their text; a template is the same everywhere. Both are measured
-as entropy, by aggregates that no large host can skew. Each page then loses its unimportant branches.
+as entropy, by aggregates that no large host can skew. Pages then lose their unimportant branches.
 
 Entropy cannot judge a site of one page, or tell readers' comments from the article. So what the
 markup declares (``article``, ``nav``, a class ``comments``) shifts the importance as a prior.

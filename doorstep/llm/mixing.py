@@ -51,14 +51,16 @@ def plan_mix(
     sized = first_per(sized.dropna(subset="doc_id"), ["doc_id"], ["variant"]).drop("variant")
     sized = stage(sized)
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("documents")
+    )
     weights = weights.groupBy(source).agg(F.max("weight").alias("weight"))
     sources = stage(totals.join(weights, "source", "left").fillna({"weight": 0}))
     targets = _with_targets(sources, share, max_copies)
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     whole = F.floor(rate + _ROUNDING)
     # The miss grows as the root of the number of documents, so classes narrow at that rate.
-    classes_per_doubling = F.least(F.ceil(F.sqrt("n") / 8), F.lit(64))
+    classes_per_doubling = F.least(F.ceil(F.sqrt("documents") / 8), F.lit(64))
     classed = look_up(sized, targets, ["source"]).withColumns(
         {
             "whole": F.when(F.col("size") > 0, whole).otherwise(0),

@@ -92,8 +92,9 @@ class HashTables:
                 starts = keys.searchsorted(probed.ravel())
                 sizes = keys.searchsorted(probed.ravel(), side="right") - starts
                 offsets = offsets_of(sizes)
+                entries = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
                 merged = np.zeros(len(rows), bool)
-                merged[members[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]] = 1
+                merged[members[entries]] = True
                 yield np.flatnonzero(merged)
 
     def _strides(self) -> np.ndarray:
@@ -165,7 +166,8 @@ def _search(
         if len(asked) and len(shard):
             shard = shard.sort_by("vec_id")
             ids, rows, points = shard["vec_id"].to_numpy(), matrix(shard), matrix(asked)
-            for own, point, near in zip(asked["vec_id"].to_numpy(), points, candidates(points, rows)):
+            query_ids = asked["vec_id"].to_numpy()
+            for own, point, near in zip(query_ids, points, candidates(points, rows)):
                 near = near[ids[near] != own]
                 scores = np.sqrt(((rows[near] - point) ** 2).sum(axis=1))
                 best = _least(scores, search.k)

@@ -223,13 +223,14 @@ def _date(*orders: str) -> Callable[[Column, Column], Column]:
     return lambda match, key: F.coalesce(*(rewrite(match, key, order) for order in orders))
 
 
-_MAILBOX = f"[{''.join(_ALPHABETS[3:])}A-Za-z0-9._%+-]"
+_MAILBOX = f"[{''.join(_ALPHABETS[3:])}A-Za-z0-9._%+-]{{1,64}}+"
+_DOMAIN = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
 # What is looked for. Where two patterns match at one place, the earlier wins.
 _KINDS = (
-    _Kind("email", rf"{_MAILBOX}{{1,64}}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email),
+    _Kind("email", f"{_MAILBOX}@{_DOMAIN}", _email),
     _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<=\d)", _iban),
     _Kind("card", r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),

@@ -1,4 +1,4 @@
-"""Groups near copies by SimHash (Charikar, 2002), with the pigeonring filter of Qin and Xiao (2018).
+"""Groups near copies by SimHash (Charikar, 2002) and a pigeonring filter (Qin and Xiao, 2018).
 
 Lay the 64 bits out as a ring of ``d + 1`` segments. If two fingerprints differ in at most ``d``
 bits, there is a segment from which every chain of consecutive segments stays within its share of

@@ -2,11 +2,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from doorstep.llm import embedding_dedup
+from doorstep.llm import embedding_dedup, jobs
 from doorstep.llm.embedding_dedup import SubspaceJoin
-from tests.llm.support import documents, least_reachable
+from tests.llm.support import documents, least_reachable, stored
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
@@ -15,7 +17,8 @@ UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float
 def made_rows():
     """Clusters whose cosines lie on both sides of the threshold, and awkward vectors."""
     random, rows = np.random.default_rng(3), []
-    for dimensions, size, label in [(64, 150, 1), *[(64, 8, n % 2) for n in range(20)], (13, 40, 1)]:
+    small_clusters = [(64, 8, n % 2) for n in range(20)]
+    for dimensions, size, label in [(64, 150, 1), *small_clusters, (13, 40, 1)]:
         around = random.standard_normal(dimensions)
         cluster = around + 0.29 * around.std() * random.standard_normal((size, dimensions))
         rows += [(vector.tolist(), label) for vector in cluster * random.uniform(0.1, 9, (size, 1))]
@@ -28,7 +31,8 @@ def made_rows():
 def by_brute_force(rows):
     usable = [row for row in rows if row[2] is not None and not any(row[1] is u for u in UNUSABLE)]
     units = [(n, np.divide(v, np.linalg.norm(v)), (label, len(v))) for n, v, label in usable]
-    links = [(a[0], b[0]) for a, b in combinations(units, 2) if a[2] == b[2] and a[1] @ b[1] >= 0.93]
+    pairs = combinations(units, 2)
+    links = [(a[0], b[0]) for a, b in pairs if a[2] == b[2] and a[1] @ b[1] >= 0.93]
     degrees = Counter(end for link in links for end in link)
     components = least_reachable([row[0] for row in rows], links)
     return sorted((vec_id, degrees[vec_id], least) for vec_id, least in components.items())
@@ -56,3 +60,16 @@ def test_a_fine_grid_brings_together_few_pairs_but_all_in_range():
         meetings[np.ix_(here, here)] += homes[:, None] | homes
     in_range = ((block[:, None] - block) ** 2).sum(axis=2) <= budget
     assert (meetings[in_range] == 1).all() and meetings.mean() < 0.05
+
+
+def test_copies_planted_in_the_sample_are_not_kept(spark, sample_dir, tmp_path):
+    rows = stored(sample_dir, "embeddings")
+    rows += [
+        row | {"vec_id": 10**6 + n, "embedding": [0.0] * (n % 16) + row["embedding"][n % 16 :]}
+        for n, row in enumerate(rows[:100])
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "embeddings.parquet")
+    expected = by_brute_force([(row["vec_id"], row["embedding"], row["label"]) for row in rows])
+    result = sorted(jobs.embedding_groups(spark, str(tmp_path)).collect())
+    assert result == [(*row, row[0] == row[2]) for row in expected]
+    assert 20 < sum(not row.kept for row in result) < 100

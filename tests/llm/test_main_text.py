@@ -24,21 +24,25 @@ def unmarked_page(seed):
 
 
 MARKED_PAGE = """<!doctype html><title>Tab</title><style>p{}</style><header><h1>Site</h1></header>
-<div class="wrap has-sidebar"><div>Stray offer</div><ARTICLE><header><h1>Fish &amp;\n chips</h1></header>
+<div class="wrap has-sidebar"><div>Stray offer</div>
+<ARTICLE><header><h1>Fish &amp;\n chips</h1></header>
 <p>One <b>bold</b>word,&nbsp;<a href=x title='a>b'>link</a>.<script>"</p>"</script> Same block
 <div class="ad-slot">Buy</div><ul><li>first<li>second</ul><p hidden>unseen</p><p>1 < 2 &lt;p&gt;
 <button>Share</button></p><section id="comments"><article><p>Great post</p></article></section>
 </ARTICLE><aside>More</aside></div><form><label>Mail</label></form><footer>Small print</footer>"""
 
 CASES = {
-    "marked": (MARKED_PAGE, "Fish & chips\nOne boldword, link. Same block\nfirst\nsecond\n1 < 2 <p>"),
+    "marked": (
+        MARKED_PAGE,
+        "Fish & chips\nOne boldword, link. Same block\nfirst\nsecond\n1 < 2 <p>",
+    ),
     "unnamed comments": (
         "<div class=a><h1>Title</h1><div class=b>A long story</div></div><div class=c>Nice!</div>",
         "Title\nA long story",
     ),
-    "sections": ("<div class=s><h1>Title</h1>First</div><div class=s>End</div>", "Title\nFirst\nEnd"),
-    "wrapped": ("<form><div id=sidebar-left><h1>Title</h1>Story<nav>Up</nav></form>", "Title\nStory"),
-    "article in main": ("<main><article>A long story</article><div>Nice!</div></main>", "A long story"),
+    "sections": ("<div class=s><h1>Title</h1>A</div><div class=s>B</div>", "Title\nA\nB"),
+    "wrapped": ("<form><div id=sidebar-left><h1>Title</h1>Story<nav>Up</nav>", "Title\nStory"),
+    "article in main": ("<main><article>The story</article><div>Nice!</div>", "The story"),
     "null": (None, ""),
     "empty": ("", ""),
     "plain": ("just  text", "just text"),

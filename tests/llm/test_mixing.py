@@ -28,7 +28,8 @@ def assert_mix_is_right(plan, docs):
     totals = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in targets_by_hand(totals).items():
         own = by_source[source]
-        assert all((r.source_size, r.target) == (totals[source], pytest.approx(target)) for r in own)
+        assert all(r.source_size == totals[source] for r in own)
+        assert all(r.target == pytest.approx(target) for r in own)
         assert all(abs(r.copies - target / totals[source]) < 1 for r in own if r.size)
         assert abs(sum(r.copies * r.size for r in own) - target) <= max(r.size for r in own)
 
@@ -64,7 +65,8 @@ def test_applying_a_plan_repeats_whole_rows(docs, plan):
     mixed = mixing.apply_mix(docs, plan)
     originals = {row.doc_id: row for row in docs.collect()}
     assert mixed.dtypes == docs.dtypes
-    assert Counter(mixed.collect()) == Counter({originals[r.doc_id]: r.copies for r in plan.collect()})
+    expected = Counter({originals[row.doc_id]: row.copies for row in plan.collect()})
+    assert Counter(mixed.collect()) == expected
 
 
 def test_pareto_ranks_give_the_intended_unequal_probabilities(spark):
@@ -72,7 +74,7 @@ def test_pareto_ranks_give_the_intended_unequal_probabilities(spark):
     units = spark.range(80_000).select(
         F.col("id").alias("doc_id"), F.floor(F.col("id") / 4).alias("draw"), size.alias("size")
     )
-    units = units.withColumns({"sample_size": F.lit(2), "members": F.lit(4), "mean_size": F.lit(100)})
+    units = units.selectExpr("*", "2 AS sample_size", "4 AS members", "100 AS mean_size")
     place = F.row_number().over(Window.partitionBy("draw").orderBy(mixing._pareto_rank(seed=3)))
     shares = units.withColumn("drawn", (place <= 2).cast("int")).groupBy("size").avg("drawn")
     intended = {60: 0.4, 80: 0.45, 120: 0.55, 140: 0.6}

@@ -24,7 +24,7 @@ def stages(spark, tmp_path_factory):
     texts |= {200: texts[1], 201: long, 202: f"{long} More.", 203: f"{prose(501)} {CARD}"}
     texts |= dict(enumerate(ODD_TEXTS, 300))
     docs = [
-        {"doc_id": n, "text": text, "source": ("a", "b", None)[(n + 1) % 3], "copies": "own", "row": 1}
+        {"doc_id": n, "text": text, "source": ("b", None, "a")[n % 3], "copies": "own", "row": 1}
         for n, text in texts.items()
     ]
     docs += [docs[2], docs[3] | {"doc_id": None}]
@@ -32,7 +32,8 @@ def stages(spark, tmp_path_factory):
     pq.write_table(pa.Table.from_pylist(labels), folder / "labels.parquet")
 
     result = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
-    tables = [pq.read_table(folder / "out/00000001-corpus" / name) for name, _ in corpus_pipeline.STAGES]
+    (execution,) = (folder / "out").iterdir()
+    tables = [pq.read_table(execution / name) for name, _ in corpus_pipeline.STAGES]
     assert result.count() == len(tables[-1])
     assert all(table.column_names == list(docs[0]) for table in tables[:-1])
     return [table.to_pylist() for table in tables]
@@ -60,7 +61,8 @@ def test_only_personal_data_changes(stages):
 
 def test_sources_get_their_targets(stages):
     def sizes(rows, source):
-        return [len((row["text"] or "").encode().split()) for row in rows if row["source"] == source]
+        texts = (row["text"] or "" for row in rows if row["source"] == source)
+        return [len(text.encode().split()) for text in texts]
 
     given = {source: sizes(stages[2], source) for source in ("a", "b", None)}
     for source, target in targets_by_hand({s: sum(own) for s, own in given.items()}).items():

@@ -123,7 +123,8 @@ def test_rows_and_other_columns_stay(spark):
     result = pseudonyms.pseudonymise(docs, "a key made up for the test")
     changed, repeated, *others = result.collect()
     assert result.dtypes == docs.dtypes and others == docs.collect()[2:]
-    assert changed == repeated and changed.text != rows[0][1] and changed.n_chars == len(changed.text)
+    assert changed == repeated and changed.text != rows[0][1]
+    assert changed.n_chars == len(changed.text)
 
 
 def test_the_sample_is_rewritten_in_the_jvm_without_a_shuffle(spark, sample_dir):

@@ -25,7 +25,7 @@ def test_shards_learn_what_holds_for_unseen_texts(spark):
     known = [example(seed) for seed in range(240)]
     odd_labels = [(900, None), (901, 7), (None, 1), (999, 0), (1, 1)]
     docs = documents(spark, [row[:2] for row in known * 2] + [(900, "x"), (901, None), (None, "y")])
-    labels = spark.createDataFrame([row[::2] for row in known] + odd_labels, "doc_id long, label int")
+    labels = documents(spark, [row[::2] for row in known] + odd_labels, "doc_id long, label int")
     training = quality.Training(max_examples=200, shard_examples=70, min_updates=200)
     classifier = quality.train(docs, labels, training)
 

@@ -21,7 +21,8 @@ def fingerprint_by_hand(text):
 
 def groups_by_hand(prints):
     pairs = combinations(prints, 2)
-    return least_reachable(prints, (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() < 5))
+    close = ((one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= 4)
+    return least_reachable(prints, close)
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4, 6])
