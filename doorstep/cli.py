@@ -31,7 +31,7 @@ _OPTIONS = {
 
 
 def _parser(jobs: Jobs) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="doorstep", description="Runs one job on a stored crawl.")
+    parser = argparse.ArgumentParser(prog="doorstep", description="Runs one job on stored tables.")
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs.items():

@@ -23,12 +23,17 @@ def all_jobs() -> Jobs:
 
 
 def jobs_in(*modules: ModuleType) -> Jobs:
-    """The modules' public functions that take ``(spark, data_dir, ...)``."""
+    """The modules' public functions that need nothing but ``(spark, data_dir)``."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and _required_parameters(function) == ["spark", "data_dir"]
     }
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
