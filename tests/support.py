@@ -144,12 +144,12 @@ def listing(property_id: str, **changes) -> dict:
     } | changes
 
 
-def run_jobs_for(test, request, spark, data_dir: str) -> dict[str, Future]:
+def run_jobs_for(test, request, spark, data_dir: str, jobs=None) -> dict[str, Future]:
     """Runs the jobs named by the selected cases of a test, to Arrow tables.
 
     On small tables a job mostly waits for its own planning, so several run at once.
     """
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     cases = [item for item in request.session.items if item.function is test]
 
     def run(name: str) -> pa.Table:
