@@ -20,6 +20,9 @@ from doorstep.workspace import stage
 _FREQUENCIES = """doc_id long, variant int, n_bytes long, common_pieces long,
     rare array<struct<pre_token binary, times long>>"""
 
+# Longer pre-tokens are never sent to every task, which bounds that table in bytes too.
+_LONGEST_COMMON = 32
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, max_common: int = 2**20) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` for ``docs`` (doc_id, text).
@@ -77,7 +80,8 @@ def piece_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _commonest(pieces: DataFrame, limit: int) -> pa.Table:
-    """The recurring pre-tokens above the lowest power of two that leaves at most ``limit``."""
+    """The short, recurring pre-tokens above the least power of two that leaves up to ``limit``."""
+    pieces = pieces.where(F.length("pre_token") <= _LONGEST_COMMON)
     octave = F.floor(F.log2("times"))
     lowest, above = 1, 0
     for number, count in sorted(pieces.groupBy(octave).count().collect(), reverse=True):
