@@ -2,7 +2,6 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
-import pytest
 
 from doorstep.llm import jobs, neighbours
 from tests.llm.support import documents, stored
