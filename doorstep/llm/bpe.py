@@ -41,12 +41,14 @@ def decode(ids: ColumnOrName, automaton: Automaton) -> Column:
     labels = automaton.labels
 
     @F.arrow_udf("string")
-    def spelt_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values, offsets in _id_pieces(batches):
+    def spelt_text(lists: pa.Array) -> pa.Array:
+        texts = []
+        for values, offsets in _id_pieces(lists):
             known = pa.array(values, mask=(values < 0) | (values >= len(labels)))
             data, ends = to_bytes(labels.take(known))
             spans = pairwise(ends[offsets].tolist())
-            yield pa.array([str(data[first:end], "utf-8", "replace") for first, end in spans])
+            texts += (str(data[first:end], "utf-8", "replace") for first, end in spans)
+        return pa.array(texts, pa.string())
 
     return spelt_text(ids)
 
@@ -55,16 +57,19 @@ def packed(ids: ColumnOrName) -> Column:
     """The ids as little-endian unsigned 32-bit integers; no bytes for null."""
 
     @F.arrow_udf("binary")
-    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values, offsets in _id_pieces(batches):
-            yield from_bytes(values.astype("<u4").view(np.uint8), 4 * offsets).cast(pa.binary())
+    def packed_ids(lists: pa.Array) -> pa.Array:
+        values = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
+        return from_bytes(values.view(np.uint8), 4 * offsets_of(_lengths(lists))).cast(pa.binary())
 
     return packed_ids(ids)
 
 
-def _id_pieces(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _id_pieces(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Lists of ids laid end to end, with their offsets, a bounded number of ids at a time."""
-    for lists in batches:
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        for run in runs(lengths, _PIECE_IDS):
-            yield lists[run].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[run])
+    lengths = _lengths(lists)
+    for run in runs(lengths, _PIECE_IDS):
+        yield lists[run].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[run])
+
+
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
