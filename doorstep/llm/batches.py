@@ -27,19 +27,20 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
-def text_runs(texts: pa.Array) -> Iterator[slice]:
-    """Runs of texts, none of them null, that are small enough to work on at once."""
-    return runs(pc.binary_length(texts).to_numpy(), _PIECE_BYTES)
+def text_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts, none of them null, a few megabytes at a time."""
+    return (texts[run] for texts in batches for run in _text_runs(texts, _PIECE_BYTES))
 
 
-def text_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts, a few megabytes at a time."""
-    return (texts[run] for texts in batches for run in text_runs(texts))
+def row_pieces(
+    batches: Iterable[pa.RecordBatch], limit: int = _PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, about ``limit`` bytes of their column ``text`` at a time."""
+    return (rows[run] for rows in batches for run in _text_runs(rows["text"], limit))
 
 
-def row_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, a few megabytes of their column ``text`` at a time."""
-    return (rows[run] for rows in batches for run in text_runs(rows["text"]))
+def _text_runs(texts: pa.Array, limit: int) -> Iterator[slice]:
+    return runs(pc.binary_length(texts).to_numpy(), limit)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm import pre_tokens
-from doorstep.llm.batches import lists_of, row_pieces, sound_text
+from doorstep.llm.batches import lists_of, offsets_of, row_pieces, sound_text, to_bytes
 from doorstep.llm.vocabulary import Vocabulary
 
 _ID = np.dtype("<u4")
@@ -34,6 +34,9 @@ _CHUNK = """offset long, n_ids long, stored_bytes long, planes array<binary>,
     documents array<struct<doc_id long, offset long, n_tokens long>>"""
 _FRAGMENT = "doc_id long, start long, n_tokens long, offset long, ids binary"
 
+# Each distinct pre-token of a piece of text is tokenized once, so larger pieces save work.
+_PIECE_BYTES = 8 * 2**20
+
 
 def write_tokens(
     docs: DataFrame, folder: str, vocabulary: Vocabulary, end_id: int, block_ids: int = 2**16
@@ -121,10 +124,12 @@ def _encode(
 ) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
     """A shard's ids piece by piece, each piece with the documents in it."""
     tokenize, written, id_of = vocabulary.library_tokenizer(), 0, attrgetter("id")
-    for rows in row_pieces(batches):
+    lengths = np.array([len(spelling) for spelling in vocabulary.spellings()])
+    for rows in row_pieces(batches, _PIECE_BYTES):
         words = pre_tokens.split(rows["text"], vocabulary.specials)
-        spellings = [tuple(map(id_of, tokens)) for tokens in tokenize(words.distinct)]
-        texts = words.spell_with(pa.array(spellings, pa.list_(pa.uint32())))
+        tokens = np.fromiter(map(id_of, chain.from_iterable(tokenize(words.distinct))), np.uint32)
+        word_offsets = offsets_of(lengths[tokens]).searchsorted(to_bytes(words.distinct)[1])
+        texts = words.spell_with(lists_of(tokens, word_offsets))
         offsets = texts.offsets.to_numpy()
         ids = np.insert(texts.values.to_numpy(), offsets[1:], end_id)
         starts = written + np.arange(len(offsets)) + offsets

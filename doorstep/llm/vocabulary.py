@@ -1,20 +1,25 @@
 """A byte-level BPE vocabulary, read from a JSON file of the tokenizers library."""
 
+import codecs
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
 import pyarrow as pa
 from tokenizers import Token, models
 
+from doorstep.llm.batches import to_bytes
+
 # Vocabulary files spell these bytes as themselves, and the others as characters from U+0100 on.
 _VISIBLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-_CHARACTER_OF = {byte: byte for byte in _VISIBLE_BYTES} | {
-    byte: 0x100 + place for place, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES))
-}
-_BYTE_OF = {character: byte for byte, character in _CHARACTER_OF.items()}
+_OTHER_BYTES = sorted(set(range(256)) - _VISIBLE_BYTES)
+_CHARACTERS = "".join(
+    chr(byte if byte in _VISIBLE_BYTES else 0x100 + _OTHER_BYTES.index(byte)) for byte in range(256)
+)
+_BYTE_OF = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
 
 _MODEL_VARIATIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _SPECIAL_VARIATIONS = ("single_word", "lstrip", "rstrip")
@@ -47,25 +52,30 @@ class Vocabulary:
 
     def library_tokenizer(self) -> Callable[[pa.Array], Iterator[list[Token]]]:
         """A function that gives the tokens of each pre-token, by the library's own model."""
-        model = models.BPE(self.ids, self.merges)
+        # The pre-tokens are distinct, so the library's cache would only cost time.
+        model = models.BPE(self.ids, self.merges, cache_capacity=0)
+        specials = {_spelt(raw): [Token(n, "", (0, 0))] for raw, n in self.specials.items()}
 
         def tokenize(pre_tokens: pa.Array) -> Iterator[list[Token]]:
-            for raw in pre_tokens.to_numpy(zero_copy_only=False):
-                if raw in self.specials:
-                    yield [Token(self.specials[raw], raw.decode(), (0, len(raw)))]
-                else:
-                    yield model.tokenize(raw.decode("latin-1").translate(_CHARACTER_OF))
+            data, offsets = to_bytes(pre_tokens)
+            text = _spelt(data.data)
+            words = (text[first:end] for first, end in pairwise(offsets.tolist()))
+            return (specials.get(word) or model.tokenize(word) for word in words)
 
         return tokenize
 
 
+def _spelt(raw: bytes | memoryview) -> str:
+    return codecs.charmap_decode(raw, "strict", _CHARACTERS)[0]
+
+
 def _is_plain_byte_level_bpe(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     specials = definition["added_tokens"]
     return (
         model.get("type") == "BPE"
         and not any(map(model.get, _MODEL_VARIATIONS))
-        and all(chr(character) in model["vocab"] for character in _BYTE_OF)
+        and all(character in model["vocab"] for character in _CHARACTERS)
         and definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
