@@ -2,6 +2,7 @@ import re
 from html import unescape
 
 import pytest
+from pyspark.sql import functions as F
 
 from doorstep.llm import jobs, main_text
 from doorstep.llm.page_tree import parse
@@ -85,12 +86,20 @@ def test_articles_of_any_length_share_a_layout_within_their_site():
     assert parse(short, "a").layout == parse(long, "a").layout != parse(long, "b").layout
 
 
+def article_of(page):
+    article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+    blocks = (unescape(block).split() for block in re.split("<[^>]*>", article))
+    return page["page_id"], page["url"], "\n".join(" ".join(words) for words in blocks if words)
+
+
 def test_the_sample_s_articles_are_extracted_exactly(spark, larger_sample_dir):
-    def expected(page):
-        article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
-        blocks = (unescape(block).split() for block in re.split("<[^>]*>", article))
-        text = "\n".join(" ".join(words) for words in blocks if words)
-        return page["page_id"], page["url"], text, len(text)
-
-    result = jobs.page_main_texts(spark, larger_sample_dir).collect()
-    assert sorted(result) == sorted(map(expected, stored(larger_sample_dir, "pages")))
+    expected = [(*row, len(row[2])) for row in map(article_of, stored(larger_sample_dir, "pages"))]
+    assert sorted(jobs.page_main_texts(spark, larger_sample_dir).collect()) == sorted(expected)
+
+
+def test_the_sample_needs_no_telling_tags_or_classes(spark, larger_sample_dir):
+    neutral = F.replace("html", F.lit('class="ad"'), F.lit("class=x"))
+    neutral = F.regexp_replace(neutral, "<(/?)(nav|article|footer)>", "<$1div class=x$2>")
+    pages = jobs.read(spark, larger_sample_dir, "pages").withColumn("html", neutral)
+    expected = map(article_of, stored(larger_sample_dir, "pages"))
+    assert sorted(main_text.extract(pages).collect()) == sorted(expected)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
 from doorstep.llm import jobs, token_files
@@ -64,6 +65,21 @@ def test_a_span_is_found_through_the_index(spark, store, expected):
     assert b"".join(part.ids for part in parts) == stream[4 * start : 4 * (start + 4_321)]
 
 
+def test_tasks_that_fail_after_writing_leave_nothing_behind(
+    spark, vocabulary, expected, tmp_path, monkeypatch
+):
+    cut = token_files._cut_into_chunks
+
+    def failing_once(*arguments):
+        yield from cut(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(token_files, "_cut_into_chunks", failing_once)
+    token_files.write_tokens(documents(spark, ROWS), str(tmp_path), vocabulary, 70_000, BLOCK)
+    assert token_files.read_documents(spark, str(tmp_path)).orderBy("start").collect() == expected
+
+
 def test_a_store_is_never_overwritten(spark, store, vocabulary):
     with pytest.raises(AnalysisException, match="already exists"):
         token_files.write_tokens(documents(spark, [(1, "new")]), store, vocabulary, 0)
