@@ -15,9 +15,9 @@ from xxhash import xxh64_intdigest
 # What the markup says of a node and of everything in it. A later role overrules an earlier one.
 UNMARKED, ARTICLE, FURNITURE = range(3)
 
-_FLOW_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote tr thead tbody tfoot caption figcaption summary "
-    "address hgroup".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_FLOW_TAGS = _HEADINGS.union(
+    "p li dt dd pre blockquote tr thead tbody tfoot caption figcaption summary address".split()
 )
 _CONTAINER_TAGS = frozenset(
     "div section article main nav aside header footer form dialog menu ul ol dl table td th figure "
@@ -44,14 +44,17 @@ _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)
+      | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
       | <[!?][^>]*>?
       | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-# Numbers and classes of state or topic differ between pages of one template.
-_PASSING = re.compile(r"\d+|(?<!\S)(?:has|is|no|with|tag|category)-\S*")
+# Classes of state or topic differ between the pages of one template.
+_PASSING_CLASS = re.compile(r"\b(?<!-)(?:has|is|no|with|tag|category)-\S*")
+_WORD = re.compile(r"[a-z0-9]+")
+# No character has such a number, and Python refuses to read one of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 @dataclass
@@ -132,7 +135,9 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].silent:
-            self.pieces.append(text := unescape(text))
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self.pieces.append(text)
             self.linked_chars += self.in_link * len(text.strip())
 
     def end_block(self) -> None:
@@ -149,8 +154,7 @@ class _Reader:
                 self._pop()
             found = dict(_ATTRIBUTE.findall(attributes.lower()))
             hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
-            names = " ".join(found.get(name, "") for name in ("class", "id", "role") if found)
-            self._push(tag, self._node(tag, re.findall("[a-z]+", _PASSING.sub("", names))), hidden)
+            self._push(tag, self._node(tag, _naming_words(tag, found) if found else []), hidden)
             if tag == "h1":
                 self.tree.nodes[self.stack[-1].node].has_title = True
                 _withdraw(self.wrappers)
@@ -188,7 +192,8 @@ class _Reader:
         parent, label = self.tree.nodes[above], " ".join([tag, *words])
         parent.style.append(label)
         named = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
-        if self.open_tags["article"] or self.open_tags["main"] or _ARTICLE_WORDS & {*words}:
+        in_article = self.open_tags["article"] or self.open_tags["main"]
+        if in_article or tag in _HEADINGS or _ARTICLE_WORDS.intersection(words):
             named -= {"header"}
         role = FURNITURE if named else UNMARKED
         if tag == "main" or (tag == "article" and not named):
@@ -214,6 +219,15 @@ class _Reader:
             self.wrappers.append((len(self.stack), node))
 
 
+def _naming_words(tag: str, attributes: dict[str, str]) -> list[str]:
+    """The words of an element's class, role and id that are likely to be the same on every page."""
+    classes = _PASSING_CLASS.sub("", attributes.get("class", ""))
+    # A heading's id is made from its text, and other ids often count something.
+    identifier = "" if tag in _HEADINGS else re.sub(r"\d+", "0", attributes.get("id", ""))
+    words = _WORD.findall(f"{classes} {attributes.get('role', '')} {identifier}")
+    return [word for word in words if not word.isdigit()]
+
+
 def _withdraw(provisional: list[tuple[int, Node]]) -> None:
     while provisional:
         provisional.pop()[1].role = UNMARKED

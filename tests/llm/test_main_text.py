@@ -44,6 +44,8 @@ CASES = {
     "sections": ("<div class=s><h1>Title</h1>A</div><div class=s>B</div>", "Title\nA\nB"),
     "wrapped": ("<form><div id=sidebar-left><h1>Title</h1>Story<nav>Up</nav>", "Title\nStory"),
     "article in main": ("<main><article>The story</article><div>Nice!</div>", "The story"),
+    "innocent names": ("<div class=a3d><h2 id=related-work>Work</h2>Text</div>", "Work\nText"),
+    "hostile": ("a&#" + "9" * 5000 + ";<script>" + "</script " * 50_000, "a\ufffd"),
     "null": (None, ""),
     "empty": ("", ""),
     "plain": ("just  text", "just text"),
