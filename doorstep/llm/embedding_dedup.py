@@ -4,9 +4,12 @@ Unit vectors with cosine ``c`` or more are within squared distance ``2 - 2c``. R
 and cut them into blocks of a few coordinates: in at least one block, a close pair is within that
 block's proportional share of the distance. Each block is range-joined on a grid, and the
 candidates are verified on the whole vectors. The result is exact.
+
+The grid has two levels. Regions share a large label among tasks, and cells divide a task's work.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -17,30 +20,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorstep.llm.tiles import Forest, deal_into_tiles
-from doorstep.llm.vectors import matrix, one_per_id, split_by
+from doorstep.llm.vectors import is_usable, matrix, split_by
 from doorstep.operators.components import with_component
 from doorstep.operators.joins import look_up
+from doorstep.operators.latest import first_per, once_per
 from doorstep.workspace import stage
 
 # Added to each budget, so that no rounding error can lose a pair.
 _SLACK = 1e-9
 
-# The rows that a task compares with a tile, or places on the grid, at a time.
-_STRIP_ROWS = 512
+# The rows that a task compares with a cell, or places in regions, at a time.
+_STRIP_ROWS = 256
+
+# A label of one region is the same for every block, so one task joins them all.
+_EVERY_BLOCK = -1
 
 
 @dataclass(frozen=True)
 class SubspaceJoin:
     """The threshold, and how the work is laid out. Only ``min_cosine`` bears on the result.
 
-    A label's grid has a cell for about every ``cell_rows`` vectors. A cell that attracts more than
-    ``slice_rows`` all the same is shared out among tasks.
+    There is a region for about every ``region_rows`` vectors of a label, and a cell for about
+    every ``cell_rows``. A region that attracts more all the same is sliced among tasks.
     """
 
     min_cosine: float
     block_width: int = 8
-    cell_rows: int = 4096
-    slice_rows: int = 8192
+    region_rows: int = 16_384
+    cell_rows: int = 256
     seed: int = 0
 
     def rotation(self, dimensions: int) -> np.ndarray:
@@ -53,7 +60,7 @@ class SubspaceJoin:
         dimensions = rotated.shape[1]
         share = (2 - 2 * self.min_cosine) / dimensions
         blocks = np.split(rotated, range(self.block_width, dimensions, self.block_width), axis=1)
-        return [(block, share * block.shape[1] + _SLACK) for block in blocks]
+        return [(block.copy(), share * block.shape[1] + _SLACK) for block in blocks]
 
 
 def near_duplicates(vectors: DataFrame, join: SubspaceJoin) -> DataFrame:
@@ -66,77 +73,107 @@ def near_duplicates(vectors: DataFrame, join: SubspaceJoin) -> DataFrame:
     A vector links with nothing if its label is null, or it is null, zero or not finite. Rows that
     share an id count once. Rows without an id and further columns are ignored.
     """
-    content = ["label", "embedding"]
-    rows = stage(one_per_id(vectors, "label"))
-    distinct = rows.where(F.col("usable") & F.isnotnull("label")).groupBy(*content)
-    distinct = stage(distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-
-    cell = ["label", "dimensions", "block", "cell"]
-    tiles = deal_into_tiles(_place_on_grids(distinct, join), cell, "first_id", join.slice_rows)
+    can_link = is_usable("embedding") & F.isnotnull("label")
+    digest = F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
+    rows = vectors.dropna(subset="vec_id").select(
+        F.col("vec_id").cast("long"), "label", "embedding", F.when(can_link, digest).alias("digest")
+    )
+    members = stage(first_per(rows.select("vec_id", "digest"), ["vec_id"], ["digest"]))
+    copies = members.dropna().groupBy("digest")
+    copies = stage(copies.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    distinct = rows.withColumnRenamed("vec_id", "first_id").join(copies, ["first_id", "digest"])
+    distinct = stage(once_per(distinct, ["first_id", "digest"]).drop("digest"))
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, join)
 
-    found = tiles.groupBy(*cell, "tile").applyInArrow(
-        join_tile, "first_id long, linked_id long, links long"
-    )
-    found = stage(found)
+    region = ["label", "dimensions", "block", "region"]
+    tiles = deal_into_tiles(_place_in_regions(distinct, join), region, "first_id", join.region_rows)
+    tiles = tiles.groupBy(*region, "tile")
+    found = stage(tiles.applyInArrow(join_tile, "first_id long, linked_id long, links long"))
+
     counts = found.groupBy("first_id").agg(F.sum("links").alias("links"))
-    groups = with_component(distinct, "first_id", found.drop("links"), "component_id")
+    groups = with_component(copies, "first_id", found.drop("links"), "component_id")
     groups = groups.join(counts, "first_id", "left")
-    return look_up(rows, groups, content, "left", spread_by=["vec_id"]).select(
+    return look_up(members, groups, ["digest"], "left", spread_by=["vec_id"]).select(
         "vec_id",
         (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     )
 
 
-def _place_on_grids(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
-    """Each vector once for every block and every cell in which it may meet a neighbour."""
+def _place_in_regions(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
+    """Each vector once for every ``block`` and ``region`` in which it may meet a neighbour."""
     space = ["label", "dimensions"]
     measured = distinct.withColumn("dimensions", F.size("embedding"))
-    halvings = F.greatest(F.ceil(F.log2(F.count("*") / join.cell_rows)), F.lit(1))
+    halvings = F.greatest(F.ceil(F.log2(F.count("*") / join.region_rows)), F.lit(0))
     rows = look_up(measured, stage(measured.groupBy(*space).agg(halvings.alias("halvings"))), space)
+    added = StructType.fromDDL("block long, region long, home boolean")
+    names = [*rows.columns, *added.names]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (dimensions, halvings), alike in split_by(batch, "dimensions", "halvings"):
-                rotation = join.rotation(dimensions)
-                for first in range(0, len(alike), _STRIP_ROWS):
-                    strip = alike[first : first + _STRIP_ROWS]
-                    scaled, norms = _scaled(strip)
-                    blocks = join.blocks(scaled / norms[:, None] @ rotation)
-                    for number, (block, budget) in enumerate(blocks):
-                        members, cells, at_home = _cells(block, budget, halvings, dimensions)
-                        added = [np.full(len(members), number), cells, at_home]
-                        yield pa.record_batch([*strip.take(members).columns, *added], names)
-
-    schema = StructType([*rows.schema, *StructType.fromDDL("block long, cell long, home boolean")])
-    names = schema.names
-    return rows.mapInArrow(place, schema)
-
-
-def _cells(
-    block: np.ndarray, budget: float, halvings: int, dimensions: int
+            for (_, halvings), alike in split_by(batch, "dimensions", "halvings"):
+                for placement in _regions(alike, halvings, join):
+                    members, *columns = map(np.copy, np.broadcast_arrays(*placement))
+                    yield pa.record_batch([*alike.take(members).columns, *columns], names)
+
+    return rows.mapInArrow(place, StructType([*rows.schema, *added]))
+
+
+def _regions(rows: pa.RecordBatch, halvings: int, join: SubspaceJoin) -> Iterator[tuple]:
+    """(rows, block, regions, is home), on a grid at the quantiles of a rotated unit vector."""
+    if not halvings:
+        yield np.arange(len(rows)), _EVERY_BLOCK, 0, True
+        return
+    scaled, norms = _scaled(rows)
+    rotated = scaled / norms[:, None] @ join.rotation(scaled.shape[1])
+    quantiles = np.vectorize(NormalDist(0, scaled.shape[1] ** -0.5).inv_cdf, otypes=[float])
+    for first in range(0, len(rows), _STRIP_ROWS):
+        for number, block in enumerate(join.blocks(rotated[first : first + _STRIP_ROWS])):
+            members, regions, at_home = _grid(*block, halvings, lambda _, shares: quantiles(shares))
+            yield first + members, number, regions, at_home
+
+
+def _grid(
+    block: np.ndarray,
+    budget: float,
+    halvings: int,
+    quantiles: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's own cell and the later cells in range of it, as (row, cell, is its own).
+    """Each row's home cell and the later cells in range of it, as (row, cell, is home).
 
-    A pair from two cells thus meets once, in the later. The axes are cut at quantiles of a rotated
-    unit vector's coordinate, so that cells fill about evenly.
+    A pair from two cells thus meets once, in the later. The halvings are dealt to the axes in
+    turn, and each axis is cut at the ``quantiles`` of its values.
     """
-    coordinate = NormalDist(0, dimensions**-0.5)
     rows, spent = np.arange(len(block)), np.zeros(len(block))
     homes, cells = np.zeros((2, len(block)), np.int64)
-    for axis, values in enumerate(block.T):
+    for axis, values in enumerate(block.T[:halvings]):
         parts = 2 ** len(range(axis, halvings, block.shape[1]))
-        walls = np.array([-2, *(coordinate.inv_cdf(part / parts) for part in range(1, parts)), 2])
+        walls = np.array([-np.inf, *quantiles(values, np.arange(1, parts) / parts), np.inf])
         homes = homes * parts + walls.searchsorted(values) - 1
-        nearest = values[rows, None].clip(walls[:-1], walls[1:])
-        reach = spent[:, None] + (nearest - values[rows, None]) ** 2
+        gaps = values[:, None].clip(walls[:-1], walls[1:]) - values[:, None]
+        reach = spent[:, None] + (gaps**2)[rows]
         kept, part = np.nonzero(reach <= budget)
         rows, cells, spent = rows[kept], cells[kept] * parts + part, reach[kept, part]
-    wanted = cells >= homes[rows]
-    return rows[wanted], cells[wanted], (cells == homes[rows])[wanted]
+        later = cells >= homes[rows]
+        rows, cells, spent = rows[later], cells[later], spent[later]
+    return rows, cells, cells == homes[rows]
+
+
+def _range_join(
+    block: np.ndarray, budget: float, cell_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each pair within the budget once, as some rows, some columns and a matrix of flags."""
+    halvings = max(math.ceil(math.log2(len(block) / cell_rows)), 0)
+    # Regions have cut the first axes already, so cells begin with the last.
+    members, cells, at_home = _grid(block[:, ::-1], budget, halvings, np.quantile)
+    order = np.lexsort((~at_home, cells))
+    for cell in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        present, residents = members[cell], members[cell[at_home[cell]]]
+        for first in range(0, len(residents), _STRIP_ROWS):
+            rows, columns = residents[first : first + _STRIP_ROWS], present[first:]
+            yield _trimmed(rows, columns, np.triu(_in_range(block, budget, rows, columns), 1))
 
 
 def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
@@ -146,27 +183,21 @@ def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
     )
     scaled, norms = _scaled(tile)
     blocks = join.blocks(scaled / norms[:, None] @ join.rotation(scaled.shape[1]))
-    *earlier, own = blocks[: tile["block"][0].as_py() + 1]
+    assigned = tile["block"][0].as_py()
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
 
-    ones, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    for first in range(0, len(ones), _STRIP_ROWS):
-        rows, columns = ones[first : first + _STRIP_ROWS], others[0 if sides[0] else first :]
-        pairs = _in_range(*own, rows, columns) & (homes[rows, None] | homes[columns])
-        if not sides[0]:
-            pairs = np.triu(pairs, 1)
-        has_row, has_column = pairs.any(axis=1), pairs.any(axis=0)
-        rows, columns, pairs = rows[has_row], columns[has_column], pairs[has_row][:, has_column]
-        # A candidate of several blocks belongs to the first of them.
-        for block in earlier:
-            pairs &= ~_in_range(*block, rows, columns)
-        cosines = scaled[rows] @ scaled[columns].T / np.outer(norms[rows], norms[columns])
-        pairs &= cosines >= join.min_cosine
-
-        links[rows] += pairs @ copies[columns]
-        links[columns] += copies[rows] @ pairs
-        in_rows, in_columns = np.nonzero(pairs)
-        forest.link(rows[in_rows], columns[in_columns])
+    for number in range(len(blocks)) if assigned == _EVERY_BLOCK else [assigned]:
+        for rows, columns, pairs in _range_join(*blocks[number], join.cell_rows):
+            pairs &= (homes[rows, None] | homes[columns]) & (sides[rows, None] == -sides[columns])
+            cosines = scaled[rows] @ scaled[columns].T / np.outer(norms[rows], norms[columns])
+            rows, columns, pairs = _trimmed(rows, columns, pairs & (cosines >= join.min_cosine))
+            # A candidate of several blocks belongs to the first of them.
+            for earlier in blocks[:number]:
+                pairs &= ~_in_range(*earlier, rows, columns)
+            links[rows] += pairs @ copies[columns]
+            links[columns] += copies[rows] @ pairs
+            in_rows, in_columns = np.nonzero(pairs)
+            forest.link(rows[in_rows], columns[in_columns])
 
     least = ids.copy()
     np.minimum.at(least, forest.roots, ids)
@@ -183,6 +214,14 @@ def _in_range(
     return closeness >= (ones**2).sum(axis=1, keepdims=True) - budget
 
 
+def _trimmed(
+    rows: np.ndarray, columns: np.ndarray, pairs: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same pairs, without the rows and columns that are in none."""
+    has_row, has_column = pairs.any(axis=1), pairs.any(axis=0)
+    return rows[has_row], columns[has_column], pairs[has_row][:, has_column]
+
+
 def _scaled(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The vectors, each times a power of two that keeps its squares finite, and their norms."""
     vectors = matrix(rows)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.llm.batches import offsets_of
-from doorstep.llm.vectors import matrix, one_per_id
+from doorstep.llm.vectors import is_usable, matrix
+from doorstep.operators.latest import first_per
 from doorstep.workspace import stage
 
 # Takes the vectors of some queries and of a shard, and gives each query's candidate rows.
@@ -148,8 +149,9 @@ def exact_nearest(queries: DataFrame, vectors: DataFrame, search: Search = Searc
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = one_per_id(vectors).where("usable")
-    return stage(rows.select("vec_id", "embedding", F.size("embedding").alias("dimensions")))
+    rows = vectors.where(is_usable("embedding")).select(F.col("vec_id").cast("long"), "embedding")
+    rows = first_per(rows.dropna(), ["vec_id"], ["embedding"])
+    return stage(rows.withColumn("dimensions", F.size("embedding")))
 
 
 def _all_rows(queries: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:

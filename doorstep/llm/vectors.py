@@ -5,23 +5,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doorstep.operators.latest import first_per
 
-
-def one_per_id(vectors: DataFrame, *others: str) -> DataFrame:
-    """``vec_id``, ``embedding``, the ``others`` and ``usable``, for the least row of each id.
-
-    A vector is usable unless it is null, empty or zero, or holds a null or non-finite component.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", *others)
-    rows = first_per(rows.dropna(subset="vec_id"), ["vec_id"], ["embedding", *others])
-    return rows.withColumn("usable", _is_usable("embedding"))
-
-
-def _is_usable(vector: str) -> Column:
+def is_usable(vector: str) -> Column:
+    """False if the vector is null, empty or zero, or holds a null or non-finite component."""
     # Spark sorts NaN above infinity.
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     return F.coalesce(finite & F.exists(vector, lambda value: value != 0), F.lit(False))

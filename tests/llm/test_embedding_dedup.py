@@ -40,8 +40,12 @@ def by_brute_force(rows):
 
 @pytest.mark.parametrize(
     "join",
-    [SubspaceJoin(0.93), SubspaceJoin(0.93, block_width=4, cell_rows=8, slice_rows=60, seed=5)],
-    ids=["coarse grid", "fine grid and split cells"],
+    [
+        SubspaceJoin(0.93),
+        SubspaceJoin(0.93, cell_rows=4),
+        SubspaceJoin(0.93, block_width=4, region_rows=30, cell_rows=16, seed=5),
+    ],
+    ids=["one region", "fine cells", "many sliced regions"],
 )
 def test_links_and_groups_equal_brute_force(spark, join):
     rows = made_rows()
@@ -53,7 +57,7 @@ def test_links_and_groups_equal_brute_force(spark, join):
 
 def test_a_fine_grid_brings_together_few_pairs_but_all_in_range():
     block, budget = np.random.default_rng(0).normal(0, 1 / 8, (1500, 4)), 0.14 / 16
-    rows, cells, at_home = embedding_dedup._cells(block, budget, halvings=12, dimensions=64)
+    rows, cells, at_home = embedding_dedup._grid(block, budget, 12, np.quantile)
     meetings = np.zeros((1500, 1500), int)
     for cell in np.unique(cells):
         here, homes = rows[cells == cell], at_home[cells == cell]
