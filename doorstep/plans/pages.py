@@ -11,7 +11,6 @@ from doorstep.functions.responses import has_status
 from doorstep.functions.text import is_filled
 from doorstep.operators import extraction, profiling, triage
 from doorstep.operators.geocoding import complete_postcodes, known_postcodes
-from doorstep.operators.latest import once_per
 from doorstep.schemas import RUN_LISTING
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
@@ -141,7 +140,7 @@ def saved_page_report(
         responses = read_table(spark, data_dir, "detail_pages")
         responses = responses.withColumn("file_name", F.format_string("%d.html", "fetch_id"))
         folder = execution_folder(spark, output_dir, "pages")
-        write_html_files(once_per(responses.where(is_filled("html")), ["fetch_id"]), folder)
+        write_html_files(responses.where(is_filled("html")), folder)
         origins = responses.select("file_name", "fetch_id", *RUN_LISTING).distinct()
         pages = parsed(read_html_files(spark, folder)).join(origins, "file_name")
     pages = pages.withColumn("source_url", extraction.source_url(settings))

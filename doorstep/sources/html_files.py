@@ -7,8 +7,12 @@ from doorstep.sources.single_files import write_files
 
 
 def write_html_files(pages: DataFrame, folder: str) -> None:
-    """Saves each row's ``html`` under its ``file_name``, byte for byte. Names must be distinct."""
-    write_files(pages.select(F.col("file_name").alias("path"), F.col("html").alias("text")), folder)
+    """Saves each row's ``html`` under its ``file_name``, byte for byte, without a shuffle.
+
+    Rows with the same name must be copies of each other.
+    """
+    files = pages.select(F.col("file_name").alias("path"), F.col("html").alias("text"))
+    write_files(files, folder, rows_per_file=1)
 
 
 def read_html_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -18,10 +18,11 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
 
 
-def write_files(parts: DataFrame, folder: str) -> None:
+def write_files(parts: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
     """Streams the ``text`` of consecutive rows with one ``path`` into that file below ``folder``.
 
     A file gets its name only once it is complete, so a lost or repeated task leaves no partial one.
+    A file that is already there is left as it is, and rows beyond ``rows_per_file`` are copies.
     """
     file_system, root = open_folder(qualified(parts.sparkSession, folder))
     file_system.create_dir(root)
@@ -30,8 +31,10 @@ def write_files(parts: DataFrame, folder: str) -> None:
         unfinished, saved = f"{root}/.{uuid.uuid4().hex}", 0
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"]))
         for path, own in groupby(rows, itemgetter(0)):
+            if file_system.get_file_info(f"{root}/{path}").is_file:
+                continue
             with file_system.open_output_stream(unfinished, buffer_size=2**16) as file:
-                for _, text in own:
+                for _, text in islice(own, rows_per_file):
                     file.write(text.as_buffer())
             if subfolder := path.rpartition("/")[0]:
                 file_system.create_dir(f"{root}/{subfolder}")
