@@ -27,9 +27,9 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
-def text_pieces(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The same texts, none of them null, a few megabytes at a time."""
-    return (texts[run] for texts in batches for run in _text_runs(texts, _PIECE_BYTES))
+def text_pieces(batches: Iterable[pa.Array], limit: int = _PIECE_BYTES) -> Iterator[pa.Array]:
+    """The same texts, none of them null, about ``limit`` bytes at a time."""
+    return (texts[run] for texts in batches for run in _text_runs(texts, limit))
 
 
 def row_pieces(

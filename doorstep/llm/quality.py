@@ -28,6 +28,9 @@ _SHAPE_RULES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{M}]+", "a"), (r"\p{N}+", "
 # An odd multiplier, 2^64 over the golden ratio, that folds word hashes into an n-gram's hash.
 _FOLD = np.uint64(0x9E3779B97F4A7C15)
 
+# Features take many times the memory of their text, and gain nothing from larger pieces of it.
+_PIECE_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Training:
@@ -71,7 +74,7 @@ class Classifier:
 
         @F.arrow_udf("double")
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in text_pieces(batches):
+            for texts in text_pieces(batches, _PIECE_BYTES):
                 rows = _features(texts, training)
                 products = weights[rows.buckets] * rows.values
                 yield pa.array(_logistic(np.add.reduceat(products, rows.offsets[:-1])))
@@ -112,7 +115,7 @@ def _epoch(examples: DataFrame, start: np.ndarray, passes: int, training: Traini
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
             (shard.as_py(), rows.filter(pc.equal(rows["shard"], shard)))
-            for rows in row_pieces(batches)
+            for rows in row_pieces(batches, _PIECE_BYTES)
             for shard in rows["shard"].unique()
         )
         for shard, own in groupby(pieces, itemgetter(0)):
