@@ -9,6 +9,7 @@ So the transition table is kept as that target, and as ranges of the arcs that e
 """
 
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -98,13 +99,9 @@ class Automaton:
             copied_from.append(targets[left])
             targets[left] = len(copied_from) - 1
 
-        states = np.arange(len(copied_from))
-        gaps = _inherit_gaps(states, np.array(copied_from), removed, len(labels))
         # A merge never applies if earlier ones have left no path for its two parts.
-        _, rights, results = np.array(merges, np.int64).reshape(-1, 3).T
-        cells = np.array(copied_from[1:], np.int64) * len(labels) + columns[rights]
-        usable = set(alphabet)
-        for (left, right, merged), has_path in zip(merges, _outside(gaps, cells)):
+        originals, usable = np.array(copied_from), set(alphabet)
+        for (left, right, merged), has_path in zip(merges, _had_arcs(originals, removed)):
             if has_path and left in usable and right in usable:
                 usable.add(merged)
 
@@ -113,7 +110,7 @@ class Automaton:
             lengths=np.array([len(label) for label in labels]),
             targets=np.array(targets),
             columns=columns,
-            gaps=_inherit_gaps(np.unique(targets), np.array(copied_from), removed, len(labels)),
+            gaps=_inherit_gaps(np.unique(targets), originals, removed, len(labels)),
             suffixes=_SuffixTrie.of({labels[token]: token for token in usable}, len(labels)),
             specials=vocabulary.specials,
         )
@@ -206,16 +203,34 @@ def _lay_out_columns(
     return np.array([first.get(token, 0) for token in range(size)]), np.array(removed)
 
 
+def _lineages(states: np.ndarray, originals: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs the places in ``states`` with those states, their originals, and so on to the start."""
+    places = np.arange(len(states))
+    while (is_copy := states != _START).any():
+        places, states = places[is_copy], states[is_copy]
+        yield places, states
+        states = originals[states]
+
+
+def _had_arcs(originals: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """For each gadget, whether the state that it copied still had the arc that it removes."""
+    had, column = np.ones(len(originals) - 1, bool), removed[1:, 0]
+    for gadgets, states in _lineages(originals[1:], originals):
+        first, end = removed[states].T
+        had[gadgets] &= (column[gadgets] < first) | (column[gadgets] >= end)
+    return had
+
+
 def _inherit_gaps(
-    states: np.ndarray, copied_from: np.ndarray, removed: np.ndarray, width: int
+    states: np.ndarray, originals: np.ndarray, removed: np.ndarray, width: int
 ) -> np.ndarray:
     """The bounds of the ranges of cells removed from ``states`` or from their originals."""
-    ranges, ancestors = [np.zeros((1, 2), np.int64)], states
-    while (is_copy := ancestors != _START).any():
-        states, ancestors = states[is_copy], ancestors[is_copy]
-        ranges.append(states[:, None] * width + removed[ancestors])
-        ancestors = copied_from[ancestors]
-    firsts, ends = np.sort(np.concatenate(ranges).T, axis=1)
+    ranges = np.concatenate([
+        removed[:1],
+        *(states[own, None] * width + removed[old] for own, old in _lineages(states, originals)),
+    ])
+    ranges.sort(axis=0)
+    firsts, ends = ranges.T
     apart = firsts[1:] > ends[:-1]
     return np.column_stack([firsts[np.append(True, apart)], ends[np.append(apart, True)]]).ravel()
 
