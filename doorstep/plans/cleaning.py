@@ -13,7 +13,7 @@ from doorstep.sources.derived_tables import replace_keys
 from doorstep.sources.folders import write_report
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import execution_folder, output_folder, stage, table_folder
+from doorstep.workspace import execution_folder, output_folder, table_folder
 
 
 def clean_listings(
@@ -46,11 +46,12 @@ def reclean_with_run_settings(
     folder = output_folder(spark, output_dir)
     rows, own_settings = cleaning.with_own_settings(raw, runs, settings)
     cleaned = cleaning.clean_each(rows, "run_id", own_settings, "row_no")
-    recleaned = stage(raw.select("run_id").distinct())
+    recleaned = raw.select("run_id").distinct()
 
     def replace_runs(name: str, new_rows: DataFrame) -> DataFrame:
+        may_hold_others = StoredTable(spark, f"{folder}/{name}").exists()
         stored = replace_keys(f"{folder}/{name}", recleaned, new_rows)
-        return look_up(stored, recleaned, ["run_id"], "left_semi")
+        return look_up(stored, recleaned, ["run_id"], "left_semi") if may_hold_others else stored
 
     clean, _ = side_by_side(
         spark,
