@@ -1,6 +1,7 @@
 """Stored tables in which a late fact can change any of its key's rows.
 
-Such a table cannot be updated from its own rows, so the facts behind it are kept beside it.
+Such a table cannot be updated from its own rows, so the facts behind it are kept beside it. Both
+are bucketed by key, and an update reads and writes only the buckets that it touches.
 """
 
 from collections.abc import Callable
@@ -22,15 +23,14 @@ def update_derived_table(
 ) -> DataFrame:
     """Adds ``facts`` and returns the table, as if ``derive`` had run over all facts ever added.
 
-    Facts that agree in ``identity`` are one fact. ``derive`` must treat each key on its own, and is
+    Facts that agree in ``identity`` are copies. ``derive`` must treat each key on its own, and is
     run only for the keys in ``facts``, whether or not their facts are new. An update that stopped
     after storing its facts is therefore completed by repeating it.
     """
-    spark = facts.sparkSession
-    known = StoredTable(spark, f"{path}_facts", facts.schema)
-    known.append(once_per(facts, identity).join(known.read(), identity, "left_anti"))
     touched = stage(facts.select(*keys).distinct())
-    return replace_keys(path, touched, derive(look_up(known.read(), touched, keys, "left_semi")))
+    stored = StoredTable(facts.sparkSession, f"{path}_facts", facts.schema)
+    known = stored.revise(touched, lambda old: once_per(old.unionByName(facts), identity))
+    return replace_keys(path, touched, derive(look_up(known, touched, keys, "left_semi")))
 
 
 def replace_keys(path: str, keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -64,24 +64,31 @@ class StoredTable:
         """Makes the rows the table's whole content. They may be computed from the table."""
         self._write(rows, "whole", partition_by)
 
-    def revise(self, keys: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(self, keys: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replaces the buckets that hold ``keys`` by what ``revised`` makes of their rows.
 
         Rows are bucketed by a hash of the columns of ``keys``, and other buckets are neither read
         nor written. The first revision makes a bucket for each of the session's shuffle partitions.
         Rows appended since the last revision are revised too, so ``keys`` must cover them.
+        The result is the new content of the replaced buckets.
         """
         earlier = self._finished("buckets")
         count = self._manifest(earlier[-1])["of"] if earlier else shuffle_tasks(keys)
         bucket = F.pmod(F.hash(*keys.columns), F.lit(count))
         touched = _values_of(bucket, keys) if earlier else set(range(count))
-        if touched:
-            wanted = {None, *touched}
-            folders = [path for path in self.current_folders() if _bucket_of(path) in wanted]
-            rows = revised(self._read(folders))
-            manifest = {"buckets": sorted(touched), "of": count, "schema": rows.schema.toDDL()}
-            bucketed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-            self._write(bucketed, "buckets", [_BUCKET], manifest)
+        if not touched:
+            return self._read([])
+        wanted = {None, *touched}
+
+        def read_touched() -> DataFrame:
+            folders = self.current_folders()
+            return self._read([path for path in folders if _bucket_of(path) in wanted])
+
+        rows = revised(read_touched())
+        manifest = {"buckets": sorted(touched), "of": count, "schema": rows.schema.toDDL()}
+        bucketed = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        self._write(bucketed, "buckets", [_BUCKET], manifest)
+        return read_touched()
 
     def _finished(self, label: str = "*") -> list[str]:
         marks = matching(self.spark, f"{self.path}/*-{label}/_SUCCESS")

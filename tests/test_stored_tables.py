@@ -75,6 +75,7 @@ def test_a_revision_can_empty_a_bucket_or_the_whole_table(spark, tmp_path):
         ("upsert_listing_table", "listings"),
         ("listing_history", "history"),
         ("geocode_cache", "geocode_cache"),
+        ("geocode_cache", "geocode_cache_facts"),
         ("reclean_with_run_settings", "clean"),
     ],
 )
@@ -89,7 +90,8 @@ def test_updating_one_key_writes_one_bucket(spark, tmp_path, name, table):
         all_jobs()[name](spark, add_rows(tmp_path / str(load), **tables), f"{tmp_path}/out")
     versions = sorted(tmp_path.glob(f"out/{table}/*-buckets"))
     assert [len(list(version.glob("key_bucket=*"))) for version in versions] == [8, 1]
-    assert StoredTable(spark, f"{tmp_path}/out/{table}").read().count() == 40
+    stored = StoredTable(spark, f"{tmp_path}/out/{table}").read()
+    assert stored.count() == (41 if table.endswith("_facts") else 40)
 
 
 def test_cleaning_again_replaces_only_the_same_runs(spark, tmp_path):
