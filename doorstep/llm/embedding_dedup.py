@@ -6,11 +6,15 @@ block's proportional share of the distance. Each block is range-joined on a grid
 candidates are verified on the whole vectors. The result is exact.
 
 The grid has two levels. Regions share a large label among tasks, and cells divide a task's work.
+A vector is copied to every region in range of it, so a label is cut into regions only where that
+makes fewer copies than cutting it into plain slices.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -50,10 +54,10 @@ class SubspaceJoin:
     cell_rows: int = 256
     seed: int = 0
 
-    def rotation(self, dimensions: int) -> np.ndarray:
-        """A random orthogonal matrix, which spreads any difference evenly over the blocks."""
-        random = np.random.default_rng(self.seed)
-        return np.linalg.qr(random.standard_normal((dimensions, dimensions))).Q
+    def rotated(self, vectors: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        """The unit vectors under a random rotation, which spreads differences over the blocks."""
+        random = np.random.default_rng(self.seed).standard_normal((vectors.shape[1],) * 2)
+        return vectors / norms[:, None] @ np.linalg.qr(random).Q
 
     def blocks(self, rotated: np.ndarray) -> list[tuple[np.ndarray, float]]:
         """Each block's coordinates, with its budget of squared distance."""
@@ -88,7 +92,8 @@ def near_duplicates(vectors: DataFrame, join: SubspaceJoin) -> DataFrame:
         return _join_tile(tile, join)
 
     region = ["label", "dimensions", "block", "region"]
-    tiles = deal_into_tiles(_place_in_regions(distinct, join), region, "first_id", join.region_rows)
+    placed = _place_in_regions(distinct, join)
+    tiles = deal_into_tiles(placed, region, "first_id", join.region_rows, is_guest=~F.col("home"))
     tiles = tiles.groupBy(*region, "tile")
     found = stage(tiles.applyInArrow(join_tile, "first_id long, linked_id long, links long"))
 
@@ -112,24 +117,35 @@ def _place_in_regions(distinct: DataFrame, join: SubspaceJoin) -> DataFrame:
     names = [*rows.columns, *added.names]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        regions_pay = cache(partial(_regions_pay, join))
         for batch in batches:
-            for (_, halvings), alike in split_by(batch, "dimensions", "halvings"):
-                for placement in _regions(alike, halvings, join):
+            for (dimensions, halvings), alike in split_by(batch, "dimensions", "halvings"):
+                if regions_pay(dimensions, halvings):
+                    placements = _regions(join.rotated(*_scaled(alike)), halvings, join)
+                else:
+                    placements = [(np.arange(len(alike)), _EVERY_BLOCK, 0, True)]
+                for placement in placements:
                     members, *columns = map(np.copy, np.broadcast_arrays(*placement))
                     yield pa.record_batch([*alike.take(members).columns, *columns], names)
 
     return rows.mapInArrow(place, StructType([*rows.schema, *added]))
 
 
-def _regions(rows: pa.RecordBatch, halvings: int, join: SubspaceJoin) -> Iterator[tuple]:
+def _regions_pay(join: SubspaceJoin, dimensions: int, halvings: int) -> bool:
+    """Whether so many regions copy a vector less often than as many slices would.
+
+    Rotated vectors point anywhere, so random ones tell. Each guest also costs a copy of a host.
+    """
+    trials = np.random.default_rng(join.seed).standard_normal((_STRIP_ROWS, dimensions))
+    trials /= np.linalg.norm(trials, axis=1, keepdims=True)
+    copies = sum((2 - at_home).sum() for *_, at_home in _regions(trials, halvings, join))
+    return copies / len(trials) < 2**halvings
+
+
+def _regions(rotated: np.ndarray, halvings: int, join: SubspaceJoin) -> Iterator[tuple]:
     """(rows, block, regions, is home), on a grid at the quantiles of a rotated unit vector."""
-    if not halvings:
-        yield np.arange(len(rows)), _EVERY_BLOCK, 0, True
-        return
-    scaled, norms = _scaled(rows)
-    rotated = scaled / norms[:, None] @ join.rotation(scaled.shape[1])
-    quantiles = np.vectorize(NormalDist(0, scaled.shape[1] ** -0.5).inv_cdf, otypes=[float])
-    for first in range(0, len(rows), _STRIP_ROWS):
+    quantiles = np.vectorize(NormalDist(0, rotated.shape[1] ** -0.5).inv_cdf, otypes=[float])
+    for first in range(0, len(rotated), _STRIP_ROWS):
         for number, block in enumerate(join.blocks(rotated[first : first + _STRIP_ROWS])):
             members, regions, at_home = _grid(*block, halvings, lambda _, shares: quantiles(shares))
             yield first + members, number, regions, at_home
@@ -162,18 +178,24 @@ def _grid(
 
 
 def _range_join(
-    block: np.ndarray, budget: float, cell_rows: int
+    block: np.ndarray, budget: float, sides: np.ndarray, cell_rows: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each pair within the budget once, as some rows, some columns and a matrix of flags."""
+    """Each pair from opposite sides within the budget once, as rows, columns and their flags."""
     halvings = max(math.ceil(math.log2(len(block) / cell_rows)), 0)
     # Regions have cut the first axes already, so cells begin with the last.
     members, cells, at_home = _grid(block[:, ::-1], budget, halvings, np.quantile)
-    order = np.lexsort((~at_home, cells))
+    order = np.lexsort((sides[members], ~at_home, cells))
     for cell in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
         present, residents = members[cell], members[cell[at_home[cell]]]
-        for first in range(0, len(residents), _STRIP_ROWS):
-            rows, columns = residents[first : first + _STRIP_ROWS], present[first:]
-            yield _trimmed(rows, columns, np.triu(_in_range(block, budget, rows, columns), 1))
+        side_changes = np.flatnonzero(np.diff(sides[residents])) + 1
+        cuts = {*range(0, len(residents), _STRIP_ROWS), *side_changes, len(residents)}
+        for first, end in pairwise(sorted(cuts)):
+            rows, side = residents[first:end], sides[residents[first]]
+            columns = present[first:][sides[present[first:]] == -side]
+            pairs = _in_range(block, budget, rows, columns)
+            if side == 0:
+                pairs[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
+            yield _trimmed(rows, columns, pairs)
 
 
 def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
@@ -182,13 +204,13 @@ def _join_tile(tile: pa.Table, join: SubspaceJoin) -> pa.Table:
         tile[name].to_numpy() for name in ("first_id", "copies", "home", "side")
     )
     scaled, norms = _scaled(tile)
-    blocks = join.blocks(scaled / norms[:, None] @ join.rotation(scaled.shape[1]))
+    blocks = join.blocks(join.rotated(scaled, norms))
     assigned = tile["block"][0].as_py()
     links, forest = np.zeros(len(tile), np.int64), Forest(len(tile))
 
     for number in range(len(blocks)) if assigned == _EVERY_BLOCK else [assigned]:
-        for rows, columns, pairs in _range_join(*blocks[number], join.cell_rows):
-            pairs &= (homes[rows, None] | homes[columns]) & (sides[rows, None] == -sides[columns])
+        for rows, columns, pairs in _range_join(*blocks[number], sides, join.cell_rows):
+            pairs &= homes[rows, None] | homes[columns]
             cosines = scaled[rows] @ scaled[columns].T / np.outer(norms[rows], norms[columns])
             rows, columns, pairs = _trimmed(rows, columns, pairs & (cosines >= join.min_cosine))
             # A candidate of several blocks belongs to the first of them.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import look_up
@@ -11,19 +11,34 @@ from doorstep.workspace import stage
 
 
 def deal_into_tiles(
-    rows: DataFrame, bucket: Sequence[str], member: str, slice_rows: int
+    rows: DataFrame,
+    bucket: Sequence[str],
+    member: str,
+    slice_rows: int,
+    is_guest: Column | bool = False,
 ) -> DataFrame:
     """Adds ``tile`` and ``side``, so that no task needs more than two slices of a bucket.
 
     A bucket of over ``slice_rows`` rows is cut into slices by a hash of ``member``, and each pair
     of slices makes a tile. Any two rows of a bucket then meet exactly once: both on side 0 of a
-    slice's own tile, or on sides -1 and 1 of a shared one.
+    slice's own tile, or on sides -1 and 1 of a shared one. Guests need not meet each other, so
+    they get slices of their own, which are paired only with those of their hosts.
     """
-    counts = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
-    sized = look_up(rows, stage(counts.where("slices > 1")), bucket, "left").fillna({"slices": 1})
-    own, other = F.pmod(F.xxhash64(member), "slices"), F.col("other")
-    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tile = F.least(own, other) * F.col("slices") + F.greatest(own, other)
+    is_guest, hosts, guests = F.lit(is_guest), F.col("host_slices"), F.col("guest_slices")
+    counts = rows.groupBy(*bucket).agg(
+        F.ceil(F.count_if(~is_guest) / slice_rows).alias("host_slices"),
+        F.ceil(F.count_if(is_guest) / slice_rows).alias("guest_slices"),
+        (F.count("*") > slice_rows).alias("crowded"),
+    )
+    sized = look_up(rows, stage(counts.where("crowded").drop("crowded")), bucket, "left")
+    sized = sized.fillna({"host_slices": 1, "guest_slices": 0}).where(hosts > 0)
+
+    draw, other = F.xxhash64(member), F.col("other")
+    own = F.when(is_guest & (guests > 0), hosts + F.pmod(draw, guests))
+    own = own.otherwise(F.pmod(draw, hosts))
+    partners = F.when(is_guest, hosts).otherwise(hosts + guests)
+    paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tile = F.least(own, other) * (hosts + guests) + F.greatest(own, other)
     side = F.signum(own - other).cast("byte")
     return paired.select(*rows.columns, tile.alias("tile"), side.alias("side"))
 

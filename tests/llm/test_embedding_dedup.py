@@ -38,16 +38,22 @@ def by_brute_force(rows):
     return sorted((vec_id, degrees[vec_id], least) for vec_id, least in components.items())
 
 
+FINELY_CUT = SubspaceJoin(0.93, block_width=4, region_rows=30, cell_rows=16, seed=5)
+
+
 @pytest.mark.parametrize(
-    "join",
+    ("join", "in_regions"),
     [
-        SubspaceJoin(0.93),
-        SubspaceJoin(0.93, cell_rows=4),
-        SubspaceJoin(0.93, block_width=4, region_rows=30, cell_rows=16, seed=5),
+        (SubspaceJoin(0.93), False),
+        (SubspaceJoin(0.93, cell_rows=4), False),
+        (FINELY_CUT, False),
+        (FINELY_CUT, True),
     ],
-    ids=["one region", "fine cells", "many sliced regions"],
+    ids=["one region", "fine cells", "many slices", "many sliced regions"],
 )
-def test_links_and_groups_equal_brute_force(spark, join):
+def test_links_and_groups_equal_brute_force(spark, monkeypatch, join, in_regions):
+    if in_regions:
+        monkeypatch.setattr(embedding_dedup, "_regions_pay", lambda *layout: layout[-1] > 0)
     rows = made_rows()
     expected = by_brute_force(rows)
     table = documents(spark, [*rows, *rows[:5], (None, rows[0][1], 1)], SCHEMA)
@@ -66,6 +72,14 @@ def test_a_fine_grid_brings_together_few_pairs_but_all_in_range():
     assert (meetings[in_range] == 1).all() and meetings.mean() < 0.05
 
 
+@pytest.mark.parametrize(
+    ("min_cosine", "dimensions", "halvings", "pay"),
+    [(0.93, 64, 0, False), (0.93, 64, 6, False), (0.93, 64, 14, True), (0.999, 16, 4, True)],
+)
+def test_regions_serve_huge_labels_and_tight_thresholds(min_cosine, dimensions, halvings, pay):
+    assert embedding_dedup._regions_pay(SubspaceJoin(min_cosine), dimensions, halvings) == pay
+
+
 def test_copies_planted_in_the_sample_are_not_kept(spark, sample_dir, tmp_path):
     rows = stored(sample_dir, "embeddings")
     rows += [
