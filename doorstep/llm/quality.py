@@ -31,6 +31,9 @@ _FOLD = np.uint64(0x9E3779B97F4A7C15)
 # Features take many times the memory of their text, and gain nothing from larger pieces of it.
 _PIECE_BYTES = 2**20
 
+# The numbers of each shard's state that one task averages.
+_SEGMENT_LENGTH = 2**15
+
 
 @dataclass(frozen=True)
 class Training:
@@ -110,7 +113,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
 
 def _epoch(examples: DataFrame, start: np.ndarray, passes: int, training: Training) -> np.ndarray:
-    """The mean of the states that the shards reach from ``start``."""
+    """The mean of the states that the shards reach from ``start``.
+
+    Tasks average it segment by segment, so one state is collected however many shards there are.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (
@@ -124,11 +130,20 @@ def _epoch(examples: DataFrame, start: np.ndarray, passes: int, training: Traini
                 features = _features(rows["text"], training)
                 for _ in range(passes):
                     _follow_leader(state, features, rows["label"].to_pylist(), training)
-            yield pa.record_batch({"shard": [shard], "state": [state.astype("<f4").tobytes()]})
-
-    reached = sorted(examples.mapInArrow(learn, "shard long, state binary").collect())
-    states = [np.frombuffer(row.state, "<f4") for row in reached]
-    return np.mean(states, axis=0, dtype=np.float64).reshape(start.shape)
+            cuts = range(_SEGMENT_LENGTH, state.size, _SEGMENT_LENGTH)
+            for segment, values in enumerate(np.split(state.astype(np.float32).ravel(), cuts)):
+                yield pa.record_batch({"segment": [segment], "shard": [shard], "values": [values]})
+
+    def average(states: pa.Table) -> pa.Table:
+        # Sorted, so that the order of arrival cannot change the rounding.
+        values = np.stack(states.sort_by("shard")["values"].to_numpy())
+        mean = values.mean(axis=0, dtype=np.float64)
+        return pa.table({"segment": states["segment"][:1], "values": [mean]})
+
+    reached = examples.mapInArrow(learn, "segment long, shard long, values array<float>")
+    means = reached.groupBy("segment").applyInArrow(average, "segment long, values array<double>")
+    segments = means.toArrow().sort_by("segment")["values"]
+    return np.concatenate(segments.to_numpy()).reshape(start.shape)
 
 
 def _follow_leader(
