@@ -10,7 +10,7 @@ from doorstep.functions.responses import is_good
 from doorstep.functions.search_results import listing_ids, reported_count
 from doorstep.operators.id_lists import listed_ids
 from doorstep.operators.joins import look_up, might_match
-from doorstep.operators.latest import once_per
+from doorstep.operators.latest import first_per, once_per
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.operators.run_requests import of_runs_that, runs_that
 from doorstep.schemas import FETCH_ORDER, RUN_LISTING
@@ -42,9 +42,12 @@ def first_sightings(search_pages: DataFrame) -> DataFrame:
 
 
 def firsts_of_runs_that(action: str, search_pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The ``first_sightings`` of the runs with this action. No page is shuffled to find them."""
+    """Where the runs with this action first saw each id. No page is shuffled to find them.
+
+    Pages are not counted here, so their copies need no shuffle of their own either.
+    """
     pages = might_match(search_pages, runs_that(action, runs), ["run_id"])
-    return of_runs_that(action, first_sightings(pages), runs)
+    return of_runs_that(action, first_per(sightings(pages), RUN_LISTING, _SIGHTING_ORDER), runs)
 
 
 def in_sighting_order(firsts: DataFrame, slices: int | None = None) -> OrderedGroups:
