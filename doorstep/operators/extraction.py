@@ -1,7 +1,8 @@
 """Stage two: from stored detail pages to raw rows.
 
 Pages are read where they are scanned. Copies and retries are sorted out afterwards, on the
-extracted fields, so that no HTML is shuffled.
+extracted fields, so that no HTML is shuffled. Run settings are joined to the listings' keys, so
+that the extracted fields are never shuffled by run.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from doorstep.functions.listing_block import listing_block
 from doorstep.functions.markup import select_elements
 from doorstep.functions.page_fields import FieldGroup
 from doorstep.functions.responses import has_status, is_good
-from doorstep.operators.geocoding import complete_postcodes
+from doorstep.operators.geocoding import complete_located, with_locations
 from doorstep.operators.joins import look_up, might_match
 from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING
@@ -96,8 +97,10 @@ def extract_listings(
     A run does not ask again after a good response, so if that one has a ``reason`` to be
     rejected, the listing has failed.
     """
-    first_good = first_per(extract_responses(pages, settings), RUN_LISTING, FETCH_ORDER)
-    return complete_postcodes(first_good, runs, postcodes, settings)
+    locations = with_locations(pages.select(*RUN_LISTING).distinct(), runs, settings)
+    # Both sides have one row for each key, and a plain join leaves the wide side where it is.
+    located = _first_good(pages, settings).join(locations, [*RUN_LISTING], "left")
+    return complete_located(located, postcodes)
 
 
 def extract_listed(
@@ -111,9 +114,14 @@ def extract_listed(
 
     Pages that no list asks for are dropped at the scan, before they are parsed.
     """
-    listings = extract_listings(might_match(pages, work, RUN_LISTING), runs, postcodes, settings)
+    listings = _first_good(might_match(pages, work, RUN_LISTING), settings)
     saved = listings.where(F.isnull("reason")).select("run_id", *RAW_COLUMNS)
-    return look_up(work, saved, RUN_LISTING)
+    located = look_up(with_locations(work, runs, settings), saved, RUN_LISTING)
+    return complete_located(located, postcodes)
+
+
+def _first_good(pages: DataFrame, settings: Settings) -> DataFrame:
+    return first_per(extract_responses(pages, settings), RUN_LISTING, FETCH_ORDER)
 
 
 def rejected_responses(pages: DataFrame) -> DataFrame:

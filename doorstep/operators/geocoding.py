@@ -43,20 +43,21 @@ def cache_entries(answers: DataFrame) -> DataFrame:
     return per_key.select("address_key", "earliest.postcode", "earliest.response_id", "requests")
 
 
+def with_locations(rows: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
+    """Adds the ``location_name`` of each row's run, which a lookup cuts off the address."""
+    return with_run_settings(rows, runs, defaults, "location_name")
+
+
 def with_address_keys(rows: DataFrame, runs: DataFrame, defaults: Settings = DEFAULTS) -> DataFrame:
     """Adds the ``address_key`` to look up; null for rows that have a postcode or no address."""
-    located = with_run_settings(rows, runs, defaults, "location_name")
-    key = F.when(_needs_lookup(), address_key("property_address", F.col("location_name")))
-    return located.withColumn("address_key", key).drop("location_name")
+    return _keyed(with_locations(rows, runs, defaults))
 
 
 def with_lookups(
     rows: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """Adds ``address_key`` and its ``postcode``: ``''`` for a miss, null if it was never asked."""
-    usable = postcodes.where(F.col("address_key") != "").select("address_key", "postcode")
-    keyed = with_address_keys(rows, runs, defaults)
-    return look_up(keyed, usable, ["address_key"], "left", spread_by=RUN_LISTING)
+    return _looked_up(with_locations(rows, runs, defaults), postcodes)
 
 
 def completed_postcode() -> Column:
@@ -68,8 +69,13 @@ def complete_postcodes(
     rows: DataFrame, runs: DataFrame, postcodes: DataFrame, defaults: Settings = DEFAULTS
 ) -> DataFrame:
     """Fills an empty ``postal_code_raw`` from the geocoder's answer for the row's address."""
-    looked_up = with_lookups(rows, runs, postcodes, defaults)
-    return looked_up.withColumn("postal_code_raw", completed_postcode()).select(rows.columns)
+    return complete_located(with_locations(rows, runs, defaults), postcodes).select(rows.columns)
+
+
+def complete_located(located: DataFrame, postcodes: DataFrame) -> DataFrame:
+    """``complete_postcodes`` for rows that bring their ``location_name``, which is then dropped."""
+    completed = _looked_up(located, postcodes).withColumn("postal_code_raw", completed_postcode())
+    return completed.select([name for name in located.columns if name != "location_name"])
 
 
 def backfill(
@@ -140,5 +146,15 @@ def conflicting_postcodes(raw: DataFrame) -> DataFrame:
     return conflicts.withColumn("same_area", same_area)
 
 
+def _keyed(located: DataFrame) -> DataFrame:
+    key = F.when(_needs_lookup(), address_key("property_address", F.col("location_name")))
+    return located.withColumn("address_key", key).drop("location_name")
+
+
+def _looked_up(located: DataFrame, postcodes: DataFrame) -> DataFrame:
+    usable = postcodes.where(F.col("address_key") != "").select("address_key", "postcode")
+    return look_up(_keyed(located), usable, ["address_key"], "left", spread_by=RUN_LISTING)
+
+
 def _needs_lookup() -> Column:
     return ~is_filled("postal_code_raw") & is_filled("property_address")

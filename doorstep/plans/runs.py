@@ -137,13 +137,15 @@ def _listed_ids(lines: DataFrame, runs: DataFrame) -> DataFrame:
 def _work_through(
     work_lists: dict[str, DataFrame], runs: DataFrame, data_dir: str, settings: Settings
 ) -> _Stages:
-    """Extracts and cleans each action's work lists. The only wide rows staged are the raw ones."""
+    """Extracts and cleans each action's work lists. The only wide rows staged are the raw ones.
+
+    Entries get their run's settings while they are narrow, and pass them on to their raw rows.
+    """
     pages, answers = read_tables(runs.sparkSession, data_dir, "detail_pages", "geocode_responses")
     entries = (ids.select(*RUN_LISTING, "place") for ids in work_lists.values())
-    work = materialize(reduce(DataFrame.union, entries))
-    extracted = extract_listed(work, pages, runs, known_postcodes(answers), settings)
-    with_settings, own_settings = with_own_settings(extracted, runs, settings)
-    raw = stage(with_settings)
+    work, own_settings = with_own_settings(reduce(DataFrame.union, entries), runs, settings)
+    work = materialize(work)
+    raw = stage(extract_listed(work, pages, runs, known_postcodes(answers), settings))
     clean, failed = clean_each(raw, "run_id", own_settings, "place")
     report = _report(list(work_lists), runs, failed, listed=work, saved=raw, clean=clean)
     return _Stages(work, raw, clean, report)

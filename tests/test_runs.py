@@ -131,10 +131,9 @@ def test_a_restart_after_a_real_stop_numbers_rows_by_their_time(spark, odd_dir,
         assert_same_rows(result, only(expected, result.columns))
 
 
-@pytest.mark.parametrize(
-    "job", [runs.full_run, runs.trial_run, runs.resume_from_id_files, extraction.restart_extraction]
-)
-def test_pages_are_narrowed_before_parsing_and_never_shuffled(spark, odd_dir, monkeypatch, job):
+@cache
+def planned_nodes(spark, job, data_dir: str) -> list:
+    """The physical operators behind all that a job stores, as planned for large tables."""
     nodes = []
 
     def record(node) -> None:
@@ -150,18 +149,40 @@ def test_pages_are_narrowed_before_parsing_and_never_shuffled(spark, odd_dir, mo
 
         return record_and_act
 
-    for owner, action in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
-        monkeypatch.setattr(owner, action, recording(getattr(owner, action)))
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with options(spark, unaided):
-        job(spark, odd_dir)
+    with pytest.MonkeyPatch.context() as patch, options(spark, unaided):
+        for owner, action in ((type(spark.range(0)), "checkpoint"), (DataFrameWriter, "parquet")):
+            patch.setattr(owner, action, recording(getattr(owner, action)))
+        job(spark, data_dir)
+    return nodes
+
+
+WORK_LIST_JOBS = [
+    runs.full_run, runs.trial_run, runs.resume_from_id_files, extraction.restart_extraction
+]
 
+
+@pytest.mark.parametrize("job", WORK_LIST_JOBS)
+def test_pages_are_narrowed_before_parsing_and_never_shuffled(spark, odd_dir, job):
+    nodes = planned_nodes(spark, job, odd_dir)
     shuffled = [node.output().toString() for node in nodes if node.nodeName() == "Exchange"]
     assert shuffled and not any("html#" in columns for columns in shuffled)
     parsers = [node.treeString() for node in nodes if node.nodeName() == "ArrowEvalPython"]
     assert parsers and all(re.search("BroadcastHashJoin .*LeftSemi", below) for below in parsers)
 
 
+@pytest.mark.parametrize("job", [*WORK_LIST_JOBS, extraction.extract_raw_listings])
+def test_extracted_fields_are_shuffled_by_listing_or_address_but_never_by_run(spark, odd_dir, job):
+    keys = [
+        node.outputPartitioning().toString()
+        for node in planned_nodes(spark, job, odd_dir)
+        if node.nodeName() == "Exchange" and "property_description#" in node.output().toString()
+    ]
+    assert keys and all(re.search("property_id#|address_key#", key) for key in keys)
+    extractions = sum("address_key#" in key for key in keys)
+    assert len(keys) == extractions * (3 if job in WORK_LIST_JOBS else 2)
+
+
 def test_narrowing_keeps_every_wanted_key_and_hardly_any_other(spark):
     kept = might_match(spark.range(400_000), spark.range(0, 400_000, 4), ["id"])
     counts = dict(kept.selectExpr("id % 4 = 0 AS wanted").groupBy("wanted").count().collect())
