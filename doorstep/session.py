@@ -20,8 +20,13 @@ _RUNTIME_OPTIONS = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Markup compresses so well that a megabyte of it is already worth a task.
     "spark.sql.files.openCostInBytes": str(2**20),
+    # With small batches, the JVM applies the field rules to one while Python parses the next.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**20),
 }
 
+# The values that jobs have filled in are noted under this prefix, to tell them from the owner's.
+_FILLED_IN = "spark.doorstep.filledIn."
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """Starts or joins a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -29,11 +34,16 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def fill_in_options(spark: SparkSession) -> None:
-    """Sets those of the runtime options that the session's owner has not set."""
-    for name, value in _RUNTIME_OPTIONS.items():
-        if spark.conf.get(name, None) is None:
+def fill_in_options(spark: SparkSession, preferred: dict[str, str] | None = None) -> None:
+    """Sets those of the runtime options that the session's owner has not set.
+
+    A job's ``preferred`` values replace the usual ones, and whatever an earlier job filled in.
+    """
+    for name, value in (_RUNTIME_OPTIONS | (preferred or {})).items():
+        current = spark.conf.get(name, None)
+        if current != value and current in (None, spark.conf.get(_FILLED_IN + name, None)):
             spark.conf.set(name, value)
+            spark.conf.set(_FILLED_IN + name, value)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
