@@ -38,15 +38,13 @@ SOURCE_WEIGHTS = (5, 2, 1)
 KEY_OPTION = "spark.doorstep.pseudonyms.secret"
 _PUBLIC_KEY = "doorstep"
 
-# Each Python worker holds several copies of a batch, which by default may be 64 MB of text.
-_BATCH_OPTION, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+# A larger batch repeats more of its words, but each Python worker holds several copies of it.
+_OPTIONS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
-    fill_in_options(spark)
-    if spark.conf.get(_BATCH_OPTION, None) is None:
-        spark.conf.set(_BATCH_OPTION, _BATCH_BYTES)
+    fill_in_options(spark, _OPTIONS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
