@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -45,6 +45,16 @@ def might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     The keys are folded into a Bloom filter, which can be broadcast however many they are. Use it
     ahead of costly work on wide rows, and join exactly once the rows are narrow.
     """
+    return rows.join(*_bloom_filter(wanted, keys), "left_semi")
+
+
+def cannot_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that ``might_match`` leaves out, which can bypass a join with ``wanted``."""
+    return rows.join(*_bloom_filter(wanted, keys), "left_anti")
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the condition under which a row's key is in them."""
     key_hash = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(key_hash, 6 * _BITS_PER_KEY), F.lit(_FILTER_WORDS))
     places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
@@ -52,4 +62,4 @@ def might_match(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return F.broadcast(words), is_set
