@@ -1,8 +1,9 @@
 """Each corpus operator applied to stored tables, as a function of a session and their folder.
 
 The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality),
-``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html), each as
-``<name>.parquet``. The operators' docstrings say what becomes of null and repeated rows.
+``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html), ``conversations``
+(conv_id, turn, role, text) and ``benchmark`` (item_id, text), each as ``<name>.parquet``. The
+operators' docstrings say what becomes of null and repeated rows.
 """
 
 import logging
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 from doorstep.llm import (
     bpe,
     embedding_dedup,
+    lexical_search,
+    line_dedup,
     main_text,
     mixing,
     neighbours,
+    prefix_trie,
     pseudonyms,
     quality,
     simhash,
@@ -154,3 +158,21 @@ def nearest_vectors(spark: SparkSession, data_dir: str, query_every: int = 100)
     """The ten nearest of all vectors, for those whose id is a multiple of ``query_every``."""
     vectors = read(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, those it loses for being common, and a digest of what remains."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct opening of the conversations, with the tokens that sharing it would save."""
+    return prefix_trie.with_end_digests(prefix_trie.build(read(spark, data_dir, "conversations")))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    items, docs = read(spark, data_dir, "benchmark"), read(spark, data_dir, "documents")
+    return lexical_search.rank_documents(items, docs)

@@ -1,7 +1,9 @@
 """Made-up rows and plain Python answers that several test modules share."""
 
 import random
+import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -82,3 +84,31 @@ def targets_by_hand(sizes):
         for source in over:
             full[source] = 3 * sizes[source]
             del weights[source]
+
+
+def trie_by_hand(conversations):
+    """The sorted rows of the trie of ``{conv_id: [(role, text), ...]}``, from every prefix."""
+    members, children, ends = defaultdict(list), defaultdict(set), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        turns = tuple((role or "", text or "") for role, text in turns)
+        ends[turns].append(str(conv_id))
+        members[()].append(conv_id)
+        for depth in range(1, len(turns) + 1):
+            members[turns[:depth]].append(conv_id)
+            children[turns[: depth - 1]].add(turns[:depth])
+    leaves, saved, rows = {}, {}, []
+    for node in sorted(members, key=len, reverse=True):
+        words = len(re.findall("[^ \t-\r]+", node[-1][1])) if node else 0
+        leaves[node] = sum(leaves[child] for child in children[node]) or 1
+        saved[node] = sum(saved[child] for child in children[node]) + (len(members[node]) - 1) * words
+        rows.append((
+            members[node][0],
+            len(node),
+            members[node[:-1]][0] if node else None,
+            len(members[node]),
+            len(children[node]),
+            leaves[node],
+            saved[node],
+            sha256(",".join(ends[node]).encode()).hexdigest(),
+        ))
+    return sorted(rows)
