@@ -23,7 +23,11 @@ _OPTIONS = {
     "csv_path": (str, "raw CSV files to use in place of the table raw_files; may be a glob"),
     "id_lists": (str, "an id file, or a folder of saved lists, in place of id_file_lines"),
     "run_id": (int, "the run whose pages and settings a plain id file is resumed with"),
-    "html_dir": (str, "a folder of debug_detail_ID_TIME.html files, in place of detail_pages"),
+    "html_dir": (str, "a folder of saved debug_*.html files, in place of the tables of pages"),
+    "archive_dir": (str, "a folder that pages were packed into before, in place of packing any"),
+    "fetch_id": (int, "read only the packed pages with this id"),
+    "piece_bytes": (int, "how much of a CSV file a task reads at a time"),
+    "stop_file": (str, "keep running, and take in new pages, until this file exists"),
     "fetched_before": (_moment, "use only pages fetched before this time (UTC)"),
     "stopped_at": (_moment, "the time (UTC) at which the first pass stops"),
     "append_from": (str, "the month, as yyyy-MM, at which the second instalment begins"),

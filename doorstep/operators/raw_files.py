@@ -31,14 +31,21 @@ def split_records(files: DataFrame) -> DataFrame:
 
     A sound record has the raw columns, with null for empty fields. Any other row has a
     ``problem``, which is ``empty``, ``bad_header`` or ``bad_record``, and the ``bad_text``.
+    If the files have the ``byte_offsets`` of their records, each row gets its ``byte_offset``.
     """
-    numbered = _with_header_problem(files).select(
-        "file_id",
-        "records_before",
-        "problem",
-        F.posexplode(
-            F.when(F.isnull("problem"), _after_header()).otherwise(F.array("csv_text"))
-        ).alias("at", "record"),
+    is_located = "byte_offsets" in files.columns
+    offsets = F.col("byte_offsets") if is_located else F.array().cast("array<bigint>")
+
+    def located(texts: Column, places: Column) -> Column:
+        return F.arrays_zip(texts.alias("record"), places.alias("byte_offset"))
+
+    records = F.when(F.isnull("problem"), located(_after_header(), offsets)).otherwise(
+        located(F.array("csv_text"), F.slice(offsets, 1, 0))
+    )
+    numbered = (
+        _with_header_problem(files)
+        .select("file_id", "records_before", "problem", F.posexplode(records).alias("at", "each"))
+        .select("*", "each.*")
     )
     judged = numbered.withColumn("fields", _written_fields(F.col("record"))).withColumn(
         "problem", F.coalesce("problem", F.when(~_is_sound(F.col("fields")), "bad_record"))
@@ -47,6 +54,7 @@ def split_records(files: DataFrame) -> DataFrame:
     return judged.withColumn("values", values).select(
         "file_id",
         (F.col("records_before") + F.col("at") + 1).alias("record_no"),
+        *(["byte_offset"] if is_located else []),
         *(F.col("values")[at].alias(name) for at, name in enumerate(RAW_COLUMNS)),
         "problem",
         F.when(F.isnotnull("problem"), F.col("record")).alias("bad_text"),

@@ -12,8 +12,14 @@ from doorstep.operators.raw_files import audit_files, split_records
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, ROW_KEY
 from doorstep.session import side_by_side
 from doorstep.settings import OBFUSCATING, Settings
-from doorstep.sources.csv_files import append_csv, read_csv, write_csv_by, write_headers_by
-from doorstep.sources.damaged_csv import read_csv_pieces
+from doorstep.sources.csv_files import (
+    append_csv,
+    read_csv,
+    write_csv_by,
+    write_headers_by,
+    write_single_csv,
+)
+from doorstep.sources.damaged_csv import PIECE_BYTES, read_csv_pieces
 from doorstep.sources.tables import read_table
 from doorstep.workspace import execution_folder, materialize, stage, write_and_read
 
@@ -45,6 +51,31 @@ def read_raw_files(
     return raw
 
 
+def index_large_raw_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    piece_bytes: int = PIECE_BYTES,
+) -> DataFrame:
+    """Loads one raw CSV file of any size in parallel, with each record's number and byte offset.
+
+    Without a ``csv_path``, the archive is first written as the single file ``raw_listings.csv``.
+    Rows go to ``records/sound=true``. Bad records go to ``records/sound=false``, where they keep
+    their number and offset. A file without the raw header is an error.
+    """
+    folder = execution_folder(spark, output_dir, "index")
+    if not csv_path:
+        csv_path, raw = f"{folder}/raw_listings.csv", read_table(spark, data_dir, "raw_listings")
+        write_single_csv(once_per(raw, ROW_KEY), RAW_COLUMNS, ROW_KEY, *csv_path.rsplit("/", 1))
+    pieces = read_csv_pieces(spark, csv_path, piece_bytes, with_offsets=True)
+    records = split_records(pieces).withColumn("sound", F.isnull("problem"))
+    records = write_and_read(records, f"{folder}/records", "sound")
+    if not records.where(~F.col("sound") & (F.col("problem") != "bad_record")).isEmpty():
+        raise ValueError(f"{csv_path} does not begin with the {len(RAW_COLUMNS)} raw column names")
+    return records.where("sound").select("record_no", "byte_offset", *RAW_COLUMNS)
+
+
 def clean_raw_files(
     spark: SparkSession,
     data_dir: str,

@@ -1,11 +1,15 @@
 """Standard CSV: UTF-8, a header, doubled quotes, and an empty field for a missing value."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.functions.text import or_empty
 from doorstep.schemas import text_schema
 from doorstep.session import shuffle_tasks
 from doorstep.sources.layout import EDITABLE_FILES, by_folder
+from doorstep.sources.single_files import write_one_file
 
 # Left to itself, Spark would escape quotes with a backslash and trim every value.
 _DIALECT = {
@@ -44,6 +48,24 @@ def write_headers_by(owners: DataFrame, path: str, columns: tuple[str, ...], own
     _writer(headers).option("header", False).mode("append").partitionBy(owner).csv(path)
 
 
+def write_single_csv(
+    rows: DataFrame, columns: tuple[str, ...], order: Sequence[str], folder: str, name: str
+) -> None:
+    """Writes one file as RFC 4180 has it: CRLF after each record, and quotes only where needed."""
+
+    def field(name: str) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.col(name).rlike('[,"\r\n]'), quoted).otherwise(or_empty(name))
+
+    def line(*fields: Column) -> Column:
+        return F.concat(F.concat_ws(",", *fields), F.lit("\r\n")).alias("text")
+
+    # The header has no place, and so sorts first.
+    header = rows.sparkSession.range(0, 1, 1, 1).select(line(*map(F.lit, columns)))
+    records = rows.select(F.struct(*order).alias("place"), line(*map(field, columns)))
+    write_one_file(records.unionByName(header, allowMissingColumns=True), ["place"], folder, name)
+
+
 def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...], **options) -> DataFrame:
     """Reads sound files of any size as text columns. A file with another header is an error."""
     reader = spark.read.schema(text_schema(columns)).options(**options)

@@ -1,56 +1,177 @@
-"""Streams CSV files that may be damaged, and of any size, as pieces of whole records."""
+"""Reads CSV files that may be damaged, and of any size, as pieces of whole records side by side.
+
+A line break ends a record only outside quotes, and whether a line begins inside them depends on all
+that comes before it. So every byte range is first scanned under both assumptions. A prefix scan
+over those small summaries then tells which one holds, where each range's first record begins and
+how many come before it. A second pass reads from each such beginning to the next.
+"""
 
-import io
 import re
-from collections.abc import Iterator
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from doorstep.operators.raw_files import FIELDS
+from doorstep.session import shuffle_tasks
+from doorstep.sources.byte_ranges import open_folder
 from doorstep.sources.folders import qualified
-from doorstep.sources.single_files import open_folder
 
+# This module travels with its tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+PIECE_BYTES = 2**23
+
+_RECORD = re.compile(rf"(?:\r?\n)*+(?!\Z)({FIELDS}(\r?\n)?)".encode())
+
+# A first record that is longer than this cannot be the raw header, however it goes on.
+_LONGEST_HEADER = 2**12
+_READ_AHEAD = 2**14
+
+_READING = "struct<first_record bigint, records bigint, ends_quoted boolean>"
 
-def read_csv_pieces(spark: SparkSession, path: str, piece_chars: int = 2**23) -> DataFrame:
-    """Rows like those of ``raw_files``, one for every ``piece_chars`` or so of each file.
 
-    Every piece begins with its file's header, and ``records_before`` places it. A task only finds
-    where records end, and holds one piece at a time; splitting the fields is left to all tasks.
+def read_csv_pieces(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES, with_offsets: bool = False
+) -> DataFrame:
+    """Rows like those of ``raw_files``, one for every ``piece_bytes`` or so of each file.
+
+    Every piece begins with its file's header, and ``records_before`` places it. ``with_offsets``
+    adds the ``byte_offsets`` in the file of its other records. A task holds one piece at a time.
     """
     file_system, root = open_folder(qualified(spark, re.sub(r"[^/]*[*?{\[].*", "", path) or "."))
     # Object stores count the bucket, which a URI has as its host, as part of the path.
     prefix = r"\A\w+:(//[^/]*)?" if root.startswith("/") else r"\A\w+://"
-    whole_record = re.compile(rf"(?:\A\ufeff)?+(?:\r?\n)*+{FIELDS}\r?\n")
-
-    def pieces(file: io.TextIOBase) -> Iterator[tuple[int, str]]:
-        header, waiting, records = "", "", 0
-        while more := file.read(max(piece_chars, len(waiting))):
-            waiting, end, found = waiting + more, 0, 0
-            while record := whole_record.match(waiting, end):
-                if header:
-                    end, found = record.end(), found + 1
-                else:
-                    header, waiting = record[0], waiting[record.end():]
-            if found:
-                yield records, header + waiting[:end]
-                waiting, records = waiting[end:], records + found
-        if waiting or not records:
-            yield records, header + waiting
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            stream = file_system.open_input_stream(row.pop("path"))
-            with io.TextIOWrapper(stream, "utf-8", "replace", newline="") as file:
-                for records, text in pieces(file):
-                    piece = row | {"records_before": records, "csv_text": text}
-                    yield pa.RecordBatch.from_pylist([piece])
-
-    files = spark.read.format("binaryFile").load(path).select(
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(piece_bytes))
+    ranges = spark.read.format("binaryFile").load(path).where("length > 0").select(
         F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
         F.regexp_replace("path", prefix, "").alias("path"),
+        "length",
+        F.explode(starts).alias("start"),
+    )
+    scanned = _for_each_range(
+        ranges.withColumn("end", F.least(F.col("start") + piece_bytes, "length")),
+        file_system,
+        _scan,
+        f"outside {_READING}, inside {_READING}",
+    )
+    added = "csv_text string" + ", byte_offsets array<bigint>" * with_offsets
+    read = partial(_read_piece, with_offsets=with_offsets)
+    return _for_each_range(_whole_records(scanned), file_system, read, added).select(
+        "file_id",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "records_before",
+        *StructType.fromDDL(added).names,
+    )
+
+
+def _whole_records(scanned: DataFrame) -> DataFrame:
+    """Moves each range's ``start`` and ``end`` to where records begin.
+
+    A range either leaves the same quote state whatever it met, or flips it, or passes it on. So the
+    state before a range is that left by the last of the first kind, flipped by the ranges since.
+    These windows see some fifty bytes for each piece of a file.
+    """
+    in_file = Window.partitionBy("file_id").orderBy("start")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    from_outside, from_inside = F.col("outside.ends_quoted"), F.col("inside.ends_quoted")
+    flips = F.zeroifnull(F.sum((from_outside & ~from_inside).cast("int")).over(before))
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    is_inside = (F.zeroifnull(F.last(settled, ignorenulls=True).over(before)) + F.col("flips")) % 2
+    read = (
+        scanned.withColumn("flips", flips)
+        .withColumn("reading", F.when(is_inside == 1, F.col("inside")).otherwise(F.col("outside")))
+        .withColumn("earlier", F.zeroifnull(F.sum("reading.records").over(before)))
+        .withColumn("header_at", F.min("reading.first_record").over(before))
     )
-    schema = "file_id bigint, file_name string, records_before bigint, csv_text string"
-    return files.mapInArrow(read, schema).repartition("file_id", "records_before")
+    # The first piece begins with the file, and has the header itself.
+    is_first = F.col("start") == 0
+    begin = F.when(is_first, 0).otherwise(F.col("reading.first_record"))
+    return read.where(is_first | (F.col("earlier") > 0) & (F.col("reading.records") > 0)).select(
+        "file_id",
+        "path",
+        "header_at",
+        begin.alias("begin"),
+        F.coalesce(F.lead(begin).over(in_file), "length").alias("end"),
+        F.greatest(F.col("earlier") - 1, F.lit(0)).alias("records_before"),
+    ).withColumnRenamed("begin", "start")
+
+
+def _for_each_range(
+    ranges: DataFrame, file_system: FileSystem, read: Callable[..., dict], added: str
+) -> DataFrame:
+    """Adds what ``read`` makes of each row and its open file. The rows are dealt to all tasks."""
+    schema = StructType([*ranges.schema, *StructType.fromDDL(added)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with file_system.open_input_file(row["path"]) as file:
+                yield pa.RecordBatch.from_pylist([row | read(file, row)], arrow_schema)
+
+    return ranges.repartition(shuffle_tasks(ranges), "file_id", "start").mapInArrow(read_all, schema)
+
+
+def _scan(file: pa.NativeFile, span: dict) -> dict:
+    """What the lines that begin in a range hold, if the first begins outside or inside quotes."""
+    base, lines = _lines(file, span["start"], span["end"])
+
+    def reading(starts: list[int], ends_quoted: bool) -> tuple:
+        return base + starts[0] if starts else None, len(starts), ends_quoted
+
+    starts, ends_quoted = [], False
+    for record in _records(lines, base):
+        starts.append(record.start(1))
+        ends_quoted = not record[2]
+    outside, places = reading(starts, ends_quoted), {at: place for place, at in enumerate(starts)}
+
+    # With a quote in front, the first record is the rest of one that began earlier. The two
+    # readings usually meet at the next record, and from there on they are the same.
+    own = []
+    for record in _records(b'"' + lines, base):
+        if (at := record.start(1) - 1) in places:
+            own += starts[places[at]:]
+            break
+        own.append(at)
+    else:
+        ends_quoted = not record[2]
+    return {"outside": outside, "inside": reading(own[1:], ends_quoted)}
+
+
+def _lines(file: pa.NativeFile, start: int, end: int) -> tuple[int, bytes]:
+    """The offset and the bytes of the whole lines that begin from ``start`` to before ``end``."""
+    lines = file.read_at(end - start + 1, start - 1) if start else b"\n" + file.read_at(end, 0)
+    parts = [lines.partition(b"\n")[2]]
+    base = end - len(parts[0])
+    while parts[-1] and not parts[-1].endswith(b"\n"):
+        parts.append(b"".join(file.read_at(_READ_AHEAD, end).partition(b"\n")[:2]))
+        end += len(parts[-1])
+    return base, b"".join(parts)
+
+
+def _read_piece(file: pa.NativeFile, piece: dict, with_offsets: bool) -> dict:
+    start, header = piece["start"], b""
+    data = file.read_at(piece["end"] - start, start)
+    if start:
+        header = _RECORD.match(file.read_at(_LONGEST_HEADER, piece["header_at"]))[0]
+    found = {"csv_text": (header + data).decode(errors="replace")}
+    if with_offsets:
+        offsets = [start + record.start(1) for record in _records(data, start)]
+        found["byte_offsets"] = offsets if start else offsets[1:]
+    return found
+
+
+def _records(data: bytes, offset: int) -> Iterator[re.Match]:
+    """The records of bytes that begin outside quotes, at this offset in their file."""
+    at = len(BOM_UTF8) if offset == 0 and data.startswith(BOM_UTF8) else 0
+    while record := _RECORD.match(data, at):
+        yield record
+        at = record.end()

@@ -1,21 +1,18 @@
 """Files under names of one's own choosing, which Spark's writers cannot make."""
 
-import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby, islice
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from doorstep.sources.byte_ranges import open_folder
 from doorstep.sources.folders import qualified
-
-
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """The file system of a qualified path, which tasks can use too, and the path within it."""
-    return FileSystem.from_uri(re.sub(r"\As3a:", "s3:", uri))
+from doorstep.workspace import materialize
 
 
 def write_files(parts: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
@@ -44,3 +41,33 @@ def write_files(parts: DataFrame, folder: str, rows_per_file: int | None = None)
 
     counts = parts.select("path", "text").mapInArrow(save, "saved long")
     counts.write.format("noop").mode("append").save()
+
+
+def write_one_file(parts: DataFrame, order: Sequence[str], folder: str, name: str) -> None:
+    """Writes the ``text`` of all rows, in ``order``, as the one new file ``<folder>/<name>``.
+
+    On a mounted file system all tasks write at once, each at its own offset. Others only allow a
+    file to be written from front to back, so there one task streams it.
+    """
+    file_system, root = open_folder(qualified(parts.sparkSession, folder))
+    if not isinstance(file_system, LocalFileSystem):
+        named = parts.repartition(1).sortWithinPartitions(*order).withColumn("path", F.lit(name))
+        write_files(named, folder)
+        return
+
+    sliced = materialize(parts.orderBy(*order).select(F.spark_partition_id().alias("slice"), "text"))
+    sizes = dict(sorted(sliced.groupBy("slice").agg(F.sum(F.octet_length("text"))).collect()))
+    offsets = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+    unfinished = f"{root}/.{uuid.uuid4().hex}"
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, own in groupby(filter(len, batches), lambda batch: batch["slice"][0].as_py()):
+            with open(unfinished, "r+b") as file:
+                file.seek(offsets[number])
+                file.writelines(text.as_buffer() for batch in own for text in batch["text"])
+            yield pa.record_batch({"saved": [number]})
+
+    file_system.create_dir(root)
+    file_system.open_output_stream(unfinished).close()
+    sliced.mapInArrow(save, "saved long").write.format("noop").mode("append").save()
+    file_system.move(unfinished, f"{root}/{name}")

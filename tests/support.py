@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.fs import LocalFileSystem
 
 from doorstep.jobs import all_jobs
 from doorstep.schemas import TABLES
@@ -158,3 +159,27 @@ def run_jobs_for(test, request, spark, data_dir: str, jobs=None) -> dict[str, Fu
     with ThreadPoolExecutor(4) as pool:
         names = (case.callspec.params["name"] for case in cases)
         return {name: pool.submit(run, name) for name in names}
+
+
+class CountingFiles:
+    """Stands in for the local file system, and counts the bytes read and the folders listed."""
+
+    type_name = "local"
+
+    def __init__(self):
+        self.bytes_read = self.folders_listed = 0
+
+    def get_file_info(self, selector):
+        self.folders_listed += 1
+        return LocalFileSystem().get_file_info(selector)
+
+    def open_input_file(self, path: str):
+        counter = self
+
+        class CountedFile(io.FileIO):
+            def read(self, size=-1):
+                data = super().read(size)
+                counter.bytes_read += len(data)
+                return data
+
+        return pa.PythonFile(CountedFile(path), mode="r")

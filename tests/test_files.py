@@ -149,7 +149,7 @@ def test_files_read_in_small_pieces_give_what_they_give_whole(spark, odd_dir, tm
     (folder := tmp_path / "saved files").mkdir()
     for file in table_rows(odd_dir, "raw_files"):
         (folder / str(file["file_id"])).write_bytes(file["csv_text"].encode())
-    pieces = read_csv_pieces(spark, str(folder), piece_chars=700)
+    pieces = read_csv_pieces(spark, str(folder), piece_bytes=700)
     pieces = pieces.withColumn("file_id", pieces.file_name.cast("bigint"))
     whole = spark.read.parquet(f"{odd_dir}/raw_files.parquet").where("csv_text != ''")
     assert pieces.count() > 2 * whole.count()
