@@ -9,6 +9,8 @@ from doorstep.functions.text import is_filled, or_empty
 from doorstep.operators.latest import first_per, once_per
 from doorstep.schemas import FETCH_ORDER
 
+SEARCH_CHECKS = ("result_count", "loose_count", "id_count", "sample_ids", "detail_links")
+
 
 def all_responses(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """Both kinds of response together; ``page_kind`` and ``fetch_id`` identify one."""
@@ -23,23 +25,23 @@ def flag_responses(responses: DataFrame) -> DataFrame:
     return flagged.withColumn("good", has_status(200) & ~F.col("blocked"))
 
 
-def inspect_search_pages(
-    search_pages: DataFrame, shown_ids: int = 5, shown_links: int = 10
-) -> DataFrame:
+def inspect_search_pages(search_pages: DataFrame) -> DataFrame:
     """The total and ids found on each response, and near misses where either is absent."""
-    pages = search_pages.withColumns(
-        {"result_count": result_count("html"), "ids": listing_ids("html")}
-    )
+    chars = F.length(or_empty("html")).cast("bigint").alias("chars")
+    checked = with_search_checks(search_pages).select("fetch_id", chars, *SEARCH_CHECKS)
+    return once_per(checked, ["fetch_id"])
+
+
+def with_search_checks(pages: DataFrame, shown_ids: int = 5, shown_links: int = 10) -> DataFrame:
+    """Adds the columns ``SEARCH_CHECKS``, from each row's ``html``."""
+    read = pages.withColumns({"result_count": result_count("html"), "ids": listing_ids("html")})
     near_links = F.slice(loose_links("html"), 1, shown_links)
-    return pages.select(
-        "fetch_id",
-        F.length(or_empty("html")).cast("bigint").alias("chars"),
-        "result_count",
-        F.when(F.col("result_count") == 0, loose_count("html")).alias("loose_count"),
-        F.size("ids").cast("bigint").alias("id_count"),
-        F.slice("ids", 1, shown_ids).alias("sample_ids"),
-        F.when(F.size("ids") == 0, near_links).otherwise(F.array()).alias("detail_links"),
-    ).transform(once_per, ["fetch_id"])
+    return read.withColumns({
+        "loose_count": F.when(F.col("result_count") == 0, loose_count("html")),
+        "id_count": F.size("ids").cast("bigint"),
+        "sample_ids": F.slice("ids", 1, shown_ids),
+        "detail_links": F.when(F.size("ids") == 0, near_links).otherwise(F.array()),
+    }).drop("ids")
 
 
 def pick_debug_pages(search_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

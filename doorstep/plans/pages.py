@@ -14,14 +14,11 @@ from doorstep.operators.geocoding import complete_postcodes, known_postcodes
 from doorstep.schemas import RUN_LISTING
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.html_files import read_html_files, write_html_files
+from doorstep.sources.html_files import SAVED_DETAIL_PAGE, read_html_files, write_html_files
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table, read_tables
 from doorstep.workspace import execution_folder, table_folder
 
-# The name of a detail page saved while debugging: the listing's id, then a time.
-_SAVED_DETAIL_PAGE = r"\Adebug_detail_(.+?)_(?:\d{4}-?\d\d-?\d\d_)?[^_]+\.html\z"
-
 
 def _read_pages(spark: SparkSession, data_dir: str, group: page_fields.FieldGroup) -> DataFrame:
     pages = read_table(spark, data_dir, "detail_pages").where(has_status(200))
@@ -130,11 +127,11 @@ def saved_page_report(
         return extraction.with_fields(files.coalesce(shuffle_tasks(files)), *groups).drop("html")
 
     if html_dir:
-        files = read_html_files(spark, html_dir).where(F.col("file_name").rlike(_SAVED_DETAIL_PAGE))
+        files = read_html_files(spark, html_dir).where(F.col("file_name").rlike(SAVED_DETAIL_PAGE))
         pages = parsed(files).withColumns({
             "fetch_id": F.xxhash64("file_name"),
             "run_id": F.lit(None).cast("bigint"),
-            "property_id": F.regexp_extract("file_name", _SAVED_DETAIL_PAGE, 1),
+            "property_id": F.regexp_extract("file_name", SAVED_DETAIL_PAGE, 1),
         })
     else:
         responses = read_table(spark, data_dir, "detail_pages")

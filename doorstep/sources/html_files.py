@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from doorstep.sources.single_files import write_files
 
+# The names of pages saved while debugging. A detail page's has the listing's id, then a time.
+SAVED_SEARCH_PAGE = r"\Adebug_search_.*\.html\z"
+SAVED_DETAIL_PAGE = r"\Adebug_detail_(.+?)_(?:\d{4}-?\d\d-?\d\d_)?[^_]+\.html\z"
+
 
 def write_html_files(pages: DataFrame, folder: str) -> None:
     """Saves each row's ``html`` under its ``file_name``, byte for byte, without a shuffle.
@@ -20,8 +24,11 @@ def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Bytes that are not UTF-8 become U+FFFD.
     """
+    html = F.make_valid_utf8(F.col("content").cast("string")).alias("html")
+    return read_html_bytes(spark, folder).select("file_name", html)
+
+
+def read_html_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and binary ``content`` of each ``.html`` file in the folder."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
-    )
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
