@@ -126,8 +126,8 @@ class MergedTable(StoredTable):
     """A table with one row for each value of ``keys``, into which batches are merged.
 
     ``combine`` reduces any rows of the table's shape to one for each key, whatever their order.
-    A merge writes only its own batch, so it costs the same however large the table is. Reading
-    combines the batches, and every ``compact_every`` merges they are folded into their buckets.
+    Most merges write only their own batch, and reading combines the batches. After every
+    ``compact_every`` merges they are folded in, which rewrites each bucket that they touch.
     """
 
     def __init__(

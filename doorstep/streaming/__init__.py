@@ -2,6 +2,7 @@
 
 Each works through the files that have arrived since it last ran with the same ``output_dir``,
 brings its stored table up to date and returns it. Stopping at any point loses and doubles nothing.
+Those that take a ``stop_file`` keep running, and wait for further files, until it exists.
 
 Responses can arrive any number of days late and must still count, so no stream has a watermark.
 None keeps state in Spark either: what has been seen before is looked up in the stored tables.

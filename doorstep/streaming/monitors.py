@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doorstep.functions.responses import has_status, is_blocked, is_good
 from doorstep.operators.triage import all_responses
-from doorstep.sources.stored_tables import MergedTable
+from doorstep.sources.batch_tables import BatchTable
 from doorstep.sources.tables import stream_table
 from doorstep.streaming.runner import catch_up, first_arrivals
 from doorstep.workspace import output_folder, table_folder
@@ -46,7 +46,7 @@ def stream_run_progress(
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
-        _progress_table(spark, output_dir).merge(counts, batch_id)
+        _progress_table(spark, output_dir).add(counts, batch_id)
 
     catch_up(items, f"{folder}/checkpoint", store)
     return read_run_progress(spark, output_dir)
@@ -59,7 +59,7 @@ def read_run_progress(spark: SparkSession, output_dir: str) -> DataFrame:
     return counters.select(*counters.columns[:-2], failed, *counters.columns[-2:])
 
 
-def _progress_table(spark: SparkSession, output_dir: str) -> MergedTable:
+def _progress_table(spark: SparkSession, output_dir: str) -> BatchTable:
     counts = ("responses", "good_responses", "requested", "fetched")
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _progress_table(spark: SparkSession, output_dir: str) -> MergedTable:
 
     numbers = ", ".join(f"{name} bigint" for name in ("run_id", *counts))
     schema = f"{numbers}, first_fetched_at timestamp, last_fetched_at timestamp"
-    return MergedTable(spark, f"{output_dir}/run_progress/counters", ["run_id"], add_up, schema)
+    return BatchTable(spark, f"{output_dir}/run_progress/counters", schema, add_up)
 
 
 def stream_blocked_share(
@@ -98,7 +98,7 @@ def stream_blocked_share(
             F.count_if("is_blocked").alias("blocked"),
             F.count_if(~F.col("is_blocked") & ~has_status(200)).alias("other_failures"),
         )
-        _window_table(spark, output_dir).merge(counts, batch_id)
+        _window_table(spark, output_dir).add(counts, batch_id)
 
     catch_up(responses, f"{folder}/checkpoint", store)
     return read_blocked_share(spark, output_dir)
@@ -110,10 +110,9 @@ def read_blocked_share(spark: SparkSession, output_dir: str) -> DataFrame:
     return windows.withColumn("blocked_share", F.col("blocked") / F.col("responses"))
 
 
-def _window_table(spark: SparkSession, output_dir: str) -> MergedTable:
+def _window_table(spark: SparkSession, output_dir: str) -> BatchTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("window_start").sum().toDF(*rows.columns)
 
     schema = "window_start timestamp, responses bigint, blocked bigint, other_failures bigint"
-    path = f"{output_dir}/blocked_share/counters"
-    return MergedTable(spark, path, ["window_start"], add_up, schema)
+    return BatchTable(spark, f"{output_dir}/blocked_share/counters", schema, add_up)

@@ -9,25 +9,35 @@ from doorstep.operators.collection import sightings
 from doorstep.operators.extraction import extract_responses
 from doorstep.operators.geocoding import complete_postcodes, known_postcodes
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import first_per, once_per
+from doorstep.operators.latest import first_per
 from doorstep.schemas import FETCH_ORDER, RAW_COLUMNS, RUN_LISTING, text_schema
 from doorstep.session import side_by_side
 from doorstep.settings import DEFAULTS, Settings
-from doorstep.sources.stored_tables import MergedTable, StoredTable
+from doorstep.sources.batch_tables import BatchTable
+from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_tables, stream_table
-from doorstep.streaming.runner import catch_up, first_arrivals, within_range_of
+from doorstep.streaming.runner import Reporter, catch_up, first_arrivals, follow, log_batch
 from doorstep.workspace import materialize, output_folder, table_folder
 
 # A page fetched later than this after its id was seen was not fetched because of that sighting.
 _LONGEST_WAIT_SECONDS = 24 * 60 * 60
 
+_LISTING = "run_id bigint, property_id string"
+_WAIT = f"{_LISTING}, first_seen timestamp, fetched_at timestamp"
+
 
 def stream_extract_raw(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    stop_file: str | None = None,
+    on_batch: Reporter = log_batch,
 ) -> DataFrame:
     """Appends a row to ``raw`` for each good detail response, or its reason to ``failed``.
 
-    The tables themselves tell which responses were delivered before, so the stream has no state.
+    It runs until ``stop_file`` exists or, without one, until no page is left. Each batch's counts
+    of new responses go to ``batches`` and to ``on_batch``.
     """
     folder = table_folder(spark, output_dir, "extract_raw")
     keys = "fetch_id bigint, run_id bigint"
@@ -36,23 +46,20 @@ def stream_extract_raw(
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
     postcodes = materialize(known_postcodes(answers))
 
-    def store(batch: DataFrame, _: int) -> None:
-        responses, is_saved = materialize(once_per(batch, ["fetch_id"])), F.isnull("reason")
-        saved = responses.where(is_saved).select("fetch_id", "run_id", *RAW_COLUMNS)
-        rejected = responses.where(~is_saved).select("fetch_id", *RUN_LISTING, "reason")
-        is_recent = within_range_of(responses, "fetch_id")
-
-        def append_unseen(table: StoredTable, rows: DataFrame) -> None:
-            table.append(rows.join(table.read().where(is_recent), "fetch_id", "left_anti"))
-
+    def store(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = first_arrivals(batch, batch_id, f"{folder}/delivered", ["fetch_id"])
+        is_saved = F.isnull("reason")
+        saved = new.where(is_saved).select("fetch_id", "run_id", *RAW_COLUMNS)
+        rejected = new.where(~is_saved).select("fetch_id", *RUN_LISTING, "reason")
         side_by_side(
             spark,
-            lambda: append_unseen(raw, complete_postcodes(saved, runs, postcodes, settings)),
-            lambda: append_unseen(failed, rejected),
+            lambda: raw.append_batch(complete_postcodes(saved, runs, postcodes, settings), batch_id),
+            lambda: failed.append_batch(rejected, batch_id),
         )
+        return new.select(F.count_if(is_saved), F.count_if(~is_saved)).toDF("saved", "failed")
 
     pages = stream_table(spark, data_dir, "detail_pages")
-    catch_up(extract_responses(pages, settings), f"{folder}/checkpoint", store)
+    follow(extract_responses(pages, settings), folder, store, stop_file, on_batch)
     return raw.read()
 
 
@@ -71,7 +78,7 @@ def stream_first_seen_ids(
             lambda: first_arrivals(
                 earliest.select(*RUN_LISTING), batch_id, f"{folder}/work_list", list(RUN_LISTING)
             ),
-            lambda: first_seen.merge(earliest),
+            lambda: first_seen.add(earliest, batch_id),
         )
 
     ids = sightings(stream_table(spark, data_dir, "search_pages"))
@@ -84,13 +91,17 @@ def read_first_seen_ids(spark: SparkSession, output_dir: str) -> DataFrame:
     return _first_seen(spark, output_dir).read().toDF(*RUN_LISTING, "first_seen", "first_fetch_id")
 
 
-def _first_seen(spark: SparkSession, output_dir: str) -> MergedTable:
-    return MergedTable(
+def read_work_list(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ids that ``stream_first_seen_ids`` has queued, as often as it has queued them."""
+    return BatchTable(spark, f"{output_dir}/first_seen_ids/work_list", _LISTING).read()
+
+
+def _first_seen(spark: SparkSession, output_dir: str) -> BatchTable:
+    return BatchTable(
         spark,
         f"{output_dir}/first_seen_ids/first_seen",
-        RUN_LISTING,
+        f"{_LISTING}, fetched_at timestamp, fetch_id bigint",
         lambda rows: first_per(rows, RUN_LISTING, FETCH_ORDER),
-        "run_id bigint, property_id string, fetched_at timestamp, fetch_id bigint",
     )
 
 
@@ -100,7 +111,8 @@ def stream_fetch_lag(
     """Keeps in ``waits`` how long each id waited for its page; ids without one are the backlog.
 
     A stream-to-stream join could not take back a match when a late search page moves the first
-    sighting. So both sides go to the table ``events``, and each batch's ids are matched afresh.
+    sighting. So both sides go to the table ``events``, in whose index each batch finds the earlier
+    events of its own ids, and matches those afresh.
     """
     output_dir = output_folder(spark, output_dir)
     folder = table_folder(spark, output_dir, "fetch_lag")
@@ -109,16 +121,16 @@ def stream_fetch_lag(
     arriving = seen.select(*RUN_LISTING, F.col("fetched_at").alias("first_seen")).unionByName(
         fetched.select(*RUN_LISTING, "fetched_at"), allowMissingColumns=True
     )
-    events = StoredTable(spark, f"{folder}/events", arriving.schema)
+    events = BatchTable(spark, f"{folder}/events", _WAIT, _distinct_events, indexed_by=RUN_LISTING)
     waits = _waits(spark, output_dir)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        earliest = F.min("first_seen").alias("first_seen")
-        new_events = materialize(batch.groupBy(*RUN_LISTING, "fetched_at").agg(earliest))
-        events.append_batch(new_events, batch_id)
-        recent = events.read().where(within_range_of(new_events, "run_id"))
-        touched = new_events.select(*RUN_LISTING).distinct()
-        waits.merge(_match(recent, touched))
+        new = materialize(_distinct_events(batch))
+        side_by_side(
+            spark,
+            lambda: events.add(new, batch_id),
+            lambda: waits.add(_match(new.unionByName(events.find(new, batch_id))), batch_id),
+        )
 
     catch_up(arriving, f"{folder}/checkpoint", store)
     return read_fetch_lag(spark, output_dir)
@@ -130,18 +142,21 @@ def read_fetch_lag(spark: SparkSession, output_dir: str) -> DataFrame:
     return waits.withColumn("wait_seconds", seconds_between("first_seen", "fetched_at"))
 
 
-def _waits(spark: SparkSession, output_dir: str) -> MergedTable:
-    schema = "run_id bigint, property_id string, first_seen timestamp, fetched_at timestamp"
-    return MergedTable(spark, f"{output_dir}/fetch_lag/waits", RUN_LISTING, _best_matches, schema)
+def _waits(spark: SparkSession, output_dir: str) -> BatchTable:
+    return BatchTable(spark, f"{output_dir}/fetch_lag/waits", _WAIT, _best_matches)
+
+
+def _distinct_events(events: DataFrame) -> DataFrame:
+    """Each listing's earliest sighting, and its fetches once each."""
+    return events.groupBy(*RUN_LISTING, "fetched_at").agg(F.min("first_seen").alias("first_seen"))
 
 
-def _match(events: DataFrame, listings: DataFrame) -> DataFrame:
-    """The first sighting of each of ``listings``, and the first fetch within a day of it."""
+def _match(events: DataFrame) -> DataFrame:
+    """The first sighting of each listing, and the first fetch within a day of it."""
     first_seen = materialize(
         events.where(F.isnotnull("first_seen"))
         .groupBy(*RUN_LISTING)
         .agg(F.min("first_seen").alias("first_seen"))
-        .join(listings, list(RUN_LISTING))
     )
     fetches = events.where(F.isnotnull("fetched_at")).drop("first_seen")
     first_in_time = (

@@ -1,13 +1,28 @@
-"""Runs a stream until it has caught up with its source, and tells new rows from repeated ones."""
+"""Runs a stream, until it has caught up or is told to stop, and tells new rows from repeated ones."""
 
+import logging
+import time
+import uuid
 from collections.abc import Callable
+from threading import Event
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from doorstep.sources.stored_tables import StoredTable
+from doorstep.operators.latest import once_per
+from doorstep.sources.batch_tables import BatchTable
+from doorstep.sources.folders import matching
 from doorstep.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+# How often a running stream looks for new files, and how long its last report may take to arrive.
+_POLL_SECONDS = 2
+_REPORT_SECONDS = 10
+
+Reporter = Callable[[dict], None]
+
 
 def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int], None]) -> None:
     """Hands each batch of new rows, and its id, to ``store``.
@@ -26,18 +41,103 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, int
         query.stop()
 
 
+def log_batch(report: dict) -> None:
+    """Logs what ``follow`` tells of a finished batch."""
+    log.info("Batch %(batch_id)d: %(saved)d saved, %(failed)d failed, in %(seconds).1f s", report)
+
+
+def follow(
+    stream: DataFrame,
+    folder: str,
+    store: Callable[[DataFrame, int], DataFrame],
+    stop_file: str | None = None,
+    on_batch: Reporter = log_batch,
+) -> None:
+    """Like ``catch_up``, but waits for further files until ``stop_file`` exists.
+
+    Without a ``stop_file`` it ends the first time that it finds nothing new. ``store`` returns one
+    row with the batch's ``saved`` and ``failed``. That goes to ``batch_counts`` and, once Spark has
+    committed the batch, to ``on_batch``.
+    """
+    spark, name = stream.sparkSession, f"doorstep-{uuid.uuid4().hex}"
+    listener = _BatchListener(name, on_batch)
+
+    def store_and_count(batch: DataFrame, batch_id: int) -> None:
+        counts = {"batch_id": batch_id} | store(batch, batch_id).first().asDict()
+        values = (F.lit(count).cast("bigint").alias(label) for label, count in counts.items())
+        batch_counts(spark, folder).add(spark.range(0, 1, 1, 1).select(*values), batch_id)
+        listener.unreported[batch_id] = counts
+
+    writer = (
+        stream.writeStream.queryName(name)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .foreachBatch(store_and_count)
+        .trigger(processingTime=f"{_POLL_SECONDS if stop_file else 0} seconds")
+    )
+    spark.streams.addListener(listener)
+    try:
+        _run_until(writer.start(), spark, stop_file)
+        listener.ended.wait(_REPORT_SECONDS)
+    finally:
+        spark.streams.removeListener(listener)
+
+
+def batch_counts(spark: SparkSession, folder: str) -> BatchTable:
+    """The table in which ``follow`` keeps one row for each batch."""
+    return BatchTable(spark, f"{folder}/batches", "batch_id bigint, saved bigint, failed bigint")
+
+
 def first_arrivals(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> DataFrame:
-    """One row for each key that no earlier batch had; the same rows if the batch comes again.
+    """One row for each key that no earlier batch had; the same keys if the batch comes again.
 
-    They join the table at ``path``, of which only the batch's range of the first key is read.
+    Their keys join the indexed table at ``path``, so the check costs what the batch does, however
+    many keys came before. The first of ``keys`` is a bigint, and none is null.
     """
-    seen = StoredTable(batch.sparkSession, path, batch.schema)
-    rows = materialize(batch.dropDuplicates(keys))
-    recent = seen.read().where(within_range_of(rows, keys[0]))
-    return seen.append_batch(rows.join(recent, keys, "left_anti"), batch_id)
+    seen = BatchTable(batch.sparkSession, path, batch.select(keys).schema.toDDL(), indexed_by=keys)
+    rows = materialize(once_per(batch, keys))
+    new = rows.join(seen.find(rows, before=batch_id), keys, "left_anti")
+    seen.add(new, batch_id)
+    return new
+
+
+def _run_until(query: StreamingQuery, spark: SparkSession, stop_file: str | None) -> None:
+    """Lets the batch that is under way finish, and then stops the query."""
+
+    def finished_batch() -> int | None:
+        return progress.batchId if (progress := query.lastProgress) else None
+
+    try:
+        if not stop_file:
+            query.processAllAvailable()
+            return
+        while not (query.awaitTermination(_POLL_SECONDS) or matching(spark, stop_file)):
+            log.debug("%s", query.status["message"])
+        last = finished_batch()
+        while query.isActive and query.status["isTriggerActive"] and finished_batch() == last:
+            time.sleep(0.1)
+        if failure := query.exception():
+            raise failure
+    finally:
+        query.stop()
+
+
+class _BatchListener(StreamingQueryListener):
+    """Reports the counts of one query's batches when Spark says that they are committed."""
+
+    def __init__(self, name: str, on_batch: Reporter):
+        self.unreported, self.ended = {}, Event()
+        self._name, self._on_batch, self._run_id = name, on_batch, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._name:
+            self._run_id = event.runId
 
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.runId == self._run_id and progress.batchId in self.unreported:
+            seconds = progress.batchDuration / 1000
+            self._on_batch(self.unreported.pop(progress.batchId) | {"seconds": seconds})
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """Runs and responses are numbered in time, so this filter lets a scan skip older files."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(least), F.lit(greatest))
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self.ended.set()

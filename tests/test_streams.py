@@ -7,6 +7,7 @@ import pytest
 
 from doorstep.jobs import all_jobs
 from doorstep.plans.sql import statements
+from doorstep.sources.batch_tables import BatchTable
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.streaming import listings, monitors, pages
 from tests.support import add_rows, assert_same_rows, only, rows_of, run_sql, table_rows
@@ -43,6 +44,7 @@ def followed(spark, odd_dir, tmp_path_factory):
                     Exception, match="power cut"
                 ):
                     patch.setattr(StoredTable, "_write", stop_after(StoredTable._write))
+                    patch.setattr(BatchTable, "add", stop_after(BatchTable.add))
                     job(spark, arriving, output)
             else:
                 own_folder = f"{output}/{name.removeprefix('stream_')}"
@@ -68,7 +70,7 @@ def test_late_rows_and_a_stop_change_nothing(followed, odd_dir, name):
 
 def test_each_id_enters_the_work_list_once(spark, followed):
     result, folder = followed("stream_first_seen_ids")
-    work_list = StoredTable(spark, f"{folder}/work_list").read()
+    work_list = pages.read_work_list(spark, str(Path(folder).parent))
     assert_same_rows(work_list, only(rows_of(result), ["run_id", "property_id"]))
 
 
