@@ -115,8 +115,12 @@ def clean(raw: DataFrame, settings: Settings | RowSettings = DEFAULTS, *keep: st
 
 def clean_checked(checked: DataFrame, settings: Settings | RowSettings, *keep: str) -> DataFrame:
     """The second half of ``clean``, for callers that also count the checked rows."""
-    columns = _fixed_columns() | {"property_id": _published_id(settings.xor_key)}
-    return checked.where(passes(*FILTERS)).select(*keep, *(columns[name] for name in CLEAN_COLUMNS))
+    return checked.where(passes(*FILTERS)).select(*keep, *_clean_columns(settings))
+
+
+def clean_row(settings: Settings | RowSettings) -> Column:
+    """A checked row's clean columns as a struct; null if it is dropped or ``fails_on_key``."""
+    return F.when(passes(*FILTERS) & ~fails_on_key(settings), F.struct(*_clean_columns(settings)))
 
 
 def clean_each(raw: DataFrame, owner: str, settings: Settings | RowSettings, *keep: str) -> Cleaned:
@@ -125,14 +129,21 @@ def clean_each(raw: DataFrame, owner: str, settings: Settings | RowSettings, *ke
     One whose ids cannot all be obfuscated fails as a whole, and the others go on.
     """
     checked = check(raw, settings)
-    offenders = checked.where(_cannot_obfuscate(settings.xor_key) & passes(*FILTERS))
+    offenders = checked.where(fails_on_key(settings))
     failed = stage(offenders.groupBy(owner).agg(F.min("property_id").alias("offending_id")))
     sound = look_up(checked, failed, [owner], "left_anti")
     return Cleaned(clean_checked(sound, settings, owner, *keep), failed)
 
 
-def _cannot_obfuscate(key: Column | int) -> Column:
-    return (F.lit(key) != 0) & is_filled("property_id") & id_value("property_id").isNull()
+def fails_on_key(settings: Settings | RowSettings) -> Column:
+    """Whether a checked row is to be kept, but has an id that the key cannot obfuscate."""
+    is_no_number = is_filled("property_id") & id_value("property_id").isNull()
+    return (F.lit(settings.xor_key) != 0) & is_no_number & passes(*FILTERS)
+
+
+def _clean_columns(settings: Settings | RowSettings) -> list[Column]:
+    columns = _fixed_columns() | {"property_id": _published_id(settings.xor_key)}
+    return [columns[name] for name in CLEAN_COLUMNS]
 
 
 def _published_id(key: Column | int) -> Column:
