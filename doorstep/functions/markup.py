@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Ways to read an element's text nodes: trimmed and run together, trimmed with one space between
 # them, or as written.
 _TEXT_KINDS = TEXT, SPACED_TEXT, VERBATIM_TEXT = "#text", "#spaced", "#verbatim"
+_ALL_ATTRIBUTES = "#attributes"
 
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = (
@@ -116,26 +117,45 @@ def select_elements(html: Column, selectors: dict[str, Selector]) -> Column:
     return map_pages("find_elements", lambda: _ElementFinder(wanted).find, result_type, html)
 
 
+def first_value(elements: Column | str) -> Column:
+    """The value of the first of some selected elements; null if there is none."""
+    return F.get(elements, 0)["value"]
+
+
+def holds(outer: Column, element: Column) -> Column:
+    """Whether one selected element is an ancestor of another."""
+    return (outer["start"] < element["start"]) & (element["start"] < outer["end"])
+
+
+def inside(outer: Column, elements: Column | str) -> Column:
+    """Those of the selected ``elements`` that descend from ``outer``."""
+    return F.filter(elements, lambda element: holds(outer, element))
+
+
 def map_pages(
-    name: str, new_reader: Callable[[], Callable], result_type: pa.DataType, html: Column
+    name: str,
+    new_reader: Callable[[], Callable],
+    result_type: pa.DataType,
+    html: Column,
+    *also: Column,
 ) -> Column:
-    """Applies a reader, made afresh for each Arrow batch, to every page.
+    """Applies a reader, made afresh for each Arrow batch, to every page and the values ``also``.
 
     A missing page is empty, and invalid bytes are replaced.
     """
 
-    def read_batch(batch: pa.Array) -> pa.Array:
+    def read_batch(*batch: pa.Array) -> pa.Array:
         read, results = new_reader(), [pa.array([], result_type)]
-        for start in range(0, len(batch), _PAGES_AT_A_TIME):
-            pages = batch[start:start + _PAGES_AT_A_TIME].to_pylist()
-            values = [read((page or b"").decode(errors="replace")) for page in pages]
+        for start in range(0, len(batch[0]), _PAGES_AT_A_TIME):
+            rows = zip(*(column[start:start + _PAGES_AT_A_TIME].to_pylist() for column in batch))
+            values = [read((page or b"").decode(errors="replace"), *more) for page, *more in rows]
             results.append(pa.array(values, result_type))
         return pa.concat_arrays(results)
 
     read_batch.__name__ = name
     # Calling it nondeterministic keeps Catalyst from copying it into the filters that follow.
     udf = F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()
-    return udf(html.cast("binary"))
+    return udf(html.cast("binary"), *also)
 
 
 def scripts(page: str, media_type: str) -> Iterator[str]:
@@ -147,6 +167,36 @@ def scripts(page: str, media_type: str) -> Iterator[str]:
         at = script.end()
 
 
+class Element(NamedTuple):
+    """An element holds the text nodes from ``start`` to before ``end``.
+
+    ``parent`` is the place of its parent among the page's elements, or -1.
+    """
+
+    tag: str
+    attributes: dict[str, str]
+    start: int
+    end: int
+    parent: int
+
+
+class TreeReader:
+    """Reads all elements of pages, for jobs that cannot say beforehand which ones they want."""
+
+    def __init__(self):
+        self._finder = _ElementFinder([Selector(reads=_ALL_ATTRIBUTES)])
+
+    def read(self, page: str) -> tuple[list[Element], Iterator[str]]:
+        """The elements in page order, and the text nodes with entities decoded."""
+        pieces = _MARKUP.split(page)
+        elements, place_of = [], {0: -1}
+        for tag, [(*_, attributes)], (start, end), (parent_start, _) in self._finder.walk(pieces):
+            place_of[start] = len(elements)
+            nodes = (start + 1) // 2, (end + 1) // 2
+            elements.append(Element(tag, attributes, *nodes, place_of[parent_start]))
+        return elements, map(_decode, pieces[::2])
+
+
 class _ElementFinder:
     """Walks pages once each. Pages share a template, so most tags have been seen before."""
 
@@ -159,7 +209,7 @@ class _ElementFinder:
         """For each selector, the elements that it selects."""
         pieces = _MARKUP.split(page)
         found = [[] for _ in self._selectors]
-        for tag, hits, (start, end), (parent_start, parent_end) in self._walk(pieces):
+        for tag, hits, (start, end), (parent_start, parent_end) in self.walk(pieces):
             for number, reads, first_only, value in hits:
                 if first_only and found[number]:
                     continue
@@ -168,7 +218,7 @@ class _ElementFinder:
                 found[number].append((tag, value, start, end, parent_start, parent_end))
         return tuple(found)
 
-    def _walk(self, pieces: list[str]) -> list[tuple]:
+    def walk(self, pieces: list[str]) -> list[tuple]:
         """The selected elements among ``pieces``, in which text and markup alternate.
 
         Text inside a ``template`` is not shown on the page, and is blanked on the way.
@@ -205,8 +255,9 @@ class _ElementFinder:
             return False, "", []
         tag = match[2].lower()
         tests, attributes = self._recall_tests(tag), _attributes(match[3])
+        readable = attributes | {_ALL_ATTRIBUTES: attributes}
         hits = [
-            (number, wanted.reads, wanted.first_only, attributes.get(wanted.reads, ""))
+            (number, wanted.reads, wanted.first_only, readable.get(wanted.reads, ""))
             for name in ("", *attributes) if name in tests
             for number, wanted, search in tests[name] if search(attributes.get(name, ""))
         ]

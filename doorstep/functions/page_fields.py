@@ -21,6 +21,9 @@ from doorstep.functions.markup import (
     Selector,
     attribute_is,
     class_contains,
+    first_value,
+    holds,
+    inside,
 )
 from doorstep.functions.postcodes import find_postcode, format_postcode
 from doorstep.functions.text import let, or_empty, or_null, squeeze, trim
@@ -84,7 +87,7 @@ def rooms() -> FieldGroup:
         entries = F.filter(
             "block.properties", lambda e: e["name"].isin(*names) & (e["value"] != "")
         )
-        return or_empty(_first_value(F.reverse(entries)))
+        return or_empty(first_value(F.reverse(entries)))
 
     fields = {column: last_value(names) for column, names in _ROOM_NAMES.items()}
     fields["additional_properties_json"] = F.col("block.properties_json")
@@ -99,13 +102,13 @@ def texts() -> FieldGroup:
         "description": _DESCRIPTION,
     }
     heading = F.get("found.heading", 0)
-    address_in_heading = or_empty(_first_value(_inside(heading, "found.addresses")))
+    address_in_heading = or_empty(first_value(inside(heading, "found.addresses")))
     fields = {
         "listing_name": trim(F.replace(heading["value"], address_in_heading)),
-        "property_address": _first_value("found.addresses"),
-        "property_description": squeeze(_first_value("found.description")),
-        "og_title": _first_value("found.og_title"),
-        "meta_description": _first_value("found.meta_description"),
+        "property_address": first_value("found.addresses"),
+        "property_description": squeeze(first_value("found.description")),
+        "og_title": first_value("found.og_title"),
+        "meta_description": first_value("found.meta_description"),
     }
     return FieldGroup(selectors, {}, {name: or_empty(value) for name, value in fields.items()})
 
@@ -114,7 +117,7 @@ def texts() -> FieldGroup:
 def postcode() -> FieldGroup:
     """The full postcode from the first place that has one, and the name of that place."""
     in_address, in_title, in_description = (
-        find_postcode(_first_value(f"found.{name}")) for name in _ADDRESS_AND_META
+        find_postcode(first_value(f"found.{name}")) for name in _ADDRESS_AND_META
     )
     found = F.coalesce(in_address, in_title, in_description)
     found_in = (
@@ -137,12 +140,12 @@ def labelled_facts() -> FieldGroup:
 
     def fact(label: Column) -> Column:
         parent = F.struct(label["parent_start"].alias("start"), label["parent_end"].alias("end"))
-        value = _first_value(_inside(parent, "found.fact_values"))
+        value = first_value(inside(parent, "found.fact_values"))
         return F.struct(F.lower(label["value"]).alias("label"), value.alias("value"))
 
     def value_of(label: Column | str) -> Column:
         same_label = F.filter("facts_last_first", lambda each: each["label"] == label)
-        return or_empty(_first_value(same_label))
+        return or_empty(first_value(same_label))
 
     labels = F.sort_array(F.array_remove(F.array_distinct("facts_last_first.label"), ""))
     fields = {
@@ -163,7 +166,7 @@ def features() -> FieldGroup:
         "items": Selector("li"),
     }
     listed = F.filter(
-        "found.items", lambda item: F.exists("found.feature_lists", lambda box: _holds(box, item))
+        "found.items", lambda item: F.exists("found.feature_lists", lambda box: holds(box, item))
     )
     fields = {"feature_count": F.size("bullets"), "features_json": json_list(F.col("bullets"))}
     return FieldGroup(selectors, {"bullets": F.array_remove(listed["value"], "")}, fields)
@@ -203,7 +206,7 @@ def _add_slide(urls: Column, slide: Column) -> Column:
         choices = F.when(F.size(preferred) > 0, preferred).otherwise(srcsets)
         return F.transform(choices, lambda srcset: F.regexp_extract(srcset, r"(?U)\S+", 0))
 
-    candidates = let(_inside(slide, "found.jpeg_sources")["value"], offered)
+    candidates = let(inside(slide, "found.jpeg_sources")["value"], offered)
     new = F.filter(candidates, lambda url: (url != "") & ~F.array_contains(urls, url))
     return F.concat(urls, F.slice(new, 1, 1))
 
@@ -232,12 +235,12 @@ def broker() -> FieldGroup:
         "contact_box": _first_element("div", class_contains("contact"), reads=VERBATIM_TEXT),
         "other_contact_box": _first_element("div", class_contains("Contact"), reads=VERBATIM_TEXT),
     }
-    on_logo = or_null(F.regexp_extract(_first_value("found.agent_logo"), r"\ALogo of ([^\n]+)", 1))
+    on_logo = or_null(F.regexp_extract(first_value("found.agent_logo"), r"\ALogo of ([^\n]+)", 1))
     contact_text = F.coalesce(
-        _first_value("found.contact_box"), _first_value("found.other_contact_box")
+        first_value("found.contact_box"), first_value("found.other_contact_box")
     )
     fields = {
-        "broker_name": F.coalesce(_first_value("found.agent_name"), on_logo, F.lit("")),
+        "broker_name": F.coalesce(first_value("found.agent_name"), on_logo, F.lit("")),
         "broker_phone": or_empty(F.regexp_extract(contact_text, f"(?U){_PHONE}", 0)),
     }
     return FieldGroup(selectors, {}, fields)
@@ -253,8 +256,8 @@ def landmarks(shown_chars: int = 80) -> FieldGroup:
     }
     fields = {
         "has_listing_block": F.isnotnull("block"),
-        "heading": F.substring(_first_value("found.whole_heading"), 1, shown_chars),
-        "address": F.substring(_first_value("found.addresses"), 1, shown_chars),
+        "heading": F.substring(first_value("found.whole_heading"), 1, shown_chars),
+        "address": F.substring(first_value("found.addresses"), 1, shown_chars),
         "has_description": F.size("found.description") > 0,
     }
     return FieldGroup(selectors, {}, fields)
@@ -266,16 +269,3 @@ def class_attributes() -> FieldGroup:
     selectors = {"classed": Selector(where=Condition("class"), reads="class")}
     classed = F.arrays_zip("found.classed.tag", "found.classed.value")
     return FieldGroup(selectors, {}, {"classed": classed})
-
-
-def _first_value(elements: Column | str) -> Column:
-    """The value of the first element; null if there is none."""
-    return F.get(elements, 0)["value"]
-
-
-def _holds(outer: Column, element: Column) -> Column:
-    return (outer["start"] < element["start"]) & (element["start"] < outer["end"])
-
-
-def _inside(outer: Column, elements: str) -> Column:
-    return F.filter(elements, lambda element: _holds(outer, element))

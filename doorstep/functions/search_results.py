@@ -7,7 +7,7 @@ from doorstep.functions.text import ColumnOrName, or_empty
 
 # How a result page links to a listing and states its total, and looser forms of both that show
 # what the page has instead when the layout changes.
-_LISTING_LINK = r"/details/([0-9]+)/"
+LISTING_LINK = r"/details/([0-9]+)/"
 _RESULT_COUNT = r">([0-9]+) results</p>"
 _LOOSE_LINK = r'href="([^"]*details[^"]*)"'
 _LOOSE_COUNT = r"(?U)\d[\d,]+\s*results"
@@ -15,7 +15,7 @@ _LOOSE_COUNT = r"(?U)\d[\d,]+\s*results"
 
 def listing_ids(html: ColumnOrName) -> Column:
     """The distinct ids that the page links to, as text, in page order."""
-    return F.array_distinct(F.regexp_extract_all(or_empty(html), F.lit(_LISTING_LINK)))
+    return F.array_distinct(F.regexp_extract_all(or_empty(html), F.lit(LISTING_LINK)))
 
 
 def reported_count(html: ColumnOrName) -> Column:
@@ -43,6 +43,11 @@ def page_url(url: ColumnOrName, page_no: ColumnOrName) -> Column:
     return _with_parameters(url, F.lit("pn="), page_no)
 
 
+def first_page_url(url: ColumnOrName) -> Column:
+    """The URL of the search of which this is some page."""
+    return F.regexp_replace(url, r"[?&]pn=[0-9]+\z", "")
+
+
 def segment_url(url: ColumnOrName, price_min: ColumnOrName, price_max: ColumnOrName) -> Column:
     """The URL of a search narrowed to a price range. A null bound is written as nothing."""
     bounds = F.lit("price_min="), price_min, F.lit("&price_max="), price_max

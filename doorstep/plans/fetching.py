@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorstep.operators import fetch_planning
+from doorstep.operators import fetch_planning, result_cards, search_cover
 from doorstep.sources.tables import read_table, read_tables
 
 
@@ -21,3 +21,14 @@ def reusable_pages(spark: SparkSession, data_dir: str, fresh_days: int = 30) ->
 def photo_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists every gallery photo once, in the largest size seen, and marks the stock images."""
     return fetch_planning.photo_requests(read_table(spark, data_dir, "raw_listings"))
+
+
+def search_cover_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chooses searches and price segments that show every known listing in few page requests."""
+    return search_cover.plan_searches(read_table(spark, data_dir, "search_pages"))
+
+
+def result_card_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds new and repriced listings from the cards of search results, without their pages."""
+    search_pages, raw = read_tables(spark, data_dir, "search_pages", "raw_listings")
+    return result_cards.compare_with_archive(result_cards.newest_cards(search_pages), raw)
