@@ -25,6 +25,7 @@ _OPTIONS = {
     "run_id": (int, "the run whose pages and settings a plain id file is resumed with"),
     "html_dir": (str, "a folder of saved debug_*.html files, in place of the tables of pages"),
     "archive_dir": (str, "a folder that pages were packed into before, in place of packing any"),
+    "rules_file": (str, "a rules.json that was learned before, in place of learning any"),
     "fetch_id": (int, "read only the packed pages with this id"),
     "piece_bytes": (int, "how much of a CSV file a task reads at a time"),
     "stop_file": (str, "keep running, and take in new pages, until this file exists"),
