@@ -1,7 +1,22 @@
 """Runs one corpus job from the command line: ``python -m doorstep.llm JOB DATA``."""
 
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
+
 from doorstep.cli import main
 from doorstep.jobs import jobs_in
 from doorstep.llm import jobs
 
-main(jobs=jobs_in(jobs))
+
+@wraps(jobs.pseudonymised_texts)
+def _with_secret_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    if not spark.conf.get(jobs.KEY_OPTION, None):
+        raise SystemExit(f"Set {jobs.KEY_OPTION}, or anyone could reverse the pseudonyms")
+    return jobs.pseudonymised_texts(spark, data_dir)
+
+
+COMMANDS = jobs_in(jobs) | {"pseudonymised_texts": _with_secret_key}
+
+if __name__ == "__main__":
+    main(jobs=COMMANDS)

@@ -3,16 +3,20 @@
 A candidate is replaced only if it is valid: a card number passes the Luhn check, a date exists, and
 so on. Its pseudonym is valid too, keeps its separators, and depends on the key and the value alone,
 so equal values stay equal across documents. Everything runs in the JVM, without a shuffle.
+
+Candidates may overlap, as when a year stands before a card number. So all of them are validated
+first, and the valid ones are then taken from left to right.
 """
 
 import string
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.functions.text import ColumnOrName, let, matches
+from doorstep.functions.text import ColumnOrName, let
 from doorstep.llm.feistel import permute, permute_characters, permute_digits
 
 _MONTHS = (
@@ -23,20 +27,38 @@ _MONTHS = (
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
 _ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+# The first and last of further Latin letters, and of Greek, Cyrillic, Armenian, Hebrew and Arabic.
+_SCRIPTS = (
+    (0x100, 0x17F), (0x386, 0x3CE), (0x400, 0x45F), (0x531, 0x586), (0x5D0, 0x5EA), (0x621, 0x64A)
+)
 _ALPHABETS = (
     string.digits,
     string.ascii_lowercase,
     string.ascii_uppercase,
     f"{_ACCENTED}ß",
     f"{_ACCENTED.upper()}ẞ",
+    *(
+        "".join(c for c in map(chr, range(first, last + 1)) if unicodedata.category(c) == case)
+        for first, last in _SCRIPTS
+        for case in ("Ll", "Lu", "Lo")
+    ),
 )
 
+# A value is not part of a longer word or of a decimal number, but a time may follow a date.
+_BEGINS = r"(?<![A-Za-z0-9])(?<!\d\.)"
+_ENDS = r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
+
+# Enough characters for any value but an e-mail address, and for what shows that it has ended.
+_WINDOW = 48
+
+_FOLD_BLOCK = 256
+
 
 class _Kind(NamedTuple):
-    """``rewrite`` takes a match of ``pattern`` and a key, and gives null if it is not valid."""
+    """``rewrite`` takes a match of one of the ``patterns`` and a key; null means not valid."""
 
     name: str
-    pattern: str
+    patterns: Sequence[str]
     rewrite: Callable[[Column, Column], Column]
 
 
@@ -44,6 +66,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in ``text``, and its other columns as they were.
 
     Only a date can change its length. An integer column ``n_chars``, if any, moves with it.
+    Repeated rows stay repeated, and an empty table stays empty.
     """
     new_text = pseudonymised("text", key).text
     rows = docs.select(F.struct("*").alias("row"), new_text.alias("text"))
@@ -57,33 +80,88 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def pseudonymised(text: ColumnOrName, key: str) -> Column:
     """A struct of the whole ``text`` with pseudonyms, and the ``kinds`` replaced, in order.
 
-    A text without valid personal data, null and empty included, comes back unchanged. The key is
+    A text without valid personal data, null and empty included, comes back unchanged. One of any
+    length is read whole, at a few times its size and some 400 bytes for each candidate. The key is
     part of the query plan, so keep plans and event logs as private as the key.
     """
-    any_kind = "|".join(f"(?:{kind.pattern})" for kind in _KINDS)
-    candidate = rf"(?<![A-Za-z0-9])(?<!\d\.)(?:{any_kind})(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
-
-    def replacement(match: Column) -> Column:
-        choices = [
-            F.when(
-                matches(match, kind.pattern),
-                F.struct(
-                    F.lit(kind.name).alias("kind"),
-                    kind.rewrite(match, F.lit(f"{key}|{kind.name}")).alias("value"),
-                ),
+    any_kind = "|".join(pattern for kind in _KINDS for pattern in kind.patterns)
+    start = f"{_BEGINS}(?={_EMAIL}{_ENDS}|(?=[0-9A-Z(+])(?:{any_kind}){_ENDS})"
+
+    def rewritten(windows: Column) -> Column:
+        # The blank ensures a piece before the first candidate, even at the start of the text.
+        pieces = F.split(F.concat(F.lit(" "), text), start)
+        values = F.transform(windows, lambda window: _valid_value(window, key))
+        unchanged = _result(text, F.array().cast("array<string>"))
+        changed = let(F.struct(pieces.alias("pieces"), values.alias("values")), _assembled)
+        return F.when(F.size(windows) > 0, changed).otherwise(unchanged)
+
+    with_window = F.lit(f"{start}(?=({_EMAIL}{_ENDS}|(?s:.{{1,{_WINDOW}}})))")
+    may_hold_any = F.rlike(text, F.lit("[0-9@]"))
+    return let(F.when(may_hold_any, F.regexp_extract_all(text, with_window)), rewritten)
+
+
+def _valid_value(window: Column, key: str) -> Column:
+    """``kind``, ``length`` and ``pseudonym`` of the first valid reading of a window's beginning."""
+
+    def read_as(kind: _Kind) -> Column:
+        def reading(match: Column) -> Column:
+            return F.struct(
+                F.lit(kind.name).alias("kind"),
+                F.length(match).alias("length"),
+                kind.rewrite(match, F.lit(f"{key}|{kind.name}")).alias("pseudonym"),
             )
-            for kind in _KINDS
-        ]
-        return F.struct(match.alias("match"), F.coalesce(*choices).alias("new"))
 
-    def assembled(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one.new.value, one.match))
-        rewritten = F.when(F.size(found) > 0, _fill(text, candidate, values))
-        kinds = F.filter(found, lambda one: F.isnotnull(one.new.value)).new.kind
-        return F.struct(F.coalesce(rewritten, text).alias("text"), kinds.alias("kinds"))
+        found = (F.regexp_extract(window, rf"\A(?:{each}){_ENDS}", 0) for each in kind.patterns)
+        readings = F.transform(F.array_remove(F.array(*found), ""), reading)
+        return F.get(F.filter(readings, lambda each: F.isnotnull(each.pseudonym)), 0)
+
+    return F.coalesce(*map(read_as, _KINDS))
 
-    found = F.when(F.rlike(text, F.lit("[0-9@]")), F.regexp_extract_all(text, F.lit(candidate), 0))
-    return let(F.transform(found.otherwise(F.array()), replacement), assembled)
+
+def _assembled(cut: Column) -> Column:
+    """Joins the ``pieces`` of a text, of which all but the first begin with one of the ``values``.
+
+    A value is taken unless one that was taken before it reaches into its piece.
+    """
+
+    def state(covered: Column, piece: Column, taken: Column) -> Column:
+        return F.struct(
+            F.greatest(covered - F.length(piece), F.lit(0)).alias("overhang"),
+            F.concat_ws("", taken.pseudonym, F.substr(piece, covered + 1)).alias("text"),
+            taken.kind.alias("kind"),
+        )
+
+    def step(before: Column, place: Column) -> Column:
+        taken = F.when(before.overhang == 0, cut.values[place - 1])
+        return state(F.coalesce(taken.length, before.overhang), cut.pieces[place], taken)
+
+    opening = state(F.lit(1), cut.pieces[0], taken=F.get(cut.values, -1))
+    return let(
+        _states(opening, step, F.size(cut.values)),
+        lambda states: _result(F.array_join(states.text, ""), F.array_compact(states.kind)),
+    )
+
+
+def _states(first: Column, step: Callable[[Column, Column], Column], count: Column) -> Column:
+    """Every state of a fold over the numbers from 1 to ``count``.
+
+    Appending copies an array, so the states are gathered in blocks.
+    """
+
+    def add_state(states: Column, number: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), number))
+
+    def add_block(blocks: Column, start: Column) -> Column:
+        numbers = F.sequence(start, F.least(start + _FOLD_BLOCK - 1, count))
+        states = F.aggregate(numbers, F.slice(F.element_at(blocks, -1), -1, 1), add_state)
+        return F.array_append(blocks, F.slice(states, 2, _FOLD_BLOCK))
+
+    starts = F.sequence(F.lit(1), count, F.lit(_FOLD_BLOCK))
+    return F.flatten(F.aggregate(starts, F.array(F.array(first)), add_block))
+
+
+def _result(text: ColumnOrName, kinds: Column) -> Column:
+    return F.named_struct(F.lit("text"), text, F.lit("kinds"), kinds)
 
 
 def _fill(template: ColumnOrName, slot: str, values: Column) -> Column:
@@ -133,7 +211,7 @@ def _iban(match: Column, key: Column) -> Column:
         rest = F.aggregate(digits, F.lit(0), lambda so_far, digit: (10 * so_far + digit) % 97)
         return F.format_string("%s%02d%s", country, 98 - rest, account)
 
-    new = let(permute_characters(account, _ALPHABETS, F.concat(key, country)), completed)
+    new = let(permute_characters(account, _ALPHABETS[:3], F.concat(key, country)), completed)
     return F.when(completed(account) == compact, _fill(match, r"\w", F.split(new, "")))
 
 
@@ -199,22 +277,16 @@ def _date(*orders: str) -> Callable[[Column, Column], Column]:
 
     def rewrite(match: Column, key: Column, order: str) -> Column:
         first_day, (cycles, cycle_days) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
-        fields = F.regexp_extract_all(match, F.lit(r"\w+"), 0)
+        fields = F.regexp_extract_all(match, F.lit(_DATE_FIELD), 0)
         year, month, day = (fields[order.lower().index(field)] for field in "ymd")
-        if "M" in order:
-            month = F.array_position(F.lit(_MONTHS), month)
-        days = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), first_day)
+        by_name = F.array_position(F.lit([name[:3] for name in _MONTHS]), F.left(month, F.lit(3)))
+        numbers = year, by_name if "M" in order else month, _digits(day)
+        days = F.datediff(F.concat_ws("-", *numbers).try_cast("date"), first_day)
 
         def spelt(new: Column) -> Column:
             date = F.date_add(first_day, new[0] * cycle_days + new[1])
-            number = "%d" if "M" in order else "%02d"
-            parts = {
-                "y": F.format_string("%d", F.year(date)),
-                "m": F.format_string(number, F.month(date)),
-                "M": F.element_at(F.lit(_MONTHS), F.month(date)),
-                "d": F.format_string(number, F.day(date)),
-            }
-            return _fill(match, r"\w+", F.array(*map(parts.get, order)))
+            parts = _date_fields(date, month, day)
+            return _fill(match, _DATE_FIELD, F.array(*map(parts.get, order)))
 
         places = F.array(F.floor(days / cycle_days), days % cycle_days)
         moved = permute(places, F.lit(list(_DAY_RADICES)), key)
@@ -223,30 +295,61 @@ def _date(*orders: str) -> Callable[[Column, Column], Column]:
     return lambda match, key: F.coalesce(*(rewrite(match, key, order) for order in orders))
 
 
-_MAILBOX = f"[{''.join(_ALPHABETS[3:])}A-Za-z0-9._%+-]{{1,64}}+"
-_DOMAIN = r"(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+def _date_fields(date: Column, month: Column, day: Column) -> dict[str, Column]:
+    """A date's fields, padded, shortened and suffixed as another's ``month`` and ``day`` are."""
+
+    def like(old: Column, number: Column) -> Column:
+        is_padded = old.startswith("0") | ((F.length(month) == 2) & (F.length(day) == 2))
+        return F.format_string("%s%d", F.when(is_padded & (number < 10), "0").otherwise(""), number)
+
+    name = F.element_at(F.lit(_MONTHS), F.month(date))
+    suffix = F.when(~F.day(date).between(11, 13), F.get(F.lit(_ORDINALS), F.day(date) % 10))
+    suffix = F.when(F.length(day) > 2, F.coalesce(suffix, F.lit("th")))
+    return {
+        "y": F.year(date).cast("string"),
+        "m": like(month, F.month(date)),
+        "M": F.when(month.isin(_MONTHS), name).otherwise(F.left(name, F.lit(3))),
+        "d": F.concat_ws("", like(day, F.day(date)), suffix),
+    }
+
+
+_LETTER = "".join(["A-Za-z", *_ALPHABETS[3:5], *(f"{chr(a)}-{chr(z)}" for a, z in _SCRIPTS)])
+_MAILBOX = f"(?!['’])[{_LETTER}0-9'’._%+-]{{1,64}}+"
+_EMAIL = rf"{_MAILBOX}@(?:[{_LETTER}0-9-]{{1,63}}\.){{1,8}}[{_LETTER}]{{2,24}}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 
-# What is looked for. Where two patterns match at one place, the earlier wins.
+_ORDINALS = ["th", "st", "nd", "rd"]
+_DAY = rf"\d\d?(?:{'|'.join(_ORDINALS)})?"
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:Sept|{'|'.join(name[:3] for name in _MONTHS)})\.?)"
+_DATE_FIELD = r"\b(?!of\b)\w+"
+
+# What follows an IBAN can look like more of it, so each length is tried, the longest first.
+_IBANS = [
+    rf"[A-Z]{{2}}\d\d(?: ?[A-Z\d]{{4}}){{{groups}}}{rest}"
+    for groups in range(7, 1, -1)
+    for rest in (r" ?[A-Z\d]{1,3}", "")
+]
+_CARDS = [
+    r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    r"[2-9]\d{3}(?:[ -]\d{4}){3}[ -]\d{3}",
+]
+_AMERICAN_PHONES = [r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", r"\+1 ?\d{10}"]
+_OTHER_PHONES = [
+    r"\+[2-9](?:[ ()-]{0,2}\d){9,14}?",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} )\d{3,4} ?\d{3,4}",
+]
+
+# What is looked for. Where two readings of one place are valid, the earlier wins.
 _KINDS = (
-    _Kind("email", f"{_MAILBOX}@{_DOMAIN}", _email),
-    _Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?<=\d)", _iban),
-    _Kind("card", r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
-    _Kind("ip_address", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    _Kind("date", r"\d{4}(?:-\d\d-|/\d\d/)\d\d", _date("ymd")),
-    _Kind("date", r"\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)\d{4}", _date("dmy", "mdy")),
-    _Kind("date", rf"\d\d? {_MONTH} \d{{4}}", _date("dMy")),
-    _Kind("date", rf"{_MONTH} \d\d?, \d{{4}}", _date("Mdy")),
-    _Kind(
-        "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}",
-        _american_phone,
-    ),
-    _Kind(
-        "phone",
-        r"\+[2-9](?:[ ()-]{0,2}\d){9,14}?|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3} )\d{3,4} ?\d{3,4}",
-        _other_phone,
-    ),
+    _Kind("email", [_EMAIL], _email),
+    _Kind("iban", _IBANS, _iban),
+    _Kind("card", _CARDS, _card),
+    _Kind("social_security", [r"\d{3}-\d\d-\d{4}"], _social_security),
+    _Kind("ip_address", [rf"{_OCTET}(?:\.{_OCTET}){{3}}"], _ip_address),
+    _Kind("date", [r"\d{4}(?:-\d\d-|/\d\d/)\d\d"], _date("ymd")),
+    _Kind("date", [r"\d\d?(?:/\d\d?/|\.\d\d?\.|-\d\d?-)\d{4}"], _date("dmy", "mdy")),
+    _Kind("date", [rf"{_DAY}(?:(?: of)? {_MONTH},? |-{_MONTH}-)\d{{4}}"], _date("dMy")),
+    _Kind("date", [rf"{_MONTH} {_DAY},? \d{{4}}"], _date("Mdy")),
+    _Kind("phone", _AMERICAN_PHONES, _american_phone),
+    _Kind("phone", _OTHER_PHONES, _other_phone),
 )

@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import date, datetime
 from itertools import product
@@ -6,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm import feistel, jobs, pseudonyms
+from doorstep.llm.__main__ import COMMANDS
+from tests.llm import plain_pseudonyms
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
 from tests.support import plan_of
 
@@ -16,6 +19,8 @@ VALID = {
     "3782-822463-10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "MT84MALT011000012345MTLCAST001S": "iban",
     "123-45-6789": "social_security",
     "192.0.2.45": "ip_address",
     "+1 (212) 555-0147": "phone",
@@ -24,6 +29,8 @@ VALID = {
     "+44 20 7946 0958": "phone",
     "020 7946 0958": "phone",
     "Zoë.Doe-42@mail.example.com": "email",
+    "Иван@пример.example": "email",
+    "mary.o'brien@example.com": "email",
     "2024-02-29": "date",
     "29/02/2024": "date",
     "02/29/2024": "date",
@@ -117,6 +124,56 @@ def test_only_the_values_change_in_whole_texts(spark, new):
     assert [result.text for result in rewrite(spark, texts(str))] == texts(new.get)
 
 
+def test_a_neighbouring_number_does_not_hide_a_value(spark, new):
+    settings = {
+        "paid 2024 {}": "4111 1111 1111 1111",
+        "{} 2024": "BE68 5390 0754 7034",
+        "31 February 2024 or {}": "29 February 2024",
+        "13-13-{}": "2024-02-29",
+        "'{}'": "mary.o'brien@example.com",
+    }
+    results = rewrite(spark, [text.format(value) for text, value in settings.items()])
+    assert [result.text for result in results] == [
+        text.format(new[value]) for text, value in settings.items()
+    ]
+
+
+def test_dates_are_written_as_they_were(spark):
+    shapes = {
+        "1/2/{}": r"[1-9]\d?/[1-9]\d?/\d{4}",
+        "01.02.{}": r"\d\d\.\d\d\.\d{4}",
+        "Jan 5, {}": r"[A-Z][a-z]{2} [1-9]\d?, \d{4}",
+        "05-Jan-{}": r"\d\d-[A-Z][a-z]{2}-\d{4}",
+        "5th of May {}": r"([23]?1st|2?2nd|2?3rd|1\dth|2?[4-9]th|[23]0th) of [A-Z][a-z]+ \d{4}",
+    }
+    cases = {text.format(year): form for text, form in shapes.items() for year in range(1950, 2050)}
+    for (text, form), result in zip(cases.items(), rewrite(spark, cases)):
+        assert result.text != text and re.fullmatch(form, result.text)
+
+
+def test_crowded_texts_equal_a_plain_search_from_every_position(spark):
+    chance = random.Random(6)
+    parts = [*VALID, *NOT_PERSONAL, "1/2/1990", "Sept. 3rd 1990", "5th May 1990", "4242 " * 9, "x"]
+
+    def part():
+        noise = " ".join(str(chance.randrange(10_000)) for _ in range(chance.randint(1, 6)))
+        return chance.choice([noise, chance.choice(parts)]) + chance.choice([*"    -.,\né", ""])
+
+    texts = ["".join(part() for _ in range(size)) for size in [6] * 150 + [500]]
+    expected = [plain_pseudonyms.rewrite(text, "made up") for text in texts]
+    assert list(map(tuple, rewrite(spark, texts, "made up"))) == expected
+
+
+def test_a_text_of_nothing_but_overlapping_values(spark):
+    one, many = rewrite(spark, ["4242 " * 4, "4242 " * 20_000])
+    assert many.text == one.text * 5000 != "4242 " * 20_000
+
+
+def test_the_command_line_refuses_the_public_key(spark, sample_dir):
+    with pytest.raises(SystemExit, match=jobs.KEY_OPTION):
+        COMMANDS["pseudonymised_texts"](spark, sample_dir)
+
+
 def test_rows_and_other_columns_stay(spark):
     rows = [(1, "on 1 May 2001", 13), (1, "on 1 May 2001", 13), (None, None, None), (3, "", 0)]
     docs = documents(spark, rows, "doc_id long, text string, n_chars long")
