@@ -1,13 +1,18 @@
 """Recognises a home that is advertised again with new photos, from what the adverts say of it.
 
-Two listings match if they have as many bedrooms, agree on all parts of some signature, have close
-prices and do not give different door numbers. Each signature leaves out something that agents
-misspell, omit or reword, so a few of them together tolerate such differences. Listings with the
-same signature are linked in order of price, each to the next, rather than in all pairs.
+Two listings match if they have as many bedrooms and close prices, do not give different door
+numbers, and either agree on all parts of some signature or share their wording. Each signature
+leaves out something that agents misspell, omit or reword, so a few of them together tolerate such
+differences. Listings with the same signature are linked in order of price, each to the next, which
+connects the same listings as all pairs of close prices would.
+
+No rule depends on the size of the table. Address and rooms alone are not enough for any of them,
+since neighbours often have both in common.
 """
 
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,40 +21,50 @@ from doorstep.functions import listing_fields as fields
 from doorstep.functions.addresses import door, street_key
 from doorstep.functions.numbers import parse_price
 from doorstep.functions.postcodes import compact, district
-from doorstep.functions.text import let, or_empty, or_null
+from doorstep.functions.text import let, normal_form, or_empty, or_null
+from doorstep.operators.components import with_component
 from doorstep.operators.entities import shared_photos
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import newest_listings
+from doorstep.operators.latest import first_per, newest_listings
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.workspace import materialize, stage
 
-# Each kind of evidence, and the traits that must all be known and equal for it.
-_SIGNATURES = {
-    "street and size": ("district", "street", "floor_sq_ft"),
-    "postcode and size": ("postcode", "floor_sq_ft"),
-    "rooms and size": ("district", "kind", "baths", "tenure", "floor_sq_ft"),
-    "house number": ("district", "street", "door", "kind"),
-}
 
-# The same, for evidence that also needs at least this many features in common.
-_FEATURE_SIGNATURES = {
-    "street and features": (("district", "street"), 3),
-    "street, rooms and features": (("district", "street", "kind"), 2),
-    "postcode, rooms and features": (("postcode", "kind"), 2),
-    "rooms and features": (("district", "kind"), 4),
+class _Signature(NamedTuple):
+    """``traits`` that must be known and equal, and how many ``features`` must be shared."""
+
+    traits: tuple[str, ...]
+    features: int = 0
+    in_order: bool = False
+
+
+_SIGNATURES = {
+    "house number": _Signature(("district", "street", "door", "kind")),
+    "street and size": _Signature(("district", "street", "floor_sq_ft")),
+    "street and lease": _Signature(("district", "street", "lease")),
+    "street and features": _Signature(("district", "street"), features=2),
+    "postcode and size": _Signature(("postcode", "floor_sq_ft")),
+    "postcode and features": _Signature(("postcode",), features=2),
+    "facts and size": _Signature(("district", "kind", "tenure", "band", "floor_sq_ft")),
+    "facts and features": _Signature(("district", "kind", "tenure", "band"), features=4),
+    # An advert that withholds its address can only be told by a list that was copied as it stood.
+    "size and copied features": _Signature(("kind", "floor_sq_ft"), features=3, in_order=True),
+    "lease and copied features": _Signature(("kind", "lease"), features=3, in_order=True),
+    "copied features": _Signature(("kind",), features=5, in_order=True),
 }
 
-# Descriptions match if they share half of their runs of five words, stock wording aside. They are
-# compared if they agree in any of their few least hashes of such runs.
+# Descriptions match if they share half of their runs of five words, stock wording aside. Wording
+# is stock where more than ten listings of the district, or of the agent, use it.
 _SHINGLE_WORDS = 5
 _MIN_SIMILARITY = 0.5
-_LEAST_HASHES = 6
+_STOCK_LISTINGS = 10
 
-# Wording is stock if more than this many listings, and more than this share of all, use it.
-_STOCK_LISTINGS, _STOCK_SHARE = 10, 0.001
+PRICE_TOLERANCE = 0.5
 
+_ADVERT = ("property_id", "price", "door")
 
-def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
+
+def relisted_homes(raw: DataFrame, price_tolerance: float = PRICE_TOLERANCE) -> DataFrame:
     """The ``matching_listings`` that have no photo in common, stock images aside."""
     sharing = shared_photos(raw).select(F.explode("listings").alias("user"), "listings")
     one, other = F.col("property_id"), F.col("matched_id")
@@ -57,47 +72,73 @@ def relisted_homes(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
     return matching_listings(raw, price_tolerance).join(sharing, share_a_photo, "left_anti")
 
 
-def matching_listings(raw: DataFrame, price_tolerance: float = 0.25) -> DataFrame:
+def matching_listings(raw: DataFrame, price_tolerance: float = PRICE_TOLERANCE) -> DataFrame:
     """Links from a ``property_id`` to a greater ``matched_id``, with the kinds of ``evidence``.
 
     ``price_ratio`` is the higher price over the lower. A listing without a price could be at any,
-    so it is linked to each group of close prices, with a null ratio. Photos play no part.
+    so it is linked to each group of close prices, with a null ratio. No chain of links leads from
+    one door number to another. Photos play no part.
     """
-    signed = materialize(_signed(_traits(raw)))
-    listing = "property_id", "price", "door", "wording"
-    unpriced = F.max(F.when(F.isnull("price"), F.struct(*listing))).alias("unpriced")
-    # Most signatures occur once, and need not be put in order.
-    repeated = signed.groupBy("signature").agg(unpriced, F.count("*").alias("n")).where("n > 1")
-    shared = look_up(signed, repeated, ["signature"])
-    by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
+    traits = stage(_traits(raw))
+    pairs = _with_equal_signatures(traits, price_tolerance).unionByName(_with_like_wording(traits))
+    ids, doors = ("one.property_id", "other.property_id"), (F.col("one.door"), F.col("other.door"))
+    price, other_price = F.col("one.price"), F.col("other.price")
+    ratio = F.greatest(price / other_price, other_price / price)
+    conflict = (doors[0] != doors[1]) | (ratio > 1 + price_tolerance)
+    doorless = F.array_compact(F.array(*map(F.when, map(F.isnull, doors), map(F.col, ids))))
+    links = pairs.where(~F.coalesce(conflict, F.lit(False))).groupBy(
+        F.least(*ids).alias("property_id"),
+        F.greatest(*ids).alias("matched_id"),
+        ratio.alias("price_ratio"),
+        F.coalesce(*doors).alias("door"),
+        F.sort_array(doorless).alias("doorless"),
+    )
+    links = stage(links.agg(F.sort_array(F.collect_set("evidence")).alias("evidence")))
+    return _at_one_door_each(links).drop("door", "doorless")
 
-    is_close = F.col("price") / F.col("previous.price") <= 1 + price_tolerance
-    other = F.when(F.isnull("price") | is_close, F.col("previous")).otherwise(F.col("unpriced"))
-    pairs = by_price.with_neighbours(*listing).rows.withColumn("other", other)
-    common = F.size(F.array_intersect("wording", "other.wording"))
-    similarity = common / F.size(F.array_union("wording", "other.wording"))
-    conflict = (F.col("door") != F.col("other.door")) | (similarity < _MIN_SIMILARITY)
-    ends = "property_id", "other.property_id"
-    return (
-        pairs.where(F.isnotnull("other") & ~F.coalesce(conflict, F.lit(False)))
-        .groupBy(
-            F.least(*ends).alias("property_id"),
-            F.greatest(*ends).alias("matched_id"),
-            (F.col("price") / F.col("other.price")).alias("price_ratio"),
-        )
-        .agg(F.sort_array(F.collect_set("evidence")).alias("evidence"))
+
+def similar_descriptions(listings: DataFrame) -> DataFrame:
+    """The ids ``one`` and ``other`` of every two listings of a district whose own wording matches.
+
+    ``listings`` has ``property_id``, ``district``, ``agent`` and ``description``. Wording that is
+    not stock has few users in a district, so what any two of them share can be counted exactly.
+    """
+
+    def shingles(words: Column) -> Column:
+        count = F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1))
+        firsts = F.slice(words, 1, count)
+        return F.transform(firsts, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_WORDS)))
+
+    words = F.regexp_extract_all(F.lower(or_empty("description")), F.lit(r"(?U)\w+"), 0)
+    each_once = F.explode(F.array_distinct(let(words, shingles))).alias("shingle")
+    placed = listings.where(F.isnotnull("district"))
+    own = uses = stage(placed.select("property_id", "district", "agent", each_once))
+    for scope in "district", "agent":
+        stock = uses.groupBy(scope, "shingle").count().where(F.col("count") > _STOCK_LISTINGS)
+        own = look_up(own, stock, [scope, "shingle"], "left_anti", spread_by=["property_id"])
+
+    wordings = own.groupBy("property_id", "district").agg(F.collect_list("shingle").alias("all"))
+    user = F.struct("property_id", F.size("all").alias("size")).alias("user")
+    circles = (
+        wordings.select("district", user, F.explode("all").alias("shingle"))
+        .groupBy("district", "shingle")
+        .agg(F.collect_list("user").alias("users"))
     )
+    pairs = circles.withColumn("one", F.explode("users")).withColumn("other", F.explode("users"))
+    shared = pairs.where("one < other").groupBy("one", "other").count()
+    similarity = F.col("count") / (F.col("one.size") + F.col("other.size") - F.col("count"))
+    ids = (F.col(end)["property_id"].alias(end) for end in ("one", "other"))
+    return shared.where(similarity >= _MIN_SIMILARITY).select(*ids)
 
 
 def _traits(raw: DataFrame) -> DataFrame:
     """What each listing says of its home, in forms that survive retyping."""
-    size = fields.floor_area().alias("floor_sq_ft")
-    listings = stage(newest_listings(raw, *fields.DESCRIBING_COLUMNS, size, "property_description"))
+    columns = *fields.DESCRIBING_COLUMNS, "council_tax_band", "broker_name", "property_description"
+    listings = newest_listings(raw, *columns, fields.floor_area().alias("floor_sq_ft"))
     price = parse_price("price")
     full_postcode = F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw"))
     beds_in_title = or_null(F.regexp_extract("listing_name", r"(?i)\A\s*(\d+) bed", 1))
     stated_beds = F.regexp_substr("num_beds_raw", F.lit(r"[1-9]\d*"))
-    features = F.transform(fields.distinct_features(), lambda each: F.xxhash64(each))
     return listings.select(
         "property_id",
         F.when(price > 0, price).alias("price"),
@@ -107,65 +148,88 @@ def _traits(raw: DataFrame) -> DataFrame:
         door("property_address").alias("door"),
         fields.home_kind().alias("kind"),
         F.coalesce(stated_beds, beds_in_title, F.lit("1")).alias("beds"),
-        fields.room_count("num_baths_raw").alias("baths"),
-        F.coalesce(fields.stated_tenure(), F.lit(fields.UNKNOWN)).alias("tenure"),
-        F.sort_array(features).alias("features"),
+        or_null(normal_form("tenure")).alias("tenure"),
+        fields.lease_years().alias("lease"),
+        or_null(normal_form("council_tax_band")).alias("band"),
+        F.transform(fields.distinct_features(), lambda each: F.xxhash64(each)).alias("features"),
         "floor_sq_ft",
-    ).join(_own_wording(listings), "property_id", "left")
+        or_null(normal_form("broker_name")).alias("agent"),
+        F.col("property_description").alias("description"),
+    )
 
 
-def _own_wording(listings: DataFrame) -> DataFrame:
-    """The sorted hashes of each description's word shingles, without those that are stock."""
+def _with_like_wording(traits: DataFrame) -> DataFrame:
+    """The adverts ``one`` and ``other`` with similar descriptions and as many bedrooms."""
+    pairs = similar_descriptions(traits).toDF("one_id", "other_id")
+    adverts = traits.select("property_id", "beds", F.struct(*_ADVERT))
+    return (
+        pairs.join(adverts.toDF("one_id", "beds", "one"), "one_id")
+        .join(adverts.toDF("other_id", "beds", "other"), ["other_id", "beds"])
+        .select("one", "other", F.lit("description").alias("evidence"))
+    )
 
-    def shingles(words: Column) -> Column:
-        count = F.greatest(F.size(words) - (_SHINGLE_WORDS - 1), F.lit(1))
-        firsts = F.slice(words, 1, count)
-        return F.transform(firsts, lambda _, at: F.xxhash64(F.slice(words, at + 1, _SHINGLE_WORDS)))
 
-    words = F.regexp_extract_all(F.lower(or_empty("property_description")), F.lit(r"(?U)\w+"), 0)
-    each_once = F.explode(F.array_distinct(let(words, shingles))).alias("shingle")
-    uses = listings.select("property_id", each_once)
-    most_users = max(_STOCK_LISTINGS, _STOCK_SHARE * listings.count())
-    stock = stage(uses.groupBy("shingle").count().where(F.col("count") > most_users))
-    own = look_up(uses, stock, ["shingle"], "left_anti")
-    return own.groupBy("property_id").agg(F.sort_array(F.collect_list("shingle")).alias("wording"))
+def _with_equal_signatures(traits: DataFrame, price_tolerance: float) -> DataFrame:
+    """For each signature, ``one`` advert and the ``other`` below it in price, or else without."""
+    signed = materialize(_signed(traits))
+    unpriced = F.max(F.when(F.isnull("price"), F.struct(*_ADVERT))).alias("unpriced")
+    # Most signatures occur once, and one that occurs in two districts does not identify a home.
+    is_telling = (F.count("*") > 1) & F.min("district").eqNullSafe(F.max("district"))
+    signatures = signed.groupBy("signature").agg(unpriced, is_telling.alias("telling"))
+    shared = look_up(signed, signatures.where("telling"), ["signature"])
+    by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
+
+    is_close = F.col("price") / F.col("previous.price") <= 1 + price_tolerance
+    other = F.when(F.isnull("price") | is_close, F.col("previous")).otherwise(F.col("unpriced"))
+    pairs = by_price.with_neighbours(*_ADVERT).rows.select(
+        F.struct(*_ADVERT).alias("one"), other.alias("other"), "evidence"
+    )
+    return pairs.where(F.isnotnull("other"))
 
 
 def _signed(traits: DataFrame) -> DataFrame:
-    """A row for each listing and signature, with the ``wording`` if that is the evidence.
+    """A row for each listing and signature.
 
-    A listing with a door number is signed once more with it, so that a neighbour whose price lies
-    between those of two adverts cannot keep them apart.
+    Each is signed once more with its door number or the lack of one, so that a neighbour whose
+    price lies between those of two adverts cannot keep them apart.
     """
-    rows = traits.select("*", F.inline(_signatures())).where(F.isnotnull("signature"))
-    # Hashing leaves out nulls, so without a door both are the same.
-    both = F.array_distinct(F.array(F.xxhash64("signature"), F.xxhash64("signature", "door")))
-    wording = F.when(F.col("evidence") == "description", F.col("wording")).alias("wording")
-    return rows.select(
-        "property_id", "price", "door", wording, "evidence", F.explode(both).alias("signature")
-    )
+    rows = traits.select(*_ADVERT, "district", F.inline(_signatures()))
+    rows = rows.where(F.isnotnull("signature"))
+    with_door = F.xxhash64("signature", F.coalesce("door", F.lit("none")))
+    return rows.withColumn("signature", F.explode(F.array("signature", with_door)))
 
 
 def _signatures() -> Column:
     """An array of ``evidence`` and ``signature``, the latter null where a trait is unknown."""
 
-    def signed(evidence: str, traits: tuple[str, ...], *more: Column) -> Column:
-        all_known = reduce(and_, map(F.isnotnull, traits))
-        signature = F.when(all_known, F.xxhash64(F.lit(evidence), "beds", *traits, *more))
-        return F.struct(F.lit(evidence).alias("evidence"), signature.alias("signature"))
-
-    # Either advert may have one feature that the other lacks.
-    features = F.col("features")
-    but_one = F.transform(features, lambda one: F.array_remove(features, one))
-    feature_sets = F.array_append(but_one, features)
-
-    def signed_sets(evidence: str, traits: tuple[str, ...], fewest: int) -> Column:
-        telling = F.filter(feature_sets, lambda each: F.size(each) >= fewest)
-        return F.transform(telling, lambda each: signed(evidence, traits, each))
-
-    least_hashes = F.slice(F.coalesce("wording", F.array()), 1, _LEAST_HASHES)
-    return F.concat(
-        F.array(*(signed(evidence, traits) for evidence, traits in _SIGNATURES.items())),
-        *(signed_sets(evidence, *rule) for evidence, rule in _FEATURE_SIGNATURES.items()),
-        F.transform(least_hashes, lambda each: signed("description", ("district",), each)),
-    )
+    def all_of(evidence: str, rule: _Signature) -> Column:
+        def signed(*more: Column) -> Column:
+            all_known = reduce(and_, map(F.isnotnull, rule.traits))
+            signature = F.when(all_known, F.xxhash64(F.lit(evidence), "beds", *rule.traits, *more))
+            return F.struct(F.lit(evidence).alias("evidence"), signature.alias("signature"))
+
+        if not rule.features:
+            return F.array(signed())
+        # Either advert may have one feature that the other lacks.
+        features = F.col("features") if rule.in_order else F.sort_array("features")
+        but_one = F.transform(features, lambda one: F.array_remove(features, one))
+        lists = F.array_append(but_one, features)
+        long_enough = F.filter(lists, lambda each: F.size(each) >= rule.features)
+        return F.transform(long_enough, lambda each: signed(each))
+
+    return F.concat(*(all_of(evidence, rule) for evidence, rule in _SIGNATURES.items()))
+
+
+def _at_one_door_each(links: DataFrame) -> DataFrame:
+    """Adverts without a number that are linked to each other keep their links to only one door.
+
+    That is the door with the most evidence, and then with the closest price.
+    """
+    is_open = F.size("doorless") == 1
+    among_doorless = links.where(F.isnull("door")).select("property_id", "matched_id")
+    open_links = links.where(is_open).withColumn("advert", F.get("doorless", 0))
+    open_links = with_component(open_links, "advert", among_doorless, "home")
+    best_first = [F.size("evidence").desc(), F.asc_nulls_last("price_ratio"), "door"]
+    doors = first_per(open_links, ["home"], best_first).select("home", "door")
+    settled = look_up(open_links, doors, ["home", "door"]).select(links.columns)
+    return links.where(~is_open).union(settled)

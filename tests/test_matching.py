@@ -3,11 +3,12 @@
 import json
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 from string import ascii_lowercase
 
 from doorstep.operators.address_matching import candidate_pairs, close_pairs
-from doorstep.operators.relisting import matching_listings
+from doorstep.operators.relisting import matching_listings, similar_descriptions
 from doorstep.plans import entities
 from doorstep.plans.postcodes import approx_address_match
 from doorstep.plans.sql import statements
@@ -134,8 +135,9 @@ def test_matching_without_photos_recovers_the_homes_that_photos_reveal(spark, la
         for groups in (truth, found)
     )
     agreed = len(true_pairs & found_pairs)
-    assert agreed >= 0.7 * len(true_pairs)
-    assert agreed >= 0.7 * len(found_pairs)
+    assert agreed >= 0.85 * len(true_pairs)
+    # About a fifth of all relistings have new photos only, so this share cannot be much higher.
+    assert agreed >= 0.8 * len(found_pairs)
 
 
 def test_only_relistings_without_a_shared_photo_are_linked(spark, tmp_path):
@@ -212,3 +214,59 @@ def test_a_listing_without_a_price_is_linked_at_every_price(spark, tmp_path):
     ]
     links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
     assert sorted(link[:3] for link in links) == [("a", "b", None), ("a", "c", None)]
+
+
+def test_adverts_without_a_number_never_join_two_doors(spark, tmp_path):
+    adverts = {"a": ("12", 300), "b": ("", 305), "c": ("", 310), "d": ("14", 330), "e": ("12", 340)}
+    rows = [
+        listing(
+            name,
+            property_address=f"{number} Saddle Walk QX3",
+            price=f"{price}000",
+            square_footage_raw="921 sq ft",
+        )
+        for name, (number, price) in adverts.items()
+    ]
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert sorted(link[:2] for link in links) == [("a", "b"), ("a", "e"), ("b", "c")]
+
+
+def test_a_copied_list_places_a_withheld_address_unless_it_fits_two_districts(spark, tmp_path):
+    def advert(name: str, postcode: str | None, features: str) -> dict:
+        return listing(name, postal_code_raw=postcode, features_json=json.dumps(list(features)))
+
+    rows = [advert("a", "QX3 2JR", "abcde"), advert("b", None, "abcdef"), advert("c", None, "edcba")]
+    rows += [advert(*each, "vwxyz") for each in zip("xyz", ["QX3 2JR", None, "ZZ9 9ZZ"])]
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert list(map(tuple, links)) == [("a", "b", 1.0, ["copied features"])]
+
+
+def test_similar_descriptions_equal_all_pairs_whatever_else_the_table_holds(spark):
+    chance = random.Random(9)
+    sentences = [" ".join(chance.choices(ascii_lowercase, k=9)) for _ in range(90)]
+    rows = [
+        (f"{n:03}", f"QX{n % 2}", chance.choice(["Ash", "Birch", "Cedar", None]), text)
+        for n in range(600)
+        for first in [int(chance.triangular(0, 87, 0))]
+        for text in [" ".join(sentences[first:first + chance.randint(1, 3)])]
+    ]
+    shingles = {key: set(zip(*(text.split()[at:] for at in range(5)))) for key, *_, text in rows}
+    uses = Counter(
+        (scope, shingle) for row in rows for scope in row[1:3] if scope for shingle in shingles[row[0]]
+    )
+    own = {
+        key: {each for each in shingles[key] if max(uses[district, each], uses[agent, each]) <= 10}
+        for key, district, agent, _ in rows
+    }
+    expected = {
+        (one, other)
+        for (one, here, *_), (other, there, *_) in combinations(rows, 2)
+        if here == there and 2 * len(own[one] & own[other]) >= len(own[one] | own[other]) > 0
+    }
+    assert len(expected) > 50 and own != shingles
+
+    elsewhere = [(f"x{n}", "ZZ9", "Yew", sentences[n % 90]) for n in range(20_000)]
+    listings = spark.createDataFrame(
+        rows + elsewhere, "property_id string, district string, agent string, description string"
+    )
+    assert set(map(tuple, similar_descriptions(listings).collect())) == expected
