@@ -4,11 +4,11 @@ The trees of all pages of a host are merged by path. A node is important if page
 their arrangement of elements or in their text; a template is the same everywhere. Both are measured
 as entropy, by aggregates that no large host can skew. Pages then lose their unimportant branches.
 
-Entropy cannot judge a site of one page, or tell readers' comments from the article. So what the
-markup declares (``article``, ``nav``, a class ``comments``) shifts the importance as a prior.
+Entropy cannot judge a site of one page, and readers' comments vary as much as articles do. So what
+the markup declares (``article``, ``nav``, a class ``comments``) serves as a prior, which the tree
+overrules where it shows otherwise. ``pruning`` has the rules.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,72 +18,67 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorstep.llm.batches import row_pieces, sound_text
-from doorstep.llm.page_tree import ARTICLE, FURNITURE, UNMARKED, PageTree, digest, parse
+from doorstep.llm.page_tree import PageTree, digest, parse
+from doorstep.llm.pruning import JudgedNode, Layout
 from doorstep.operators.joins import look_up
 from doorstep.operators.latest import once_per
 from doorstep.workspace import stage
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 
-# How far the markup's own word for a node moves its importance.
-_PRIOR = 0.6
-
-# A declared article with this share of a layout's varying text marks the rest as its surroundings.
-_CREDIBLE_ARTICLE = 0.25
-
 _OUTLINE = """layout long, wording long,
-    nodes array<struct<path long, style long, parent int, role int, has_title boolean,
-        has_twin boolean>>,
+    nodes array<struct<path long, style long, kind long, parent int, sort int, named boolean,
+        declared string>>,
     blocks array<struct<path long, text long, chars long, linked_chars long>>"""
-_CONTENT = "layout long, blocks array<struct<node int, text string>>"
+_CONTENT = "layout long, runs array<struct<node int, gap string, text string>>"
 
 
-def extract(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
+def extract(pages: DataFrame, min_importance: float = 0.5, trust_markup: bool = True) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for each row of ``pages`` (page_id, url, html).
 
     The text is the remaining blocks in page order, one on each line, with character references
-    decoded and white space squeezed. It is empty if nothing remains or the markup is null. A page
-    whose URL names no host is a site of its own. Repeated rows each get their row, but pages with
-    the same text count once in the style tree. Further columns are ignored.
+    decoded and white space squeezed. It is empty if nothing remains or the markup is null. Without
+    ``trust_markup``, no tag or class counts as article or furniture, and the tree alone decides.
+
+    A page whose URL names no host is a site of its own. Repeated rows each get their row, but pages
+    with the same text count once in the style tree. Of nodes with equal figures the first is taken.
+    A page of any length is read whole, at about ten times its size. Further columns are ignored,
+    and an empty table gives no rows.
 
     Pages are parsed twice rather than stored or shuffled in between. Their text is shuffled only
     if Spark finds the table of layouts too large to broadcast.
     """
-    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
-    site = F.coalesce(host, F.xxhash64("html").cast("string"))
-    pages = pages.select("page_id", "url", site.alias("site"), sound_text("html").alias("text"))
-    outlines = stage(_parsed(pages, [], _outline, _OUTLINE))
+    verdicts = stage(_verdicts(stage(outlines_of(pages)), min_importance, trust_markup))
+    contents = look_up(_parsed(pages, ["page_id", "url"], _content, _CONTENT), verdicts, ["layout"])
+    # A run that goes leaves its gap, and gaps that meet become the widest of them.
+    runs = F.transform(
+        "runs", lambda run: F.concat_ws("", run.gap, F.when(F.col("kept")[run.node], run.text))
+    )
+    text = F.regexp_replace(F.array_join(runs, ""), r"(?=[ \n]{2})(?: *+(\n)[ \n]*|( ) +)", "$1$2")
+    return contents.select("page_id", "url", F.btrim(text, F.lit(" \n")).alias("text"))
 
-    @F.arrow_udf("array<boolean>")
-    def kept_nodes(layouts: pa.Array) -> pa.Array:
-        kept = [_prune(nodes.as_py(), min_importance) for nodes in layouts]
-        return pa.array(kept, pa.list_(pa.bool_()))
 
-    layouts = once_per(outlines.select("layout", "nodes"), ["layout"])
-    nodes = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
-    judged = look_up(nodes, style_tree(outlines), ["path"])
-    described = F.struct("pos", *judged.drop("pos", "layout", "path", "style").columns)
-    layouts = judged.groupBy("layout").agg(F.sort_array(F.collect_list(described)).alias("nodes"))
-    verdicts = stage(layouts.select("layout", kept_nodes("nodes").alias("kept")))
-
-    contents = look_up(_parsed(pages, ["page_id", "url"], _content, _CONTENT), verdicts, ["layout"])
-    remaining = F.filter("blocks", lambda block: F.col("kept")[block.node])
-    return contents.select("page_id", "url", F.array_join(remaining.text, "\n").alias("text"))
+def outlines_of(pages: DataFrame) -> DataFrame:
+    """Each page without its words: its nodes, and hashes of their styles and distinct blocks."""
+    return _parsed(pages, [], _outline, _OUTLINE)
 
 
 def style_tree(outlines: DataFrame) -> DataFrame:
-    """For each ``path``: its ``presentation`` and ``content`` importance, and ``chars`` per page.
+    """For each ``path``: its ``site``, ``pages``, and ``presentation`` and ``content`` importance.
 
     Presentation is the entropy of the node's styles over its pages. Content is one less the mean
-    entropy with which its distinct blocks spread over those pages, and link text counts for
-    nothing. Logarithms have base pages + 1, so that few pages are weak evidence of a template.
+    entropy with which its distinct blocks spread over those pages. Logarithms have base pages + 1,
+    so that few pages are weak evidence of a template. ``chars`` is the node's text on an average
+    page, and ``linked`` the share of it that is in links.
     """
     distinct = once_per(outlines, ["wording"])
-    styles = distinct.select(F.inline("nodes")).groupBy("path", "style").count()
+    nodes = distinct.select(F.col("nodes")[0].path.alias("site"), F.inline("nodes"))
     pages = F.sum("count")
     entropy = F.log(pages) - F.sum(F.col("count") * F.log("count")) / pages
-    presentation = styles.groupBy("path").agg(
-        pages.alias("pages"), (entropy / F.log1p(pages)).alias("presentation")
+    presentation = nodes.groupBy("site", "path", "style").count().groupBy("path").agg(
+        F.first("site").alias("site"),
+        pages.alias("pages"),
+        (entropy / F.log1p(pages)).alias("presentation"),
     )
 
     blocks = distinct.select(F.inline("blocks")).groupBy("path", "text", "chars")
@@ -93,69 +88,40 @@ def style_tree(outlines: DataFrame) -> DataFrame:
         (F.sum(F.col("chars") * F.log("count")) / F.sum("chars")).alias("spread"),
         (F.sum("linked_chars") / F.sum("chars")).alias("linked"),
     )
-    content = (1 - F.col("spread") / F.log1p("pages")) * (1 - F.col("linked"))
     return presentation.join(texts, "path", "left").select(
         "path",
+        "site",
+        "pages",
         # Rounded, so that the order of a sum cannot tip a node over the threshold.
         F.round("presentation", 9).alias("presentation"),
-        F.round(F.zeroifnull(content), 9).alias("content"),
+        F.round(F.zeroifnull(1 - F.col("spread") / F.log1p("pages")), 9).alias("content"),
+        F.zeroifnull("linked").alias("linked"),
         (F.zeroifnull("all_chars") / F.col("pages")).alias("chars"),
     )
 
 
-def _prune(nodes: list[dict], threshold: float) -> list[bool]:
-    """Whether the text of each node of a layout stays. Parents come before their children.
+def _verdicts(outlines: DataFrame, min_importance: float, trust_markup: bool) -> DataFrame:
+    """For each ``layout``, whether the text of each node is ``kept``."""
 
-    A branch's importance is that of its texts, weighted by length and raised by varied styles. An
-    unimportant branch goes as a whole, unless it holds the layout's weightiest text.
-    """
-    outside = _outside_article(nodes, threshold)
-
-    def own_importance(node: dict) -> float:
-        if outside[node["pos"]]:
-            return node["content"] - _PRIOR
-        opens_article = node["role"] == ARTICLE != nodes[node["parent"]]["role"]
-        return min(node["content"] + _PRIOR * opens_article, 1)
-
-    own = [own_importance(node) for node in nodes]
-    chars = [node["chars"] for node in nodes]
-    weights = [importance * length for importance, length in zip(own, chars)]
-    stays, heaviest = [False] * len(nodes), weights.index(max(weights))
-    for place, node in reversed(list(enumerate(nodes))):
-        weights[place] += node["presentation"] * (chars[place] - weights[place])
-        stays[place] = place == heaviest or weights[place] >= threshold * chars[place]
-        if place == heaviest:
-            heaviest = node["parent"]
-        if place and not outside[place]:
-            weights[node["parent"]] += weights[place]
-            chars[node["parent"]] += chars[place]
-    for place, node in enumerate(nodes[1:], 1):
-        stays[place] &= stays[node["parent"]]
-    return [reached and importance >= threshold for reached, importance in zip(stays, own)]
-
-
-def _outside_article(nodes: list[dict], threshold: float) -> list[bool]:
-    """Whether the markup places each node outside the article.
-
-    Where no credible article is declared, it is taken to be the smallest branch that holds both a
-    title that varies and the weightiest text, and is not one of a series.
-    """
-    weights, by_role = [node["content"] * node["chars"] for node in nodes], Counter()
-    for node, weight in zip(nodes, weights):
-        by_role[node["role"]] += weight
-    if by_role[ARTICLE] > _CREDIBLE_ARTICLE * (by_role[ARTICLE] + by_role[UNMARKED]):
-        return [node["role"] != ARTICLE for node in nodes]
-
-    texts = [n["pos"] for n in nodes if n["role"] != FURNITURE and n["content"] >= threshold]
-    title = next((place for place in texts if nodes[place]["has_title"]), 0)
-    top, other = sorted((title, max(texts, key=weights.__getitem__, default=0)))
-    while top != other or nodes[top]["has_twin"]:
-        top, other = sorted((top, nodes[other]["parent"]))
-    branch = {top}
-    for node in nodes[top:]:
-        if node["parent"] in branch:
-            branch.add(node["pos"])
-    return [node["role"] == FURNITURE or node["pos"] not in branch for node in nodes]
+    @F.arrow_udf("array<boolean>")
+    def kept_nodes(layouts: pa.Array, usual: pa.Array) -> pa.Array:
+        trees = ([JudgedNode(**node) for node in nodes.as_py()] for nodes in layouts)
+        kept = [Layout(*each, min_importance).kept() for each in zip(trees, usual.to_pylist())]
+        return pa.array(kept, pa.list_(pa.bool_()))
+
+    tree = stage(style_tree(outlines))
+    information = F.col("pages") * F.col("chars") * F.col("content") * (1 - F.col("linked"))
+    sites = tree.groupBy("site").agg(F.round(F.sum(information) / F.max("pages"), 3).alias("usual"))
+
+    layouts = once_per(outlines.select("layout", "nodes"), ["layout"])
+    nodes = layouts.select("layout", F.posexplode("nodes")).select("layout", "pos", "col.*")
+    if not trust_markup:
+        nodes = nodes.withColumns({"named": F.lit(False), "declared": F.lit("")})
+    judged = F.struct("pos", F.struct(*JudgedNode._fields).alias("node"))
+    in_order = F.sort_array(F.collect_list(judged)).node.alias("nodes")
+    layouts = look_up(nodes, tree, ["path"]).groupBy("layout", "site").agg(in_order)
+    kept = kept_nodes("nodes", "usual").alias("kept")
+    return look_up(layouts, sites, ["site"]).select("layout", kept)
 
 
 def _parsed(
@@ -172,22 +138,23 @@ def _parsed(
             described = pa.array([describe(tree) for tree in trees], row_type)
             yield pa.record_batch([*rows.select(carried).columns, *described.flatten()], names)
 
-    return pages.select(*carried, "site", "text").mapInArrow(read, schema)
+    host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
+    site = F.coalesce(host, F.xxhash64("html").cast("string")).alias("site")
+    return pages.select(*carried, site, sound_text("html").alias("text")).mapInArrow(read, schema)
 
 
 def _outline(tree: PageTree) -> tuple:
-    """The page without its words: hashes of its styles and of its distinct blocks."""
     nodes = [
-        (n.path, digest(",".join(n.style)), n.parent, n.role, n.has_title, n.has_twin)
+        (n.path, digest(",".join(n.style)), n.kind, n.parent, n.sort, n.named, n.declared)
         for n in tree.nodes
     ]
     linked = {
-        (tree.nodes[block.node].path, digest(block.text), len(block.text)): block.linked_chars
-        for block in tree.blocks
+        (tree.nodes[run.node].path, digest(run.text), len(run.text)): run.linked_chars
+        for run in tree.runs
     }
-    blocks = [(*block, linked_chars) for block, linked_chars in linked.items()]
-    return tree.layout, digest(repr(blocks), tree.layout), nodes, blocks
+    layout, blocks = tree.layout, [(*block, linked_chars) for block, linked_chars in linked.items()]
+    return layout, digest(repr(blocks), layout), nodes, blocks
 
 
 def _content(tree: PageTree) -> tuple:
-    return tree.layout, [(block.node, block.text) for block in tree.blocks]
+    return tree.layout, [(run.node, run.gap, run.text) for run in tree.runs]

@@ -1,7 +1,7 @@
 """Reads one page into the small tree that a site's style tree is merged from.
 
-Nodes are the containers of the page. Plain paragraphs, headings and items are blocks of text in
-the nearest container, so that pages with articles of any length have the same tree.
+Nodes are the containers of the page, its main headings, and text that has a class of its own. Plain
+paragraphs and items are text of the nearest node, so articles of any length have the same tree.
 """
 
 import re
@@ -12,8 +12,9 @@ from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
-# What the markup says of a node and of everything in it. A later role overrules an earlier one.
-UNMARKED, ARTICLE, FURNITURE = range(3)
+# The sorts of node: a container; a table's cell; a plain list, table or figure; a piece of running
+# text; an h2; an h1.
+BOX, CELL, GROUP, FLOW, SUBTITLE, TITLE = range(6)
 
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FLOW_TAGS = _HEADINGS.union(
@@ -23,6 +24,10 @@ _CONTAINER_TAGS = frozenset(
     "div section article main nav aside header footer form dialog menu ul ol dl table td th figure "
     "details fieldset center".split()
 )
+_GROUP_TAGS = frozenset("ul ol dl table figure".split())
+_INLINE_TAGS = frozenset("span ins small label".split())
+_SORTS = dict.fromkeys(_FLOW_TAGS | _INLINE_TAGS, FLOW) | dict.fromkeys(_GROUP_TAGS, GROUP)
+_SORTS |= {"td": CELL, "th": CELL, "h2": SUBTITLE, "h1": TITLE}
 # Elements whose text is no part of what a page says.
 _SILENT_TAGS = frozenset("button select svg template object canvas audio video".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -37,8 +42,6 @@ _FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies share sidebar social "
     "sponsor sponsored subscribe".split()
 )
-# These also name wrappers of a whole page, as one that holds the title must be.
-_WRAPPER_WORDS = frozenset({"form", "sidebar"})
 # With one of these, a header is the article's own.
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
@@ -57,21 +60,28 @@ _WORD = re.compile(r"[a-z0-9]+")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
-    """``path`` is equal for the same place in all pages of a site; ``parent`` is an index."""
+    """``path`` is equal for the same place in all pages of a site; ``parent`` is an index.
+
+    ``kind`` is the path without the places among like siblings. ``named`` says that the markup
+    calls the node furniture, and ``declared`` is its tag if that is ``main`` or ``article``.
+    """
 
     path: int
-    parent: int
-    label: str = ""
-    role: int = UNMARKED
-    has_title: bool = False
-    has_twin: bool = False
+    kind: int
+    parent: int = -1
+    sort: int = BOX
+    named: bool = False
+    declared: str = ""
     style: list[str] = field(default_factory=list)
 
 
-class Block(NamedTuple):
+class Run(NamedTuple):
+    """Text of one node. The ``gap`` before it is a line feed between blocks, a blank or nothing."""
+
     node: int
+    gap: str
     text: str
     linked_chars: int
 
@@ -89,15 +99,15 @@ def digest(text: str, seed: int = 0) -> int:
 
 @dataclass
 class PageTree:
-    """The nodes of a page, parents first, and its blocks of text in page order."""
+    """The nodes of a page, parents first, and its runs of text in page order."""
 
     nodes: list[Node]
-    blocks: list[Block] = field(default_factory=list)
+    runs: list[Run] = field(default_factory=list)
 
     @property
     def layout(self) -> int:
         """Equal for the pages of a site that have the same tree."""
-        return digest(repr([(node.path, node.role, node.has_title) for node in self.nodes]))
+        return digest(repr([node.path for node in self.nodes]))
 
 
 def parse(html: str, site: str) -> PageTree:
@@ -112,26 +122,16 @@ def parse(html: str, site: str) -> PageTree:
             reader.start(tag.lower(), attributes)
         if text:
             reader.add_text(text)
-    return reader.finish()
+    reader.end_run()
+    return reader.tree
 
 
 class _Reader:
     def __init__(self, site: str) -> None:
-        self.tree = PageTree([Node(digest(site), -1)])
+        self.tree = PageTree([Node(digest(site), kind=0)])
         self.stack = [_Open("", 0, False)]
         self.open_tags, self.siblings, self.places = Counter(), Counter(), {}
-        self.pieces, self.linked_chars, self.in_link = [], 0, False
-        # The open elements whose role may yet be withdrawn, as (depth, node).
-        self.wrappers, self.mains = [], []
-
-    def finish(self) -> PageTree:
-        """Hands each role down to the nodes below it."""
-        self.end_block()
-        for node in self.tree.nodes[1:]:
-            node.has_twin = self.siblings[node.parent, node.label] > 1
-            if not node.label.startswith("main"):
-                node.role = max(node.role, self.tree.nodes[node.parent].role)
-        return self.tree
+        self.pieces, self.gap, self.linked_chars, self.in_link = [], "", 0, False
 
     def add_text(self, text: str) -> None:
         if not self.stack[-1].silent:
@@ -140,28 +140,33 @@ class _Reader:
             self.pieces.append(text)
             self.linked_chars += self.in_link * len(text.strip())
 
-    def end_block(self) -> None:
+    def end_run(self, ends_block: bool = True) -> None:
         if self.pieces:
-            if text := " ".join("".join(self.pieces).split()):
+            written = "".join(self.pieces)
+            self.gap = self.gap or " " * written[:1].isspace()
+            if text := " ".join(written.split()):
                 linked = min(self.linked_chars, len(text))
-                self.tree.blocks.append(Block(self.stack[-1].node, text, linked))
+                self.tree.runs.append(Run(self.stack[-1].node, self.gap, text, linked))
+                self.gap = " " * written[-1].isspace()
             self.pieces, self.linked_chars = [], 0
+        if ends_block:
+            self.gap = "\n"
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _FLOW_TAGS or tag in _CONTAINER_TAGS:
-            self.end_block()
-            while self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDED_BY.get(tag, ()):
+            self.end_run()
+            ended = _ENDED_BY.get(tag, ())
+            while (last := self.stack[-1].tag) == "p" or last in ended or last in _INLINE_TAGS:
                 self._pop()
             found = dict(_ATTRIBUTE.findall(attributes.lower()))
             hidden = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
             self._push(tag, self._node(tag, _naming_words(tag, found) if found else []), hidden)
-            if tag == "h1":
-                self.tree.nodes[self.stack[-1].node].has_title = True
-                _withdraw(self.wrappers)
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in ("br", "hr"):
-            self.end_block()
+            self.end_run()
+        elif tag in _INLINE_TAGS:
+            self._start_inline(tag, attributes)
         elif tag in _SILENT_TAGS and not attributes.endswith("/"):
             self._push(tag, self.stack[-1].node, silent=True)
 
@@ -169,54 +174,59 @@ class _Reader:
         if tag == "a" or tag in _CONTAINER_TAGS:
             self.in_link = False
         if self.open_tags[tag]:
-            if tag not in _SILENT_TAGS:
-                self.end_block()
+            if tag in _FLOW_TAGS or tag in _CONTAINER_TAGS:
+                self.end_run()
             while self._pop() != tag:
                 pass
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        """Only a phrase called furniture is a node. In listings of code, classes name syntax."""
+        node, found = self.stack[-1].node, dict(_ATTRIBUTE.findall(attributes.lower()))
+        words = _naming_words(tag, found) if found and not self.open_tags["pre"] else []
+        if _FURNITURE_WORDS.intersection(words):
+            self.end_run(ends_block=False)
+            node = self._node(tag, words)
+        self._push(tag, node, silent=False)
+
     def _push(self, tag: str, node: int, silent: bool) -> None:
         self.stack.append(_Open(tag, node, silent or self.stack[-1].silent))
         self.open_tags[tag] += 1
 
     def _pop(self) -> str:
+        if self.stack[-1].node != self.stack[-2].node:
+            self.end_run(ends_block=False)
         tag = self.stack.pop().tag
         self.open_tags[tag] -= 1
-        for provisional in (self.wrappers, self.mains):
-            if provisional and provisional[-1][0] == len(self.stack):
-                provisional.pop()
         return tag
 
     def _node(self, tag: str, words: list[str]) -> int:
         """The node that an element's text belongs to: a new one, or that of its parent."""
-        above = self.stack[-1].node
+        above, sort = self.stack[-1].node, _SORTS.get(tag, BOX)
         parent, label = self.tree.nodes[above], " ".join([tag, *words])
         parent.style.append(label)
-        named = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
-        in_article = self.open_tags["article"] or self.open_tags["main"]
-        if in_article or tag in _HEADINGS or _ARTICLE_WORDS.intersection(words):
-            named -= {"header"}
-        role = FURNITURE if named else UNMARKED
-        if tag == "main" or (tag == "article" and not named):
-            role = ARTICLE
-        if role == UNMARKED and not words and (tag in _FLOW_TAGS or self.open_tags["article"]):
+        if sort == FLOW and not words:
             return above
 
         self.siblings[above, label] += tag in _CONTAINER_TAGS
         path = digest(f"{label} {self.siblings[above, label]}", parent.path)
         if path not in self.places:
             self.places[path] = len(self.tree.nodes)
-            self.tree.nodes.append(node := Node(path, above, label, role))
-            self._note_role(tag, node, named)
+            self.tree.nodes.append(Node(
+                path,
+                digest(label, parent.kind),
+                above,
+                BOX if sort == GROUP and words else sort,
+                self._is_called_furniture(tag, words),
+                tag if tag in ("main", "article") else "",
+            ))
         return self.places[path]
 
-    def _note_role(self, tag: str, node: Node, named: frozenset[str]) -> None:
-        """An ``article`` inside ``main`` says more exactly where the article is."""
-        if tag == "main":
-            self.mains.append((len(self.stack), node))
-        elif node.role == ARTICLE:
-            _withdraw(self.mains)
-        elif named and named <= _WRAPPER_WORDS:
-            self.wrappers.append((len(self.stack), node))
+    def _is_called_furniture(self, tag: str, words: list[str]) -> bool:
+        names = _FURNITURE_WORDS.intersection(words) | ({tag} & _FURNITURE_TAGS)
+        in_article = self.open_tags["article"] or self.open_tags["main"]
+        if in_article or tag in _HEADINGS or _ARTICLE_WORDS.intersection(words):
+            names -= {"header"}
+        return bool(names)
 
 
 def _naming_words(tag: str, attributes: dict[str, str]) -> list[str]:
@@ -226,8 +236,3 @@ def _naming_words(tag: str, attributes: dict[str, str]) -> list[str]:
     identifier = "" if tag in _HEADINGS else re.sub(r"\d+", "0", attributes.get("id", ""))
     words = _WORD.findall(f"{classes} {attributes.get('role', '')} {identifier}")
     return [word for word in words if not word.isdigit()]
-
-
-def _withdraw(provisional: list[tuple[int, Node]]) -> None:
-    while provisional:
-        provisional.pop()[1].role = UNMARKED

@@ -1,11 +1,14 @@
 import re
+from collections import Counter, defaultdict
 from html import unescape
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
 from doorstep.llm import jobs, main_text
 from doorstep.llm.page_tree import parse
+from tests import brute_force
 from tests.llm.support import documents, prose, stored
 
 
@@ -45,6 +48,12 @@ CASES = {
     "wrapped": ("<form><div id=sidebar-left><h1>Title</h1>Story<nav>Up</nav>", "Title\nStory"),
     "article in main": ("<main><article>The story</article><div>Nice!</div>", "The story"),
     "innocent names": ("<div class=a3d><h2 id=related-work>Work</h2>Text</div>", "Work\nText"),
+    "phrases": (
+        "<p>One<span class=ad>!</span>word <span class=ad>x</span> and<ins class=promo> y </ins>so"
+        "<p><span class=ad>z</span> on <span class=ad>z</span><pre>f()<span class=comment>#</span>",
+        "Oneword and so\non\nf()#",
+    ),
+    "misnamed": ("<div class=menu-open><article>The story</article></div>", "The story"),
     "hostile": ("a&#" + "9" * 5000 + ";<script>" + "</script " * 50_000, "a\ufffd"),
     "null": (None, ""),
     "empty": ("", ""),
@@ -88,6 +97,113 @@ def test_articles_of_any_length_share_a_layout_within_their_site():
     assert parse(short, "a").layout == parse(long, "a").layout != parse(long, "b").layout
 
 
+TITLE, BODY = "<h1>{title}</h1>", "<p>{one}</p><p>{two}</p>"
+WHOLE = "{title}\n{one}\n{two}"
+COOKIES = "This made-up site uses cookies, to which you agree by reading on."
+
+# The template of a site, and the text that is wanted from each of its pages.
+SITES = {
+    "wrapper": (f'<div class="site header-fixed"><article>{TITLE}{BODY}</article></div>', WHOLE),
+    "untitled": (f'<div class="menu-closed"><div>{BODY}</div></div>', "{one}\n{two}"),
+    "state": (f'<article class="post comments-open">{TITLE}{BODY}</article>', WHOLE),
+    "heading": (
+        f'<article>{TITLE}<h2 class="sub">Ingredients</h2>{BODY}</article>',
+        "{title}\nIngredients\n{one}\n{two}",
+    ),
+    "source": (
+        f'<article>{TITLE}{BODY}<p class="source">See <a href=/>{{other}}</a></p></article>',
+        WHOLE + "\nSee {other}",
+    ),
+    "header": (f"<div><header><h1><a href=/>{{title}}</a></h1></header><div>{BODY}</div></div>", WHOLE),
+    "thread": (
+        f'<div>{TITLE}<div class="b">{BODY}</div><div id="disqus_thread">{{other}}</div></div>',
+        WHOLE,
+    ),
+    "phrase": (f'<article>{TITLE}<p>{{one}} <span class="ad">{{other}}</span><p>{{two}}', WHOLE),
+    "notices": (f'<article>{TITLE}<div>{COOKIES}</div>{BODY}<p class="x">{COOKIES}', WHOLE),
+    "table": (
+        f"<div>{TITLE}{BODY}<table><tr><th>Name<td>{{other}}</table></div>",
+        WHOLE + "\nName\n{other}",
+    ),
+    "lead": (
+        f'<div>{TITLE}<div class="a">{{other}}</div><div class="b">{BODY}</div></div>',
+        "{title}\n{other}\n{one}\n{two}",
+    ),
+    "debate": (
+        f'<div>{TITLE}{{other}}</div><div class="comments">{BODY}</div>', "{title}\n{other}"
+    ),
+}
+
+
+def filled(template, seed):
+    sizes = {"title": 5, "one": 40, "two": 30, "other": 16}
+    return template.format(**{part: prose(f"{part}{seed}", size) for part, size in sizes.items()})
+
+
+def texts_of(spark, pages, **how):
+    rows = [(url, url, html) for url, html in pages.items()]
+    table = spark.createDataFrame(rows, "page_id string, url string, html string")
+    return {row.url: row.text for row in main_text.extract(table, **how).collect()}
+
+
+@pytest.fixture(scope="module")
+def site_texts(spark):
+    frame = "<nav><a href=/>Home</a></nav>{}<footer>Small print</footer>"
+    return texts_of(spark, {
+        f"//{name}/{seed}": frame.format(filled(template, seed))
+        for name, (template, _) in SITES.items() for seed in range(40)
+    })
+
+
+@pytest.mark.parametrize("name", SITES)
+def test_the_tree_overrules_misleading_markup(site_texts, name):
+    for seed in range(40):
+        assert site_texts[f"//{name}/{seed}"] == filled(SITES[name][1], seed)
+
+
+def test_only_merged_trees_tell_a_varying_advert_from_a_short_article(spark):
+    articles = {seed: prose(seed, 400 if seed % 2 else 5) for seed in range(1, 41)} | {0: ""}
+    pages = {
+        f"//{host}/{seed}": f"<div class=a>{prose(-1.5 - seed, 15)}</div>"
+        + (article and f"<div class=b>{article}</div>")
+        for seed, article in articles.items() for host in ("merged", seed)
+    }
+    texts = texts_of(spark, pages, trust_markup=False)
+    assert all(texts[f"//merged/{seed}"] == article for seed, article in articles.items())
+    assert not any(texts[f"//{seed}/{seed}"] == articles[seed] for seed in range(0, 41, 2))
+
+
+def test_entropies_equal_those_of_a_plainly_merged_tree(spark):
+    def page(seed):
+        boxes = "".join(f"<div>{prose(seed % (n + 2), 3 + n)}</div>" for n in range(seed % 4))
+        return f"<div>Menu</div><div>{boxes}<p>{prose(seed, 9)}</p>{'<p>Bye</p>' * (seed % 3)}</div>"
+
+    styles, spreads = defaultdict(Counter), defaultdict(Counter)
+
+    def merge(node, path):
+        elements = [c for c in node.children if isinstance(c, brute_force.Node) and c.tag]
+        styles[path][tuple(element.tag for element in elements)] += 1
+        texts = {child for child in node.children if isinstance(child, str)}
+        spreads[path].update(texts | {each.text() for each in elements if each.tag == "p"})
+        for place, box in enumerate(each for each in elements if each.tag == "div"):
+            merge(box, (*path, place))
+
+    rows = [(f"//site{seed % 5 == 0}/", page(seed)) for seed in range(60)]
+    for url, html in rows:
+        merge(brute_force.parse(html), (url,))
+    expected = []
+    for path, counts in styles.items():
+        pages, blocks = counts.total(), spreads[path]
+        presentation = -sum(n / pages * log(n / pages, pages + 1) for n in counts.values())
+        novel = sum(len(text) * (1 - log(n, pages + 1)) for text, n in blocks.items())
+        expected.append((pages, presentation, novel / (sum(map(len, blocks)) or 1)))
+
+    table = spark.createDataFrame(rows * 2, "url string, html string")
+    tree = main_text.style_tree(main_text.outlines_of(table))
+    found = tree.select("pages", "presentation", "content").collect()
+    assert sorted(found) == [pytest.approx(node, abs=1e-8) for node in sorted(expected)]
+
+
 def article_of(page):
     article = re.search("(?s)<article>(.*)</article>", page["html"])[1]
     blocks = (unescape(block).split() for block in re.split("<[^>]*>", article))
@@ -105,3 +221,8 @@ def test_the_sample_needs_no_telling_tags_or_classes(spark, larger_sample_dir):
     pages = jobs.read(spark, larger_sample_dir, "pages").withColumn("html", neutral)
     expected = map(article_of, stored(larger_sample_dir, "pages"))
     assert sorted(main_text.extract(pages).collect()) == sorted(expected)
+
+
+def test_the_tree_alone_extracts_the_sample(spark, larger_sample_dir):
+    texts = main_text.extract(jobs.read(spark, larger_sample_dir, "pages"), trust_markup=False)
+    assert sorted(texts.collect()) == sorted(map(article_of, stored(larger_sample_dir, "pages")))
