@@ -1,30 +1,33 @@
 """Nearest neighbours by multiprobe p-stable hashing (Datar et al., 2004; Lv et al., 2007).
 
-The rows are dealt into shards by id, and each shard has hash tables of its own. No bucket can then
-outgrow a task, and a row's vector is not copied for each table. Queries visit the shards in blocks.
+Every row is hashed once, and dealt into a shard by its id. That splits a crowded bucket over tasks,
+and keeps one copy of each vector however many tables there are. A query's probes are joined, as bare
+numbers, to a directory of the shards that hold each bucket. Its vector then goes to those shards
+only. Where buckets separate the rows, the work so grows with the rows plus the queries.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import repeat
+from functools import cached_property
+from itertools import groupby
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doorstep.llm.batches import offsets_of
-from doorstep.llm.vectors import is_usable, matrix
+from doorstep.llm.batches import lists_of, offsets_of
+from doorstep.llm.vectors import is_usable, matrix, split_by
 from doorstep.operators.latest import first_per
+from doorstep.session import shuffle_tasks
 from doorstep.workspace import stage
 
-# Takes the vectors of some queries and of a shard, and gives each query's candidate rows.
-_Candidates = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
-
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-_QUERIES_AT_ONCE = 64
+_HASHED_AT_ONCE = 256
 _CALIBRATION_TRIALS = 4096
 
 # Beyond this multiple of the radius that they were made for, the tables miss too much.
@@ -76,27 +79,25 @@ class HashTables:
             costs, buckets = (np.take_along_axis(both, cheapest, 1) for both in (costs, buckets))
         return buckets
 
-    def candidates(self, queries: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """Indexes the rows, and gives for each query those in any bucket that it probes."""
-        random = np.random.default_rng([self.seed, rows.shape[1]])
-        lines = random.standard_normal((self.tables, rows.shape[1], self.projections)) / self.width
+    def homes(self, rows: np.ndarray) -> np.ndarray:
+        """Each row's bucket in every table. No two tables have a bucket's number in common."""
+        positions, salts = self._project(rows)
+        return self.buckets(positions) + salts
+
+    def probed(self, queries: np.ndarray) -> np.ndarray:
+        """The buckets that each query looks into, table after table."""
+        positions, salts = self._project(queries)
+        sequences = self.probe_sequences(positions.reshape(-1, self.projections))
+        by_table = sequences.reshape(len(queries), self.tables, -1) + salts[:, None]
+        return by_table.reshape(len(queries), -1)
+
+    def _project(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors' positions by table and projection, and a random number for each table."""
+        random = np.random.default_rng([self.seed, vectors.shape[1]])
+        lines = random.standard_normal((self.tables, vectors.shape[1], self.projections))
         shifts = random.random((self.tables, 1, self.projections))
-        salts = random.integers(2**63, size=(self.tables, 1))
-        keys = salts + [self.buckets(rows @ line + shift) for line, shift in zip(lines, shifts)]
-        order = keys.argsort(axis=None)
-        keys, members = keys.ravel()[order], order % len(rows)
-
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            positions = (queries[first : first + _QUERIES_AT_ONCE] @ lines + shifts).swapaxes(0, 1)
-            sequences = self.probe_sequences(positions.reshape(-1, self.projections))
-            for probed in sequences.reshape(len(positions), self.tables, -1) + salts:
-                starts = keys.searchsorted(probed.ravel())
-                sizes = keys.searchsorted(probed.ravel(), side="right") - starts
-                offsets = offsets_of(sizes)
-                entries = np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-                merged = np.zeros(len(rows), bool)
-                merged[members[entries]] = True
-                yield np.flatnonzero(merged)
+        positions = (vectors @ (lines / self.width) + shifts).swapaxes(0, 1)
+        return positions, random.integers(2**63, size=self.tables)
 
     def _strides(self) -> np.ndarray:
         return np.random.default_rng(self.seed).integers(2**63, size=self.projections) | 1
@@ -115,7 +116,64 @@ class Search:
     pilot_rows: int = 64
     hashing: HashTables = HashTables()
     shard_rows: int = 16_384
-    block_queries: int = 16_384
+
+
+@dataclass(frozen=True)
+class Index:
+    """Usable vectors, each with one of so many ``shards`` and, once hashed, its ``buckets``."""
+
+    rows: DataFrame
+    shards: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, shard_rows: int) -> Self:
+        rows = _usable(vectors)
+        shards = math.ceil(rows.count() / shard_rows) or 1
+        return cls(rows.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards))), shards)
+
+    def hashed(self, tables: HashTables) -> Self:
+        return replace(self, rows=stage(_with_buckets(self.rows, tables.homes)))
+
+    def visits(self, queries: DataFrame, tables: HashTables) -> DataFrame:
+        """Each query with each ``shard`` that has rows in a bucket it probes, and those ``buckets``."""
+        bucket = F.explode("buckets").alias("bucket")
+        directory = self.rows.select("shard", bucket).distinct()
+        hits = _with_buckets(queries, tables.probed).select("vec_id", bucket).join(directory, "bucket")
+        routes = hits.groupBy("vec_id", "shard").agg(F.collect_list("bucket").alias("buckets"))
+        return queries.join(routes, "vec_id")
+
+    def scan(self, queries: DataFrame, k: int) -> DataFrame:
+        """Compares the queries with all rows."""
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1)))
+        return self.rerank(queries.withColumn("shard", every_shard), k)
+
+    def rerank(self, visits: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest candidates of each query, over all the shards that it visits.
+
+        A task holds one shard at a time, and streams that shard's visitors past it.
+        """
+        order = "shard", "dimensions", "is_visit"
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (piece for batch in batches for piece in split_by(batch, *order))
+            for _, own in groupby(pieces, lambda piece: piece[0][:-1]):
+                stored, shard = [], None
+                for (*_, is_visit), rows in own:
+                    if not is_visit:
+                        stored.append(rows)
+                    elif stored:
+                        shard = shard or _Shard(pa.Table.from_batches(stored))
+                        yield shard.nearest(rows, k)
+
+        both = self.rows.withColumn("is_visit", F.lit(0)).unionByName(
+            visits.withColumn("is_visit", F.lit(1)), allowMissingColumns=True
+        )
+        dealt = both.repartitionById(min(self.shards, shuffle_tasks(both)), "shard")
+        found = dealt.sortWithinPartitions(*order).mapInArrow(
+            search_shards, "query_id long, vec_id long, score double"
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
@@ -123,29 +181,33 @@ def nearest(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance, and
     ties go to the smaller id. A query does not find its own id, or vectors of another length. One
-    for which the tables hold too few rows within their reach is compared with all rows.
+    for which the tables hold too few rows within their reach is compared with all rows, and is
+    marked as ``full_scan``.
 
     Vectors that are null, zero or not finite take no part. Rows that share an id count once. Rows
-    without an id and further columns are ignored.
+    without an id and further columns are ignored, and an empty table gives no rows.
     """
-    queries, vectors = _usable(queries), _usable(vectors)
-    pilot = stage(vectors.orderBy(F.xxhash64("vec_id")).limit(search.pilot_rows))
-    furthest = _search(pilot, vectors, _all_rows, search).groupBy("query_id").agg(F.max("score"))
+    queries, index = _usable(queries), Index.of(vectors, search.shard_rows)
+    pilot = stage(index.rows.orderBy(F.xxhash64("vec_id")).limit(search.pilot_rows))
+    furthest = index.scan(pilot, search.k).groupBy("query_id").agg(F.max("score"))
     distances = [distance for _, distance in furthest.collect() if 0 < distance < math.inf]
     radius = float(np.quantile(distances or [1.0], 0.9))
 
     tables = search.hashing.fitted(radius, search.recall)
-    found = stage(_search(queries, vectors, tables.candidates, search))
+    hashed = index.hashed(tables)
+    found = stage(hashed.rerank(hashed.visits(queries, tables), search.k))
     in_reach = (F.col("rank") == search.k) & (F.col("score") <= _TRUSTED_REACH * radius)
     answered = found.where(in_reach).select("query_id")
+    found = found.join(answered, "query_id", "left_semi").withColumn("full_scan", F.lit(False))
     remote = stage(queries.join(answered.toDF("vec_id"), "vec_id", "left_anti"))
-    exact = _search(remote, vectors, _all_rows, search)
-    return found.join(answered, "query_id", "left_semi").unionByName(exact)
+    if remote.isEmpty():
+        return found
+    return found.unionByName(index.scan(remote, search.k).withColumn("full_scan", F.lit(True)))
 
 
 def exact_nearest(queries: DataFrame, vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """What ``nearest`` would give if it missed nothing, for measuring its recall."""
-    return _search(_usable(queries), _usable(vectors), _all_rows, search)
+    return Index.of(vectors, search.shard_rows).scan(_usable(queries), search.k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -154,47 +216,54 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return stage(rows.withColumn("dimensions", F.size("embedding")))
 
 
-def _all_rows(queries: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    return repeat(np.arange(len(rows)), len(queries))
-
-
-def _search(
-    queries: DataFrame, vectors: DataFrame, candidates: _Candidates, search: Search
-) -> DataFrame:
-    """Reranks the candidates of each block of queries in each shard, and merges the shards."""
-
-    def rerank(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        found = [_FOUND.empty_table()]
-        if len(asked) and len(shard):
-            shard = shard.sort_by("vec_id")
-            ids, rows, points = shard["vec_id"].to_numpy(), matrix(shard), matrix(asked)
-            query_ids = asked["vec_id"].to_numpy()
-            for own, point, near in zip(query_ids, points, candidates(points, rows)):
-                near = near[ids[near] != own]
-                scores = np.sqrt(((rows[near] - point) ** 2).sum(axis=1))
-                best = _least(scores, search.k)
-                columns = [np.full(len(best), own), ids[near[best]], scores[best]]
-                found.append(pa.table(columns, schema=_FOUND))
-        return pa.concat_tables(found).combine_chunks()
-
-    shards = math.ceil(vectors.count() / search.shard_rows)
-    blocks = math.ceil(queries.count() / search.block_queries)
-    tile = ["dimensions", "block", "shard"]
-    asked = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-    stored = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    found = asked.groupBy(*tile).cogroup(stored.groupBy(*tile))
-    found = found.applyInArrow(rerank, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= search.k)
-
-
-def _one_of(parts: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(max(parts, 1)))
-
-
-def _each_of(parts: int) -> Column:
-    return F.explode(F.slice(F.sequence(F.lit(0), F.lit(parts)), 1, parts))
+def _with_buckets(vectors: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, alike in (piece for batch in batches for piece in split_by(batch, "dimensions")):
+            for first in range(0, len(alike), _HASHED_AT_ONCE):
+                rows = alike[first : first + _HASHED_AT_ONCE]
+                buckets = buckets_of(matrix(rows))
+                offsets = np.arange(len(rows) + 1) * buckets.shape[1]
+                yield rows.append_column("buckets", lists_of(buckets.ravel(), offsets))
+
+    added = StructType.fromDDL("buckets array<long>")
+    return vectors.mapInArrow(add, StructType([*vectors.schema, *added]))
+
+
+class _Shard:
+    """The rows of one shard that have one length."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.rows = rows.sort_by("vec_id")
+        self.ids, self.vectors = self.rows["vec_id"].to_numpy(), matrix(self.rows)
+
+    def nearest(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Each visitor's nearest rows in its buckets, or among all if nothing is hashed."""
+        found, is_hashed = [], "buckets" in visits.column_names
+        for place, (own, point) in enumerate(zip(visits["vec_id"].to_numpy(), matrix(visits))):
+            is_candidate = self.ids != own
+            if is_hashed:
+                is_candidate &= self._is_in_any(visits["buckets"][place].values.to_numpy())
+            near = np.flatnonzero(is_candidate)
+            scores = np.sqrt(((self.vectors[near] - point) ** 2).sum(axis=1))
+            best = _least(scores, k)
+            found.append((np.full(len(best), own), self.ids[near[best]], scores[best]))
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), schema=_FOUND)
+
+    def _is_in_any(self, probed: np.ndarray) -> np.ndarray:
+        buckets, members = self._tables
+        starts = buckets.searchsorted(probed)
+        sizes = buckets.searchsorted(probed, side="right") - starts
+        offsets = offsets_of(sizes)
+        merged = np.zeros(len(self.ids), bool)
+        merged[members[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]] = True
+        return merged
+
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The entries of all tables: their buckets in order, and their rows."""
+        buckets = pc.list_flatten(self.rows["buckets"]).to_numpy()
+        order = buckets.argsort()
+        return buckets[order], order // (len(buckets) // len(self.ids))
 
 
 def _least(scores: np.ndarray, k: int) -> np.ndarray:

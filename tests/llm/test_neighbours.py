@@ -36,7 +36,8 @@ def test_clustered_rows_leave_few_candidates():
     random = np.random.default_rng(2)
     rows = np.repeat(random.normal(0, 1, (200, 32)), 20, axis=0) + random.normal(0, 0.1, (4000, 32))
     tables = neighbours.HashTables().fitted(radius=0.9, recall=0.97)
-    found = list(tables.candidates(rows[::20], rows))
+    homes = tables.homes(rows)
+    found = [np.flatnonzero(np.isin(homes, own).any(axis=1)) for own in tables.probed(rows[::20])]
     assert np.mean([np.sum(near // 20 == cluster) for cluster, near in enumerate(found)]) > 19
     assert np.mean([len(near) for near in found]) < 40
 
@@ -51,12 +52,28 @@ def test_ties_outliers_and_unusable_vectors(spark):
     table = documents(spark, rows, SCHEMA)
     queries = table.where("vec_id in (7, 250, 300, 301, 304) or vec_id >= 400")
 
-    search = neighbours.Search(shard_rows=90, block_queries=2, pilot_rows=30)
+    search = neighbours.Search(shard_rows=90, pilot_rows=30)
     expected = {n: ranked_by_hand(vectors, n)[:10] for n in (7, 250, 300, 301)}
-    assert lists_of(neighbours.nearest(queries, table, search)) == expected
+    result = neighbours.nearest(queries, table, search)
+    assert lists_of(result) == expected
+    assert {row.query_id for row in result.collect() if row.full_scan} == {300, 301}
     assert lists_of(neighbours.exact_nearest(queries, table, search)) == expected
 
 
+def test_queries_visit_no_more_shards_as_clustered_rows_grow(spark):
+    tables = neighbours.HashTables().fitted(radius=0.9, recall=0.97)
+    for clusters in 500, 2000:
+        random = np.random.default_rng(clusters)
+        rows = np.repeat(random.normal(0, 1, (clusters, 32)), 6, axis=0)
+        rows += random.normal(0, 0.1, rows.shape)
+        table = spark.createDataFrame(list(enumerate(rows.tolist())), SCHEMA)
+        index = neighbours.Index.of(table, shard_rows=50).hashed(tables)
+        visits = index.visits(index.rows.where("vec_id % 60 = 0").drop("shard", "buckets"), tables)
+        assert index.shards >= 60 and visits.count() <= 6.5 * clusters / 10
+        mates = index.rerank(visits, k=5).where("vec_id div 6 = query_id div 6")
+        assert mates.count() >= 0.95 * 5 * clusters / 10
+
+
 def test_recall_on_the_sample(spark, larger_sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in stored(larger_sample_dir, "embeddings")}
     found, hits = lists_of(jobs.nearest_vectors(spark, larger_sample_dir)), []
