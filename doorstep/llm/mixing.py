@@ -2,8 +2,9 @@
 
 A source whose target is 2.4 times its size gives two certain copies of every document, and a
 sample for the remaining 0.4. Pareto sampling fixes the number of documents drawn, not their words.
-So a sample of its own is drawn from each class of similar lengths, which brings the words to within
-a few documents of the target and keeps the source's mixture of short and long texts.
+So a sample of its own is drawn from each class of similar lengths, which keeps the source's mixture
+of short and long texts. The words then miss the target by a share that falls with the root of the
+number of documents.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,9 @@ from doorstep.workspace import stage
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# Lengths within a class differ by up to 41%, in a source of any size.
+_CLASSES_PER_DOUBLING = 2
+
 # A rate this close below a whole number is that number, less a rounding error.
 _ROUNDING = 1e-12
 
@@ -42,7 +46,8 @@ def plan_mix(
 
     Null is a source like any other, and one without a weight gives nothing. A text without words,
     null included, is never taken. Rows that share an id count once, rows without an id are left
-    out, and ties go to the smaller id. Further columns are ignored.
+    out, and ties go to the smaller id. A text of any length is counted whole, in the JVM, and only
+    its size is shuffled. Further columns are ignored, and an empty table gives no rows.
     """
     # Inside a struct, a null source equals itself in joins.
     source = F.struct("source").alias("source")
@@ -51,21 +56,17 @@ def plan_mix(
     sized = first_per(sized.dropna(subset="doc_id"), ["doc_id"], ["variant"]).drop("variant")
     sized = stage(sized)
 
-    totals = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("documents")
-    )
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.groupBy(source).agg(F.max("weight").alias("weight"))
     sources = stage(totals.join(weights, "source", "left").fillna({"weight": 0}))
     targets = _with_targets(sources, share, max_copies)
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     whole = F.floor(rate + _ROUNDING)
-    # The miss grows as the root of the number of documents, so classes narrow at that rate.
-    classes_per_doubling = F.least(F.ceil(F.sqrt("documents") / 8), F.lit(64))
     classed = look_up(sized, targets, ["source"]).withColumns(
         {
             "whole": F.when(F.col("size") > 0, whole).otherwise(0),
             "fraction": rate - whole,
-            "size_class": F.coalesce(F.floor(F.log2("size") * classes_per_doubling), F.lit(-1)),
+            "size_class": F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING), F.lit(-1)),
         }
     )
 
@@ -112,7 +113,7 @@ def _sample_sizes(classed: DataFrame) -> DataFrame:
     """The number of documents to draw from each size class of each source.
 
     Going from long texts to short ones, the words that rounding gains or loses are passed on to
-    the next class. A source has at most 64 classes for each doubling of length.
+    the next class. A source has no more than some sixty classes.
     """
     square = F.col("size").cast("decimal(18, 0)") * F.col("size").cast("decimal(18, 0)")
     mean = F.sum("size") / F.count("*")

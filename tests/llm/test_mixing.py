@@ -1,9 +1,11 @@
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from doorstep.llm import jobs, mixing
 from tests.llm.support import documents, stored, targets_by_hand
@@ -57,6 +59,45 @@ def test_sources_come_within_a_document_of_their_capped_targets(plan):
     assert {row.copies for row in rows if row.size == 0} == {0}
 
 
+def drawn_by_hand(sizes, fraction):
+    """The ids that a Pareto draw takes from each class of ``{doc_id: size}``, longest first."""
+    classes, owed, drawn = defaultdict(dict), 0, set()
+    for doc_id, size in sizes.items():
+        classes[math.floor(2 * math.log(size) / math.log(2))][doc_id] = size
+    for _, members in sorted(classes.items(), reverse=True):
+        total, mean = sum(members.values()), sum(members.values()) / len(members)
+        typical = fraction * mean + (1 - fraction) * sum(n * n for n in members.values()) / total
+        count = min(max(math.floor((owed + fraction * total) / typical + 0.5), 0), len(members))
+        owed += fraction * total - count * typical
+
+        def odds_ratio(doc_id):
+            seed = xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+            uniform, share = (xxh64_intdigest(bytes(4), seed) >> 11) / 2**53, count / len(members)
+            inclusion = share + share * (1 - share) * (members[doc_id] / mean - 1)
+            return uniform / (1 - uniform) * (1 - inclusion) / inclusion
+
+        drawn.update(sorted(members, key=odds_ratio)[:count] if count else ())
+    return drawn
+
+
+def test_the_documents_are_those_of_a_plain_pareto_draw(plan):
+    rows = [row for row in plan.collect() if row.size]
+    for source in COUNTS:
+        own = [row for row in rows if row.source == source]
+        whole, fraction = divmod(own[0].target / own[0].source_size, 1)
+        drawn = drawn_by_hand({row.doc_id: row.size for row in own}, fraction)
+        assert all(row.copies == whole + (row.doc_id in drawn) for row in own)
+
+
+def test_equal_ranks_go_to_the_smaller_ids_and_a_long_text_counts_whole(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_pareto_rank", lambda seed: F.col("size") * 0.0)
+    rows = [(n, "a", "w " * 500_000) for n in (8, 3, 5, 9)]
+    docs = documents(spark, rows, SCHEMA)
+    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, [1]), share=0.5)
+    taken = {row.doc_id: row.copies * row.size for row in plan.collect()}
+    assert taken == {3: 500_000, 5: 500_000, 8: 0, 9: 0}
+
+
 def test_the_mix_does_not_depend_on_partitioning(docs, weights, plan):
     assert set(mixing.plan_mix(docs.repartition(5), weights).collect()) == set(plan.collect())
 
