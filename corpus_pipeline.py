@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given, whatever those are called.
-An empty table passes through every stage as an empty table.
+An empty table passes through every stage as an empty table. No stage cuts or skips a long text; the
+one that needs most memory for it is the encoding, at about twenty times its size.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -22,7 +22,11 @@ _PIECE_IDS = 2**20
 
 
 def encode(text: ColumnOrName, automaton: Automaton) -> Column:
-    """The ids of the whole text; none for a null or empty one. A special string gives its id."""
+    """The ids of the whole text; none for a null or empty one. A special string gives its id.
+
+    A text of any length is encoded by one task, at about twenty times its size in memory. Each row
+    is encoded on its own, so repeated rows stay repeated and an empty table stays empty.
+    """
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

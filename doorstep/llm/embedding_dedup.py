@@ -75,7 +75,8 @@ def near_duplicates(vectors: DataFrame, join: SubspaceJoin) -> DataFrame:
     one, and tasks return counts and spanning edges, never the pairs themselves.
 
     A vector links with nothing if its label is null, or it is null, zero or not finite. Rows that
-    share an id count once. Rows without an id and further columns are ignored.
+    share an id count once. Rows without an id and further columns are ignored, and an empty table
+    gives no rows.
     """
     can_link = is_usable("embedding") & F.isnotnull("label")
     digest = F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))

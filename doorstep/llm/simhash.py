@@ -101,7 +101,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     Documents link when their fingerprints differ in at most ``max_distance`` bits, so all texts
     without words do. ``component_id`` is the least id reachable by links. Rows that share an id
-    count once, with their least fingerprint. Rows without an id and further columns are ignored.
+    count once, with their least fingerprint. Rows without an id and further columns are ignored,
+    and an empty table gives no rows. A text of any length is read whole by one task, and only its
+    fingerprint is shuffled.
     """
     prints = docs.dropna(subset="doc_id").select("doc_id", fingerprint("text", shingle_words))
     prints = prints.toDF("doc_id", "fingerprint").groupBy("doc_id")

@@ -31,7 +31,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, max_common: int = 2**2
     task and joined there. All others are joined in a shuffle. The bound never changes a count.
 
     A null text counts as empty, and a special string as one token. Repeated rows give one row,
-    different texts under one id (null included) a row each. Further columns are ignored.
+    different texts under one id (null included) a row each. Further columns are ignored, and an
+    empty table gives no rows. A text of any length is read whole by one task, which takes about
+    twenty times its size in memory.
     """
     texts = docs.select(F.col("doc_id").cast("long"), sound_text("text").alias("text"))
     pieces = stage(piece_counts(texts, vocabulary))

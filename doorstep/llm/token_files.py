@@ -45,7 +45,8 @@ def write_tokens(
 
     ``end_id`` follows every document, and is all there is of a null or empty text. Every row is
     stored: null ids come first, and rows that share an id follow each other. Further columns are
-    ignored. An empty table makes an empty store.
+    ignored. An empty table makes an empty store. A text of any length is encoded whole by one task,
+    at about twenty times its size in memory, and its ids may fill any number of blocks.
     """
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

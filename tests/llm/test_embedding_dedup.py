@@ -61,6 +61,13 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch, join, in_regions
     assert len({degree for _, degree, _ in expected}) > 30
 
 
+@pytest.mark.parametrize(("threshold", "links"), [(0.5, 1), (np.nextafter(0.5, 1), 0)])
+def test_a_cosine_exactly_at_the_threshold_links(spark, threshold, links):
+    table = documents(spark, [(1, [2.0, 0.0, 0.0, 0.0], 1), (2, [3.0] * 4, 1)], SCHEMA)
+    result = embedding_dedup.near_duplicates(table, SubspaceJoin(float(threshold)))
+    assert sorted(result.collect()) == [(1, links, 1), (2, links, 2 - links)]
+
+
 def test_a_fine_grid_brings_together_few_pairs_but_all_in_range():
     block, budget = np.random.default_rng(0).normal(0, 1 / 8, (1500, 4)), 0.14 / 16
     rows, cells, at_home = embedding_dedup._grid(block, budget, 12, np.quantile)
