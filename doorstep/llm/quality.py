@@ -5,6 +5,7 @@ and their states are averaged after each epoch (McDonald et al., 2010).
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -40,12 +41,11 @@ class Training:
     """How a classifier is fitted.
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. Each task learns about
-    ``shard_examples`` of them, and goes over a short shard until it has made ``min_updates``.
+    ``shard_examples`` of them. Every example is learned once in each of the ``epochs``.
     """
 
     max_examples: int = 50_000
     shard_examples: int = 4_000
-    min_updates: int = 2_000
     epochs: int = 3
     hash_bits: int = 18
     longest_ngram: int = 2
@@ -71,7 +71,8 @@ class Classifier:
     def score(self, text: ColumnOrName) -> Column:
         """The probability of label 1, from the whole text and nothing else.
 
-        A null or empty text has no n-grams, so it scores the intercept alone.
+        A null or empty text has no n-grams, so it scores the intercept alone. A text of any length
+        is read a megabyte at a time, which changes no score.
         """
         weights, training = self.weights, self.training
 
@@ -89,9 +90,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     """Learns ``labels`` (doc_id, label) from the texts of ``docs`` (doc_id, text).
 
     Labels other than 0 and 1, labels without a document and all further columns are ignored.
-    Repeated rows count once. Without any example, every text scores 0.5.
+    Repeated rows count once. Without any example, as from an empty table, every text scores 0.5.
     """
-    known = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
+    label = F.col("label")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.cast("int")).distinct()
     # Each task keeps about its share of the least hashes, so that few meet in the final choice.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
     likely = known.where(draw < 2 * training.max_examples)
@@ -101,18 +103,17 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     state = np.zeros((2, 2**training.hash_bits + 1))
     if count := examples.count():
         shards = math.ceil(count / training.shard_examples)
-        passes = math.ceil(training.min_updates * shards / count)
         dealt = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         shuffled = dealt.repartitionByRange(shards, "shard").sortWithinPartitions(
             "shard", F.xxhash64("doc_id", "text", "label")
         )
         shuffled = materialize(shuffled)
         for _ in range(training.epochs):
-            state = _epoch(shuffled, state, passes, training)
+            state = _epoch(shuffled, state, training)
     return Classifier(_weights(state, training), training)
 
 
-def _epoch(examples: DataFrame, start: np.ndarray, passes: int, training: Training) -> np.ndarray:
+def _epoch(examples: DataFrame, start: np.ndarray, training: Training) -> np.ndarray:
     """The mean of the states that the shards reach from ``start``.
 
     Tasks average it segment by segment, so one state is collected however many shards there are.
@@ -128,8 +129,7 @@ def _epoch(examples: DataFrame, start: np.ndarray, passes: int, training: Traini
             state = start.copy()
             for _, rows in own:
                 features = _features(rows["text"], training)
-                for _ in range(passes):
-                    _follow_leader(state, features, rows["label"].to_pylist(), training)
+                _follow_leader(state, features, rows["label"].to_pylist(), training)
             cuts = range(_SEGMENT_LENGTH, state.size, _SEGMENT_LENGTH)
             for segment, values in enumerate(np.split(state.astype(np.float32).ravel(), cuts)):
                 yield pa.record_batch({"segment": [segment], "shard": [shard], "values": [values]})
@@ -171,28 +171,62 @@ def _logistic(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
 
 
-def _features(texts: pa.Array, training: Training) -> _SparseRows:
+def _features(texts: pa.Array, training: Training, window: int = _PIECE_BYTES) -> _SparseRows:
     """Each text's n-gram buckets, valued at the root of their frequency, and the intercept."""
+    width, is_long = 2**training.hash_bits + 1, pc.greater(pc.binary_length(texts), window)
+    words, owners = _words(pc.if_else(is_long, "", texts))
+    intercepts = np.arange(1, len(texts) + 1) * width - 1
+    cells = np.concatenate([intercepts, *_ngram_cells(words, owners, training)])
+    cells, counts = np.unique(cells, return_counts=True)
+    lengths = np.bincount(owners, minlength=len(texts))
+    for row in np.flatnonzero(is_long):
+        totals, lengths[row] = _count_in_windows(texts[row], training, window)
+        filled, at = np.flatnonzero(totals), cells.searchsorted(row * width)
+        cells = np.insert(cells, at, row * width + filled)
+        counts = np.insert(counts, at, totals[filled])
+
+    rows, buckets = np.divmod(cells, width)
+    values = np.sqrt(counts / np.where(buckets == width - 1, 1, lengths[rows]))
+    return _SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), buckets, values)
+
+
+def _count_in_windows(text: pa.Scalar, training: Training, window: int) -> tuple[np.ndarray, int]:
+    """The count of each bucket, and the number of words.
+
+    Each window is read behind the last words of the one before, whose own n-grams are taken off.
+    """
+    totals, length = np.zeros(2**training.hash_bits, np.int64), 0
+
+    def counted(words: pa.Array) -> np.ndarray:
+        cells = _ngram_cells(words, np.zeros(len(words), np.int64), training)
+        return sum(np.bincount(buckets, minlength=len(totals)) for buckets in cells)
+
+    before = pa.array([], pa.string())
+    for piece in re.finditer(rb"(?s).{1,%d}\S*" % window, text.as_buffer()):
+        own, _ = _words(pa.array([piece[0]], pa.string()))
+        words = pa.concat_arrays([before, own])
+        totals += counted(words) - counted(before)
+        before, length = words[-training.longest_ngram :], length + len(own)
+    return totals, length
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and the number of the text that each is in."""
     split = pc.utf8_split_whitespace(texts)
     filled = pc.not_equal(split.flatten(), "")
-    words = split.flatten().filter(filled).dictionary_encode()
-    owners = pc.list_parent_indices(split).filter(filled).to_numpy()
-    width = 2**training.hash_bits + 1
+    return split.flatten().filter(filled), pc.list_parent_indices(split).filter(filled).to_numpy()
 
-    cells = [np.arange(1, len(texts) + 1) * width - 1]
-    for hashes in _readings(words, owners):
+
+def _ngram_cells(words: pa.Array, owners: np.ndarray, training: Training) -> Iterator[np.ndarray]:
+    """For every n-gram, one number that tells its text and its bucket."""
+    width = 2**training.hash_bits + 1
+    for hashes in _readings(words.dictionary_encode(), owners):
         ngrams = np.zeros_like(hashes)
         for back in range(min(training.longest_ngram, len(hashes))):
             ngrams = (ngrams[: len(hashes) - back] + hashes[back:]) * _FOLD
             buckets = (ngrams >> np.uint64(64 - training.hash_bits)).view(np.int64)
             in_one_text = owners[: len(ngrams)] == owners[back:]
-            cells.append((owners[back:] * width + buckets)[in_one_text])
-
-    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    rows, buckets = np.divmod(cells, width)
-    lengths = np.bincount(owners, minlength=len(texts))
-    values = np.sqrt(counts / np.where(buckets == width - 1, 1, lengths[rows]))
-    return _SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), buckets, values)
+            yield (owners[back:] * width + buckets)[in_one_text]
 
 
 def _readings(words: pa.DictionaryArray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

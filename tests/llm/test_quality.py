@@ -1,8 +1,13 @@
 import math
+import zlib
+from collections import Counter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from doorstep.llm import jobs, quality
 from tests.llm.support import ODD_TEXTS, documents, prose, stored
@@ -26,7 +31,7 @@ def test_shards_learn_what_holds_for_unseen_texts(spark):
     odd_labels = [(900, None), (901, 7), (None, 1), (999, 0), (1, 1)]
     docs = documents(spark, [row[:2] for row in known * 2] + [(900, "x"), (901, None), (None, "y")])
     labels = documents(spark, [row[::2] for row in known] + odd_labels, "doc_id long, label int")
-    training = quality.Training(max_examples=200, shard_examples=70, min_updates=200)
+    training = quality.Training(max_examples=200, shard_examples=70)
     classifier = quality.train(docs, labels, training)
 
     unseen = [example(seed) for seed in range(1000, 1060)]
@@ -71,6 +76,41 @@ def test_features_do_not_depend_on_neighbouring_texts():
     assert together.values.tolist() == [value for rows in alone for value in rows.values]
 
 
+def features_by_hand(text):
+    def shape(word):
+        marks = ("A" if c.isupper() else "a" if c.isalpha() else "9" if c.isdigit() else c for c in word)
+        return "".join(mark if mark in "Aa9" else "".join(run) for mark, run in groupby(marks))
+
+    words, counts, fold = text.split(), Counter(), 0x9E3779B97F4A7C15
+    spellings = [xxh3_64_intdigest(word.lower().encode()) for word in words]
+    shapes = [~xxh3_64_intdigest(shape(b).encode()) + (a == b) for a, b in pairwise([None, *words])]
+    for hashes in spellings, shapes:
+        ngrams = [*hashes, *(one * fold + other for one, other in pairwise(hashes))]
+        counts.update((ngram * fold % 2**64) >> 46 for ngram in ngrams)
+    return {bucket: math.sqrt(n / len(words)) for bucket, n in counts.items()} | {2**18: 1.0}
+
+
+@pytest.mark.parametrize("window", [1, 50, 2**20])
+def test_features_equal_a_plain_count_in_windows_of_any_size(window):
+    texts = ["", "so so so SO  so, 42nd Ünï\xa0中文 --- " * 2, " " * 60, prose(1, 30), "end"]
+    rows = quality._features(pa.array(texts), quality.Training(), window)
+    for text, (first, end) in zip(texts, pairwise(rows.offsets), strict=True):
+        assert dict(zip(rows.buckets[first:end], rows.values[first:end])) == features_by_hand(text)
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    def is_held_out(doc_id):
+        return zlib.crc32(str(doc_id).encode()) % 3 == 1
+
+    labels = stored(sample_dir, "labels")
+    flipped = [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    scored = sorted(jobs.quality_scores(spark, sample_dir).collect())
+    assert all(row.held_out == is_held_out(row.doc_id) for row in scored)
+    assert sorted(jobs.quality_scores(spark, str(tmp_path)).collect()) == scored
+
+
 def test_without_examples_every_text_scores_a_half(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     classifier = quality.train(docs, spark.createDataFrame([], "doc_id long, label int"))
