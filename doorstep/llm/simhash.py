@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from doorstep.functions.text import ColumnOrName, or_empty
 from doorstep.llm.tiles import Forest, deal_into_tiles
 from doorstep.operators.components import with_component
-from doorstep.operators.joins import look_up
+from doorstep.operators.joins import cannot_match, look_up, might_match
 from doorstep.operators.latest import first_per
 from doorstep.workspace import stage
 
@@ -145,10 +145,19 @@ def link_fingerprints(
 
 
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each group that ``near_duplicates`` found."""
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
-    return first_per(rows, ["doc_id"], [F.xxhash64("row.text")]).select("row.*")
+    """One row of ``docs``, with all its columns, for each group that ``near_duplicates`` found.
+
+    Only rows that may have to go are shuffled. The others stay in the task that reads them.
+    """
+    rows = docs.select("doc_id", F.struct("*").alias("row")).where(F.isnotnull("doc_id"))
+    counted = rows.groupBy("doc_id").count().join(groups, "doc_id", "left")
+    judged = counted.withColumn("goes", ~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    affected = stage(judged.where("goes OR count > 1").select("doc_id", "goes"))
+    staying = look_up(
+        might_match(rows, affected, ["doc_id"]), affected.where("goes"), ["doc_id"], "left_anti"
+    )
+    once_each = first_per(staying, ["doc_id"], [F.xxhash64("row.text")])
+    return cannot_match(rows, affected, ["doc_id"]).union(once_each).select("row.*")
 
 
 def _signed(mask: int) -> int:
