@@ -3,7 +3,8 @@
 Every row is hashed once, and dealt into a shard by its id. That splits a crowded bucket over tasks,
 and keeps one copy of each vector however many tables there are. A query's probes are joined, as bare
 numbers, to a directory of the shards that hold each bucket. Its vector then goes to those shards
-only. Where buckets separate the rows, the work so grows with the rows plus the queries.
+only. Where buckets separate the rows, the work so grows with the rows plus the queries. Evenly
+spread vectors have candidates in every shard, and then it grows with their product.
 """
 
 import math
@@ -28,6 +29,7 @@ from doorstep.workspace import stage
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _HASHED_AT_ONCE = 256
+_BANK_SHARDS = 64
 _CALIBRATION_TRIALS = 4096
 
 # Beyond this multiple of the radius that they were made for, the tables miss too much.
@@ -135,12 +137,26 @@ class Index:
         return replace(self, rows=stage(_with_buckets(self.rows, tables.homes)))
 
     def visits(self, queries: DataFrame, tables: HashTables) -> DataFrame:
-        """Each query with each ``shard`` that has rows in a bucket it probes, and those ``buckets``."""
-        bucket = F.explode("buckets").alias("bucket")
-        directory = self.rows.select("shard", bucket).distinct()
-        hits = _with_buckets(queries, tables.probed).select("vec_id", bucket).join(directory, "bucket")
-        routes = hits.groupBy("vec_id", "shard").agg(F.collect_list("bucket").alias("buckets"))
-        return queries.join(routes, "vec_id")
+        """Each query with each ``shard`` that has candidates for it, and the ``buckets`` to try.
+
+        The directory has one entry for a bucket in a whole bank of shards, with a bit for each.
+        """
+        bucket, holders = F.explode("buckets").alias("bucket"), F.bit_or("holders").alias("holders")
+        entries = self.rows.select(
+            bucket,
+            F.floor(F.col("shard") / _BANK_SHARDS).cast("int").alias("bank"),
+            F.expr(f"shiftleft(1L, shard % {_BANK_SHARDS})").alias("holders"),
+        )
+        directory = entries.groupBy("bucket", "bank").agg(holders)
+        probes = _with_buckets(queries, tables.probed).select("vec_id", bucket)
+        routes = probes.join(directory, "bucket").groupBy("vec_id", "bank").agg(
+            holders, F.collect_list("bucket").alias("buckets")
+        )
+        places = F.sequence(F.lit(0), F.lit(_BANK_SHARDS - 1))
+        place = F.explode(F.filter(places, lambda place: F.bit_get("holders", place) == 1))
+        shard = F.col("bank") * _BANK_SHARDS + F.col("place")
+        routed = queries.join(routes, "vec_id").withColumn("place", place)
+        return routed.select(*queries.columns, shard.alias("shard"), "buckets")
 
     def scan(self, queries: DataFrame, k: int) -> DataFrame:
         """Compares the queries with all rows."""
