@@ -86,15 +86,20 @@ def _decision_lists(outcomes: DataFrame, candidates: list[Rule]) -> list[Rule]:
 
 
 def _records(outcomes: DataFrame, chosen: list[int]) -> list[Row]:
-    """Each rule's ``hits`` and ``tries`` where no chosen rule fires; the most reliable first."""
+    """Each rule's ``hits`` and ``tries`` where no chosen rule fires; the best first.
+
+    Among the rules that are not clearly less reliable than another, that is the one that finds the
+    most. A narrow rule with a lucky record so does not displace a general one.
+    """
     left = outcomes.where(~F.arrays_overlap("fired", F.lit(chosen).cast("array<int>")))
     hits = F.sum(F.when(F.array_contains("right", F.col("rule")), F.col("count")))
     records = left.withColumn("rule", F.explode("fired")).groupBy("field", "rule").agg(
         hits.alias("hits"), F.sum("count").alias("tries")
     )
-    reliability, _ = wilson_interval(F.col("hits"), F.col("tries"))
-    rated = records.where(F.col("hits") >= _FEWEST_LISTINGS).withColumn("reliability", reliability)
-    return sorted(rated.collect(), key=lambda record: (-record.reliability, record.rule))
+    low, high = wilson_interval(F.col("hits"), F.col("tries"))
+    outdone = high < F.max(low).over(Window.partitionBy("field"))
+    rated = records.where(F.col("hits") >= _FEWEST_LISTINGS).withColumn("outdone", outdone)
+    return sorted(rated.collect(), key=lambda r: (r.outdone, -r.hits**2 / r.tries, r.rule))
 
 
 def agreement(readings: DataFrame, truth: str) -> dict[str, dict]:
