@@ -56,11 +56,9 @@ def rows_of(frame) -> list[dict]:
 
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).arrow().read_all().to_pylist()
 
 
