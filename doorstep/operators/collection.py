@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.numbers import is_digits
@@ -55,6 +55,11 @@ def in_sighting_order(firsts: DataFrame, slices: int | None = None) -> OrderedGr
     return OrderedGroups.of(firsts, ["run_id"], _SIGHTING_ORDER, slices)
 
 
+def sighting_order() -> Column:
+    """A value by which a run's ``first_sightings`` sort in the order in which it made them."""
+    return F.struct(*_SIGHTING_ORDER)
+
+
 def first_few(firsts: DataFrame, limit: int = TEST_RUN_IDS) -> DataFrame:
     """Each run's earliest ``first_sightings``. Tasks apply the limit before the shuffle."""
     position = F.row_number().over(Window.partitionBy("run_id").orderBy(*_SIGHTING_ORDER))

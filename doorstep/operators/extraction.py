@@ -109,12 +109,15 @@ def extract_listed(
     runs: DataFrame,
     postcodes: DataFrame,
     settings: Settings = DEFAULTS,
+    whole_runs: bool = False,
 ) -> DataFrame:
     """The entries of the work lists that give a raw row, with its columns.
 
-    Pages that no list asks for are dropped at the scan, before they are parsed.
+    Pages that no list asks for are dropped at the scan, before they are parsed. Lists of
+    ``whole_runs`` ask for nearly all pages of their runs, so for them only the run is tested.
     """
-    listings = _first_good(might_match(pages, work, RUN_LISTING), settings)
+    wanted = might_match(pages, work, ["run_id"] if whole_runs else RUN_LISTING)
+    listings = _first_good(wanted, settings)
     saved = listings.where(F.isnull("reason")).select("run_id", *RAW_COLUMNS)
     located = look_up(with_locations(work, runs, settings), saved, RUN_LISTING)
     return complete_located(located, postcodes)

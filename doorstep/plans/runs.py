@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.cleaning import clean_each, with_own_settings
-from doorstep.operators.collection import first_few, firsts_of_runs_that, in_sighting_order
+from doorstep.operators.collection import (
+    first_few,
+    firsts_of_runs_that,
+    in_sighting_order,
+    sighting_order,
+)
 from doorstep.operators.extraction import extract_listed
 from doorstep.operators.geocoding import known_postcodes
 from doorstep.operators.id_lists import listed_ids
@@ -26,7 +31,7 @@ from doorstep.sources import run_files
 from doorstep.sources.csv_files import write_csv_by, write_headers_by
 from doorstep.sources.id_files import read_id_lists, write_id_lists
 from doorstep.sources.tables import read_table, read_tables
-from doorstep.workspace import execution_folder, materialize, stage, write_and_read
+from doorstep.workspace import execution_folder, stage, write_and_read
 
 
 class _Stages(NamedTuple):
@@ -51,7 +56,9 @@ def full_run(
     """Takes every accepted search through all three stages, each with its own settings."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
     folder = execution_folder(spark, output_dir, "full")
-    stages = _work_through({"search": _all_ids(pages, runs)}, runs, data_dir, settings)
+    # The outputs show the order of the ids but not their numbers, which would take two shuffles.
+    ids = firsts_of_runs_that("search", pages, runs).withColumn("place", sighting_order())
+    stages = _work_through({"search": ids}, runs, data_dir, settings)
     return _write_outputs(stages, folder, with_ids=True).drop("place")
 
 
@@ -144,8 +151,8 @@ def _work_through(
     pages, answers = read_tables(runs.sparkSession, data_dir, "detail_pages", "geocode_responses")
     entries = (ids.select(*RUN_LISTING, "place") for ids in work_lists.values())
     work, own_settings = with_own_settings(reduce(DataFrame.union, entries), runs, settings)
-    work = materialize(work)
-    raw = stage(extract_listed(work, pages, runs, known_postcodes(answers), settings))
+    work, whole_runs = stage(work), list(work_lists) == ["search"]
+    raw = stage(extract_listed(work, pages, runs, known_postcodes(answers), settings, whole_runs))
     clean, failed = clean_each(raw, "run_id", own_settings, "place")
     report = _report(list(work_lists), runs, failed, listed=work, saved=raw, clean=clean)
     return _Stages(work, raw, clean, report)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from doorstep.functions.numbers import divide_down
 from doorstep.session import shuffle_tasks
@@ -13,17 +14,22 @@ EDITABLE_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-# A run or file is shared out among tasks in blocks of this many places.
+# A run or file is shared out among tasks in blocks of this many places, or seconds of crawling.
 _PLACES_PER_BLOCK = 100_000
+_SECONDS_PER_BLOCK = 3600
 
 
 def by_folder(rows: DataFrame, owner: str, place: str) -> DataFrame:
-    """Sorts rows across partitions by owner and by ``place``, a whole number unique within it.
+    """Sorts rows across partitions by owner and by ``place``, which is unique within it.
 
-    A small owner ends up in one file. A large one is written by many tasks, as files whose names
-    sort in the order of their rows. The number of tasks is fixed, because the cost lies in the
-    number of files and adaptive coalescing only looks at bytes.
+    A place is a whole number, or a struct that begins with ``fetched_at``. A small owner is one
+    block, and ends up in one file. A large one is written by many tasks, as files whose names sort
+    in the order of their rows. The number of tasks is fixed, because the cost lies in the number
+    of files and adaptive coalescing only looks at bytes.
     """
-    block = divide_down(F.col(place), _PLACES_PER_BLOCK)
+    if isinstance(rows.schema[place].dataType, IntegralType):
+        block = divide_down(F.col(place), _PLACES_PER_BLOCK)
+    else:
+        block = divide_down(F.unix_seconds(F.col(place)["fetched_at"]), _SECONDS_PER_BLOCK)
     ranged = rows.repartitionByRange(shuffle_tasks(rows), owner, block)
     return ranged.sortWithinPartitions(owner, place)
