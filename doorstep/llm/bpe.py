@@ -1,7 +1,7 @@
 """Encodes texts as BPE ids and decodes them again, with a compiled ``Automaton``.
 
 Both are column expressions, so they need no shuffle and treat every row on its own, repeated or
-not. Within a few megabytes of text, each distinct pre-token walks the automaton once.
+not. Within a megabyte of text, each distinct pre-token walks the automaton once.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,9 @@ from doorstep.llm import pre_tokens
 from doorstep.llm.automaton import Automaton
 from doorstep.llm.batches import from_bytes, offsets_of, runs, sound_text, text_pieces, to_bytes
 
-_PIECE_IDS = 2**20
+# A worker keeps the memory of its largest piece, and a round trip has two workers for each task.
+_PIECE_BYTES = 2**20
+_PIECE_IDS = 2**18
 
 
 def encode(text: ColumnOrName, automaton: Automaton) -> Column:
@@ -30,7 +32,7 @@ def encode(text: ColumnOrName, automaton: Automaton) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_pieces(batches):
+        for texts in text_pieces(batches, _PIECE_BYTES):
             words = pre_tokens.split(texts, automaton.specials)
             yield words.spell_with(automaton.encode(words.distinct))
 
