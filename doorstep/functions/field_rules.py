@@ -87,7 +87,7 @@ def tried_rules(html: Column, known: Column, rules: Sequence[Rule]) -> Column:
 
 def read_with_rules(html: Column, fields: Sequence[str], rules: Sequence[Rule]) -> Column:
     """For each field, the ``value`` and ``selector`` of its first rule that fires; else ``''``."""
-    named = {field: [(rule, str(rule)) for rule in rules if rule.field == field] for field in fields}
+    named = {name: [(rule, str(rule)) for rule in rules if rule.field == name] for name in fields}
 
     def read_fields(page: _Page) -> list[tuple]:
         def reading(field: str) -> tuple:

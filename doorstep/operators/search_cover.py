@@ -92,5 +92,6 @@ def without_spare_searches(offers: DataFrame) -> DataFrame:
         if needs.where(is_spare).isEmpty():
             return needs
         favourite = F.min(F.struct(is_spare, "pages", "search_url"))["search_url"]
-        held = look_up(offers, needs, ["search_url"]).groupBy("lot").agg(favourite.alias("search_url"))
-        offers = stage(look_up(offers, held.select("search_url").distinct(), ["search_url"]))
+        by_lot = look_up(offers, needs, ["search_url"]).groupBy("lot")
+        held = by_lot.agg(favourite.alias("search_url")).select("search_url").distinct()
+        offers = stage(look_up(offers, held, ["search_url"]))

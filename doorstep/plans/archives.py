@@ -48,7 +48,8 @@ def _stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_files(spark: SparkSession, html_dir: str) -> DataFrame:
     files, name = read_html_bytes(spark, html_dir), F.col("file_name")
-    kind = F.when(name.rlike(SAVED_SEARCH_PAGE), "search").when(name.rlike(SAVED_DETAIL_PAGE), "detail")
+    is_search, is_detail = name.rlike(SAVED_SEARCH_PAGE), name.rlike(SAVED_DETAIL_PAGE)
+    kind = F.when(is_search, "search").when(is_detail, "detail")
     pages = files.withColumns(
         {"page_kind": kind, "fetch_id": F.xxhash64(name), "run_id": F.lit(None).cast("bigint")}
     )

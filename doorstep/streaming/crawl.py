@@ -223,5 +223,5 @@ def _failed_runs(ids: DataFrame) -> DataFrame:
 
 
 def _warn_of(failed_runs: DataFrame) -> None:
-    for run_id, offending_id in failed_runs.toLocalIterator():
-        log.warning("Run %d gives no clean rows: its key cannot hide the id %s", run_id, offending_id)
+    for run_and_id in failed_runs.toLocalIterator():
+        log.warning("Run %d gives no clean rows: its key cannot hide the id %s", *run_and_id)
