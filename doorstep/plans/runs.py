@@ -10,10 +10,10 @@ An execution writes one folder, labelled ``full``, ``test`` or ``resume``, that
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorstep.operators.cleaning import clean_each, with_own_settings
+from doorstep.operators.cleaning import check, clean_row, fails_on_key, with_own_settings
 from doorstep.operators.collection import (
     first_few,
     firsts_of_runs_that,
@@ -23,6 +23,7 @@ from doorstep.operators.collection import (
 from doorstep.operators.extraction import extract_listed
 from doorstep.operators.geocoding import known_postcodes
 from doorstep.operators.id_lists import listed_ids
+from doorstep.operators.joins import look_up
 from doorstep.operators.run_requests import of_runs_that, validate_requests
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RUN_LISTING
 from doorstep.session import side_by_side
@@ -58,7 +59,7 @@ def full_run(
     folder = execution_folder(spark, output_dir, "full")
     # The outputs show the order of the ids but not their numbers, which would take two shuffles.
     ids = firsts_of_runs_that("search", pages, runs).withColumn("place", sighting_order())
-    stages = _work_through({"search": ids}, runs, data_dir, settings)
+    stages = _work_through({"search": ids}, runs, data_dir, settings, folder)
     return _write_outputs(stages, folder, with_ids=True).drop("place")
 
 
@@ -68,7 +69,7 @@ def trial_run(
     """Takes the first 50 ids of each test run through extraction and cleaning."""
     runs, pages = read_tables(spark, data_dir, "crawl_runs", "search_pages")
     folder = execution_folder(spark, output_dir, "test")
-    stages = _work_through({"test": _first_ids(pages, runs)}, runs, data_dir, settings)
+    stages = _work_through({"test": _first_ids(pages, runs)}, runs, data_dir, settings, folder)
     return _write_outputs(stages, folder, with_ids=True).withColumnRenamed("place", "position")
 
 
@@ -93,7 +94,7 @@ def resume_from_id_files(
     else:
         lines = read_table(spark, data_dir, "id_file_lines")
     folder = execution_folder(spark, output_dir, "resume")
-    stages = _work_through({"resume": _listed_ids(lines, runs)}, runs, data_dir, settings)
+    stages = _work_through({"resume": _listed_ids(lines, runs)}, runs, data_dir, settings, folder)
     return _write_outputs(stages, folder, with_ids=False).withColumnRenamed("place", "line_no")
 
 
@@ -115,8 +116,8 @@ def deliver_run_files(
         "test": _first_ids(pages, runs),
         "resume": _listed_ids(read_id_lists(spark, f"{folder}/id_files"), runs),
     }
-    stages = _work_through(work_lists, runs, data_dir, settings)
-    listing = write_and_read(stages.report, f"{folder}/report").where("listed > 0")
+    stages = _work_through(work_lists, runs, data_dir, settings, folder)
+    listing = stages.report.where("listed > 0")
     deliver = partial(run_files.deliver, folder=f"{folder}/output")
     side_by_side(
         spark,
@@ -142,56 +143,73 @@ def _listed_ids(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def _work_through(
-    work_lists: dict[str, DataFrame], runs: DataFrame, data_dir: str, settings: Settings
+    lists: dict[str, DataFrame], runs: DataFrame, data_dir: str, settings: Settings, folder: str
 ) -> _Stages:
-    """Extracts and cleans each action's work lists. The only wide rows staged are the raw ones.
+    """Extracts and cleans each action's work lists, and writes the ``report`` into ``folder``.
 
     Entries get their run's settings while they are narrow, and pass them on to their raw rows.
+    Each row is cleaned once, as it is extracted, and staged in both forms. A run with an id that its
+    key cannot obfuscate gives no clean rows.
     """
     pages, answers = read_tables(runs.sparkSession, data_dir, "detail_pages", "geocode_responses")
-    entries = (ids.select(*RUN_LISTING, "place") for ids in work_lists.values())
+    entries = (ids.select(*RUN_LISTING, "place") for ids in lists.values())
     work, own_settings = with_own_settings(reduce(DataFrame.union, entries), runs, settings)
-    work, whole_runs = stage(work), list(work_lists) == ["search"]
-    raw = stage(extract_listed(work, pages, runs, known_postcodes(answers), settings, whole_runs))
-    clean, failed = clean_each(raw, "run_id", own_settings, "place")
-    report = _report(list(work_lists), runs, failed, listed=work, saved=raw, clean=clean)
-    return _Stages(work, raw, clean, report)
+    work, whole_runs = stage(work), list(lists) == ["search"]
+    extracted = extract_listed(work, pages, runs, known_postcodes(answers), settings, whole_runs)
+    rows = stage(check(extracted, own_settings).select(
+        "run_id",
+        "place",
+        *RAW_COLUMNS,
+        clean_row(own_settings).alias("clean"),
+        F.when(fails_on_key(own_settings), F.col("property_id")).alias("offending_id"),
+    ))
+    report = write_and_read(_report(list(lists), runs, work, rows), f"{folder}/report")
+    failed_runs = report.where("outcome = 'bad_id'").select("run_id")
+    clean = look_up(rows.where(_is_kept()), failed_runs, ["run_id"], "left_anti")
+    raw = rows.drop("clean", "offending_id")
+    return _Stages(work, raw, clean.select("run_id", "place", "clean.*"), report)
+
+
+def _is_kept() -> Column:
+    """Every clean row has a price, so a scan need read no other field to tell."""
+    return F.isnotnull("clean.price")
 
 
 def _write_outputs(stages: _Stages, folder: str, with_ids: bool) -> DataFrame:
-    """Writes the folders that the module's docstring lists, and returns the clean rows."""
+    """Writes the ids, raw rows and clean rows of every run, and returns the clean rows."""
     spark, (work, raw, clean, report) = stages.work.sparkSession, stages
+    outcome = F.col("outcome")
+    no_raw_rows = report.where(outcome == "nothing_saved")
+    no_clean_rows = report.where(outcome.isin("nothing_saved", "done") & (F.col("clean") == 0))
+
+    def write(name: str, columns: tuple[str, ...], rows: DataFrame, without: DataFrame) -> None:
+        write_csv_by(rows, f"{folder}/{name}", columns, "run_id", "place")
+        write_headers_by(without, f"{folder}/{name}", columns, "run_id")
+
     writes = [
-        partial(write_and_read, report, f"{folder}/report"),
-        partial(write_csv_by, raw, f"{folder}/raw", RAW_COLUMNS, "run_id", "place"),
-        partial(write_csv_by, clean, f"{folder}/clean", CLEAN_COLUMNS, "run_id", "place"),
+        partial(write, "raw", RAW_COLUMNS, raw, no_raw_rows),
+        partial(write, "clean", CLEAN_COLUMNS, clean, no_clean_rows),
     ]
     if with_ids:
         writes.append(partial(write_id_lists, work, f"{folder}/ids", "place"))
-    report, *_ = side_by_side(spark, *writes)
-
-    outcome = F.col("outcome")
-    no_raw_rows = report.where(outcome == "nothing_saved")
-    no_clean_rows = report.where(outcome.isin("nothing_saved", "done") & (F.col("clean") == 0))
-    side_by_side(
-        spark,
-        lambda: write_headers_by(no_raw_rows, f"{folder}/raw", RAW_COLUMNS, "run_id"),
-        lambda: write_headers_by(no_clean_rows, f"{folder}/clean", CLEAN_COLUMNS, "run_id"),
-    )
+    side_by_side(spark, *writes)
     return clean
 
 
-def _report(
-    actions: list[str], runs: DataFrame, failed_runs: DataFrame, **stages: DataFrame
-) -> DataFrame:
+def _report(actions: list[str], runs: DataFrame, work: DataFrame, rows: DataFrame) -> DataFrame:
     """For each run with one of the actions, or refused: its rows at each stage and how it ended."""
-    rows = reduce(
-        DataFrame.union,
-        (each.select("run_id", F.lit(name).alias("stage")) for name, each in stages.items()),
-    )
-    counts = rows.groupBy("run_id").agg(
-        *(F.count_if(F.col("stage") == name).alias(name) for name in stages)
+    saved = rows.select("run_id", _is_kept().alias("kept"), "offending_id")
+    entries = saved.unionByName(work.select("run_id"), allowMissingColumns=True)
+    stages = {
+        "listed": F.count_if(F.isnull("kept")),
+        "saved": F.count("kept"),
+        "clean": F.count_if("kept"),
+    }
+    counts = entries.groupBy("run_id").agg(
+        *(count.alias(name) for name, count in stages.items()),
+        F.min("offending_id").alias("offending_id"),
     )
+    counts = counts.withColumn("clean", F.when(F.isnull("offending_id"), F.col("clean")))
     outcome = (
         F.when(F.isnull("action"), F.col("verdict"))
         .when(F.col("listed") == 0, "no_ids")
@@ -204,7 +222,6 @@ def _report(
         .where(F.isnull("action") | F.col("action").isin(actions))
         .join(counts, "run_id", "left")
         .fillna(0, list(stages))
-        .join(failed_runs, "run_id", "left")
         .select(
             "run_id",
             "action",
