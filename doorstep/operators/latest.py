@@ -6,7 +6,7 @@ as one row from each task, not as all of its rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.text import ColumnOrName
@@ -36,3 +36,9 @@ def newest_listings(raw: DataFrame, *fields: ColumnOrName) -> DataFrame:
     """
     rows = raw.select("property_id", *fields, *SCRAPE_ORDER)
     return last_per(rows, ["property_id"], SCRAPE_ORDER).drop(*SCRAPE_ORDER)
+
+
+def newest_stated(field: str) -> Column:
+    """An aggregate over raw rows: the field's newest value that is not blank, else null."""
+    is_stated = F.col(field).cast("string").rlike(r"(?U)\S")
+    return F.max_by(field, F.when(is_stated, F.struct(*SCRAPE_ORDER))).alias(field)

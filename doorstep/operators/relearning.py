@@ -10,13 +10,13 @@ No class, id or label is assumed. Only counts for each rule reach Spark's driver
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from doorstep.functions.field_rules import Rule, proposed_rules, tried_rules
 from doorstep.functions.proportions import wilson_interval
 from doorstep.operators.joins import look_up, might_match
-from doorstep.schemas import SCRAPE_ORDER
+from doorstep.operators.latest import newest_stated
 from doorstep.workspace import materialize, stage
 
 # One listing's value can turn up anywhere by chance.
@@ -29,12 +29,7 @@ _RELATIVE_PRECISION = 0.6
 
 def known_values(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Each listing's ``known`` values: the newest of each field that is not blank, else null."""
-
-    def newest(field: str) -> Column:
-        is_given = F.col(field).rlike(r"(?U)\S")
-        return F.max_by(field, F.when(is_given, F.struct(*SCRAPE_ORDER))).alias(field)
-
-    return raw.groupBy("property_id").agg(F.struct(*map(newest, fields)).alias("known"))
+    return raw.groupBy("property_id").agg(F.struct(*map(newest_stated, fields)).alias("known"))
 
 
 def learn_rules(pages: DataFrame, known: DataFrame, tried_per_field: int = 256) -> list[Rule]:

@@ -4,7 +4,8 @@ Two listings match if they have as many bedrooms and close prices, do not give d
 numbers, and either agree on all parts of some signature or share their wording. Each signature
 leaves out something that agents misspell, omit or reword, so a few of them together tolerate such
 differences. Listings with the same signature are linked in order of price, each to the next, which
-connects the same listings as all pairs of close prices would.
+connects the same listings as all pairs of close prices would. A postcode with a list of features is
+taken at any price, since prices get mistyped too.
 
 No rule depends on the size of the table. Address and rooms alone are not enough for any of them,
 since neighbours often have both in common.
@@ -25,7 +26,7 @@ from doorstep.functions.text import let, normal_form, or_empty, or_null
 from doorstep.operators.components import with_component
 from doorstep.operators.entities import shared_photos
 from doorstep.operators.joins import look_up
-from doorstep.operators.latest import first_per, newest_listings
+from doorstep.operators.latest import first_per, newest_stated
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.workspace import materialize, stage
 
@@ -36,6 +37,7 @@ class _Signature(NamedTuple):
     traits: tuple[str, ...]
     features: int = 0
     in_order: bool = False
+    at_any_price: bool = False
 
 
 _SIGNATURES = {
@@ -45,11 +47,13 @@ _SIGNATURES = {
     "street and features": _Signature(("district", "street"), features=2),
     "postcode and size": _Signature(("postcode", "floor_sq_ft")),
     "postcode and features": _Signature(("postcode",), features=2),
+    "postcode and feature list": _Signature(("postcode",), features=3, at_any_price=True),
     "facts and size": _Signature(("district", "kind", "tenure", "band", "floor_sq_ft")),
     "facts and features": _Signature(("district", "kind", "tenure", "band"), features=4),
     # An advert that withholds its address can only be told by a list that was copied as it stood.
     "size and copied features": _Signature(("kind", "floor_sq_ft"), features=3, in_order=True),
     "lease and copied features": _Signature(("kind", "lease"), features=3, in_order=True),
+    "facts and copied features": _Signature(("kind", "tenure", "band"), features=3, in_order=True),
     "copied features": _Signature(("kind",), features=5, in_order=True),
 }
 
@@ -84,7 +88,7 @@ def matching_listings(raw: DataFrame, price_tolerance: float = PRICE_TOLERANCE)
     ids, doors = ("one.property_id", "other.property_id"), (F.col("one.door"), F.col("other.door"))
     price, other_price = F.col("one.price"), F.col("other.price")
     ratio = F.greatest(price / other_price, other_price / price)
-    conflict = (doors[0] != doors[1]) | (ratio > 1 + price_tolerance)
+    conflict = (doors[0] != doors[1]) | ~_prices_agree(ratio, price_tolerance)
     doorless = F.array_compact(F.array(*map(F.when, map(F.isnull, doors), map(F.col, ids))))
     links = pairs.where(~F.coalesce(conflict, F.lit(False))).groupBy(
         F.least(*ids).alias("property_id"),
@@ -132,9 +136,13 @@ def similar_descriptions(listings: DataFrame) -> DataFrame:
 
 
 def _traits(raw: DataFrame) -> DataFrame:
-    """What each listing says of its home, in forms that survive retyping."""
+    """What each listing last said of its home, in forms that survive retyping.
+
+    A field that the newest crawl lost is taken from an earlier one.
+    """
     columns = *fields.DESCRIBING_COLUMNS, "council_tax_band", "broker_name", "property_description"
-    listings = newest_listings(raw, *columns, fields.floor_area().alias("floor_sq_ft"))
+    sightings = raw.withColumn("floor_sq_ft", fields.floor_area()).groupBy("property_id")
+    listings = sightings.agg(*map(newest_stated, [*columns, "floor_sq_ft"]))
     price = parse_price("price")
     full_postcode = F.when(district("postal_code_raw").isNotNull(), compact("postal_code_raw"))
     beds_in_title = or_null(F.regexp_extract("listing_name", r"(?i)\A\s*(\d+) bed", 1))
@@ -158,6 +166,12 @@ def _traits(raw: DataFrame) -> DataFrame:
     )
 
 
+def _prices_agree(ratio: Column, price_tolerance: float) -> Column:
+    """Whether a ``ratio`` of the higher price to the lower is small enough for the ``evidence``."""
+    decisive = [evidence for evidence, rule in _SIGNATURES.items() if rule.at_any_price]
+    return F.col("evidence").isin(decisive) | (ratio <= 1 + price_tolerance)
+
+
 def _with_like_wording(traits: DataFrame) -> DataFrame:
     """The adverts ``one`` and ``other`` with similar descriptions and as many bedrooms."""
     pairs = similar_descriptions(traits).toDF("one_id", "other_id")
@@ -173,13 +187,13 @@ def _with_equal_signatures(traits: DataFrame, price_tolerance: float) -> DataFra
     """For each signature, ``one`` advert and the ``other`` below it in price, or else without."""
     signed = materialize(_signed(traits))
     unpriced = F.max(F.when(F.isnull("price"), F.struct(*_ADVERT))).alias("unpriced")
-    # Most signatures occur once, and one that occurs in two districts does not identify a home.
-    is_telling = (F.count("*") > 1) & F.min("district").eqNullSafe(F.max("district"))
+    # Most signatures occur once, and one that occurs in two places does not identify a home.
+    is_telling = (F.count("*") > 1) & F.min("place").eqNullSafe(F.max("place"))
     signatures = signed.groupBy("signature").agg(unpriced, is_telling.alias("telling"))
     shared = look_up(signed, signatures.where("telling"), ["signature"])
     by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
 
-    is_close = F.col("price") / F.col("previous.price") <= 1 + price_tolerance
+    is_close = _prices_agree(F.col("price") / F.col("previous.price"), price_tolerance)
     other = F.when(F.isnull("price") | is_close, F.col("previous")).otherwise(F.col("unpriced"))
     pairs = by_price.with_neighbours(*_ADVERT).rows.select(
         F.struct(*_ADVERT).alias("one"), other.alias("other"), "evidence"
@@ -193,20 +207,25 @@ def _signed(traits: DataFrame) -> DataFrame:
     Each is signed once more with its door number or the lack of one, so that a neighbour whose
     price lies between those of two adverts cannot keep them apart.
     """
-    rows = traits.select(*_ADVERT, "district", F.inline(_signatures()))
+    rows = traits.select(*_ADVERT, F.inline(_signatures()))
     rows = rows.where(F.isnotnull("signature"))
     with_door = F.xxhash64("signature", F.coalesce("door", F.lit("none")))
     return rows.withColumn("signature", F.explode(F.array("signature", with_door)))
 
 
 def _signatures() -> Column:
-    """An array of ``evidence`` and ``signature``, the latter null where a trait is unknown."""
+    """An array of ``evidence``, ``place`` and ``signature``, which is null if a trait is unknown.
+
+    A signature's own postcode is its place, so a mistyped district cannot put it in two.
+    """
 
     def all_of(evidence: str, rule: _Signature) -> Column:
+        place = F.col("postcode" if "postcode" in rule.traits else "district").alias("place")
+
         def signed(*more: Column) -> Column:
             all_known = reduce(and_, map(F.isnotnull, rule.traits))
             signature = F.when(all_known, F.xxhash64(F.lit(evidence), "beds", *rule.traits, *more))
-            return F.struct(F.lit(evidence).alias("evidence"), signature.alias("signature"))
+            return F.struct(F.lit(evidence).alias("evidence"), place, signature.alias("signature"))
 
         if not rule.features:
             return F.array(signed())

@@ -135,7 +135,7 @@ def test_matching_without_photos_recovers_the_homes_that_photos_reveal(spark, la
         for groups in (truth, found)
     )
     agreed = len(true_pairs & found_pairs)
-    assert agreed >= 0.85 * len(true_pairs)
+    assert agreed >= 0.9 * len(true_pairs)
     # About a fifth of all relistings have new photos only, so this share cannot be much higher.
     assert agreed >= 0.8 * len(found_pairs)
 
@@ -241,6 +241,37 @@ def test_a_copied_list_places_a_withheld_address_unless_it_fits_two_districts(sp
     assert list(map(tuple, links)) == [("a", "b", 1.0, ["copied features"])]
 
 
+def test_a_size_that_a_later_crawl_lost_still_counts_but_not_a_corrected_one(spark, tmp_path):
+    def advert(name: str, month: int, size: str | None) -> dict:
+        return listing(
+            name,
+            property_address="Saddle Walk QX3",
+            square_footage_raw=size,
+            scrape_timestamp=f"2025-0{month}-01T00:00:00",
+        )
+
+    rows = [advert(name, 1, "921 sq ft") for name in "abcd"]
+    rows += [advert("b", 2, ""), advert("c", 2, None), advert("d", 2, "640 sq ft")]
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert sorted(link[:2] for link in links) == [("a", "b"), ("b", "c")]
+
+
+def test_a_postcode_and_a_list_of_features_outweigh_a_mistyped_price_or_district(spark, tmp_path):
+    def advert(name: str, district: str, price: int, features: str) -> dict:
+        return listing(
+            name,
+            property_address=f"Saddle Walk {district}",
+            postal_code_raw="QX3 2JR",
+            price=str(price),
+            features_json=json.dumps(list(features)),
+        )
+
+    rows = [advert("a", "QX3", 300_000, "abc"), advert("b", "QX8", 3_000_000, "cba")]
+    rows += [advert("x", "QX3", 300_000, "yz"), advert("y", "QX3", 3_000_000, "yz")]
+    links = entities.relisted_home_matching(spark, add_rows(tmp_path, raw_listings=rows)).collect()
+    assert list(map(tuple, links)) == [("a", "b", 10.0, ["postcode and feature list"])]
+
+
 def test_similar_descriptions_equal_all_pairs_whatever_else_the_table_holds(spark):
     chance = random.Random(9)
     sentences = [" ".join(chance.choices(ascii_lowercase, k=9)) for _ in range(90)]
