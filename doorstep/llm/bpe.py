@@ -1,6 +1,6 @@
 """Encodes texts as BPE ids and decodes them again, with a compiled ``Automaton``.
 
-Both are column expressions, so they need no shuffle and treat every row on its own, repeated or
+All are column expressions, so they need no shuffle and treat every row on its own, repeated or
 not. Within a megabyte of text, each distinct pre-token walks the automaton once.
 """
 
@@ -18,7 +18,7 @@ from doorstep.llm import pre_tokens
 from doorstep.llm.automaton import Automaton
 from doorstep.llm.batches import from_bytes, offsets_of, runs, sound_text, text_pieces, to_bytes
 
-# A worker keeps the memory of its largest piece, and a round trip has two workers for each task.
+# A worker keeps the memory of its largest piece.
 _PIECE_BYTES = 2**20
 _PIECE_IDS = 2**18
 
@@ -32,9 +32,7 @@ def encode(text: ColumnOrName, automaton: Automaton) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_pieces(batches, _PIECE_BYTES):
-            words = pre_tokens.split(texts, automaton.specials)
-            yield words.spell_with(automaton.encode(words.distinct))
+        return (_encoded(texts, automaton) for texts in text_pieces(batches, _PIECE_BYTES))
 
     return token_ids(sound_text(text))
 
@@ -48,26 +46,46 @@ def decode(ids: ColumnOrName, automaton: Automaton) -> Column:
 
     @F.arrow_udf("string")
     def spelt_text(lists: pa.Array) -> pa.Array:
-        texts = []
-        for values, offsets in _id_pieces(lists):
-            known = pa.array(values, mask=(values < 0) | (values >= len(labels)))
-            data, ends = to_bytes(labels.take(known))
-            spans = pairwise(ends[offsets].tolist())
-            texts += (str(data[first:end], "utf-8", "replace") for first, end in spans)
-        return pa.array(texts, pa.string())
+        return _decoded(lists, labels)
 
     return spelt_text(ids)
 
 
-def packed(ids: ColumnOrName) -> Column:
-    """The ids as little-endian unsigned 32-bit integers; no bytes for null."""
+def round_trip(text: ColumnOrName, automaton: Automaton) -> Column:
+    """``encode`` and then ``decode`` in one Python worker, so that no ids are sent back to it.
+
+    The struct has the ``ids``, the same ``packed`` as little-endian unsigned 32-bit integers, and
+    the text ``decoded`` from them. All three are empty for a null or empty text.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, packed: binary, decoded: string>")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_pieces(batches, _PIECE_BYTES):
+            ids = _encoded(texts, automaton)
+            parts = ids, _packed(ids), _decoded(ids, automaton.labels)
+            yield pa.StructArray.from_arrays(parts, ["ids", "packed", "decoded"])
+
+    return token_ids(sound_text(text))
+
+
+def _encoded(texts: pa.Array, automaton: Automaton) -> pa.ListArray:
+    words = pre_tokens.split(texts, automaton.specials)
+    return words.spell_with(automaton.encode(words.distinct))
+
+
+def _decoded(lists: pa.Array, labels: pa.Array) -> pa.Array:
+    texts = []
+    for values, offsets in _id_pieces(lists):
+        known = pa.array(values, mask=(values < 0) | (values >= len(labels)))
+        data, ends = to_bytes(labels.take(known))
+        spans = pairwise(ends[offsets].tolist())
+        texts += (str(data[first:end], "utf-8", "replace") for first, end in spans)
+    return pa.array(texts, pa.string())
 
-    @F.arrow_udf("binary")
-    def packed_ids(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().fill_null(-1).to_numpy().astype("<u4")
-        return from_bytes(values.view(np.uint8), 4 * offsets_of(_lengths(lists))).cast(pa.binary())
 
-    return packed_ids(ids)
+def _packed(lists: pa.Array) -> pa.Array:
+    values = lists.flatten().to_numpy().astype("<u4")
+    return from_bytes(values.view(np.uint8), 4 * offsets_of(_lengths(lists))).cast(pa.binary())
 
 
 def _id_pieces(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -134,12 +134,12 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """For each row: its ``ids``, their number and digest, and a digest of what they decode to."""
     automaton = Automaton.compile(load_vocabulary(tokenizer))
-    return docs.select("doc_id", bpe.encode("text", automaton).alias("ids")).select(
+    return docs.select("doc_id", bpe.round_trip("text", automaton).alias("trip")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", automaton), 256).alias("decoded_sha256"),
-        "ids",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        "trip.ids",
     )
 
 
