@@ -110,6 +110,14 @@ def test_applying_a_plan_repeats_whole_rows(docs, plan):
     assert Counter(mixed.collect()) == expected
 
 
+def test_of_different_texts_under_one_id_the_planned_one_is_taken(spark):
+    rows = [(1, "a", "w " * size) for size in range(1, 9)] + [(2, "a", "x y")]
+    docs = documents(spark, rows, SCHEMA)
+    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, [1]), share=2)
+    taken = [(row.doc_id, len(row.text.split())) for row in mixing.apply_mix(docs, plan).collect()]
+    assert sorted(taken) == sorted(2 * [(row.doc_id, row.size) for row in plan.collect()])
+
+
 def test_pareto_ranks_give_the_intended_unequal_probabilities(spark):
     size = F.lit([60, 80, 120, 140])[F.col("id") % 4]
     units = spark.range(80_000).select(
