@@ -2,18 +2,28 @@
 
 The greedy plan keeps taking the search with the most listings not yet covered for each page, and
 of equals the least URL. A search's gain can only fall, so one that beats every search with which
-it shares an uncovered listing is sure to be taken before them. Each pass takes all such searches
-at once, which gives exactly the greedy plan. The passes follow the longest chain of overlapping
-searches that each beat the next, not the number of searches.
+it shares an uncovered listing is sure to be taken before them. Taking such searches in any order
+gives exactly the greedy plan.
+
+Searches are cut into blocks of bounded size by URL, which keeps an area's price segments together.
+In one pass, each block takes all that it can without knowing what the others take. So a chain of
+searches that each beat the next costs a further pass only where it crosses into another block.
 """
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from heapq import heappop, heappush
+from math import inf
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorstep.functions.numbers import divide_down
 from doorstep.functions.responses import is_good
 from doorstep.functions.search_results import first_page_url, listing_ids
 from doorstep.operators.joins import look_up
-from doorstep.workspace import materialize, stage
+from doorstep.operators.ordering import OrderedGroups
+from doorstep.workspace import stage
 
 
 def plan_searches(search_pages: DataFrame) -> DataFrame:
@@ -55,29 +65,85 @@ def _in_lots(shown: DataFrame) -> DataFrame:
     return look_up(shown.withColumnRenamed("property_id", "lot"), lots, ["lot"])
 
 
-def greedy_searches(offers: DataFrame) -> DataFrame:
+def greedy_searches(offers: DataFrame, block_offers: int = 2**16) -> DataFrame:
     """The ``search_url`` of each search in the greedy plan, from a row for each search and lot.
 
     A search with an ``exclusive`` lot is in every plan, so the passes end when only those remain.
+    A task holds fewer than twice ``block_offers`` rows at a time. That bound changes no result.
     """
     taken = offers.where("exclusive").select("search_url")
+    offers = stage(look_up(offers, _blocks(offers, block_offers), ["search_url"]))
     while True:
-        ranked = materialize(offers.groupBy("search_url", "pages").agg(
-            (-F.sum("listings") / F.col("pages")).alias("rank"),
-            F.count("*").alias("lots"),
-            F.max("exclusive").alias("certain"),
+        ranked = stage(offers.groupBy("search_url").agg(
+            (-F.sum("listings") / F.max("pages")).alias("rank"), F.max("exclusive").alias("certain")
         ))
         if ranked.where(~F.col("certain")).isEmpty():
             return taken.distinct()
-        bids = look_up(offers.select("search_url", "lot"), ranked, ["search_url"])
-        best = bids.groupBy("lot").agg(F.min(F.struct("rank", "search_url", "lots")).alias("best"))
-        best = best.select("lot", "best.search_url", "best.lots")
-        unbeaten = best.groupBy("search_url", "lots").count().where("count = lots")
-        covered = materialize(look_up(best, unbeaten, ["search_url"], "left_semi"))
-        taken = taken.union(covered.select("search_url"))
+        winners = stage(_sure_winners(_with_rivals(look_up(offers, ranked, ["search_url"]))))
+        covered = look_up(offers, winners, ["search_url"]).select("lot").distinct()
+        taken = taken.union(winners)
         offers = stage(look_up(offers, covered, ["lot"], "left_anti"))
 
 
+def _blocks(offers: DataFrame, block_offers: int) -> DataFrame:
+    """Each search's ``block``. One that would overfill a block is alone in a negative one."""
+    sizes = offers.groupBy("search_url").count().withColumn("all", F.lit(0))
+    size, end = F.col("count"), F.col("end")
+    placed = OrderedGroups.of(sizes, ["all"], ["search_url"]).with_running_total("end", size).rows
+    block = F.when(size > block_offers, -end).otherwise(divide_down(end, block_offers))
+    return placed.select("search_url", block.alias("block"))
+
+
+def _with_rivals(bids: DataFrame) -> DataFrame:
+    """Each offer with its ``rival``: the best search of any other block that shows the same lot.
+
+    A search that is alone in its block wins all of its lots or none, so they become one row.
+    """
+    bid = F.min(F.struct("rank", "search_url", "block")).alias("bid")
+    place = F.row_number().over(Window.partitionBy("lot").orderBy("bid"))
+    best_two = bids.groupBy("lot", "block").agg(bid).withColumn("place", place).where("place <= 2")
+    leaders = best_two.groupBy("lot").agg(F.collect_list("bid").alias("leaders"))
+    rival = F.array_min(F.filter("leaders", lambda leader: leader.block != F.col("block")))
+    return (
+        look_up(bids, leaders, ["lot"])
+        .withColumn("lot", F.when(F.col("block") >= 0, F.col("lot")))
+        .groupBy("block", "search_url", "pages", "lot")
+        .agg(F.sum("listings").alias("listings"), F.min(rival).alias("rival"))
+    )
+
+
+def _sure_winners(offers: DataFrame) -> DataFrame:
+    """The searches that the greedy plan takes, as far as each block can tell by itself.
+
+    A search that a rival beats must wait, and so must all later ones that share a lot with it.
+    """
+
+    def is_beaten(bid: tuple[float, str], rival: dict | None) -> bool:
+        return rival is not None and (rival["rank"], rival["search_url"]) < bid
+
+    def settle(block: pa.Table) -> pa.Table:
+        offered = defaultdict(list)
+        for offer in block.to_pylist():
+            offered[offer["search_url"]].append(offer)
+        queue, covered, waiting, winners = [(-inf, url) for url in sorted(offered)], set(), set(), []
+        while queue:
+            rank, url = heappop(queue)
+            if not (left := [offer for offer in offered[url] if offer["lot"] not in covered]):
+                continue
+            lots = {offer["lot"] for offer in left}
+            bid = -sum(offer["listings"] for offer in left) / left[0]["pages"], url
+            if bid > (rank, url):
+                heappush(queue, bid)
+            elif lots & waiting or any(is_beaten(bid, offer["rival"]) for offer in left):
+                waiting |= lots
+            else:
+                covered |= lots
+                winners.append(url)
+        return pa.table({"search_url": pa.array(winners, pa.string())})
+
+    return offers.groupBy("block").applyInArrow(settle, "search_url string")
+
+
 def without_spare_searches(offers: DataFrame) -> DataFrame:
     """Drops searches that later choices made needless; the rest, with their ``sole_listings``.
 

@@ -5,7 +5,9 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
+from doorstep.operators import search_cover
 from doorstep.operators.search_cover import greedy_searches, without_spare_searches
 from doorstep.plans.fetching import result_card_prices, search_cover_plan
 from doorstep.plans.sql import statements
@@ -113,6 +115,22 @@ def test_taking_all_unbeaten_searches_at_once_equals_taking_the_best_one_by_one(
     assert {row.search_url for row in taken} == one_by_one(searches)
 
 
+def test_small_blocks_an_oversized_search_and_a_promoted_listing_change_no_choice(spark):
+    searches = random_searches(40, 70, seed=3) | {"s2-region": (8, set(range(0, 70, 2)))}
+    searches = {name: (pages, ids | {-1}) for name, (pages, ids) in searches.items()}
+    taken = greedy_searches(offers_of(spark, searches), block_offers=30).collect()
+    assert {row.search_url for row in taken} == one_by_one(searches)
+
+
+def test_a_chain_of_searches_takes_one_pass_for_each_block(spark):
+    links = 2000
+    searches = {f"s{n:04}": (1, {n, (n + 1) % links, (n + 2) % links}) for n in range(links)}
+    with patch.object(search_cover, "_sure_winners", wraps=search_cover._sure_winners) as passes:
+        taken = greedy_searches(offers_of(spark, searches), block_offers=3100).collect()
+    assert {row.search_url for row in taken} == one_by_one(searches)
+    assert passes.call_count == 2
+
+
 def test_of_searches_that_stand_in_for_each_other_the_cheapest_stay(spark):
     searches = {"a": (1, {1, 2}), "b": (2, {2, 3}), "c": (3, {3, 1}), "d": (9, {4})}
     kept = without_spare_searches(offers_of(spark, searches))
