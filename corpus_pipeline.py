@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows that share an id count as one document. Rows without an id or without words go.
     """
-    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS))
-    return mixing.apply_mix(docs, plan)
+    return mixing.draw_mix(docs, mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS)).rows()
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def stored_tokens(
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document by a mix as large as the corpus, weighted by source."""
     docs = read(spark, data_dir, "documents")
-    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
+    plan = mixing.draw_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS)).plan()
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
 

@@ -5,19 +5,25 @@ sample for the remaining 0.4. Pareto sampling fixes the number of documents draw
 So a sample of its own is drawn from each class of similar lengths, which keeps the source's mixture
 of short and long texts. The words then miss the target by a share that falls with the root of the
 number of documents.
+
+A rank depends only on a document's id and size, so a sample is fully described by the rank of its
+last member. Texts are compared with that cut-off where they are read, and need no join by id.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorstep.operators.joins import look_up
+from doorstep.operators.joins import cannot_match, look_up, might_match
 from doorstep.operators.latest import first_per
 from doorstep.operators.ordering import OrderedGroups
 from doorstep.workspace import stage
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, only the six ASCII blanks count as white space.
+_WORD = r"\S+"
+_STRATUM = ["source", "size_class"]
 
 # Lengths within a class differ by up to 41%, in a source of any size.
 _CLASSES_PER_DOUBLING = 2
@@ -26,6 +32,42 @@ _CLASSES_PER_DOUBLING = 2
 _ROUNDING = 1e-12
 
 
+@dataclass(frozen=True)
+class Mix:
+    """A mix drawn from ``docs``.
+
+    ``sizes`` has a narrow row for each id. ``strata`` has one for each class of lengths in each
+    source, with its ``whole`` copies and the ``cut_off`` of its sample.
+    """
+
+    docs: DataFrame
+    sizes: DataFrame
+    strata: DataFrame
+    seed: int
+
+    def plan(self) -> DataFrame:
+        """``doc_id``, ``source``, ``size`` and ``source_size`` in words, ``target``, ``copies``."""
+        counted = self._with_copies(self.sizes)
+        return counted.select("doc_id", "source.source", "size", "source_size", "target", "copies")
+
+    def rows(self) -> DataFrame:
+        """The rows of ``docs`` with all their columns, each as often as the plan takes it.
+
+        Only rows that may share an id are shuffled, unless Spark finds the strata too many to
+        broadcast.
+        """
+        rows = _sized(self.docs, F.struct("*").alias("row"))
+        repeated = self.sizes.where("is_repeated")
+        once_each = first_per(might_match(rows, repeated, ["doc_id"]), ["doc_id"], ["variant"])
+        counted = self._with_copies(cannot_match(rows, repeated, ["doc_id"]).union(once_each))
+        return counted.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+    def _with_copies(self, sized: DataFrame) -> DataFrame:
+        is_drawn = _draw_order(self.seed) <= F.col("cut_off")
+        copies = F.col("whole") + F.zeroifnull(is_drawn.cast("long"))
+        return look_up(sized, self.strata, _STRATUM).withColumn("copies", copies)
+
+
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the pattern, repeated in code point order, null last."""
     sources = docs.select("source").distinct()
@@ -35,112 +77,106 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
-def plan_mix(
+def draw_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
-) -> DataFrame:
-    """How often a mix takes each of ``docs`` (doc_id, source, text); the same for the same seed.
+) -> Mix:
+    """Decides how often to take each of ``docs`` (doc_id, source, text); the same for the same seed.
 
     The sources divide ``share`` of all words by their ``weights`` (source, weight). No target
-    passes ``max_copies`` times its source's size; the excess goes to the others. The result has
-    ``doc_id``, ``source``, ``size`` and ``source_size`` in words, ``target`` and ``copies``.
+    passes ``max_copies`` times its source's size; the excess goes to the others.
 
     Null is a source like any other, and one without a weight gives nothing. A text without words,
     null included, is never taken. Rows that share an id count once, rows without an id are left
     out, and ties go to the smaller id. A text of any length is counted whole, in the JVM, and only
     its size is shuffled. Further columns are ignored, and an empty table gives no rows.
     """
-    # Inside a struct, a null source equals itself in joins.
-    source = F.struct("source").alias("source")
-    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long")
-    sized = docs.select("doc_id", source, size.alias("size"), _variant().alias("variant"))
-    sized = first_per(sized.dropna(subset="doc_id"), ["doc_id"], ["variant"]).drop("variant")
-    sized = stage(sized)
-
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    weights = weights.groupBy(source).agg(F.max("weight").alias("weight"))
-    sources = stage(totals.join(weights, "source", "left").fillna({"weight": 0}))
-    targets = _with_targets(sources, share, max_copies)
-    rate = F.zeroifnull(F.try_divide("target", "source_size"))
-    whole = F.floor(rate + _ROUNDING)
-    classed = look_up(sized, targets, ["source"]).withColumns(
-        {
-            "whole": F.when(F.col("size") > 0, whole).otherwise(0),
-            "fraction": rate - whole,
-            "size_class": F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING), F.lit(-1)),
-        }
+    per_id = _sized(docs).groupBy("doc_id").agg(
+        F.min_by(F.struct(*_STRATUM, "size"), "variant").alias("first"),
+        (F.count("*") > 1).alias("is_repeated"),
     )
+    sizes = stage(per_id.select("doc_id", "first.*", "is_repeated"))
 
-    stratum = ["source", "size_class"]
-    ranked = look_up(classed, stage(_sample_sizes(classed)), stratum)
-    ranked = ranked.withColumn("rank", _pareto_rank(seed))
-    placed = OrderedGroups.of(ranked, stratum, ["rank", "doc_id"]).with_position("place").rows
-    copies = F.col("whole") + (F.col("place") <= F.col("sample_size")).cast("long")
-    return placed.select(
-        "doc_id", "source.source", "size", "source_size", "target", copies.alias("copies")
-    )
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    weights = weights.groupBy(_source()).agg(F.max("weight").alias("weight"))
+    sources = stage(totals.join(weights, "source", "left").fillna({"weight": 0}))
+    strata = stage(_sample_sizes(sizes, _with_targets(sources, share, max_copies)))
+
+    sampled = look_up(sizes, strata.where("sample_size > 0"), _STRATUM)
+    ranked = sampled.select(*_STRATUM, "sample_size", _draw_order(seed).alias("cut_off"))
+    placed = OrderedGroups.of(ranked, _STRATUM, ["cut_off"]).with_position("place").rows
+    cut_offs = placed.where("place = sample_size").select(*_STRATUM, "cut_off")
+    return Mix(docs, sizes, stage(strata.join(cut_offs, _STRATUM, "left")), seed)
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as ``plan`` takes it."""
-    rows = docs.select("doc_id", F.struct("*").alias("row"), _variant().alias("variant"))
-    rows = first_per(rows, ["doc_id"], ["variant"])
-    taken = rows.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
-    return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+def _sized(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Each row's stratum and ``size``. Of rows that share an id, the least ``variant`` counts."""
+    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
+    variant = F.xxhash64("source", "text").alias("variant")
+    sized = docs.where(F.isnotnull("doc_id")).select("doc_id", _source(), size, variant, *carried)
+    size_class = F.floor(F.log2("size") * _CLASSES_PER_DOUBLING)
+    return sized.withColumn("size_class", F.coalesce(size_class, F.lit(-1)))
 
 
-def _variant() -> Column:
-    """Decides which of the rows that share an id stands for them."""
-    return F.xxhash64("source", "text")
+def _source() -> Column:
+    """Inside a struct, a null source equals itself in joins."""
+    return F.struct("source").alias("source")
 
 
 def _with_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
-    """Raises the words for each unit of weight until no further source reaches its ceiling."""
-    ceiling = (F.col("source_size") * max_copies).cast("double")
-    level, settled = 0.0, -1
-    while True:
-        is_full = F.col("weight") * level >= ceiling
-        unclaimed = F.sum("source_size") * share - F.sum(F.when(is_full, ceiling).otherwise(0))
-        open_weight = F.sum(F.when(~is_full, F.col("weight")))
-        full, next_level = sources.agg(
-            F.count_if(is_full), F.try_divide(unclaimed, open_weight)
-        ).first()
-        if full <= settled or next_level is None:
-            return sources.withColumn("target", F.least(F.col("weight") * level, ceiling))
-        level, settled = next_level, full
-
-
-def _sample_sizes(classed: DataFrame) -> DataFrame:
-    """The number of documents to draw from each size class of each source.
+    """Gives each source one common level of words for each unit of weight, up to its ceiling.
+
+    Sources reach their ceilings in the order of their size for each unit of weight. Every place in
+    that order gives a level, by supposing the sources on one side full and the others open. A wrong
+    guess can only give too low a level, so the greatest is the true one.
+    """
+    weight, ceiling = F.col("weight"), F.col("source_size") * max_copies
+    weighted = sources.where(weight > 0).withColumns({"all": F.lit(0), "order": -ceiling / weight})
+    roomiest_first = OrderedGroups.of(weighted, ["all"], ["order", "source"])
+    opened = roomiest_first.with_running_total("room", ceiling).with_running_total("claims", weight)
+    unused = sources.select(F.sum(F.when(weight > 0, ceiling)) - F.sum("source_size") * share)
+    level = opened.rows.select(F.max((F.col("room") - unused.scalar()) / F.col("claims")))
+    return sources.withColumn("target", F.least(weight * F.zeroifnull(level.scalar()), ceiling))
+
+
+def _sample_sizes(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``whole`` copies of each size class of each source, and the documents to draw from it.
 
     Going from long texts to short ones, the words that rounding gains or loses are passed on to
     the next class. A source has no more than some sixty classes.
     """
     square = F.col("size").cast("decimal(18, 0)") * F.col("size").cast("decimal(18, 0)")
     mean = F.sum("size") / F.count("*")
-    strata = classed.groupBy("source", "fraction", "size_class").agg(
+    strata = sizes.groupBy(*_STRATUM).agg(
         F.count("*").alias("members"),
         mean.alias("mean_size"),
         (F.try_divide(F.sum(square).cast("double"), F.sum("size")) - mean).alias("tilt"),
     )
+    rate = F.zeroifnull(F.try_divide("target", "source_size"))
+    whole = F.floor(rate + _ROUNDING)
+    fraction = rate - whole
 
     def allot(state: Column, stratum: Column) -> Column:
-        words = state.owed + stratum.fraction * stratum.members * stratum.mean_size
+        words = state.owed + fraction * stratum.members * stratum.mean_size
         # Longer texts are a little likelier to be drawn, so a drawn one is above the mean.
-        drawn_size = stratum.mean_size + (1 - stratum.fraction) * F.zeroifnull(stratum.tilt)
+        drawn_size = stratum.mean_size + (1 - fraction) * F.zeroifnull(stratum.tilt)
         nearest = F.round(F.zeroifnull(F.try_divide(words, drawn_size))).cast("long")
         count = F.greatest(F.least(nearest, stratum.members), F.lit(0))
         owed = (words - count * drawn_size).alias("owed")
         return F.struct(owed, F.array_append(state.counts, count).alias("counts"))
 
-    described = F.struct("size_class", "fraction", "members", "mean_size", "tilt")
+    described = F.struct("size_class", "members", "mean_size", "tilt")
     longest_first = F.sort_array(F.collect_list(described), asc=False)
     nothing_yet = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<long>").alias("counts"))
     counts = F.aggregate("stratum", nothing_yet, allot).counts.alias("sample_size")
-    allotted = strata.groupBy("source").agg(longest_first.alias("stratum"))
-    allotted = allotted.select("source", F.inline(F.arrays_zip("stratum", counts)))
-    return allotted.select(
-        "source", "stratum.size_class", "stratum.members", "stratum.mean_size", "sample_size"
-    )
+    per_source = strata.groupBy("source").agg(longest_first.alias("stratum")).join(targets, "source")
+    shared = "source", "source_size", "target"
+    allotted = per_source.select(*shared, F.inline(F.arrays_zip("stratum", counts)))
+    certain = F.when(F.col("stratum.mean_size") > 0, whole).otherwise(0)
+    return allotted.select(*shared, "stratum.*", "sample_size", certain.alias("whole"))
+
+
+def _draw_order(seed: int) -> Column:
+    return F.struct(_pareto_rank(seed).alias("rank"), "doc_id")
 
 
 def _pareto_rank(seed: int) -> Column:

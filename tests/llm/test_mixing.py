@@ -48,8 +48,13 @@ def weights(docs):
 
 
 @pytest.fixture(scope="module")
-def plan(docs, weights):
-    return mixing.plan_mix(docs, weights)
+def mix(docs, weights):
+    return mixing.draw_mix(docs, weights)
+
+
+@pytest.fixture(scope="module")
+def plan(mix):
+    return mix.plan()
 
 
 def test_sources_come_within_a_document_of_their_capped_targets(plan):
@@ -93,17 +98,18 @@ def test_equal_ranks_go_to_the_smaller_ids_and_a_long_text_counts_whole(spark, m
     monkeypatch.setattr(mixing, "_pareto_rank", lambda seed: F.col("size") * 0.0)
     rows = [(n, "a", "w " * 500_000) for n in (8, 3, 5, 9)]
     docs = documents(spark, rows, SCHEMA)
-    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, [1]), share=0.5)
+    plan = mixing.draw_mix(docs, mixing.repeating_weights(docs, [1]), share=0.5).plan()
     taken = {row.doc_id: row.copies * row.size for row in plan.collect()}
     assert taken == {3: 500_000, 5: 500_000, 8: 0, 9: 0}
 
 
 def test_the_mix_does_not_depend_on_partitioning(docs, weights, plan):
-    assert set(mixing.plan_mix(docs.repartition(5), weights).collect()) == set(plan.collect())
+    again = mixing.draw_mix(docs.repartition(5), weights).plan()
+    assert set(again.collect()) == set(plan.collect())
 
 
-def test_applying_a_plan_repeats_whole_rows(docs, plan):
-    mixed = mixing.apply_mix(docs, plan)
+def test_applying_a_plan_repeats_whole_rows(docs, mix, plan):
+    mixed = mix.rows()
     originals = {row.doc_id: row for row in docs.collect()}
     assert mixed.dtypes == docs.dtypes
     expected = Counter({originals[row.doc_id]: row.copies for row in plan.collect()})
@@ -113,9 +119,37 @@ def test_applying_a_plan_repeats_whole_rows(docs, plan):
 def test_of_different_texts_under_one_id_the_planned_one_is_taken(spark):
     rows = [(1, "a", "w " * size) for size in range(1, 9)] + [(2, "a", "x y")]
     docs = documents(spark, rows, SCHEMA)
-    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, [1]), share=2)
-    taken = [(row.doc_id, len(row.text.split())) for row in mixing.apply_mix(docs, plan).collect()]
-    assert sorted(taken) == sorted(2 * [(row.doc_id, row.size) for row in plan.collect()])
+    mix = mixing.draw_mix(docs, mixing.repeating_weights(docs, [1]), share=2)
+    taken = [(row.doc_id, len(row.text.split())) for row in mix.rows().collect()]
+    assert sorted(taken) == sorted(2 * [(row.doc_id, row.size) for row in mix.plan().collect()])
+
+
+def test_texts_meet_one_row_for_each_stratum_and_not_for_each_document(mix):
+    sizes = [(source, len((text or "").split())) for _, source, text in made_rows()]
+    strata = {(source, (size * size).bit_length()) for source, size in sizes}
+    assert mix.strata.count() == len(strata) < len(sizes) / 40
+
+
+@pytest.mark.parametrize(
+    "share, weights, targets",
+    [
+        (1, {"a": 100, "b": 10, "c": 1}, {"a": 3, "b": 30, "c": 278, "d": 0}),
+        (5, {"a": 100, "b": 10, "c": 1}, {"a": 3, "b": 30, "c": 300, "d": 0}),
+        (1, {"a": 0, "elsewhere": 4}, dict.fromkeys("abcd", 0)),
+    ],
+)
+def test_the_excess_is_passed_on_among_weighted_sources_only(spark, share, weights, targets):
+    sizes = {"a": 1, "b": 10, "c": 100, "d": 200}
+    docs = documents(spark, [(size, source, "w " * size) for source, size in sizes.items()], SCHEMA)
+    weights = spark.createDataFrame(list(weights.items()), "source string, weight long")
+    plan = mixing.draw_mix(docs, weights, share).plan()
+    assert {row.source: row.target for row in plan.collect()} == pytest.approx(targets)
+
+
+def test_only_ascii_blanks_part_words(spark):
+    rows = [(code, "a", f"x{chr(code)}y") for code in range(0x3001)]
+    parted = mixing._sized(documents(spark, rows, SCHEMA)).where("size = 2")
+    assert {chr(row.doc_id) for row in parted.collect()} == set(" \t\n\v\f\r")
 
 
 def test_pareto_ranks_give_the_intended_unequal_probabilities(spark):
