@@ -122,10 +122,11 @@ class Search:
 
 @dataclass(frozen=True)
 class Index:
-    """Usable vectors, each with one of so many ``shards`` and, once hashed, its ``buckets``."""
+    """Usable vectors, each with one of so many ``shards`` and its ``buckets`` in any ``tables``."""
 
     rows: DataFrame
     shards: int
+    tables: HashTables | None = None
 
     @classmethod
     def of(cls, vectors: DataFrame, shard_rows: int) -> Self:
@@ -134,12 +135,13 @@ class Index:
         return cls(rows.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(shards))), shards)
 
     def hashed(self, tables: HashTables) -> Self:
-        return replace(self, rows=stage(_with_buckets(self.rows, tables.homes)))
+        return replace(self, rows=stage(_with_buckets(self.rows, tables.homes)), tables=tables)
 
     def visits(self, queries: DataFrame, tables: HashTables) -> DataFrame:
-        """Each query with each ``shard`` that has candidates for it, and the ``buckets`` to try.
+        """Each query with each ``shard`` that has candidates for it.
 
         The directory has one entry for a bucket in a whole bank of shards, with a bit for each.
+        Spark takes the probes to be no more than their queries, and unless told would broadcast them.
         """
         bucket, holders = F.explode("buckets").alias("bucket"), F.bit_or("holders").alias("holders")
         entries = self.rows.select(
@@ -149,14 +151,13 @@ class Index:
         )
         directory = entries.groupBy("bucket", "bank").agg(holders)
         probes = _with_buckets(queries, tables.probed).select("vec_id", bucket)
-        routes = probes.join(directory, "bucket").groupBy("vec_id", "bank").agg(
-            holders, F.collect_list("bucket").alias("buckets")
-        )
+        hits = probes.join(directory.hint("merge"), "bucket")
+        routes = hits.groupBy("vec_id", "bank").agg(holders)
         places = F.sequence(F.lit(0), F.lit(_BANK_SHARDS - 1))
         place = F.explode(F.filter(places, lambda place: F.bit_get("holders", place) == 1))
         shard = F.col("bank") * _BANK_SHARDS + F.col("place")
-        routed = queries.join(routes, "vec_id").withColumn("place", place)
-        return routed.select(*queries.columns, shard.alias("shard"), "buckets")
+        routed = queries.join(routes.hint("merge"), "vec_id").withColumn("place", place)
+        return routed.select(*queries.columns, shard.alias("shard"))
 
     def scan(self, queries: DataFrame, k: int) -> DataFrame:
         """Compares the queries with all rows."""
@@ -166,9 +167,10 @@ class Index:
     def rerank(self, visits: DataFrame, k: int) -> DataFrame:
         """The ``k`` nearest candidates of each query, over all the shards that it visits.
 
-        A task holds one shard at a time, and streams that shard's visitors past it.
+        A task holds one shard at a time, and streams that shard's visitors past it. It works out
+        their probes anew, since those are many times the size of a vector.
         """
-        order = "shard", "dimensions", "is_visit"
+        order, tables = ("shard", "dimensions", "is_visit"), self.tables
 
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = (piece for batch in batches for piece in split_by(batch, *order))
@@ -179,7 +181,7 @@ class Index:
                         stored.append(rows)
                     elif stored:
                         shard = shard or _Shard(pa.Table.from_batches(stored))
-                        yield shard.nearest(rows, k)
+                        yield shard.nearest(rows, k, tables)
 
         both = self.rows.withColumn("is_visit", F.lit(0)).unionByName(
             visits.withColumn("is_visit", F.lit(1)), allowMissingColumns=True
@@ -252,15 +254,19 @@ class _Shard:
         self.rows = rows.sort_by("vec_id")
         self.ids, self.vectors = self.rows["vec_id"].to_numpy(), matrix(self.rows)
 
-    def nearest(self, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    def nearest(self, visits: pa.RecordBatch, k: int, tables: HashTables | None) -> pa.RecordBatch:
         """Each visitor's nearest rows in its buckets, or among all if nothing is hashed."""
-        found, is_hashed = [], "buckets" in visits.column_names
-        for place, (own, point) in enumerate(zip(visits["vec_id"].to_numpy(), matrix(visits))):
+        found, points = [], matrix(visits)
+        blocks = np.split(points, range(_HASHED_AT_ONCE, len(points), _HASHED_AT_ONCE))
+        probes = (probed for block in blocks for probed in tables.probed(block))
+        for own, point in zip(visits["vec_id"].to_numpy(), points):
             is_candidate = self.ids != own
-            if is_hashed:
-                is_candidate &= self._is_in_any(visits["buckets"][place].values.to_numpy())
+            if tables:
+                is_candidate &= self._is_in_any(next(probes))
             near = np.flatnonzero(is_candidate)
-            scores = np.sqrt(((self.vectors[near] - point) ** 2).sum(axis=1))
+            gaps = self.vectors.take(near, axis=0)
+            gaps -= point
+            scores = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
             best = _least(scores, k)
             found.append((np.full(len(best), own), self.ids[near[best]], scores[best]))
         return pa.record_batch(list(map(np.concatenate, zip(*found))), schema=_FOUND)

@@ -5,6 +5,7 @@ import numpy as np
 
 from doorstep.llm import jobs, neighbours
 from tests.llm.support import documents, stored
+from tests.support import plan_of
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -74,6 +75,22 @@ def test_queries_visit_no_more_shards_as_clustered_rows_grow(spark):
         assert mates.count() >= 0.95 * 5 * clusters / 10
 
 
+def test_probes_are_neither_broadcast_nor_sent_to_every_shard(spark):
+    rows = np.random.default_rng(5).standard_normal((200, 8))
+    tables = neighbours.HashTables().fitted(radius=2.0, recall=0.97)
+    index = neighbours.Index.of(spark.createDataFrame(list(enumerate(rows.tolist())), SCHEMA), 50)
+    queries = index.rows.where("vec_id % 20 = 0").drop("shard")
+    visits = index.hashed(tables).visits(queries, tables)
+    shard_of, homes = dict(index.rows.select("vec_id", "shard").collect()), tables.homes(rows)
+    assert sorted((visit.vec_id, visit.shard) for visit in visits.collect()) == sorted({
+        (20 * place, shard_of[near])
+        for place, probed in enumerate(tables.probed(rows[::20]))
+        for near in np.flatnonzero(np.isin(homes, probed).any(axis=1))
+    })
+    assert "Broadcast" not in plan_of(visits)
+    assert visits.columns == [*queries.columns, "shard"]
+
+
 def test_recall_on_the_sample(spark, larger_sample_dir):
     vectors = {row["vec_id"]: row["embedding"] for row in stored(larger_sample_dir, "embeddings")}
     found, hits = lists_of(jobs.nearest_vectors(spark, larger_sample_dir)), []
