@@ -9,6 +9,9 @@ taken at any price, since prices get mistyped too.
 
 No rule depends on the size of the table. Address and rooms alone are not enough for any of them,
 since neighbours often have both in common.
+
+Spark expects an explode to add no rows, so it would broadcast every listing's signatures or photos
+as if they were few. Joins between such tables are therefore marked as merge joins.
 """
 
 from functools import reduce
@@ -73,7 +76,8 @@ def relisted_homes(raw: DataFrame, price_tolerance: float = PRICE_TOLERANCE) ->
     sharing = shared_photos(raw).select(F.explode("listings").alias("user"), "listings")
     one, other = F.col("property_id"), F.col("matched_id")
     share_a_photo = (F.col("user") == one) & F.array_contains("listings", other)
-    return matching_listings(raw, price_tolerance).join(sharing, share_a_photo, "left_anti")
+    links = matching_listings(raw, price_tolerance)
+    return links.join(sharing.hint("merge"), share_a_photo, "left_anti")
 
 
 def matching_listings(raw: DataFrame, price_tolerance: float = PRICE_TOLERANCE) -> DataFrame:
@@ -175,7 +179,7 @@ def _prices_agree(ratio: Column, price_tolerance: float) -> Column:
 def _with_like_wording(traits: DataFrame) -> DataFrame:
     """The adverts ``one`` and ``other`` with similar descriptions and as many bedrooms."""
     pairs = similar_descriptions(traits).toDF("one_id", "other_id")
-    adverts = traits.select("property_id", "beds", F.struct(*_ADVERT))
+    adverts = traits.select("property_id", "beds", F.struct(*_ADVERT)).hint("merge")
     return (
         pairs.join(adverts.toDF("one_id", "beds", "one"), "one_id")
         .join(adverts.toDF("other_id", "beds", "other"), ["other_id", "beds"])
@@ -190,7 +194,7 @@ def _with_equal_signatures(traits: DataFrame, price_tolerance: float) -> DataFra
     # Most signatures occur once, and one that occurs in two places does not identify a home.
     is_telling = (F.count("*") > 1) & F.min("place").eqNullSafe(F.max("place"))
     signatures = signed.groupBy("signature").agg(unpriced, is_telling.alias("telling"))
-    shared = look_up(signed, signatures.where("telling"), ["signature"])
+    shared = look_up(signed, signatures.where("telling").hint("merge"), ["signature"])
     by_price = OrderedGroups.of(shared, ["signature"], ["price", "property_id"])
 
     is_close = _prices_agree(F.col("price") / F.col("previous.price"), price_tolerance)

@@ -113,6 +113,28 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def broadcast_sizes(spark):
+    """Gives a list that gets the number of rows of each broadcast made within the block."""
+    store, sizes = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def next_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return 0 if executions.isEmpty() else executions.last().executionId() + 1
+
+    first = next_execution()
+    yield sizes
+    for execution in range(first, next_execution()):
+        values = store.executionMetrics(execution).toList()
+        by_id = {pair._1(): pair._2() for pair in as_java(values)}
+        for node in as_java(store.planGraph(execution).allNodes()):
+            for metric in as_java(node.metrics()) if node.name() == "BroadcastExchange" else ():
+                if metric.name() == "number of output rows":
+                    sizes.append(int(by_id.get(metric.accumulatorId(), "0").replace(",", "")))
+
+
 def read_csv_files(folder) -> list[list[list[str]]]:
     """The records, header included, of each CSV file in the folder, in name order."""
     texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))

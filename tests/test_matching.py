@@ -14,7 +14,15 @@ from doorstep.plans.postcodes import approx_address_match
 from doorstep.plans.sql import statements
 from doorstep.sources.tables import read_table
 from tests.brute_force import edit_distance, groups_of, strings_in
-from tests.support import add_rows, assert_same_rows, listing, rows_of, run_sql, table_rows
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    broadcast_sizes,
+    listing,
+    rows_of,
+    run_sql,
+    table_rows,
+)
 
 
 def homes_by_photo(data_dir: str) -> dict:
@@ -207,6 +215,22 @@ def test_relistings_are_told_from_look_alike_neighbours(spark, tmp_path):
     assert {(link.property_id, link.matched_id) for link in links} == relisted
 
 
+def test_the_signatures_of_all_listings_are_not_broadcast(spark, tmp_path):
+    rows = [
+        listing(
+            f"{number}{advert}",
+            property_address=f"{number} Saddle Walk QX3",
+            features_json=json.dumps([f"Room {number} {letter}" for letter in "abcdef"]),
+        )
+        for number in range(1, 51) for advert in "ab"
+    ]
+    data_dir = add_rows(tmp_path, raw_listings=rows)
+    with broadcast_sizes(spark) as sizes:
+        links = entities.relisted_home_matching(spark, data_dir).collect()
+    assert sorted(link[:2] for link in links) == sorted((f"{n}a", f"{n}b") for n in range(1, 51))
+    assert 0 < max(sizes) < len(rows)
+
+
 def test_a_listing_without_a_price_is_linked_at_every_price(spark, tmp_path):
     rows = [
         listing(name, property_address="5 Saddle Walk QX3", price=price)
