@@ -4,19 +4,22 @@ This is the part of relearning a layout that looks at one page. Which rules to t
 across all pages, in ``operators.relearning``.
 """
 
-import json
 import re
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from functools import lru_cache
+from itertools import accumulate, groupby
+from json.encoder import encode_basestring
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from doorstep.functions.markup import TreeReader, map_pages
+from doorstep.functions.markup import Element, TreeReader, map_pages
 
 # This module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _MOST_STEPS = 3
 _LONGEST_WORDING = 60
 
+# A task hands its counts over to Spark whenever it holds them for this many rules.
+_COUNTED_AT_ONCE = 50_000
+
 
 class Rule(NamedTuple):
     """Where a ``field`` stands, and how to read it.
@@ -52,37 +58,57 @@ class Rule(NamedTuple):
 
 
 _RULE = pa.struct({name: pa.bool_() if name == "last" else pa.string() for name in Rule._fields})
+_SUPPORT = pa.schema({"rule": _RULE, "listings": pa.int64(), "property_id": pa.string()})
 _TRIAL = pa.struct(
     {"field": pa.string(), "fired": pa.list_(pa.int32()), "right": pa.list_(pa.int32())}
 )
 _READING = pa.struct(dict.fromkeys(("field_name", "value", "selector"), pa.string()))
 
 
-def proposed_rules(html: Column, known: Column) -> Column:
-    """All rules that read a ``known`` value from the page. That is a struct with one per field."""
+def proposed_rules(examples: DataFrame) -> DataFrame:
+    """Each ``rule`` that reads a known value from a page, with partial counts of its ``listings``.
 
-    def propose(page: _Page, values: dict[str, str | None]) -> list[Rule]:
-        return list({
-            rule for field, value in values.items() for rule in page.rules_for(field, value or "")
-        })
+    An example has a page's ``html`` and its listing's ``property_id``, number of ``pages`` and
+    ``known`` values, a struct with one per field. A listing is counted in the task where all its
+    pages come in a row. Any other may be met again, so its rules come with its ``property_id``.
+    """
 
-    return _for_each_page(propose, pa.list_(_RULE), html, known)
+    def batch_of(counts: Counter, listing: str | None = None) -> pa.RecordBatch:
+        columns = [list(counts), list(counts.values()), [listing] * len(counts)]
+        return pa.record_batch(columns, schema=_SUPPORT)
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, counts = _page_reader(), Counter()
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for (listing, pages, values), own in groupby(rows, lambda row: row[:-1]):
+            rules, seen = set(), 0
+            for *_, html in own:
+                rules.update(read((html or b"").decode(errors="replace")).rules_for(values))
+                seen += 1
+            if seen == pages:
+                counts.update(rules)
+            else:
+                yield batch_of(Counter(rules), listing)
+            if len(counts) >= _COUNTED_AT_ONCE:
+                yield batch_of(counts)
+                counts.clear()
+        yield batch_of(counts)
+
+    rows = examples.select("property_id", "pages", "known", F.col("html").cast("binary"))
+    return rows.mapInArrow(propose, from_arrow_schema(_SUPPORT))
 
 
 def tried_rules(html: Column, known: Column, rules: Sequence[Rule]) -> Column:
-    """For each field, the places in ``rules`` of those that ``fired`` and that were ``right``."""
+    """For each field, the places in ``rules`` of those that ``fired`` and that were ``right``.
 
-    def try_rules(page: _Page, values: dict[str, str | None]) -> list[tuple]:
-        wanted = {field: _unspaced(value or "") for field, value in values.items()}
-        fired, right = defaultdict(list), defaultdict(list)
-        for number, rule in enumerate(rules):
-            if value := page.read(rule):
-                fired[rule.field].append(number)
-                if _unspaced(value) == wanted[rule.field]:
-                    right[rule.field].append(number)
-        return [(field, numbers, right[field]) for field, numbers in fired.items()]
+    Most rules are other routes to the same few elements, which are read once for all of them.
+    """
+
+    def new_reader() -> Callable:
+        read, trials = _page_reader(), _Trials(rules)
+        return lambda page, values: trials.outcomes(read(page), values)
 
-    return _for_each_page(try_rules, pa.list_(_TRIAL), html, known)
+    return map_pages("try_rules", new_reader, pa.list_(_TRIAL), html, known)
 
 
 def read_with_rules(html: Column, fields: Sequence[str], rules: Sequence[Rule]) -> Column:
@@ -101,103 +127,179 @@ def read_with_rules(html: Column, fields: Sequence[str], rules: Sequence[Rule])
 
 def _for_each_page(work: Callable, result_type: pa.DataType, html: Column, *also: Column) -> Column:
     def new_reader() -> Callable:
-        trees = TreeReader()
-        return lambda page, *more: work(_Page(trees, page), *more)
+        read = _page_reader()
+        return lambda page, *more: work(read(page), *more)
 
     return map_pages(work.__name__, new_reader, result_type, html, *also)
 
 
+def _page_reader() -> Callable[[str], "_Page"]:
+    trees, anchors_of = TreeReader(), lru_cache(maxsize=4096)(_anchors_in_tag)
+    return lambda html: _Page(*trees.read(html), anchors_of)
+
+
+def _anchors_in_tag(tag: str, *attributes: tuple[str, str]) -> tuple[str, ...]:
+    anchors = [tag]
+    for name, value in attributes:
+        if name == "class":
+            anchors += [f".{each}" for each in value.split()]
+        elif len(value) <= _LONGEST_WORDING:
+            anchors.append(f"[{name}={value}]")
+    return tuple(anchors)
+
+
+class _Trials:
+    """Rules by the way that they take to an element. Pages of one template offer the same ways."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        by_way = defaultdict(list)
+        for number, (field, anchor, steps, last, *reading) in enumerate(rules):
+            by_way[anchor, steps, last].append((number, (field, *reading)))
+        self._takers, self._ways = list(by_way.values()), defaultdict(list)
+        for way, (anchor, steps, last) in enumerate(by_way):
+            self._ways[steps, last].append((anchor, way))
+        self._recall_readings = lru_cache(maxsize=1024)(self._readings)
+
+    def outcomes(self, page: "_Page", values: dict[str, str | None]) -> list[tuple]:
+        """Each field with the numbers of its rules that fire on the page, and that are right."""
+        ways_to, fired, right = defaultdict(list), defaultdict(list), defaultdict(list)
+        for (steps, last), ways in self._ways.items():
+            if reached := page.reach(steps, last):
+                for anchor, way in ways:
+                    if anchor in reached:
+                        ways_to[reached[anchor]].append(way)
+        wanted = {field: _unspaced(value or "") for field, value in values.items()}
+        for at, ways in ways_to.items():
+            for (field, reads), wordings in self._recall_readings(*ways).items():
+                text = page.content(at, reads)
+                for (prefix, suffix), numbers in wordings.items():
+                    if text.startswith(prefix) and (value := _between(text, prefix, suffix)):
+                        fired[field] += numbers
+                        if _unspaced(value) == wanted[field]:
+                            right[field] += numbers
+        return [(field, sorted(numbers), sorted(right[field])) for field, numbers in fired.items()]
+
+    def _readings(self, *ways: int) -> dict[tuple, dict[tuple, list[int]]]:
+        """The rules that take any of the ways, by what they read and then by their wording."""
+        readings = defaultdict(lambda: defaultdict(list))
+        for way in ways:
+            for number, (field, reads, prefix, suffix) in self._takers[way]:
+                readings[field, reads][prefix, suffix].append(number)
+        return readings
+
+
 class _Page:
-    """A page's elements by anchor. An element's text is a slice of the whole page's."""
-
-    def __init__(self, trees: TreeReader, html: str):
-        self._elements, nodes = trees.read(html)
-        spaced = [" ".join([*words, ""]) if words else "" for words in map(str.split, nodes)]
-        self._whole_text = "".join(spaced)
-        self._offsets = list(accumulate(map(len, spaced), initial=0))
-        self._children, self._anchors, self._reached = defaultdict(list), [], {}
-        for at, element in enumerate(self._elements):
-            siblings = self._children[element.parent]
-            self._anchors.append(self._anchors_of(at, siblings[-1] if siblings else None))
-            siblings.append(at)
-            for anchor in self._anchors[at]:
-                self._reached.setdefault((anchor, ""), []).append(at)
+    """A page's elements with their anchors. An element's text is a span of the whole page's."""
+
+    def __init__(self, elements: list[Element], nodes: Iterator[str], anchors_of: Callable):
+        spaced = [" ".join(words) + " " if (words := node.split()) else "" for node in nodes]
+        text, offsets = "".join(spaced), list(accumulate(map(len, spaced), initial=0))
+        self._elements, self._whole_text, self._spans, self._anchors = elements, text, [], []
+        last_child_spans = {}
+        for tag, attributes, first_node, end_node, parent in elements:
+            anchors = anchors_of(tag, *attributes.items()) if attributes else (tag,)
+            start, end = last_child_spans.get(parent, (0, 0))
+            if 0 < end - start <= _LONGEST_WORDING:
+                anchors += (f'"{text[start:end].rstrip().casefold()}" + *',)
+            last_child_spans[parent] = span = offsets[first_node], offsets[end_node]
+            self._spans.append(span)
+            self._anchors.append(anchors)
+        self._tags = [element.tag for element in elements]
+        self._paths = {"": list(enumerate(range(len(elements))))}
+        self._reached = {}
 
     def read(self, rule: Rule) -> str:
         """The value that the rule finds, or ``''``."""
-        reached = self._reach(rule.anchor, rule.steps)
-        text = self._content(reached[-rule.last], rule.reads) if reached else ""
-        if not (text.startswith(rule.prefix) and text.endswith(rule.suffix)):
-            return ""
-        return text[len(rule.prefix):len(text) - len(rule.suffix)].strip()
-
-    def rules_for(self, field: str, value: str) -> Iterator[Rule]:
-        """The rules that find ``value``, white space aside."""
-        wanted = _unspaced(value)
-        for at, reads, prefix, suffix in self._occurrences(wanted) if wanted else ():
-            for anchor, steps in self._routes_to(at):
-                for last in False, True:
-                    if self._reach(anchor, steps)[-last] == at:
-                        yield Rule(field, anchor, steps, last, reads, prefix, suffix)
-
-    def _anchors_of(self, at: int, previous: int | None) -> list[str]:
-        tag, attributes, *_ = self._elements[at]
-        anchors = [tag, *(f".{name}" for name in attributes.get("class", "").split())]
-        anchors += [
-            f"[{name}={value}]"
-            for name, value in attributes.items()
-            if name != "class" and len(value) <= _LONGEST_WORDING
-        ]
-        if previous is not None and 0 < self._text_length(previous) <= _LONGEST_WORDING:
-            anchors.append(f'"{self._content(previous, "text").casefold()}" + *')
-        return anchors
-
-    def _reach(self, anchor: str, steps: str) -> list[int]:
-        if steps and (anchor, steps) not in self._reached:
-            earlier_steps, _, tag = steps.rpartition(" ")
-            self._reached[anchor, steps] = sorted(
-                child
-                for parent in self._reach(anchor, earlier_steps)
-                for child in self._children[parent] if self._elements[child].tag == tag
-            )
-        return self._reached.get((anchor, steps), [])
-
-    def _routes_to(self, at: int) -> Iterator[tuple[str, str]]:
-        tags = []
-        while at >= 0 and len(tags) <= _MOST_STEPS:
-            for anchor in self._anchors[at]:
-                yield anchor, " ".join(reversed(tags))
-            tags.append(self._elements[at].tag)
-            at = self._elements[at].parent
-
-    def _occurrences(self, wanted: str) -> Iterator[tuple[int, str, str, str]]:
-        """Each element and way to read it that gives the value, with the wording around that."""
-        for at, element in enumerate(self._elements):
-            ways = [f"@{name}" for name in element.attributes]
-            # Spaces at most double a text, so a longer one has too much besides the value.
-            if self._text_length(at) <= 2 * (len(wanted) + _LONGEST_WORDING):
-                ways.append("text")
-                if wanted.startswith("["):
-                    ways += {f"each {self._elements[child].tag}" for child in self._children[at]}
-            for reads in ways:
-                if wording := _wording_around(self._content(at, reads), wanted):
-                    yield at, reads, *wording
-
-    def _text_length(self, at: int) -> int:
-        return self._offsets[self._elements[at].end] - self._offsets[self._elements[at].start]
-
-    def _content(self, at: int, reads: str) -> str:
-        _, attributes, start, end, _ = self._elements[at]
+        at = self.reach(rule.steps, rule.last).get(rule.anchor)
+        return "" if at is None else _between(self.content(at, rule.reads), rule.prefix, rule.suffix)
+
+    def reach(self, steps: str, last: bool) -> dict[str, int]:
+        """For each anchor from which the steps lead anywhere, the first or last element reached."""
+        if (steps, last) not in self._reached:
+            paths = self._paths_of(steps) if last else reversed(self._paths_of(steps))
+            anchors = self._anchors
+            self._reached[steps, last] = {each: at for top, at in paths for each in anchors[top]}
+        return self._reached[steps, last]
+
+    def rules_for(self, values: dict[str, str | None]) -> list[tuple]:
+        """The rules, as plain tuples, that find each field's value, white space aside."""
+        written = [value for element in self._elements for value in element.attributes.values()]
+        in_attributes, rules = _unspaced("".join(written)), []
+        for field, value in values.items():
+            wanted = _unspaced(value or "")
+            for at, reads in self._places_to_look(wanted, in_attributes) if wanted else ():
+                if wording := _wording_around(self.content(at, reads), wanted):
+                    rules += self._rules_to(at, field, reads, *wording)
+        return rules
+
+    def _paths_of(self, steps: str) -> list[tuple[int, int]]:
+        """Each two elements of which the steps lead from one to the other, ordered by the other."""
+        if steps not in self._paths:
+            tag, _, later_steps = steps.partition(" ")
+            tags, elements = self._tags, self._elements
+            self._paths[steps] = [
+                (parent, at)
+                for top, at in self._paths_of(later_steps)
+                if tags[top] == tag and (parent := elements[top].parent) >= 0
+            ]
+        return self._paths[steps]
+
+    def _rules_to(self, at: int, field: str, reads: str, prefix: str, suffix: str) -> list[tuple]:
+        rules, tags, top = [], [], at
+        while top >= 0 and len(tags) <= _MOST_STEPS:
+            steps = " ".join(reversed(tags))
+            for last in False, True:
+                reached = self.reach(steps, last)
+                rules += [
+                    (field, anchor, steps, last, reads, prefix, suffix)
+                    for anchor in self._anchors[top] if reached[anchor] == at
+                ]
+            tags.append(self._tags[top])
+            top = self._elements[top].parent
+        return rules
+
+    def _places_to_look(self, wanted: str, in_attributes: str) -> Iterator[tuple[int, str]]:
+        """Each element and way to read it that can give the value."""
+        if wanted in in_attributes:
+            for at, element in enumerate(self._elements):
+                for name, value in element.attributes.items():
+                    if wanted in _unspaced(value):
+                        yield at, f"@{name}"
+        # Spaces at most double a text, so a longer one has too much besides the value.
+        shortest, longest = len(wanted), 2 * (len(wanted) + _LONGEST_WORDING)
+        text = self._whole_text
+        for at, (start, end) in enumerate(self._spans):
+            if shortest <= end - start <= longest and wanted in text[start:end].replace(" ", ""):
+                yield at, "text"
+        if wanted.startswith("["):
+            # What JSON has neither added nor escaped must stand in the element's text.
+            clue = max(re.split(r'[][",]', wanted.partition("\\")[0]), key=len)
+            short = {
+                at for at, (start, end) in enumerate(self._spans)
+                if len(clue) < end - start <= longest and clue in text[start:end].replace(" ", "")
+            }
+            children = (element for element in self._elements if element.parent in short)
+            yield from {(child.parent, f"each {child.tag}") for child in children}
+
+    def content(self, at: int, reads: str) -> str:
+        """What a rule that ``reads`` in this way finds in an element."""
         if reads == "text":
-            return self._whole_text[self._offsets[start]:self._offsets[end]].rstrip()
+            start, end = self._spans[at]
+            return self._whole_text[start:end].rstrip()
         if reads.startswith("@"):
-            return " ".join(attributes.get(reads[1:], "").split())
+            return " ".join(self._elements[at].attributes.get(reads[1:], "").split())
         items, tag, below = [], reads.removeprefix("each "), at + 1
         while below < len(self._elements) and self._elements[below].parent >= at:
-            if self._elements[below].tag == tag and self._text_length(below):
-                items.append(self._content(below, "text"))
+            if self._tags[below] == tag and (item := self.content(below, "text")):
+                items.append(encode_basestring(item))
             below += 1
-        return json.dumps(items, ensure_ascii=False) if items else ""
+        return f"[{', '.join(items)}]" if items else ""
+
+
+def _between(text: str, prefix: str, suffix: str) -> str:
+    if not (text.startswith(prefix) and text.endswith(suffix)):
+        return ""
+    return text[len(prefix):len(text) - len(suffix)].strip()
 
 
 def _unspaced(text: str) -> str:

@@ -36,10 +36,15 @@ def learn_rules(pages: DataFrame, known: DataFrame, tried_per_field: int = 256)
     """Rules for the fields of ``known_values``, each field's in the order in which to apply them.
 
     All ``pages`` (property_id, html) of known listings are learned from, but evidence is counted
-    in listings, so that neither copies nor a listing that is fetched in every run can tip it.
+    in listings, so that neither copies nor a listing that is fetched in every run can tip it. Pages
+    are counted before they are read, so those that are costly to select are better staged first.
     """
-    examples = look_up(might_match(pages, known, ["property_id"]), known, ["property_id"])
-    examples = stage(examples.select("property_id", "html", "known"))
+    # Pages compress so well that Spark would think them small enough to broadcast.
+    fetched = pages.groupBy("property_id").agg(F.count("*").alias("pages"))
+    listings = known.join(fetched.hint("merge"), "property_id").hint("merge")
+    examples = look_up(might_match(pages, known, ["property_id"]), listings, ["property_id"])
+    examples = examples.select("property_id", "html", "known", "pages")
+    examples = stage(examples.sortWithinPartitions("property_id"))
     candidates = _most_proposed(examples, tried_per_field)
     if not candidates:
         return []
@@ -50,9 +55,10 @@ def learn_rules(pages: DataFrame, known: DataFrame, tried_per_field: int = 256)
 
 
 def _most_proposed(examples: DataFrame, per_field: int) -> list[Rule]:
-    rules = proposed_rules(F.col("html"), F.col("known")).alias("rules")
-    proposals = examples.select("property_id", rules).select("property_id", F.inline("rules"))
-    support = proposals.distinct().groupBy(*Rule._fields).count()
+    proposals = proposed_rules(examples).select("rule.*", "property_id", "listings")
+    listings = F.when(F.isnull("property_id"), F.sum("listings")).otherwise(1).alias("listings")
+    each_once = proposals.groupBy(*Rule._fields, "property_id").agg(listings)
+    support = each_once.groupBy(*Rule._fields).agg(F.sum("listings").alias("count"))
     place = F.row_number().over(Window.partitionBy("field").orderBy(F.desc("count"), *Rule._fields))
     ranked = support.where(F.col("count") >= _FEWEST_LISTINGS).withColumn("place", place)
     leading = ranked.where(F.col("place") <= per_field).select(*Rule._fields)

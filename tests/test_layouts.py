@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from doorstep.functions.field_rules import Rule, proposed_rules
 from doorstep.operators.set_similarity import greatest_similarity
 from doorstep.plans.layouts import RELEARNED_FIELDS, relearn_page_fields, suspect_page_layouts
 from tests.brute_force import Node, detail_responses, is_good, page_facts, parse
@@ -15,6 +16,7 @@ from tests.support import (
     add_rows,
     assert_same_rows,
     at,
+    broadcast_sizes,
     listing,
     plan_of,
     read_report,
@@ -202,3 +204,27 @@ def test_a_new_design_is_learned_without_the_held_out_rows_and_can_be_edited(spa
     assert {(row.field_name, row.value) for row in edited.collect() if row.value} == {
         ("tenure", "Decoy")
     }
+
+
+def test_proposals_are_counted_in_the_task_that_has_all_pages_of_a_listing(spark):
+    page, known = '<p class="held">Freehold</p>', ("Freehold",)
+    rows = [(str(number // 2), 2, known, page) for number in range(400)] + [("split", 3, known, page)]
+    schema = "property_id string, pages long, known struct<tenure: string>, html string"
+    proposals = proposed_rules(spark.createDataFrame(rows, schema).coalesce(1)).collect()
+    assert sorted((row.listings, row.property_id, Rule(*row.rule)) for row in proposals) == [
+        (*support, Rule("tenure", anchor, "", last, "text", "", ""))
+        for support in ((1, "split"), (200, None))
+        for anchor in (".held", "p")
+        for last in (False, True)
+    ]
+
+
+def test_pages_are_not_broadcast_to_meet_their_known_values(spark, tmp_path):
+    designs = {number: redesigned(number) for number in range(1, 5)}
+    pages = [response(key, designs[key % 4 + 1][0], str(key % 4 + 1)) for key in range(200)]
+    raw = [listing(str(key), **values) for key, (_, values) in designs.items()]
+    data_dir = add_rows(tmp_path, detail_pages=pages, raw_listings=raw)
+    with broadcast_sizes(spark) as sizes:
+        bands = relearn_page_fields(spark, data_dir).where("field_name = 'council_tax_band'").collect()
+    assert {row.fetch_id: row.value for row in bands} == {key: "BCDA"[key % 4] for key in range(200)}
+    assert max(sizes) <= len(raw)
