@@ -10,7 +10,7 @@ from doorstep.functions import page_fields
 from doorstep.functions.responses import has_status
 from doorstep.functions.text import is_filled
 from doorstep.operators import extraction, profiling, triage
-from doorstep.operators.geocoding import complete_postcodes, known_postcodes
+from doorstep.operators.geocoding import complete_located, known_postcodes, with_locations
 from doorstep.schemas import RUN_LISTING
 from doorstep.session import shuffle_tasks
 from doorstep.settings import DEFAULTS, Settings
@@ -19,6 +19,8 @@ from doorstep.sources.stored_tables import StoredTable
 from doorstep.sources.tables import read_table, read_tables
 from doorstep.workspace import execution_folder, table_folder
 
+_SAVED_PAGE_SUBFOLDERS = 1024
+
 
 def _read_pages(spark: SparkSession, data_dir: str, group: page_fields.FieldGroup) -> DataFrame:
     pages = read_table(spark, data_dir, "detail_pages").where(has_status(200))
@@ -117,7 +119,7 @@ def saved_page_report(
     """Extracts saved HTML files and shows each field, or the landmarks where extraction fails.
 
     The files are those in ``html_dir``, whose ``fetch_id`` is a hash of their name. Without it,
-    every stored detail response that has any content is saved as a file first.
+    every stored detail response that has any content is first saved as ``part=N/<fetch_id>.html``.
     """
     runs, answers = read_tables(spark, data_dir, "crawl_runs", "geocode_responses")
 
@@ -133,13 +135,14 @@ def saved_page_report(
             "run_id": F.lit(None).cast("bigint"),
             "property_id": F.regexp_extract("file_name", SAVED_DETAIL_PAGE, 1),
         })
+        pages = with_locations(pages, runs, settings)
     else:
         responses = read_table(spark, data_dir, "detail_pages")
         responses = responses.withColumn("file_name", F.format_string("%d.html", "fetch_id"))
         folder = execution_folder(spark, output_dir, "pages")
-        write_html_files(responses.where(is_filled("html")), folder)
+        write_html_files(responses.where(is_filled("html")), folder, _SAVED_PAGE_SUBFOLDERS)
         origins = responses.select("file_name", "fetch_id", *RUN_LISTING).distinct()
+        origins = with_locations(origins, runs, settings)
         pages = parsed(read_html_files(spark, folder)).join(origins, "file_name")
     pages = pages.withColumn("source_url", extraction.source_url(settings))
-    pages = complete_postcodes(pages, runs, known_postcodes(answers), settings)
-    return profiling.page_report(pages)
+    return profiling.page_report(complete_located(pages, known_postcodes(answers)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorstep.sources.many_files import read_files, tasks_can_list
 from doorstep.sources.single_files import write_files
 
 # The names of pages saved while debugging. A detail page's has the listing's id, then a time.
@@ -10,12 +11,16 @@ SAVED_SEARCH_PAGE = r"\Adebug_search_.*\.html\z"
 SAVED_DETAIL_PAGE = r"\Adebug_detail_(.+?)_(?:\d{4}-?\d\d-?\d\d_)?[^_]+\.html\z"
 
 
-def write_html_files(pages: DataFrame, folder: str) -> None:
+def write_html_files(pages: DataFrame, folder: str, subfolders: int | None = None) -> None:
     """Saves each row's ``html`` under its ``file_name``, byte for byte, without a shuffle.
 
-    Rows with the same name must be copies of each other.
+    Rows with the same name must be copies of each other. Very many files are better dealt over some
+    number of ``subfolders``, named ``part=N``, which tasks can fill and list side by side.
     """
-    files = pages.select(F.col("file_name").alias("path"), F.col("html").alias("text"))
+    path = F.col("file_name")
+    if subfolders:
+        path = F.format_string("part=%d/%s", F.pmod(F.xxhash64(path), F.lit(subfolders)), path)
+    files = pages.select(path.alias("path"), F.col("html").alias("text"))
     write_files(files, folder, rows_per_file=1)
 
 
@@ -29,6 +34,13 @@ def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_html_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and binary ``content`` of each ``.html`` file in the folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    """The ``file_name`` and binary ``content`` of each ``.html`` file in the folder, unless empty.
+
+    Only a glob pattern, or a file system that none but Spark can reach, is listed by the driver.
+    """
+    if tasks_can_list(spark, folder):
+        whole = {"*.html": lambda file: filter(None, [file.read()])}
+        files = read_files(spark, folder, whole).withColumnRenamed("part", "content")
+    else:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), "content")

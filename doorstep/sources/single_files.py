@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
@@ -25,16 +26,19 @@ def write_files(parts: DataFrame, folder: str, rows_per_file: int | None = None)
     file_system.create_dir(root)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished, saved = f"{root}/.{uuid.uuid4().hex}", 0
+        hidden_name, saved = f".{uuid.uuid4().hex}", 0
+        create_once = lru_cache(maxsize=4096)(file_system.create_dir)
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"]))
         for path, own in groupby(rows, itemgetter(0)):
             if file_system.get_file_info(f"{root}/{path}").is_file:
                 continue
-            with file_system.open_output_stream(unfinished, buffer_size=2**16) as file:
+            parent = f"{root}/{path}".rpartition("/")[0]
+            create_once(parent)
+            # Moves between folders would make all tasks wait for one lock of the file system.
+            unfinished = f"{parent}/{hidden_name}"
+            with file_system.open_output_stream(unfinished, None, buffer_size=2**16) as file:
                 for _, text in islice(own, rows_per_file):
                     file.write(text.as_buffer())
-            if subfolder := path.rpartition("/")[0]:
-                file_system.create_dir(f"{root}/{subfolder}")
             file_system.move(unfinished, f"{root}/{path}")
             saved += 1
         yield pa.record_batch({"saved": [saved]})

@@ -20,6 +20,7 @@ from tests.support import (
     add_rows,
     assert_same_rows,
     only,
+    plan_of,
     read_csv_files,
     read_report,
     rows_of,
@@ -199,6 +200,22 @@ def test_pages_are_saved_exactly_although_every_task_fails_once(spark, tmp_path)
     assert_same_rows(read_html_files(spark, f"{tmp_path}/saved pages"), expected)
 
 
+def test_saved_pages_are_listed_by_tasks_as_spark_would_list_them(spark, tmp_path):
+    expected = [{"file_name": f"{number} é.html", "html": f"<p>{number}"} for number in range(60)]
+    write_html_files(spark.createDataFrame(expected), f"{tmp_path}/flat")
+    for name, text in {".a.html": "a", "_b.html": "b", "c.txt": "c", "empty.html": ""}.items():
+        (tmp_path / "flat" / name).write_text(text)
+    pages = read_html_files(spark, f"{tmp_path}/flat")
+    assert pages.inputFiles() == []
+    assert_same_rows(pages, expected)
+    assert "Exchange" not in plan_of(pages)
+    assert_same_rows(read_html_files(spark, f"{tmp_path}/fl*"), expected)
+
+    write_html_files(spark.createDataFrame(expected * 2), f"{tmp_path}/dealt", subfolders=4)
+    assert len(list((tmp_path / "dealt").iterdir())) == 4
+    assert_same_rows(read_html_files(spark, f"{tmp_path}/dealt"), expected)
+
+
 def test_reading_a_file_with_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="swapped.csv"):
