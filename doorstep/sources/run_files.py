@@ -1,14 +1,18 @@
 """A run's outputs as single files, named by mode and start time, in a folder ``run_id=<run>``."""
 
-from functools import reduce
+import csv
+import io
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorstep.operators.joins import look_up
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.session import shuffle_tasks
-from doorstep.sources.csv_files import csv_record, read_csv
+from doorstep.sources.csv_files import csv_record
+from doorstep.sources.many_files import Splitter, read_files
 from doorstep.sources.single_files import write_files
 
 # Each kind of output's file name, in which %s is the run's label, and its columns if it is CSV.
@@ -44,31 +48,38 @@ def write_by_run(lines: DataFrame, folder: str) -> None:
 
 def describe_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Reads the delivered files back: each one's run, kind, name, records and range of ids."""
-
-    def describe(kind: str) -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": _NAMES[kind] % "*"}
-        files = spark.read.format("binaryFile").options(**options).load(folder)
-        if kind == "ids":
-            ids = spark.read.options(**options).text(folder).select(*_origin(kind), "value")
-        else:
-            records = read_csv(spark, folder, _COLUMNS[kind], **options)
-            ids = records.select(*_origin(kind), F.col("property_id").alias("value"))
-        # A row for the file itself keeps it in the result even if it has no records.
-        unfilled = files.select(*_origin(kind), F.lit(None), F.lit(0))
-        return ids.withColumn("records", F.lit(1)).union(unfilled)
-
-    rows = reduce(DataFrame.union, map(describe, _NAMES))
-    return rows.groupBy("run_id", "kind", "file_name").agg(
-        F.sum("records").alias("records"),
-        F.min("value").alias("least_id"),
-        F.max("value").alias("greatest_id"),
+    splitters = {name % "*": _id_reader(_COLUMNS.get(kind)) for kind, name in _NAMES.items()}
+    files = read_files(spark, folder, splitters).groupBy("path").agg(
+        (F.count("*") - 1).alias("records"),
+        F.min("part").cast("string").alias("least_id"),
+        F.max("part").cast("string").alias("greatest_id"),
+    )
+    file_name = F.substring_index("path", "/", -1)
+    kinds = (F.when(file_name.like(name % "%"), kind) for kind, name in _NAMES.items())
+    return files.select(
+        F.regexp_extract("path", r"/run_id=(-?[0-9]+)/[^/]*\z", 1).cast("bigint").alias("run_id"),
+        F.coalesce(*kinds).alias("kind"),
+        file_name.alias("file_name"),
+        "records",
+        "least_id",
+        "greatest_id",
     )
 
 
-def _origin(kind: str) -> list[Column]:
-    run_id = F.regexp_extract("_metadata.file_path", r"/run_id=(-?[0-9]+)/[^/]*\z", 1)
-    return [
-        run_id.cast("bigint").alias("run_id"),
-        F.lit(kind).alias("kind"),
-        F.col("_metadata.file_name").alias("file_name"),
-    ]
+def _id_reader(columns: tuple[str, ...] | None) -> Splitter:
+    """Streams the ids out of a CSV file with these columns, or without any out of an id list."""
+
+    def ids_in(file: pa.NativeFile) -> Iterator[bytes | None]:
+        # A part for the file itself keeps it in the result even if it has no records.
+        yield None
+        lines = io.TextIOWrapper(file, "utf-8", errors="replace", newline="")
+        if not columns:
+            yield from (line.rstrip("\r\n").encode() for line in lines)
+            return
+        csv.field_size_limit(2**31 - 1)
+        records, at = csv.reader(lines), columns.index("property_id")
+        if (header := next(records, None)) != list(columns):
+            raise ValueError(f"A delivered file has the header {header}, not {list(columns)}")
+        yield from (record[at].encode() or None for record in records)
+
+    return ids_in

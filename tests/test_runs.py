@@ -16,6 +16,7 @@ from doorstep.plans import accounting, collection, extraction, pages, publishing
 from doorstep.plans.sql import statements
 from doorstep.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 from doorstep.sources.id_files import read_id_lists, write_id_lists
+from doorstep.sources.run_files import describe_delivery
 from doorstep.sources.stored_tables import StoredTable
 from doorstep.streaming.pages import stream_extract_raw
 from tests import brute_force
@@ -401,6 +402,27 @@ def test_each_run_is_delivered_as_single_named_files(spark, data_dir, tmp_path):
     assert {row.run_id for row in reported.collect()} == failed
 
 
+def test_delivered_files_are_listed_and_read_back_by_tasks(spark, tmp_path):
+    expected = []
+    for run in range(40):
+        (folder := tmp_path / f"run_id={run}").mkdir()
+        (folder / "ids_a.txt").write_text(f"9\n1{run}\n9")
+        (folder / "cleaned_output_a.csv").write_text(",".join(CLEAN_COLUMNS) + "\n")
+        with open(folder / "raw_output_a.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, RAW_COLUMNS, lineterminator="\n")
+            writer.writeheader()
+            writer.writerow({"property_id": "é", "property_description": 'a,"b"\n' * 1000 * run})
+            writer.writerow({"property_id": "7,\n8"})
+        expected += [
+            (run, "clean", "cleaned_output_a.csv", 0, None, None),
+            (run, "ids", "ids_a.txt", 3, f"1{run}", "9"),
+            (run, "raw", "raw_output_a.csv", 2, "7,\n8", "é"),
+        ]
+    described = describe_delivery(spark, str(tmp_path))
+    assert sorted(described.collect()) == expected
+    assert described.inputFiles() == []
+
+
 def test_saved_pages_are_reported_as_extraction_reads_them(spark, data_dir):
     good = {response["fetch_id"]: response for response in extracted_responses(data_dir)}
     shown = defaultdict(dict)
