@@ -126,7 +126,8 @@ def _crowded_keys(hashed: DataFrame) -> DataFrame:
     counts = materialize(sample.groupBy(*_KEY).count())
     share = F.col("count") / counts.select(F.sum("count")).scalar()
     bands = F.ceil(share * shuffle_tasks(hashed)).alias("bands")
-    return counts.select(*_KEY, bands).where("bands > 1")
+    # A range can take in one band beyond its share, so bands are kept to half a share.
+    return counts.select(*_KEY, bands).where("bands > 1").withColumn("bands", 2 * F.col("bands"))
 
 
 def _repeats(occurrences: DataFrame, rule: Rule) -> DataFrame:
